@@ -1,0 +1,25 @@
+"""Moving small tables, such as rules and weights, between Spark and Python."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that has to be small; an error, never a cut, if it is not."""
+    rows = frame.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{what}: expected at most {limit} rows")
+    return rows
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few Python rows, handed over as Arrow so that no Python task runs."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -1,0 +1,79 @@
+"""Small files and listings on whatever file system Spark is configured to use."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's storage; ``folder / name`` is a path inside it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, self / name)
+
+    def _locate(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self / name)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def is_file(self) -> bool:
+        files, path = self._locate("")
+        return files.getFileStatus(path).isFile()
+
+    def names(self, name: str = "") -> list[str]:
+        """The entries of a subfolder, without markers and checksums; none if it is absent."""
+        files, path = self._locate(name)
+        if not files.exists(path):
+            return []
+        found = (status.getPath().getName() for status in files.listStatus(path))
+        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        files, path = self._locate(name)
+        stream = files.create(path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_bytes(self, name: str) -> bytes | None:
+        files, path = self._locate(name)
+        if not files.exists(path):
+            return None
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_marker(self, name: str, content: dict[str, Any]) -> None:
+        """Record, as JSON, that the work written before this call is finished."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def read_marker(self, name: str) -> dict[str, Any] | None:
+        """A marker's content; None if it is absent or was cut short by a crash."""
+        try:
+            return json.loads(self.read_bytes(name) or b"")
+        except json.JSONDecodeError:
+            return None
+
+    def create(self, name: str) -> None:
+        files, path = self._locate(name)
+        files.mkdirs(path)
+
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when Spark exits."""
+        files, path = self._locate("")
+        if files.exists(path):
+            raise FileExistsError(self.path)
+        files.mkdirs(path)
+        files.deleteOnExit(path)

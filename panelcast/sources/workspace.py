@@ -1,0 +1,73 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+What is written there outlives any executor, so a lost machine costs only its running tasks.
+"""
+
+from __future__ import annotations
+
+import logging
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelcast.sources.folders import Folder
+
+log = logging.getLogger(__name__)
+
+_scratch_folders: dict[str, str] = {}
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="panelcast-")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _single_machine_root()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path inside this application's own folder, which is removed when it exits."""
+    root = shared_root(spark)
+    if root not in _scratch_folders:
+        folder = Folder(spark, f"{root}/panelcast-scratch-{uuid4().hex}")
+        folder.create_temporary()
+        _scratch_folders[root] = folder.path
+    return f"{_scratch_folders[root]}/{name}-{uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
+    """Where a job saves its results: ``output_dir``, or else a new shared folder that is kept."""
+    if output_dir is not None and not str(output_dir).strip("/ "):
+        raise ValueError(f"{output_dir!r} is no folder to save results in")
+    path = output_dir or f"{shared_root(spark)}/panelcast-output/{job}-{uuid4().hex}"
+    log.info("%s saves to %s", job, path)
+    return Folder(spark, path)
+
+
+def stage(frame: DataFrame, name: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table.
+
+    Readers then scan only the columns they need, and the planner chooses between a broadcast and
+    a shuffle from the table's real size.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once as whole rows, which is cheaper than ``stage`` for large arrays."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(frame.sparkSession, "checkpoints"))
+    return frame.checkpoint()
