@@ -6,15 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from panelcast.kernels.network import Architecture, Network, cap_length
+from panelcast.kernels.network import Architecture, Network
 
-# AdamW's decay rates for its two moments, and its guard against division by zero.
-BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
+# AdamW's decay rates for its two moments.
+BETA_1, BETA_2 = 0.9, 0.999
 
 VALIDATION_ROWS = 512
 
 # The counters at the front of a shard's result. Like the rest of it, they add up across shards.
-COUNTERS = ("rows", "updates", "batches", "loss", "val_rows", "val_error", "val_batches", "val_loss")
+COUNTERS = ("rows", "updates", "batches", "loss")
+COUNTERS += ("val_rows", "val_error", "val_batches", "val_loss")
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class EpochTask:
     batch_size: int
     learning_rate: float
     weight_decay: float
+    epsilon: float
     train: bool
     validate: bool
 
@@ -72,13 +74,11 @@ class EpochTask:
             updates += 1
             mean += (1 - BETA_1) * (gradient - mean)
             variance += (1 - BETA_2) * (gradient * gradient - variance)
-            spread = np.sqrt(variance / (1 - BETA_2**updates)) + EPSILON
+            spread = np.sqrt(variance / (1 - BETA_2**updates)) + self.epsilon
             weights *= 1 - self.learning_rate * self.weight_decay
             weights -= self.learning_rate / (1 - BETA_1**updates) * mean / spread
-            for name in network.embeddings:
-                network.params[name][:] = cap_length(network.params[name])
-        rows = len(records)
-        return {"rows": rows, "updates": updates * rows, "batches": len(losses), "loss": sum(losses)}
+        size, batches = len(records), len(losses)
+        return {"rows": size, "updates": updates * size, "batches": batches, "loss": sum(losses)}
 
 
 def unflatten(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:

@@ -7,6 +7,7 @@ Every part returns its result and a function that passes a gradient back through
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
@@ -48,10 +49,10 @@ class Architecture:
             raise ValueError("the lookback is shorter than the kernel or the autoregressive term")
 
 
-def cap_length(table):
-    """Shrink rows that are longer than the root of their width to that length."""
-    limit = table.shape[1] ** 0.5
-    return table * (limit / np.maximum(np.sqrt((table * table).sum(1, keepdims=True)), limit))
+def cap_length(table, limit=None):
+    """Shrink rows that are longer than ``limit``, by default the root of their width, to it."""
+    limit = table.shape[1] ** 0.5 if limit is None else limit
+    return table * (limit / np.maximum(np.sqrt(np.vecdot(table, table))[:, None], limit))
 
 
 def mish(x):
@@ -67,6 +68,11 @@ def _outer(gradient, inputs):
     return product if product.ndim == 2 else product.sum(0)
 
 
+def _total(gradient):
+    """The gradient of a bias. A product with ones is several times faster than ``sum``."""
+    return _outer(gradient, np.ones((1, gradient.shape[-1]), gradient.dtype))[:, 0]
+
+
 def _attend(query, keys, values, heads):
     """Scaled dot-product attention of one query per customer over the steps."""
     steps, width, count = keys.shape
@@ -81,7 +87,7 @@ def _attend(query, keys, values, heads):
         gradient = gradient.reshape(q.shape)
         pull = (v * gradient).sum(2, keepdims=True)
         to_scores = weights * (pull - (weights * pull).sum(0)) * scale
-        to_keys, to_values = (part.reshape(keys.shape) for part in (to_scores * q, weights * gradient))
+        to_keys, to_values = (x.reshape(keys.shape) for x in (to_scores * q, weights * gradient))
         return (to_scores * k).sum(0).reshape(query.shape), to_keys, to_values
 
     return (weights * v).sum(0).reshape(width, count), back
@@ -96,9 +102,26 @@ class Network:
     noise: np.random.Generator | None = None
     gradients: dict[str, np.ndarray] = field(default_factory=dict)
 
-    @property
-    def embeddings(self) -> list[str]:
-        return [name for name in self.params if name.startswith("emb_")]
+    @cached_property
+    def _stack(self):
+        """Where each embedding table lies when all are stacked, and each row's length limit."""
+        shapes = {name: p.shape for name, p in self.params.items() if name.startswith("emb_")}
+        sizes, widths = np.transpose(list(shapes.values()))
+        starts = sizes.cumsum() - sizes
+        places = {n: np.s_[a : a + k, :w] for n, a, k, w in zip(shapes, starts, sizes, widths)}
+        limits = np.repeat(widths**0.5, sizes)[:, None].astype(self.params["head_b"].dtype)
+        return places, limits, starts, sizes, widths
+
+    def _capped_embeddings(self):
+        """All tables as one. While training, the cap is written back to the parameters."""
+        places, limits, _, _, widths = self._stack
+        table = np.zeros((len(limits), widths.max()), limits.dtype)
+        for name, place in places.items():
+            table[place] = self.params[name]
+        table = cap_length(table, limits)
+        for name, place in places.items() if self.noise else ():
+            self.params[name][:] = table[place]
+        return table
 
     def visible(self, sequences):
         """The steps that the network sees of a [customer, step, feature] array, in its layout."""
@@ -111,82 +134,90 @@ class Network:
         return self._first_layer()[0][:, None, :]
 
     def _first_layer(self):
-        embedded = sum(self.params[name].shape[1] for name in self.embeddings)
-        weights = self.params["lstm0_w_ih"]
+        embedded, weights = self._stack[-1].sum(), self.params["lstm0_w_ih"]
         return weights[:, :-embedded], weights[:, -embedded:]
 
-    def _dropout_mask(self, x):
+    def _dropout(self, x):
+        if not self.noise:
+            return x, 1
         keep = 1 - self.architecture.dropout
-        if self.noise is None:
-            return x.dtype.type(1)
-        return (self.noise.random(x.shape, np.float32) < keep) * x.dtype.type(1 / keep)
+        draws = self.noise.bit_generator.random_raw(-(-x.size // 4)).view(np.uint16)[: x.size]
+        mask = (draws < round(keep * 2**16)).reshape(x.shape).astype(x.dtype) * (1 / keep)
+        return x * mask, mask
 
     def _linear(self, x, weights, bias):
         def back(gradient):
-            self.gradients[weights] = _outer(gradient, x)
-            self.gradients[bias] = gradient.sum(-1).reshape(-1, gradient.shape[-2]).sum(0)
+            self.gradients[weights], self.gradients[bias] = _outer(gradient, x), _total(gradient)
             return self.params[weights].T @ gradient
 
-        return self.params[weights] @ x + self.params[bias][:, None], back
+        return self.params[weights] @ x + self._bias(bias, x), back
+
+    def _bias(self, name, x):
+        """A bias for every customer of ``x``; adding this is faster than broadcasting a column."""
+        return self.params[name].repeat(x.shape[-1]).reshape(-1, x.shape[-1])
 
     def enter(self, numerics, columns=slice(None)):
         """The first map, of all visible numerics or of the given ``columns`` of them."""
         weights = self.entry_weights()[:, :, columns]
-        taps = weights.shape[1]
+        _, taps, width = weights.shape
         windows = [numerics[tap : len(numerics) - taps + tap + 1] for tap in range(taps)]
-        entered = weights[:, 0] @ windows[0]
+        product = np.matmul if width > 1 else np.multiply
+        entered = product(weights[:, 0], windows[0])
         for tap in range(1, taps):
-            entered += weights[:, tap] @ windows[tap]
+            entered += product(weights[:, tap], windows[tap])
         return entered, lambda gradient: np.stack([_outer(gradient, x) for x in windows], 1)
 
     def numeric_gates(self, entered):
-        """What the entered numerics add to the gates of the first LSTM layer."""
+        """What the entered numerics, which are used up, add to the first LSTM layer's gates."""
         if not self.architecture.conv_units:
             return entered, None
-        units = entered + self.params["conv_b"][:, None]
-        mask = self._dropout_mask(units)
-        np.maximum(units, 0, out=units)
-        units *= mask
+        entered += self._bias("conv_b", entered)
+        units, mask = self._dropout(np.maximum(entered, np.zeros_like(entered[0]), out=entered))
         weights = self._first_layer()[0]
 
         def back(gradient):
-            to_entered = (weights.T @ gradient) * (units > 0) * mask
-            self.gradients["conv_b"] = to_entered.sum((0, 2))
+            to_entered = weights.T @ gradient
+            to_entered *= (units > 0).astype(units.dtype) * mask
+            self.gradients["conv_b"] = _total(to_entered)
             return to_entered, _outer(gradient, units)
 
         return weights @ units, back
 
     def category_gates(self, codes):
         """What the codes add to those gates. Codes beyond a table share its last row."""
-        tables = [mish(cap_length(self.params[name])) for name in self.embeddings]
-        rows = [np.minimum(codes[:, at], len(table) - 1) for at, (table, _) in enumerate(tables)]
-        vectors = np.concatenate([table.T[:, row] for (table, _), row in zip(tables, rows)])
-        vectors = np.ascontiguousarray(vectors.swapaxes(0, 1))
-        weights = self._first_layer()[1]
+        places, _, starts, sizes, widths = self._stack
+        table, slope = mish(self._capped_embeddings())
+        rows = np.minimum(codes, sizes[:, None] - 1, order="C") + starts[:, None]
+        columns = np.array([[column] for width in widths for column in range(width)])
+        cells = (rows * table.shape[1]).repeat(widths, axis=1) + columns
+        vectors, weights = table.take(cells), self._first_layer()[1]
 
         def back(gradient):
-            columns = iter((weights.T @ gradient).swapaxes(0, 1).reshape(vectors.shape[1], -1))
-            for name, (table, slope), row in zip(self.embeddings, tables, rows):
-                sums = [np.bincount(row.ravel(), next(columns), len(table)) for _ in table.T]
-                self.gradients[name] = np.transpose(sums) * slope
-            self.gradients["lstm0_b_ih"] = gradient.sum((0, 2))
+            sums = np.bincount(cells.ravel(), (weights.T @ gradient).ravel(), table.size)
+            of_table = sums.reshape(table.shape) * slope
+            self.gradients |= {name: of_table[place] for name, place in places.items()}
+            self.gradients["lstm0_b_ih"] = _total(gradient)
             return _outer(gradient, vectors)
 
-        return weights @ vectors + self.params["lstm0_b_ih"][:, None], back
+        return weights @ vectors + self._bias("lstm0_b_ih", vectors), back
 
-    def _lstm(self, inputs, layer):
-        """Run a layer from zero memory; ``inputs`` is what reaches its gates from below."""
+    def _lstm(self, gates, layer):
+        """Run a layer from zero memory on what reaches its ``gates`` from below, in place."""
         weights = self.params[f"lstm{layer}_w_hh"]
-        steps, width, count = len(inputs), weights.shape[1], inputs.shape[2]
-        gates = inputs + self.params[f"lstm{layer}_b_hh"][:, None]
+        steps, width, count = len(gates), weights.shape[1], gates.shape[2]
         admit, keep, offer, emit = (gates[:, n * width : (n + 1) * width] for n in range(4))
-        hidden, memory, squashed = np.zeros((3, steps + 1, width, count), gates.dtype)
+        # One more hidden unit, always 1, carries the bias through the same matrix product.
+        with_bias = np.column_stack([weights, self.params[f"lstm{layer}_b_hh"]])
+        extended = np.ones((steps + 1, width + 1, count), gates.dtype)
+        memory, squashed = np.empty((2, steps + 1, width, count), gates.dtype)
+        hidden = extended[:, :width]
+        hidden[0] = memory[0] = 0
         # A sigmoid is (1 + tanh(x / 2)) / 2, so one call of tanh serves all four gates.
         half = np.full((4 * width, count), 0.5, gates.dtype)
         half[2 * width : 3 * width] = 1
         shift = 1 - half
         for t, gate in enumerate(gates):
-            gate += weights @ hidden[t]
+            gate += with_bias @ extended[t]
             gate *= half
             np.tanh(gate, out=gate)
             gate *= half
@@ -206,8 +237,9 @@ class Network:
                 slopes[t, :3] *= to_memory
                 slopes[t, 3] *= to_hidden
                 to_hidden, to_memory = weights.T @ to_gates[t], to_memory * keep[t]
-            self.gradients[f"lstm{layer}_w_hh"] = _outer(to_gates, hidden[:-1])
-            self.gradients[f"lstm{layer}_b_hh"] = to_gates.sum((0, 2))
+            of_both = _outer(to_gates, extended[:-1])
+            self.gradients[f"lstm{layer}_w_hh"] = of_both[:, :width]
+            self.gradients[f"lstm{layer}_b_hh"] = of_both[:, width]
             return to_gates
 
         return hidden[1:], back
@@ -232,12 +264,11 @@ class Network:
         states, back_first = self._lstm(gates, 0)
         upper_layers = []
         for layer in range(1, shape.layers):
-            mask = self._dropout_mask(states)
-            gates, back_in = self._linear(states * mask, f"lstm{layer}_w_ih", f"lstm{layer}_b_ih")
+            thinned, mask = self._dropout(states)
+            gates, back_in = self._linear(thinned, f"lstm{layer}_w_ih", f"lstm{layer}_b_ih")
             states, back_layer = self._lstm(gates, layer)
             upper_layers.append((mask, back_in, back_layer))
-        last_mask = self._dropout_mask(states[-1]) if shape.conv_units else 1
-        summary = states[-1] * last_mask
+        summary, last_mask = self._dropout(states[-1]) if shape.conv_units else (states[-1], 1)
         if shape.attention:
             context, back_context = self._attention(states)
             summary = np.concatenate([context, summary])
@@ -288,17 +319,20 @@ class Network:
         The first map is linear, so replacing a numeric only adds the map of its change.
         """
         codes, numerics, new_codes, new_numerics = (
-            np.ascontiguousarray(self.visible(x)) for x in (codes, numerics, new_codes, new_numerics)
+            self.visible(x).copy() for x in (codes, numerics, new_codes, new_numerics)
         )
         unused = numerics.shape[1] - self.entry_weights().shape[2]
         entered = self.enter(numerics[:, unused:])[0]
         codes, new_codes = codes[-len(entered) :], new_codes[-len(entered) :]
-        from_numerics, from_codes = self.numeric_gates(entered)[0], self.category_gates(codes)[0]
+        from_numerics = self.numeric_gates(entered.copy())[0]
+        from_codes = self.category_gates(codes)[0]
         outputs = [self.read_out(from_numerics + from_codes, numerics[:, 0])[0]] * (1 + unused)
         changes = (new_numerics - numerics)[:, unused:]
         for at in range(changes.shape[1]):
             moved = self.enter(changes[:, at : at + 1], slice(at, at + 1))[0]
-            gates = self.numeric_gates(entered + moved)[0] + from_codes
+            moved += entered
+            gates = self.numeric_gates(moved)[0]
+            gates += from_codes
             outputs.append(self.read_out(gates, (numerics if at else new_numerics)[:, 0])[0])
         for at in range(codes.shape[1]):
             mixed = codes.copy()

@@ -7,8 +7,8 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import constant, constant_sql, double_sql, quote
-from panelcast.operators.datasets import FeatureFit
+from panelcast.functions.literals import array_sql, constant, constant_sql, double_sql, quote
+from panelcast.operators.features import FeatureFit
 from panelcast.operators.history import distinct_rows, fill_categories
 from panelcast.operators.scaling import usable_values
 from panelcast.spec import DATE, ENTITY, MODEL, ROW_KEY, STATES, TIME, PanelSpec, code_column
@@ -56,32 +56,28 @@ def audit_dates(snapshots: DataFrame, spec: PanelSpec) -> DataFrame:
 def fit_coverage(history: DataFrame, fit: FeatureFit, spec: PanelSpec) -> DataFrame:
     """Per date and feature, how many values are missing and how many lie outside a fit.
 
-    Each row shrinks to one letter per feature (missing, outside or inside) before repeats are
-    dropped, and equal words are counted before they are taken apart again.
+    Each row shrinks to one small verdict per feature before repeats are dropped, and rows with
+    equal verdicts are counted before they are taken apart again.
     """
-    letters = []
+    tests = []
     for name, value in usable_values(history, spec.numerics).items():
         low, high = map(double_sql, fit.ranges.of(name))
-        letters.append((value, f"{value} BETWEEN {low} AND {high}"))
+        tests.append((value, f"{value} >= {low} AND {value} <= {high}"))
     for name in spec.categories:
         null_code = fit.vocabulary.null_code(name)
-        letters.append((quote(name), f"{quote(code_column(name))} != {null_code}"))
-    word = ", ".join(
-        f"CASE WHEN {value} IS NULL THEN 'm' WHEN {inside} THEN 'i' ELSE 'o' END"
-        for value, inside in letters
-    )
+        tests.append((quote(name), f"{quote(code_column(name))} != {null_code}"))
+    inside = array_sql(f"if({value} IS NULL, NULL, ({test}) IS true)" for value, test in tests)
     features = constant_sql(spec.features, "array<string>")
     return (
-        distinct_rows(fit.vocabulary.encode(history), F.expr(f"concat({word}) AS word"))
-        .groupBy(F.expr(f"to_date({TIME}) AS {DATE}"), "word")
+        distinct_rows(fit.vocabulary.encode(history), F.expr(f"{inside} AS inside"))
+        .groupBy(F.expr(f"to_date({TIME}) AS {DATE}"), "inside")
         .count()
         .selectExpr("*", f"posexplode({features}) AS (at, feature)")
-        .withColumn("letter", F.expr("string(substr(binary(word), at + 1, 1))"))
         .groupBy(DATE, "feature")
         .agg(
             F.expr("sum(count) AS row_count"),
-            F.expr("sum(if(letter = 'm', count, 0)) AS missing_count"),
-            F.expr("sum(if(letter = 'o', count, 0)) AS outside_count"),
+            F.expr("sum(if(inside[at] IS NULL, count, 0)) AS missing_count"),
+            F.expr("sum(if(NOT inside[at], count, 0)) AS outside_count"),
         )
         .withColumn("outside_share", F.expr("try_divide(outside_count, row_count - missing_count)"))
     )

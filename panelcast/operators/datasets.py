@@ -6,112 +6,137 @@ same passes, each with its own split and its own fit.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.functions.literals import quote
 from panelcast.operators.cohorts import follows_rule, transition_members
-from panelcast.operators.history import fill_categories
-from panelcast.operators.sampling import Splits, assign_splits
-from panelcast.operators.scaling import Ranges, label_values, usable_values
+from panelcast.operators.features import FeatureFit
+from panelcast.operators.sampling import assign_splits
+from panelcast.operators.scaling import Ranges, usable_array
+from panelcast.operators.sequences import gather_dataset, gather_history, labelled_sequences
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.session import run_together
-from panelcast.spec import COHORT, ENTITY, SPLIT, TRAIN, PanelSpec, Transition
+from panelcast.sources.workspace import checkpoint
+from panelcast.spec import COHORT, ENTITY, ROW_KEY, SPLIT, TRAIN, PanelSpec, Transition
 
 
-@dataclass(frozen=True)
-class FeatureFit:
-    """Everything learned from training rows that is needed to feed a model."""
+class Population(ABC):
+    """Labelled customers who are chosen for a dataset and split."""
 
-    vocabulary: Vocabulary
-    ranges: Ranges
-
-    def transform(self, rows: DataFrame, spec: PanelSpec) -> DataFrame:
-        """Encode, scale and fill any snapshot rows; each row's result depends on it alone."""
-        scaled = self.ranges.scale(self.vocabulary.encode(rows), spec.numerics, fill=True)
-        return fill_categories(scaled, spec.categories)
-
-
-@dataclass(frozen=True)
-class Population:
-    """The labelled customers chosen for a dataset, already split, and the rows they come from."""
-
-    history: DataFrame
-    splits: Splits
-    crowd: Crowd
-    transitions: Sequence[Transition] | None
-    spec: PanelSpec
-
-    @classmethod
-    def choose(
-        cls,
+    def __init__(
+        self,
         history: DataFrame,
-        labels: DataFrame,
+        labelled: DataFrame,
         spec: PanelSpec,
-        transitions: Sequence[Transition] | None = None,
-        max_entities: int | None = None,
-        distinct_dates: bool = False,
-    ) -> Population:
-        """Choose each transition's cohort or, without ``transitions``, everyone with a history.
-
-        ``max_entities`` samples each cohort. ``distinct_dates`` also rejects members whose row
-        count is complete only because an extra row hides a gap.
-        """
-        if transitions is None:
-            cohorts, entities = None, history.select(ENTITY).distinct()
-        else:
-            cohorts = [transition.name for transition in transitions]
-            entities = transition_members(history, transitions, spec)
-            entities = (entities.where("all_dates") if distinct_dates else entities).drop("all_dates")
-        splits, crowd = run_together(
+        cohorts: Sequence[str] | None,
+        max_entities: int | None,
+    ):
+        self.history = history
+        self.spec = spec
+        self.splits, self.crowd = run_together(
             history.sparkSession,
-            lambda: assign_splits(entities.join(labels, ENTITY), spec.seed, cohorts, max_entities),
+            lambda: assign_splits(labelled, spec.seed, cohorts, max_entities),
             lambda: Crowd.find(history),
         )
-        return cls(history, splits, crowd, transitions, spec)
-
-    @property
-    def members(self) -> DataFrame:
-        return self.splits.members.select(COHORT, ENTITY, SPLIT, "labels")
+        self.members = self.splits.members.select(COHORT, ENTITY, SPLIT, "labels")
 
-    def kept(self, rows: DataFrame) -> DataFrame:
-        """Of rows joined to the members, those that their cohort's rule allows."""
-        if self.transitions is None:
-            return rows
-        return rows.where(follows_rule(self.transitions, self.spec))
-
-    def rows(self, members: DataFrame) -> DataFrame:
-        """The history rows of ``members``, repeats included, once for each of their cohorts."""
-        return self.kept(self.crowd.join(self.history, members))
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The members' history rows, repeats included, with cohort, split and labels."""
 
+    @abstractmethod
     def train_rows(self) -> DataFrame:
-        return self.rows(self.splits.only(TRAIN).select(COHORT, ENTITY))
+        """The train split's rows: the cohort, the categories and the packed ``numerics``."""
+
+    @abstractmethod
+    def _gather(self, fit: FeatureFit) -> DataFrame:
+        """One row of model steps per member whose history is not too long."""
 
-    def label_ranges(self) -> Ranges:
-        return Ranges.fit(self.splits.only(TRAIN), label_values(self.spec), self.splits.cohorts)
+    def _packed(self, rows: DataFrame, *keys: str) -> DataFrame:
+        numerics = f"{usable_array(rows, self.spec.numerics)} AS numerics"
+        return rows.selectExpr(*keys, *map(quote, self.spec.categories), numerics)
 
     def fit(self) -> FeatureFit:
         """Fit the codes, and the ranges of all numerics and labels."""
         train, cohorts, spec = self.train_rows(), self.splits.cohorts, self.spec
         numerics, vocabulary, labels = run_together(
             train.sparkSession,
-            lambda: Ranges.fit(train, usable_values(train, spec.numerics), cohorts),
+            lambda: Ranges.fit(train, "numerics", spec.numerics, cohorts),
             lambda: Vocabulary.fit(train, spec.categories, cohorts),
-            self.label_ranges,
+            lambda: Ranges.fit(self.splits.only(TRAIN), "labels", spec.label_features, cohorts),
         )
         return FeatureFit(vocabulary, numerics | labels)
 
-    def prepared_rows(self, fit: FeatureFit) -> DataFrame:
-        """The rows to save. Money stays in its own units, and nothing is filled yet."""
-        rows = self.rows(self.members.hint("merge"))
-        return fit.ranges.scale(fit.vocabulary.encode(rows), self.spec.behaviour)
+    def sequences(self, fit: FeatureFit, aligned: bool = False) -> DataFrame:
+        """The members' padded inputs and labels, without saving a dataset in between."""
+        return labelled_sequences(self._gather(fit), fit, self.spec, aligned)
+
+
+class Everyone(Population):
+    """All labelled customers with a history, of any length.
 
+    Nearly every row belongs to them, so each pass scans the history again and joins as late and
+    as narrow as it can; a copy of the joined rows would cost more than it saves.
+    """
+
+    def __init__(
+        self,
+        history: DataFrame,
+        labels: DataFrame,
+        spec: PanelSpec,
+        max_entities: int | None = None,
+    ):
+        labelled = history.select(ENTITY).distinct().join(labels, ENTITY)
+        super().__init__(history, labelled, spec, None, max_entities)
+
+    def rows(self) -> DataFrame:
+        return self.crowd.join(self.history, self.members, clustered=True)
+
+    def train_rows(self) -> DataFrame:
+        members = self.splits.only(TRAIN).select(COHORT, ENTITY)
+        return self.crowd.join(self._packed(self.history, *ROW_KEY), members)
+
+    def _gather(self, fit: FeatureFit) -> DataFrame:
+        gathered = gather_history(self.history, self.crowd, fit, self.spec, "float")
+        return gathered.join(self.members, ENTITY)
+
+
+class Cohorts(Population):
+    """The labelled customers with a full history who made each of some transitions.
+
+    They hold only part of the rows, so the history is joined once and their rows are kept.
+    ``distinct_dates`` rejects members whose row count is right only because an extra row hides a
+    gap.
+    """
+
+    def __init__(
+        self,
+        history: DataFrame,
+        labels: DataFrame,
+        spec: PanelSpec,
+        transitions: Sequence[Transition],
+        max_entities: int | None = None,
+        distinct_dates: bool = False,
+    ):
+        entities = transition_members(history, transitions, spec)
+        if distinct_dates:
+            entities = entities.where("all_dates")
+        names = [transition.name for transition in transitions]
+        super().__init__(history, entities.join(labels, ENTITY), spec, names, max_entities)
+        joined = self.crowd.join(history, self.members, clustered=True)
+        self._rows = checkpoint(joined.where(follows_rule(transitions, spec)))
+
+    def rows(self) -> DataFrame:
+        return self._rows
+
+    def train_rows(self) -> DataFrame:
+        return self._packed(self._rows.where(F.col(SPLIT) == TRAIN), COHORT)
 
-def finish_prepared(prepared: DataFrame, ranges: Ranges, spec: PanelSpec) -> DataFrame:
-    """Scale current value, add ``scaled_labels`` and fill everything that is missing."""
-    scaled = ranges.scale_labels(ranges.scale(prepared, [spec.value], fill=True), spec)
-    filled = scaled.fillna(0.0, [quote(name) for name in spec.behaviour])
-    return fill_categories(filled, spec.categories)
+    def _gather(self, fit: FeatureFit) -> DataFrame:
+        """Every member has one row per history date, so no group can be large."""
+        return gather_dataset(fit.transform(self._rows, self.spec), self.spec)

@@ -15,6 +15,7 @@ from panelcast.functions.literals import array_of, array_sql, quote, without_nan
 from panelcast.operators.ranking import running_totals
 from panelcast.operators.skew import Crowd, first_rows
 from panelcast.session import run_together, shuffle_partitions
+from panelcast.sources.workspace import stage
 from panelcast.spec import (
     DATE,
     ENTITY,
@@ -172,7 +173,7 @@ def order_by_length(history: DataFrame, spec: PanelSpec) -> DataFrame:
     in_time = Window.partitionBy("_part", "weight_before").orderBy(TIME, LOADED)
     return (
         crowd.thin(history, spec.steps)
-        .join(places, ENTITY)
+        .join(stage(places, "places"), ENTITY)
         .repartitionById(parts, "_part")
         .withColumns(
             {

@@ -44,7 +44,7 @@ def _draw(feature: Column, codes: Column, seed: int) -> Column:
 def for_heavy_work(customers: DataFrame, count: int) -> DataFrame:
     """Partition by the work to come; by their size, the rows would fit a few tasks."""
     cores = customers.sparkSession.sparkContext.defaultParallelism
-    return customers.repartition(max(cores, -(-count // CUSTOMERS_PER_TASK)), ENTITY)
+    return customers.repartition(max(cores, -(-count // CUSTOMERS_PER_TASK)), F.xxhash64(ENTITY))
 
 
 def feature_draws(entities: DataFrame, vocabulary: Vocabulary, spec: PanelSpec) -> DataFrame:
@@ -163,9 +163,11 @@ def permutation_errors(
         before, after = np.split(np.square(outputs - labels[:, None, :]).mean(2), [1], axis=1)
         return np.broadcast_to(before, after.shape), after
 
-    sequences = checkpoint(sequences.select(ENTITY, "cat_seq", "num_seq", "scaled_labels"))
+    needed = sequences.select(ENTITY, "cat_seq", "num_seq", "scaled_labels")
+    sequences = checkpoint(for_heavy_work(needed, count))
+    paired = sequences.join(shuffled_histories(sequences, spec).hint("merge"), ENTITY)
     errors = map_networks(
-        for_heavy_work(sequences, count).join(shuffled_histories(sequences, spec), ENTITY),
+        for_heavy_work(paired, count),
         [forecaster],
         keep=[],
         inputs=["cat_seq", "num_seq", "scaled_labels", "donated"],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.draws import draw_key
 from panelcast.functions.literals import constant, position_in
 from panelcast.operators.ranking import rank_by_draw
+from panelcast.session import shuffle_partitions
 from panelcast.spec import COHORT, ENTITY, EVERYONE, SPLIT, SUBSCRIBER, TEST, TRAIN, VAL
 
 # The shares of the shuffled customers at which the train and the validation split end.
@@ -96,8 +97,10 @@ def minibatches(splits: Splits, batch_size: int, epochs: int, seed: int) -> Data
     """
     if batch_size < 1 or epochs < 1:
         raise ValueError("the batch size and the number of epochs must be positive")
-    visits = splits.members.where(F.col(SPLIT) != TEST).selectExpr(
-        ENTITY, SPLIT, f"explode(sequence(1, {epochs})) AS epoch_no"
+    visits = (
+        splits.members.where(F.col(SPLIT) != TEST)
+        .repartition(shuffle_partitions(splits.members.sparkSession), ENTITY)
+        .selectExpr(ENTITY, SPLIT, f"explode(sequence(1, {epochs})) AS epoch_no")
     )
     shuffle_no = F.expr(f"2 * (epoch_no - 1) + int({SPLIT} = '{VAL}')")
     key = draw_key(seed, F.lit("epoch"), "epoch_no", ENTITY)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import array_sql, constant, double_sql, position_in, quote
+from panelcast.functions.literals import array_sql, constant_sql, double_sql, position_in, quote
 from panelcast.sources.bounded import collect_bounded, local_frame
 from panelcast.sources.tables import RANGES_SCHEMA
 from panelcast.spec import COHORT, EVERYONE, HORIZON, PanelSpec
@@ -32,26 +32,34 @@ def usable_values(rows: DataFrame, features: Sequence[str]) -> dict[str, str]:
     }
 
 
-def label_values(spec: PanelSpec) -> dict[str, str]:
-    """SQL for each horizon's element of ``labels``."""
-    return {name: f"labels[{at}]" for at, name in enumerate(spec.label_features)}
+def usable_array(rows: DataFrame, features: Sequence[str]) -> str:
+    """SQL for the ``usable_values`` as one array of doubles."""
+    return array_sql(f"double({value})" for value in usable_values(rows, features).values())
 
 
-def _each(function: str, values: Mapping[str, str], data_type: str) -> str:
-    return array_sql(f"{data_type}({function}({value}))" for value in values.values())
+def measure_ranges(rows: DataFrame, array: str, features: Sequence[str]) -> DataFrame:
+    """The count and the extremes of each cohort's ``features``, which are packed in ``array``.
 
-
-def describe_ranges(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """One row per feature with its count and extremes, all from a single aggregate."""
+    Most event counts are zero, so zeros skip the aggregate. They are what is left of the cohort's
+    rows, which one extra element counts, after a feature's other values.
+    """
+    own = "try_element_at(cells, at)"
+    zeros = f"try_element_at(cells, {len(features)}).seen - coalesce({own}.seen, 0)"
     return (
-        rows.selectExpr(
-            f"{_each('count', values, 'bigint')} AS value_count",
-            f"{_each('min', values, 'double')} AS min_value",
-            f"{_each('max', values, 'double')} AS max_value",
+        rows.selectExpr(COHORT, f"posexplode(array_append({array}, 1D)) AS (at, x)")
+        .where("NOT x <=> 0")
+        .groupBy(COHORT, "at")
+        .agg(F.expr("struct(count(*) seen, count(x) present, min(x) low, max(x) high) AS cell"))
+        .groupBy(COHORT)
+        .agg(F.expr("map_from_entries(collect_list(struct(at, cell))) AS cells"))
+        .selectExpr("*", f"posexplode({constant_sql(features, 'array<string>')}) AS (at, feature)")
+        .selectExpr(
+            COHORT,
+            "feature",
+            f"coalesce({own}.present, 0) + {zeros} AS value_count",
+            f"least({own}.low, if({zeros} > 0, 0D, NULL)) AS min_value",
+            f"greatest({own}.high, if({zeros} > 0, 0D, NULL)) AS max_value",
         )
-        .withColumn("feature", constant(list(values), "array<string>"))
-        .selectExpr("inline(arrays_zip(feature, value_count, min_value, max_value))")
-        .withColumn("scalable", F.expr("coalesce(max_value > min_value, false)"))
     )
 
 
@@ -66,17 +74,14 @@ class Ranges:
     by_cohort: dict[str, dict[str, Range]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, values: Mapping[str, str], cohorts: Sequence[str]) -> Ranges:
-        """Measure ``values``, a map from feature to SQL, over each cohort's rows."""
-        extremes = rows.groupBy(COHORT).agg(
-            F.expr(f"{_each('min', values, 'double')} AS lows"),
-            F.expr(f"{_each('max', values, 'double')} AS highs"),
-        )
-        found = {
-            cohort: dict(zip(values, zip(lows, highs)))
-            for cohort, lows, highs in extremes.where(F.col(COHORT).isin(*cohorts)).collect()
-        }
-        return cls({cohort: found.get(cohort, {}) for cohort in cohorts})
+    def fit(
+        cls, rows: DataFrame, array: str, features: Sequence[str], cohorts: Sequence[str]
+    ) -> Ranges:
+        """Measure ``features``, packed in the column ``array``, over each cohort's rows."""
+        by_cohort = {cohort: dict.fromkeys(features, (None, None)) for cohort in cohorts}
+        for cohort, feature, _, low, high in measure_ranges(rows, array, features).collect():
+            by_cohort[cohort][feature] = low, high
+        return cls(by_cohort)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Ranges:
@@ -134,7 +139,8 @@ class Ranges:
 
     def scale_labels(self, rows: DataFrame, spec: PanelSpec) -> DataFrame:
         """Add ``scaled_labels``: each element of ``labels`` by its own horizon's range."""
-        scaled = (self._scaled(name, label, True) for name, label in label_values(spec).items())
+        features = enumerate(spec.label_features)
+        scaled = (self._scaled(name, f"labels[{at}]", fill=True) for at, name in features)
         return self._with_columns(rows, {"scaled_labels": array_sql(scaled)})
 
     def restore(self, rows: DataFrame, scaled: str, name: str, spec: PanelSpec) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_sql, quote
-from panelcast.operators.datasets import FeatureFit, Population
+from panelcast.operators.features import FeatureFit
 from panelcast.operators.history import is_lapsed
-from panelcast.operators.scaling import usable_values
+from panelcast.operators.scaling import usable_array
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.spec import (
@@ -71,8 +71,8 @@ def gather_steps(
     """One row per key with ``steps``, its distinct rows in time order, and ``step_count``.
 
     ``step`` is SQL for a struct that starts with the two times. ``carried`` columns are the same
-    in all rows of a key. Histories above ``max_steps`` are left out. The rows must have passed
-    ``Crowd.thin``, which bounds the size of every group.
+    in all rows of a key. Histories above ``max_steps`` are left out. No key may have very many
+    rows; ``Crowd.thin`` sees to that.
     """
     earlier = "get(steps, i - 1)"
     is_copy = f"step.{TIME} <=> {earlier}.{TIME} AND step.{LOADED} <=> {earlier}.{LOADED}"
@@ -91,7 +91,7 @@ def gather_steps(
 
 def raw_sequences(history: DataFrame, crowd: Crowd, spec: PanelSpec) -> DataFrame:
     """Each customer's snapshots as arrays, unscaled and unpadded; NaN becomes null."""
-    numerics = array_sql(f"double({sql})" for sql in usable_values(history, spec.numerics).values())
+    numerics = usable_array(history, spec.numerics)
     categories = array_sql(map(quote, spec.categories))
     step = f"struct({TIME}, {LOADED}, {categories} AS categories, {numerics} AS numerics)"
     rows = crowd.thin(history, spec.steps).repartition(ENTITY)
@@ -150,40 +150,36 @@ def pad_steps(
     )
 
 
-def scoring_inputs(history: DataFrame, crowd: Crowd, fit: FeatureFit, spec: PanelSpec) -> DataFrame:
-    """Padded inputs, in doubles, for every customer whose history is not too long.
+def gather_history(
+    history: DataFrame, crowd: Crowd, fit: FeatureFit, spec: PanelSpec, precision: str
+) -> DataFrame:
+    """The model steps of every customer whose raw history is not too long.
 
     The rows are shuffled once, while they are still small integers, and scaled afterwards.
     """
     rows = fit.transform(crowd.thin(history, spec.steps).repartition(ENTITY), spec)
-    gathered = gather_steps(rows, model_step(spec, "double"), spec.steps)
-    return pad_steps(gathered, fit.vocabulary, spec)
+    return gather_steps(rows, model_step(spec, precision), spec.steps)
+
+
+def gather_dataset(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The model steps of transformed rows that already carry cohort, split and labels."""
+    keys = (ENTITY, COHORT, SPLIT)
+    return gather_steps(rows, model_step(spec, "float"), spec.steps, keys, ["labels"])
+
+
+def scoring_inputs(history: DataFrame, crowd: Crowd, fit: FeatureFit, spec: PanelSpec) -> DataFrame:
+    """Padded inputs, in doubles, for every customer whose history is not too long."""
+    return pad_steps(gather_history(history, crowd, fit, spec, "double"), fit.vocabulary, spec)
 
 
 def labelled_sequences(
-    rows: DataFrame, vocabulary: Vocabulary, spec: PanelSpec, aligned: bool = False
+    gathered: DataFrame, fit: FeatureFit, spec: PanelSpec, aligned: bool = False
 ) -> DataFrame:
-    """Padded inputs, in floats, with split and labels, from thinned and finished dataset rows."""
-    gathered = gather_steps(
-        rows,
-        model_step(spec, "float"),
-        spec.steps,
-        keys=(ENTITY, COHORT, SPLIT),
-        carried=("labels", "scaled_labels"),
-    )
-    padded = pad_steps(gathered, vocabulary, spec, aligned)
+    """Padded inputs with ``scaled_labels``, from gathered steps that carry their ``labels``."""
+    padded = pad_steps(fit.ranges.scale_labels(gathered, spec), fit.vocabulary, spec, aligned)
     return padded.withColumn("scaled_labels", F.expr("cast(scaled_labels AS array<float>)"))
 
 
-def population_sequences(population: Population, fit: FeatureFit, aligned: bool = False):
-    """``labelled_sequences`` straight from raw history, without saving a dataset in between."""
-    spec = population.spec
-    members = fit.ranges.scale_labels(population.members, spec)
-    history = population.crowd.thin(population.history, spec.steps).repartition(ENTITY)
-    rows = fit.transform(population.kept(history.join(members, ENTITY)), spec)
-    return labelled_sequences(rows, fit.vocabulary, spec, aligned)
-
-
 def keep_trainable(sequences: DataFrame, spec: PanelSpec, keep_subscribers: bool) -> DataFrame:
     """Add the ``disposition`` and keep the sequences that it allows."""
     judged = sequences.select("*", disposition(spec, keep_subscribers))

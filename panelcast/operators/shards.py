@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from panelcast.functions.literals import constant, position_in
 from panelcast.kernels.batches import to_tensor
 from panelcast.kernels.descent import EpochTask
+from panelcast.sources.workspace import cached
 from panelcast.spec import COHORT, ENTITY, SPLIT, TEST, TRAIN, PanelSpec
 
 _RESULT = StructType().add("task", "long").add("shard", "long").add("sums", "binary")
@@ -113,9 +114,6 @@ def cached_shards(
         .repartitionById(sum(counts.values()), "part")
         .sortWithinPartitions(SPLIT, ENTITY)
         .drop("part", ENTITY)
-        .persist()
     )
-    try:
+    with cached(rows):
         yield Shards(rows, record, max(counts.values()))
-    finally:
-        rows.unpersist()

@@ -67,19 +67,23 @@ class Crowd:
         )
         return cls({row[ENTITY]: row.seen for row in top[:max_ids]}, len(top) <= max_ids)
 
-    def join(self, rows: DataFrame, per_entity: DataFrame) -> DataFrame:
-        """Inner join on the id, with the rows of crowded ids salted over all partitions."""
-        if not self.distinct_at_least:
-            return rows.join(per_entity, ENTITY)
-        crowded = F.col(ENTITY).isin(list(self.distinct_at_least))
-        slices = shuffle_partitions(rows.sparkSession)
-        one_salt = F.when(crowded, spread(slices, TIME, LOADED)).otherwise(0)
-        all_salts = F.explode(F.sequence(F.lit(0), F.when(crowded, slices - 1).otherwise(0)))
-        return (
-            rows.withColumn("_salt", one_salt)
-            .join(per_entity.withColumn("_salt", all_salts), [ENTITY, "_salt"])
-            .drop("_salt")
-        )
+    def join(self, rows: DataFrame, per_entity: DataFrame, clustered: bool = False) -> DataFrame:
+        """Inner join on the id, with the rows of crowded ids salted over all partitions.
+
+        ``clustered`` partitions the result by the join's keys even where Spark broadcasts
+        ``per_entity``. After a shuffle join it costs nothing.
+        """
+        keys = [ENTITY]
+        if self.distinct_at_least:
+            keys.append("_salt")
+            crowded = F.col(ENTITY).isin(list(self.distinct_at_least))
+            slices = shuffle_partitions(rows.sparkSession)
+            one_salt = F.when(crowded, spread(slices, TIME, LOADED)).otherwise(0)
+            all_salts = F.sequence(F.lit(0), F.when(crowded, slices - 1).otherwise(0))
+            rows = rows.withColumn("_salt", one_salt)
+            per_entity = per_entity.withColumn("_salt", F.explode(all_salts))
+        joined = rows.join(per_entity, keys)
+        return (joined.repartition(*keys) if clustered else joined).drop("_salt")
 
     def thin(self, rows: DataFrame, max_steps: int, keys: Sequence[str] = (ENTITY,)) -> DataFrame:
         """Make rows safe to group by ``keys`` for a job that leaves out over-long histories.

@@ -39,6 +39,9 @@ log = logging.getLogger(__name__)
 class TrainingSettings:
     """How to train.
 
+    AdamW's ``epsilon`` is far above the usual 1e-8. Most features and categories are rare, and
+    without that damping their few gradients get full-size steps and are learned by heart.
+
     A cohort gets as many shards as it takes to keep them at ``max_shard_rows`` training rows.
     Smaller cohorts still get ``min_shards``, as long as each has ``min_shard_rows`` to learn from.
     At most ``fan_in`` shard results meet in one place.
@@ -46,9 +49,10 @@ class TrainingSettings:
 
     max_epochs: int = 50
     patience: int = 3
-    batch_size: int = 64
-    learning_rate: float = 0.01
+    batch_size: int = 128
+    learning_rate: float = 0.02
     weight_decay: float = 1e-5
+    epsilon: float = 1e-4
     min_shards: int = 8
     min_shard_rows: int = 256
     max_shard_rows: int = 16_384
@@ -134,6 +138,7 @@ class _Run:
             self.settings.batch_size,
             self.settings.learning_rate,
             self.settings.weight_decay,
+            self.settings.epsilon,
             train=epoch_no <= self.last_epoch,
             validate=validate,
         )

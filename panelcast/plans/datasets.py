@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_of, quote
 from panelcast.operators import sequences
-from panelcast.operators.datasets import Population, finish_prepared
+from panelcast.operators.datasets import Cohorts, Everyone
 from panelcast.operators.history import summarise
 from panelcast.operators.skew import Crowd, drop_repeats
 from panelcast.plans.inputs import Inputs
@@ -18,7 +18,7 @@ from panelcast.session import run_together
 from panelcast.sources.dataset_store import DatasetStore
 from panelcast.sources.folders import Folder
 from panelcast.sources.sequence_store import SequenceStore
-from panelcast.sources.workspace import output_folder
+from panelcast.sources.workspace import checkpoint, output_folder
 from panelcast.spec import (
     COHORT,
     DEFAULT_SPEC,
@@ -55,10 +55,12 @@ def save_datasets(
     if resume:
         recipes = {name: how for name, how in recipes.items() if not store.is_saved(name, how)}
     if recipes:
-        due = None if transitions is None else [rules[name] for name in recipes]
-        population = Population.choose(
-            inputs.history, inputs.labels, inputs.spec, due, max_entities, distinct_dates
-        )
+        tables = inputs.history, inputs.labels, inputs.spec
+        if transitions is None:
+            population = Everyone(*tables, max_entities)
+        else:
+            due = [rules[name] for name in recipes]
+            population = Cohorts(*tables, due, max_entities, distinct_dates)
         store.save(population, population.fit(), recipes)
     return store
 
@@ -147,8 +149,9 @@ def load_prepared(
     folder = output_folder(spark, output_dir, "load_prepared")
     store = save_datasets(Inputs(spark, data_dir, spec), folder, resume=True)
     log.info("loading distinct customers per split: %s", store.sizes(EVERYONE))
-    rows = finish_prepared(drop_repeats(store.rows([EVERYONE])), store.fit(EVERYONE).ranges, spec)
-    return _as_dataset(rows, spec, after=["scaled_labels"])
+    fit = store.fit(EVERYONE)
+    rows = fit.finish(drop_repeats(store.rows([EVERYONE])), spec)
+    return _as_dataset(fit.ranges.scale_labels(rows, spec), spec, after=["scaled_labels"])
 
 
 def saved_sequences(store: DatasetStore, cohort: str) -> DataFrame:
@@ -157,16 +160,13 @@ def saved_sequences(store: DatasetStore, cohort: str) -> DataFrame:
     fit, crowd = run_together(
         rows.sparkSession, lambda: store.fit(cohort), lambda: Crowd.find(rows)
     )
-    finished = finish_prepared(crowd.thin(rows, spec.steps).repartition(ENTITY), fit.ranges, spec)
-    return sequences.labelled_sequences(finished, fit.vocabulary, spec)
+    gathered = sequences.gather_dataset(fit.finish(crowd.thin(rows, spec.steps), spec), spec)
+    return sequences.labelled_sequences(gathered, fit, spec)
 
 
-def _everyones_sequences(
-    inputs: Inputs, keep_subscribers: bool, aligned: bool = False
-) -> DataFrame:
-    population = Population.choose(inputs.history, inputs.labels, inputs.spec)
-    padded = sequences.population_sequences(population, population.fit(), aligned)
-    return sequences.keep_trainable(padded, inputs.spec, keep_subscribers)
+def _everyones_sequences(inputs: Inputs, aligned: bool = False) -> DataFrame:
+    everyone = Everyone(inputs.history, inputs.labels, inputs.spec)
+    return everyone.sequences(everyone.fit(), aligned)
 
 
 def build_sequences(
@@ -179,20 +179,13 @@ def build_sequences(
 
     Active subscribers are left out, and their number is reported.
     """
-    inputs = Inputs(spark, data_dir, spec)
     store = SequenceStore(output_folder(spark, output_dir, "build_sequences"), spec)
-    subscribers = (
-        summarise(inputs.history, spec)
-        .where(f"step_count <= {spec.steps} AND last_state = '{SUBSCRIBER}'")
-        .join(inputs.labels, ENTITY)
-    )
-    _, dropped = run_together(
-        spark,
-        lambda: store.save(_everyones_sequences(inputs, keep_subscribers=False)),
-        subscribers.count,
-    )
-    log.info("left out %d active subscribers", dropped)
-    return _as_sequences(store.read(), spec)
+    padded = checkpoint(_everyones_sequences(Inputs(spark, data_dir, spec)))
+    kept = sequences.keep_trainable(padded, spec, keep_subscribers=False)
+    subscribers = padded.where(F.col("last_state") == SUBSCRIBER)
+    _, left_out = run_together(spark, lambda: store.save(kept), subscribers.count)
+    log.info("left out %d active subscribers", left_out)
+    return _as_sequences(kept, spec)
 
 
 def load_sequence_store(
@@ -208,7 +201,8 @@ def load_sequence_store(
     The test split keeps its subscribers, so that all variants are judged on the same customers.
     """
     store = SequenceStore(output_folder(spark, output_dir, "load_sequence_store"), spec)
-    store.save(_everyones_sequences(Inputs(spark, data_dir, spec), keep_subscribers=True))
+    padded = _everyones_sequences(Inputs(spark, data_dir, spec))
+    store.save(sequences.keep_trainable(padded, spec, keep_subscribers=True))
     loaded = store.load(exclude_subscribers=exclude_subscribers, exclude_value=exclude_value)
     return _as_sequences(loaded, spec)
 
@@ -217,8 +211,8 @@ def aligned_sequences(
     spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Build model inputs in which a lapsed customer's numerics and codes stay on the same steps."""
-    inputs = Inputs(spark, data_dir, spec)
-    return _as_sequences(_everyones_sequences(inputs, keep_subscribers=True, aligned=True), spec)
+    padded = _everyones_sequences(Inputs(spark, data_dir, spec), aligned=True)
+    return _as_sequences(sequences.keep_trainable(padded, spec, keep_subscribers=True), spec)
 
 
 def exclusion_counts(

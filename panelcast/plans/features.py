@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_of, constant, quote
 from panelcast.operators import audits, embeddings
-from panelcast.operators.datasets import Population
+from panelcast.operators.datasets import Everyone
 from panelcast.operators.history import distinct_rows
 from panelcast.operators.models import read_parameters
-from panelcast.operators.scaling import Ranges, describe_ranges, label_values, usable_values
+from panelcast.operators.scaling import Ranges, measure_ranges
+from panelcast.operators.sequences import scoring_inputs
 from panelcast.operators.vocabulary import rank_categories
 from panelcast.plans.inputs import Inputs
 from panelcast.session import run_together
+from panelcast.sources.bounded import local_frame
 from panelcast.spec import (
     COHORT,
     DEFAULT_SPEC,
@@ -33,31 +36,36 @@ from panelcast.spec import (
 BAGS = {"source": ("cc_source", "dc_source"), "purpose": ("cc_purpose", "dc_purpose")}
 
 
-def _everyone(inputs: Inputs) -> Population:
-    return Population.choose(inputs.history, inputs.labels, inputs.spec)
-
-
 def category_vocabulary(
     spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Fit the frequency-ordered codes of every category on the training customers."""
-    train = _everyone(Inputs(spark, data_dir, spec)).train_rows()
-    return rank_categories(train, spec.categories).drop(COHORT)
+    inputs = Inputs(spark, data_dir, spec)
+    rows = Everyone(inputs.history, inputs.labels, spec).train_rows()
+    return rank_categories(rows, spec.categories).drop(COHORT)
 
 
 def column_ranges(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Fit the range of every numeric and label on the training customers; flag the unscalable."""
-    population = _everyone(Inputs(spark, data_dir, spec))
-    train = population.train_rows()
-    return describe_ranges(train, usable_values(train, spec.numerics)).union(
-        describe_ranges(population.splits.only(TRAIN), label_values(spec))
+    inputs = Inputs(spark, data_dir, spec)
+    everyone = Everyone(inputs.history, inputs.labels, spec)
+    measured = measure_ranges(everyone.train_rows(), "numerics", spec.numerics).union(
+        measure_ranges(everyone.splits.only(TRAIN), "labels", spec.label_features)
+    )
+    features = local_frame(spark, zip((*spec.numerics, *spec.label_features)), "feature string")
+    return features.join(measured, "feature", "left").selectExpr(
+        "feature",
+        "coalesce(value_count, 0) AS value_count",
+        "min_value",
+        "max_value",
+        "coalesce(max_value > min_value, false) AS scalable",
     )
 
 
 def scale_labels(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Scale each horizon's labels by its training range, and keep the range to restore money."""
     splits = Inputs(spark, data_dir, spec).splits()
-    ranges = Ranges.fit(splits.only(TRAIN), label_values(spec), splits.cohorts)
+    ranges = Ranges.fit(splits.only(TRAIN), "labels", spec.label_features, splits.cohorts)
     lows, highs = zip(*map(ranges.of, spec.label_features))
     return (
         ranges.scale_labels(splits.members, spec)
@@ -129,6 +137,21 @@ def embed_categories(
     return rows.select(*ROW_KEY, vectors.alias("embedding"))
 
 
+def embed_sequences(
+    spark: SparkSession, data_dir: str, model: str = "cnn_12", spec: PanelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Give each customer's padded history as the embeddings that a stored model sees, by step."""
+    inputs = Inputs(spark, data_dir, spec)
+    crowd, ((stored,), fit) = run_together(
+        spark, inputs.crowd, lambda: inputs.stored_models([model])
+    )
+    categories_only = replace(spec, measures=(), event_counts=())
+    tables = embeddings.activated_tables(stored.network.params, spec.categories)
+    return scoring_inputs(inputs.history, crowd, fit, categories_only).select(
+        ENTITY, embeddings.sequence_embedding(tables, "cat_seq").alias("embedding_seq")
+    )
+
+
 def embed_category_bag(
     spark: SparkSession, data_dir: str, model: str = "bags", spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from panelcast.plans.inputs_sql import (
     WITH_BOUNDS,
     each,
 )
+from panelcast.plans.scoring_sql import MODEL_INPUTS
 
 _NUMERIC_VALUES = f"""unnest({list(SPEC.numerics)}) AS feature,
     unnest([{USABLE_VALUE}, {each("{0}", SPEC.behaviour)}]) AS x"""
@@ -85,8 +86,7 @@ table_rows AS (
 
 _EMBEDDED = "(SELECT v FROM activated WHERE param_name = 'emb_{0}' AND code = cat_{0})"
 
-CATEGORY_EMBEDDINGS = f"""
-WITH {_TABLE_ROWS},
+_ACTIVATED = f"""{_TABLE_ROWS},
 capped AS (
     SELECT *, least(1, sqrt(len(v)) / sqrt(list_inner_product(v, v))) AS factor
     FROM table_rows WHERE model_name = 'cnn_12'
@@ -94,10 +94,22 @@ capped AS (
 activated AS (
     SELECT param_name, code, [x * factor * tanh(ln(1 + exp(x * factor))) FOR x IN v] AS v
     FROM capped
-)
+)"""
+
+CATEGORY_EMBEDDINGS = f"""
+WITH {_ACTIVATED}
 SELECT entity_id, snapshot_time, loaded_at, {each(_EMBEDDED, SPEC.categories, " || ")} AS embedding
 FROM coded"""
 
+SEQUENCE_EMBEDDINGS = f"""
+WITH {_ACTIVATED},
+padded AS (
+    SELECT entity_id, step, {each("cat_seq[step][{1}] AS cat_{0}", SPEC.categories)}
+    FROM (SELECT *, unnest(range(1, 13)) AS step FROM ({MODEL_INPUTS}))
+)
+SELECT entity_id, list({each(_EMBEDDED, SPEC.categories, " || ")} ORDER BY step) AS embedding_seq
+FROM padded GROUP BY entity_id"""
+
 _BAG = """(
     SELECT [a.v[1] + b.v[1], a.v[2] + b.v[2], a.v[3] + b.v[3]]
     FROM bags a JOIN bags b USING (param_name)

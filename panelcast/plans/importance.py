@@ -1,4 +1,7 @@
-"""Jobs that rank the input features of the stored models, on the test customers."""
+"""Jobs that rank the input features of models, on the test customers.
+
+They study the stored models, or with ``model_dir`` those that a training job saved there.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import quote
 from panelcast.operators import importance, sampling
-from panelcast.operators.datasets import FeatureFit
+from panelcast.operators.features import FeatureFit
 from panelcast.operators.history import summarise
 from panelcast.operators.models import LOOKBACK_MODELS, Forecaster
 from panelcast.operators.sequences import scoring_inputs
@@ -66,6 +69,7 @@ def feature_importance(
     data_dir: str,
     models: Sequence[str] = tuple(LOOKBACK_MODELS),
     segments: Sequence[str] = sampling.SEGMENTS,
+    model_dir: str | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Rank all features by how much random replacement moves each model's errors.
@@ -73,7 +77,7 @@ def feature_importance(
     ``segments`` chooses active subscribers, the other customers, or both.
     """
     _require_segments(segments)
-    study = _Study.load(Inputs(spark, data_dir, spec), models)
+    study = _Study.load(Inputs(spark, data_dir, spec, model_dir), models)
     sequences = study.sequences(study.members).where(F.col("segment").isin(*segments))
     changes = study.error_changes(sequences, study.count, ["segment"])
     return importance.rank_features(changes, ["segment"])
@@ -85,6 +89,7 @@ def feature_importance_sampled(
     size: int = 20_000,
     models: Sequence[str] = tuple(LOOKBACK_MODELS),
     segments: Sequence[str] = sampling.SEGMENTS,
+    model_dir: str | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Estimate feature importance from ``size`` other customers and a tenth as many subscribers.
@@ -92,7 +97,7 @@ def feature_importance_sampled(
     The sample is drawn on narrow columns, so only its own rows are gathered and scored.
     """
     _require_segments(segments)
-    inputs = Inputs(spark, data_dir, spec)
+    inputs = Inputs(spark, data_dir, spec, model_dir)
     entities = summarise(inputs.history, spec).select(
         ENTITY, "step_count", sampling.segment_of(F.col("fact_state")).alias("segment")
     )
@@ -105,18 +110,26 @@ def feature_importance_sampled(
 
 
 def error_delta(
-    spark: SparkSession, data_dir: str, model: str = "cnn_12", spec: PanelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "cnn_12",
+    model_dir: str | None = None,
+    spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Show for each test customer how much each feature moves a stored model's error."""
-    study = _Study.load(Inputs(spark, data_dir, spec), [model])
+    study = _Study.load(Inputs(spark, data_dir, spec, model_dir), [model])
     return study.error_changes(study.sequences(study.members), study.count, [ENTITY]).drop(MODEL)
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, model: str = "cnn_12", spec: PanelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "cnn_12",
+    model_dir: str | None = None,
+    spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Measure how a model's error grows when a feature's histories are shuffled among customers."""
-    study = _Study.load(Inputs(spark, data_dir, spec), [model])
+    study = _Study.load(Inputs(spark, data_dir, spec, model_dir), [model])
     sequences = study.sequences(study.members)
     return importance.permutation_errors(sequences, study.forecasters[0], study.count, spec)
 

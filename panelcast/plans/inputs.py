@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.cohorts import transition_members, valid_transitions
-from panelcast.operators.datasets import FeatureFit
+from panelcast.operators.features import FeatureFit
 from panelcast.operators.forecasts import current_forecasts, with_facts
 from panelcast.operators.history import history_rows, report_facts
 from panelcast.operators.labels import label_vectors
@@ -19,17 +19,24 @@ from panelcast.operators.scaling import Ranges
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.session import run_together
+from panelcast.sources.folders import Folder
+from panelcast.sources.model_store import ModelStore
 from panelcast.sources.tables import read_table
 from panelcast.spec import ENTITY, PanelSpec, Transition
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in ``data_dir``. Properties only build plans; methods may run Spark jobs."""
+    """The tables in ``data_dir``. Properties only build plans; methods may run Spark jobs.
+
+    Models come from those tables too, unless ``model_dir`` names the ``models`` folder that a
+    training job saved.
+    """
 
     spark: SparkSession
     data_dir: str
     spec: PanelSpec
+    model_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, self.spec)
@@ -83,7 +90,9 @@ class Inputs:
         return FeatureFit(vocabulary, ranges)
 
     def stored_models(self, names: Sequence[str]) -> tuple[list[Forecaster], FeatureFit]:
-        """The named stored models, checked against their architectures, and their fit."""
+        """The named models, checked against their architectures, and their fit."""
+        if self.model_dir is not None:
+            return ModelStore(Folder(self.spark, self.model_dir)).load_together(names, self.spec)
         unknown = [name for name in names if name not in STORED_MODELS]
         if unknown:
             raise ValueError(f"no stored model is called {', '.join(unknown)}")

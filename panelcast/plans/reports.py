@@ -1,4 +1,4 @@
-"""Jobs that judge logged forecasts and logged training runs."""
+"""Jobs that evaluate logged forecasts and logged training runs."""
 
 from __future__ import annotations
 
@@ -119,7 +119,7 @@ def metrics_by_cohort(
 def lifetime_value_errors(
     spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Judge forecasts of each customer's total value over all horizons, by state."""
+    """Evaluate forecasts of each customer's total value over all horizons, by state."""
     keys = [MODEL, spec.state]
     scored = Inputs(spark, data_dir, spec).scored([spec.state])
     return reports.measure(lifetime_pairs(scored, keys, spec), keys)

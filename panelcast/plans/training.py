@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_sql, constant
 from panelcast.operators import embeddings, sequences
-from panelcast.operators.datasets import FeatureFit, Population
+from panelcast.operators.datasets import Cohorts, Everyone
+from panelcast.operators.features import FeatureFit
 from panelcast.operators.models import LOOKBACK_MODELS, Forecaster, family
 from panelcast.operators.scoring import forecast
 from panelcast.operators.training import (
@@ -23,6 +24,7 @@ from panelcast.operators.training import (
     fit_forecasters,
 )
 from panelcast.plans.inputs import Inputs
+from panelcast.plans.scoring import score_stored
 from panelcast.sources.bounded import local_frame
 from panelcast.sources.folders import Folder
 from panelcast.sources.model_store import ModelStore
@@ -78,10 +80,12 @@ class Experiment:
         learn_from_subscribers: bool = True,
     ) -> Experiment:
         spec = inputs.spec
-        population = Population.choose(inputs.history, inputs.labels, spec, transitions)
+        if transitions is None:
+            population = Everyone(inputs.history, inputs.labels, spec)
+        else:
+            population = Cohorts(inputs.history, inputs.labels, spec, transitions)
         fit = population.fit()
-        padded = sequences.population_sequences(population, fit)
-        kept = sequences.keep_trainable(padded, spec, keep_subscribers=True)
+        kept = sequences.keep_trainable(population.sequences(fit), spec, keep_subscribers=True)
         if not learn_from_subscribers:
             kept = sequences.without_subscribers(kept)
         arrays = ("cat_seq", "num_seq", "labels", "scaled_labels")
@@ -187,6 +191,26 @@ def train_without_value(
     )
 
 
+def forecast_all_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = "cnn_lstm",
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    spec: PanelSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Forecast every customer, labelled or not, with a model that is loaded from its store.
+
+    The model is trained first, unless a training job has already saved it under ``output_dir``.
+    """
+    folder = output_folder(spark, output_dir, "forecast_all_customers")
+    inputs = Inputs(spark, data_dir, spec, folder / "models")
+    if not ModelStore(folder.child("models")).holds(model):
+        candidates = [Candidate(model, family(model))]
+        Experiment.prepare(inputs, folder).train(candidates, settings)
+    return score_stored(inputs, [model]).select(ENTITY, HORIZON, "y_pred")
+
+
 def train_lookback_models(
     spark: SparkSession,
     data_dir: str,

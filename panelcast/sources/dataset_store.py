@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_of, constant, quote
-from panelcast.operators.datasets import FeatureFit, Population
+from panelcast.operators.datasets import Population
+from panelcast.operators.features import FeatureFit
 from panelcast.operators.labels import element_columns
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.vocabulary import Vocabulary
@@ -59,7 +60,7 @@ class DatasetStore:
     def save(self, population: Population, fit: FeatureFit, recipes: Mapping[str, str]) -> None:
         """Replace the population's cohorts, and no others."""
         spark, spec = self.folder.spark, self.spec
-        rows = population.prepared_rows(fit).selectExpr(
+        rows = fit.prepare(population.rows(), spec).selectExpr(
             ENTITY,
             TIME,
             quote(spec.value),

@@ -10,20 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.session import shuffle_partitions
 from panelcast.sources.folders import Folder
 from panelcast.spec import DATE, TIME
 
 log = logging.getLogger(__name__)
 
 
-def write_dated(rows: DataFrame, folder: Folder) -> None:
-    """Write every row that has a time to the folder of its date.
+def balanced_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write that is partitioned by ``column``.
 
-    Rebalancing gives files of an even size: a large date is split over many tasks, and a small
-    one is not scattered over all of them.
+    Spark splits a large value over many tasks and merges small ones, so tasks and files come out
+    even. It starts from many partitions, so that two large values seldom share one.
     """
+    return rows.hint("rebalance", max(shuffle_partitions(rows.sparkSession), 64), column)
+
+
+def write_dated(rows: DataFrame, folder: Folder) -> None:
+    """Write every row that has a time to the folder of its date."""
     dated = rows.where(F.isnotnull(TIME)).withColumn(DATE, F.to_date(TIME))
-    dated.hint("rebalance", DATE).write.partitionBy(DATE).parquet(folder.path, mode="overwrite")
+    balanced_by(dated, DATE).write.partitionBy(DATE).parquet(folder.path, mode="overwrite")
 
 
 def read_dated(folder: Folder, dates: Iterable[date], schema: StructType) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import quote
 from panelcast.sources.bounded import collect_bounded
+from panelcast.sources.dated import balanced_by
 from panelcast.sources.folders import Folder
+from panelcast.sources.workspace import cached
 from panelcast.spec import ENTITY
 
 BUCKET = "bucket"
@@ -92,7 +94,7 @@ class MergedTable:
         self.replace(self._merge(self.read(touched), changes, combine), touched, batch_id)
 
     def _merge(self, saved: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
-        return combine(saved.unionByName(changes)).hint("rebalance", self.partition)
+        return balanced_by(combine(saved.unionByName(changes)), self.partition)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for the owner's retention policy."""
@@ -117,10 +119,14 @@ class EntityTable(MergedTable):
         self.buckets = layout["buckets"]
 
     def upsert(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """As for any merged table; ``combine`` must group by ``bucket`` too."""
-        bucket = F.expr(f"int(pmod(xxhash64({ENTITY}), {self.buckets}))")
-        super().upsert(changes.withColumn(BUCKET, bucket), combine, batch_id)
+        """As for any merged table; ``combine`` must group by ``bucket`` too.
+
+        The changes are reduced on their own first, so that a crowded id cannot flood its bucket.
+        """
+        if not self.has_applied(batch_id):
+            bucket = F.expr(f"int(pmod(xxhash64({ENTITY}), {self.buckets}))")
+            with cached(combine(changes.withColumn(BUCKET, bucket))) as reduced:
+                super().upsert(reduced, combine, batch_id)
 
     def _merge(self, saved: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
-        """Reduce the changes first, so that a crowded id cannot flood its bucket."""
-        return combine(saved.unionByName(combine(changes)).repartitionById(self.buckets, BUCKET))
+        return combine(saved.unionByName(changes).repartitionById(self.buckets, BUCKET))

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 from urllib.parse import quote as url_quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant
 from panelcast.kernels.network import Architecture
-from panelcast.operators.datasets import FeatureFit
+from panelcast.operators.features import FeatureFit
 from panelcast.operators.models import Forecaster, load_forecaster, read_parameters
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.vocabulary import Vocabulary
@@ -36,8 +37,8 @@ SCHEMAS = {
 class ModelStore:
     """Four Parquet tables partitioned by model name, and one marker per model.
 
-    The marker holds the architecture. It is blanked before a save and written after it, so a
-    half-replaced model is never loaded.
+    The marker holds the architecture, and an id that models with the same fit share. It is blanked
+    before a save and written after it, so a half-replaced model is never loaded.
     """
 
     def __init__(self, folder: Folder):
@@ -72,23 +73,40 @@ class ModelStore:
         codes = fit.vocabulary.table.withColumn(MODEL, F.explode(users)).drop(COHORT)
         contents = zip(SCHEMAS, (weights, codes, ranges, losses))
         run_together(self.spark, *(partial(self._write, *content) for content in contents))
+        save_id = uuid4().hex
         for model in forecasters:
-            self.folder.write_marker(self._marker(model.name), asdict(model.network.architecture))
+            architecture = asdict(model.network.architecture)
+            marker = {"architecture": architecture, "fit": f"{save_id} {model.cohort}"}
+            self.folder.write_marker(self._marker(model.name), marker)
+
+    def holds(self, name: str) -> bool:
+        return bool(self.folder.read_marker(self._marker(name)))
 
     def load(self, name: str, spec: PanelSpec) -> tuple[Forecaster, FeatureFit]:
         """A saved model and the fit that turns raw snapshots into its inputs."""
-        settings = self.folder.read_marker(self._marker(name))
-        if not settings:
-            raise ValueError(f"{self.folder.path} holds no complete model called {name!r}")
-        own = F.col(MODEL) == name
+        (model,), fit = self.load_together([name], spec)
+        return model, fit
+
+    def load_together(
+        self, names: Sequence[str], spec: PanelSpec
+    ) -> tuple[list[Forecaster], FeatureFit]:
+        """Models that were trained on the same sequences, and so can score the same inputs."""
+        markers = {name: self.folder.read_marker(self._marker(name)) for name in names}
+        for name, marker in markers.items():
+            if not marker:
+                raise ValueError(f"{self.folder.path} holds no complete model called {name!r}")
+        if len({marker["fit"] for marker in markers.values()}) != 1:
+            raise ValueError(f"the models {list(names)} do not share their codes and ranges")
+        own = F.col(MODEL) == names[0]
         arrays, vocabulary, ranges = run_together(
             self.spark,
-            lambda: read_parameters(self._read("model_weights"), [name])[name],
+            lambda: read_parameters(self._read("model_weights"), names),
             lambda: Vocabulary.from_table(self._read("model_codes").where(own), spec.categories),
             lambda: Ranges.from_table(self._read("model_ranges").where(own)),
         )
-        model = load_forecaster(name, Architecture(**settings), arrays, vocabulary, spec)
-        return model, FeatureFit(vocabulary, ranges)
+        shapes = {name: Architecture(**marker["architecture"]) for name, marker in markers.items()}
+        models = [load_forecaster(n, shapes[n], arrays[n], vocabulary, spec) for n in markers]
+        return models, FeatureFit(vocabulary, ranges)
 
     def losses(self) -> DataFrame:
         """The loss curves of all saved models."""

@@ -30,8 +30,8 @@ STATES = (NON_ACTIVE, ACTIVE, SUBSCRIBER, PAST_SUBSCRIBER, NEW)
 # What reports show in place of a missing category.
 UNKNOWN = "UNKNOWN"
 
-# The families of event counts, and how many columns each has.
-EVENT_FAMILIES = {"desktop": 15, "mobile": 16, "download": 21, "service": 9, "visit": 26, "page": 15}
+# The kinds of event counts, and how many columns each has.
+EVENT_KINDS = {"desktop": 15, "mobile": 16, "download": 21, "service": 9, "visit": 26, "page": 15}
 
 
 @dataclass(frozen=True)
@@ -65,9 +65,10 @@ class PanelSpec:
     """The calendars and column roles that every job works from.
 
     ``value`` is the money column that is forecast; ``measures`` and ``event_counts`` are the
-    other numeric features; ``state`` is the category that holds the lifecycle state. A lapsed
-    history shorter than ``min_lapsed_steps`` is too thin to learn from. ``seed`` fixes every
-    sample, split and random draw.
+    other numeric features; ``state`` is the category that holds the lifecycle state. Each of the
+    ``product_lines`` has its signup source in the category ``<line>_source``. A lapsed history
+    shorter than ``min_lapsed_steps`` is too thin to learn from. ``seed`` fixes every sample, split
+    and random draw.
     """
 
     history: Calendar = Calendar(date(2020, 2, 6))
@@ -75,7 +76,7 @@ class PanelSpec:
     value: str = "cltv_30d"
     measures: tuple[str, ...] = ("trial_count", "signup_age")
     event_counts: tuple[str, ...] = tuple(
-        f"{family}_{n:02d}" for family, size in EVENT_FAMILIES.items() for n in range(1, size + 1)
+        f"{kind}_{n:02d}" for kind, size in EVENT_KINDS.items() for n in range(1, size + 1)
     )
     categories: tuple[str, ...] = (
         "country",
@@ -86,12 +87,14 @@ class PanelSpec:
         "business_funnel",
     )
     state: str = "business_funnel"
+    product_lines: tuple[str, ...] = ("cc", "dc")
     min_lapsed_steps: int = 10
     seed: int = 3
 
     def __post_init__(self):
-        if self.state not in self.categories:
-            raise ValueError(f"the state column {self.state!r} must be one of the categories")
+        for name in (self.state, *self.source_columns.values()):
+            if name not in self.categories:
+                raise ValueError(f"{name!r} must be one of the categories")
         if len(set(self.features)) != len(self.features):
             raise ValueError("a column can have only one role")
         if self.labels.first < self.history.last:
@@ -122,6 +125,10 @@ class PanelSpec:
     def code_columns(self) -> tuple[str, ...]:
         return tuple(code_column(name) for name in self.categories)
 
+    @property
+    def source_columns(self) -> dict[str, str]:
+        return {line: f"{line}_source" for line in self.product_lines}
+
     @property
     def label_features(self) -> tuple[str, ...]:
         """The names under which the horizons' scaling ranges are stored."""

@@ -83,12 +83,13 @@ def stream_scoring(
     data_dir: str,
     output_dir: str | None = None,
     model: str = "cnn_12",
+    model_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
     buckets: int | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Rescore customers with a stored model as their snapshots arrive."""
-    (forecaster,), fit = Inputs(spark, data_dir, spec).stored_models([model])
+    """Rescore customers as their snapshots arrive, with a stored model or one in ``model_dir``."""
+    (forecaster,), fit = Inputs(spark, data_dir, spec, model_dir).stored_models([model])
     folder = output_folder(spark, output_dir, "stream_scoring")
     forecasts = sinks.RollingForecasts(folder, forecaster, fit, spec, buckets)
     catch_up(table_stream(data_dir, "snapshots", folder, spec, batches), folder, forecasts)

@@ -17,7 +17,7 @@ from panelcast.functions.errors import TOTAL_METRICS, rolled_up_sums
 from panelcast.functions.literals import array_sql, quote, without_nan
 from panelcast.operators import history, reports
 from panelcast.operators.cohorts import detect_transitions
-from panelcast.operators.datasets import FeatureFit
+from panelcast.operators.features import FeatureFit
 from panelcast.operators.forecasts import horizon_pairs
 from panelcast.operators.labels import horizon_sums, label_rows, settled
 from panelcast.operators.models import Forecaster
@@ -25,6 +25,7 @@ from panelcast.operators.scoring import forecast
 from panelcast.operators.sequences import model_step, pad_steps
 from panelcast.operators.skew import drop_repeats
 from panelcast.sources.bounded import collect_bounded
+from panelcast.sources.dated import balanced_by
 from panelcast.sources.folders import Folder
 from panelcast.sources.merged_table import BUCKET, MAX_PARTITIONS, EntityTable
 from panelcast.sources.tables import table_schemas, typed
@@ -74,8 +75,7 @@ class SnapshotLanding:
             fresh = fresh.join(earlier.select(*ROW_KEY).hint("merge"), list(ROW_KEY), "left_anti")
         status = f"if({DATE} IS NULL, 'set_aside', 'landed') AS status"
         (
-            fresh.selectExpr("*", status, f"{batch_id} AS batch_id")
-            .hint("rebalance", DATE)
+            balanced_by(fresh.selectExpr("*", status, f"{batch_id} AS batch_id"), DATE)
             .write.partitionBy("status", DATE, "batch_id")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder.path, mode="overwrite")

@@ -37,7 +37,8 @@ def table_stream(
     if Folder(spark, path).is_file():
         path = folder / "deliveries"
         if not folder.read_marker("deliveries.json"):
-            dealt = table.repartitionById(batches, spread(batches, *ROW_KEY))
+            parts = batches * spark.sparkContext.defaultParallelism
+            dealt = table.repartitionById(parts, spread(parts, *ROW_KEY))
             dealt.write.parquet(path, mode="overwrite")
             folder.write_marker("deliveries.json", {"source": table_path(data_dir, name)})
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())

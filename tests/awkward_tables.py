@@ -78,7 +78,8 @@ def _load_time(rng, day):
 
 
 def _amount(rng):
-    return rng.choice([0.0, 0.0, -0.0, None, NAN, -2.5, *(rng.randrange(400) / 4 for _ in range(12))])
+    ordinary = [rng.randrange(400) / 4 for _ in range(12)]
+    return rng.choice([0.0, 0.0, -0.0, None, NAN, -2.5, *ordinary])
 
 
 def _random_snapshot(rng, entity, day, state=None):
@@ -121,7 +122,8 @@ def _history(rng, entity):
 
 
 def _outcomes(rng, entity):
-    days = rng.choices([*SPEC.labels.dates, SPEC.labels.first - timedelta(30)], k=rng.choice([1, 20]))
+    too_early = SPEC.labels.first - timedelta(30)
+    days = rng.choices([*SPEC.labels.dates, too_early], k=rng.choice([1, 20]))
     rows = [
         outcome(entity, day, _amount(rng), _load_time(rng, day))
         | {"snapshot_time": _moment(rng, day)}
@@ -140,8 +142,13 @@ def _forecasts(rng, entity):
             ]
             if values and rng.random() < 0.1:
                 values[rng.randrange(len(values))] = rng.choice([None, NAN])
-            row = {"entity_id": entity, "model_name": model, "scored_at": datetime(2021, 1, 2 + rerun)}
-            rows += [row | {"pred_cltv": values if rng.random() < 0.95 else None}] * rng.choice([1, 2])
+            row = {
+                "entity_id": entity,
+                "model_name": model,
+                "scored_at": datetime(2021, 1, 2 + rerun),
+                "pred_cltv": values if rng.random() < 0.95 else None,
+            }
+            rows += [row] * rng.choice([1, 2])
     return rows
 
 
@@ -166,14 +173,15 @@ def write_awkward_tables(target, models_dir):
     entities = [f"c{n:03d}" for n in range(110)] + ["C001", *AWKWARD_TEXT]
     snapshots = [row for entity in [*entities[5:], None] for row in _history(rng, entity)]
     # One id with very many different rows, and one with very many copies of a few.
-    snapshots += [_random_snapshot(rng, "crowd", rng.choice(SPEC.history.dates)) for _ in range(700)]
-    snapshots += [_random_snapshot(rng, "echo", day) for day in SPEC.history.dates[:11]] * 60
+    dates = SPEC.history.dates
+    snapshots += [_random_snapshot(rng, "crowd", rng.choice(dates)) for _ in range(700)]
+    snapshots += [_random_snapshot(rng, "echo", day) for day in dates[:11]] * 60
     snapshots += [row | {"snapshot_time": None} for row in snapshots[:3]] * 2
     labelled = [*entities[:100], *entities[105:], "crowd", "echo"]
     tables = {
         "snapshots": snapshots,
         "outcomes": [row for entity in [*labelled, None] for row in _outcomes(rng, entity)],
-        "forecasts": [row for entity in [*entities[2:], "ghost"] for row in _forecasts(rng, entity)],
+        "forecasts": [row for name in [*entities[2:], "ghost"] for row in _forecasts(rng, name)],
         "batch_losses": _batch_losses(rng),
         "cohort_rules": [
             {"cohort_name": name, "initial_states": initial, "converted_states": converted}

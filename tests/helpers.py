@@ -44,9 +44,8 @@ def _sort_key(value):
 
 def _is_close(left, right, tolerance):
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return left == right or (
-            len(left) == len(right) and all(_is_close(*pair, tolerance) for pair in zip(left, right))
-        )
+        items = (_is_close(*pair, tolerance) for pair in zip(left, right))
+        return left == right or (len(left) == len(right) and all(items))
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
@@ -60,8 +59,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert _is_close(got, wanted, tolerance), f"{got}\nis not\n{wanted}"
 
 
-def _type_name(data_type):
-    return f"[{_type_name(data_type.value_type)}]" if pa.types.is_list(data_type) else str(data_type)
+def _type_name(kind):
+    return f"[{_type_name(kind.value_type)}]" if pa.types.is_list(kind) else str(kind)
 
 
 def assert_same_table(actual, expected):

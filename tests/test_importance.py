@@ -99,7 +99,7 @@ def test_a_fully_sampled_segment_is_exact(spark, awkward_dir, study):
 
 def test_permutation_importance(spark, awkward_dir, study):
     def mse(inputs):
-        return np.mean([study.error("cnn_12", entity, inputs[entity]) ** 2 for entity in study.labels])
+        return np.mean([study.error("cnn_12", name, inputs[name]) ** 2 for name in study.labels])
 
     expected, base = [], mse(study.inputs)
     for at, feature in enumerate(SPEC.features):

@@ -78,7 +78,10 @@ def test_the_first_adamw_step_decays_and_moves_by_the_learning_rate():
     records = np.empty(10, [(key, x.dtype, x.shape[1:]) for key, x in columns.items()])
     for key, x in columns.items():
         records[key] = x
-    task = EpochTask(EVERYONE, architecture, shapes, state, 0, (1, 1), 64, 0.1, 0.5, True, False)
+    optimiser = {"batch_size": 64, "learning_rate": 0.1, "weight_decay": 0.5, "epsilon": 1e-8}
+    task = EpochTask(
+        EVERYONE, architecture, shapes, state, 0, (1, 1), train=True, validate=False, **optimiser
+    )
     stepped = task.run(0, records, records[:0])[len(COUNTERS) :].reshape(3, -1)[0] / 10
     assert unflatten(stepped, shapes)["head_b"] == pytest.approx(0.5 * (1 - 0.1 * 0.5) - 0.1)
 

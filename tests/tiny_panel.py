@@ -15,6 +15,7 @@ TINY = PanelSpec(
     event_counts=("page:sign-in", "order"),
     categories=("home.land", "life-stage"),
     state="life-stage",
+    product_lines=(),
     min_lapsed_steps=3,
     seed=5,
 )
