@@ -10,10 +10,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import period_date, period_no
-from panelcast.functions.literals import array_sql, constant, quote
+from panelcast.functions.literals import array_sql, constant, constant_sql, quote
 from panelcast.operators.history import TIME_ORDER
 from panelcast.sources.bounded import collect_bounded
-from panelcast.spec import COHORT, DATE, ENTITY, HORIZON, STATES, UNKNOWN, PanelSpec, Transition
+from panelcast.spec import (
+    COHORT,
+    DATE,
+    ENTITY,
+    HORIZON,
+    LOADED,
+    STATES,
+    TIME,
+    UNKNOWN,
+    PanelSpec,
+    Transition,
+)
 
 log = logging.getLogger(__name__)
 
@@ -149,28 +160,32 @@ def state_moves(history: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def detect_transitions(
-    daily_states: DataFrame,
-    transitions: Sequence[Transition],
-    spec: PanelSpec,
-    keys: Sequence[str] = (ENTITY,),
+    dated: DataFrame, transitions: Sequence[Transition], spec: PanelSpec
 ) -> DataFrame:
-    """Every date on which a customer completed a transition begun exactly one period earlier.
+    """One row per customer with its ``moves``: the transitions that took exactly one period.
 
-    The input has one row per customer and date, so a window holds one row per day at most.
+    A date's state is that of its last row. The input may hold only a few rows per customer and
+    date, so the calendar bounds the size of a group.
     """
-    period = spec.history.period_days
-    one_period_ago = (
-        Window.partitionBy(*keys).orderBy(F.unix_date(DATE)).rangeBetween(-period, -period)
-    )
-    state = F.col(quote(spec.state))
+    opens_day = f"NOT day.{DATE} <=> get(days, i - 1).{DATE}"
+    days = f"struct({TIME}, {LOADED}, {DATE}, {quote(spec.state)} AS state)"
+    cohorts = {
+        before: {
+            after: [t.name for t in transitions if before in t.initial and after in t.converted]
+            for after in STATES
+        }
+        for before in STATES
+    }
+    by_states = constant_sql(cohorts, "map<string, map<string, array<string>>>")
+    earlier = f"try_element_at(states, day.{DATE} - {spec.history.period_days})"
+    names = f"coalesce(try_element_at(try_element_at({by_states}, {earlier}), day.state), array())"
+    move = f"struct(name AS {COHORT}, day.{DATE}, {earlier} AS from_state, day.state AS to_state)"
     return (
-        daily_states.select(
-            *keys,
-            DATE,
-            F.first(state).over(one_period_ago).alias("from_state"),
-            state.alias("to_state"),
+        dated.groupBy(ENTITY)
+        .agg(F.expr(f"sort_array(collect_list({days}), false) AS days"))
+        .withColumn("days", F.expr(f"filter(days, (day, i) -> {opens_day})"))
+        .withColumn("states", F.expr(f"map_from_arrays(days.{DATE}, days.state)"))
+        .selectExpr(
+            ENTITY, f"flatten(transform(days, day -> transform({names}, name -> {move}))) AS moves"
         )
-        .select("*", F.inline(_rule_list(transitions)))
-        .where("array_contains(initial, from_state) AND array_contains(converted, to_state)")
-        .selectExpr(f"name AS {COHORT}", *keys, DATE, "from_state", "to_state")
     )

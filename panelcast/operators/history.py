@@ -47,6 +47,11 @@ def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_rows(rows, keys, [F.desc(TIME), F.desc(LOADED)])
 
 
+def daily_rows(dated: DataFrame) -> DataFrame:
+    """Each customer's last row of each date."""
+    return latest_rows(dated, [ENTITY, DATE])
+
+
 def distinct_rows(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """A few columns of the rows, with copies counted once."""
     return rows.select(*ROW_KEY, *columns).distinct()

@@ -23,15 +23,19 @@ def settled(total: str) -> str:
     return f"coalesce(nanvl({total}, 0D), 0D)"
 
 
-def horizon_sums(amount: str, spec: PanelSpec) -> list[str]:
-    """SQL for one sum of ``amount`` per horizon; the calendar is known, so no pivot job runs."""
-    return [f"sum({amount}) FILTER (WHERE {HORIZON} = {h})" for h in range(1, spec.horizons + 1)]
+def sum_by_horizon(rows: DataFrame, amount: str, spec: PanelSpec) -> DataFrame:
+    """One row per customer with ``labels``, an array of its amounts added up by ``horizon``.
+
+    The horizons are known from the calendar, so no job runs to find them as a pivot's would.
+    """
+    horizons = range(1, spec.horizons + 1)
+    sums = (f"sum({quote(amount)}) FILTER (WHERE {HORIZON} = {h})" for h in horizons)
+    return rows.groupBy(ENTITY).agg(F.expr(f"{array_sql(map(settled, sums))} AS labels"))
 
 
 def label_vectors(outcomes: DataFrame, spec: PanelSpec) -> DataFrame:
-    """One row per labelled customer with ``labels``, an array by horizon. Amounts add up."""
-    labels = array_sql(map(settled, horizon_sums(quote(spec.value), spec)))
-    return label_rows(outcomes, spec).groupBy(ENTITY).agg(F.expr(f"{labels} AS labels"))
+    """One row per labelled customer with its ``labels``."""
+    return sum_by_horizon(label_rows(outcomes, spec), spec.value, spec)
 
 
 def element_columns(array: str, names: Sequence[str]) -> list[str]:

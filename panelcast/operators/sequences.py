@@ -89,6 +89,22 @@ def gather_steps(
     )
 
 
+def gather_latest(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Like ``gather_steps``, but from the last row of each of a customer's latest dates.
+
+    The transformed rows may hold only a few rows per customer and date.
+    """
+    opens_day = f"NOT to_date(step.{TIME}) <=> to_date(get(steps, i - 1).{TIME})"
+    latest = f"slice(filter(steps, (step, i) -> {opens_day}), 1, {spec.steps})"
+    return (
+        rows.selectExpr(ENTITY, f"{model_step(spec, 'double')} AS step")
+        .groupBy(ENTITY)
+        .agg(F.expr("sort_array(collect_list(step), false) AS steps"))
+        .withColumn("steps", F.expr(f"reverse({latest})"))
+        .withColumn("step_count", F.size("steps"))
+    )
+
+
 def raw_sequences(history: DataFrame, crowd: Crowd, spec: PanelSpec) -> DataFrame:
     """Each customer's snapshots as arrays, unscaled and unpadded; NaN becomes null."""
     numerics = usable_array(history, spec.numerics)

@@ -20,12 +20,14 @@ from panelcast.kernels.descent import EpochTask
 from panelcast.sources.workspace import cached
 from panelcast.spec import COHORT, ENTITY, SPLIT, TEST, TRAIN, PanelSpec
 
+_CODEC = "lz4"
+_SHARD = f"{COHORT} string, shard long, rows long, train_rows long, records binary"
 _RESULT = StructType().add("task", "long").add("shard", "long").add("sums", "binary")
 
 
 @dataclass(frozen=True)
 class Shards:
-    """One partition per cohort and shard: its train rows, then its validation rows, by id."""
+    """One row and partition per cohort and shard, with its train and validation records."""
 
     rows: DataFrame
     record: np.dtype
@@ -42,16 +44,13 @@ class Shards:
             return pa.record_batch({"task": [task_no], "shard": [shard], "sums": [sums.tobytes()]})
 
         def visit(batches):
-            batches = list(batches)
-            if not batches:
-                return
-            rows = pa.concat_batches(batches)
-            records = np.frombuffer(rows["record"].buffers()[2], record, len(rows))
-            train, val = np.split(records, [pc.sum(pc.equal(rows[SPLIT], TRAIN)).as_py()])
-            cohort, shard = rows[COHORT][0].as_py(), rows["shard"][0].as_py()
-            for task_no, task in enumerate(tasks):
-                if task.cohort == cohort:
-                    yield result(task_no, shard, task.run(shard, train, val))
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                own = {n: task for n, task in enumerate(tasks) if task.cohort == row[COHORT]}
+                if own:
+                    content = pa.decompress(row["records"], row["rows"] * record.itemsize, _CODEC)
+                    train, val = np.split(np.frombuffer(content, record), [row["train_rows"]])
+                    for task_no, task in own.items():
+                        yield result(task_no, row["shard"], task.run(row["shard"], train, val))
 
         def add_up(rows):
             in_order = sorted(rows, key=lambda row: row["shard"])
@@ -76,8 +75,9 @@ def cached_shards(
 ) -> Iterator[Shards]:
     """Hash each cohort's train and validation sequences into ``counts[cohort]`` shards.
 
-    Each sequence is packed into one binary record, because every epoch sends its shard to Python
-    again and bytes cross far faster than nested arrays. A lost shard is rebuilt from lineage.
+    Each shard is packed into one compressed value. Its mostly zero records take a tenth of the
+    memory that way, and every epoch hands them to Python in one piece. A lost shard is rebuilt
+    from its lineage, in the same order.
     """
     numerics = len(spec.numerics if with_value else spec.behaviour)
     record = np.dtype(
@@ -87,33 +87,33 @@ def cached_shards(
             ("labels", np.float32, (spec.horizons,)),
         ]
     )
-    keys = ["part", "shard", COHORT, SPLIT, ENTITY]
+
+    def as_records(batch):
+        records = np.empty(len(batch), record)
+        records["codes"] = to_tensor(batch["cat_seq"])
+        records["numerics"] = to_tensor(batch["num_seq"])[..., -numerics:]
+        records["labels"] = to_tensor(batch["scaled_labels"])
+        return records
 
     def pack(batches):
-        for batch in batches:
-            records = np.empty(len(batch), record)
-            records["codes"] = to_tensor(batch["cat_seq"])
-            records["numerics"] = to_tensor(batch["num_seq"])[..., -numerics:]
-            records["labels"] = to_tensor(batch["scaled_labels"])
-            buffers = [None, pa.py_buffer(records.view(np.uint8))]
-            packed = pa.Array.from_buffers(pa.binary(record.itemsize), len(batch), buffers)
-            yield batch.select(keys).append_column("record", packed.cast(pa.binary()))
+        if batches := list(batches):
+            records = np.concatenate([as_records(batch) for batch in batches])
+            row = {name: batches[0][name][0].as_py() for name in (COHORT, "shard")}
+            row["rows"] = len(records)
+            row["train_rows"] = sum(pc.equal(batch[SPLIT], TRAIN).true_count for batch in batches)
+            row["records"] = pa.compress(records.view(np.uint8), _CODEC, asbytes=True)
+            yield pa.RecordBatch.from_pylist([row])
 
     cohort_no = position_in(counts, COHORT)
     shard_count = F.get(constant(list(counts.values()), "array<int>"), cohort_no)
     first_part = F.get(constant([0, *accumulate(counts.values())], "array<int>"), cohort_no)
-    placed = (
+    rows = (
         sequences.where((cohort_no >= 0) & (F.col(SPLIT) != TEST))
         .withColumn("shard", F.pmod(F.xxhash64(ENTITY), shard_count).cast("int"))
-        .withColumn("part", first_part + F.col("shard"))
-        .select(*keys, "cat_seq", "num_seq", "scaled_labels")
-    )
-    packed_schema = StructType(placed.schema.fields[: len(keys)]).add("record", "binary")
-    rows = (
-        placed.mapInArrow(pack, packed_schema)
-        .repartitionById(sum(counts.values()), "part")
-        .sortWithinPartitions(SPLIT, ENTITY)
-        .drop("part", ENTITY)
+        .repartitionById(sum(counts.values()), first_part + F.col("shard"))
+        .sortWithinPartitions(F.col(SPLIT) != TRAIN, ENTITY)
+        .select(COHORT, "shard", SPLIT, "cat_seq", "num_seq", "scaled_labels")
+        .mapInArrow(pack, _SHARD)
     )
     with cached(rows):
         yield Shards(rows, record, max(counts.values()))

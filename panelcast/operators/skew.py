@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from panelcast.session import shuffle_partitions
 from panelcast.spec import ENTITY, LOADED, TIME
 
+# An id is listed from CROWDED_ROWS on. One that does not fit on the list may still have up to
+# TOLERATED_ROWS before a single task would be troubled by it.
 CROWDED_ROWS = 500
+TOLERATED_ROWS = 20_000
 MAX_LISTED_IDS = 2_000
 
 
@@ -54,7 +57,11 @@ class Crowd:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, crowded_rows: int = CROWDED_ROWS, max_ids: int = MAX_LISTED_IDS
+        cls,
+        rows: DataFrame,
+        crowded_rows: int = CROWDED_ROWS,
+        tolerated_rows: int = TOLERATED_ROWS,
+        max_ids: int = MAX_LISTED_IDS,
     ) -> Crowd:
         # Copies set the same one of 64 bits, so each set bit proves another distinct row.
         seen = f"bit_count(bit_or(shiftleft(1L, hash({TIME}, {LOADED}) & 63)))"
@@ -65,7 +72,8 @@ class Crowd:
             .orderBy(F.desc("row_count"), ENTITY)
             .take(max_ids + 1)
         )
-        return cls({row[ENTITY]: row.seen for row in top[:max_ids]}, len(top) <= max_ids)
+        complete = all(row.row_count <= tolerated_rows for row in top[max_ids:])
+        return cls({row[ENTITY]: row.seen for row in top[:max_ids]}, complete)
 
     def join(self, rows: DataFrame, per_entity: DataFrame, clustered: bool = False) -> DataFrame:
         """Inner join on the id, with the rows of crowded ids salted over all partitions.

@@ -193,19 +193,18 @@ class _Journal:
         np.save(content, run.state)
         self.folder.write_bytes(f"{stem}.npy", content.getvalue())
         marker = {"setup": self._setup(run), "updates": run.updates, "epochs": run.epochs}
-        self.folder.write_marker(f"{stem}.json", marker)
+        self.folder.write_marker(f"{stem}.json", marker | {"state": f"{stem}.npy"})
 
     def resume(self, run: _Run) -> None:
         name = url_quote(run.candidate.name, safe="")
-        stems = {f"{name}/{entry.partition('.')[0]}" for entry in self.folder.names(name)}
-        for stem in sorted(stems, reverse=True):
-            if marker := self.folder.read_marker(f"{stem}.json"):
-                if marker["setup"] != self._setup(run):
-                    raise ValueError(f"{self.folder / name} holds a fit of other settings or data")
-                run.state = np.load(io.BytesIO(self.folder.read_bytes(f"{stem}.npy")))
-                run.updates, run.epochs = marker["updates"], [Epoch(*e) for e in marker["epochs"]]
-                log.info("%s resumes after epoch %d", run.candidate.name, len(run.epochs))
-                return
+        marker = self.folder.last_marker(name)
+        if not marker:
+            return
+        if marker["setup"] != self._setup(run):
+            raise ValueError(f"{self.folder / name} holds a fit of other settings or data")
+        run.updates, run.epochs = marker["updates"], [Epoch(*epoch) for epoch in marker["epochs"]]
+        run.state = np.load(io.BytesIO(self.folder.read_bytes(marker["state"])))
+        log.info("%s resumes after epoch %d", run.candidate.name, len(run.epochs))
 
 
 def initial_state(shapes: Shapes, mean_labels: Sequence[float], seed: int) -> np.ndarray:

@@ -63,8 +63,8 @@ def merge_delivery(delivery: DataFrame, folder: Folder) -> MergedTable:
     in any order and more than once.
     """
     rows = history.dated_rows(delivery)
-    panel = MergedTable(folder, rows.schema, DATE)
-    panel.upsert(rows, lambda stacked: history.latest_rows(stacked, [ENTITY, DATE]))
+    panel = MergedTable(folder, rows.schema, DATE, history.daily_rows)
+    panel.upsert(rows)
     return panel
 
 

@@ -18,6 +18,14 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
+    """A join side that is broadcast if it has at most ``max_rows``, and else left to a shuffle."""
+    head = frame.limit(max_rows + 1).toArrow()
+    if len(head) > max_rows:
+        return frame
+    return frame.sparkSession.createDataFrame(head, frame.schema).hint("broadcast")
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows, handed over as Arrow so that no Python task runs."""
     fields = StructType.fromDDL(schema)

@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.session import shuffle_partitions
+from panelcast.sources.bounded import collect_bounded
 from panelcast.sources.folders import Folder
 from panelcast.spec import DATE, TIME
 
 log = logging.getLogger(__name__)
 
+MAX_DATES = 100_000
+
+
+def dates_in(rows: DataFrame, column: str) -> list[date]:
+    """The dates that occur in a column, so that a job can read just their folders."""
+    found = collect_bounded(rows.select(column).distinct(), MAX_DATES, "dates")
+    return sorted(day for (day,) in found if day is not None)
+
 
 def balanced_by(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a write that is partitioned by ``column``.

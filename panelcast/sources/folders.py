@@ -66,6 +66,11 @@ class Folder:
         except json.JSONDecodeError:
             return None
 
+    def last_marker(self, name: str) -> dict[str, Any] | None:
+        """The content of the last complete marker, by name, in a subfolder."""
+        markers = (f"{name}/{entry}" for entry in self.names(name)[::-1] if entry.endswith(".json"))
+        return next(filter(None, map(self.read_marker, markers)), None)
+
     def create(self, name: str) -> None:
         files, path = self._locate(name)
         files.mkdirs(path)

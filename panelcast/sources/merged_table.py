@@ -1,132 +1,72 @@
-"""Partitioned Parquet tables that take upserts safely.
+"""Parquet tables, partitioned by a date, that take upserts safely.
 
-A merge writes the partitions that it changes to a new folder and then a small manifest that says
-where the current copy of every partition lies. Nothing that is current is ever overwritten, so a
-stop at any moment leaves the table as it was, and the rerun starts from there. Other partitions
-are neither read nor written.
+Overwriting a partition in place would lose it if the job stopped at the wrong moment. A merge
+therefore writes the dates that it changes to a new folder, and then a small manifest that says
+where the current copy of every date lies. Other dates are neither read nor written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import quote
-from panelcast.sources.bounded import collect_bounded
-from panelcast.sources.dated import balanced_by
+from panelcast.sources.dated import balanced_by, dates_in
 from panelcast.sources.folders import Folder
-from panelcast.sources.workspace import cached
-from panelcast.spec import ENTITY
-
-BUCKET = "bucket"
-MAX_PARTITIONS = 1_000_000
-
-Combine = Callable[[DataFrame], DataFrame]
 
 
 class MergedTable:
-    """A table with one writer, partitioned by a date or integer column that is never null.
-
-    The manifest also holds the last stream batch that was applied, so a replayed one is skipped.
-    """
-
-    def __init__(self, folder: Folder, schema: StructType, partition: str):
+    """A table with one writer. ``combine`` reduces saved and new rows to one row per key."""
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        date_column: str,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
         self.folder = folder
         self.schema = schema
-        self.partition = partition
-        manifests = (f"_manifests/{name}" for name in reversed(folder.names("_manifests")))
-        empty = {"commit": 0, "batch_id": -1, "changed": [], "current": {}}
-        self._manifest = next(filter(None, map(folder.read_marker, manifests)), empty)
+        self.date_column = date_column
+        self.combine = combine
+        manifest = folder.last_marker("_manifests") or {"merges": 0, "current": {}}
+        self._merges: int = manifest["merges"]
+        self._current: dict[str, str] = manifest["current"]
 
-    @property
-    def last_changed(self) -> list[str]:
-        """The partitions that the latest commit replaced."""
-        return self._manifest["changed"]
-
-    def has_applied(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self._manifest["batch_id"]
-
-    def _paths(self, partitions: Collection[str] | None = None) -> list[str]:
-        current = self._manifest["current"]
-        chosen = current if partitions is None else current.keys() & set(partitions)
-        return [self.folder / f"commit={current[key]}/{self.partition}={key}" for key in chosen]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
+    def _read(self, names: Iterable[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(self.schema)
-        if paths := self._paths(partitions):
+        if paths := [self.folder / f"{self._current[name]}/{name}" for name in sorted(names)]:
             reader = reader.option("basePath", self.folder.path)
         return reader.parquet(*paths).selectExpr(*map(quote, self.schema.names))
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
-    ) -> None:
-        """Make ``rows`` the whole content of ``partitions`` and of any other that they fall in."""
-        if self.has_applied(batch_id):
-            return
-        commit = self._manifest["commit"] + 1
-        target = f"commit={commit}"
-        writer = rows.write.partitionBy(self.partition).option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder / target, mode="overwrite")
-        written = {name.partition("=")[2]: commit for name in self.folder.names(target)}
-        changed = {*partitions, *written}
-        kept = {key: at for key, at in self._manifest["current"].items() if key not in changed}
-        manifest = {
-            "commit": commit,
-            "batch_id": self._manifest["batch_id"] if batch_id is None else batch_id,
-            "changed": sorted(changed),
-            "current": kept | written,
-        }
-        self.folder.write_marker(f"_manifests/{commit:012d}.json", manifest)
-        self._manifest = manifest
-
-    def upsert(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Merge ``changes`` in. ``combine`` reduces saved and new rows to one row per key."""
-        if self.has_applied(batch_id):
-            return
-        touched = []
-        if self._manifest["current"]:
-            values = changes.selectExpr(f"string({self.partition})").distinct()
-            touched = [value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions")]
-        self.replace(self._merge(self.read(touched), changes, combine), touched, batch_id)
-
-    def _merge(self, saved: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
-        return balanced_by(combine(saved.unionByName(changes)), self.partition)
+    def read(self) -> DataFrame:
+        return self._read(self._current)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge ``changes`` in. A stop at any moment leaves the table as it was."""
+        if self._current:
+            touched = {f"{self.date_column}={day}" for day in dates_in(changes, self.date_column)}
+            changes = self._read(touched & self._current.keys()).unionByName(changes)
+        merges = self._merges + 1
+        target = f"merge={merges}"
+        (
+            balanced_by(self.combine(changes), self.date_column)
+            .write.partitionBy(self.date_column)
+            .option("partitionOverwriteMode", "static")
+            .parquet(self.folder / target, mode="overwrite")
+        )
+        current = self._current | dict.fromkeys(self.folder.names(target), target)
+        manifest = {"merges": merges, "current": current}
+        self.folder.write_marker(f"_manifests/{merges:012d}.json", manifest)
+        self._merges, self._current = merges, current
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for the owner's retention policy."""
-        finished = (f"commit={commit}" for commit in range(1, self._manifest["commit"] + 1))
-        written = {self.folder / f"{c}/{name}" for c in finished for name in self.folder.names(c)}
-        return sorted(written.difference(self._paths()))
-
-
-class EntityTable(MergedTable):
-    """A merged table that keeps each customer's rows together in one of a fixed set of buckets.
-
-    One task merges one bucket, so choose ``buckets`` to keep them at a few hundred megabytes. The
-    default is one per core, and the number is fixed when the table is first opened.
-    """
-
-    def __init__(self, folder: Folder, schema: StructType, buckets: int | None = None):
-        super().__init__(folder, StructType(list(schema)).add(BUCKET, "integer"), BUCKET)
-        layout = folder.read_marker("_layout.json")
-        if not layout:
-            layout = {"buckets": buckets or folder.spark.sparkContext.defaultParallelism}
-            folder.write_marker("_layout.json", layout)
-        self.buckets = layout["buckets"]
-
-    def upsert(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """As for any merged table; ``combine`` must group by ``bucket`` too.
-
-        The changes are reduced on their own first, so that a crowded id cannot flood its bucket.
-        """
-        if not self.has_applied(batch_id):
-            bucket = F.expr(f"int(pmod(xxhash64({ENTITY}), {self.buckets}))")
-            with cached(combine(changes.withColumn(BUCKET, bucket))) as reduced:
-                super().upsert(reduced, combine, batch_id)
-
-    def _merge(self, saved: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
-        return combine(saved.unionByName(changes).repartitionById(self.buckets, BUCKET))
+        return [
+            self.folder / f"{target}/{name}"
+            for target in (f"merge={n}" for n in range(1, self._merges))
+            for name in self.folder.names(target)
+            if self._current[name] != target
+        ]

@@ -1,0 +1,84 @@
+"""A keyed table that a stream upserts into at the cost of the batch, not of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from panelcast.sources.folders import Folder
+from panelcast.spec import ENTITY
+
+MAX_FOLDERS = 16
+
+Reduce = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class ChangeLog:
+    """One Parquet folder of changed rows per batch, which ``combine`` merges on reading.
+
+    ``combine`` reduces any rows to one version per key. Once there are ``max_folders``, the next
+    batch writes the whole table instead, less what ``prune`` removes, so reads stay cheap. A batch
+    counts when its marker is written: a half-written one is redone, and a repeated one skipped.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        combine: Reduce = _unchanged,
+        prune: Reduce = _unchanged,
+        max_folders: int = MAX_FOLDERS,
+    ):
+        self.folder = folder
+        self.schema = schema
+        self.combine = combine
+        self.prune = prune
+        self.max_folders = max_folders
+        self._batches: list[int] = (folder.last_marker("_finished") or {}).get("batches", [])
+
+    def _rows(self, batches: Sequence[int]) -> DataFrame:
+        paths = (self.folder / f"batch-{batch_id:012d}" for batch_id in batches)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, batch_id: int, earlier: Sequence[int]) -> None:
+        if self._batches and batch_id <= self._batches[-1]:
+            return
+        rows.write.parquet(self.folder / f"batch-{batch_id:012d}", mode="overwrite")
+        batches = [*earlier, batch_id]
+        self.folder.write_marker(f"_finished/{batch_id:012d}.json", {"batches": batches})
+        self._batches = batches
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, batch_id, [])
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, which should already be combined among themselves."""
+        if len(self._batches) < self.max_folders:
+            self._write(changes, batch_id, self._batches)
+        else:
+            self.replace(self.prune(self.combine(self.rows().unionByName(changes))), batch_id)
+
+    def rows(self) -> DataFrame:
+        """All saved rows, not yet combined."""
+        return self._rows(self._batches)
+
+    def read(self) -> DataFrame:
+        return self.combine(self.rows())
+
+    def rows_of_changed_entities(self) -> DataFrame:
+        """All saved rows, not yet combined, of the customers that the last batch wrote."""
+        last = self._rows(self._batches[-1:])
+        if len(self._batches) < 2:
+            return last
+        return last.unionByName(self._rows(self._batches[:-1]).join(last, ENTITY, "left_semi"))
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer uses, for the owner's retention policy."""
+        first = f"batch-{min(self._batches, default=0):012d}"
+        return [self.folder / name for name in self.folder.names() if name < first]

@@ -36,12 +36,11 @@ def stream_labels(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    buckets: int | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Keep every customer's labels up to date as outcomes, refunds and late bookings arrive."""
     folder = output_folder(spark, output_dir, "stream_labels")
-    ledger = sinks.LabelLedger(folder, spec, buckets)
+    ledger = sinks.LabelLedger(folder, spec)
     catch_up(table_stream(data_dir, "outcomes", folder, spec, batches), folder, ledger)
     return ledger.read()
 
@@ -51,12 +50,11 @@ def stream_latest_facts(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    buckets: int | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Maintain each customer's current state, segments and value from the snapshot stream."""
     folder = output_folder(spark, output_dir, "stream_latest_facts")
-    facts = sinks.LatestFacts(folder, spec, buckets)
+    facts = sinks.LatestFacts(folder, spec)
     stream = table_stream(data_dir, "snapshots", folder, spec, batches, facts.columns)
     catch_up(stream, folder, facts)
     return facts.read()
@@ -67,12 +65,11 @@ def stream_transitions(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    buckets: int | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Detect the rules' transitions, such as conversion and churn, as snapshots arrive."""
     folder = output_folder(spark, output_dir, "stream_transitions")
-    moves = sinks.TransitionLog(folder, Inputs(spark, data_dir, spec).transitions(), spec, buckets)
+    moves = sinks.TransitionLog(folder, Inputs(spark, data_dir, spec).transitions(), spec)
     stream = table_stream(data_dir, "snapshots", folder, spec, batches, moves.columns)
     catch_up(stream, folder, moves)
     return moves.read()
@@ -85,13 +82,12 @@ def stream_scoring(
     model: str = "cnn_12",
     model_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    buckets: int | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Rescore customers as their snapshots arrive, with a stored model or one in ``model_dir``."""
     (forecaster,), fit = Inputs(spark, data_dir, spec, model_dir).stored_models([model])
     folder = output_folder(spark, output_dir, "stream_scoring")
-    forecasts = sinks.RollingForecasts(folder, forecaster, fit, spec, buckets)
+    forecasts = sinks.RollingForecasts(folder, forecaster, fit, spec)
     catch_up(table_stream(data_dir, "snapshots", folder, spec, batches), folder, forecasts)
     return forecasts.read()
 
@@ -101,12 +97,11 @@ def stream_forecast_errors(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    buckets: int | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Monitor the errors of the current forecasts, per horizon, while their outcomes arrive."""
     folder = output_folder(spark, output_dir, "stream_forecast_errors")
     forecasts = stage(Inputs(spark, data_dir, spec).forecasts, "forecasts")
-    monitor = sinks.ErrorMonitor(folder, forecasts, spec, buckets)
+    monitor = sinks.ErrorMonitor(folder, forecasts, spec)
     catch_up(table_stream(data_dir, "outcomes", folder, spec, batches), folder, monitor)
     return monitor.read()

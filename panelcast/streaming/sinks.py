@@ -1,8 +1,8 @@
 """Batch handlers for ``foreachBatch`` that keep saved tables current, exactly once.
 
 Rows may be months late and must still count, so no watermark could ever expire Spark's stream
-state. The state therefore lives in the saved tables, of which a batch reads only the partitions
-that it touches. Each handler is called with a batch and its id, and ``read`` gives its result.
+state. The state therefore lives in the saved tables. Each handler is called with a batch and its
+id, and ``read`` gives its result.
 """
 
 from __future__ import annotations
@@ -11,23 +11,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from panelcast.functions.errors import TOTAL_METRICS, rolled_up_sums
-from panelcast.functions.literals import array_sql, quote, without_nan
+from panelcast.functions.errors import TOTAL_METRICS
+from panelcast.functions.literals import quote, without_nan
 from panelcast.operators import history, reports
 from panelcast.operators.cohorts import detect_transitions
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.forecasts import horizon_pairs
-from panelcast.operators.labels import horizon_sums, label_rows, settled
+from panelcast.operators.labels import label_rows, settled, sum_by_horizon
 from panelcast.operators.models import Forecaster
 from panelcast.operators.scoring import forecast
-from panelcast.operators.sequences import model_step, pad_steps
-from panelcast.operators.skew import drop_repeats
-from panelcast.sources.bounded import collect_bounded
-from panelcast.sources.dated import balanced_by
+from panelcast.operators.sequences import gather_latest, pad_steps
+from panelcast.operators.skew import drop_repeats, first_rows
+from panelcast.sources.dated import balanced_by, dates_in
 from panelcast.sources.folders import Folder
-from panelcast.sources.merged_table import BUCKET, MAX_PARTITIONS, EntityTable
 from panelcast.sources.tables import table_schemas, typed
 from panelcast.spec import (
     COHORT,
@@ -41,12 +38,13 @@ from panelcast.spec import (
     PanelSpec,
     Transition,
 )
+from panelcast.streaming.change_log import ChangeLog
 
-_TIMES = typed((TIME, LOADED), "timestamp_ntz")
+_KEY_FIELDS = f"{ENTITY} string, {TIME} timestamp_ntz, {LOADED} timestamp_ntz"
 
 
-def _table(folder: Folder, name: str, buckets: int | None, *fields: str) -> EntityTable:
-    return EntityTable(folder.child(name), StructType.fromDDL(", ".join(fields)), buckets)
+def _newest(rows: DataFrame, *keys: str) -> DataFrame:
+    return first_rows(rows, keys, [F.desc("batch_id")])
 
 
 class SnapshotLanding:
@@ -69,8 +67,7 @@ class SnapshotLanding:
         rows = batch.selectExpr("*", f"if({history.HAS_KEY}, to_date({TIME}), NULL) AS {DATE}")
         fresh = drop_repeats(rows)
         if self.folder.names("status=landed"):
-            dates = collect_bounded(rows.select(DATE).distinct(), MAX_PARTITIONS, "snapshot dates")
-            touched = ", ".join(["NULL", *(f"DATE'{day}'" for (day,) in dates if day)])
+            touched = ", ".join(["NULL", *(f"DATE'{day}'" for day in dates_in(rows, DATE))])
             earlier = self._rows("landed").where(f"batch_id < {batch_id} AND {DATE} IN ({touched})")
             fresh = fresh.join(earlier.select(*ROW_KEY).hint("merge"), list(ROW_KEY), "left_anti")
         status = f"if({DATE} IS NULL, 'set_aside', 'landed') AS status"
@@ -95,14 +92,15 @@ class LabelLedger:
     The raw sum is saved, NaN included, since a later amount must not revive a spoilt label.
     """
 
-    def __init__(self, folder: Folder, spec: PanelSpec, buckets: int | None = None):
+    def __init__(self, folder: Folder, spec: PanelSpec):
         self.spec = spec
-        fields = f"{HORIZON} int, amount double, row_count bigint, last_loaded_at timestamp_ntz"
-        self.table = _table(folder, "labels", buckets, f"{ENTITY} string", fields)
+        sums = "amount double, row_count bigint, last_loaded_at timestamp_ntz"
+        schema = f"{ENTITY} string, {HORIZON} int, {sums}"
+        self.table = ChangeLog(folder.child("labels"), schema, self._add_up)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(BUCKET, ENTITY, HORIZON).agg(
+        return rows.groupBy(ENTITY, HORIZON).agg(
             F.expr("sum(amount) AS amount"),
             F.expr("sum(row_count) AS row_count"),
             F.expr("max(last_loaded_at) AS last_loaded_at"),
@@ -116,7 +114,7 @@ class LabelLedger:
             "1L AS row_count",
             f"{LOADED} AS last_loaded_at",
         )
-        self.table.upsert(amounts, self._add_up, batch_id)
+        self.table.upsert(self._add_up(amounts), batch_id)
 
     def read(self) -> DataFrame:
         label = f"{settled('amount')} AS label"
@@ -124,159 +122,115 @@ class LabelLedger:
 
 
 class ErrorMonitor:
-    """Keeps the error totals of fixed forecasts current while their outcomes arrive.
+    """Saves the error totals of fixed forecasts after every batch of their outcomes.
 
-    The saved report holds error sums per bucket of customers. A batch recomputes those of the
-    buckets that it touches from their labels, so no rounding builds up over revisions.
+    Each report is worked out from the current labels, so no rounding builds up over revisions.
     """
 
-    def __init__(
-        self, folder: Folder, forecasts: DataFrame, spec: PanelSpec, buckets: int | None = None
-    ):
+    def __init__(self, folder: Folder, forecasts: DataFrame, spec: PanelSpec):
         self.spec = spec
         self.forecasts = forecasts
-        self.ledger = LabelLedger(folder, spec, buckets)
-        self.report = _table(
-            folder,
-            "report",
-            self.ledger.table.buckets,
-            f"{MODEL} string, {HORIZON} int, entity_count bigint",
-            *typed(("label_sum", "pred_sum", "abs_sum", "square_sum"), "double"),
-        )
+        self.ledger = LabelLedger(folder, spec)
+        self.reports = ChangeLog(folder.child("reports"), self._report().schema.toDDL())
+
+    def _report(self) -> DataFrame:
+        labels = sum_by_horizon(self.ledger.table.rows(), "amount", self.spec)
+        pairs = horizon_pairs(self.forecasts.join(labels, ENTITY), [MODEL])
+        return reports.measure(pairs, [MODEL, HORIZON], TOTAL_METRICS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.ledger(batch, batch_id)
-        touched = self.ledger.table.last_changed
-        vector = array_sql(map(settled, horizon_sums("amount", self.spec)))
-        amounts = self.ledger.table.read(touched)
-        labels = amounts.groupBy(ENTITY).agg(
-            F.expr(f"max({BUCKET}) AS {BUCKET}"), F.expr(f"{vector} AS labels")
-        )
-        pairs = horizon_pairs(self.forecasts.join(labels, ENTITY), [BUCKET, MODEL])
-        sums = reports.sum_errors(pairs, [BUCKET, MODEL, HORIZON])
-        self.report.replace(sums.repartition(BUCKET), touched, batch_id)
+        self.reports.replace(self._report(), batch_id)
 
     def read(self) -> DataFrame:
-        sums = self.report.read().groupBy(MODEL, HORIZON).agg(*rolled_up_sums())
-        return reports.as_metrics(sums, TOTAL_METRICS)
+        return self.reports.read()
 
 
 class LatestFacts:
     """Keeps each customer's value and segments from its last row in time order."""
 
-    def __init__(self, folder: Folder, spec: PanelSpec, buckets: int | None = None):
+    def __init__(self, folder: Folder, spec: PanelSpec):
         self.spec = spec
         self.columns = (*ROW_KEY, spec.value, *spec.categories)
-        fields = [*_TIMES, f"{quote(spec.value)} double", *typed(spec.categories, "string")]
-        self.table = _table(folder, "facts", buckets, f"{ENTITY} string", *fields)
+        fields = [_KEY_FIELDS, f"{quote(spec.value)} double", *typed(spec.categories, "string")]
+        self.table = ChangeLog(folder.child("facts"), ", ".join(fields), self._latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return history.latest_facts(rows, self.spec, (TIME, LOADED, self.spec.value))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(history.HAS_KEY).selectExpr(*map(quote, self.columns))
-        rows = rows.withColumn(self.spec.value, without_nan(quote(self.spec.value)))
-        self.table.upsert(
-            history.fill_categories(rows, self.spec.categories),
-            lambda stacked: history.latest_rows(stacked, [ENTITY, BUCKET]),
-            batch_id,
-        )
+        value = without_nan(quote(self.spec.value))
+        rows = batch.where(history.HAS_KEY).withColumn(self.spec.value, value)
+        self.table.upsert(self._latest(rows), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(BUCKET)
+        return self.table.read()
 
 
 class TransitionLog:
     """Keeps the transitions between each customer's daily states.
 
-    A restated row can withdraw a transition, so those of the touched buckets are derived afresh.
+    A restated row can withdraw a transition, so a changed customer's whole list is replaced.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        transitions: Sequence[Transition],
-        spec: PanelSpec,
-        buckets: int | None = None,
-    ):
+    def __init__(self, folder: Folder, transitions: Sequence[Transition], spec: PanelSpec):
         self.spec = spec
         self.transitions = transitions
         self.columns = (*ROW_KEY, spec.state)
-        key = f"{ENTITY} string, {DATE} date"
-        self.states = _table(folder, "states", buckets, key, *_TIMES, f"{quote(spec.state)} string")
-        fields = f"{COHORT} string, {key}, from_state string, to_state string"
-        self.table = _table(folder, "transitions", self.states.buckets, fields)
+        states = f"{_KEY_FIELDS}, {quote(spec.state)} string, {DATE} date"
+        self.states = ChangeLog(folder.child("states"), states, history.daily_rows)
+        move = f"{COHORT} string, {DATE} date, from_state string, to_state string"
+        self.table = ChangeLog(
+            folder.child("transitions"),
+            f"{ENTITY} string, moves array<struct<{move}>>, batch_id bigint",
+            lambda rows: _newest(rows, ENTITY),
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.states.upsert(
-            history.dated_rows(batch.selectExpr(*map(quote, self.columns))),
-            lambda stacked: history.latest_rows(stacked, [ENTITY, DATE, BUCKET]),
-            batch_id,
-        )
-        touched = self.states.last_changed
-        states = self.states.read(touched).repartitionById(self.states.buckets, BUCKET)
-        found = detect_transitions(states, self.transitions, self.spec, [ENTITY, BUCKET])
-        self.table.replace(found, touched, batch_id)
+        rows = history.dated_rows(batch.selectExpr(*map(quote, self.columns)))
+        self.states.upsert(history.daily_rows(rows), batch_id)
+        states = self.states.rows_of_changed_entities()
+        moves = detect_transitions(states, self.transitions, self.spec)
+        self.table.upsert(moves.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(BUCKET)
+        moves = self.table.read().selectExpr(ENTITY, "inline(moves)")
+        return moves.select(COHORT, ENTITY, DATE, "from_state", "to_state")
 
 
 class RollingForecasts:
     """Rescores the customers of each batch from their latest dates.
 
-    One row per customer holds its model steps, newest first: the last row of each of as many
-    dates as the calendar has. An older date can never come back, so nothing else is kept.
+    A date that has dropped out of a customer's latest ones can never come back, so it is pruned.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        forecaster: Forecaster,
-        fit: FeatureFit,
-        spec: PanelSpec,
-        buckets: int | None = None,
-    ):
-        self.forecaster, self.fit, self.spec = forecaster, fit, spec
-        step = [*_TIMES, *typed(spec.categories, "string"), "codes array<int>"]
-        steps = f"steps array<struct<{', '.join(step)}, numerics array<double>>>"
-        self.steps = _table(folder, "steps", buckets, f"{ENTITY} string, changed_in bigint", steps)
-        fields = f"{ENTITY} string, {HORIZON} int, origin_date date, step_count int, y_pred double"
-        self.table = _table(folder, "forecasts", self.steps.buckets, fields, "changed_in bigint")
-
-    def _latest_steps(self, rows: DataFrame) -> DataFrame:
-        opens_day = f"NOT to_date(step.{TIME}) <=> to_date(get(steps, i - 1).{TIME})"
-        kept = f"slice(filter(steps, (step, i) -> {opens_day}), 1, {self.spec.steps})"
-        merged = rows.groupBy(ENTITY, BUCKET).agg(
-            F.expr("max(changed_in) AS changed_in"),
-            F.expr("sort_array(flatten(collect_list(steps)), false) AS steps"),
+    def __init__(self, folder: Folder, forecaster: Forecaster, fit: FeatureFit, spec: PanelSpec):
+        self.forecaster = forecaster
+        self.fit = fit
+        self.spec = spec
+        self.steps = ChangeLog(
+            folder.child("steps"),
+            f"{table_schemas(spec)['snapshots']}, {DATE} date",
+            history.daily_rows,
+            prune=lambda rows: first_rows(rows, [ENTITY], [F.desc(DATE)], spec.steps),
         )
-        return merged.withColumn("steps", F.expr(kept))
-
-    @staticmethod
-    def _latest_forecasts(rows: DataFrame) -> DataFrame:
-        values = ("origin_date", "step_count", "y_pred", "changed_in")
-        return rows.groupBy(BUCKET, ENTITY, HORIZON).agg(
-            *(F.expr(f"max_by({name}, changed_in) AS {name}") for name in values)
+        values = "origin_date date, step_count int, y_pred double"
+        self.table = ChangeLog(
+            folder.child("forecasts"),
+            f"{ENTITY} string, {HORIZON} int, {values}, batch_id bigint",
+            lambda rows: _newest(rows, ENTITY, HORIZON),
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spec = self.spec
-        daily = history.latest_rows(history.dated_rows(batch), [ENTITY, DATE])
-        arrivals = self.fit.transform(daily, spec).selectExpr(
-            ENTITY, f"{batch_id}L AS changed_in", f"array({model_step(spec, 'double')}) AS steps"
-        )
-        self.steps.upsert(arrivals, self._latest_steps, batch_id)
-
-        changed = self.steps.read(self.steps.last_changed).where(f"changed_in = {batch_id}")
-        kept = [ENTITY, "origin_date", "step_count", "changed_in"]
-        gathered = changed.selectExpr(
-            ENTITY,
-            f"to_date(steps[0].{TIME}) AS origin_date",
-            "size(steps) AS step_count",
-            "changed_in",
-            "reverse(steps) AS steps",
-        )
-        sequences = pad_steps(gathered, self.fit.vocabulary, spec)
-        scored = forecast(sequences, [self.forecaster], self.fit.ranges, kept, spec)
-        self.table.upsert(scored.drop(MODEL, "net_output"), self._latest_forecasts, batch_id)
+        spec, fit = self.spec, self.fit
+        self.steps.upsert(history.daily_rows(history.dated_rows(batch)), batch_id)
+        rows = fit.transform(self.steps.rows_of_changed_entities().repartition(ENTITY), spec)
+        sequences = pad_steps(gather_latest(rows, spec), fit.vocabulary, spec)
+        dated = sequences.withColumn("origin_date", F.to_date(TIME))
+        keep = [ENTITY, "origin_date", "step_count"]
+        scored = forecast(dated, [self.forecaster], fit.ranges, keep, spec)
+        changes = scored.selectExpr(*keep, HORIZON, "y_pred", f"{batch_id}L AS batch_id")
+        self.table.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(BUCKET, "changed_in")
+        return self.table.read().drop("batch_id")

@@ -88,7 +88,7 @@ def crowded_rows():
 @pytest.mark.parametrize("max_ids", [0, 1, 10])
 def test_thinning_bounds_groups_and_loses_no_short_history(spark, crowded_rows, max_ids):
     rows = tiny_panel.frame(spark, "snapshots", crowded_rows)
-    crowd = Crowd.find(rows, crowded_rows=20, max_ids=max_ids)
+    crowd = Crowd.find(rows, crowded_rows=20, tolerated_rows=20, max_ids=max_ids)
     assert max(Counter(row.entity_id for row in crowd.thin(rows, 4).collect()).values()) <= 5
     lengths = sequences.raw_sequences(rows, crowd, TINY).select("entity_id", "step_count")
     assert dict(lengths.collect()) == {f"c{n}": 4 for n in range(60)} | {"echo": 2}

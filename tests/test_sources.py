@@ -80,6 +80,8 @@ def test_a_merge_spares_other_dates_and_survives_a_stop(spark, folder, monkeypat
     assert_same_rows(merge([]).collect(), [first, second])
     for delivery in ([restated], [restated], [second]):
         assert_same_rows(merge(delivery).collect(), [first, restated])
+    table = panel.merge_delivery(tiny_panel.frame(spark, "snapshots", []), folder)
+    assert [Path(path).name for path in table.superseded()] == ["snapshot_date=2024-01-08"] * 3
     assert untouched and data_files(folder, "*/snapshot_date=2024-01-01") == untouched
 
 

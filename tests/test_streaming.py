@@ -43,7 +43,7 @@ def test_scoring_completes_a_batch_that_stopped_between_its_tables(
     inputs = Inputs(spark, small_dir, SPEC)
     (model,), fit = inputs.stored_models(["cnn_12"])
     stopping = sinks.RollingForecasts(folder, model, fit, SPEC)
-    monkeypatch.setattr(stopping.table, "replace", None)
+    monkeypatch.setattr(stopping.table, "upsert", None)
     with pytest.raises(TypeError):
         stopping(inputs.table("snapshots"), 0)
     restarted = sinks.RollingForecasts(folder, model, fit, SPEC)
@@ -104,16 +104,26 @@ def test_restatements_withdraw_and_add_transitions(spark, folder):
     assert counts == [0, 1, 0, 0, 1]
 
 
-def test_a_small_batch_rewrites_only_its_own_bucket(spark, folder):
-    facts = sinks.LatestFacts(folder, TINY, buckets=4)
+def test_a_batch_writes_only_its_changes_until_the_log_is_compacted(spark, folder):
     rows = [tiny_panel.history(f"c{n}", [NEW, ACTIVE])[1] for n in range(40)]
-    facts(tiny_panel.frame(spark, "snapshots", rows), 0)
-    assert len(facts.table.last_changed) == 4
     late = restated(tiny_panel.history("c0", [NEW])[0], NEW)
-    facts(tiny_panel.frame(spark, "snapshots", [restated(rows[0], None), late]), 1)
-    assert len(facts.table.last_changed) == len(facts.table.superseded()) == 1
-    states = sorted(row[TINY.state] for row in facts.read().collect())
-    assert states == [ACTIVE] * 39 + ["UNKNOWN"]
+    for batch_id, batch in enumerate([rows, [restated(rows[0], None)], [late], [late]]):
+        facts = sinks.LatestFacts(folder, TINY)
+        facts.table.max_folders = 2
+        facts(tiny_panel.frame(spark, "snapshots", batch), batch_id)
+    paths = [folder / f"facts/{name}" for name in folder.names("facts")]
+    assert [spark.read.parquet(path).count() for path in paths] == [40, 1, 40, 1]
+    assert facts.table.superseded() == paths[:2]
+    assert sorted(row[TINY.state] for row in facts.read().collect()) == [ACTIVE] * 39 + ["UNKNOWN"]
+
+
+def test_pruning_old_dates_changes_no_forecast(spark, awkward_dir, folder):
+    (model,), fit = Inputs(spark, awkward_dir, SPEC).stored_models(["cnn_12"])
+    forecasts = sinks.RollingForecasts(folder, model, fit, SPEC)
+    forecasts.steps.max_folders = forecasts.table.max_folders = 1
+    catch_up(table_stream(awkward_dir, "snapshots", folder, SPEC, 2), folder, forecasts)
+    assert_same_rows(forecasts.read().collect(), expected_forecasts(awkward_dir))
+    assert max(n for _, n in forecasts.steps.rows().groupBy("entity_id").count().collect()) == 12
 
 
 def test_the_error_report_is_current_after_every_batch(spark, folder):
