@@ -48,10 +48,10 @@ class EpochTask:
         return np.append(list(counters.values()), state.astype(np.float64) * counters["rows"])
 
     def _validate(self, network, records):
-        parts = np.split(records, range(VALIDATION_ROWS, len(records), VALIDATION_ROWS))
+        parts = _batches(records, VALIDATION_ROWS)
         outputs = np.vstack([network.run(part["codes"], part["numerics"])[0] for part in parts])
         errors = np.square(outputs - records["labels"], dtype=np.float64).mean(1)
-        batches = np.split(errors, range(self.batch_size, len(errors), self.batch_size))
+        batches = _batches(errors, self.batch_size)
         return {
             "val_rows": len(errors),
             "val_error": errors.sum(),
@@ -61,10 +61,8 @@ class EpochTask:
 
     def _descend(self, network, state, records):
         weights, mean, variance = state
-        order = network.noise.permutation(len(records))
         updates, losses = self.updates, []
-        for start in range(0, len(order), self.batch_size):
-            rows = order[start : start + self.batch_size]
+        for rows in _batches(network.noise.permutation(len(records)), self.batch_size):
             outputs, back = network.run(records["codes"][rows], records["numerics"][rows])
             error = outputs - records["labels"][rows]
             losses.append(float(np.square(error).mean()))
@@ -81,6 +79,11 @@ class EpochTask:
         return {"rows": size, "updates": updates * size, "batches": batches, "loss": sum(losses)}
 
 
+def _batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """Even batches of at most ``size``; a tiny last one in every shard would only add noise."""
+    return np.array_split(rows, -(-len(rows) // size))
+
+
 def unflatten(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:
     """Named views of a flat parameter vector."""
     ends = np.cumsum([np.prod(shape) for shape in shapes.values()])

@@ -141,7 +141,7 @@ def state_moves(history: DataFrame, spec: PanelSpec) -> DataFrame:
     """
     state = f"coalesce({quote(spec.state)}, '{UNKNOWN}')"
     daily = array_sql(
-        f"coalesce(max_by({state}, {TIME_ORDER}) FILTER (WHERE step = {step}), '{ABSENT}')"
+        f"max_by({state}, {TIME_ORDER}) FILTER (WHERE step = {step})"
         for step in range(1, spec.steps + 1)
     )
     leaving = F.sum("entity_count").over(Window.partitionBy("from_date", "from_state"))
@@ -151,7 +151,8 @@ def state_moves(history: DataFrame, spec: PanelSpec) -> DataFrame:
         .agg(F.expr(f"{daily} AS states"))
         .selectExpr("states", f"posexplode(slice(states, 2, {spec.steps - 1})) AS (at, to_state)")
         .withColumn("from_state", F.expr("states[at]"))
-        .where(f"from_state != '{ABSENT}' OR to_state != '{ABSENT}'")
+        .where("from_state IS NOT NULL OR to_state IS NOT NULL")
+        .fillna(ABSENT, ["from_state", "to_state"])
         .withColumn("from_date", period_date(spec.history, F.expr("at + 1")))
         .groupBy("from_date", "from_state", "to_state")
         .agg(F.expr("count(*) AS entity_count"))

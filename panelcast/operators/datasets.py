@@ -128,8 +128,8 @@ class Cohorts(Population):
             entities = entities.where("all_dates")
         names = [transition.name for transition in transitions]
         super().__init__(history, entities.join(labels, ENTITY), spec, names, max_entities)
-        joined = self.crowd.join(history, self.members, clustered=True)
-        self._rows = checkpoint(joined.where(follows_rule(transitions, spec)))
+        kept = self.crowd.join(history, self.members).where(follows_rule(transitions, spec))
+        self._rows = checkpoint(kept.repartition(ENTITY))
 
     def rows(self) -> DataFrame:
         return self._rows

@@ -167,14 +167,22 @@ def pad_steps(
 
 
 def gather_history(
-    history: DataFrame, crowd: Crowd, fit: FeatureFit, spec: PanelSpec, precision: str
+    history: DataFrame,
+    crowd: Crowd,
+    fit: FeatureFit,
+    spec: PanelSpec,
+    precision: str,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The model steps of every customer whose raw history is not too long.
+    """The model steps of all customers, or ``only`` some, whose raw history is not too long.
 
     The rows are shuffled once, while they are still small integers, and scaled afterwards.
     """
-    rows = fit.transform(crowd.thin(history, spec.steps).repartition(ENTITY), spec)
-    return gather_steps(rows, model_step(spec, precision), spec.steps)
+    rows = crowd.thin(history, spec.steps)
+    if only is not None:
+        rows = rows.join(only.select(ENTITY), ENTITY, "left_semi")
+    transformed = fit.transform(rows.repartition(ENTITY), spec)
+    return gather_steps(transformed, model_step(spec, precision), spec.steps)
 
 
 def gather_dataset(rows: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -183,9 +191,16 @@ def gather_dataset(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     return gather_steps(rows, model_step(spec, "float"), spec.steps, keys, ["labels"])
 
 
-def scoring_inputs(history: DataFrame, crowd: Crowd, fit: FeatureFit, spec: PanelSpec) -> DataFrame:
-    """Padded inputs, in doubles, for every customer whose history is not too long."""
-    return pad_steps(gather_history(history, crowd, fit, spec, "double"), fit.vocabulary, spec)
+def scoring_inputs(
+    history: DataFrame,
+    crowd: Crowd,
+    fit: FeatureFit,
+    spec: PanelSpec,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """Padded inputs, in doubles, for the customers that ``gather_history`` keeps."""
+    gathered = gather_history(history, crowd, fit, spec, "double", only)
+    return pad_steps(gathered, fit.vocabulary, spec)
 
 
 def labelled_sequences(

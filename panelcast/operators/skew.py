@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.literals import constant
 from panelcast.session import shuffle_partitions
-from panelcast.spec import ENTITY, LOADED, TIME
+from panelcast.spec import ENTITY, LOADED, ROW_KEY, TIME
 
 # An id is listed from CROWDED_ROWS on. One that does not fit on the list may still have up to
 # TOLERATED_ROWS before a single task would be troubled by it.
@@ -21,6 +23,10 @@ CROWDED_ROWS = 500
 TOLERATED_ROWS = 20_000
 MAX_LISTED_IDS = 2_000
 
+# Salts are hashed to partitions, so it takes several per partition to load them evenly.
+ROWS_PER_SALT = 50
+SALTS_PER_PARTITION = 16
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int = 1
@@ -34,25 +40,30 @@ def first_rows(
     return rows.withColumn("_position", position).where(f"_position <= {count}").drop("_position")
 
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str] = (ENTITY,)) -> DataFrame:
+def drop_repeats(rows: DataFrame) -> DataFrame:
     """One of each set of copies among wide snapshot rows; restated rows all stay."""
-    return first_rows(rows, [*keys, TIME, LOADED], [LOADED])
+    return first_rows(rows, ROW_KEY, [LOADED])
+
 
+def spread(*columns: Column | str) -> Column:
+    """A number of at least 0 that differs between rows, and between partitions for copies.
+
+    It does not depend on the order of rows, so a retried task sends each row to the same place.
+    """
+    return F.shiftrightunsigned(F.hash(*columns, F.spark_partition_id()), 1)
 
-def spread(slices: int, *columns: Column | str) -> Column:
-    """A number below ``slices`` that differs between rows, and between partitions for copies."""
-    return F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(slices))
+
+class CrowdedId(NamedTuple):
+    entity: str
+    rows: int
+    distinct_at_least: int
 
 
 @dataclass(frozen=True)
 class Crowd:
-    """The ids with the most rows.
-
-    ``distinct_at_least`` maps each of them to a lower bound on its distinct rows. ``complete``
-    says that every id that is not listed has few rows.
-    """
+    """The ids with the most rows. ``complete`` says that every other id has few."""
 
-    distinct_at_least: dict[str, int]
+    ids: tuple[CrowdedId, ...]
     complete: bool
 
     @classmethod
@@ -73,28 +84,29 @@ class Crowd:
             .take(max_ids + 1)
         )
         complete = all(row.row_count <= tolerated_rows for row in top[max_ids:])
-        return cls({row[ENTITY]: row.seen for row in top[:max_ids]}, complete)
+        return cls(tuple(CrowdedId(*row) for row in top[:max_ids]), complete)
 
     def join(self, rows: DataFrame, per_entity: DataFrame, clustered: bool = False) -> DataFrame:
         """Inner join on the id, with the rows of crowded ids salted over all partitions.
 
-        ``clustered`` partitions the result by the join's keys even where Spark broadcasts
-        ``per_entity``. After a shuffle join it costs nothing.
+        ``clustered`` partitions the rows by the join's keys even where Spark broadcasts
+        ``per_entity``. A shuffle join does that anyway, so there it costs nothing.
         """
         keys = [ENTITY]
-        if self.distinct_at_least:
+        if self.ids:
             keys.append("_salt")
-            crowded = F.col(ENTITY).isin(list(self.distinct_at_least))
-            slices = shuffle_partitions(rows.sparkSession)
-            one_salt = F.when(crowded, spread(slices, TIME, LOADED)).otherwise(0)
-            all_salts = F.sequence(F.lit(0), F.when(crowded, slices - 1).otherwise(0))
-            rows = rows.withColumn("_salt", one_salt)
-            per_entity = per_entity.withColumn("_salt", F.explode(all_salts))
-        joined = rows.join(per_entity, keys)
-        return (joined.repartition(*keys) if clustered else joined).drop("_salt")
-
-    def thin(self, rows: DataFrame, max_steps: int, keys: Sequence[str] = (ENTITY,)) -> DataFrame:
-        """Make rows safe to group by ``keys`` for a job that leaves out over-long histories.
+            most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+            counts = {one.entity: min(most, -(-one.rows // ROWS_PER_SALT)) for one in self.ids}
+            own_count = F.try_element_at(constant(counts, "map<string, int>"), ENTITY)
+            salts = F.when(F.col(ENTITY).isin(list(counts)), own_count).otherwise(1)
+            rows = rows.withColumn("_salt", spread(TIME, LOADED) % salts)
+            per_entity = per_entity.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        if clustered:
+            rows = rows.repartition(*keys)
+        return rows.join(per_entity, keys).drop("_salt")
+
+    def thin(self, rows: DataFrame, max_steps: int) -> DataFrame:
+        """Make rows safe to group by customer for a job that leaves out over-long histories.
 
         A history of up to ``max_steps`` distinct rows keeps every one of them. A longer one
         either goes or still has more than ``max_steps``, so the job's own test removes it.
@@ -104,10 +116,10 @@ class Crowd:
             return rows.where(~F.col(ENTITY).isin(ids)) if ids else rows
 
         def shortened(frame):
-            return first_rows(drop_repeats(frame, keys), keys, [TIME, LOADED], max_steps + 1)
+            return first_rows(drop_repeats(frame), [ENTITY], [TIME, LOADED], max_steps + 1)
 
-        too_long = [key for key, seen in self.distinct_at_least.items() if seen > max_steps]
-        copied = [key for key, seen in self.distinct_at_least.items() if seen <= max_steps]
+        too_long = [one.entity for one in self.ids if one.distinct_at_least > max_steps]
+        copied = [one.entity for one in self.ids if one.distinct_at_least <= max_steps]
         if not self.complete:
             return shortened(without(too_long))
         if not copied:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from panelcast.functions.literals import constant, constant_sql, position_in, quote
 from panelcast.operators.ranking import running_totals
 from panelcast.operators.skew import spread
-from panelcast.session import shuffle_partitions
 from panelcast.spec import COHORT, EVERYONE, STATES, code_column
 
 # Codes below this are looked up in a literal. They are the frequent values, which would
@@ -135,7 +134,7 @@ class Vocabulary:
             *cohort, "category AS _value", "-1 AS _slot", f"code AS {output}"
         )
         is_rare = F.expr(f"{quote(feature)} IS NOT NULL AND {inline_code} IS NULL")
-        slot = F.when(is_rare, -1).otherwise(spread(shuffle_partitions(rows.sparkSession)))
+        slot = F.when(is_rare, -1).otherwise(spread(*map(quote, rows.columns)))
         return (
             rows.withColumns({"_value": F.col(quote(feature)), "_slot": slot})
             .join(codes, [*cohort, "_value", "_slot"], "left")

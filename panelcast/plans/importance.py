@@ -48,9 +48,9 @@ class _Study:
         """The inputs, scaled labels and segment of ``members``; others' rows are not gathered."""
         spec = self.inputs.spec
         labels = self.fit.ranges.scale_labels(members, spec).select(ENTITY, "scaled_labels")
-        own_rows = self.inputs.history.join(members.select(ENTITY), ENTITY, "left_semi")
-        sequences = scoring_inputs(own_rows, self.crowd, self.fit, spec).join(labels, ENTITY)
-        return sequences.withColumn("segment", sampling.segment_of(F.col(quote(spec.state))))
+        sequences = scoring_inputs(self.inputs.history, self.crowd, self.fit, spec, only=members)
+        segment = sampling.segment_of(F.col(quote(spec.state)))
+        return sequences.join(labels, ENTITY).withColumn("segment", segment)
 
     def error_changes(self, sequences: DataFrame, count: int, keep: Sequence[str]) -> DataFrame:
         sequences, vocabulary = importance.for_heavy_work(sequences, count), self.fit.vocabulary

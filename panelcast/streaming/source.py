@@ -7,10 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.functions.literals import quote
-from panelcast.operators.skew import spread
 from panelcast.sources.folders import Folder
 from panelcast.sources.tables import read_table, table_path
-from panelcast.spec import ROW_KEY, PanelSpec
+from panelcast.spec import PanelSpec
 
 DEFAULT_BATCHES = 3
 
@@ -37,8 +36,7 @@ def table_stream(
     if Folder(spark, path).is_file():
         path = folder / "deliveries"
         if not folder.read_marker("deliveries.json"):
-            parts = batches * spark.sparkContext.defaultParallelism
-            dealt = table.repartitionById(parts, spread(parts, *ROW_KEY))
+            dealt = table.repartition(batches * spark.sparkContext.defaultParallelism)
             dealt.write.parquet(path, mode="overwrite")
             folder.write_marker("deliveries.json", {"source": table_path(data_dir, name)})
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
