@@ -24,7 +24,7 @@ from panelcast.plans import (
     scoring,
     training,
 )
-from panelcast.session import build_session
+from panelcast.runtime.session import build_session
 from panelcast.spec import Calendar, PanelSpec, Transition
 from panelcast.streaming import jobs as streams
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import period_date, period_no
 from panelcast.functions.literals import array_sql, constant, constant_sql, quote
 from panelcast.operators.history import TIME_ORDER
-from panelcast.sources.bounded import collect_bounded
+from panelcast.runtime.bounded import collect_bounded
 from panelcast.spec import (
     COHORT,
     DATE,

@@ -20,8 +20,8 @@ from panelcast.operators.scaling import Ranges, usable_array
 from panelcast.operators.sequences import gather_dataset, gather_history, labelled_sequences
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.session import run_together
-from panelcast.sources.workspace import checkpoint
+from panelcast.runtime.session import run_together
+from panelcast.runtime.workspace import checkpoint
 from panelcast.spec import COHORT, ENTITY, ROW_KEY, SPLIT, TRAIN, PanelSpec, Transition
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.literals import constant
 from panelcast.kernels.network import cap_length, mish
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.sources.bounded import local_frame
+from panelcast.runtime.bounded import local_frame
 
 Tables = Mapping[str, np.ndarray]
 

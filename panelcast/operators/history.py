@@ -14,8 +14,8 @@ from panelcast.functions.calendar import on_calendar, period_date, period_no
 from panelcast.functions.literals import array_of, array_sql, quote, without_nan
 from panelcast.operators.ranking import running_totals
 from panelcast.operators.skew import Crowd, first_rows
-from panelcast.session import run_together, shuffle_partitions
-from panelcast.sources.workspace import stage
+from panelcast.runtime.session import run_together, shuffle_partitions
+from panelcast.runtime.workspace import stage
 from panelcast.spec import (
     DATE,
     ENTITY,
@@ -67,7 +67,7 @@ def pack_event_counts(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     """Replace the event count columns, in place, with the one array ``event_counts``."""
     kept = [quote(name) for name in rows.columns if name not in spec.event_counts]
     at = rows.columns.index(spec.event_counts[0])
-    packed = array_of(spec.event_counts, "int").alias("event_counts")
+    packed = array_of(spec.event_counts, spec.count_type).alias("event_counts")
     return rows.select(*kept[:at], packed, *kept[at:])
 
 

@@ -19,7 +19,7 @@ from panelcast.operators.models import Forecaster
 from panelcast.operators.ranking import buckets_per_group
 from panelcast.operators.scoring import map_networks
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.sources.workspace import checkpoint
+from panelcast.runtime.workspace import checkpoint
 from panelcast.spec import ENTITY, MODEL, PanelSpec
 
 # The normal distribution, in scaled units, that replaces a numeric feature.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.kernels.network import Architecture, Network
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.sources.bounded import collect_bounded
+from panelcast.runtime.bounded import collect_bounded
 from panelcast.spec import MODEL, PanelSpec
 
 CNN_LSTM = Architecture(hidden=12, conv_units=35)

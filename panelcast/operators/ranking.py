@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.draws import key_bucket
 from panelcast.functions.literals import constant
-from panelcast.session import shuffle_partitions
-from panelcast.sources.workspace import stage
+from panelcast.runtime.session import shuffle_partitions
+from panelcast.runtime.workspace import stage
 from panelcast.spec import ENTITY
 
 BUCKETS_PER_PARTITION = 16

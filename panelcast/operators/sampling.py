@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.draws import draw_key
 from panelcast.functions.literals import constant, position_in
 from panelcast.operators.ranking import rank_by_draw
-from panelcast.session import shuffle_partitions
+from panelcast.runtime.session import shuffle_partitions
 from panelcast.spec import COHORT, ENTITY, EVERYONE, SPLIT, SUBSCRIBER, TEST, TRAIN, VAL
 
 # The shares of the shuffled customers at which the train and the validation split end.

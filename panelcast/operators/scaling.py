@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_sql, constant_sql, double_sql, position_in, quote
-from panelcast.sources.bounded import collect_bounded, local_frame
+from panelcast.runtime.bounded import collect_bounded, local_frame
 from panelcast.sources.tables import RANGES_SCHEMA
 from panelcast.spec import COHORT, EVERYONE, HORIZON, PanelSpec
 

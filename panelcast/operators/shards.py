@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from panelcast.functions.literals import constant, position_in
 from panelcast.kernels.batches import to_tensor
 from panelcast.kernels.descent import EpochTask
-from panelcast.sources.workspace import cached
+from panelcast.runtime.workspace import cached
 from panelcast.spec import COHORT, ENTITY, SPLIT, TEST, TRAIN, PanelSpec
 
 _CODEC = "lz4"

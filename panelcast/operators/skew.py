@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant
-from panelcast.session import shuffle_partitions
+from panelcast.runtime.session import shuffle_partitions
 from panelcast.spec import ENTITY, LOADED, ROW_KEY, TIME
 
 # An id is listed from CROWDED_ROWS on. One that does not fit on the list may still have up to

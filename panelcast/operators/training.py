@@ -29,7 +29,7 @@ from panelcast.kernels.network import Architecture, Network
 from panelcast.operators.models import Epoch, Forecaster, Shapes, parameter_shapes
 from panelcast.operators.shards import cached_shards
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.sources.folders import Folder
+from panelcast.runtime.folders import Folder
 from panelcast.spec import COHORT, EVERYONE, SPLIT, SPLITS, TRAIN, PanelSpec
 
 log = logging.getLogger(__name__)

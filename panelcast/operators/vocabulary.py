@@ -128,7 +128,11 @@ class Vocabulary:
         return rows.withColumns(codes).drop(*helpers)
 
     def _join_rare(self, rows: DataFrame, feature: str, inline_code: str, output: str) -> DataFrame:
-        """Look up the values that are not inline; other rows are spread evenly and match none."""
+        """Look up the values that are not inline; other rows are spread evenly and match none.
+
+        Only a value that is rare in training and frequent elsewhere can still be a hot key, and
+        Spark's adaptive skew join splits that one.
+        """
         cohort = [COHORT] if len(self.cohorts) > 1 else []
         codes = self.table.where(F.col("feature") == feature).selectExpr(
             *cohort, "category AS _value", "-1 AS _slot", f"code AS {output}"

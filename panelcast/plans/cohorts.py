@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from panelcast.operators import cohorts, sampling
 from panelcast.operators.history import pack_event_counts, summarise
 from panelcast.plans.inputs import Inputs
-from panelcast.session import run_together
-from panelcast.sources.bounded import local_frame
+from panelcast.runtime.bounded import local_frame
+from panelcast.runtime.session import run_together
 from panelcast.spec import COHORT, DEFAULT_SPEC, ENTITY, SPLIT, SPLITS, PanelSpec
 
 

@@ -14,11 +14,11 @@ from panelcast.operators.datasets import Cohorts, Everyone
 from panelcast.operators.history import summarise
 from panelcast.operators.skew import Crowd, drop_repeats
 from panelcast.plans.inputs import Inputs
-from panelcast.session import run_together
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import run_together
+from panelcast.runtime.workspace import checkpoint, output_folder
 from panelcast.sources.dataset_store import DatasetStore
-from panelcast.sources.folders import Folder
 from panelcast.sources.sequence_store import SequenceStore
-from panelcast.sources.workspace import checkpoint, output_folder
 from panelcast.spec import (
     COHORT,
     DEFAULT_SPEC,

@@ -24,11 +24,11 @@ from panelcast.plans.datasets import save_datasets, saved_sequences
 from panelcast.plans.inputs import Inputs
 from panelcast.plans.reports import save_report
 from panelcast.plans.training import PAIR, held_out_pairs
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.workspace import output_folder
 from panelcast.sources.dataset_store import DatasetStore
-from panelcast.sources.folders import Folder
 from panelcast.sources.model_store import ModelStore
 from panelcast.sources.sequence_store import SequenceStore
-from panelcast.sources.workspace import output_folder
 from panelcast.spec import DEFAULT_SPEC, EVERYONE, HORIZON, MODEL, PanelSpec
 
 log = logging.getLogger(__name__)

@@ -18,8 +18,8 @@ from panelcast.operators.scaling import Ranges, measure_ranges
 from panelcast.operators.sequences import scoring_inputs
 from panelcast.operators.vocabulary import rank_categories
 from panelcast.plans.inputs import Inputs
-from panelcast.session import run_together
-from panelcast.sources.bounded import local_frame
+from panelcast.runtime.bounded import local_frame
+from panelcast.runtime.session import run_together
 from panelcast.spec import (
     COHORT,
     DEFAULT_SPEC,

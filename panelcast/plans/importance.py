@@ -19,7 +19,7 @@ from panelcast.operators.models import LOOKBACK_MODELS, Forecaster
 from panelcast.operators.sequences import scoring_inputs
 from panelcast.operators.skew import Crowd
 from panelcast.plans.inputs import Inputs
-from panelcast.session import run_together
+from panelcast.runtime.session import run_together
 from panelcast.spec import DEFAULT_SPEC, ENTITY, EVERYONE, MODEL, TEST, PanelSpec
 
 

@@ -18,11 +18,11 @@ from panelcast.operators.sampling import Splits, assign_splits
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.session import run_together
-from panelcast.sources.folders import Folder
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import run_together
 from panelcast.sources.model_store import ModelStore
 from panelcast.sources.tables import read_table
-from panelcast.spec import ENTITY, PanelSpec, Transition
+from panelcast.spec import ENTITY, Calendar, PanelSpec, Transition
 
 
 @dataclass(frozen=True)
@@ -38,16 +38,16 @@ class Inputs:
     spec: PanelSpec
     model_dir: str | None = None
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name, self.spec)
+    def table(self, name: str, calendar: Calendar | None = None) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, self.spec, calendar)
 
     @cached_property
     def history(self) -> DataFrame:
-        return history_rows(self.table("snapshots"), self.spec)
+        return history_rows(self.table("snapshots", self.spec.history), self.spec)
 
     @cached_property
     def labels(self) -> DataFrame:
-        return label_vectors(self.table("outcomes"), self.spec)
+        return label_vectors(self.table("outcomes", self.spec.labels), self.spec)
 
     @cached_property
     def forecasts(self) -> DataFrame:

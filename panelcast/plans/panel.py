@@ -11,12 +11,12 @@ from panelcast.operators import audits, history
 from panelcast.operators.labels import element_columns
 from panelcast.operators.sequences import raw_sequences
 from panelcast.plans.inputs import Inputs
-from panelcast.session import run_together
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import run_together
+from panelcast.runtime.workspace import output_folder
 from panelcast.sources.dated import read_dated, write_dated
 from panelcast.sources.facts_csv import read_facts, write_facts
-from panelcast.sources.folders import Folder
 from panelcast.sources.merged_table import MergedTable
-from panelcast.sources.workspace import output_folder
 from panelcast.spec import DATE, DEFAULT_SPEC, ENTITY, LOADED, Calendar, PanelSpec
 
 
@@ -31,9 +31,12 @@ def scan_snapshots(
     output_dir: str | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Lay snapshots out as one folder per date, and read the history dates back as one panel."""
+    """Lay snapshots out as one folder per date, and read the history dates back as one panel.
+
+    The saved table can serve as any job's input, which then opens only the dates that it needs.
+    """
     snapshots = Inputs(spark, data_dir, spec).table("snapshots")
-    folder = output_folder(spark, output_dir, "scan_snapshots").child("snapshots")
+    folder = output_folder(spark, output_dir, "scan_snapshots").child("snapshots.parquet")
     return history.pack_event_counts(_through_dated_folders(snapshots, folder, spec.history), spec)
 
 
@@ -45,7 +48,7 @@ def scan_outcomes(
 ) -> DataFrame:
     """Lay outcomes out as one folder per date, and read id, time and value of the label dates."""
     outcomes = Inputs(spark, data_dir, spec).table("outcomes")
-    folder = output_folder(spark, output_dir, "scan_outcomes").child("outcomes")
+    folder = output_folder(spark, output_dir, "scan_outcomes").child("outcomes.parquet")
     return _through_dated_folders(outcomes, folder, spec.labels)
 
 

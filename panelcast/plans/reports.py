@@ -15,9 +15,9 @@ from panelcast.operators.forecasts import horizon_pairs, lifetime_pairs, wide_ta
 from panelcast.operators.history import summarise
 from panelcast.operators.labels import label_rows
 from panelcast.plans.inputs import Inputs
-from panelcast.session import run_together
-from panelcast.sources.folders import Folder
-from panelcast.sources.workspace import checkpoint, output_folder
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import run_together
+from panelcast.runtime.workspace import checkpoint, output_folder
 from panelcast.spec import COHORT, DEFAULT_SPEC, ENTITY, HORIZON, MODEL, SPLIT, PanelSpec
 
 BY_HORIZON = (MODEL, HORIZON)
@@ -152,7 +152,7 @@ def check_alignment(
 ) -> DataFrame:
     """Audit whether histories, labels and forecasts cover the same customers, at full length."""
     inputs = Inputs(spark, data_dir, spec)
-    outcomes = label_rows(inputs.table("outcomes"), spec)
+    outcomes = label_rows(inputs.table("outcomes", spec.labels), spec)
     return audits.alignment(inputs.history, outcomes, inputs.forecasts, spec)
 
 

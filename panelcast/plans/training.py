@@ -25,10 +25,10 @@ from panelcast.operators.training import (
 )
 from panelcast.plans.inputs import Inputs
 from panelcast.plans.scoring import score_stored
-from panelcast.sources.bounded import local_frame
-from panelcast.sources.folders import Folder
+from panelcast.runtime.bounded import local_frame
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.workspace import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
-from panelcast.sources.workspace import checkpoint, output_folder
 from panelcast.spec import (
     COHORT,
     DEFAULT_SPEC,

@@ -29,6 +29,11 @@ class Folder:
         files, path = self._locate("")
         return files.getFileStatus(path).isFile()
 
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        files, path = self._locate(pattern)
+        return bool(files.globStatus(path))
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder, without markers and checksums; none if it is absent."""
         files, path = self._locate(name)

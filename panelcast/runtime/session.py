@@ -9,10 +9,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The jobs are correct in any session; these settings only tidy up after them.
+# The jobs are correct in any session; these settings tidy up after them, and keep the code
+# that Spark generates for wide rows from being compiled again for every step.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.folders import Folder
+from panelcast.runtime.folders import Folder
 
 log = logging.getLogger(__name__)
 

@@ -16,8 +16,8 @@ from panelcast.operators.features import FeatureFit
 from panelcast.operators.labels import element_columns
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.session import run_together
-from panelcast.sources.folders import Folder
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import run_together
 from panelcast.sources.tables import CODES_SCHEMA, RANGES_SCHEMA, typed
 from panelcast.spec import COHORT, ENTITY, LOADED, SPLIT, SPLITS, TIME, PanelSpec
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.session import shuffle_partitions
-from panelcast.sources.bounded import collect_bounded
-from panelcast.sources.folders import Folder
+from panelcast.runtime.bounded import collect_bounded
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import shuffle_partitions
 from panelcast.spec import DATE, TIME
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,11 @@ def write_dated(rows: DataFrame, folder: Folder) -> None:
     balanced_by(dated, DATE).write.partitionBy(DATE).parquet(folder.path, mode="overwrite")
 
 
-def read_dated(folder: Folder, dates: Iterable[date], schema: StructType) -> DataFrame:
+def is_dated(folder: Folder) -> bool:
+    return folder.has(f"{DATE}=*")
+
+
+def read_dated(folder: Folder, dates: Iterable[date], schema: StructType | str) -> DataFrame:
     """Stack the folders of ``dates`` without listing any other; missing ones are reported."""
     wanted = {f"{DATE}={day}": day for day in dates}
     present = wanted.keys() & set(folder.names())

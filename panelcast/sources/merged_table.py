@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import quote
+from panelcast.runtime.folders import Folder
 from panelcast.sources.dated import balanced_by, dates_in
-from panelcast.sources.folders import Folder
 
 
 class MergedTable:

@@ -17,9 +17,9 @@ from panelcast.operators.features import FeatureFit
 from panelcast.operators.models import Forecaster, load_forecaster, read_parameters
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.session import run_together
-from panelcast.sources.bounded import local_frame
-from panelcast.sources.folders import Folder
+from panelcast.runtime.bounded import local_frame
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import run_together
 from panelcast.sources.tables import CODES_SCHEMA, RANGES_SCHEMA, WEIGHTS_SCHEMA, table_path
 from panelcast.spec import COHORT, EVERYONE, MODEL, PanelSpec
 

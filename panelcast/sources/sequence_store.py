@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import quote
 from panelcast.operators.sequences import require_full_length, without_subscribers, without_value
+from panelcast.runtime.folders import Folder
 from panelcast.sources.facts_csv import read_facts, write_facts
-from panelcast.sources.folders import Folder
 from panelcast.sources.tables import typed
 from panelcast.spec import COHORT, ENTITY, SPLIT, SPLITS, TIME, PanelSpec
 

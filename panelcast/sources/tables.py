@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.literals import quote
-from panelcast.spec import DEFAULT_SPEC, ENTITY, LOADED, TIME, PanelSpec
+from panelcast.runtime.folders import Folder
+from panelcast.sources.dated import is_dated, read_dated
+from panelcast.spec import DATE, DEFAULT_SPEC, ENTITY, LOADED, TIME, Calendar, PanelSpec
 
 CODES_SCHEMA = "feature string, category string, code int"
 RANGES_SCHEMA = "feature string, min_value double, max_value double"
@@ -18,11 +20,10 @@ def typed(names: tuple[str, ...], data_type: str) -> list[str]:
 
 def table_schemas(spec: PanelSpec) -> dict[str, str]:
     head = [f"{ENTITY} string", f"{TIME} timestamp_ntz", f"{quote(spec.value)} double"]
+    features = [*typed(spec.behaviour, spec.count_type), *typed(spec.categories, "string")]
     loaded = f"{LOADED} timestamp_ntz"
     return {
-        "snapshots": ", ".join(
-            [*head, *typed(spec.behaviour, "int"), *typed(spec.categories, "string"), loaded]
-        ),
+        "snapshots": ", ".join([*head, *features, loaded]),
         "outcomes": ", ".join([*head, loaded]),
         "forecasts": (
             f"{ENTITY} string, model_name string, scored_at timestamp_ntz, pred_cltv array<double>"
@@ -46,6 +47,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, spec: PanelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    spec: PanelSpec = DEFAULT_SPEC,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
-    return spark.read.schema(table_schemas(spec)[name]).parquet(table_path(data_dir, name))
+    """Read a table. If it has one folder per date, only those of ``calendar`` are opened."""
+    folder, schema = Folder(spark, table_path(data_dir, name)), table_schemas(spec)[name]
+    if calendar and is_dated(folder):
+        return read_dated(folder, calendar.dates, schema)
+    return spark.read.schema(schema).parquet(folder.path).drop(DATE)

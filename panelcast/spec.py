@@ -65,10 +65,10 @@ class PanelSpec:
     """The calendars and column roles that every job works from.
 
     ``value`` is the money column that is forecast; ``measures`` and ``event_counts`` are the
-    other numeric features; ``state`` is the category that holds the lifecycle state. Each of the
-    ``product_lines`` has its signup source in the category ``<line>_source``. A lapsed history
-    shorter than ``min_lapsed_steps`` is too thin to learn from. ``seed`` fixes every sample, split
-    and random draw.
+    other numeric features, stored as the Spark type ``count_type``; ``state`` is the category that
+    holds the lifecycle state. Each of the ``product_lines`` has its signup source in the category
+    ``<line>_source``. A lapsed history shorter than ``min_lapsed_steps`` is too thin to learn
+    from. ``seed`` fixes every sample, split and random draw.
     """
 
     history: Calendar = Calendar(date(2020, 2, 6))
@@ -78,6 +78,7 @@ class PanelSpec:
     event_counts: tuple[str, ...] = tuple(
         f"{kind}_{n:02d}" for kind, size in EVENT_KINDS.items() for n in range(1, size + 1)
     )
+    count_type: str = "int"
     categories: tuple[str, ...] = (
         "country",
         "cc_source",

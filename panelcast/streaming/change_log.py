@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from panelcast.sources.folders import Folder
+from panelcast.runtime.folders import Folder
 from panelcast.spec import ENTITY
 
 MAX_FOLDERS = 16

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.history import pack_event_counts
 from panelcast.plans.inputs import Inputs
-from panelcast.sources.workspace import output_folder, stage
+from panelcast.runtime.workspace import output_folder, stage
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 from panelcast.streaming import sinks
 from panelcast.streaming.source import DEFAULT_BATCHES, catch_up, table_stream

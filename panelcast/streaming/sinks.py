@@ -7,7 +7,8 @@ id, and ``read`` gives its result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from panelcast.operators.models import Forecaster
 from panelcast.operators.scoring import forecast
 from panelcast.operators.sequences import gather_latest, pad_steps
 from panelcast.operators.skew import drop_repeats, first_rows
+from panelcast.runtime.folders import Folder
 from panelcast.sources.dated import balanced_by, dates_in
-from panelcast.sources.folders import Folder
 from panelcast.sources.tables import table_schemas, typed
 from panelcast.spec import (
     COHORT,
@@ -58,17 +59,21 @@ class SnapshotLanding:
         self.folder = folder.child("snapshots")
         self.schema = table_schemas(spec)["snapshots"]
 
-    def _rows(self, status: str) -> DataFrame:
-        self.folder.create(f"status={status}")
-        reader = self.folder.spark.read.schema(f"{self.schema}, {DATE} date, batch_id bigint")
-        return reader.parquet(self.folder / f"status={status}")
+    def _rows(self, status: str, dates: Iterable[date] | None = None) -> DataFrame:
+        root = self.folder.child(f"status={status}")
+        names = set(root.names())
+        if dates is not None:
+            names &= {f"{DATE}={day}" for day in dates}
+        reader = root.spark.read.schema(f"{self.schema}, {DATE} date, batch_id bigint")
+        if names:
+            reader = reader.option("basePath", root.path)
+        return reader.parquet(*(root / name for name in sorted(names)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.selectExpr("*", f"if({history.HAS_KEY}, to_date({TIME}), NULL) AS {DATE}")
         fresh = drop_repeats(rows)
-        if self.folder.names("status=landed"):
-            touched = ", ".join(["NULL", *(f"DATE'{day}'" for day in dates_in(rows, DATE))])
-            earlier = self._rows("landed").where(f"batch_id < {batch_id} AND {DATE} IN ({touched})")
+        if self.folder.has("status=landed"):
+            earlier = self._rows("landed", dates_in(rows, DATE)).where(f"batch_id < {batch_id}")
             fresh = fresh.join(earlier.select(*ROW_KEY).hint("merge"), list(ROW_KEY), "left_anti")
         status = f"if({DATE} IS NULL, 'set_aside', 'landed') AS status"
         (

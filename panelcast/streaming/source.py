@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.functions.literals import quote
-from panelcast.sources.folders import Folder
+from panelcast.runtime.folders import Folder
 from panelcast.sources.tables import read_table, table_path
 from panelcast.spec import PanelSpec
 

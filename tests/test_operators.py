@@ -18,7 +18,7 @@ from panelcast.operators.sampling import assign_splits, segment_quotas, split_si
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary, rank_categories
-from panelcast.sources.bounded import local_frame
+from panelcast.runtime.bounded import local_frame
 from panelcast.spec import ACTIVE, EVERYONE, NEW, STATES, Calendar, PanelSpec, Transition
 from tests import tiny_panel
 from tests.brute_force import md5

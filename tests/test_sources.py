@@ -10,13 +10,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from panelcast.plans import datasets, panel, reports
-from panelcast.sources import workspace
-from panelcast.sources.bounded import collect_bounded, local_frame
+from panelcast.runtime import workspace
+from panelcast.runtime.bounded import collect_bounded, local_frame
+from panelcast.runtime.folders import Folder
 from panelcast.sources.dataset_store import DatasetStore
 from panelcast.sources.facts_csv import read_facts, write_facts
-from panelcast.sources.folders import Folder
 from panelcast.sources.sequence_store import SequenceStore
 from panelcast.spec import ACTIVE, NEW, SUBSCRIBER
+from panelcast.streaming import jobs
 from tests import tiny_panel
 from tests.awkward_tables import AWKWARD_TEXT
 from tests.helpers import assert_same_rows
@@ -58,6 +59,16 @@ def test_dates_without_a_folder_are_reported(spark, tmp_path, caplog, dates):
     assert "2024-01-15, 2024-01-22" in caplog.text
 
 
+def test_jobs_open_only_their_dates_of_a_dated_table(spark, tmp_path, folder):
+    rows = tiny_panel.history("a", [NEW, ACTIVE])
+    later = (rows[0][0], datetime(2030, 1, 1), *rows[0][2:])
+    data_dir = tiny_panel.write_tables(spark, tmp_path / "in", snapshots=[*rows, later])
+    panel.scan_snapshots(spark, data_dir, folder.path, TINY)
+    summary = panel.history_endpoints(spark, folder.path, TINY)
+    assert len(summary.inputFiles()) == summary.first().step_count == 2
+    assert jobs.stream_latest_facts(spark, folder.path, spec=TINY).first().snapshot_time == later[1]
+
+
 def test_the_ordered_export_is_in_order_across_its_files(spark, small_dir, folder):
     count = panel.order_panel(spark, small_dir, folder.path).count()
     files = sorted(data_files(folder, "ordered"))

@@ -16,7 +16,7 @@ from panelcast.plans import datasets_sql, inputs_sql, training
 from panelcast.plans.end_to_end import Workflow, forecast_end_to_end
 from panelcast.plans.importance import feature_importance
 from panelcast.plans.inputs import Inputs
-from panelcast.sources.folders import Folder
+from panelcast.runtime.folders import Folder
 from panelcast.sources.model_store import ModelStore
 from panelcast.spec import ACTIVE, NEW, SUBSCRIBER
 from tests import tiny_panel

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from panelcast.sources.bounded import local_frame
+from panelcast.runtime.bounded import local_frame
 from panelcast.sources.tables import table_path, table_schemas
 from panelcast.spec import Calendar, PanelSpec
 from tests.awkward_tables import midnight
