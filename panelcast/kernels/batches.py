@@ -25,6 +25,11 @@ def to_tensor(column: pa.Array) -> np.ndarray:
     return column.to_numpy().reshape(shape)
 
 
+def without_infinity(numerics: np.ndarray) -> np.ndarray:
+    """Replace infinite inputs with huge ones, which saturate the gates instead of giving NaN."""
+    return numerics.clip(-1e15, 1e15)
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """One array per row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -1,8 +1,4 @@
-"""The forecasting network: embeddings, an optional convolution, LSTM layers and a linear head.
-
-Arrays are laid out as [step, unit, customer], which keeps each gate of each step contiguous.
-Every part returns its result and a function that passes a gradient back through it.
-"""
+"""The forecasting network: embeddings, an optional convolution, LSTM layers and a linear head."""
 
 from __future__ import annotations
 
@@ -11,6 +7,16 @@ from functools import cached_property
 
 import numpy as np
 
+from panelcast.kernels.layers import (
+    Embeddings,
+    attend,
+    bias_gradient,
+    dropout,
+    for_each_customer,
+    lstm,
+    weight_gradient,
+)
+
 ATTENTION_HEADS = 3
 
 
@@ -49,232 +55,185 @@ class Architecture:
             raise ValueError("the lookback is shorter than the kernel or the autoregressive term")
 
 
-def cap_length(table, limit=None):
-    """Shrink rows that are longer than ``limit``, by default the root of their width, to it."""
-    limit = table.shape[1] ** 0.5 if limit is None else limit
-    return table * (limit / np.maximum(np.sqrt(np.vecdot(table, table))[:, None], limit))
-
-
-def mish(x):
-    """The Mish activation (Misra, 2019) and its slope."""
-    softplus = np.logaddexp(0, x)
-    gate = np.tanh(softplus)
-    return x * gate, gate + x * (1 - gate * gate) * np.exp(x - softplus)
-
-
-def _outer(gradient, inputs):
-    """The gradient of a weight matrix, summed over customers and steps."""
-    product = gradient @ inputs.swapaxes(-1, -2)
-    return product if product.ndim == 2 else product.sum(0)
+@dataclass
+class Network:
+    """An architecture with its parameters. With ``noise`` it is in training, and drops units out.
 
+    Like the layers, each part returns its result and a function that passes a gradient back;
+    those functions leave the parameters' gradients in ``gradients``.
+    """
 
-def _total(gradient):
-    """The gradient of a bias. A product with ones is several times faster than ``sum``."""
-    return _outer(gradient, np.ones((1, gradient.shape[-1]), gradient.dtype))[:, 0]
+    architecture: Architecture
+    params: dict[str, np.ndarray]
+    noise: np.random.Generator | None = None
+    gradients: dict[str, np.ndarray] = field(default_factory=dict)
 
+    def run(self, codes, numerics):
+        """From two [customer, step, feature] arrays to the [customer, horizon] outputs."""
+        numerics = self._visible(numerics)
+        entered, back_entry = self._enter(numerics[:, -self._entry_weights.shape[2] :])
+        from_numerics, back_numerics = self._numeric_gates(entered)
+        from_codes, back_codes = self._category_gates(self._visible(codes)[-len(entered) :])
+        outputs, back_outputs = self._read_out(from_numerics + from_codes, numerics[:, 0])
 
-def _attend(query, keys, values, heads):
-    """Scaled dot-product attention of one query per customer over the steps."""
-    steps, width, count = keys.shape
-    scale = (width // heads) ** -0.5
-    q = query.reshape(heads, -1, count)
-    k, v = keys.reshape(steps, heads, -1, count), values.reshape(steps, heads, -1, count)
-    scores = (k * q).sum(2, keepdims=True) * scale
-    weights = np.exp(scores - scores.max(0))
-    weights /= weights.sum(0)
+        def back(gradient):
+            to_gates = back_outputs(gradient)
+            if self.architecture.conv_units:
+                to_entered, of_numerics = back_numerics(to_gates)
+                self.gradients["conv_w"] = back_entry(to_entered)
+            else:
+                of_numerics = back_entry(to_gates)[:, 0]
+            self.gradients["lstm0_w_ih"] = np.hstack([of_numerics, back_codes(to_gates)])
 
-    def back(gradient):
-        gradient = gradient.reshape(q.shape)
-        pull = (v * gradient).sum(2, keepdims=True)
-        to_scores = weights * (pull - (weights * pull).sum(0)) * scale
-        to_keys, to_values = (x.reshape(keys.shape) for x in (to_scores * q, weights * gradient))
-        return (to_scores * k).sum(0).reshape(query.shape), to_keys, to_values
+        return outputs, back
 
-    return (weights * v).sum(0).reshape(width, count), back
+    def run_replaced(self, codes, numerics, new_codes, new_numerics):
+        """The outputs as they are, then with each numeric and each category replaced in turn.
 
+        The first map is linear, so replacing a numeric only adds the map of its change.
+        """
+        codes, numerics, new_codes, new_numerics = (
+            self._visible(x).copy() for x in (codes, numerics, new_codes, new_numerics)
+        )
+        unused = numerics.shape[1] - self._entry_weights.shape[2]
+        entered, _ = self._enter(numerics[:, unused:])
+        codes, new_codes = codes[-len(entered) :], new_codes[-len(entered) :]
+        from_numerics, _ = self._numeric_gates(entered.copy())
+        from_codes, _ = self._category_gates(codes)
+        values, new_values = numerics[:, 0], new_numerics[:, 0]
+        outputs = [self._read_out(from_numerics + from_codes, values)[0]] * (1 + unused)
 
-@dataclass
-class Network:
-    """An architecture with its parameters. With ``noise``, dropout is on."""
+        changes = (new_numerics - numerics)[:, unused:]
+        for at in range(changes.shape[1]):
+            moved, _ = self._enter(changes[:, at : at + 1], slice(at, at + 1))
+            moved += entered
+            gates, _ = self._numeric_gates(moved)
+            gates += from_codes
+            outputs.append(self._read_out(gates, new_values if at == 0 else values)[0])
+        for at in range(codes.shape[1]):
+            mixed = codes.copy()
+            mixed[:, at] = new_codes[:, at]
+            gates = from_numerics + self._category_gates(mixed)[0]
+            outputs.append(self._read_out(gates, values)[0])
+        return np.stack(outputs, 1)
 
-    architecture: Architecture
-    params: dict[str, np.ndarray]
-    noise: np.random.Generator | None = None
-    gradients: dict[str, np.ndarray] = field(default_factory=dict)
+    def _visible(self, sequences):
+        """The steps that the network looks back on, in the layers' layout."""
+        return sequences[:, -(self.architecture.lookback or 0) :].transpose(1, 2, 0)
 
     @cached_property
-    def _stack(self):
-        """Where each embedding table lies when all are stacked, and each row's length limit."""
-        shapes = {name: p.shape for name, p in self.params.items() if name.startswith("emb_")}
-        sizes, widths = np.transpose(list(shapes.values()))
-        starts = sizes.cumsum() - sizes
-        places = {n: np.s_[a : a + k, :w] for n, a, k, w in zip(shapes, starts, sizes, widths)}
-        limits = np.repeat(widths**0.5, sizes)[:, None].astype(self.params["head_b"].dtype)
-        return places, limits, starts, sizes, widths
-
-    def _capped_embeddings(self):
-        """All tables as one. While training, the cap is written back to the parameters."""
-        places, limits, _, _, widths = self._stack
-        table = np.zeros((len(limits), widths.max()), limits.dtype)
-        for name, place in places.items():
-            table[place] = self.params[name]
-        table = cap_length(table, limits)
-        for name, place in places.items() if self.noise else ():
-            self.params[name][:] = table[place]
-        return table
-
-    def visible(self, sequences):
-        """The steps that the network sees of a [customer, step, feature] array, in its layout."""
-        return sequences[:, -(self.architecture.lookback or 0) :].transpose(1, 2, 0)
+    def _embeddings(self):
+        return Embeddings({name: p for name, p in self.params.items() if name.startswith("emb_")})
+
+    @property
+    def _numeric_weights(self):
+        """The columns of the first LSTM layer that do not read embeddings."""
+        return self.params["lstm0_w_ih"][:, : -self._embeddings.width]
 
-    def entry_weights(self):
+    @property
+    def _entry_weights(self):
         """The [unit, tap, numeric] weights of the first, linear map of the numerics."""
         if self.architecture.conv_units:
             return self.params["conv_w"]
-        return self._first_layer()[0][:, None, :]
-
-    def _first_layer(self):
-        embedded, weights = self._stack[-1].sum(), self.params["lstm0_w_ih"]
-        return weights[:, :-embedded], weights[:, -embedded:]
+        return self._numeric_weights[:, None, :]
 
     def _dropout(self, x):
-        if not self.noise:
-            return x, 1
-        keep = 1 - self.architecture.dropout
-        draws = self.noise.bit_generator.random_raw(-(-x.size // 4)).view(np.uint16)[: x.size]
-        mask = (draws < round(keep * 2**16)).reshape(x.shape).astype(x.dtype) * (1 / keep)
-        return x * mask, mask
-
-    def _linear(self, x, weights, bias):
+        return dropout(x, self.architecture.dropout, self.noise) if self.noise else (x, 1)
+
+    def _linear(self, x, name, suffix=""):
+        weights, bias = f"{name}_w{suffix}", f"{name}_b{suffix}"
+
         def back(gradient):
-            self.gradients[weights], self.gradients[bias] = _outer(gradient, x), _total(gradient)
+            self.gradients[weights] = weight_gradient(gradient, x)
+            self.gradients[bias] = bias_gradient(gradient)
             return self.params[weights].T @ gradient
 
-        return self.params[weights] @ x + self._bias(bias, x), back
-
-    def _bias(self, name, x):
-        """A bias for every customer of ``x``; adding this is faster than broadcasting a column."""
-        return self.params[name].repeat(x.shape[-1]).reshape(-1, x.shape[-1])
+        return self.params[weights] @ x + for_each_customer(self.params[bias], x), back
 
-    def enter(self, numerics, columns=slice(None)):
-        """The first map, of all visible numerics or of the given ``columns`` of them."""
-        weights = self.entry_weights()[:, :, columns]
+    def _enter(self, numerics, columns=slice(None)):
+        """The first map, of all numerics that the network uses or of some ``columns`` of them."""
+        weights = self._entry_weights[:, :, columns]
         _, taps, width = weights.shape
         windows = [numerics[tap : len(numerics) - taps + tap + 1] for tap in range(taps)]
         product = np.matmul if width > 1 else np.multiply
         entered = product(weights[:, 0], windows[0])
         for tap in range(1, taps):
             entered += product(weights[:, tap], windows[tap])
-        return entered, lambda gradient: np.stack([_outer(gradient, x) for x in windows], 1)
 
-    def numeric_gates(self, entered):
+        def back(gradient):
+            return np.stack([weight_gradient(gradient, window) for window in windows], 1)
+
+        return entered, back
+
+    def _numeric_gates(self, entered):
         """What the entered numerics, which are used up, add to the first LSTM layer's gates."""
         if not self.architecture.conv_units:
             return entered, None
-        entered += self._bias("conv_b", entered)
+        entered += for_each_customer(self.params["conv_b"], entered)
         units, mask = self._dropout(np.maximum(entered, np.zeros_like(entered[0]), out=entered))
-        weights = self._first_layer()[0]
 
         def back(gradient):
-            to_entered = weights.T @ gradient
+            to_entered = self._numeric_weights.T @ gradient
             to_entered *= (units > 0).astype(units.dtype) * mask
-            self.gradients["conv_b"] = _total(to_entered)
-            return to_entered, _outer(gradient, units)
+            self.gradients["conv_b"] = bias_gradient(to_entered)
+            return to_entered, weight_gradient(gradient, units)
 
-        return weights @ units, back
+        return self._numeric_weights @ units, back
 
-    def category_gates(self, codes):
-        """What the codes add to those gates. Codes beyond a table share its last row."""
-        places, _, starts, sizes, widths = self._stack
-        table, slope = mish(self._capped_embeddings())
-        rows = np.minimum(codes, sizes[:, None] - 1, order="C") + starts[:, None]
-        columns = np.array([[column] for width in widths for column in range(width)])
-        cells = (rows * table.shape[1]).repeat(widths, axis=1) + columns
-        vectors, weights = table.take(cells), self._first_layer()[1]
+    def _category_gates(self, codes):
+        """What the codes, and the bias, add to those gates."""
+        vectors, back_vectors = self._embeddings.look_up(codes, keep_cap=bool(self.noise))
+        weights = self.params["lstm0_w_ih"][:, -self._embeddings.width :]
 
         def back(gradient):
-            sums = np.bincount(cells.ravel(), (weights.T @ gradient).ravel(), table.size)
-            of_table = sums.reshape(table.shape) * slope
-            self.gradients |= {name: of_table[place] for name, place in places.items()}
-            self.gradients["lstm0_b_ih"] = _total(gradient)
-            return _outer(gradient, vectors)
+            self.gradients |= back_vectors(weights.T @ gradient)
+            self.gradients["lstm0_b_ih"] = bias_gradient(gradient)
+            return weight_gradient(gradient, vectors)
 
-        return weights @ vectors + self._bias("lstm0_b_ih", vectors), back
+        return weights @ vectors + for_each_customer(self.params["lstm0_b_ih"], vectors), back
 
     def _lstm(self, gates, layer):
-        """Run a layer from zero memory on what reaches its ``gates`` from below, in place."""
-        weights = self.params[f"lstm{layer}_w_hh"]
-        steps, width, count = len(gates), weights.shape[1], gates.shape[2]
-        admit, keep, offer, emit = (gates[:, n * width : (n + 1) * width] for n in range(4))
-        # One more hidden unit, always 1, carries the bias through the same matrix product.
-        with_bias = np.column_stack([weights, self.params[f"lstm{layer}_b_hh"]])
-        extended = np.ones((steps + 1, width + 1, count), gates.dtype)
-        memory, squashed = np.empty((2, steps + 1, width, count), gates.dtype)
-        hidden = extended[:, :width]
-        hidden[0] = memory[0] = 0
-        # A sigmoid is (1 + tanh(x / 2)) / 2, so one call of tanh serves all four gates.
-        half = np.full((4 * width, count), 0.5, gates.dtype)
-        half[2 * width : 3 * width] = 1
-        shift = 1 - half
-        for t, gate in enumerate(gates):
-            gate += with_bias @ extended[t]
-            gate *= half
-            np.tanh(gate, out=gate)
-            gate *= half
-            gate += shift
-            np.add(keep[t] * memory[t], admit[t] * offer[t], out=memory[t + 1])
-            np.multiply(emit[t], np.tanh(memory[t + 1], out=squashed[t]), out=hidden[t + 1])
+        weights, bias = f"lstm{layer}_w_hh", f"lstm{layer}_b_hh"
+        states, back_states = lstm(gates, self.params[weights], self.params[bias])
 
         def back(gradient):
-            through_output = emit * (1 - squashed[:-1] ** 2)
-            slopes = np.stack([offer, memory[:-1], admit, squashed[:-1]], 1)
-            to_gates = slopes.reshape(gates.shape)
-            to_gates *= half * half - (gates - shift) ** 2
-            to_hidden = to_memory = 0
-            for t in reversed(range(steps)):
-                to_hidden = to_hidden + gradient[t]
-                to_memory = to_memory + to_hidden * through_output[t]
-                slopes[t, :3] *= to_memory
-                slopes[t, 3] *= to_hidden
-                to_hidden, to_memory = weights.T @ to_gates[t], to_memory * keep[t]
-            of_both = _outer(to_gates, extended[:-1])
-            self.gradients[f"lstm{layer}_w_hh"] = of_both[:, :width]
-            self.gradients[f"lstm{layer}_b_hh"] = of_both[:, width]
+            to_gates, self.gradients[weights], self.gradients[bias] = back_states(gradient)
             return to_gates
 
-        return hidden[1:], back
+        return states, back
 
     def _attention(self, states):
         if self.architecture.attention == "dot":
-            return _attend(states[-1], states, states, 1)
-        inputs = {"q": states[-1], "k": states, "v": states}
-        maps = [self._linear(x, f"att_{n}_w", f"att_{n}_b") for n, x in inputs.items()]
-        mixed, back_mixed = _attend(*(mapped for mapped, _ in maps), ATTENTION_HEADS)
-        context, back_context = self._linear(mixed, "att_o_w", "att_o_b")
+            return attend(states[-1], states, states, heads=1)
+        query, back_query = self._linear(states[-1], "att_q")
+        keys, back_keys = self._linear(states, "att_k")
+        values, back_values = self._linear(states, "att_v")
+        mixed, back_mixed = attend(query, keys, values, ATTENTION_HEADS)
+        context, back_context = self._linear(mixed, "att_o")
 
         def back(gradient):
-            parts = back_mixed(back_context(gradient))
-            return [back_map(part) for (_, back_map), part in zip(maps, parts)]
+            to_query, to_keys, to_values = back_mixed(back_context(gradient))
+            return back_query(to_query), back_keys(to_keys), back_values(to_values)
 
         return context, back
 
-    def read_out(self, gates, values):
+    def _read_out(self, gates, values):
         """From the first layer's gates and the [step, customer] values to the outputs."""
         shape = self.architecture
         states, back_first = self._lstm(gates, 0)
         upper_layers = []
         for layer in range(1, shape.layers):
             thinned, mask = self._dropout(states)
-            gates, back_in = self._linear(thinned, f"lstm{layer}_w_ih", f"lstm{layer}_b_ih")
+            gates, back_in = self._linear(thinned, f"lstm{layer}", "_ih")
             states, back_layer = self._lstm(gates, layer)
             upper_layers.append((mask, back_in, back_layer))
         summary, last_mask = self._dropout(states[-1]) if shape.conv_units else (states[-1], 1)
         if shape.attention:
             context, back_context = self._attention(states)
             summary = np.concatenate([context, summary])
-        raw, back_head = self._linear(summary, "head_w", "head_b")
+        raw, back_head = self._linear(summary, "head")
         if shape.highway:
-            trend, back_trend = self._linear(values[-shape.highway :], "highway_w", "highway_b")
+            trend, back_trend = self._linear(values[-shape.highway :], "highway")
             raw += trend
         factor = np.where(raw < shape.threshold, shape.reflection, 1).astype(raw.dtype)
 
@@ -293,50 +252,3 @@ class Network:
             return back_first(to_states)
 
         return (raw * factor).T, back
-
-    def run(self, codes, numerics):
-        """The [customer, horizon] outputs, and a function that fills ``gradients`` from theirs."""
-        numerics = self.visible(numerics)
-        entered, back_entry = self.enter(numerics[:, -self.entry_weights().shape[2] :])
-        from_numerics, back_numerics = self.numeric_gates(entered)
-        from_codes, back_codes = self.category_gates(self.visible(codes)[-len(entered) :])
-        outputs, back_outputs = self.read_out(from_numerics + from_codes, numerics[:, 0])
-
-        def back(gradient):
-            to_gates = back_outputs(gradient)
-            if back_numerics:
-                to_entered, of_numerics = back_numerics(to_gates)
-                self.gradients["conv_w"] = back_entry(to_entered)
-            else:
-                of_numerics = back_entry(to_gates)[:, 0]
-            self.gradients["lstm0_w_ih"] = np.hstack([of_numerics, back_codes(to_gates)])
-
-        return outputs, back
-
-    def run_replaced(self, codes, numerics, new_codes, new_numerics):
-        """The outputs as they are, then with each numeric and each category replaced in turn.
-
-        The first map is linear, so replacing a numeric only adds the map of its change.
-        """
-        codes, numerics, new_codes, new_numerics = (
-            self.visible(x).copy() for x in (codes, numerics, new_codes, new_numerics)
-        )
-        unused = numerics.shape[1] - self.entry_weights().shape[2]
-        entered = self.enter(numerics[:, unused:])[0]
-        codes, new_codes = codes[-len(entered) :], new_codes[-len(entered) :]
-        from_numerics = self.numeric_gates(entered.copy())[0]
-        from_codes = self.category_gates(codes)[0]
-        outputs = [self.read_out(from_numerics + from_codes, numerics[:, 0])[0]] * (1 + unused)
-        changes = (new_numerics - numerics)[:, unused:]
-        for at in range(changes.shape[1]):
-            moved = self.enter(changes[:, at : at + 1], slice(at, at + 1))[0]
-            moved += entered
-            gates = self.numeric_gates(moved)[0]
-            gates += from_codes
-            outputs.append(self.read_out(gates, (numerics if at else new_numerics)[:, 0])[0])
-        for at in range(codes.shape[1]):
-            mixed = codes.copy()
-            mixed[:, at] = new_codes[:, at]
-            gates = from_numerics + self.category_gates(mixed)[0]
-            outputs.append(self.read_out(gates, numerics[:, 0])[0])
-        return np.stack(outputs, 1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant
-from panelcast.kernels.network import cap_length, mish
+from panelcast.kernels.layers import cap_length, mish
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.bounded import local_frame
 

@@ -71,10 +71,11 @@ class Forecaster:
     epochs: tuple[Epoch, ...] = ()
 
 
-def family(name: str) -> Architecture:
+def family(name: str, **changes) -> Architecture:
+    """A family's architecture, with any of its fields changed."""
     if name not in FAMILIES:
         raise ValueError(f"unknown family {name!r}; choose from {sorted(FAMILIES)}")
-    return FAMILIES[name]
+    return replace(FAMILIES[name], **changes)
 
 
 def parameter_shapes(

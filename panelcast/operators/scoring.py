@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from panelcast.functions.literals import quote
-from panelcast.kernels.batches import in_slices, to_lists, to_tensor
+from panelcast.kernels.batches import in_slices, to_lists, to_tensor, without_infinity
 from panelcast.operators.models import Forecaster
 from panelcast.operators.scaling import Ranges
 from panelcast.spec import COHORT, HORIZON, MODEL, PanelSpec
@@ -63,7 +63,7 @@ def network_outputs(
         keep,
         inputs=["cat_seq", "num_seq"],
         outputs=["outputs"],
-        compute=lambda network, codes, numerics: network.run(codes, numerics)[:1],
+        compute=lambda network, codes, numerics: network.run(codes, without_infinity(numerics))[:1],
     )
     return scored.selectExpr("*", "posexplode(outputs) AS (at, net_output)").selectExpr(
         MODEL, *map(quote, keep), f"at + 1 AS {HORIZON}", "net_output"

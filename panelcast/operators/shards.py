@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import constant, position_in
-from panelcast.kernels.batches import to_tensor
+from panelcast.kernels.batches import to_tensor, without_infinity
 from panelcast.kernels.descent import EpochTask
 from panelcast.runtime.workspace import cached
 from panelcast.spec import COHORT, ENTITY, SPLIT, TEST, TRAIN, PanelSpec
@@ -91,7 +91,7 @@ def cached_shards(
     def as_records(batch):
         records = np.empty(len(batch), record)
         records["codes"] = to_tensor(batch["cat_seq"])
-        records["numerics"] = to_tensor(batch["num_seq"])[..., -numerics:]
+        records["numerics"] = without_infinity(to_tensor(batch["num_seq"])[..., -numerics:])
         records["labels"] = to_tensor(batch["scaled_labels"])
         return records
 

@@ -6,8 +6,8 @@ fresh order. The weights and optimiser moments are then averaged by shard size.
 
 One Spark job is one epoch of all models being trained. It also validates the weights that it
 starts from, which saves a second pass; the epoch it trains is discarded if they turn out to be
-the last. Shards, seeds and the order of every sum follow from the data alone, so retried tasks,
-resumed fits and other clusters give the same model.
+the last. Shards, seeds and the order of every sum follow from the data alone, so retried tasks
+and resumed fits give the same model, on a cluster of any size.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.literals import array_sql
 from panelcast.kernels.descent import COUNTERS, EpochTask, unflatten
 from panelcast.kernels.network import Architecture, Network
-from panelcast.operators.models import Epoch, Forecaster, Shapes, parameter_shapes
+from panelcast.operators.models import Epoch, Forecaster, Shapes, family, parameter_shapes
 from panelcast.operators.shards import cached_shards
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.folders import Folder
@@ -79,6 +79,11 @@ class Candidate:
     architecture: Architecture
     cohort: str = EVERYONE
 
+    @classmethod
+    def of_family(cls, name: str, **changes) -> Candidate:
+        """A model for everyone that is named after its family."""
+        return cls(name, family(name, **changes))
+
 
 @dataclass(frozen=True)
 class TrainingSet:

@@ -17,9 +17,11 @@ from panelcast.operators.ranking import running_totals
 from panelcast.operators.skew import spread
 from panelcast.spec import COHORT, EVERYONE, STATES, code_column
 
-# Codes below this are looked up in a literal. They are the frequent values, which would
-# otherwise be the hot keys of a join.
+# The first codes of a feature are looked up in a literal. They are the frequent values, which
+# would otherwise be the hot keys of a join. The other two limits bound the literal's size.
 INLINE_CODES = 256
+INLINE_CODES_OF_ALL_COHORTS = 2_048
+INLINE_VALUE_BYTES = 4_096
 
 
 def rank_categories(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -71,7 +73,9 @@ class Vocabulary:
         if cohorts is None:
             table, cohorts = table.withColumn(COHORT, F.lit(EVERYONE)), [EVERYONE]
         table = table.select(COHORT, "feature", "category", "code")
-        is_inline = f"code < {inline_codes} OR category IN {STATES}"
+        inline_codes = min(inline_codes, INLINE_CODES_OF_ALL_COHORTS // max(len(cohorts), 1))
+        is_short = f"octet_length(category) <= {INLINE_VALUE_BYTES}"
+        is_inline = f"(code < {inline_codes} AND {is_short}) OR category IN {STATES}"
         summaries = (
             table.where(F.col("feature").isin(*categories))
             .groupBy(COHORT, "feature")

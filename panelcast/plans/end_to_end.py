@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.functions.errors import SEGMENT_METRICS
 from panelcast.functions.literals import quote
 from panelcast.operators import reports
-from panelcast.operators.models import family
 from panelcast.operators.sequences import keep_trainable
 from panelcast.operators.training import (
     DEFAULT_TRAINING,
@@ -117,7 +116,7 @@ def forecast_end_to_end(
     ``model`` names the family and ``spec`` holds the calendars. Run it again with the same
     ``output_dir`` to go on after a stop.
     """
-    candidate = Candidate(model, family(model))
+    candidate = Candidate.of_family(model)
     folder = output_folder(spark, output_dir, "forecast_end_to_end")
     Workflow(Inputs(spark, data_dir, spec), folder, candidate, settings).run()
     by_state = spark.read.parquet(folder / "report/metrics").where("report_level = 'state'")

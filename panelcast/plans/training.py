@@ -1,4 +1,7 @@
-"""Jobs that train forecasters, save them, and predict for the held-out test customers."""
+"""Jobs that train forecasters, save them, and predict for the held-out test customers.
+
+Where a job takes a ``width``, it is the number of hidden units of the LSTM.
+"""
 
 from __future__ import annotations
 
@@ -106,14 +109,13 @@ class Experiment:
 
 def train_and_score(
     inputs: Inputs,
-    name: str,
+    candidate: Candidate,
     output_dir: str | None,
     settings: TrainingSettings,
     learn_from_subscribers: bool = True,
 ) -> DataFrame:
-    """Train one family, save it under its name, and predict for the test customers."""
-    candidate = Candidate(name, family(name))
-    folder = output_folder(inputs.spark, output_dir, f"train_{name}")
+    """Train one model, save it under its name, and predict for the test customers."""
+    folder = output_folder(inputs.spark, output_dir, f"train_{candidate.name}")
     experiment = Experiment.prepare(inputs, folder, learn_from_subscribers=learn_from_subscribers)
     return experiment.predict(experiment.train([candidate], settings)).select(*PAIR)
 
@@ -124,9 +126,11 @@ def train_and_score_cnn_lstm(
     output_dir: str | None = None,
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
+    width: int = 12,
 ) -> DataFrame:
     """Train the convolution-plus-LSTM forecaster and predict for the test customers."""
-    return train_and_score(Inputs(spark, data_dir, spec), "cnn_lstm", output_dir, settings)
+    candidate = Candidate.of_family("cnn_lstm", hidden=width)
+    return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
 def train_and_score_lstm(
@@ -135,9 +139,12 @@ def train_and_score_lstm(
     output_dir: str | None = None,
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
+    width: int = 24,
+    layers: int = 2,
 ) -> DataFrame:
     """Train the stacked LSTM forecaster and predict for the test customers."""
-    return train_and_score(Inputs(spark, data_dir, spec), "lstm", output_dir, settings)
+    candidate = Candidate.of_family("lstm", hidden=width, layers=layers)
+    return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
 def train_and_score_dot_attention(
@@ -146,9 +153,11 @@ def train_and_score_dot_attention(
     output_dir: str | None = None,
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
+    width: int = 24,
 ) -> DataFrame:
     """Train the LSTM with scaled dot-product attention and predict for the test customers."""
-    return train_and_score(Inputs(spark, data_dir, spec), "dot_attention", output_dir, settings)
+    candidate = Candidate.of_family("dot_attention", hidden=width)
+    return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
 def train_and_score_multihead(
@@ -157,9 +166,11 @@ def train_and_score_multihead(
     output_dir: str | None = None,
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
+    width: int = 24,
 ) -> DataFrame:
     """Train the LSTM with three-head self-attention and predict for the test customers."""
-    return train_and_score(Inputs(spark, data_dir, spec), "multihead", output_dir, settings)
+    candidate = Candidate.of_family("multihead", hidden=width)
+    return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
 def train_and_score_cnn_extended(
@@ -168,9 +179,11 @@ def train_and_score_cnn_extended(
     output_dir: str | None = None,
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
+    width: int = 12,
 ) -> DataFrame:
     """Train the convolutional forecaster with a wide kernel, attention and autoregression."""
-    return train_and_score(Inputs(spark, data_dir, spec), "cnn_extended", output_dir, settings)
+    candidate = Candidate.of_family("cnn_extended", hidden=width)
+    return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
 def train_without_value(
@@ -185,10 +198,8 @@ def train_without_value(
     A subscriber's next payments mostly repeat the last one, which drowns what there is to learn
     about everyone else.
     """
-    inputs = Inputs(spark, data_dir, spec)
-    return train_and_score(
-        inputs, "cnn_no_value", output_dir, settings, learn_from_subscribers=False
-    )
+    inputs, candidate = Inputs(spark, data_dir, spec), Candidate.of_family("cnn_no_value")
+    return train_and_score(inputs, candidate, output_dir, settings, learn_from_subscribers=False)
 
 
 def forecast_all_customers(
@@ -206,7 +217,7 @@ def forecast_all_customers(
     folder = output_folder(spark, output_dir, "forecast_all_customers")
     inputs = Inputs(spark, data_dir, spec, folder / "models")
     if not ModelStore(folder.child("models")).holds(model):
-        candidates = [Candidate(model, family(model))]
+        candidates = [Candidate.of_family(model)]
         Experiment.prepare(inputs, folder).train(candidates, settings)
     return score_stored(inputs, [model]).select(ENTITY, HORIZON, "y_pred")
 
@@ -265,7 +276,7 @@ def fit_with_restart(
     The first sitting ends at epoch ``pause_after``. The second knows only what was saved, as a
     rerun into the same folder would after a crash, and gives the curve of an unbroken fit.
     """
-    candidates = [Candidate(model, family(model))]
+    candidates = [Candidate.of_family(model)]
     folder = output_folder(spark, output_dir, "fit_with_restart")
     experiment = Experiment.prepare(Inputs(spark, data_dir, spec), folder)
     sitting = partial(
@@ -296,7 +307,7 @@ def select_forecaster(
     Test errors are shown beside those of predicting the mean train label; they play no part in
     the choice.
     """
-    candidates = [Candidate(name, family(name)) for name in families]
+    candidates = [Candidate.of_family(name) for name in families]
     folder = output_folder(spark, output_dir, "select_forecaster")
     experiment = Experiment.prepare(Inputs(spark, data_dir, spec), folder)
     models = experiment.train(candidates, settings)
@@ -337,7 +348,7 @@ def fit_category_embeddings(
     The table has one row per feature and category, and one with a null category for missing and
     unseen values. The vectors are those that the network sees, after the length cap and Mish.
     """
-    candidates = [Candidate(model, family(model))]
+    candidates = [Candidate.of_family(model)]
     folder = output_folder(spark, output_dir, "fit_category_embeddings")
     experiment = Experiment.prepare(Inputs(spark, data_dir, spec), folder)
     (trained,) = experiment.train(candidates, settings)

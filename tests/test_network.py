@@ -8,7 +8,8 @@ import pytest
 
 from panelcast.kernels.batches import to_tensor
 from panelcast.kernels.descent import COUNTERS, EpochTask, unflatten
-from panelcast.kernels.network import Architecture, Network, cap_length, mish
+from panelcast.kernels.layers import cap_length, mish
+from panelcast.kernels.network import Architecture, Network
 from panelcast.operators.models import FAMILIES, parameter_shapes
 from panelcast.operators.training import initial_state
 from panelcast.operators.vocabulary import Vocabulary

@@ -167,6 +167,15 @@ def test_neither_test_labels_nor_hidden_values_affect_predictions(spark, planted
     assert_same_rows(after.collect(), before.collect())
 
 
+def test_infinite_inputs_still_give_finite_forecasts(spark, tmp_path):
+    def spoil(at, values):
+        return [math.inf, 1, -math.inf, math.inf] if CUSTOMERS[at] in HELD_OUT else values
+
+    data_dir = planted_tables(spark, tmp_path, spoil)
+    pairs = training.train_and_score_cnn_extended(spark, data_dir, settings=BRIEF, spec=TINY)
+    assert np.isfinite(pairs.toPandas().y_pred).all()
+
+
 def test_a_cohort_is_unaffected_by_customers_outside_it(spark, planted_dir, tmp_path, caplog):
     altered = planted_tables(spark, tmp_path, lambda at, values: values if at % 2 else [at] * 4)
     before, after = (
@@ -278,6 +287,8 @@ def test_a_stopped_workflow_goes_on_and_agrees_with_direct_training(
 def test_bad_choices_are_refused_before_any_data_is_read(spark):
     with pytest.raises(ValueError, match="unknown family"):
         training.select_forecaster(spark, "nowhere", families=["lstm", "transformer"])
+    with pytest.raises(ValueError, match="no multiple of 3"):
+        training.train_and_score_multihead(spark, "nowhere", width=20)
     with pytest.raises(ValueError, match="no folder"):
         forecast_end_to_end(spark, "nowhere", output_dir="/")
     with pytest.raises(ValueError, match="positive"):
