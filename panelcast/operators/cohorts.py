@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import period_date, period_no
-from panelcast.functions.literals import array_sql, constant, constant_sql, quote
+from panelcast.functions.literals import array_sql, constant, constant_sql, position_in, quote
 from panelcast.operators.history import TIME_ORDER
 from panelcast.runtime.bounded import collect_bounded
 from panelcast.spec import (
@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 
 MAX_RULES = 1_000
 ABSENT = "ABSENT"
-_RULE_TYPE = "struct<name: string, initial: array<string>, converted: array<string>>"
 
 
 def valid_transitions(rules: DataFrame) -> list[Transition]:
@@ -45,14 +44,6 @@ def valid_transitions(rules: DataFrame) -> list[Transition]:
     return sorted(transitions, key=lambda transition: transition.name)
 
 
-def _rule_list(transitions: Sequence[Transition]) -> Column:
-    return constant([asdict(transition) for transition in transitions], f"array<{_RULE_TYPE}>")
-
-
-def _state_names() -> str:
-    return array_sql(f"'{state}'" for state in STATES)
-
-
 def transition_members(
     history: DataFrame, transitions: Sequence[Transition], spec: PanelSpec
 ) -> DataFrame:
@@ -64,29 +55,38 @@ def transition_members(
     """
 
     def rows_by_state(step):
-        return array_sql(f"count_if(step = {step} AND state = {n + 1})" for n in range(len(STATES)))
+        return array_sql(f"count_if(step = {step} AND state = {n})" for n in range(len(STATES)))
 
-    def allowed(counts, states):
-        return " + ".join(
-            f"if(array_contains({states}, '{state}'), {counts}[{n}], 0)"
-            for n, state in enumerate(STATES)
-        )
+    def allowed(counts, flags):
+        return " + ".join(f"if({flags}[{n}], {counts}[{n}], 0)" for n in range(len(STATES)))
 
-    later = [f"bool_or(step = {step})" for step in range(3, spec.steps + 1)]
+    rules = [
+        {
+            COHORT: rule.name,
+            "initial": [state in rule.initial for state in STATES],
+            "converted": [state in rule.converted for state in STATES],
+        }
+        for rule in transitions
+    ]
+    rule_type = f"struct<{COHORT}: string, initial: array<boolean>, converted: array<boolean>>"
+    later_dates = [
+        f"bit_count(bit_or(if(step BETWEEN {start} AND {start + 63}, shiftleft(1L, step), 0)))"
+        for start in range(3, spec.steps + 1, 64)
+    ]
     return (
         history.select(
             ENTITY,
             period_no(spec.history).alias("step"),
-            F.expr(f"array_position({_state_names()}, {quote(spec.state)}) AS state"),
+            position_in(STATES, spec.state).alias("state"),
         )
         .groupBy(ENTITY)
         .agg(
             F.expr(f"{rows_by_state(1)} AS on_first"),
             F.expr(f"{rows_by_state(2)} AS on_second"),
             F.expr("count_if(step > 2) AS later_rows"),
-            F.expr(f"{' AND '.join(['true', *later])} AS later_dates"),
+            F.expr(f"{' + '.join(['2', *later_dates])} = {spec.steps} AS all_later_dates"),
         )
-        .select("*", F.inline(_rule_list(transitions)))
+        .select("*", F.inline(constant(rules, f"array<{rule_type}>")))
         .withColumns(
             {
                 "first_rows": F.expr(allowed("on_first", "initial")),
@@ -95,9 +95,7 @@ def transition_members(
         )
         .where(f"first_rows + second_rows + later_rows = {spec.steps}")
         .selectExpr(
-            f"name AS {COHORT}",
-            ENTITY,
-            "first_rows > 0 AND second_rows > 0 AND later_dates AS all_dates",
+            COHORT, ENTITY, "first_rows > 0 AND second_rows > 0 AND all_later_dates AS all_dates"
         )
     )
 
@@ -105,7 +103,8 @@ def transition_members(
 def follows_rule(transitions: Sequence[Transition], spec: PanelSpec) -> Column:
     """Whether a history row, labelled with a cohort, is one that the cohort's rule keeps."""
     rules = {transition.name: asdict(transition) for transition in transitions}
-    rule = constant(rules, f"map<string, {_RULE_TYPE}>")[F.col(COHORT)]
+    rule_type = "struct<initial: array<string>, converted: array<string>>"
+    rule = constant(rules, f"map<string, {rule_type}>")[F.col(COHORT)]
     step, state = period_no(spec.history), F.col(quote(spec.state))
     return (
         F.when(step == 1, F.array_contains(rule["initial"], state))

@@ -17,6 +17,10 @@ from panelcast.spec import COHORT, ENTITY, EVERYONE, SPLIT, SUBSCRIBER, TEST, TR
 # The shares of the shuffled customers at which the train and the validation split end.
 TRAIN_END, VAL_END = 0.7, 0.8
 
+# Every pass halves what is left of the previous order; these leave less than one part in 10**7.
+SWAP_PASSES = 24
+PASSES_PER_METHOD = 8
+
 OTHER_SEGMENT, SUBSCRIBER_SEGMENT = SEGMENTS = ("other", "subscriber")
 
 
@@ -90,28 +94,51 @@ def draw_segment_samples(entities: DataFrame, quotas: Mapping[str, int], seed: i
     return ranked.where(F.col("draw_rank") <= quota).withColumn("segment_size", size)
 
 
+def permute(rows: DataFrame, position: str, size: str, key: str) -> DataFrame:
+    """Move each ``position``, from 0 and below ``size``, by the random permutation of its ``key``.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012). Each pass pairs positions
+    up, and a coin that both of a pair can toss decides whether they swap. No row needs to see any
+    other, so there is no sort.
+    """
+    for number in range(SWAP_PASSES):
+        if number and number % PASSES_PER_METHOD == 0:
+            # This merges no partitions. It only ends the method that Spark is generating, which
+            # would otherwise grow too large for the JVM to compile.
+            rows = rows.coalesce(2**31 - 1)
+        pivot = f"shiftrightunsigned(xxhash64({number}, {key}), 2)"
+        partner = f"({pivot} + {size} - {position}) % {size}"
+        coin = f"xxhash64({number}, {key}, greatest({position}, _partner)) < 0"
+        rows = rows.withColumn("_partner", F.expr(partner))
+        rows = rows.withColumn(position, F.expr(f"if({coin}, _partner, {position})"))
+    return rows.drop("_partner")
+
+
 def minibatches(splits: Splits, batch_size: int, epochs: int, seed: int) -> DataFrame:
-    """A fresh shuffle of the train and validation customers into batches for every epoch.
+    """A fresh shuffle of one cohort's train and validation customers into batches per epoch.
 
     Only the last batch of a split and epoch can be short.
     """
     if batch_size < 1 or epochs < 1:
         raise ValueError("the batch size and the number of epochs must be positive")
+    (sizes,) = splits.sizes.values()
+    is_train = f"{SPLIT} = '{TRAIN}'"
     visits = (
         splits.members.where(F.col(SPLIT) != TEST)
         .repartition(shuffle_partitions(splits.members.sparkSession), ENTITY)
-        .selectExpr(ENTITY, SPLIT, f"explode(sequence(1, {epochs})) AS epoch_no")
+        .selectExpr(
+            ENTITY,
+            SPLIT,
+            f"draw_rank - 1 - if({is_train}, 0, {sizes[TRAIN]}) AS place",
+            f"if({is_train}, {sizes[TRAIN]}L, {sizes[VAL]}L) AS total",
+            f"explode(sequence(1, {epochs})) AS epoch_no",
+        )
+        .withColumn("key", F.expr(f"xxhash64({seed}, {SPLIT}, epoch_no)"))
     )
-    shuffle_no = F.expr(f"2 * (epoch_no - 1) + int({SPLIT} = '{VAL}')")
-    key = draw_key(seed, F.lit("epoch"), "epoch_no", ENTITY)
-    ranked, sizes = rank_by_draw(visits, key, shuffle_no, 2 * epochs)
-    earlier_batches = f"((draw_rank - 1) DIV {batch_size})"
-    return ranked.withColumn(
-        "total", F.get(constant(sizes, "array<bigint>"), shuffle_no)
-    ).selectExpr(
+    return permute(visits, "place", "total", "key").selectExpr(
         ENTITY,
         SPLIT,
         "epoch_no",
-        f"{earlier_batches} + 1 AS batch_no",
-        f"int(least({batch_size}, total - {earlier_batches} * {batch_size})) AS batch_size",
+        f"place DIV {batch_size} + 1 AS batch_no",
+        f"int(least({batch_size}, total - (place - place % {batch_size}))) AS batch_size",
     )

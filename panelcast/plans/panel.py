@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import audits, history
@@ -12,7 +12,6 @@ from panelcast.operators.labels import element_columns
 from panelcast.operators.sequences import raw_sequences
 from panelcast.plans.inputs import Inputs
 from panelcast.runtime.folders import Folder
-from panelcast.runtime.session import run_together
 from panelcast.runtime.workspace import output_folder
 from panelcast.sources.dated import read_dated, write_dated
 from panelcast.sources.facts_csv import read_facts, write_facts
@@ -96,15 +95,13 @@ def fact_csv_round_trip(
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Export each customer's latest segments as CSV, and return them as they read back."""
-    rows = Inputs(spark, data_dir, spec).history
+    latest = history.latest_facts(Inputs(spark, data_dir, spec).history, spec)
     path = output_folder(spark, output_dir, "fact_csv_round_trip") / "facts"
-    _, customers = run_together(
-        spark,
-        lambda: write_facts(history.latest_facts(rows, spec), path, spec),
-        rows.select(ENTITY).distinct().count,
-    )
+    written = Observation()
+    write_facts(latest.observe(written, F.expr("count(*) AS customers")), path, spec)
     facts = read_facts(spark, path, spec)
-    if (lines := facts.count()) != customers:
+    lines, customers = facts.count(), written.get["customers"]
+    if lines != customers:
         raise ValueError(f"{path} reads back as {lines} rows for {customers} customers")
     return facts
 

@@ -68,13 +68,15 @@ def evaluation_report(
     data_dir: str,
     output_dir: str | None = None,
     source: str = "dc",
+    by_state: bool = False,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Report errors overall, by state and by the signup source of product line cc or dc.
 
-    The horizon totals, the metrics and the wide table of predictions and labels are saved.
+    ``by_state`` divides the sources by state as well. The horizon totals, the metrics and the wide
+    table of predictions and labels are saved.
     """
-    levels = reports.source_levels(source, spec)
+    levels = reports.source_levels(source, spec, by_state)
     segments = reports.level_inputs(levels)
     folder = output_folder(spark, output_dir, "evaluation_report")
     scored = checkpoint(Inputs(spark, data_dir, spec).scored(segments))

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from panelcast.operators.datasets import Cohorts, Everyone
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.labels import label_vectors
 from panelcast.operators.ranking import running_totals
-from panelcast.operators.sampling import assign_splits, segment_quotas, split_sizes
+from panelcast.operators.sampling import assign_splits, permute, segment_quotas, split_sizes
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary, rank_categories
@@ -62,6 +63,14 @@ def test_a_capped_split_takes_the_first_customers_in_draw_order(spark, partition
     assert [row.split for row in members] == ["train"] * 62 + ["val"] * 10 + ["test"] * 18
 
 
+def test_all_orders_are_equally_likely(spark):
+    rows = spark.range(4 * 4800).selectExpr("id DIV 4 AS key", "id % 4 AS place")
+    places = permute(rows, "place", "4", "key").toPandas().place.to_numpy()
+    orders = Counter(map(tuple, places.reshape(-1, 4)))
+    assert set(orders) == set(permutations(range(4)))
+    assert all(abs(count - 200) < 4 * 200**0.5 for count in orders.values())
+
+
 @pytest.mark.parametrize("single_window_rows", [0, 10_000])
 def test_running_totals(spark, single_window_rows):
     rng = random.Random(2)

@@ -148,6 +148,12 @@ def test_the_evaluation_report_saves_its_parts(spark, small_dir, folder):
         reports.evaluation_report(spark, small_dir, source="web")
 
 
+def test_sources_can_be_divided_by_state(spark, small_dir):
+    report = reports.evaluation_report(spark, small_dir, source="cc", by_state=True)
+    expected = reports.funnel_report(spark, small_dir).where("report_level != 'state_dc'")
+    assert_same_rows(report.collect(), expected.collect())
+
+
 def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="at most 3"):
