@@ -19,32 +19,40 @@ COUNTERS += ("val_rows", "val_error", "val_batches", "val_loss")
 
 
 @dataclass(frozen=True)
-class EpochTask:
-    """One model's work in one epoch. ``state`` stacks its flat weights and both moments."""
+class Descent:
+    """How one model is trained. Its *state* stacks its flat weights and AdamW's two moments."""
 
     cohort: str
     architecture: Architecture
     shapes: dict[str, tuple[int, ...]]
-    state: np.ndarray
-    updates: float
-    seed: tuple[int, int]
+    seed: int
     batch_size: int
     learning_rate: float
     weight_decay: float
     epsilon: float
-    train: bool
-    validate: bool
 
-    def run(self, shard: int, train: np.ndarray, val: np.ndarray) -> np.ndarray:
-        """The shard's counters, then its new state times its number of training rows."""
-        state = self.state.astype(np.float32)
+    def visit(
+        self,
+        shard: int,
+        train: np.ndarray,
+        val: np.ndarray,
+        state: np.ndarray,
+        updates: float,
+        validate: bool,
+        epoch_no: int | None,
+    ) -> np.ndarray:
+        """Validate ``state`` if asked to, then train epoch ``epoch_no`` from it if there is one.
+
+        Returns the shard's counters, then its new state times its number of training rows.
+        """
+        state = state.astype(np.float32)
         network = Network(self.architecture, unflatten(state[0], self.shapes))
         counters = dict.fromkeys(COUNTERS, 0.0)
-        if self.validate and len(val):
+        if validate and len(val):
             counters |= self._validate(network, val)
-        if self.train and len(train):
-            network.noise = np.random.default_rng([*self.seed, shard])
-            counters |= self._descend(network, state, train)
+        if epoch_no and len(train):
+            network.noise = np.random.default_rng([self.seed, epoch_no, shard])
+            counters |= self._descend(network, state, updates, train)
         return np.append(list(counters.values()), state.astype(np.float64) * counters["rows"])
 
     def _validate(self, network, records):
@@ -59,9 +67,9 @@ class EpochTask:
             "val_loss": sum(batch.mean() for batch in batches),
         }
 
-    def _descend(self, network, state, records):
+    def _descend(self, network, state, updates, records):
         weights, mean, variance = state
-        updates, losses = self.updates, []
+        losses = []
         for rows in _batches(network.noise.permutation(len(records)), self.batch_size):
             outputs, back = network.run(records["codes"][rows], records["numerics"][rows])
             error = outputs - records["labels"][rows]

@@ -2,76 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import constant, position_in
 from panelcast.kernels.batches import to_tensor, without_infinity
-from panelcast.kernels.descent import EpochTask
+from panelcast.kernels.descent import Descent
 from panelcast.runtime.workspace import cached
 from panelcast.spec import COHORT, ENTITY, SPLIT, TEST, TRAIN, PanelSpec
 
 _CODEC = "lz4"
 _SHARD = f"{COHORT} string, shard long, rows long, train_rows long, records binary"
-_RESULT = StructType().add("task", "long").add("shard", "long").add("sums", "binary")
+_RESULT = StructType().add("model", "string").add("shard", "long").add("sums", "binary")
 
 
-@dataclass(frozen=True)
 class Shards:
-    """One row and partition per cohort and shard, with its train and validation records."""
+    """One row and partition per cohort and shard, and the models that are trained on them."""
 
-    rows: DataFrame
-    record: np.dtype
-    most_per_cohort: int
+    def __init__(
+        self, rows: DataFrame, record: np.dtype, most: int, descents: Mapping[str, Descent]
+    ):
+        self.rows = rows
+        self.record = record
+        self.most_per_cohort = most
+        # The kernels travel with the descents; pickling them once saves doing so in every epoch.
+        self.descents = cloudpickle.dumps(descents)
 
-    def run(self, tasks: Sequence[EpochTask], fan_in: int) -> list[np.ndarray]:
-        """Run each task on its cohort's shards, and add its results up in a tree.
+    def visit(self, arguments: Mapping[str, dict], fan_in: int) -> dict[str, np.ndarray]:
+        """Call each named model's ``Descent.visit`` on its cohort's shards and add the results up.
 
-        No more than ``fan_in`` results per task meet in one group or are collected.
+        They are added in a tree, so no more than ``fan_in`` per model meet in one place.
         """
-        record = self.record
+        record, pickled = self.record, self.descents
 
-        def result(task_no, shard, sums):
-            return pa.record_batch({"task": [task_no], "shard": [shard], "sums": [sums.tobytes()]})
+        def result(name, shard, sums):
+            return pa.record_batch({"model": [name], "shard": [shard], "sums": [sums.tobytes()]})
 
-        def visit(batches):
+        def visit_shards(batches):
+            descents = pickle.loads(pickled)
             for row in (row for batch in batches for row in batch.to_pylist()):
-                own = {n: task for n, task in enumerate(tasks) if task.cohort == row[COHORT]}
-                if own:
+                if names := [name for name in arguments if descents[name].cohort == row[COHORT]]:
                     content = pa.decompress(row["records"], row["rows"] * record.itemsize, _CODEC)
                     train, val = np.split(np.frombuffer(content, record), [row["train_rows"]])
-                    for task_no, task in own.items():
-                        yield result(task_no, row["shard"], task.run(row["shard"], train, val))
+                    for name in names:
+                        sums = descents[name].visit(row["shard"], train, val, **arguments[name])
+                        yield result(name, row["shard"], sums)
 
         def add_up(rows):
             in_order = sorted(rows, key=lambda row: row["shard"])
             return sum(np.frombuffer(row["sums"]) for row in in_order)
 
         def add_group(key, table):
-            task_no, group = (part.as_py() for part in key)
-            return pa.Table.from_batches([result(task_no, group, add_up(table.to_pylist()))])
+            name, group = (part.as_py() for part in key)
+            return pa.Table.from_batches([result(name, group, add_up(table.to_pylist()))])
 
-        results, remaining = self.rows.mapInArrow(visit, _RESULT), self.most_per_cohort
+        results, remaining = self.rows.mapInArrow(visit_shards, _RESULT), self.most_per_cohort
         while remaining > fan_in:
             grouped = results.withColumn("group", F.expr(f"shard DIV {fan_in}"))
-            results = grouped.groupBy("task", "group").applyInArrow(add_group, _RESULT)
+            results = grouped.groupBy("model", "group").applyInArrow(add_group, _RESULT)
             remaining = -(-remaining // fan_in)
         collected = results.collect()
-        return [add_up(row for row in collected if row.task == n) for n in range(len(tasks))]
+        return {name: add_up(row for row in collected if row.model == name) for name in arguments}
 
 
 @contextmanager
 def cached_shards(
-    sequences: DataFrame, counts: Mapping[str, int], with_value: bool, spec: PanelSpec
+    sequences: DataFrame,
+    counts: Mapping[str, int],
+    descents: Mapping[str, Descent],
+    spec: PanelSpec,
 ) -> Iterator[Shards]:
     """Hash each cohort's train and validation sequences into ``counts[cohort]`` shards.
 
@@ -79,6 +88,7 @@ def cached_shards(
     memory that way, and every epoch hands them to Python in one piece. A lost shard is rebuilt
     from its lineage, in the same order.
     """
+    with_value = any(descent.architecture.uses_value for descent in descents.values())
     numerics = len(spec.numerics if with_value else spec.behaviour)
     record = np.dtype(
         [
@@ -116,4 +126,4 @@ def cached_shards(
         .mapInArrow(pack, _SHARD)
     )
     with cached(rows):
-        yield Shards(rows, record, max(counts.values()))
+        yield Shards(rows, record, max(counts.values()), descents)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_sql
-from panelcast.kernels.descent import COUNTERS, EpochTask, unflatten
+from panelcast.kernels.descent import COUNTERS, Descent, unflatten
 from panelcast.kernels.network import Architecture, Network
 from panelcast.operators.models import Epoch, Forecaster, Shapes, family, parameter_shapes
 from panelcast.operators.shards import cached_shards
@@ -115,11 +115,10 @@ class TrainingSet:
 class _Run:
     """The progress of one candidate. ``train_loss`` is set while its weights await validation."""
 
-    candidate: Candidate
-    settings: TrainingSettings
+    name: str
+    descent: Descent
+    patience: int
     last_epoch: int
-    seed: int
-    shapes: Shapes
     state: np.ndarray
     updates: float = 0.0
     epochs: list[Epoch] = field(default_factory=list)
@@ -128,25 +127,17 @@ class _Run:
     @property
     def is_over(self) -> bool:
         rises = self.epochs[-1].rises if self.epochs else 0
-        return len(self.epochs) >= self.last_epoch or rises >= self.settings.patience
+        return len(self.epochs) >= self.last_epoch or rises >= self.patience
 
-    def next_task(self) -> EpochTask:
+    def next_visit(self) -> dict:
         validate = self.train_loss is not None
         epoch_no = len(self.epochs) + validate + 1
-        return EpochTask(
-            self.candidate.cohort,
-            self.candidate.architecture,
-            self.shapes,
-            self.state,
-            self.updates,
-            (self.seed, epoch_no),
-            self.settings.batch_size,
-            self.settings.learning_rate,
-            self.settings.weight_decay,
-            self.settings.epsilon,
-            train=epoch_no <= self.last_epoch,
-            validate=validate,
-        )
+        return {
+            "state": self.state,
+            "updates": self.updates,
+            "validate": validate,
+            "epoch_no": epoch_no if epoch_no <= self.last_epoch else None,
+        }
 
     def advance(self, sums: np.ndarray, journal: _Journal | None) -> None:
         """Take in a pass: close the epoch that it validated, and adopt the one that it trained."""
@@ -158,7 +149,7 @@ class _Run:
         if not self.is_over:
             average = sums[len(COUNTERS) :] / counters["rows"]
             if not np.isfinite(average).all():
-                raise FloatingPointError(f"{self.candidate.name} diverged; lower the learning rate")
+                raise FloatingPointError(f"{self.name} diverged; lower the learning rate")
             self.state = average.reshape(self.state.shape).astype(np.float32)
             self.updates = counters["updates"] / counters["rows"]
             self.train_loss = counters["loss"] / counters["batches"]
@@ -172,12 +163,12 @@ class _Run:
                 rises = self.epochs[-1].rises + 1
         self.epochs.append(Epoch(len(self.epochs) + 1, self.train_loss, val_loss, val_mse, rises))
         self.train_loss = None
-        log.info("%s: %s", self.candidate.name, self.epochs[-1])
+        log.info("%s: %s", self.name, self.epochs[-1])
 
     def forecaster(self) -> Forecaster:
-        params = unflatten(self.state[0].astype(np.float64), self.shapes)
-        network = Network(self.candidate.architecture, params)
-        return Forecaster(self.candidate.name, network, self.candidate.cohort, tuple(self.epochs))
+        params = unflatten(self.state[0].astype(np.float64), self.descent.shapes)
+        network = Network(self.descent.architecture, params)
+        return Forecaster(self.name, network, self.descent.cohort, tuple(self.epochs))
 
 
 @dataclass(frozen=True)
@@ -186,14 +177,15 @@ class _Journal:
 
     folder: Folder
     data: TrainingSet
+    settings: TrainingSettings
 
     def _setup(self, run: _Run) -> str:
-        cohort = run.candidate.cohort
+        cohort = run.descent.cohort
         data = self.data.size(TRAIN, cohort), self.data.mean_labels[cohort]
-        return f"{run.candidate} {run.settings} {run.seed} {run.shapes} {data}"
+        return f"{run.descent} {self.settings} {data}"
 
     def save(self, run: _Run) -> None:
-        stem = f"{url_quote(run.candidate.name, safe='')}/epoch-{len(run.epochs):05d}"
+        stem = f"{url_quote(run.name, safe='')}/epoch-{len(run.epochs):05d}"
         content = io.BytesIO()
         np.save(content, run.state)
         self.folder.write_bytes(f"{stem}.npy", content.getvalue())
@@ -201,7 +193,7 @@ class _Journal:
         self.folder.write_marker(f"{stem}.json", marker | {"state": f"{stem}.npy"})
 
     def resume(self, run: _Run) -> None:
-        name = url_quote(run.candidate.name, safe="")
+        name = url_quote(run.name, safe="")
         marker = self.folder.last_marker(name)
         if not marker:
             return
@@ -209,7 +201,7 @@ class _Journal:
             raise ValueError(f"{self.folder / name} holds a fit of other settings or data")
         run.updates, run.epochs = marker["updates"], [Epoch(*epoch) for epoch in marker["epochs"]]
         run.state = np.load(io.BytesIO(self.folder.read_bytes(marker["state"])))
-        log.info("%s resumes after epoch %d", run.candidate.name, len(run.epochs))
+        log.info("%s resumes after epoch %d", run.name, len(run.epochs))
 
 
 def initial_state(shapes: Shapes, mean_labels: Sequence[float], seed: int) -> np.ndarray:
@@ -242,24 +234,34 @@ def fit_forecasters(
     """
     if len({candidate.name for candidate in candidates}) != len(candidates):
         raise ValueError("every candidate needs a name of its own")
-    journal = progress and _Journal(progress, data)
+    journal = progress and _Journal(progress, data, settings)
     last_epoch = min(settings.max_epochs, pause_after or settings.max_epochs)
     runs = []
     for candidate in candidates:
         if not data.size(TRAIN, candidate.cohort):
             raise ValueError(f"there are no training sequences for {candidate.name}")
         shapes = parameter_shapes(candidate.architecture, vocabulary, spec, candidate.cohort)
+        descent = Descent(
+            candidate.cohort,
+            candidate.architecture,
+            shapes,
+            spec.seed,
+            settings.batch_size,
+            settings.learning_rate,
+            settings.weight_decay,
+            settings.epsilon,
+        )
         state = initial_state(shapes, data.mean_labels[candidate.cohort], spec.seed)
-        runs.append(_Run(candidate, settings, last_epoch, spec.seed, shapes, state))
+        runs.append(_Run(candidate.name, descent, settings.patience, last_epoch, state))
         if journal:
             journal.resume(runs[-1])
 
     if not all(run.is_over for run in runs):
         counts = {c.cohort: settings.shard_count(data.size(TRAIN, c.cohort)) for c in candidates}
-        with_value = any(candidate.architecture.uses_value for candidate in candidates)
-        with cached_shards(data.sequences, counts, with_value, spec) as shards:
+        descents = {run.name: run.descent for run in runs}
+        with cached_shards(data.sequences, counts, descents, spec) as shards:
             while active := [run for run in runs if not run.is_over]:
-                results = shards.run([run.next_task() for run in active], settings.fan_in)
-                for run, sums in zip(active, results):
-                    run.advance(sums, journal)
+                sums = shards.visit({run.name: run.next_visit() for run in active}, settings.fan_in)
+                for run in active:
+                    run.advance(sums[run.name], journal)
     return [run.forecaster() for run in runs]
