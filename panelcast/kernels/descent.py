@@ -28,6 +28,7 @@ class Descent:
     seed: int
     batch_size: int
     learning_rate: float
+    rate_decay: float
     weight_decay: float
     epsilon: float
 
@@ -52,7 +53,8 @@ class Descent:
             counters |= self._validate(network, val)
         if epoch_no and len(train):
             network.noise = np.random.default_rng([self.seed, epoch_no, shard])
-            counters |= self._descend(network, state, updates, train)
+            rate = self.learning_rate * self.rate_decay ** (epoch_no - 1)
+            counters |= self._descend(network, state, updates, rate, train)
         return np.append(list(counters.values()), state.astype(np.float64) * counters["rows"])
 
     def _validate(self, network, records):
@@ -67,7 +69,7 @@ class Descent:
             "val_loss": sum(batch.mean() for batch in batches),
         }
 
-    def _descend(self, network, state, updates, records):
+    def _descend(self, network, state, updates, rate, records):
         weights, mean, variance = state
         losses = []
         for rows in _batches(network.noise.permutation(len(records)), self.batch_size):
@@ -81,8 +83,8 @@ class Descent:
             mean += (1 - BETA_1) * (gradient - mean)
             variance += (1 - BETA_2) * (gradient * gradient - variance)
             spread = np.sqrt(variance / (1 - BETA_2**updates)) + self.epsilon
-            weights *= 1 - self.learning_rate * self.weight_decay
-            weights -= self.learning_rate / (1 - BETA_1**updates) * mean / spread
+            weights *= 1 - rate * self.weight_decay
+            weights -= rate / (1 - BETA_1**updates) * mean / spread
         size, batches = len(records), len(losses)
         return {"rows": size, "updates": updates * size, "batches": batches, "loss": sum(losses)}
 

@@ -39,6 +39,9 @@ log = logging.getLogger(__name__)
 class TrainingSettings:
     """How to train.
 
+    The learning rate is multiplied by ``rate_decay`` after every epoch. The last epoch's weights
+    are the ones that are kept, so they should not be the outcome of a few large, noisy steps.
+
     AdamW's ``epsilon`` is far above the usual 1e-8. Most features and categories are rare, and
     without that damping their few gradients get full-size steps and are learned by heart.
 
@@ -51,8 +54,9 @@ class TrainingSettings:
     patience: int = 3
     batch_size: int = 128
     learning_rate: float = 0.02
+    rate_decay: float = 0.95
     weight_decay: float = 1e-5
-    epsilon: float = 1e-4
+    epsilon: float = 3e-5
     min_shards: int = 8
     min_shard_rows: int = 256
     max_shard_rows: int = 16_384
@@ -248,6 +252,7 @@ def fit_forecasters(
             spec.seed,
             settings.batch_size,
             settings.learning_rate,
+            settings.rate_decay,
             settings.weight_decay,
             settings.epsilon,
         )

@@ -80,7 +80,7 @@ def test_the_first_adamw_step_decays_and_moves_by_the_learning_rate():
     for key, x in columns.items():
         records[key] = x
     optimiser = {"batch_size": 64, "learning_rate": 0.1, "weight_decay": 0.5, "epsilon": 1e-8}
-    descent = Descent(EVERYONE, architecture, shapes, seed=1, **optimiser)
+    descent = Descent(EVERYONE, architecture, shapes, seed=1, rate_decay=0.5, **optimiser)
     sums = descent.visit(0, records, records[:0], state, updates=0, validate=False, epoch_no=1)
     stepped = sums[len(COUNTERS) :].reshape(3, -1)[0] / len(records)
     assert unflatten(stepped, shapes)["head_b"] == pytest.approx(0.5 * (1 - 0.1 * 0.5) - 0.1)
