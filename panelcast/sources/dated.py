@@ -38,7 +38,8 @@ def balanced_by(rows: DataFrame, column: str) -> DataFrame:
 def write_dated(rows: DataFrame, folder: Folder) -> None:
     """Write every row that has a time to the folder of its date."""
     dated = rows.where(F.isnotnull(TIME)).withColumn(DATE, F.to_date(TIME))
-    balanced_by(dated, DATE).write.partitionBy(DATE).parquet(folder.path, mode="overwrite")
+    writer = balanced_by(dated, DATE).write.partitionBy(DATE)
+    writer.option("partitionOverwriteMode", "static").parquet(folder.path, mode="overwrite")
 
 
 def is_dated(folder: Folder) -> bool:

@@ -33,7 +33,8 @@ class SequenceStore:
     def save(self, sequences: DataFrame) -> None:
         """Replace the store's content; a sequence of the wrong length fails the write."""
         checked = require_full_length(sequences, self.spec).select(*map(quote, self.schema.names))
-        checked.write.partitionBy(SPLIT).parquet(self.folder / "sequences", mode="overwrite")
+        writer = checked.write.partitionBy(SPLIT).option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder / "sequences", mode="overwrite")
         write_facts(self.read(), self.folder / "facts", self.spec, by=(SPLIT,))
 
     def read(self) -> DataFrame:
