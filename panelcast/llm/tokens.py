@@ -16,13 +16,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from panelcast.llm.arrays import binary_column, bounds_of, column_bytes, list_column
+from panelcast.llm.shipping import broadcast_with_code
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_BYTES = 48 << 20
-FRAGMENTS_PER_CALL = 2_048
+FRAGMENTS_PER_CALL = 64
 
 BLANKS, STOPS = b" \n", b".,"
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
@@ -37,6 +38,10 @@ def _can_be_cut(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and definition["model"].get("type", "BPE") == "BPE"
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
+        and definition["model"]["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
         and not any(
             token["lstrip"]
             or token["rstrip"]
@@ -53,7 +58,8 @@ def _is_one_of(data: np.ndarray, choices: bytes) -> np.ndarray:
 
 def _cut_points(data: np.ndarray) -> np.ndarray:
     """Where a blank follows what is surely no white space, or a stop follows an ASCII letter."""
-    before, folded = np.roll(data, 1), np.roll(data, 1) | 32
+    before = np.roll(data, 1)
+    folded = before | 32
     maybe_space = (before > 127) & _is_one_of(np.roll(data, 2), WIDE_SPACE_MARKS)
     after_word = _is_one_of(data, BLANKS) & (before > 32) & ~maybe_space
     return after_word | _is_one_of(data, STOPS) & (folded >= ord("a")) & (folded <= ord("z"))
@@ -65,7 +71,7 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._cuts = _can_be_cut(json.loads(definition))
-        self._tokenizer = None
+        self._tokenizer = self._token_bytes = None
         self._fragments = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -89,23 +95,41 @@ class Encoder:
         rows[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
         unseen = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._ids) + np.arange(len(unseen))
-        ids = pa.concat_arrays([self._ids, *self._tokenize(unseen.cast(pa.string()))])
+        ids = pa.concat_arrays([self._ids, self._tokenize(unseen)])
         if ids.nbytes + self._fragments.nbytes + unseen.nbytes <= REMEMBERED_BYTES:
             self._fragments, self._ids = pa.concat_arrays([self._fragments, unseen]), ids
         return ids.take(rows)
 
-    def _tokenize(self, fragments: pa.Array):
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """Neighbours that meet at a cut point share a call, and the tokens' sizes part them."""
+        if not self._cuts:
+            return list_column(*self._call(fragments))
+        data, bounds = column_bytes(fragments)
+        apart = ~_cut_points(data)[bounds[:-1]]
+        apart[::FRAGMENTS_PER_CALL] = True
+        ids, _ = self._call(binary_column(data, bounds[np.append(apart, True)]))
+        return list_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _call(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._tokenizer is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        for start in range(0, len(fragments), FRAGMENTS_PER_CALL):
-            some = fragments.slice(start, FRAGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
-            encoded = self._tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-            yield list_column(np.fromiter(chain.from_iterable(ids), np.int32, bounds[-1]), bounds)
+            self._load()
+        ids = [
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in texts.cast(pa.string()).to_pylist()
+        ]
+        bounds = bounds_of([len(some) for some in ids])
+        return np.fromiter(chain.from_iterable(ids), np.int32, bounds[-1]), bounds
+
+    def _load(self) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(token.content.encode())
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
@@ -114,4 +138,4 @@ def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) ->
     A Python worker keeps a broadcast value between tasks, and with it the remembered fragments.
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8")))
+    return broadcast_with_code(spark, Encoder(Path(path).read_text(encoding="utf-8")))
