@@ -7,35 +7,53 @@ from pyspark.sql import functions as F
 
 from panelcast.spec import TRAIN, VAL
 
+# A double is written with this many digits after the first, and a mean is taken with a few more.
+DIGITS, GUARD_DIGITS = 16, 6
 
-def _mean_loss(phase: str) -> str:
-    """SQL for the plain mean of a phase's losses: null if there is none or one is NaN.
+
+def _phase_means(lines: DataFrame) -> DataFrame:
+    """The ``mean`` loss of each phase, null if there is none or one is NaN, and its ``batches``.
 
     Early stopping compares means for a strict rise, and a sum of doubles depends on the order in
-    which rows arrive. Losses of ordinary size are therefore averaged as decimals, which is exact.
+    which rows arrive. Each loss is therefore split into its decimal digits and its exponent, and
+    the digits are added as integers, which gives the same result in any order and at any magnitude.
     """
-    own = f"FILTER (WHERE phase = '{phase}')"
-    return f"""CASE
-        WHEN bool_or(isnan(loss)) {own} THEN NULL
-        WHEN bool_and(loss = 0 OR abs(loss) BETWEEN 1e-8 AND 1e4) {own}
-            THEN double(sum(exact_loss) {own} / count(loss) {own})
-        ELSE avg(loss) {own} END"""
-
-
-def loss_curves(batches: DataFrame) -> DataFrame:
-    """One row per run and epoch with both mean losses; a line logged twice counts once."""
+    keys, whole = ["run_id", "epoch_no", "phase"], "decimal(37, 0)"
+    finite = "abs(loss) < double('inf')"
+    written = f"if({finite} AND loss != 0, split(format_string('%.{DIGITS}e', loss), 'e'), NULL)"
+    shift = f"greatest(part.exponent - top + {GUARD_DIGITS}, -38)"
+    add = f"cast(total + cast(concat(part.digits, 'E', {shift}) AS {whole}) AS {whole})"
+    total = f"aggregate(parts, cast(0 AS {whole}), (total, part) -> {add})"
+    digits = f"cast(try_divide({total}, losses) AS {whole})"
+    mean = f"double(concat({digits}, 'E', top - {DIGITS + GUARD_DIGITS}))"
     return (
-        batches.select("run_id", "epoch_no", "phase", "batch_no", "loss")
-        .distinct()
-        .withColumn("exact_loss", F.expr("try_cast(loss AS decimal(29, 24))"))
-        .groupBy("run_id", "epoch_no")
+        lines.withColumn("written", F.expr(written))
+        .groupBy(*keys, F.expr("int(written[1]) AS exponent"))
         .agg(
-            *(F.expr(f"{_mean_loss(phase)} AS {phase}_loss") for phase in (TRAIN, VAL)),
-            *(F.expr(f"count_if(phase = '{phase}') AS {phase}_batches") for phase in (TRAIN, VAL)),
+            F.expr("sum(cast(replace(written[0], '.') AS decimal(20, 0))) AS digits"),
+            F.expr(f"sum(loss) FILTER (WHERE NOT {finite}) AS not_finite"),
+            F.expr("count(loss) AS losses"),
+            F.expr("count(*) AS batches"),
         )
+        .groupBy(*keys)
+        .agg(
+            F.expr("collect_list(struct(exponent, digits)) FILTER (WHERE digits != 0) AS parts"),
+            F.expr("coalesce(max(exponent), 0) AS top"),
+            *(F.sum(name).alias(name) for name in ("not_finite", "losses", "batches")),
+        )
+        .selectExpr(*keys, f"nanvl(coalesce(not_finite, {mean}), NULL) AS mean", "batches")
     )
 
 
+def loss_curves(batches: DataFrame) -> DataFrame:
+    """One row per run and epoch with both mean losses; a line logged twice counts once."""
+    lines = batches.select("run_id", "epoch_no", "phase", "batch_no", "loss").distinct()
+    phases = {name: f"phase = '{name}'" for name in (TRAIN, VAL)}
+    means = (f"max(mean) FILTER (WHERE {own}) AS {name}_loss" for name, own in phases.items())
+    counts = (f"sum(if({own}, batches, 0)) AS {name}_batches" for name, own in phases.items())
+    return _phase_means(lines).groupBy("run_id", "epoch_no").agg(*map(F.expr, [*means, *counts]))
+
+
 def stopping_points(curves: DataFrame, patience: int) -> DataFrame:
     """Where each run ends if it stops after ``patience`` successive rises of validation loss.
 

@@ -19,7 +19,6 @@ TRAIN_END, VAL_END = 0.7, 0.8
 
 # Every pass halves what is left of the previous order; these leave less than one part in 10**7.
 SWAP_PASSES = 24
-PASSES_PER_METHOD = 8
 
 OTHER_SEGMENT, SUBSCRIBER_SEGMENT = SEGMENTS = ("other", "subscriber")
 
@@ -101,17 +100,11 @@ def permute(rows: DataFrame, position: str, size: str, key: str) -> DataFrame:
     up, and a coin that both of a pair can toss decides whether they swap. No row needs to see any
     other, so there is no sort.
     """
-    for number in range(SWAP_PASSES):
-        if number and number % PASSES_PER_METHOD == 0:
-            # This merges no partitions. It only ends the method that Spark is generating, which
-            # would otherwise grow too large for the JVM to compile.
-            rows = rows.coalesce(2**31 - 1)
-        pivot = f"shiftrightunsigned(xxhash64({number}, {key}), 2)"
-        partner = f"({pivot} + {size} - {position}) % {size}"
-        coin = f"xxhash64({number}, {key}, greatest({position}, _partner)) < 0"
-        rows = rows.withColumn("_partner", F.expr(partner))
-        rows = rows.withColumn(position, F.expr(f"if({coin}, _partner, {position})"))
-    return rows.drop("_partner")
+    partner = f"(shiftrightunsigned(xxhash64(_pass, {key}), 2) + {size} - _at) % {size}"
+    coin = f"xxhash64(_pass, {key}, greatest(_at, {partner})) < 0"
+    swap = f"(_at, _pass) -> if({coin}, {partner}, _at)"
+    moved = f"aggregate(sequence(0, {SWAP_PASSES - 1}), bigint({position}), {swap})"
+    return rows.withColumn(position, F.expr(moved))
 
 
 def minibatches(splits: Splits, batch_size: int, epochs: int, seed: int) -> DataFrame:
