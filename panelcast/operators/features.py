@@ -20,9 +20,10 @@ class FeatureFit:
     vocabulary: Vocabulary
     ranges: Ranges
 
-    def transform(self, rows: DataFrame, spec: PanelSpec) -> DataFrame:
-        """Encode, scale and fill in one go."""
-        scaled = self.ranges.scale(self.vocabulary.encode(rows), spec.numerics, fill=True)
+    def transform(self, rows: DataFrame, spec: PanelSpec, by_entity: bool = False) -> DataFrame:
+        """Encode, scale and fill in one go; ``by_entity`` first partitions the rows by customer."""
+        encoded = self.vocabulary.encode(rows, by_entity)
+        scaled = self.ranges.scale(encoded, spec.numerics, fill=True)
         return fill_categories(scaled, spec.categories)
 
     def prepare(self, rows: DataFrame, spec: PanelSpec) -> DataFrame:

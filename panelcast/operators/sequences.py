@@ -64,7 +64,7 @@ def model_step(spec: PanelSpec, precision: str) -> str:
 def gather_steps(
     rows: DataFrame,
     step: str,
-    max_steps: int,
+    max_steps: int | None,
     keys: Sequence[str] = (ENTITY,),
     carried: Sequence[str] = (),
 ) -> DataFrame:
@@ -76,7 +76,7 @@ def gather_steps(
     """
     earlier = "get(steps, i - 1)"
     is_copy = f"step.{TIME} <=> {earlier}.{TIME} AND step.{LOADED} <=> {earlier}.{LOADED}"
-    return (
+    gathered = (
         rows.selectExpr(*keys, *carried, f"{step} AS step")
         .groupBy(*keys)
         .agg(
@@ -85,8 +85,8 @@ def gather_steps(
         )
         .withColumn("steps", F.expr(f"filter(steps, (step, i) -> NOT ({is_copy}))"))
         .withColumn("step_count", F.size("steps"))
-        .where(f"step_count <= {max_steps}")
     )
+    return gathered if max_steps is None else gathered.where(f"step_count <= {max_steps}")
 
 
 def gather_latest(rows: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -181,7 +181,7 @@ def gather_history(
     rows = crowd.thin(history, spec.steps)
     if only is not None:
         rows = rows.join(only.select(ENTITY), ENTITY, "left_semi")
-    transformed = fit.transform(rows.repartition(ENTITY), spec)
+    transformed = fit.transform(rows, spec, by_entity=True)
     return gather_steps(transformed, model_step(spec, precision), spec.steps)
 
 
@@ -203,6 +203,19 @@ def scoring_inputs(
     return pad_steps(gathered, fit.vocabulary, spec)
 
 
+def inputs_for_all(history: DataFrame, crowd: Crowd, fit: FeatureFit, spec: PanelSpec) -> DataFrame:
+    """``scoring_inputs`` for every customer: too long a history keeps the last row of each date."""
+    rows = fit.transform(crowd.thin_dates(history, spec.steps + 1), spec, by_entity=True)
+    closes_day = f"NOT to_date(step.{TIME}) <=> to_date(get(steps, i + 1).{TIME})"
+    daily = f"filter(steps, (step, i) -> {closes_day})"
+    gathered = (
+        gather_steps(rows, model_step(spec, "double"), max_steps=None)
+        .withColumn("steps", F.expr(f"if(step_count > {spec.steps}, {daily}, steps)"))
+        .withColumn("step_count", F.size("steps"))
+    )
+    return pad_steps(gathered, fit.vocabulary, spec)
+
+
 def labelled_sequences(
     gathered: DataFrame, fit: FeatureFit, spec: PanelSpec, aligned: bool = False
 ) -> DataFrame:

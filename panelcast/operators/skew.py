@@ -93,18 +93,41 @@ class Crowd:
         ``per_entity``. A shuffle join does that anyway, so there it costs nothing.
         """
         keys = [ENTITY]
-        if self.ids:
+        if self.ids or not self.complete:
             keys.append("_salt")
-            most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-            counts = {one.entity: min(most, -(-one.rows // ROWS_PER_SALT)) for one in self.ids}
-            own_count = F.try_element_at(constant(counts, "map<string, int>"), ENTITY)
-            salts = F.when(F.col(ENTITY).isin(list(counts)), own_count).otherwise(1)
-            rows = rows.withColumn("_salt", spread(TIME, LOADED) % salts)
-            per_entity = per_entity.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            rows, per_entity = self._salted(rows, per_entity)
         if clustered:
             rows = rows.repartition(*keys)
         return rows.join(per_entity, keys).drop("_salt")
 
+    def _salted(self, rows: DataFrame, per_entity: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """If the list is not complete, other ids are salted too, with the salts their rows have."""
+        most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        counts = {one.entity: min(most, -(-one.rows // ROWS_PER_SALT)) for one in self.ids}
+        listed = F.col(ENTITY).isin(list(counts))
+        own_count = F.try_element_at(constant(counts, "map<string, int>"), ENTITY)
+        salts = F.when(listed, own_count).otherwise(1)
+        salt = spread(TIME, LOADED) % salts
+        copies = per_entity.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        if not self.complete:
+            by_time = F.pmod(F.hash(TIME, LOADED), F.lit(most))
+            others = rows.where(~listed).select(ENTITY, by_time.alias("_salt")).distinct()
+            copies = copies.where(listed).unionByName(others.join(per_entity, ENTITY))
+            salt = F.when(listed, salt).otherwise(by_time)
+        return rows.withColumn("_salt", salt), copies
+
+    def thin_dates(self, rows: DataFrame, per_date: int) -> DataFrame:
+        """Make rows safe to group by customer, keeping at least each date's last ``per_date``."""
+
+        def shortened(frame):
+            day, latest = [ENTITY, F.to_date(TIME)], [F.desc(TIME), F.desc(LOADED)]
+            return first_rows(drop_repeats(frame), day, latest, per_date)
+
+        if not self.complete:
+            return shortened(rows)
+        listed = F.col(ENTITY).isin([one.entity for one in self.ids])
+        return rows.where(~listed).unionByName(shortened(rows.where(listed)))
+
     def thin(self, rows: DataFrame, max_steps: int) -> DataFrame:
         """Make rows safe to group by customer for a job that leaves out over-long histories.
 

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import constant, constant_sql, position_in, quote
+from panelcast.functions.literals import array_sql, constant, constant_sql, position_in, quote
 from panelcast.operators.ranking import running_totals
-from panelcast.operators.skew import spread
-from panelcast.spec import COHORT, EVERYONE, STATES, code_column
+from panelcast.operators.skew import SALTS_PER_PARTITION, spread
+from panelcast.runtime.session import shuffle_partitions
+from panelcast.spec import COHORT, ENTITY, EVERYONE, ROW_KEY, STATES, code_column
 
 # The first codes of a feature are looked up in a literal. They are the frequent values, which
 # would otherwise be the hot keys of a join. The other two limits bound the literal's size.
@@ -114,37 +115,58 @@ class Vocabulary:
         ]
         return F.get(constant(codes, "array<int>"), self._cohort_no())
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add a ``cat_<category>`` column for every category, matching its text exactly."""
+    def encode(self, rows: DataFrame, by_entity: bool = False) -> DataFrame:
+        """Add a ``cat_<category>`` column for every category, matching its text exactly.
+
+        Values that are not inline take one join for all categories. ``by_entity`` partitions the
+        result by customer, none of whom may have very many rows, and that join shares the shuffle.
+        """
         rows = rows.withColumn("_cohort_no", self._cohort_no())
-        codes, helpers = {}, ["_cohort_no"]
-        for name in self.categories:
+        codes, rare = {}, []
+        for at, name in enumerate(self.categories):
             maps = [self._inline(name, cohort) for cohort in self.cohorts]
             sizes = [self.null_code(name, cohort) for cohort in self.cohorts]
             own_map = f"get({constant_sql(maps, 'array<map<string, int>>')}, _cohort_no)"
             choices = [f"try_element_at({own_map}, {quote(name)})"]
             if sizes != [len(known) for known in maps]:
-                helpers.append(f"_rare_{len(helpers)}")
-                rows = self._join_rare(rows, name, choices[0], helpers[-1])
-                choices.append(helpers[-1])
+                entry = f"concat(_cohort_no, ' {at} ', {quote(name)})"
+                rare.append(f"if({choices[0]} IS NULL, {entry}, NULL)")
+                choices.append(f"try_element_at(_rare_codes, {entry})")
             choices.append(f"get({constant_sql(sizes, 'array<int>')}, _cohort_no)")
             codes[code_column(name)] = F.expr(f"coalesce({', '.join(choices)})")
-        return rows.withColumns(codes).drop(*helpers)
+        if rare:
+            rows = self._with_rare_codes(rows, rare, by_entity)
+        elif by_entity:
+            rows = rows.repartition(ENTITY)
+        return rows.withColumns(codes).drop("_cohort_no", "_rare_codes", "_key")
 
-    def _join_rare(self, rows: DataFrame, feature: str, inline_code: str, output: str) -> DataFrame:
-        """Look up the values that are not inline; other rows are spread evenly and match none.
+    def _with_rare_codes(self, rows: DataFrame, rare: list[str], by_entity: bool) -> DataFrame:
+        """Add ``_rare_codes``, a map that holds the row's ``rare`` entries if the table has them.
 
-        Only a value that is rare in training and frequent elsewhere can still be a hot key, and
-        Spark's adaptive skew join splits that one.
+        The entries are looked up on narrow columns. Where the key of the wide rows is not the
+        customer, its salt is hashed into it, so neither null nor any value can be a hot key.
         """
-        cohort = [COHORT] if len(self.cohorts) > 1 else []
-        codes = self.table.where(F.col("feature") == feature).selectExpr(
-            *cohort, "category AS _value", "-1 AS _slot", f"code AS {output}"
-        )
-        is_rare = F.expr(f"{quote(feature)} IS NOT NULL AND {inline_code} IS NULL")
-        slot = F.when(is_rare, -1).otherwise(spread(*map(quote, rows.columns)))
-        return (
-            rows.withColumns({"_value": F.col(quote(feature)), "_slot": slot})
-            .join(codes, [*cohort, "_value", "_slot"], "left")
-            .select(*map(quote, rows.columns), output)
+        key = ENTITY if by_entity else "_key"
+        asking = wide = rows
+        if by_entity:
+            wide = rows.repartition(ENTITY)
+        else:
+            identity = [name for name in ROW_KEY if name in rows.columns] or rows.columns
+            salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+            salt = F.pmod(F.hash(*map(quote, identity)), F.lit(salts))
+            own_key = F.xxhash64(salt, *map(F.expr, rare))
+            asks = F.coalesce(*map(F.expr, rare)).isNotNull()
+            asking = rows.withColumn(key, own_key)
+            wide = rows.withColumn(key, F.when(asks, own_key).otherwise(spread(salt)))
+        cohort_no, feature_no = self._cohort_no(), position_in(self.categories, "feature")
+        entry = F.concat_ws(" ", cohort_no.cast("string"), feature_no.cast("string"), "category")
+        known = self.table.select(entry.alias("entry"), "code")
+        maps = (
+            asking.selectExpr(key, f"explode({array_sql(rare)}) AS entry")
+            .where("entry IS NOT NULL")
+            .distinct()
+            .join(known, "entry")
+            .groupBy(key)
+            .agg(F.expr("map_from_entries(collect_list(struct(entry, code))) AS _rare_codes"))
         )
+        return wide.join(maps, key, "left")
