@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+SATURATING = 1e15
+
 
 def in_slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch to a size whose intermediate arrays stay in the processor's cache."""
@@ -26,8 +28,9 @@ def to_tensor(column: pa.Array) -> np.ndarray:
 
 
 def without_infinity(numerics: np.ndarray) -> np.ndarray:
-    """Replace infinite inputs with huge ones, which saturate the gates instead of giving NaN."""
-    return numerics.clip(-1e15, 1e15)
+    """Replace infinite inputs, and no others, with ones that saturate the gates and give no NaN."""
+    infinite = np.isinf(numerics)
+    return np.where(infinite, np.sign(numerics) * SATURATING, numerics) if infinite.any() else numerics
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

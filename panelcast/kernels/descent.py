@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,11 +16,37 @@ BETA_1, BETA_2 = 0.9, 0.999
 
 VALIDATION_ROWS = 512
 
-# The counters at the front of a shard's result. Like the rest of it, they add up across shards.
 COUNTERS = ("rows", "updates", "batches", "loss")
 COUNTERS += ("val_rows", "val_error", "val_batches", "val_loss")
 
 
+class Outcome(NamedTuple):
+    """What some shards did: their ``COUNTERS``, and new values for the positions that they hold.
+
+    ``sums`` has the three rows of the state, weighted by training rows, and then the weights.
+    """
+
+    counters: np.ndarray
+    positions: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def total(cls, outcomes: Sequence[Outcome]) -> Outcome:
+        counters, positions, sums = zip(*outcomes)
+        positions, at = np.unique(np.concatenate(positions), return_inverse=True)
+        added = [np.bincount(at, row, len(positions)) for row in np.hstack(sums)]
+        return cls(sum(counters), positions, np.array(added, np.float64))
+
+    def to_bytes(self) -> bytes:
+        return np.concatenate([self.counters, self.positions, self.sums.ravel()]).tobytes()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Outcome:
+        counters, rest = np.split(np.frombuffer(content), [len(COUNTERS)])
+        rows = rest.reshape(5, -1)
+        return cls(counters, rows[0].astype(np.int64), rows[1:])
+
+
 @dataclass(frozen=True)
 class Descent:
     """How one model is trained. Its *state* stacks its flat weights and AdamW's two moments."""
@@ -25,6 +54,7 @@ class Descent:
     cohort: str
     architecture: Architecture
     shapes: dict[str, tuple[int, ...]]
+    readers: dict[str, tuple[int, ...]]
     seed: int
     batch_size: int
     learning_rate: float
@@ -41,25 +71,46 @@ class Descent:
         updates: float,
         validate: bool,
         epoch_no: int | None,
-    ) -> np.ndarray:
+    ) -> Outcome:
         """Validate ``state`` if asked to, then train epoch ``epoch_no`` from it if there is one.
 
-        Returns the shard's counters, then its new state times its number of training rows.
+        Of the embedding tables, only the rows of the shard's own codes are updated and returned.
         """
-        state = state.astype(np.float32)
-        network = Network(self.architecture, unflatten(state[0], self.shapes))
         counters = dict.fromkeys(COUNTERS, 0.0)
+        positions, own = np.empty(0, np.int64), state[:, :0]
         if validate and len(val):
-            counters |= self._validate(network, val)
+            _, _, network, codes = self._narrow(state, val["codes"])
+            counters |= self._validate(network, codes, val)
         if epoch_no and len(train):
+            positions, own, network, codes = self._narrow(state, train["codes"])
             network.noise = np.random.default_rng([self.seed, epoch_no, shard])
             rate = self.learning_rate * self.rate_decay ** (epoch_no - 1)
-            counters |= self._descend(network, state, updates, rate, train)
-        return np.append(list(counters.values()), state.astype(np.float64) * counters["rows"])
-
-    def _validate(self, network, records):
-        parts = _batches(records, VALIDATION_ROWS)
-        outputs = np.vstack([network.run(part["codes"], part["numerics"])[0] for part in parts])
+            counters |= self._descend(network, own, updates, rate, codes, train)
+        sums = np.vstack([own, np.ones(len(positions))]) * counters["rows"]
+        return Outcome(np.array(list(counters.values())), positions, sums)
+
+    def _narrow(self, state, codes):
+        """The positions of the state that some codes need, a copy of them, its network and codes."""
+        shapes, positions, start = dict(self.shapes), [], 0
+        renumbered = np.empty_like(codes)
+        for name, shape in self.shapes.items():
+            rows, width = np.arange(1), prod(shape)
+            if name in self.readers:
+                columns, width = list(self.readers[name]), shape[1]
+                rows, renumbered[..., columns] = np.unique(codes[..., columns], return_inverse=True)
+                if rows[0] < 0 or rows[-1] >= shape[0]:
+                    raise ValueError(f"a category code lies outside the table {name}")
+                shapes[name] = len(rows), width
+            positions.append(start + np.add.outer(rows * np.int64(width), np.arange(width)).ravel())
+            start += prod(shape)
+        positions = np.concatenate(positions)
+        own = state.take(positions, axis=1).astype(np.float32)
+        network = Network(self.architecture, unflatten(own[0], shapes), readers=self.readers)
+        return positions, own, network, renumbered
+
+    def _validate(self, network, codes, records):
+        parts = (_batches(column, VALIDATION_ROWS) for column in (codes, records["numerics"]))
+        outputs = np.vstack([network.run(*part)[0] for part in zip(*parts)])
         errors = np.square(outputs - records["labels"], dtype=np.float64).mean(1)
         batches = _batches(errors, self.batch_size)
         return {
@@ -69,11 +120,11 @@ class Descent:
             "val_loss": sum(batch.mean() for batch in batches),
         }
 
-    def _descend(self, network, state, updates, rate, records):
+    def _descend(self, network, state, updates, rate, codes, records):
         weights, mean, variance = state
         losses = []
         for rows in _batches(network.noise.permutation(len(records)), self.batch_size):
-            outputs, back = network.run(records["codes"][rows], records["numerics"][rows])
+            outputs, back = network.run(codes[rows], records["numerics"][rows])
             error = outputs - records["labels"][rows]
             losses.append(float(np.square(error).mean()))
             back(error * (2 / error.size))

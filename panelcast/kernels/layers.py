@@ -45,43 +45,66 @@ def mish(x):
 
 
 class Embeddings:
-    """One table per category. They are stacked, so that a single lookup serves them all."""
+    """The tables of all categories. They are stacked, so that a single lookup serves them all.
 
-    def __init__(self, tables: dict[str, np.ndarray]):
+    ``readers`` gives the code columns that read each table. A table of one column is capped in
+    length and activated. One of several is a bag, whose rows are added up as they are.
+    """
+
+    def __init__(self, tables: dict[str, np.ndarray], readers: dict[str, tuple[int, ...]]):
         self.tables = tables
         self.dtype = np.result_type(*tables.values())
-        self.sizes, self.widths = np.transpose([table.shape for table in tables.values()])
-        self.width = self.widths.sum()
-        self.starts = self.sizes.cumsum() - self.sizes
-        self.limits = np.repeat(self.widths**0.5, self.sizes)[:, None].astype(self.dtype)
-        self.columns = np.concatenate([np.arange(width) for width in self.widths])
+        sizes, widths = np.transpose([table.shape for table in tables.values()])
+        starts, counts = sizes.cumsum() - sizes, np.array([len(readers[name]) for name in tables])
+        self.shape, self.width = (sizes.sum(), widths.max()), widths.sum()
+        self.limits = np.repeat(widths**0.5, sizes)[:, None].astype(self.dtype)
+        self.in_bag = np.repeat(counts > 1, sizes)[:, None]
         self.places = {
             name: np.s_[start : start + size, :width]
-            for name, start, size, width in zip(tables, self.starts, self.sizes, self.widths)
+            for name, start, size, width in zip(tables, starts, sizes, widths)
         }
-
-    def look_up(self, codes, keep_cap):
-        """The capped and activated vectors of ``codes``; those beyond a table get its last row.
-
-        With ``keep_cap`` the cap is written back to the tables, as a constraint on training.
-        """
-        stacked = np.zeros((len(self.limits), self.widths.max()), self.dtype)
+        # One read per code column and element; ``pooling`` adds the reads up into output units.
+        reads = [
+            (column, size, start * self.shape[1] + element, end - width + element)
+            for name, start, size, width, end in zip(tables, starts, sizes, widths, widths.cumsum())
+            for column in readers[name]
+            for element in range(width)
+        ]
+        self.columns, self.sizes, self.first_cells, units = np.transpose(reads)
+        self.pooling = np.equal.outer(np.arange(self.width), units).astype(self.dtype)
+        self._fixed = None
+
+    def _activate(self, keep_cap):
+        stacked = np.zeros(self.shape, self.dtype)
         for name, place in self.places.items():
             stacked[place] = self.tables[name]
-        stacked = cap_length(stacked, self.limits)
+        stacked = np.where(self.in_bag, stacked, cap_length(stacked, self.limits))
         if keep_cap:
             for name, place in self.places.items():
                 self.tables[name][:] = stacked[place]
         activated, slope = mish(stacked)
-        rows = np.minimum(codes, self.sizes[:, None] - 1, order="C") + self.starts[:, None]
-        cells = (rows * stacked.shape[1]).repeat(self.widths, axis=1) + self.columns[:, None]
+        return np.where(self.in_bag, stacked, activated), np.where(self.in_bag, 1, slope)
+
+    def look_up(self, codes, training):
+        """The vectors of ``codes``; a code that its table lacks is an error.
+
+        In training the cap is written back to the tables, as a constraint. Outside it the tables
+        do not change, and are activated only once.
+        """
+        if not training and self._fixed is None:
+            self._fixed = self._activate(keep_cap=False)
+        activated, slope = self._activate(keep_cap=True) if training else self._fixed
+        codes = codes.take(self.columns, axis=1).astype(np.intp)
+        if codes.min() < 0 or (codes.max(axis=(0, 2)) >= self.sizes).any():
+            raise ValueError("a category code lies outside its embedding table")
+        cells = codes * self.shape[1] + self.first_cells[:, None]
 
         def back(gradient):
-            sums = np.bincount(cells.ravel(), gradient.ravel(), stacked.size)
-            of_stacked = sums.reshape(stacked.shape) * slope
+            sums = np.bincount(cells.ravel(), (self.pooling.T @ gradient).ravel(), activated.size)
+            of_stacked = sums.reshape(self.shape) * slope
             return {name: of_stacked[place] for name, place in self.places.items()}
 
-        return activated.take(cells), back
+        return self.pooling @ activated.take(cells), back
 
 
 def lstm(gates, weights, bias):

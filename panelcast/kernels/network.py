@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import cached_property
+from math import isfinite
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +22,14 @@ from panelcast.kernels.layers import (
 ATTENTION_HEADS = 3
 
 
+class Bag(NamedTuple):
+    """Categories that share one embedding table, and whose vectors are added up."""
+
+    name: str
+    categories: tuple[str, ...]
+    width: int
+
+
 @dataclass(frozen=True)
 class Architecture:
     """The shape of a network.
@@ -27,7 +37,8 @@ class Architecture:
     ``conv_units`` puts a convolution over ``kernel`` steps in front of the LSTM. ``attention`` is
     None, "dot" or "multihead". ``highway`` adds a linear map of that many recent values.
     ``lookback`` hides all but the last steps. Outputs below ``threshold`` are multiplied by
-    ``reflection``, since a customer's value is hardly ever negative.
+    ``reflection``, since a customer's value is hardly ever negative. ``embedding_widths`` has one
+    width per category, if not the usual ones; a category in one of the ``bags`` takes the bag's.
     """
 
     hidden: int = 12
@@ -41,10 +52,24 @@ class Architecture:
     dropout: float = 0.2
     threshold: float = -0.6
     reflection: float = -0.001
+    embedding_widths: tuple[int, ...] = ()
+    bags: tuple[Bag, ...] = ()
 
     def __post_init__(self):
-        if min(self.hidden, self.layers, self.kernel) < 1 or not 0 <= self.dropout < 1:
-            raise ValueError("sizes must be positive, and dropout at least 0 and below 1")
+        bags = tuple(Bag(name, tuple(members), width) for name, members, width in self.bags)
+        object.__setattr__(self, "bags", bags)
+        object.__setattr__(self, "embedding_widths", tuple(self.embedding_widths))
+        sizes = [self.hidden, self.layers, self.kernel, self.conv_units + 1, self.highway + 1]
+        sizes += [*self.embedding_widths, *(bag.width for bag in bags)]
+        if not all(isinstance(size, int) and size > 0 for size in sizes):
+            raise ValueError("sizes must be positive whole numbers")
+        if not (0 <= self.dropout < 1 and isfinite(self.threshold) and isfinite(self.reflection)):
+            raise ValueError("dropout must be from 0 to below 1, and the output rule finite")
+        bagged = [name for bag in bags for name in bag.categories]
+        if len(set(bagged)) < len(bagged) or len({bag.name for bag in bags}) < len(bags):
+            raise ValueError("bags can share neither a category nor a name")
+        if any(len(bag.categories) < 2 for bag in bags):
+            raise ValueError("a bag needs at least two categories")
         if self.attention not in (None, "dot", "multihead"):
             raise ValueError(f"unknown attention {self.attention!r}")
         if self.attention == "multihead" and self.hidden % ATTENTION_HEADS:
@@ -60,13 +85,15 @@ class Network:
     """An architecture with its parameters. With ``noise`` it is in training, and drops units out.
 
     Like the layers, each part returns its result and a function that passes a gradient back;
-    those functions leave the parameters' gradients in ``gradients``.
+    those functions leave the parameters' gradients in ``gradients``. ``readers`` gives the code
+    columns of each embedding table; without it, each table has the next column to itself.
     """
 
     architecture: Architecture
     params: dict[str, np.ndarray]
     noise: np.random.Generator | None = None
     gradients: dict[str, np.ndarray] = field(default_factory=dict)
+    readers: dict[str, tuple[int, ...]] | None = None
 
     def run(self, codes, numerics):
         """From two [customer, step, feature] arrays to the [customer, horizon] outputs."""
@@ -123,7 +150,9 @@ class Network:
 
     @cached_property
     def _embeddings(self):
-        return Embeddings({name: p for name, p in self.params.items() if name.startswith("emb_")})
+        own_tables = (name for name in self.params if name.startswith("emb_"))
+        readers = self.readers or {name: (at,) for at, name in enumerate(own_tables)}
+        return Embeddings({name: self.params[name] for name in readers}, readers)
 
     @property
     def _numeric_weights(self):
@@ -182,7 +211,7 @@ class Network:
 
     def _category_gates(self, codes):
         """What the codes, and the bias, add to those gates."""
-        vectors, back_vectors = self._embeddings.look_up(codes, keep_cap=bool(self.noise))
+        vectors, back_vectors = self._embeddings.look_up(codes, training=bool(self.noise))
         weights = self.params["lstm0_w_ih"][:, -self._embeddings.width :]
 
         def back(gradient):

@@ -1,6 +1,6 @@
 """Replacing category codes with vectors.
 
-The tables belong to a model of bounded size. They become array literals indexed by the code, so
+The tables belong to a model of checked size. They become array literals indexed by the code, so
 a lookup needs neither a join nor Python.
 """
 
@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant
+from panelcast.kernels.batches import to_lists
 from panelcast.kernels.layers import cap_length, mish
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.runtime.bounded import local_frame
 
 Tables = Mapping[str, np.ndarray]
 
@@ -34,9 +35,9 @@ def activated_tables(
 
 
 def vector(table: np.ndarray, code: Column) -> Column:
-    """The row of ``table`` for a code; codes beyond it share its last row."""
-    row = F.least(code, F.lit(len(table) - 1))
-    return F.get(constant(table.tolist(), "array<array<double>>"), row)
+    """The row of ``table`` for a code; a code that it lacks is an error."""
+    row = F.get(constant(table.tolist(), "array<array<double>>"), code)
+    return F.coalesce(row, F.raise_error("a category code lies outside its embedding table"))
 
 
 def embedding(tables: Tables, codes: Sequence[Column]) -> Column:
@@ -61,16 +62,18 @@ def lookup_table(tables: Tables, vocabulary: Vocabulary) -> DataFrame:
 
     A row with a null category holds each feature's vector for missing and unseen values.
     """
-    null_rows = local_frame(
-        vocabulary.table.sparkSession,
-        [(name, None, vocabulary.null_code(name)) for name in tables],
-        "feature string, category string, code int",
-    )
-    own_vector = F.coalesce(
-        *(
-            F.when(F.col("feature") == name, vector(table, F.col("code")))
-            for name, table in tables.items()
+    vectors = pa.concat_tables(
+        pa.table(
+            {
+                "feature": pa.repeat(name, len(table)),
+                "code": np.arange(len(table), dtype=np.int32),
+                "embedding": to_lists(table),
+            }
         )
+        for name, table in tables.items()
+    )
+    return (
+        vocabulary.table.sparkSession.createDataFrame(vectors)
+        .join(vocabulary.table, ["feature", "code"], "left")
+        .select("feature", "category", "code", "embedding")
     )
-    codes = vocabulary.table.select(null_rows.columns).union(null_rows)
-    return codes.withColumn("embedding", own_vector)

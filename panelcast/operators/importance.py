@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.draws import draw_key, key_bucket, normal, uniform
 from panelcast.functions.literals import constant
+from panelcast.kernels.batches import without_infinity
 from panelcast.operators.models import Forecaster
 from panelcast.operators.ranking import buckets_per_group
 from panelcast.operators.scoring import map_networks
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.runtime.workspace import checkpoint
+from panelcast.runtime.workspace import checkpoint, stage
 from panelcast.spec import ENTITY, MODEL, PanelSpec
 
 # The normal distribution, in scaled units, that replaces a numeric feature.
@@ -41,10 +42,14 @@ def _draw(feature: Column, codes: Column, seed: int) -> Column:
     return F.when(codes.isNull(), number).otherwise(F.floor(first * codes))
 
 
+def _tasks_for(customers: DataFrame, count: int) -> int:
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-count // CUSTOMERS_PER_TASK))
+
+
 def for_heavy_work(customers: DataFrame, count: int) -> DataFrame:
     """Partition by the work to come; by their size, the rows would fit a few tasks."""
-    cores = customers.sparkSession.sparkContext.defaultParallelism
-    return customers.repartition(max(cores, -(-count // CUSTOMERS_PER_TASK)), F.xxhash64(ENTITY))
+    return customers.repartition(_tasks_for(customers, count), F.xxhash64(ENTITY))
 
 
 def feature_draws(entities: DataFrame, vocabulary: Vocabulary, spec: PanelSpec) -> DataFrame:
@@ -78,7 +83,7 @@ def error_changes(
         numbers, categories = np.split(draws[:, None, :], [numerics.shape[2]], axis=2)
         new_codes = np.broadcast_to(categories.astype(codes.dtype), codes.shape)
         new_numerics = np.broadcast_to(numbers, numerics.shape)
-        outputs = network.run_replaced(codes, numerics, new_codes, new_numerics)
+        outputs = network.run_replaced(codes, without_infinity(numerics), new_codes, new_numerics)
         before, after = np.split(np.abs(outputs - labels[:, None, :]), [1], axis=1)
         return np.abs(after**2 - before**2).mean(2), np.abs(after - before).mean(2)
 
@@ -114,12 +119,12 @@ def rank_features(changes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def shuffled_histories(sequences: DataFrame, spec: PanelSpec) -> DataFrame:
+def shuffled_histories(sequences: DataFrame, tasks: int, spec: PanelSpec) -> DataFrame:
     """For each customer, ``donated``: every feature's steps as another customer had them.
 
     Each feature puts the customers in a ring of its own random order, and each takes from the
     next. A ring is cut into buckets that are handled in parallel; the last customer of a bucket
-    takes from the first of the next one.
+    takes from the first of the next one. The result is partitioned by customer into ``tasks``.
     """
 
     def by_feature(sequence, count):
@@ -128,24 +133,30 @@ def shuffled_histories(sequences: DataFrame, spec: PanelSpec) -> DataFrame:
     series = by_feature("num_seq", len(spec.numerics)), by_feature("cat_seq", len(spec.categories))
     feature = F.get(constant(spec.features, "array<string>"), "at")
     buckets = buckets_per_group(sequences, len(spec.features))
-    histories = (
+    in_bucket = Window.partitionBy("at", "bucket").orderBy("key", ENTITY)
+    passed_on = stage(
         sequences.selectExpr(ENTITY, f"posexplode(concat({', '.join(series)})) AS (at, series)")
         .withColumn("key", draw_key(spec.seed, ENTITY, feature))
         .withColumn("bucket", key_bucket(F.col("key"), buckets))
+        .select(
+            ENTITY,
+            "at",
+            "bucket",
+            F.lead("series").over(in_bucket).alias("gift"),
+            F.when(F.row_number().over(in_bucket) == 1, F.col("series")).alias("head"),
+        ),
+        "neighbours",
     )
     ring = Window.partitionBy("at").orderBy("bucket")
-    next_heads = (
-        histories.groupBy("at", "bucket")
-        .agg(F.expr(f"min_by(series, struct(key, {ENTITY})) AS head"))
-        .withColumn("head", F.coalesce(F.lead("head").over(ring), F.first("head").over(ring)))
-    )
-    neighbour = F.lead("series").over(Window.partitionBy("at", "bucket").orderBy("key", ENTITY))
+    next_head = F.coalesce(F.lead("head").over(ring), F.first("head").over(ring))
+    heads = passed_on.where("head IS NOT NULL").select("at", "bucket", next_head.alias("gift"))
+    tails = passed_on.where("gift IS NULL").drop("gift").join(heads, ["at", "bucket"])
     return (
-        histories.withColumn("series", neighbour)
-        .join(next_heads, ["at", "bucket"])
-        .selectExpr(ENTITY, "struct(at, coalesce(series, head) AS series) AS gift")
+        passed_on.where("gift IS NOT NULL")
+        .unionByName(tails)
+        .repartition(tasks, ENTITY)
         .groupBy(ENTITY)
-        .agg(F.expr("sort_array(collect_list(gift)).series AS donated"))
+        .agg(F.expr("sort_array(collect_list(struct(at, gift))).gift AS donated"))
     )
 
 
@@ -159,15 +170,16 @@ def permutation_errors(
 
     def compute(network, codes, numerics, labels, donated):
         numbers, categories = np.split(donated.swapaxes(1, 2), [numerics.shape[2]], axis=2)
+        numerics, numbers = without_infinity(numerics), without_infinity(numbers)
         outputs = network.run_replaced(codes, numerics, categories.astype(codes.dtype), numbers)
         before, after = np.split(np.square(outputs - labels[:, None, :]).mean(2), [1], axis=1)
         return np.broadcast_to(before, after.shape), after
 
     needed = sequences.select(ENTITY, "cat_seq", "num_seq", "scaled_labels")
-    sequences = checkpoint(for_heavy_work(needed, count))
-    paired = sequences.join(shuffled_histories(sequences, spec).hint("merge"), ENTITY)
+    sequences, tasks = checkpoint(for_heavy_work(needed, count)), _tasks_for(needed, count)
+    donated = shuffled_histories(sequences, tasks, spec)
     errors = map_networks(
-        for_heavy_work(paired, count),
+        sequences.repartition(tasks, ENTITY).join(donated.hint("merge"), ENTITY),
         [forecaster],
         keep=[],
         inputs=["cat_seq", "num_seq", "scaled_labels", "donated"],

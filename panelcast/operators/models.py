@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from math import prod
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.kernels.network import Architecture, Network
+from panelcast.kernels.network import Architecture, Bag, Network
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.runtime.bounded import collect_bounded
 from panelcast.spec import MODEL, PanelSpec
 
 CNN_LSTM = Architecture(hidden=12, conv_units=35)
@@ -42,13 +41,20 @@ STORED_MODELS = {
 EMBEDDING_WIDTHS = {"country": 3}
 DEFAULT_EMBEDDING_WIDTH = 2
 
-# A model travels to every task, so its size must not follow the data. In a larger vocabulary the
-# rarest values share the vector of the null code.
-MAX_EMBEDDING_ROWS = 4_096
-MAX_PARAMETER_SIZE = 1_000_000
+# Related categories, and the width of the table that they can share.
+BAGS = (
+    Bag("source", ("cc_source", "dc_source"), 3),
+    Bag("purpose", ("cc_purpose", "dc_purpose"), 3),
+)
+
+# A model is broadcast, so its size is checked: a larger one is refused, never cut. This many
+# weights hold the vectors of about sixteen million category values.
+MAX_WEIGHTS = 1 << 25
 MAX_PARAMETERS = 200
 
 Shapes = dict[str, tuple[int, ...]]
+# New values for any fields of an ``Architecture``.
+ModelOptions = Mapping[str, Any]
 
 
 class Epoch(NamedTuple):
@@ -75,21 +81,50 @@ def family(name: str, **changes) -> Architecture:
     """A family's architecture, with any of its fields changed."""
     if name not in FAMILIES:
         raise ValueError(f"unknown family {name!r}; choose from {sorted(FAMILIES)}")
+    if unknown := changes.keys() - {field.name for field in fields(Architecture)}:
+        raise ValueError(f"unknown model options {sorted(unknown)}")
     return replace(FAMILIES[name], **changes)
 
 
+def embedding_tables(architecture: Architecture, spec: PanelSpec) -> list[Bag]:
+    """Every embedding table by its parameter's name: the categories' own, then the shared ones."""
+    widths = architecture.embedding_widths or [
+        EMBEDDING_WIDTHS.get(name, DEFAULT_EMBEDDING_WIDTH) for name in spec.categories
+    ]
+    if len(widths) != len(spec.categories):
+        raise ValueError(f"there must be one embedding width for each of {spec.categories}")
+    bagged = {name for bag in architecture.bags for name in bag.categories}
+    if unknown := bagged - set(spec.categories):
+        raise ValueError(f"bags name unknown categories: {sorted(unknown)}")
+    own = [
+        Bag(f"emb_{name}", (name,), width)
+        for name, width in zip(spec.categories, widths)
+        if name not in bagged
+    ]
+    return own + [bag._replace(name=f"bag_{bag.name}") for bag in architecture.bags]
+
+
+def table_readers(architecture: Architecture, spec: PanelSpec) -> dict[str, tuple[int, ...]]:
+    """The positions of the categories that read each embedding table."""
+    tables = embedding_tables(architecture, spec)
+    return {table.name: tuple(map(spec.categories.index, table.categories)) for table in tables}
+
+
+def require_fit_for(architecture: Architecture, spec: PanelSpec) -> None:
+    """Refuse an architecture that does not suit the calendar or the categories."""
+    if max(architecture.kernel, architecture.highway) > spec.steps:
+        raise ValueError(f"the network looks further back than the {spec.steps} history dates")
+    embedding_tables(architecture, spec)
+
+
 def parameter_shapes(
     architecture: Architecture, vocabulary: Vocabulary, spec: PanelSpec, cohort: str
 ) -> Shapes:
-    """The name and shape of every parameter, embeddings first and in category order."""
-    if max(architecture.kernel, architecture.highway) > spec.steps:
-        raise ValueError(f"the network looks further back than the {spec.steps} history dates")
+    """The name and shape of every parameter, embeddings first, with one row per code."""
+    require_fit_for(architecture, spec)
     shapes: Shapes = {
-        f"emb_{name}": (
-            min(vocabulary.null_code(name, cohort) + 1, MAX_EMBEDDING_ROWS),
-            EMBEDDING_WIDTHS.get(name, DEFAULT_EMBEDDING_WIDTH),
-        )
-        for name in spec.categories
+        table: (max(vocabulary.null_code(name, cohort) for name in categories) + 1, width)
+        for table, categories, width in embedding_tables(architecture, spec)
     }
     embedded = sum(width for _, width in shapes.values())
     numerics = len(spec.numerics if architecture.uses_value else spec.behaviour)
@@ -111,20 +146,25 @@ def parameter_shapes(
     add_map("head", spec.horizons, 2 * hidden if architecture.attention else hidden)
     if architecture.highway:
         add_map("highway", spec.horizons, architecture.highway)
+    if sum(map(prod, shapes.values())) > MAX_WEIGHTS:
+        raise ValueError(f"a model of these shapes has more than {MAX_WEIGHTS} weights: {shapes}")
     return shapes
 
 
 def read_parameters(weights: DataFrame, names: Sequence[str]) -> dict[str, dict[str, np.ndarray]]:
     """The arrays of the named models in a weights table; a missing model is an error."""
     checked = weights.where(F.col(MODEL).isin(*names)).selectExpr(
-        MODEL, "param_name", "dims", f"if(size(weights) <= {MAX_PARAMETER_SIZE}, weights, NULL)"
+        MODEL, "param_name", "dims", f"if(size(weights) <= {MAX_WEIGHTS}, weights, NULL)"
     )
     models = {name: {} for name in names}
     limit = MAX_PARAMETERS * len(names)
-    for model, parameter, dims, values in collect_bounded(checked, limit, "model parameters"):
-        if values is None or len(values) != prod(dims):
+    *labels, arrays = checked.limit(limit + 1).toArrow().columns
+    if len(arrays) > limit:
+        raise ValueError(f"model parameters: expected at most {limit} rows")
+    for model, parameter, dims, values in zip(*(column.to_pylist() for column in labels), arrays):
+        if not values.is_valid or len(values) != prod(dims):
             raise ValueError(f"{model}.{parameter} is too large or does not fill its shape {dims}")
-        models[model][parameter] = np.array(values, np.float64).reshape(dims)
+        models[model][parameter] = np.array(values.values, np.float64).reshape(dims)
     missing = [name for name, parameters in models.items() if not parameters]
     if missing:
         raise ValueError(f"no stored model is called {', '.join(missing)}")
@@ -147,4 +187,5 @@ def load_forecaster(
             raise ValueError(
                 f"{name}.{parameter} has shape {found}, expected {expected.get(parameter)}"
             )
-    return Forecaster(name, Network(architecture, {key: arrays[key] for key in expected}))
+    params, readers = {key: arrays[key] for key in expected}, table_readers(architecture, spec)
+    return Forecaster(name, Network(architecture, params, readers=readers))

@@ -17,13 +17,13 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import constant, position_in
 from panelcast.kernels.batches import to_tensor, without_infinity
-from panelcast.kernels.descent import Descent
+from panelcast.kernels.descent import Descent, Outcome
 from panelcast.runtime.workspace import cached
 from panelcast.spec import COHORT, ENTITY, SPLIT, TEST, TRAIN, PanelSpec
 
 _CODEC = "lz4"
 _SHARD = f"{COHORT} string, shard long, rows long, train_rows long, records binary"
-_RESULT = StructType().add("model", "string").add("shard", "long").add("sums", "binary")
+_RESULT = StructType().add("model", "string").add("shard", "long").add("outcome", "binary")
 
 
 class Shards:
@@ -38,15 +38,15 @@ class Shards:
         # The kernels travel with the descents; pickling them once saves doing so in every epoch.
         self.descents = cloudpickle.dumps(descents)
 
-    def visit(self, arguments: Mapping[str, dict], fan_in: int) -> dict[str, np.ndarray]:
+    def visit(self, arguments: Mapping[str, dict], fan_in: int) -> dict[str, Outcome]:
         """Call each named model's ``Descent.visit`` on its cohort's shards and add the results up.
 
         They are added in a tree, so no more than ``fan_in`` per model meet in one place.
         """
         record, pickled = self.record, self.descents
 
-        def result(name, shard, sums):
-            return pa.record_batch({"model": [name], "shard": [shard], "sums": [sums.tobytes()]})
+        def result(name, shard, outcome):
+            return pa.record_batch([[name], [shard], [outcome.to_bytes()]], _RESULT.names)
 
         def visit_shards(batches):
             descents = pickle.loads(pickled)
@@ -55,12 +55,12 @@ class Shards:
                     content = pa.decompress(row["records"], row["rows"] * record.itemsize, _CODEC)
                     train, val = np.split(np.frombuffer(content, record), [row["train_rows"]])
                     for name in names:
-                        sums = descents[name].visit(row["shard"], train, val, **arguments[name])
-                        yield result(name, row["shard"], sums)
+                        outcome = descents[name].visit(row["shard"], train, val, **arguments[name])
+                        yield result(name, row["shard"], outcome)
 
         def add_up(rows):
             in_order = sorted(rows, key=lambda row: row["shard"])
-            return sum(np.frombuffer(row["sums"]) for row in in_order)
+            return Outcome.total([Outcome.from_bytes(row["outcome"]) for row in in_order])
 
         def add_group(key, table):
             name, group = (part.as_py() for part in key)

@@ -2,7 +2,8 @@
 
 Customers are hashed into shards of bounded size, shuffled there once and cached. In every epoch
 each shard starts from the shared weights and runs minibatch AdamW over its own customers in a
-fresh order. The weights and optimiser moments are then averaged by shard size.
+fresh order. The weights and optimiser moments are then averaged by shard size. A shard updates and
+returns only the embedding rows of its own codes, and each row is averaged over the shards that hold it.
 
 One Spark job is one epoch of all models being trained. It also validates the weights that it
 starts from, which saves a second pass; the epoch it trains is discarded if they turn out to be
@@ -24,9 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_sql
-from panelcast.kernels.descent import COUNTERS, Descent, unflatten
+from panelcast.kernels.descent import COUNTERS, Descent, Outcome, unflatten
 from panelcast.kernels.network import Architecture, Network
-from panelcast.operators.models import Epoch, Forecaster, Shapes, family, parameter_shapes
+from panelcast.operators.models import (
+    Epoch,
+    Forecaster,
+    ModelOptions,
+    Shapes,
+    family,
+    parameter_shapes,
+    table_readers,
+)
 from panelcast.operators.shards import cached_shards
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.folders import Folder
@@ -45,8 +54,8 @@ class TrainingSettings:
     AdamW's ``epsilon`` is far above the usual 1e-8. Most features and categories are rare, and
     without that damping their few gradients get full-size steps and are learned by heart.
 
-    A cohort gets as many shards as it takes to keep them at ``max_shard_rows`` training rows.
-    Smaller cohorts still get ``min_shards``, as long as each has ``min_shard_rows`` to learn from.
+    A cohort gets one shard for every ``shard_rows`` training rows, at any size. Larger shards
+    mean fewer tasks, and more steps between two averages.
     At most ``fan_in`` shard results meet in one place.
     """
 
@@ -57,9 +66,7 @@ class TrainingSettings:
     rate_decay: float = 0.95
     weight_decay: float = 1e-5
     epsilon: float = 3e-5
-    min_shards: int = 8
-    min_shard_rows: int = 256
-    max_shard_rows: int = 16_384
+    shard_rows: int = 1_280
     fan_in: int = 64
 
     def __post_init__(self):
@@ -68,8 +75,7 @@ class TrainingSettings:
             raise ValueError(f"settings must be positive, and the fan-in at least 2: {self}")
 
     def shard_count(self, rows: int) -> int:
-        small = min(self.min_shards, -(-rows // self.min_shard_rows))
-        return max(small, -(-rows // self.max_shard_rows), 1)
+        return -(-rows // self.shard_rows)
 
 
 DEFAULT_TRAINING = TrainingSettings()
@@ -84,9 +90,9 @@ class Candidate:
     cohort: str = EVERYONE
 
     @classmethod
-    def of_family(cls, name: str, **changes) -> Candidate:
+    def of_family(cls, name: str, options: ModelOptions | None = None, **changes) -> Candidate:
         """A model for everyone that is named after its family."""
-        return cls(name, family(name, **changes))
+        return cls(name, family(name, **changes | dict(options or {})))
 
 
 @dataclass(frozen=True)
@@ -143,18 +149,18 @@ class _Run:
             "epoch_no": epoch_no if epoch_no <= self.last_epoch else None,
         }
 
-    def advance(self, sums: np.ndarray, journal: _Journal | None) -> None:
+    def advance(self, outcome: Outcome, journal: _Journal | None) -> None:
         """Take in a pass: close the epoch that it validated, and adopt the one that it trained."""
-        counters = dict(zip(COUNTERS, sums[: len(COUNTERS)].tolist()))
+        counters = dict(zip(COUNTERS, outcome.counters.tolist()))
         if self.train_loss is not None:
             self._close_epoch(counters)
             if journal:
                 journal.save(self)
         if not self.is_over:
-            average = sums[len(COUNTERS) :] / counters["rows"]
+            average = outcome.sums[:-1] / outcome.sums[-1]
             if not np.isfinite(average).all():
                 raise FloatingPointError(f"{self.name} diverged; lower the learning rate")
-            self.state = average.reshape(self.state.shape).astype(np.float32)
+            self.state[:, outcome.positions] = average
             self.updates = counters["updates"] / counters["rows"]
             self.train_loss = counters["loss"] / counters["batches"]
 
@@ -171,7 +177,7 @@ class _Run:
 
     def forecaster(self) -> Forecaster:
         params = unflatten(self.state[0].astype(np.float64), self.descent.shapes)
-        network = Network(self.descent.architecture, params)
+        network = Network(self.descent.architecture, params, readers=self.descent.readers)
         return Forecaster(self.name, network, self.descent.cohort, tuple(self.epochs))
 
 
@@ -249,6 +255,7 @@ def fit_forecasters(
             candidate.cohort,
             candidate.architecture,
             shapes,
+            table_readers(candidate.architecture, spec),
             spec.seed,
             settings.batch_size,
             settings.learning_rate,
@@ -266,7 +273,7 @@ def fit_forecasters(
         descents = {run.name: run.descent for run in runs}
         with cached_shards(data.sequences, counts, descents, spec) as shards:
             while active := [run for run in runs if not run.is_over]:
-                sums = shards.visit({run.name: run.next_visit() for run in active}, settings.fan_in)
+                done = shards.visit({run.name: run.next_visit() for run in active}, settings.fan_in)
                 for run in active:
-                    run.advance(sums[run.name], journal)
+                    run.advance(done[run.name], journal)
     return [run.forecaster() for run in runs]

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.kernels.batches import to_tensor
-from panelcast.kernels.descent import COUNTERS, Descent, unflatten
-from panelcast.kernels.layers import cap_length, mish
-from panelcast.kernels.network import Architecture, Network
-from panelcast.operators.models import FAMILIES, parameter_shapes
+from panelcast.kernels.batches import to_tensor, without_infinity
+from panelcast.kernels.descent import Descent, Outcome, unflatten
+from panelcast.kernels.layers import Embeddings, cap_length, mish
+from panelcast.kernels.network import Architecture, Bag, Network
+from panelcast.operators.models import FAMILIES, parameter_shapes, table_readers
 from panelcast.operators.training import initial_state
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.spec import EVERYONE
@@ -21,6 +21,8 @@ ARCHITECTURES = {
     "short_lookback": replace(FAMILIES["cnn_lstm"], lookback=2),
     "deep_with_attention": Architecture(hidden=6, layers=3, attention="multihead", highway=2),
     "often_reflected": Architecture(hidden=4, threshold=0.1, reflection=-0.5),
+    "uneven_embeddings": Architecture(hidden=4, embedding_widths=(5, 1)),
+    "with_a_bag": Architecture(hidden=4, bags=[Bag("both", TINY.categories, 3)]),
 }
 
 
@@ -30,6 +32,10 @@ def shapes_of(architecture):
     return parameter_shapes(architecture, vocabulary, TINY, EVERYONE)
 
 
+def network_of(architecture, params, noise=None):
+    return Network(architecture, params, noise, readers=table_readers(architecture, TINY))
+
+
 def random_batch(rng, count):
     codes = rng.integers(0, 4, (count, TINY.steps, len(TINY.categories)))
     numerics = rng.normal(size=(count, TINY.steps, len(TINY.numerics)))
@@ -43,7 +49,7 @@ def test_gradients_match_finite_differences(name):
     codes, numerics, pull = random_batch(rng, 5)
 
     def run(values):
-        network = Network(architecture, values, np.random.default_rng(2))
+        network = network_of(architecture, values, np.random.default_rng(2))
         outputs, back = network.run(codes, numerics)
         back(pull)
         return (outputs * pull).sum(), network.gradients
@@ -59,7 +65,8 @@ def test_gradients_match_finite_differences(name):
 def test_replacing_a_feature_equals_scoring_the_altered_sequence(name):
     rng = np.random.default_rng(3)
     shapes = shapes_of(ARCHITECTURES[name])
-    network = Network(ARCHITECTURES[name], {key: rng.normal(size=s) for key, s in shapes.items()})
+    params = {key: rng.normal(size=shape) for key, shape in shapes.items()}
+    network = network_of(ARCHITECTURES[name], params)
     (codes, numerics, _), (new_codes, new_numerics, _) = random_batch(rng, 4), random_batch(rng, 4)
     expected = [network.run(codes, numerics)[0]]
     for chosen in np.eye(numerics.shape[2], dtype=bool):
@@ -70,20 +77,53 @@ def test_replacing_a_feature_equals_scoring_the_altered_sequence(name):
     np.testing.assert_allclose(outputs, np.stack(expected, 1), rtol=1e-9, atol=1e-12)
 
 
-def test_the_first_adamw_step_decays_and_moves_by_the_learning_rate():
+def first_step(codes=None):
+    """The shapes of a small network, and the outcome of one step on ten customers."""
     architecture = Architecture(hidden=3, dropout=0)
-    shapes = shapes_of(architecture)
+    shapes, readers = shapes_of(architecture), table_readers(architecture, TINY)
     state = initial_state(shapes, [0.5] * TINY.horizons, seed=1)
-    codes, numerics, labels = random_batch(np.random.default_rng(4), 10)
+    any_codes, numerics, labels = random_batch(np.random.default_rng(4), 10)
+    codes = any_codes if codes is None else np.broadcast_to(codes, any_codes.shape)
     columns = {"codes": codes, "numerics": np.float32(numerics), "labels": np.float32(labels - 9)}
     records = np.empty(10, [(key, x.dtype, x.shape[1:]) for key, x in columns.items()])
     for key, x in columns.items():
         records[key] = x
     optimiser = {"batch_size": 64, "learning_rate": 0.1, "weight_decay": 0.5, "epsilon": 1e-8}
-    descent = Descent(EVERYONE, architecture, shapes, seed=1, rate_decay=0.5, **optimiser)
-    sums = descent.visit(0, records, records[:0], state, updates=0, validate=False, epoch_no=1)
-    stepped = sums[len(COUNTERS) :].reshape(3, -1)[0] / len(records)
-    assert unflatten(stepped, shapes)["head_b"] == pytest.approx(0.5 * (1 - 0.1 * 0.5) - 0.1)
+    descent = Descent(EVERYONE, architecture, shapes, readers, seed=1, rate_decay=0.5, **optimiser)
+    return shapes, descent.visit(0, records, records[:0], state, 0, validate=False, epoch_no=1)
+
+
+def test_the_first_adamw_step_decays_and_moves_by_the_learning_rate():
+    shapes, outcome = first_step()
+    stepped = unflatten(outcome.sums[0] / 10, shapes)
+    assert stepped["head_b"] == pytest.approx(0.5 * (1 - 0.1 * 0.5) - 0.1)
+
+
+def test_a_shard_returns_only_the_embedding_rows_of_its_own_codes():
+    (_, one), (_, other) = first_step([1, 3]), first_step([1, 0])
+    # Each of the two tables has four rows of two weights.
+    assert one.positions[:5].tolist() == [2, 3, 14, 15, 16]
+    total = Outcome.total([Outcome.from_bytes(one.to_bytes()), other])
+    assert total.positions[:7].tolist() == [2, 3, 8, 9, 14, 15, 16]
+    assert total.sums[-1, :7].tolist() == [20, 20, 10, 10, 10, 10, 20]
+
+
+@pytest.mark.parametrize("code", [-1, 4])
+def test_a_code_outside_its_table_is_an_error(code):
+    with pytest.raises(ValueError, match="outside"):
+        first_step([0, code])
+    with pytest.raises(ValueError, match="outside"):
+        Embeddings({"a": np.ones((4, 2))}, {"a": (0,)}).look_up(np.full((1, 1, 1), code), False)
+
+
+def test_a_bag_adds_its_rows_up_as_they_are():
+    bag = Embeddings({"bag": np.array([[9.0, -9.0], [1.0, 2.0]])}, {"bag": (0, 1)})
+    vectors, _ = bag.look_up(np.array([[[0, 1, 0], [1, 0, 0]]]), training=True)
+    assert vectors[0].T.tolist() == [[10, -7], [10, -7], [18, -18]]
+
+
+def test_only_infinite_inputs_are_replaced():
+    assert without_infinity(np.array([1e300, -np.inf, 0.5])).tolist() == [1e300, -1e15, 0.5]
 
 
 def test_embeddings_are_capped_before_mish():
@@ -98,6 +138,11 @@ def test_embeddings_are_capped_before_mish():
         {"attention": "additive"},
         {"dropout": 1},
         {"layers": 0},
+        {"conv_units": -1},
+        {"threshold": float("nan")},
+        {"embedding_widths": (2, 0)},
+        {"bags": [("alone", ["a"], 3)]},
+        {"bags": [("one", ["a", "b"], 3), ("two", ["b", "c"], 3)]},
         {"highway": 3, "uses_value": False},
         {"conv_units": 4, "kernel": 3, "lookback": 2},
     ],
