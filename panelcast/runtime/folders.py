@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import json
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Listing(NamedTuple):
+    """Some data files. ``signature`` changes with the path, size or modification time of any."""
+
+    files: int
+    largest: int
+    signature: str
+
+
 class Folder:
     """A folder on the cluster's storage; ``folder / name`` is a path inside it."""
 
@@ -29,6 +37,17 @@ class Folder:
         files, path = self._locate("")
         return files.getFileStatus(path).isFile()
 
+    def listing(self) -> Listing:
+        """Describe this file, or all the files below this folder, without opening any."""
+        files, path = self._locate("")
+        status = files.getFileStatus(path)
+        if status.isFile():
+            size, modified = status.getLen(), status.getModificationTime()
+            return Listing(1, size, f"{status.getPath().toString()} {size} {modified}")
+        below = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+        return Listing(*below.selectExpr("count(*)", "coalesce(max(length), 0)", digest).first())
+
     def has(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""
         files, path = self._locate(pattern)
@@ -80,6 +99,11 @@ class Folder:
         files, path = self._locate(name)
         files.mkdirs(path)
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder. It is meant only for what the caller itself wrote in this run."""
+        files, path = self._locate(name)
+        files.delete(path, True)
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when Spark exits."""
         files, path = self._locate("")

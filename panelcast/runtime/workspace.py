@@ -56,14 +56,14 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, path)
 
 
-def stage(frame: DataFrame, name: str) -> DataFrame:
+def stage(frame: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table.
 
     Readers then scan only the columns they need, and the planner chooses between a broadcast and
     a shuffle from the table's real size.
     """
     path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import shuffle_partitions
 from panelcast.spec import ENTITY
 
+BUCKET = "bucket"
 MAX_FOLDERS = 16
 
 Reduce = Callable[[DataFrame], DataFrame]
@@ -19,11 +22,13 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 class ChangeLog:
-    """One Parquet folder of changed rows per batch, which ``combine`` merges on reading.
+    """Rows in buckets of customers; a batch adds a Parquet folder to each bucket that it changes.
 
-    ``combine`` reduces any rows to one version per key. Once there are ``max_folders``, the next
-    batch writes the whole table instead, less what ``prune`` removes, so reads stay cheap. A batch
-    counts when its marker is written: a half-written one is redone, and a repeated one skipped.
+    ``combine`` reduces any rows to one version per key, and merges the folders on reading. A bucket
+    with more than ``max_folders`` is compacted into one, less what ``prune`` removes. Other buckets
+    are neither read nor written. There are as many buckets as the session had shuffle partitions
+    when the table was begun. A batch counts when its marker is written: a half-written one is
+    redone, and a repeated one skipped.
     """
 
     def __init__(
@@ -39,46 +44,96 @@ class ChangeLog:
         self.combine = combine
         self.prune = prune
         self.max_folders = max_folders
-        self._batches: list[int] = (folder.last_marker("_finished") or {}).get("batches", [])
-
-    def _rows(self, batches: Sequence[int]) -> DataFrame:
-        paths = (self.folder / f"batch-{batch_id:012d}" for batch_id in batches)
+        begun = {"buckets": shuffle_partitions(folder.spark), "batch_id": -1, "folders": []}
+        marker = folder.last_marker("_finished") or begun
+        self.buckets: int = marker["buckets"]
+        self._batch_id: int = marker["batch_id"]
+        self._folders: dict[int, list[str]] = dict(marker["folders"])
+        self._written_here: set[str] = set()
+
+    def bucket(self) -> Column:
+        return F.pmod(F.hash(ENTITY), F.lit(self.buckets))
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        paths = (self.folder / name for name in names)
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, batch_id: int, earlier: Sequence[int]) -> None:
-        if self._batches and batch_id <= self._batches[-1]:
-            return
-        rows.write.parquet(self.folder / f"batch-{batch_id:012d}", mode="overwrite")
-        batches = [*earlier, batch_id]
-        self.folder.write_marker(f"_finished/{batch_id:012d}.json", {"batches": batches})
-        self._batches = batches
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, batch_id, [])
+    def _buckets_in(self, name: str) -> dict[int, str]:
+        entries = self.folder.names(name)
+        return {int(entry.removeprefix(f"{BUCKET}=")): f"{name}/{entry}" for entry in entries}
+
+    def _write(self, rows: DataFrame, bucket: Column, name: str) -> dict[int, str]:
+        (
+            rows.withColumn(BUCKET, bucket)
+            .repartitionById(self.buckets, BUCKET)
+            .write.option("partitionOverwriteMode", "static")
+            .parquet(self.folder / name, "overwrite", partitionBy=BUCKET)
+        )
+        written = self._buckets_in(name)
+        self._written_here.update(written.values())
+        return written
+
+    def _finish(self, batch_id: int, changed: dict[int, list[str]]) -> None:
+        folders = self._folders | changed
+        marker = {"buckets": self.buckets, "batch_id": batch_id, "folders": list(folders.items())}
+        self.folder.write_marker(f"_finished/{batch_id:012d}.json", marker)
+        self._batch_id, self._folders = batch_id, folders
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch's changes, which should already be combined among themselves."""
-        if len(self._batches) < self.max_folders:
-            self._write(changes, batch_id, self._batches)
-        else:
-            self.replace(self.prune(self.combine(self.rows().unionByName(changes))), batch_id)
-
-    def rows(self) -> DataFrame:
-        """All saved rows, not yet combined."""
-        return self._rows(self._batches)
-
-    def read(self) -> DataFrame:
-        return self.combine(self.rows())
+        if batch_id <= self._batch_id:
+            return
+        added = self._write(changes, self.bucket(), f"batch-{batch_id:012d}")
+        changed = {at: [*self._folders.get(at, ()), name] for at, name in added.items()}
+        if full := [at for at, names in changed.items() if len(names) > self.max_folders]:
+            rows = self.prune(self.combine(self._read(name for at in full for name in changed[at])))
+            compacted = self._write(rows, self.bucket(), f"compacted-{batch_id:012d}")
+            changed |= {at: [compacted[at]] if at in compacted else [] for at in full}
+        self._finish(batch_id, changed)
+
+    def replace(self, rows: DataFrame, bucket: Column, batch_id: int) -> None:
+        """Make ``rows`` the whole content of the buckets that they fall into."""
+        if batch_id > self._batch_id:
+            written = self._write(rows, bucket, f"batch-{batch_id:012d}")
+            self._finish(batch_id, {at: [name] for at, name in written.items()})
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the customers of ``rows`` may already be saved."""
+        if not self._folders:
+            return []
+        return [at for (at,) in rows.select(self.bucket()).distinct().collect()]
+
+    def changed_buckets(self) -> list[int]:
+        """The buckets that the last batch wrote to."""
+        return list(self._buckets_in(f"batch-{self._batch_id:012d}"))
+
+    def rows(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The saved rows of some buckets or of all, not yet combined."""
+        buckets = self._folders if buckets is None else buckets
+        return self._read(name for at in buckets for name in self._folders.get(at, ()))
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        return self.combine(self.rows(buckets))
 
     def rows_of_changed_entities(self) -> DataFrame:
         """All saved rows, not yet combined, of the customers that the last batch wrote."""
-        last = self._rows(self._batches[-1:])
-        if len(self._batches) < 2:
+        added = self._buckets_in(f"batch-{self._batch_id:012d}")
+        last = self._read(added.values())
+        earlier = [name for at in added for name in self._folders[at] if name != added[at]]
+        if not earlier:
             return last
-        return last.unionByName(self._rows(self._batches[:-1]).join(last, ENTITY, "left_semi"))
+        return last.unionByName(self._read(earlier).join(last, ENTITY, "left_semi"))
+
+    def _unused(self, names: Iterable[str]) -> list[str]:
+        return sorted(set(names).difference(*self._folders.values()))
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for the owner's retention policy."""
-        first = f"batch-{min(self._batches, default=0):012d}"
-        return [self.folder / name for name in self.folder.names() if name < first]
+        present = (name for top in self.folder.names() for name in self._buckets_in(top).values())
+        return [self.folder / name for name in self._unused(present)]
+
+    def vacuum(self) -> None:
+        """Remove the superseded folders that this object wrote. No batch may be under way."""
+        for name in self._unused(self._written_here):
+            self.folder.remove(name)
+            self._written_here.remove(name)

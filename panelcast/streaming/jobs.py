@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.history import pack_event_counts
 from panelcast.plans.inputs import Inputs
-from panelcast.runtime.workspace import output_folder, stage
+from panelcast.runtime.workspace import output_folder
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 from panelcast.streaming import sinks
 from panelcast.streaming.source import DEFAULT_BATCHES, catch_up, table_stream
@@ -41,7 +41,8 @@ def stream_labels(
     """Keep every customer's labels up to date as outcomes, refunds and late bookings arrive."""
     folder = output_folder(spark, output_dir, "stream_labels")
     ledger = sinks.LabelLedger(folder, spec)
-    catch_up(table_stream(data_dir, "outcomes", folder, spec, batches), folder, ledger)
+    stream = table_stream(data_dir, "outcomes", folder, spec, batches)
+    catch_up(stream, folder, ledger, ledger.tables)
     return ledger.read()
 
 
@@ -56,7 +57,7 @@ def stream_latest_facts(
     folder = output_folder(spark, output_dir, "stream_latest_facts")
     facts = sinks.LatestFacts(folder, spec)
     stream = table_stream(data_dir, "snapshots", folder, spec, batches, facts.columns)
-    catch_up(stream, folder, facts)
+    catch_up(stream, folder, facts, facts.tables)
     return facts.read()
 
 
@@ -71,7 +72,7 @@ def stream_transitions(
     folder = output_folder(spark, output_dir, "stream_transitions")
     moves = sinks.TransitionLog(folder, Inputs(spark, data_dir, spec).transitions(), spec)
     stream = table_stream(data_dir, "snapshots", folder, spec, batches, moves.columns)
-    catch_up(stream, folder, moves)
+    catch_up(stream, folder, moves, moves.tables)
     return moves.read()
 
 
@@ -88,7 +89,8 @@ def stream_scoring(
     (forecaster,), fit = Inputs(spark, data_dir, spec, model_dir).stored_models([model])
     folder = output_folder(spark, output_dir, "stream_scoring")
     forecasts = sinks.RollingForecasts(folder, forecaster, fit, spec)
-    catch_up(table_stream(data_dir, "snapshots", folder, spec, batches), folder, forecasts)
+    stream = table_stream(data_dir, "snapshots", folder, spec, batches)
+    catch_up(stream, folder, forecasts, forecasts.tables)
     return forecasts.read()
 
 
@@ -101,7 +103,7 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Monitor the errors of the current forecasts, per horizon, while their outcomes arrive."""
     folder = output_folder(spark, output_dir, "stream_forecast_errors")
-    forecasts = stage(Inputs(spark, data_dir, spec).forecasts, "forecasts")
-    monitor = sinks.ErrorMonitor(folder, forecasts, spec)
-    catch_up(table_stream(data_dir, "outcomes", folder, spec, batches), folder, monitor)
+    monitor = sinks.ErrorMonitor(folder, Inputs(spark, data_dir, spec).forecasts, spec)
+    stream = table_stream(data_dir, "outcomes", folder, spec, batches)
+    catch_up(stream, folder, monitor, monitor.tables)
     return monitor.read()

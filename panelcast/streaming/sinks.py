@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.errors import TOTAL_METRICS
+from panelcast.functions.errors import TOTAL_METRICS, rolled_up_sums
 from panelcast.functions.literals import quote, without_nan
 from panelcast.operators import history, reports
 from panelcast.operators.cohorts import detect_transitions
@@ -25,6 +25,7 @@ from panelcast.operators.scoring import forecast
 from panelcast.operators.sequences import gather_latest, pad_steps
 from panelcast.operators.skew import drop_repeats, first_rows
 from panelcast.runtime.folders import Folder
+from panelcast.runtime.workspace import stage
 from panelcast.sources.dated import balanced_by, dates_in
 from panelcast.sources.tables import table_schemas, typed
 from panelcast.spec import (
@@ -92,60 +93,82 @@ class SnapshotLanding:
 
 
 class LabelLedger:
-    """Keeps the sum of each customer's outcomes at each horizon.
+    """Keeps each customer's label at each horizon; a batch saves the new label of all it changes.
 
-    The raw sum is saved, NaN included, since a later amount must not revive a spoilt label.
+    The raw sum is saved beside it, NaN included, since a later amount must not revive a spoilt
+    label. Of two versions of a label, the one that counts more rows is the newer.
     """
 
     def __init__(self, folder: Folder, spec: PanelSpec):
         self.spec = spec
-        sums = "amount double, row_count bigint, last_loaded_at timestamp_ntz"
-        schema = f"{ENTITY} string, {HORIZON} int, {sums}"
-        self.table = ChangeLog(folder.child("labels"), schema, self._add_up)
+        figures = "label double, row_count bigint, last_loaded_at timestamp_ntz, amount double"
+        schema = f"{ENTITY} string, {HORIZON} int, {figures}"
+        self.table = ChangeLog(folder.child("labels"), schema, self._current)
+        self.tables = (self.table,)
 
     @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(ENTITY, HORIZON).agg(
-            F.expr("sum(amount) AS amount"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("max(last_loaded_at) AS last_loaded_at"),
-        )
+    def _current(rows: DataFrame) -> DataFrame:
+        newest = (F.max_by(name, "row_count").alias(name) for name in rows.columns[2:])
+        return rows.groupBy(ENTITY, HORIZON).agg(*newest)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        amounts = label_rows(batch, self.spec).selectExpr(
+        arrived = label_rows(batch, self.spec).selectExpr(
+            ENTITY, HORIZON, f"{quote(self.spec.value)} AS booked", f"{LOADED} AS last_loaded_at"
+        )
+        saved = self.table.rows(self.table.buckets_of(arrived))
+        totals = (
+            saved.unionByName(arrived, allowMissingColumns=True)
+            .groupBy(ENTITY, HORIZON)
+            .agg(
+                F.expr("count_if(row_count IS NULL) AS new_rows"),
+                F.expr("coalesce(max(row_count), 0) AS old_rows"),
+                F.expr("max(last_loaded_at) AS last_loaded_at"),
+                F.expr("coalesce(max_by(amount, row_count), 0) + coalesce(sum(booked), 0) AS amount"),
+            )
+        )
+        changes = totals.where("new_rows > 0").selectExpr(
             ENTITY,
             HORIZON,
-            f"{quote(self.spec.value)} AS amount",
-            "1L AS row_count",
-            f"{LOADED} AS last_loaded_at",
+            f"{settled('amount')} AS label",
+            "old_rows + new_rows AS row_count",
+            "last_loaded_at",
+            "amount",
         )
-        self.table.upsert(self._add_up(amounts), batch_id)
+        self.table.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
-        label = f"{settled('amount')} AS label"
-        return self.table.read().selectExpr(ENTITY, HORIZON, label, "row_count", "last_loaded_at")
+        return self.table.read().drop("amount")
 
 
 class ErrorMonitor:
     """Saves the error totals of fixed forecasts after every batch of their outcomes.
 
-    Each report is worked out from the current labels, so no rounding builds up over revisions.
+    Error sums are kept per bucket of customers. Those of a changed bucket are worked out afresh
+    from its current labels, so no rounding builds up over revisions.
     """
 
     def __init__(self, folder: Folder, forecasts: DataFrame, spec: PanelSpec):
         self.spec = spec
-        self.forecasts = forecasts
         self.ledger = LabelLedger(folder, spec)
+        in_buckets = forecasts.withColumn("part", self.ledger.table.bucket())
+        self.forecasts = stage(in_buckets.repartition("part"), "forecasts", partition_by="part")
+        self.sums = ChangeLog(folder.child("error_sums"), self._sums([]).schema.toDDL())
         self.reports = ChangeLog(folder.child("reports"), self._report().schema.toDDL())
+        self.tables = (self.ledger.table, self.sums, self.reports)
+
+    def _sums(self, buckets: list[int]) -> DataFrame:
+        labels = sum_by_horizon(self.ledger.table.read(buckets), "label", self.spec)
+        scored = self.forecasts.where(F.col("part").isin(buckets)).join(labels, ENTITY)
+        return reports.sum_errors(horizon_pairs(scored, ["part", MODEL]), ["part", MODEL, HORIZON])
 
     def _report(self) -> DataFrame:
-        labels = sum_by_horizon(self.ledger.table.rows(), "amount", self.spec)
-        pairs = horizon_pairs(self.forecasts.join(labels, ENTITY), [MODEL])
-        return reports.measure(pairs, [MODEL, HORIZON], TOTAL_METRICS)
+        totals = self.sums.read().groupBy(MODEL, HORIZON).agg(*rolled_up_sums())
+        return reports.as_metrics(totals, TOTAL_METRICS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.ledger(batch, batch_id)
-        self.reports.replace(self._report(), batch_id)
+        self.sums.replace(self._sums(self.ledger.table.changed_buckets()), F.col("part"), batch_id)
+        self.reports.replace(self._report(), F.lit(0), batch_id)
 
     def read(self) -> DataFrame:
         return self.reports.read()
@@ -159,6 +182,7 @@ class LatestFacts:
         self.columns = (*ROW_KEY, spec.value, *spec.categories)
         fields = [_KEY_FIELDS, f"{quote(spec.value)} double", *typed(spec.categories, "string")]
         self.table = ChangeLog(folder.child("facts"), ", ".join(fields), self._latest)
+        self.tables = (self.table,)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return history.latest_facts(rows, self.spec, (TIME, LOADED, self.spec.value))
@@ -190,6 +214,7 @@ class TransitionLog:
             f"{ENTITY} string, moves array<struct<{move}>>, batch_id bigint",
             lambda rows: _newest(rows, ENTITY),
         )
+        self.tables = (self.states, self.table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = history.dated_rows(batch.selectExpr(*map(quote, self.columns)))
@@ -225,11 +250,12 @@ class RollingForecasts:
             f"{ENTITY} string, {HORIZON} int, {values}, batch_id bigint",
             lambda rows: _newest(rows, ENTITY, HORIZON),
         )
+        self.tables = (self.steps, self.table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spec, fit = self.spec, self.fit
         self.steps.upsert(history.daily_rows(history.dated_rows(batch)), batch_id)
-        rows = fit.transform(self.steps.rows_of_changed_entities().repartition(ENTITY), spec)
+        rows = fit.transform(self.steps.rows_of_changed_entities(), spec, by_entity=True)
         sequences = pad_steps(gather_latest(rows, spec), fit.vocabulary, spec)
         dated = sequences.withColumn("origin_date", F.to_date(TIME))
         keep = [ENTITY, "origin_date", "step_count"]

@@ -10,8 +10,11 @@ from panelcast.functions.literals import quote
 from panelcast.runtime.folders import Folder
 from panelcast.sources.tables import read_table, table_path
 from panelcast.spec import PanelSpec
+from panelcast.streaming.change_log import ChangeLog
 
 DEFAULT_BATCHES = 3
+# The most that a failure can make a stream repeat, unless a single file is larger.
+MAX_BATCH_BYTES = 256 << 30
 
 
 def table_stream(
@@ -21,35 +24,57 @@ def table_stream(
     spec: PanelSpec,
     batches: int = DEFAULT_BATCHES,
     columns: Sequence[str] | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """A stream of a table's ``columns`` that takes today's backlog in about ``batches`` batches.
 
+    There are more batches where that is needed to keep each within ``max_batch_bytes``.
+
     A table that is a folder is read in place, and files that land in it later are picked up by the
     next run. A table that is a single file cannot be streamed, so it is first dealt out to
-    deliveries under ``folder``; a restart reuses them.
+    deliveries under ``folder``; a restart reuses them, and fails if the file has changed since.
     """
     if batches < 1:
         raise ValueError("a stream needs at least one batch")
     spark, path = folder.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name, spec)
     table = table.selectExpr(*map(quote, columns or table.columns))
-    if Folder(spark, path).is_file():
-        path = folder / "deliveries"
-        if not folder.read_marker("deliveries.json"):
-            dealt = table.repartition(batches * spark.sparkContext.defaultParallelism)
-            dealt.write.parquet(path, mode="overwrite")
-            folder.write_marker("deliveries.json", {"source": table_path(data_dir, name)})
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    stream = reader.option("maxFilesPerTrigger", max(1, -(-files // batches))).parquet(path)
+    source = Folder(spark, path)
+    if source.is_file():
+        source = _deliveries(table, source, folder, batches * spark.sparkContext.defaultParallelism)
+    listing = source.listing()
+    files = max(1, -(-listing.files // batches))
+    fits = files * listing.largest <= max_batch_bytes
+    limit = {"maxFilesPerTrigger": files} if fits else {"maxBytesPerTrigger": max_batch_bytes}
+    stream = spark.readStream.schema(table.schema).options(**limit).parquet(source.path)
     return stream.selectExpr(*map(quote, table.columns))
 
 
-def catch_up(stream: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand every batch that has arrived to ``handle``, then stop.
+def _deliveries(table: DataFrame, file: Folder, folder: Folder, count: int) -> Folder:
+    marker, source = folder.read_marker("deliveries.json"), file.listing().signature
+    if not marker:
+        table.repartition(count).write.parquet(folder / "deliveries", mode="overwrite")
+        folder.write_marker("deliveries.json", {"source": source})
+    elif marker["source"] != source:
+        raise ValueError(
+            f"{folder.path} was fed from another file ({marker['source']}); use a new output folder,"
+            " or deliver changes as new files of a folder"
+        )
+    return folder.child("deliveries")
+
+
+def catch_up(
+    stream: DataFrame,
+    folder: Folder,
+    handle: Callable[[DataFrame, int], None],
+    tables: Sequence[ChangeLog] = (),
+) -> None:
+    """Hand every batch that has arrived to ``handle``, then stop and vacuum its ``tables``.
 
     Offsets are kept under ``folder``. After a failure Spark repeats the unfinished batch with the
     same rows and id, so ``handle`` has to be idempotent for that id.
     """
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     writer.option("checkpointLocation", folder / "offsets").start().awaitTermination()
+    for table in tables:
+        table.vacuum()

@@ -104,19 +104,54 @@ def test_restatements_withdraw_and_add_transitions(spark, folder):
     assert counts == [0, 1, 0, 0, 1]
 
 
-def test_a_batch_writes_only_its_changes_until_the_log_is_compacted(spark, folder):
+def test_a_batch_of_one_customer_reads_writes_and_compacts_one_bucket(spark, folder):
     rows = [tiny_panel.history(f"c{n}", [NEW, ACTIVE])[1] for n in range(40)]
     late = restated(tiny_panel.history("c0", [NEW])[0], NEW)
     for batch_id, batch in enumerate([rows, [restated(rows[0], None)], [late], [late]]):
         facts = sinks.LatestFacts(folder, TINY)
         facts.table.max_folders = 2
         facts(tiny_panel.frame(spark, "snapshots", batch), batch_id)
-    paths = [folder / f"facts/{name}" for name in folder.names("facts")]
-    assert [spark.read.parquet(path).count() for path in paths] == [40, 1, 40, 1]
-    assert facts.table.superseded() == paths[:2]
+    first, *later = (folder.names(f"facts/{name}") for name in folder.names("facts"))
+    [own] = later[0]
+    assert len(first) == 8 and later == [[own]] * 4
+    touched = [*facts.table.rows_of_changed_entities().inputFiles(), *facts.table.superseded()]
+    assert len(touched) == 2 + 3 and all(own in path for path in touched)
     assert sorted(row[TINY.state] for row in facts.read().collect()) == [ACTIVE] * 39 + ["UNKNOWN"]
 
 
+def test_each_batch_saves_whole_labels_and_a_run_vacuums_only_its_own_folders(spark, folder):
+    def book(ledger, batch_id, amounts):
+        ledger(tiny_panel.frame(spark, "outcomes", tiny_panel.outcomes("a", amounts)), batch_id)
+
+    book(sinks.LabelLedger(folder, TINY), 0, [1, 2])
+    ledger = sinks.LabelLedger(folder, TINY)
+    ledger.table.max_folders = 1
+    book(ledger, 1, [10])
+    earlier, own = ledger.table.superseded()
+    assert spark.read.parquet(own).select("horizon", "label", "row_count").collect() == [(1, 11, 2)]
+    ledger.table.vacuum()
+    assert ledger.table.superseded() == [earlier]
+    assert sorted(row.label for row in ledger.read().collect()) == [2, 11]
+
+
+def test_batches_keep_within_their_bytes(spark, folder, tmp_path):
+    for amount in range(4):
+        rows = tiny_panel.outcomes("a", [amount])
+        data_dir = tiny_panel.write_tables(spark, tmp_path / "in", outcomes=rows)
+    two_files = 2 * folder.child("in/outcomes.parquet").listing().largest
+    stream = table_stream(data_dir, "outcomes", folder, TINY, batches=1, max_batch_bytes=two_files)
+    sizes = []
+    catch_up(stream, folder, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [2, 2]
+
+
+def test_a_changed_source_file_is_refused(spark, small_dir, medium_dir, folder):
+    for _ in range(2):
+        table_stream(small_dir, "outcomes", folder, SPEC)
+    with pytest.raises(ValueError, match="another file"):
+        jobs.stream_labels(spark, medium_dir, folder.path)
+
+
 def test_pruning_old_dates_changes_no_forecast(spark, awkward_dir, folder):
     (model,), fit = Inputs(spark, awkward_dir, SPEC).stored_models(["cnn_12"])
     forecasts = sinks.RollingForecasts(folder, model, fit, SPEC)
