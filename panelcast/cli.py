@@ -7,16 +7,19 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from panelcast.operators.training import TrainingSettings
+from panelcast.kernels.network import Bag
+from panelcast.operators.models import family
+from panelcast.operators.training import Candidate, TrainingSettings
 from panelcast.plans import (
     cohorts,
     datasets,
     end_to_end,
+    experiments,
     features,
     importance,
     panel,
@@ -35,6 +38,7 @@ JOB_MODULES = (
     datasets,
     training,
     end_to_end,
+    experiments,
     scoring,
     reports,
     importance,
@@ -75,13 +79,28 @@ def transition(text: str) -> Transition:
     return Transition(**_fields(text))
 
 
+def candidate(text: str) -> Candidate:
+    """A ``name``, a ``family`` and any options of the model."""
+    fields = _fields(text)
+    return Candidate(fields.pop("name"), family(fields.pop("family", "cnn_lstm"), **fields))
+
+
+def bag(text: str) -> Bag:
+    return Bag(**_fields(text))
+
+
 # How a job's parameter of each type is given on the command line.
 OPTION_KINDS = {
     "str": {},
     "int": {"type": int},
     "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat},
+    "datetime": {"type": datetime.fromisoformat},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
+    "Sequence[Bag]": {"type": bag, "nargs": "+", "metavar": "JSON"},
+    "Sequence[Candidate]": {"type": candidate, "nargs": "+", "metavar": "JSON"},
+    "ModelOptions": {"type": _fields, "metavar": "JSON"},
     "PanelSpec": {"type": panel_spec, "metavar": "JSON"},
     "TrainingSettings": {"type": training_settings, "metavar": "JSON"},
     "Transition": {"type": transition, "metavar": "JSON"},

@@ -143,8 +143,16 @@ class Ranges:
         scaled = (self._scaled(name, f"labels[{at}]", fill=True) for at, name in features)
         return self._with_columns(rows, {"scaled_labels": array_sql(scaled)})
 
+    def _in_money(self, scaled: str, horizon: str, spec: PanelSpec) -> str:
+        lows, spans = zip(*map(self._low_and_span, spec.label_features))
+        low, span = (f"element_at({array_sql(side)}, {horizon})" for side in (lows, spans))
+        return f"{scaled} * {span} + {low}"
+
     def restore(self, rows: DataFrame, scaled: str, name: str, spec: PanelSpec) -> DataFrame:
         """Add ``name``: the SQL value ``scaled`` in money, by the range of the row's horizon."""
-        lows, spans = zip(*map(self._low_and_span, spec.label_features))
-        low, span = (f"element_at({array_sql(side)}, {HORIZON})" for side in (lows, spans))
-        return self._with_columns(rows, {name: f"{scaled} * {span} + {low}"})
+        return self._with_columns(rows, {name: self._in_money(scaled, HORIZON, spec)})
+
+    def restore_all(self, rows: DataFrame, scaled: str, name: str, spec: PanelSpec) -> DataFrame:
+        """Like ``restore``, for an array with one value per horizon."""
+        restored = f"transform({scaled}, (x, at) -> {self._in_money('x', 'at + 1', spec)})"
+        return self._with_columns(rows, {name: restored})

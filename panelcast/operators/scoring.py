@@ -53,11 +53,10 @@ def map_networks(
     return sequences.select(*map(quote, needed)).mapInArrow(apply, schema)
 
 
-def network_outputs(
+def _output_vectors(
     sequences: DataFrame, forecasters: Sequence[Forecaster], keep: Sequence[str]
 ) -> DataFrame:
-    """One row per sequence, forecaster and horizon with ``net_output``, in scaled units."""
-    scored = map_networks(
+    return map_networks(
         sequences,
         forecasters,
         keep,
@@ -65,6 +64,13 @@ def network_outputs(
         outputs=["outputs"],
         compute=lambda network, codes, numerics: network.run(codes, without_infinity(numerics))[:1],
     )
+
+
+def network_outputs(
+    sequences: DataFrame, forecasters: Sequence[Forecaster], keep: Sequence[str]
+) -> DataFrame:
+    """One row per sequence, forecaster and horizon with ``net_output``, in scaled units."""
+    scored = _output_vectors(sequences, forecasters, keep)
     return scored.selectExpr("*", "posexplode(outputs) AS (at, net_output)").selectExpr(
         MODEL, *map(quote, keep), f"at + 1 AS {HORIZON}", "net_output"
     )
@@ -83,3 +89,16 @@ def forecast(
     """
     outputs = network_outputs(sequences, forecasters, keep)
     return ranges.restore(outputs, "greatest(net_output, 0D)", "y_pred", spec)
+
+
+def forecast_vectors(
+    sequences: DataFrame,
+    forecasters: Sequence[Forecaster],
+    ranges: Ranges,
+    keep: Sequence[str],
+    spec: PanelSpec,
+) -> DataFrame:
+    """The values of ``forecast`` as one array ``pred_cltv`` per sequence and forecaster."""
+    outputs = _output_vectors(sequences, forecasters, keep)
+    floored = "transform(outputs, x -> greatest(x, 0D))"
+    return ranges.restore_all(outputs, floored, "pred_cltv", spec).drop("outputs")

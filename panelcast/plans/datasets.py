@@ -46,11 +46,12 @@ def save_datasets(
 ) -> DatasetStore:
     """Prepare each transition's cohort, or everyone, and save it with its codes and ranges.
 
-    With ``resume``, cohorts that the folder already holds by the same recipe are left alone.
+    With ``resume``, cohorts that the folder already holds by the same recipe, from the very same
+    files, are left alone.
     """
     store = DatasetStore(folder, inputs.spec)
     rules = {EVERYONE: None} if transitions is None else {rule.name: rule for rule in transitions}
-    settings = f"{max_entities=} {distinct_dates=} {inputs.data_dir} {inputs.spec}"
+    settings = f"{max_entities=} {distinct_dates=} {inputs.signature()} {inputs.spec}"
     recipes = {name: f"{rule} {settings}" for name, rule in rules.items()}
     if resume:
         recipes = {name: how for name, how in recipes.items() if not store.is_saved(name, how)}
@@ -126,7 +127,7 @@ def prepare_all_cohorts(
     """Build and save a dataset for every valid rule, each with its own split, codes and ranges.
 
     A rerun into the same folder completes the cohorts that are missing, unfinished or defined
-    differently now. Turn ``resume`` off to rebuild all of them from fresh data.
+    differently now, and rebuilds all if the input files have changed or ``resume`` is off.
     """
     inputs = Inputs(spark, data_dir, spec)
     transitions = inputs.transitions()
@@ -141,7 +142,7 @@ def load_prepared(
     output_dir: str | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Load the saved dataset of all customers for training, preparing it first if it is absent.
+    """Load the saved dataset of all customers for training, preparing it first unless it is current.
 
     Repeats are dropped, current value and labels are scaled by their saved train ranges, and
     whatever is missing is filled.
@@ -177,13 +178,14 @@ def build_sequences(
 ) -> DataFrame:
     """Build and save one padded model input, with labels and facts, per labelled customer.
 
-    Active subscribers are left out, and their number is reported.
+    Active subscribers are left out, and their number is saved in ``exclusions.json``.
     """
     store = SequenceStore(output_folder(spark, output_dir, "build_sequences"), spec)
     padded = checkpoint(_everyones_sequences(Inputs(spark, data_dir, spec)))
     kept = sequences.keep_trainable(padded, spec, keep_subscribers=False)
     subscribers = padded.where(F.col("last_state") == SUBSCRIBER)
     _, left_out = run_together(spark, lambda: store.save(kept), subscribers.count)
+    store.record_exclusions(left_out)
     log.info("left out %d active subscribers", left_out)
     return _as_sequences(kept, spec)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.functions.errors import SEGMENT_METRICS
 from panelcast.functions.literals import quote
 from panelcast.operators import reports
+from panelcast.operators.models import ModelOptions
 from panelcast.operators.sequences import keep_trainable
 from panelcast.operators.training import (
     DEFAULT_TRAINING,
@@ -90,10 +91,10 @@ class Workflow:
         save_report(pairs, self.levels, self.folder.child("report"))
 
     def run(self) -> None:
-        setup = f"{self.inputs.data_dir} {self.candidate} {self.settings} {self.spec}"
+        setup = f"{self.inputs.signature()} {self.candidate} {self.settings} {self.spec}"
         markers = {name: self.folder.read_marker(f"finished/{name}.json") for name in self.stages}
         if any(marker and marker["setup"] != setup for marker in markers.values()):
-            raise ValueError(f"{self.folder.path} holds a run with other settings")
+            raise ValueError(f"{self.folder.path} holds a run with other settings or input files")
         due = list(dropwhile(markers.get, self.stages))
         for name in filter(markers.get, due):
             self.folder.write_marker(f"finished/{name}.json", {})
@@ -110,13 +111,14 @@ def forecast_end_to_end(
     model: str = "cnn_lstm",
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
+    options: ModelOptions | None = None,
 ) -> DataFrame:
     """Prepare, train, predict and report; return the test errors by horizon and state.
 
-    ``model`` names the family and ``spec`` holds the calendars. Run it again with the same
-    ``output_dir`` to go on after a stop.
+    ``model`` names the family, ``options`` changes its settings and ``spec`` holds the calendars.
+    Run it again with the same ``output_dir`` to go on after a stop.
     """
-    candidate = Candidate.of_family(model)
+    candidate = Candidate.of_family(model, options)
     folder = output_folder(spark, output_dir, "forecast_end_to_end")
     Workflow(Inputs(spark, data_dir, spec), folder, candidate, settings).run()
     by_state = spark.read.parquet(folder / "report/metrics").where("report_level = 'state'")

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_of, constant, quote
+from panelcast.kernels.network import Bag
 from panelcast.operators import audits, embeddings
 from panelcast.operators.datasets import Everyone
 from panelcast.operators.history import distinct_rows
-from panelcast.operators.models import read_parameters
+from panelcast.operators.models import BAGS, read_parameters
 from panelcast.operators.scaling import Ranges, measure_ranges
-from panelcast.operators.sequences import scoring_inputs
+from panelcast.operators.sequences import inputs_for_all
 from panelcast.operators.vocabulary import rank_categories
 from panelcast.plans.inputs import Inputs
 from panelcast.runtime.bounded import local_frame
@@ -32,9 +33,6 @@ from panelcast.spec import (
     code_column,
 )
 
-# The categories that share each table of the stored embedding bags.
-BAGS = {"source": ("cc_source", "dc_source"), "purpose": ("cc_purpose", "dc_purpose")}
-
 
 def category_vocabulary(
     spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC
@@ -126,40 +124,55 @@ def embed_categories(
     model: str = "cnn_12",
     zero_for_code_0: Sequence[str] = (),
     spec: PanelSpec = DEFAULT_SPEC,
+    column_each: bool = False,
 ) -> DataFrame:
     """Replace each snapshot's categories with a stored model's concatenated embedding.
 
-    In the categories named by ``zero_for_code_0``, code 0 gets the zero vector.
+    In the categories named by ``zero_for_code_0``, code 0 gets the zero vector. ``column_each``
+    gives every category a column ``<category>_embedding`` instead.
     """
     rows, parameters = _coded_rows(Inputs(spark, data_dir, spec), model, spec.categories)
     tables = embeddings.activated_tables(parameters, spec.categories, zero_for_code_0)
-    vectors = embeddings.embedding(tables, _codes(spec.categories))
-    return rows.select(*ROW_KEY, vectors.alias("embedding"))
+    codes = _codes(spec.categories)
+    if not column_each:
+        return rows.select(*ROW_KEY, embeddings.embedding(tables, codes).alias("embedding"))
+    vectors = (
+        embeddings.vector(tables[name], code).alias(f"{name}_embedding")
+        for name, code in zip(spec.categories, codes)
+    )
+    return rows.select(*ROW_KEY, *vectors)
 
 
 def embed_sequences(
     spark: SparkSession, data_dir: str, model: str = "cnn_12", spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Give each customer's padded history as the embeddings that a stored model sees, by step."""
+    """Give each customer's padded history as the embeddings that a stored model sees, by step.
+
+    A history with more rows than there are dates keeps the last row of each date.
+    """
     inputs = Inputs(spark, data_dir, spec)
     crowd, ((stored,), fit) = run_together(
         spark, inputs.crowd, lambda: inputs.stored_models([model])
     )
     categories_only = replace(spec, measures=(), event_counts=())
     tables = embeddings.activated_tables(stored.network.params, spec.categories)
-    return scoring_inputs(inputs.history, crowd, fit, categories_only).select(
+    return inputs_for_all(inputs.history, crowd, fit, categories_only).select(
         ENTITY, embeddings.sequence_embedding(tables, "cat_seq").alias("embedding_seq")
     )
 
 
 def embed_category_bag(
-    spark: SparkSession, data_dir: str, model: str = "bags", spec: PanelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "bags",
+    bags: Sequence[Bag] = BAGS,
+    spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Embed related categories through one shared table and sum their vectors, per snapshot."""
-    categories = [name for members in BAGS.values() for name in members]
+    categories = [name for bag in bags for name in bag.categories]
     rows, tables = _coded_rows(Inputs(spark, data_dir, spec), model, categories)
     vectors = (
         embeddings.bag(tables[f"bag_{name}"], _codes(members)).alias(f"{name}_vector")
-        for name, members in BAGS.items()
+        for name, members, _ in bags
     )
     return rows.select(*ROW_KEY, *vectors)

@@ -20,8 +20,9 @@ from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.session import run_together
+from panelcast.sources.forecast_log import ForecastLog
 from panelcast.sources.model_store import ModelStore
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, table_path
 from panelcast.spec import ENTITY, Calendar, PanelSpec, Transition
 
 
@@ -30,13 +31,19 @@ class Inputs:
     """The tables in ``data_dir``. Properties only build plans; methods may run Spark jobs.
 
     Models come from those tables too, unless ``model_dir`` names the ``models`` folder that a
-    training job saved.
+    training job saved. Likewise ``forecast_log`` names a log to read instead of ``forecasts``.
     """
 
     spark: SparkSession
     data_dir: str
     spec: PanelSpec
     model_dir: str | None = None
+    forecast_log: str | None = None
+
+    def signature(self) -> str:
+        """Text that changes whenever a file of the snapshots or the outcomes does."""
+        paths = (table_path(self.data_dir, name) for name in ("snapshots", "outcomes"))
+        return " ".join(Folder(self.spark, path).listing().signature for path in paths)
 
     def table(self, name: str, calendar: Calendar | None = None) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, self.spec, calendar)
@@ -51,11 +58,18 @@ class Inputs:
 
     @cached_property
     def forecasts(self) -> DataFrame:
-        return current_forecasts(self.table("forecasts"), self.spec)
-
-    def scored(self, segments: Sequence[str] = ()) -> DataFrame:
-        """Current forecasts of labelled customers, with their labels and the ``segments``."""
-        scored = self.forecasts.join(self.labels, ENTITY)
+        if self.forecast_log is None:
+            return current_forecasts(self.table("forecasts"), self.spec)
+        log = ForecastLog(Folder(self.spark, self.forecast_log), self.spec)
+        return current_forecasts(log.read(), self.spec)
+
+    def scored(self, segments: Sequence[str] = (), logged: DataFrame | None = None) -> DataFrame:
+        """Current forecasts of labelled customers, with their labels and the ``segments``.
+
+        ``logged`` gives some rows of a log to use in place of the whole one.
+        """
+        forecasts = self.forecasts if logged is None else current_forecasts(logged, self.spec)
+        scored = forecasts.join(self.labels, ENTITY)
         if not segments:
             return scored
         return with_facts(scored, report_facts(self.history, self.spec, segments))

@@ -1,4 +1,7 @@
-"""Jobs that evaluate logged forecasts and logged training runs."""
+"""Jobs that evaluate logged forecasts and logged training runs.
+
+Where a job takes ``forecast_log``, it can read the log that a training job wrote there instead.
+"""
 
 from __future__ import annotations
 
@@ -38,10 +41,14 @@ def forecast_pairs(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT
 
 
 def prediction_label_table(
-    spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    spec: PanelSpec = DEFAULT_SPEC,
+    forecast_log: str | None = None,
 ) -> DataFrame:
     """Export one wide row per model and customer: all predictions, then all actual values."""
-    return wide_table(Inputs(spark, data_dir, spec).scored(), [MODEL, ENTITY], spec)
+    inputs = Inputs(spark, data_dir, spec, forecast_log=forecast_log)
+    return wide_table(inputs.scored(), [MODEL, ENTITY], spec)
 
 
 def horizon_totals(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -63,6 +70,20 @@ def save_report(pairs: DataFrame, levels: reports.Levels, folder: Folder) -> Dat
     return metrics
 
 
+def save_evaluation(
+    scored: DataFrame, levels: reports.Levels, folder: Folder, spec: PanelSpec
+) -> DataFrame:
+    """``save_report`` and the wide table, for labelled forecasts that are cheap to read again."""
+    pairs = horizon_pairs(scored, [MODEL, *reports.level_inputs(levels)])
+    wide = wide_table(scored, [MODEL, ENTITY], spec)
+    metrics, _ = run_together(
+        folder.spark,
+        lambda: save_report(pairs, levels, folder),
+        lambda: wide.write.parquet(folder / "predictions_and_labels", "overwrite"),
+    )
+    return metrics
+
+
 def evaluation_report(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +91,7 @@ def evaluation_report(
     source: str = "dc",
     by_state: bool = False,
     spec: PanelSpec = DEFAULT_SPEC,
+    forecast_log: str | None = None,
 ) -> DataFrame:
     """Report errors overall, by state and by the signup source of product line cc or dc.
 
@@ -77,23 +99,23 @@ def evaluation_report(
     table of predictions and labels are saved.
     """
     levels = reports.source_levels(source, spec, by_state)
-    segments = reports.level_inputs(levels)
+    inputs = Inputs(spark, data_dir, spec, forecast_log=forecast_log)
     folder = output_folder(spark, output_dir, "evaluation_report")
-    scored = checkpoint(Inputs(spark, data_dir, spec).scored(segments))
-    wide = wide_table(scored, [MODEL, ENTITY], spec)
-    metrics, _ = run_together(
-        spark,
-        lambda: save_report(horizon_pairs(scored, [MODEL, *segments]), levels, folder),
-        lambda: wide.write.parquet(folder / "predictions_and_labels", "overwrite"),
-    )
-    return metrics
+    scored = checkpoint(inputs.scored(reports.level_inputs(levels)))
+    return save_evaluation(scored, levels, folder, spec)
 
 
-def funnel_report(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def funnel_report(
+    spark: SparkSession,
+    data_dir: str,
+    spec: PanelSpec = DEFAULT_SPEC,
+    forecast_log: str | None = None,
+) -> DataFrame:
     """Report errors overall, by state, and by state with each of the two signup sources."""
     levels = reports.funnel_levels(spec)
     segments = reports.level_inputs(levels)
-    pairs = horizon_pairs(Inputs(spark, data_dir, spec).scored(segments), [MODEL, *segments])
+    scored = Inputs(spark, data_dir, spec, forecast_log=forecast_log).scored(segments)
+    pairs = horizon_pairs(scored, [MODEL, *segments])
     return reports.as_metrics(reports.sum_levels(pairs, BY_HORIZON, levels))
 
 
@@ -167,25 +189,32 @@ def quantile_buckets(
     return quantiles.assign_buckets(values, edges, BY_HORIZON, buckets)
 
 
-def _calibration(inputs: Inputs, find_edges: Callable, buckets: int) -> DataFrame:
-    pairs = horizon_pairs(checkpoint(inputs.scored().drop(ENTITY)), [MODEL])
+def calibration(
+    scored: DataFrame, buckets: int, find_edges: Callable = quantiles.exact_edges
+) -> DataFrame:
+    """The metrics of labelled forecasts within each quantile of predicted value."""
+    pairs = horizon_pairs(checkpoint(scored.select(MODEL, "predictions", "labels")), [MODEL])
     edges = find_edges(pairs, BY_HORIZON, buckets)
     placed = quantiles.assign_buckets(pairs, edges, BY_HORIZON, buckets)
     return reports.measure(placed, [*BY_HORIZON, "bucket_no", "lower_edge", "upper_edge"])
 
 
 def decile_stats(
-    spark: SparkSession, data_dir: str, buckets: int = 10, spec: PanelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    buckets: int = 10,
+    spec: PanelSpec = DEFAULT_SPEC,
+    forecast_log: str | None = None,
 ) -> DataFrame:
     """Check calibration: the metrics within each quantile of predicted value."""
-    return _calibration(Inputs(spark, data_dir, spec), quantiles.exact_edges, buckets)
+    return calibration(Inputs(spark, data_dir, spec, forecast_log=forecast_log).scored(), buckets)
 
 
 def decile_stats_approx(
     spark: SparkSession, data_dir: str, buckets: int = 10, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Check calibration with sketched edges, which need no sort; the metrics inside are exact."""
-    return _calibration(Inputs(spark, data_dir, spec), quantiles.approximate_edges, buckets)
+    return calibration(Inputs(spark, data_dir, spec).scored(), buckets, quantiles.approximate_edges)
 
 
 def epoch_losses(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

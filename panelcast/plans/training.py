@@ -1,6 +1,7 @@
 """Jobs that train forecasters, save them, and predict for the held-out test customers.
 
-Where a job takes a ``width``, it is the number of hidden units of the LSTM.
+Where a job takes a ``width``, it is the number of hidden units of the LSTM. ``options`` sets
+any field of the model's ``Architecture``, such as dropout, layers or the embedding widths.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from panelcast.functions.literals import array_sql, constant
 from panelcast.operators import embeddings, sequences
 from panelcast.operators.datasets import Cohorts, Everyone
 from panelcast.operators.features import FeatureFit
-from panelcast.operators.models import LOOKBACK_MODELS, Forecaster, family
-from panelcast.operators.scoring import forecast
+from panelcast.operators.models import LOOKBACK_MODELS, Forecaster, ModelOptions, family
+from panelcast.operators.scoring import forecast, forecast_vectors
 from panelcast.operators.training import (
     DEFAULT_TRAINING,
     Candidate,
@@ -27,9 +28,9 @@ from panelcast.operators.training import (
     fit_forecasters,
 )
 from panelcast.plans.inputs import Inputs
-from panelcast.plans.scoring import score_stored
 from panelcast.runtime.bounded import local_frame
 from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import run_together
 from panelcast.runtime.workspace import checkpoint, output_folder
 from panelcast.sources.model_store import ModelStore
 from panelcast.spec import (
@@ -67,7 +68,7 @@ def held_out_pairs(
 
 @dataclass(frozen=True)
 class Experiment:
-    """Sequences built once from the raw tables, on which any number of models are trained."""
+    """Sequences built once, on which any number of models are trained."""
 
     data: TrainingSet
     fit: FeatureFit
@@ -91,6 +92,12 @@ class Experiment:
         kept = sequences.keep_trainable(population.sequences(fit), spec, keep_subscribers=True)
         if not learn_from_subscribers:
             kept = sequences.without_subscribers(kept)
+        return cls.of_sequences(kept, fit, folder, spec)
+
+    @classmethod
+    def of_sequences(
+        cls, kept: DataFrame, fit: FeatureFit, folder: Folder, spec: PanelSpec
+    ) -> Experiment:
         arrays = ("cat_seq", "num_seq", "labels", "scaled_labels")
         data = TrainingSet.describe(checkpoint(kept.select(COHORT, ENTITY, SPLIT, *arrays)), spec)
         return cls(data, fit, ModelStore(folder.child("models")), spec)
@@ -106,6 +113,28 @@ class Experiment:
     def predict(self, forecasters: Sequence[Forecaster]) -> DataFrame:
         return held_out_pairs(self.data.sequences, forecasters, self.fit, self.spec)
 
+    def predict_vectors(
+        self, forecasters: Sequence[Forecaster], keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The test predictions as one array ``pred_cltv`` per customer and model."""
+        test = self.data.sequences.where(F.col(SPLIT) == TEST)
+        return forecast_vectors(test, forecasters, self.fit.ranges, [ENTITY, *keep], self.spec)
+
+    def test_errors(self, forecasters: Sequence[Forecaster]) -> DataFrame:
+        """Each model's ``test_mse``, and the ``baseline_mse`` of predicting the mean train label."""
+        train = self.data.sequences.where(F.col(SPLIT) == TRAIN)
+        means = array_sql(f"avg(labels[{at}])" for at in range(self.spec.horizons))
+        mean_label = F.element_at(train.selectExpr(means).scalar(), F.col(HORIZON))
+        return (
+            self.predict(forecasters)
+            .withColumn("mean_label", mean_label)
+            .groupBy(MODEL)
+            .agg(
+                F.expr("avg(pow(y_pred - y_true, 2)) AS test_mse"),
+                F.expr("avg(pow(mean_label - y_true, 2)) AS baseline_mse"),
+            )
+        )
+
 
 def train_and_score(
     inputs: Inputs,
@@ -127,9 +156,10 @@ def train_and_score_cnn_lstm(
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
     width: int = 12,
+    options: ModelOptions | None = None,
 ) -> DataFrame:
     """Train the convolution-plus-LSTM forecaster and predict for the test customers."""
-    candidate = Candidate.of_family("cnn_lstm", hidden=width)
+    candidate = Candidate.of_family("cnn_lstm", options, hidden=width)
     return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
@@ -141,9 +171,10 @@ def train_and_score_lstm(
     spec: PanelSpec = DEFAULT_SPEC,
     width: int = 24,
     layers: int = 2,
+    options: ModelOptions | None = None,
 ) -> DataFrame:
     """Train the stacked LSTM forecaster and predict for the test customers."""
-    candidate = Candidate.of_family("lstm", hidden=width, layers=layers)
+    candidate = Candidate.of_family("lstm", options, hidden=width, layers=layers)
     return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
@@ -154,9 +185,10 @@ def train_and_score_dot_attention(
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
     width: int = 24,
+    options: ModelOptions | None = None,
 ) -> DataFrame:
     """Train the LSTM with scaled dot-product attention and predict for the test customers."""
-    candidate = Candidate.of_family("dot_attention", hidden=width)
+    candidate = Candidate.of_family("dot_attention", options, hidden=width)
     return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
@@ -167,9 +199,10 @@ def train_and_score_multihead(
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
     width: int = 24,
+    options: ModelOptions | None = None,
 ) -> DataFrame:
     """Train the LSTM with three-head self-attention and predict for the test customers."""
-    candidate = Candidate.of_family("multihead", hidden=width)
+    candidate = Candidate.of_family("multihead", options, hidden=width)
     return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
@@ -180,9 +213,10 @@ def train_and_score_cnn_extended(
     settings: TrainingSettings = DEFAULT_TRAINING,
     spec: PanelSpec = DEFAULT_SPEC,
     width: int = 12,
+    options: ModelOptions | None = None,
 ) -> DataFrame:
     """Train the convolutional forecaster with a wide kernel, attention and autoregression."""
-    candidate = Candidate.of_family("cnn_extended", hidden=width)
+    candidate = Candidate.of_family("cnn_extended", options, hidden=width)
     return train_and_score(Inputs(spark, data_dir, spec), candidate, output_dir, settings)
 
 
@@ -213,13 +247,16 @@ def forecast_all_customers(
     """Forecast every customer, labelled or not, with a model that is loaded from its store.
 
     The model is trained first, unless a training job has already saved it under ``output_dir``.
+    A history with more rows than there are dates keeps the last row of each date.
     """
     folder = output_folder(spark, output_dir, "forecast_all_customers")
     inputs = Inputs(spark, data_dir, spec, folder / "models")
     if not ModelStore(folder.child("models")).holds(model):
         candidates = [Candidate.of_family(model)]
         Experiment.prepare(inputs, folder).train(candidates, settings)
-    return score_stored(inputs, [model]).select(ENTITY, HORIZON, "y_pred")
+    crowd, (stored, fit) = run_together(spark, inputs.crowd, lambda: inputs.stored_models([model]))
+    everyone = sequences.inputs_for_all(inputs.history, crowd, fit, spec)
+    return forecast(everyone, stored, fit.ranges, [ENTITY], spec).select(ENTITY, HORIZON, "y_pred")
 
 
 def train_lookback_models(
@@ -314,17 +351,7 @@ def select_forecaster(
     chosen = min(models, key=lambda model: (model.epochs[-1].val_mse or 0, model.name)).name
     experiment.store.mark_chosen(chosen)
 
-    train = experiment.data.sequences.where(F.col(SPLIT) == TRAIN)
-    means = train.selectExpr(array_sql(f"avg(labels[{at}])" for at in range(spec.horizons)))
-    errors = (
-        experiment.predict(models)
-        .withColumn("mean_label", F.element_at(means.scalar(), F.col(HORIZON)))
-        .groupBy(F.col(MODEL).alias("family"))
-        .agg(
-            F.expr("avg(pow(y_pred - y_true, 2)) AS test_mse"),
-            F.expr("avg(pow(mean_label - y_true, 2)) AS baseline_mse"),
-        )
-    )
+    errors = experiment.test_errors(models).withColumnRenamed(MODEL, "family")
     sizes = [experiment.data.size(split) for split in SPLITS]
     summary = local_frame(
         spark,

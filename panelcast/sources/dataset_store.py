@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from urllib.parse import quote as url_quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import array_of, constant, quote
+from panelcast.functions.literals import array_of, quote
 from panelcast.operators.datasets import Population
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.labels import element_columns
@@ -18,6 +18,7 @@ from panelcast.operators.scaling import Ranges
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.session import run_together
+from panelcast.sources.partitions import replace_partitions
 from panelcast.sources.tables import CODES_SCHEMA, RANGES_SCHEMA, typed
 from panelcast.spec import COHORT, ENTITY, LOADED, SPLIT, SPLITS, TIME, PanelSpec
 
@@ -39,9 +40,8 @@ class DatasetStore:
     def _marker(cohort: str) -> str:
         return f"finished/{url_quote(cohort, safe='')}.json"
 
-    def _write(self, table: str, rows: DataFrame, *partitions: str) -> None:
-        writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder / table, mode="overwrite")
+    def _write(self, table: str, rows: DataFrame, cohorts: Collection[str], *inner: str) -> None:
+        replace_partitions(rows, self.folder.child(table), COHORT, cohorts, *inner)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{schema}, {COHORT} string")
@@ -74,9 +74,9 @@ class DatasetStore:
             self.folder.write_marker(self._marker(cohort), {})
         run_together(
             spark,
-            partial(self._write, "rows", rows, COHORT, SPLIT),
-            partial(self._write, "codes", fit.vocabulary.table, COHORT),
-            partial(self._write, "ranges", fit.ranges.to_table(spark).coalesce(1), COHORT),
+            partial(self._write, "rows", rows, recipes, SPLIT),
+            partial(self._write, "codes", fit.vocabulary.table, recipes),
+            partial(self._write, "ranges", fit.ranges.to_table(spark).coalesce(1), recipes),
         )
         for cohort, sizes in population.splits.sizes.items():
             marker = {"recipe": recipes[cohort], "entities": sizes}
@@ -98,19 +98,21 @@ class DatasetStore:
         ]
         if not cohorts:
             self.folder.create("rows")
-        # A split that is empty now may still have a folder from an earlier save.
-        wanted = {
-            cohort: [name for name, size in self.sizes(cohort).items() if size and name in splits]
-            for cohort in cohorts
-        }
-        own_splits = constant(wanted, "map<string, array<string>>")[F.col(COHORT)]
+        finished = [cohort for cohort in cohorts if self.sizes(cohort)]
         return (
             self._read("rows", ", ".join(fields))
-            .where(F.array_contains(own_splits, F.col(SPLIT)))
+            .where(F.col(COHORT).isin(finished) & F.col(SPLIT).isin(list(splits)))
             .withColumn("labels", array_of(label_columns, "double"))
             .drop(*label_columns)
         )
 
+    def require_whole(self, cohort: str) -> None:
+        """Refuse a cohort that is missing or unfinished, or whose folders lost customers since."""
+        recorded = {split: size for split, size in self.sizes(cohort).items() if size}
+        found = dict(self.rows([cohort]).groupBy(SPLIT).agg(F.count_distinct(ENTITY)).collect())
+        if found != recorded:
+            raise ValueError(f"the dataset of {cohort!r} has the customers {found}, not {recorded}")
+
     def fit(self, cohort: str) -> FeatureFit:
         """The codes and ranges that were fitted on a cohort's train split."""
         own = F.col(COHORT) == cohort

@@ -20,6 +20,7 @@ from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.bounded import local_frame
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.session import run_together
+from panelcast.sources.partitions import replace_partitions
 from panelcast.sources.tables import CODES_SCHEMA, RANGES_SCHEMA, WEIGHTS_SCHEMA, table_path
 from panelcast.spec import COHORT, EVERYONE, MODEL, PanelSpec
 
@@ -52,11 +53,11 @@ class ModelStore:
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(table_path(self.folder.path, table))
 
-    def _write(self, table: str, rows: DataFrame | list[tuple]) -> None:
+    def _write(self, names: list[str], table: str, rows: DataFrame | list[tuple]) -> None:
         if isinstance(rows, list):
             rows = local_frame(self.spark, rows, SCHEMAS[table]).coalesce(1)
-        writer = rows.write.partitionBy(MODEL).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table_path(self.folder.path, table), mode="overwrite")
+        target = Folder(self.spark, table_path(self.folder.path, table))
+        replace_partitions(rows, target, MODEL, names)
 
     def save(self, forecasters: Sequence[Forecaster], fit: FeatureFit) -> None:
         """Save models under their names; only those names are replaced."""
@@ -72,7 +73,8 @@ class ModelStore:
         users = constant(names_by_cohort, "map<string, array<string>>")[F.col(COHORT)]
         codes = fit.vocabulary.table.withColumn(MODEL, F.explode(users)).drop(COHORT)
         contents = zip(SCHEMAS, (weights, codes, ranges, losses))
-        run_together(self.spark, *(partial(self._write, *content) for content in contents))
+        names = [model.name for model in forecasters]
+        run_together(self.spark, *(partial(self._write, names, *content) for content in contents))
         save_id = uuid4().hex
         for model in forecasters:
             architecture = asdict(model.network.architecture)

@@ -32,11 +32,19 @@ class SequenceStore:
 
     def save(self, sequences: DataFrame) -> None:
         """Replace the store's content; a sequence of the wrong length fails the write."""
+        self.folder.write_marker("exclusions.json", {})
         checked = require_full_length(sequences, self.spec).select(*map(quote, self.schema.names))
         writer = checked.write.partitionBy(SPLIT).option("partitionOverwriteMode", "static")
         writer.parquet(self.folder / "sequences", mode="overwrite")
         write_facts(self.read(), self.folder / "facts", self.spec, by=(SPLIT,))
 
+    def record_exclusions(self, active_subscribers: int) -> None:
+        """Note, beside the sequences, how many customers were left out of them on purpose."""
+        self.folder.write_marker("exclusions.json", {"active_subscribers": active_subscribers})
+
+    def exclusions(self) -> dict[str, int]:
+        return self.folder.read_marker("exclusions.json") or {}
+
     def read(self) -> DataFrame:
         """The sequences exactly as they were saved."""
         return self.folder.spark.read.schema(self.schema).parquet(self.folder / "sequences")

@@ -135,6 +135,11 @@ class PanelSpec:
         """The names under which the horizons' scaling ranges are stored."""
         return tuple(f"label_{h:02d}" for h in range(1, self.horizons + 1))
 
+    def at_origin(self, origin: date) -> PanelSpec:
+        """The same panel with a history that ends, and labels that start, on ``origin``."""
+        history = replace(self.history, first=self.history.first + (origin - self.history.last))
+        return replace(self, history=history, labels=replace(self.labels, first=origin))
+
     def dated_columns(self, prefix: str) -> tuple[str, ...]:
         """One column name per horizon, such as ``label_cltv_2021_01_01``."""
         return tuple(f"{prefix}_cltv_{day:%Y_%m_%d}" for day in self.labels.dates)
