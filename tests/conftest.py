@@ -6,6 +6,7 @@ import pytest
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.planted import planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -35,11 +38,31 @@ def medium_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture
+def shuffling_spark(spark):
+    """A session in which every join shuffles, to 32 partitions that stay as they are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, small_dir):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), small_dir)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(spark, tmp_path_factory):
+    return planted_tables(spark, tmp_path_factory.mktemp("planted"))
+
+
 @pytest.fixture(params=["small_dir", "awkward_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
+from fractions import Fraction
 from itertools import permutations
 
 import numpy as np
@@ -103,15 +104,12 @@ def test_thinning_bounds_groups_and_loses_no_short_history(spark, crowded_rows,
     assert dict(lengths.collect()) == {f"c{n}": 4 for n in range(60)} | {"echo": 2}
 
 
-def test_a_salted_join_is_whole_and_spreads_crowded_ids(spark, crowded_rows):
-    rows = tiny_panel.frame(spark, "snapshots", crowded_rows)
-    tags = rows.selectExpr("entity_id", "upper(entity_id) AS tag").distinct().hint("merge")
-    joined = Crowd.find(rows, crowded_rows=20).join(rows, tags)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        placed = joined.withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+@pytest.mark.parametrize("max_ids", [0, 1, 10])
+def test_a_salted_join_is_whole_and_spreads_crowded_ids(shuffling_spark, crowded_rows, max_ids):
+    rows = tiny_panel.frame(shuffling_spark, "snapshots", crowded_rows)
+    tags = rows.selectExpr("entity_id", "upper(entity_id) AS tag").distinct()
+    crowd = Crowd.find(rows, crowded_rows=20, tolerated_rows=20, max_ids=max_ids)
+    placed = crowd.join(rows, tags).withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in placed], [(*row, row[0].upper()) for row in crowded_rows])
     assert max(Counter(row.task for row in placed if row.entity_id == "crowd").values()) < 200
 
@@ -128,6 +126,21 @@ def test_codes_follow_frequency_whether_inline_or_joined(spark, inline_codes):
     assert_same_rows(vocabulary.encode(rows).collect(), expected)
 
 
+def test_joined_codes_load_tasks_evenly_whichever_value_is_hot(shuffling_spark):
+    table = shuffling_spark.range(600).selectExpr(
+        "'note' AS feature", "string(id) AS category", "int(id) AS code"
+    )
+    # Half of the rows are null, and a third hold one value that was rare in training.
+    code = "CASE WHEN id % 6 < 3 THEN 600 WHEN id % 6 < 5 THEN 599 ELSE id DIV 6 % 600 END"
+    rows = shuffling_spark.range(64_000).selectExpr(
+        "string(id) AS entity_id", f"{code} AS expected", f"string(nullif({code}, 600)) AS note"
+    )
+    encoded = Vocabulary.from_table(table, ["note"]).encode(rows)
+    encoded = encoded.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(encoded) == 64_000 and (encoded.cat_note == encoded.expected).all()
+    assert encoded.task.value_counts().max() < 1.5 * 64_000 / 32
+
+
 def test_ranges_count_zeros_and_skip_nulls(spark):
     columns = {
         "positive": ([10, 20, 30], (10, 30)),
@@ -214,9 +227,11 @@ def test_every_disposition(spark):
 def test_embedding_a_sequence_with_a_zero_vector_for_code_0(spark):
     parameters = {"emb_a": np.array([[3.0], [-1.0]]), "emb_b": np.array([[3.0], [-1.0]])}
     tables = embeddings.activated_tables(parameters, ["a", "b"], zero_for_code_0=["b"])
-    rows = local_frame(spark, [([[0, 0], [1, 9]],)], "cat_seq array<array<int>>")
+    rows = local_frame(spark, [([[0, 0], [1, 1]],)], "cat_seq array<array<int>>")
     (steps,) = rows.select(embeddings.sequence_embedding(tables, "cat_seq")).first()
     np.testing.assert_allclose(steps, [[0.865098, 0], [-0.303401, -0.303401]], atol=1e-6)
+    with pytest.raises(Exception, match="outside its embedding table"):
+        rows.select(embeddings.vector(tables["a"], F.lit(2))).first()
 
 
 def test_error_metrics(spark):
@@ -260,3 +275,14 @@ def test_early_stopping_compares_with_the_previous_epoch(spark):
     log = local_frame(spark, lines, schema)
     points = losses.stopping_points(losses.loss_curves(log.coalesce(1)), patience=3)
     assert_same_rows(points.collect(), [(1, 7, True, 0.48, 2, 0.4), (2, 4, False, 0.2, 1, 0.05)])
+
+
+def test_mean_losses_are_exact_at_any_magnitude(spark):
+    epochs = [[3e9, 0.1, 0.2], [1e-30, 3e-30], [1e300, -2e299, 5.0], [0.0], [0.1, 0.3], [0.2, None]]
+    usable = [[Fraction(str(loss)) for loss in epoch if loss is not None] for epoch in epochs]
+    expected = [float(sum(epoch) / len(epoch)) for epoch in usable]
+    epochs += [[1.0, math.inf], [1.0, math.nan], [None]]
+    lines = [(1, at, "val", *line) for at, epoch in enumerate(epochs) for line in enumerate(epoch)]
+    log = local_frame(spark, lines, "run_id int, epoch_no int, phase string, batch_no int, loss double")
+    curve = losses.loss_curves(log.repartition(3)).orderBy("epoch_no").collect()
+    assert [row.val_loss for row in curve] == [*expected, math.inf, None, None]

@@ -4,9 +4,14 @@ import re
 
 import pytest
 
-from panelcast.operators.skew import drop_repeats
+from panelcast.operators.features import FeatureFit
+from panelcast.operators.scaling import Ranges
+from panelcast.operators.sequences import scoring_inputs
+from panelcast.operators.skew import Crowd, drop_repeats
+from panelcast.operators.vocabulary import Vocabulary
 from panelcast.plans import cohorts, features, panel, reports, scoring
 from panelcast.sources.tables import read_table
+from panelcast.spec import DEFAULT_SPEC, EVERYONE
 
 
 @pytest.fixture
@@ -53,3 +58,17 @@ def test_scoring_three_models_takes_one_scan_and_one_shuffle(spark, small_dir, p
 def test_copies_are_dropped_before_the_shuffle(spark, small_dir, plan_of):
     operators, _ = plan_of(drop_repeats(read_table(spark, small_dir, "snapshots")))
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
+
+
+def test_large_vocabularies_add_no_shuffle_of_the_wide_rows(shuffling_spark, small_dir, plan_of):
+    table = shuffling_spark.range(600).selectExpr(
+        "explode(array('cc_purpose', 'dc_purpose')) AS feature",
+        "string(id) AS category",
+        "int(id) AS code",
+    )
+    fit = FeatureFit(Vocabulary.from_table(table, DEFAULT_SPEC.categories), Ranges({EVERYONE: {}}))
+    fit.ranges.by_cohort[EVERYONE]["desktop_01"] = 0.0, 1.0
+    rows = read_table(shuffling_spark, small_dir, "snapshots")
+    _, text = plan_of(scoring_inputs(rows, Crowd((), complete=True), fit, DEFAULT_SPEC))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", text, re.MULTILINE)
+    assert len(shuffled) > 1 and sum("desktop_01" in columns for columns in shuffled) == 1

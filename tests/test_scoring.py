@@ -1,14 +1,14 @@
 """Scoring with the stored models, against a customer-by-customer computation."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
-from panelcast.plans import inputs_sql, scoring
+from panelcast.plans import features, inputs_sql, scoring
 from panelcast.spec import DEFAULT_SPEC as SPEC
-from tests.brute_force import StoredModels, scorable_inputs
+from tests.brute_force import StoredModels, distinct_histories, scorable_inputs
 from tests.helpers import assert_same_rows, copy_tables, read_rows, run_sql
 
 
@@ -90,3 +90,60 @@ def test_damaged_models_are_refused(spark, small_dir, tmp_path, damage, message)
     weights = list(filter(None, map(damage, read_rows(small_dir, "model_weights"))))
     with pytest.raises(ValueError, match=message):
         scoring.score_lstm(spark, copy_tables(small_dir, tmp_path, model_weights=weights))
+
+
+def test_a_stored_table_of_5001_rows_gives_every_code_its_own_vector(spark, small_dir, tmp_path):
+    snapshots = read_rows(small_dir, "snapshots")
+    for row in snapshots:
+        row["cc_purpose"] = f"purpose {3_500 + sum((row['entity_id'] or '').encode()) * 7 % 1_600}"
+    codes = [row for row in read_rows(small_dir, "model_codes") if row["feature"] != "cc_purpose"]
+    codes += [{"feature": "cc_purpose", "category": f"purpose {n}", "code": n} for n in range(5_000)]
+    table = {"dims": [5_001, 2], "weights": np.random.default_rng(0).normal(size=10_002).tolist()}
+    weights = [
+        row | table if row["param_name"] == "emb_cc_purpose" else row
+        for row in read_rows(small_dir, "model_weights")
+    ]
+    tables = {"snapshots": snapshots, "model_codes": codes, "model_weights": weights}
+    data_dir = copy_tables(small_dir, tmp_path, **tables)
+    rows = scoring.score_lstm(spark, data_dir).collect()
+    assert_same_rows(rows, expected_forecasts(data_dir, "lstm"))
+
+
+def replayed(data_dir, origin):
+    """The backtest of one model from one origin, customer by customer."""
+    stored, labels = StoredModels(data_dir), defaultdict(lambda: np.zeros(12))
+    past, future = ([origin + timedelta(30 * way * n) for n in range(12)] for way in (-1, 1))
+    for row in read_rows(data_dir, "outcomes"):
+        day = row["snapshot_time"] and row["snapshot_time"].date()
+        if row["entity_id"] is not None and day in future:
+            labels[row["entity_id"]][future.index(day)] += row["cltv_30d"] or 0
+    pairs = []
+    for entity, rows in distinct_histories(read_rows(data_dir, "snapshots"), past).items():
+        daily = list({row["snapshot_time"].date(): row for row in rows}.values())
+        if entity in labels:
+            output = stored.output("cnn_6", *stored.inputs(rows if len(rows) <= 12 else daily))
+            pairs.append((np.nan_to_num(labels[entity]), stored.money(output)))
+    for at, (y, p) in enumerate(np.transpose(pairs, (2, 1, 0))):
+        gap = abs(p.sum() - y.sum()) / y.sum() if y.sum() else None
+        errors = np.mean((p - y) ** 2) ** 0.5, np.mean(abs(p - y))
+        yield "cnn_6", origin, at + 1, future[at], len(y), y.sum(), p.sum(), gap, *errors
+
+
+def test_a_backtest_moves_both_calendars_to_each_origin(spark, any_dir):
+    origins = date(2020, 12, 2), date(2021, 1, 1), date(2021, 1, 31)
+    rows = scoring.backtest_forecasts(spark, any_dir, models=["cnn_6"]).collect()
+    assert_same_rows(rows, [row for origin in origins for row in replayed(any_dir, origin)])
+
+
+def test_every_history_is_embedded_however_long(spark, small_dir):
+    histories = distinct_histories(read_rows(small_dir, "snapshots"), SPEC.history.dates)
+    embedded = features.embed_sequences(spark, small_dir).collect()
+    assert max(map(len, histories.values())) > 12
+    assert {entity: len(steps) for entity, steps in embedded} == dict.fromkeys(histories, 12)
+
+
+def test_a_column_for_each_category_holds_its_part_of_the_embedding(spark, small_dir):
+    parts = features.embed_categories(spark, small_dir, column_each=True)
+    assert parts.columns[3:] == [f"{name}_embedding" for name in SPEC.categories]
+    joined = [(*row[:3], sum(row[3:], [])) for row in parts.collect()]
+    assert_same_rows(joined, features.embed_categories(spark, small_dir).collect())

@@ -110,13 +110,27 @@ def test_a_rerun_completes_only_the_unfinished_cohorts(spark, tmp_path, folder,
     assert not data_files(folder, "rows/cohort_name=paid") & paid
 
 
-def test_a_smaller_rewrite_hides_the_splits_that_it_no_longer_has(spark, tmp_path, folder):
+def test_a_smaller_rewrite_leaves_nothing_of_the_earlier_one(spark, tmp_path, folder):
     data_dir = two_cohorts(spark, tmp_path / "in")
     assert datasets.prepare_dataset(spark, data_dir, folder.path, spec=TINY).count() == 40
     rows = datasets.prepare_dataset(spark, data_dir, folder.path, max_entities=1, spec=TINY)
     assert rows.select("split", "scaled_features").collect() == [("test", [None] * 3)] * 4
     sizes = DatasetStore(folder, TINY).sizes("new_to_subscriber")
     assert sizes == {"train": 0, "val": 0, "test": 1}
+    assert [spark.read.parquet(folder / name).count() for name in ("rows", "codes")] == [4, 0]
+
+
+def test_a_saved_dataset_is_reused_only_while_its_source_is_unchanged(spark, tmp_path, folder):
+    def load():
+        rows = datasets.load_prepared(spark, data_dir, folder.path, TINY).count()
+        return rows, data_files(folder, "rows")
+
+    data_dir = two_cohorts(spark, tmp_path / "in")
+    rows, files = load()
+    assert files and load() == (rows, files)
+    snapshots, outcomes = tiny_panel.history("late", [NEW]), tiny_panel.outcomes("late", [1])
+    tiny_panel.write_tables(spark, data_dir, snapshots=snapshots, outcomes=outcomes)
+    assert load()[0] == rows + 1
 
 
 def test_the_sequence_store_refuses_short_sequences_and_stray_facts(spark, tmp_path, folder):

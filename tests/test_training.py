@@ -1,7 +1,6 @@
 """Training: what it learns, when it stops, and that nothing but train and validation shapes it."""
 
 import math
-import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -14,43 +13,18 @@ from panelcast.operators.models import FAMILIES
 from panelcast.operators.training import Candidate, TrainingSettings, fit_forecasters
 from panelcast.plans import datasets_sql, inputs_sql, training
 from panelcast.plans.end_to_end import Workflow, forecast_end_to_end
-from panelcast.plans.importance import feature_importance
+from panelcast.plans.importance import feature_importance, permutation_importance
 from panelcast.plans.inputs import Inputs
 from panelcast.runtime.folders import Folder
 from panelcast.sources.model_store import ModelStore
 from panelcast.spec import ACTIVE, NEW, SUBSCRIBER
-from tests import tiny_panel
-from tests.brute_force import md5
 from tests.helpers import assert_same_rows, run_sql
+from tests.planted import BRIEF, CUSTOMERS, HELD_OUT, planted_tables
 from tests.tiny_panel import TINY
 
-BRIEF = TrainingSettings(max_epochs=3, batch_size=16, min_shard_rows=50)
 THOROUGH = replace(BRIEF, max_epochs=15, learning_rate=0.02)
 CNN = Candidate("cnn", FAMILIES["cnn_lstm"])
 
-CUSTOMERS = [f"c{n}" for n in range(400)]
-HELD_OUT = set(sorted(CUSTOMERS, key=lambda entity: md5(TINY.seed, entity))[320:])
-
-
-def planted_tables(spark, folder, alter_values=lambda _, x: x, alter_labels=lambda _, y: y):
-    """Customers whose labels follow from their last two values, and from nothing else."""
-    rng, snapshots, outcomes = random.Random(7), [], []
-    for at, entity in enumerate(CUSTOMERS):
-        values = [rng.randrange(100) for _ in range(4)]
-        states = [NEW, SUBSCRIBER, ACTIVE, ACTIVE] if at % 2 else [ACTIVE] * 4
-        country, clicks = rng.choice(["x", "y", None]), rng.choice([None, 0, 1, 5])
-        snapshots += tiny_panel.history(entity, states, alter_values(at, values), country, clicks)
-        outcomes += tiny_panel.outcomes(entity, alter_labels(entity, [values[3], sum(values[2:])]))
-    rules = [("joins", [NEW], [SUBSCRIBER]), ("stays", [ACTIVE], [ACTIVE]), ("no", [NEW], [NEW])]
-    return tiny_panel.write_tables(
-        spark, folder, snapshots=snapshots, outcomes=outcomes, cohort_rules=rules
-    )
-
-
-@pytest.fixture(scope="module")
-def planted_dir(spark, tmp_path_factory):
-    return planted_tables(spark, tmp_path_factory.mktemp("planted"))
-
 
 @pytest.fixture(scope="module")
 def experiment(spark, planted_dir, tmp_path_factory):
@@ -102,10 +76,9 @@ def test_adding_shards_up_in_a_tree_gives_the_same_weights(experiment):
         np.testing.assert_allclose(tree.network.params[name], values, atol=1e-5)
 
 
-def test_shards_stay_bounded():
-    settings = TrainingSettings()
-    assert [settings.shard_count(rows) for rows in (1, 600, 100_000)] == [1, 3, 8]
-    assert 10**10 / settings.shard_count(10**10) <= settings.max_shard_rows
+def test_one_rule_sizes_the_shards_at_any_scale():
+    settings = TrainingSettings(shard_rows=100)
+    assert [settings.shard_count(rows) for rows in (1, 100, 101, 10**10)] == [1, 1, 2, 10**8]
 
 
 def test_training_stops_after_successive_rises(experiment):
@@ -167,13 +140,17 @@ def test_neither_test_labels_nor_hidden_values_affect_predictions(spark, planted
     assert_same_rows(after.collect(), before.collect())
 
 
-def test_infinite_inputs_still_give_finite_forecasts(spark, tmp_path):
+def test_infinite_inputs_still_give_finite_forecasts_and_importances(spark, tmp_path, folder):
     def spoil(at, values):
         return [math.inf, 1, -math.inf, math.inf] if CUSTOMERS[at] in HELD_OUT else values
 
     data_dir = planted_tables(spark, tmp_path, spoil)
-    pairs = training.train_and_score_cnn_extended(spark, data_dir, settings=BRIEF, spec=TINY)
+    pairs = training.train_and_score_cnn_extended(spark, data_dir, folder.path, BRIEF, TINY)
     assert np.isfinite(pairs.toPandas().y_pred).all()
+    saved = {"model_dir": folder / "models", "spec": TINY}
+    replaced = feature_importance(spark, data_dir, models=["cnn_extended"], **saved)
+    shuffled = permutation_importance(spark, data_dir, "cnn_extended", **saved)
+    assert np.isfinite([*replaced.toPandas().mse, *shuffled.toPandas().permuted_mse]).all()
 
 
 def test_a_cohort_is_unaffected_by_customers_outside_it(spark, planted_dir, tmp_path, caplog):
