@@ -5,8 +5,8 @@ head. By Cauchy-Schwarz, an inner product is at most the product of the two leng
 product of the heads plus that of the lengths of the tails. The first bound ends a query's scan and
 the second skips single vectors. What is left is multiplied exactly, in integers.
 
-Vectors are cut into blocks by length, and queries into blocks by hash. Every query meets the longest
-vectors first, and its k-th score there decides which other blocks it has to visit at all.
+Vectors are cut into blocks by length, and queries into blocks by hash. Every query meets the
+longest vectors first, and its k-th score there decides which other blocks it has to visit at all.
 """
 
 from __future__ import annotations
@@ -30,17 +30,16 @@ TILE_VECTORS = 256
 TILE_QUERIES = 2_048
 # Bounds are loosened by this share of the lengths' product, far more than rounding can move them.
 SLACK = 1e-9
-MAX_LENGTH = 2.0**31
+MAX_SCORE = 2**63 - 1
 NO_FLOOR = -(2**63)
 HITS_SCHEMA = "query_id long, vec_id long, score long"
 
 
 def quantise(embedding: Column | str, scale: float = 256) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is not finite or far too large."""
+    """``floor(scale * x)`` of each component; null for one that is not finite."""
 
     def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) <= MAX_LENGTH, F.floor(scaled))
+        return F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale))
 
     return F.transform(embedding, component)
 
@@ -49,7 +48,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = one_row_per_id(vectors.select("vec_id", "vector"), "vec_id", "vector")
     measured = rows.select(F.col("vec_id").cast("long"), "vector", F.sqrt(squares).alias("length"))
-    return measured.where(F.col("length") <= MAX_LENGTH)
+    return measured.where(F.col("length").isNotNull())
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -85,7 +84,7 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table, axes: np.ndarray, head: int) -> Block:
-        """An outline is the rotated head, the tail's length and the slack: two multiply to a bound."""
+        """Outlines hold the head, the tail's length and the slack; two multiply to a bound."""
         exact, lengths = _matrix(rows["vector"], len(axes)), rows["length"].to_numpy()
         rotated = exact @ axes
         tails = np.linalg.norm(rotated[:, head:], axis=1)
@@ -93,12 +92,16 @@ class Block(NamedTuple):
         return cls(rows["vec_id"].to_numpy(), exact, lengths, outlines)
 
 
-def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray):
+def _products(left: Block, rows: np.ndarray, right: Block, others: np.ndarray) -> np.ndarray:
+    """Exact inner products; those that could overflow are taken in Python's own integers."""
     scores = np.empty(len(rows), np.int64)
-    step = max(NUMBERS_PER_BLOCK // left.shape[1], 1)
+    step = max(NUMBERS_PER_BLOCK // left.exact.shape[1], 1)
     for start in range(0, len(rows), step):
         some = slice(start, start + step)
-        scores[some] = np.einsum("ij,ij->i", left[rows[some]], right[others[some]])
+        scores[some] = np.einsum("ij,ij->i", left.exact[rows[some]], right.exact[others[some]])
+    for at in np.flatnonzero(left.lengths[rows] * right.lengths[others] > MAX_SCORE / 2):
+        product = left.exact[rows[at]].astype(object) @ right.exact[others[at]].astype(object)
+        scores[at] = min(max(product, -MAX_SCORE), MAX_SCORE)
     return scores
 
 
@@ -113,7 +116,7 @@ def scan(queries: Block, floors: np.ndarray, vectors: Block, k: int, skip_own: b
         bounds = queries.outlines[alive] @ vectors.outlines[start : start + TILE_VECTORS].T
         query, vector = np.nonzero(bounds >= floors[alive, None])
         query, vector = alive[query], vector + start
-        scores = _products(queries.exact, query, vectors.exact, vector)
+        scores = _products(queries, query, vectors, vector)
         wanted = scores >= floors[query]
         if skip_own:
             wanted &= queries.ids[query] != vectors.ids[vector]
@@ -136,9 +139,9 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and an integer array ``vector``; other columns are ignored. Ties
     go to the smaller id, and with ``skip_own`` a query never finds its own id. A row takes no part
-    if its id, its vector or a component is null, or if its length is over 2**31, so that a score
-    could overflow. Of rows with one id the smallest vector counts. Short and empty vectors are
-    padded with zeros. If either table is empty, so is the result.
+    if its id, its vector or a component is null. Of rows with one id the smallest vector counts.
+    Short and empty vectors are padded with zeros, and a score too large for a long saturates. If
+    either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -13,11 +13,12 @@ def brute_force(queries, vectors, k):
     rows = []
     for query in queries:
         scores = [
-            (-sum(a * b for a, b in zip(vectors[query], vector)), other)
+            (-min(sum(a * b for a, b in zip(vectors[query], vector)), 2**63 - 1), other)
             for other, vector in vectors.items()
             if other != query
         ]
-        rows += [(query, at + 1, other, -loss) for at, (loss, other) in enumerate(sorted(scores)[:k])]
+        best = enumerate(sorted(scores)[:k], 1)
+        rows += [(query, rank, other, -loss) for rank, (loss, other) in best]
     return rows
 
 
@@ -38,7 +39,8 @@ def test_many_blocks_and_a_third_of_copies_match_brute_force(spark):
 
 def test_odd_vectors(spark):
     usable = {1: [3, 4], 2: [3, 4], 3: [-3], 4: [], 5: [0, 0, 0], 6: [2**30, 1], 7: [2**30, 2]}
-    others = [(None, [9, 9]), (8, None), (9, [1, None]), (10, [2**40]), (1, [3, 4]), (2, [5, 5])]
+    usable[10] = [2**40]
+    others = [(None, [9, 9]), (8, None), (9, [1, None]), (1, [3, 4]), (2, [5, 5])]
     table = with_clashing_columns(local_frame(spark, [*usable.items(), *others], SCHEMA))
     found = top_k.top_inner_products(table, table, 10)
     assert sorted(found.collect()) == brute_force(usable, usable, 10)
@@ -53,7 +55,7 @@ def test_nothing_is_found_without_another_vector(spark, queries, vectors):
 def test_quantising_floors_and_marks_what_is_not_finite(spark):
     values = [0.5, -0.001, float("nan"), float("inf"), None, 1e30]
     table = local_frame(spark, [(values,)], "embedding array<float>")
-    assert table.select(top_k.quantise("embedding")).first()[0] == [128, -1, *[None] * 4]
+    assert table.select(top_k.quantise("embedding")).first()[0] == [128, -1, *[None] * 3, 2**63 - 1]
 
 
 def test_the_bounds_skip_most_exact_products(monkeypatch):
