@@ -30,7 +30,9 @@ def to_tensor(column: pa.Array) -> np.ndarray:
 def without_infinity(numerics: np.ndarray) -> np.ndarray:
     """Replace infinite inputs, and no others, with ones that saturate the gates and give no NaN."""
     infinite = np.isinf(numerics)
-    return np.where(infinite, np.sign(numerics) * SATURATING, numerics) if infinite.any() else numerics
+    if not infinite.any():
+        return numerics
+    return np.where(infinite, np.sign(numerics) * SATURATING, numerics)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

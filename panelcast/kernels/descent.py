@@ -90,7 +90,7 @@ class Descent:
         return Outcome(np.array(list(counters.values())), positions, sums)
 
     def _narrow(self, state, codes):
-        """The positions of the state that some codes need, a copy of them, its network and codes."""
+        """The state's positions that codes need, a copy of them, its network and its codes."""
         shapes, positions, start = dict(self.shapes), [], 0
         renumbered = np.empty_like(codes)
         for name, shape in self.shapes.items():

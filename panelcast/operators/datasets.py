@@ -21,7 +21,7 @@ from panelcast.operators.sequences import gather_dataset, gather_history, labell
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.session import run_together
-from panelcast.runtime.workspace import checkpoint
+from panelcast.runtime.workspace import cached, checkpoint
 from panelcast.spec import COHORT, ENTITY, ROW_KEY, SPLIT, TRAIN, PanelSpec, Transition
 
 
@@ -31,6 +31,7 @@ class Population(ABC):
     def __init__(
         self,
         history: DataFrame,
+        census: DataFrame,
         labelled: DataFrame,
         spec: PanelSpec,
         cohorts: Sequence[str] | None,
@@ -41,7 +42,7 @@ class Population(ABC):
         self.splits, self.crowd = run_together(
             history.sparkSession,
             lambda: assign_splits(labelled, spec.seed, cohorts, max_entities),
-            lambda: Crowd.find(history),
+            lambda: Crowd.among(census),
         )
         self.members = self.splits.members.select(COHORT, ENTITY, SPLIT, "labels")
 
@@ -91,8 +92,9 @@ class Everyone(Population):
         spec: PanelSpec,
         max_entities: int | None = None,
     ):
-        labelled = history.select(ENTITY).distinct().join(labels, ENTITY)
-        super().__init__(history, labelled, spec, None, max_entities)
+        with cached(Crowd.census(history)) as census:
+            labelled = census.select(ENTITY).join(labels, ENTITY)
+            super().__init__(history, census, labelled, spec, None, max_entities)
 
     def rows(self) -> DataFrame:
         return self.crowd.join(self.history, self.members, clustered=True)
@@ -127,7 +129,8 @@ class Cohorts(Population):
         if distinct_dates:
             entities = entities.where("all_dates")
         names = [transition.name for transition in transitions]
-        super().__init__(history, entities.join(labels, ENTITY), spec, names, max_entities)
+        labelled = entities.join(labels, ENTITY)
+        super().__init__(history, Crowd.census(history), labelled, spec, names, max_entities)
         kept = self.crowd.join(history, self.members).where(follows_rule(transitions, spec))
         self._rows = checkpoint(kept.repartition(ENTITY))
 

@@ -66,23 +66,27 @@ class Crowd:
     ids: tuple[CrowdedId, ...]
     complete: bool
 
+    @staticmethod
+    def census(rows: DataFrame) -> DataFrame:
+        """Every id, its number of rows, and how many of them at least are distinct."""
+        # Copies set the same one of 64 bits, so each set bit proves another distinct row.
+        seen = f"bit_count(bit_or(shiftleft(1L, hash({TIME}, {LOADED}) & 63)))"
+        return rows.groupBy(ENTITY).agg(F.expr("count(*) AS row_count"), F.expr(f"{seen} AS seen"))
+
     @classmethod
-    def find(
+    def find(cls, rows: DataFrame, **limits: int) -> Crowd:
+        return cls.among(cls.census(rows), **limits)
+
+    @classmethod
+    def among(
         cls,
-        rows: DataFrame,
+        census: DataFrame,
         crowded_rows: int = CROWDED_ROWS,
         tolerated_rows: int = TOLERATED_ROWS,
         max_ids: int = MAX_LISTED_IDS,
     ) -> Crowd:
-        # Copies set the same one of 64 bits, so each set bit proves another distinct row.
-        seen = f"bit_count(bit_or(shiftleft(1L, hash({TIME}, {LOADED}) & 63)))"
-        top = (
-            rows.groupBy(ENTITY)
-            .agg(F.expr("count(*) AS row_count"), F.expr(f"{seen} AS seen"))
-            .where(f"row_count > {crowded_rows}")
-            .orderBy(F.desc("row_count"), ENTITY)
-            .take(max_ids + 1)
-        )
+        crowded = census.where(f"row_count > {crowded_rows}")
+        top = crowded.orderBy(F.desc("row_count"), ENTITY).take(max_ids + 1)
         complete = all(row.row_count <= tolerated_rows for row in top[max_ids:])
         return cls(tuple(CrowdedId(*row) for row in top[:max_ids]), complete)
 

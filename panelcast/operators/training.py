@@ -3,7 +3,7 @@
 Customers are hashed into shards of bounded size, shuffled there once and cached. In every epoch
 each shard starts from the shared weights and runs minibatch AdamW over its own customers in a
 fresh order. The weights and optimiser moments are then averaged by shard size. A shard updates and
-returns only the embedding rows of its own codes, and each row is averaged over the shards that hold it.
+returns only the embedding rows of its own codes, each of which is averaged over those that hold it.
 
 One Spark job is one epoch of all models being trained. It also validates the weights that it
 starts from, which saves a second pass; the epoch it trains is discarded if they turn out to be
@@ -62,7 +62,7 @@ class TrainingSettings:
     max_epochs: int = 50
     patience: int = 3
     batch_size: int = 128
-    learning_rate: float = 0.02
+    learning_rate: float = 0.01
     rate_decay: float = 0.95
     weight_decay: float = 1e-5
     epsilon: float = 3e-5
