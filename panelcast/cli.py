@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,11 +47,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every function of the job modules that starts with a session and a folder of tables."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
@@ -107,10 +108,10 @@ OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelcast", description="Forecast customer value.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="panelcast", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -123,8 +124,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(argv))
     job, result = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)

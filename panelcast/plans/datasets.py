@@ -142,7 +142,7 @@ def load_prepared(
     output_dir: str | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Load the saved dataset of all customers for training, preparing it first unless it is current.
+    """Load the saved dataset of all customers for training; prepare it if absent or stale.
 
     Repeats are dropped, current value and labels are scaled by their saved train ranges, and
     whatever is missing is filled.

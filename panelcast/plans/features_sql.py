@@ -14,7 +14,7 @@ from panelcast.plans.inputs_sql import (
     WITH_BOUNDS,
     each,
 )
-from panelcast.plans.scoring_sql import MODEL_INPUTS
+from panelcast.plans.scoring_sql import INPUTS_FOR_ALL
 
 _NUMERIC_VALUES = f"""unnest({list(SPEC.numerics)}) AS feature,
     unnest([{USABLE_VALUE}, {each("{0}", SPEC.behaviour)}]) AS x"""
@@ -105,7 +105,7 @@ SEQUENCE_EMBEDDINGS = f"""
 WITH {_ACTIVATED},
 padded AS (
     SELECT entity_id, step, {each("cat_seq[step][{1}] AS cat_{0}", SPEC.categories)}
-    FROM (SELECT *, unnest(range(1, 13)) AS step FROM ({MODEL_INPUTS}))
+    FROM (SELECT *, unnest(range(1, 13)) AS step FROM ({INPUTS_FOR_ALL}))
 )
 SELECT entity_id, list({each(_EMBEDDED, SPEC.categories, " || ")} ORDER BY step) AS embedding_seq
 FROM padded GROUP BY entity_id"""

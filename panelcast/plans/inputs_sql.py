@@ -34,12 +34,14 @@ HISTORY = f"""history AS (
     WHERE entity_id IS NOT NULL AND list_contains({HISTORY_DATES}, snapshot_time::DATE)
 )"""
 
+DISTINCT_HISTORY = "(SELECT DISTINCT * FROM history)"
+
 STEPS = f"""{HISTORY},
 steps AS (
     SELECT *,
         row_number() OVER (PARTITION BY entity_id ORDER BY snapshot_time, loaded_at) AS step_no,
         count(*) OVER (PARTITION BY entity_id) AS step_count
-    FROM (SELECT DISTINCT * FROM history)
+    FROM {DISTINCT_HISTORY}
 )"""
 
 ENDS = f"""{STEPS},

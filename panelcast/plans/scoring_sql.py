@@ -1,7 +1,9 @@
 """What the stored models are fed, in DuckDB SQL."""
 
 from panelcast.plans.inputs_sql import (
+    DISTINCT_HISTORY,
     ENDS,
+    LAST_FIRST,
     SPEC,
     STORED_BOUNDS,
     STORED_CODE,
@@ -37,3 +39,11 @@ SELECT entity_id, step_count::INT AS step_count, fact_state AS business_funnel,
         ELSE repeat([null_codes], missing) || codes END AS cat_seq,
     repeat([repeat([0::DOUBLE], 105)], missing) || numerics AS num_seq
 FROM fillers JOIN ends USING (entity_id)"""
+
+_DAILY_IF_TOO_LONG = f"""(
+    SELECT * FROM {DISTINCT_HISTORY}
+    QUALIFY count(*) OVER (PARTITION BY entity_id) <= 12
+        OR row_number() OVER (PARTITION BY entity_id, snapshot_time::DATE {LAST_FIRST}) = 1
+)"""
+
+INPUTS_FOR_ALL = MODEL_INPUTS.replace(DISTINCT_HISTORY, _DAILY_IF_TOO_LONG)

@@ -121,7 +121,7 @@ class Experiment:
         return forecast_vectors(test, forecasters, self.fit.ranges, [ENTITY, *keep], self.spec)
 
     def test_errors(self, forecasters: Sequence[Forecaster]) -> DataFrame:
-        """Each model's ``test_mse``, and the ``baseline_mse`` of predicting the mean train label."""
+        """Each model's ``test_mse``, and as ``baseline_mse`` that of the mean train label."""
         train = self.data.sequences.where(F.col(SPLIT) == TRAIN)
         means = array_sql(f"avg(labels[{at}])" for at in range(self.spec.horizons))
         mean_label = F.element_at(train.selectExpr(means).scalar(), F.col(HORIZON))

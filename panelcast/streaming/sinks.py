@@ -123,7 +123,7 @@ class LabelLedger:
                 F.expr("count_if(row_count IS NULL) AS new_rows"),
                 F.expr("coalesce(max(row_count), 0) AS old_rows"),
                 F.expr("max(last_loaded_at) AS last_loaded_at"),
-                F.expr("coalesce(max_by(amount, row_count), 0) + coalesce(sum(booked), 0) AS amount"),
+                F.expr("zeroifnull(max_by(amount, row_count)) + zeroifnull(sum(booked)) AS amount"),
             )
         )
         changes = totals.where("new_rows > 0").selectExpr(

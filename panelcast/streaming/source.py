@@ -57,8 +57,8 @@ def _deliveries(table: DataFrame, file: Folder, folder: Folder, count: int) -> F
         folder.write_marker("deliveries.json", {"source": source})
     elif marker["source"] != source:
         raise ValueError(
-            f"{folder.path} was fed from another file ({marker['source']}); use a new output folder,"
-            " or deliver changes as new files of a folder"
+            f"{folder.path} was fed from another file ({marker['source']});"
+            " use a new output folder, or deliver changes as new files of a folder"
         )
     return folder.child("deliveries")
 

@@ -25,11 +25,12 @@ WITH_SOURCE = replace(TINY, categories=(*TINY.categories, "cc_source"), product_
 def test_a_saved_cohort_trains_without_the_raw_tables_and_feeds_the_reports(
     spark, planted_dir, folder
 ):
-    saved = datasets.prepare_dataset(spark, planted_dir, folder / "set", max_entities=100, spec=TINY)
+    dataset = folder / "dataset"
+    saved = datasets.prepare_dataset(spark, planted_dir, dataset, max_entities=100, spec=TINY)
     test = dict(saved.where("split = 'test'").select("entity_id", "labels").collect())
 
     def train(**options):
-        places = {"output_dir": folder / "run", "dataset_dir": folder / "set"}
+        places = {"output_dir": folder / "run", "dataset_dir": dataset}
         return experiments.train_from_saved_cohort(spark, "nowhere", **places, **QUICK, **options)
 
     first = train().collect()
@@ -82,13 +83,14 @@ def test_tuning_measures_the_saved_models_and_chooses_by_validation(spark, plant
     options |= {"threshold": -0.5, "reflection": -0.8}
     shapes = {"deep": family("multihead", **options), "narrow": family("cnn_lstm", conv_units=2)}
     candidates = [Candidate(*named) for named in shapes.items()]
-    rows = experiments.tune_forecaster(spark, planted_dir, folder.path, candidates, **QUICK).collect()
-    store, (deep, _) = ModelStore(folder.child("models")), sorted(rows)
+    rows = experiments.tune_forecaster(spark, planted_dir, folder.path, candidates, **QUICK)
+    store, rows = ModelStore(folder.child("models")), sorted(rows.collect())
     embeddings, layers = 3 * 4 + 4 * 1, 12 * (4 + 5 + 3 + 2) + 12 * (3 + 3 + 2)
-    assert deep[1:6] == (0.1, -0.5, -0.8, embeddings + layers + 4 * 3 * 4 + 2 * 7, 3)
+    assert rows[0][1:6] == (0.1, -0.5, -0.8, embeddings + layers + 4 * 3 * 4 + 2 * 7, 3)
     final = dict(store.losses().where("epoch_no = 3").select("model_name", "val_mse").collect())
     assert {row.candidate: row.val_loss for row in rows} == pytest.approx(final, rel=1e-4)
-    assert [row.candidate for row in rows if row.chosen] == [store.chosen()] == [min(final, key=final.get)]
+    assert [row.candidate for row in rows if row.chosen] == [store.chosen()]
+    assert store.chosen() == min(final, key=final.get)
     assert {name: store.load(name, TINY)[0].network.architecture for name in shapes} == shapes
 
 
@@ -130,7 +132,8 @@ def test_each_of_over_5000_values_gets_a_trained_vector_of_its_own(spark, tmp_pa
     def vectors(epochs):
         settings = replace(BRIEF, max_epochs=epochs, shard_rows=300)
         rows = training.fit_category_embeddings(spark, data_dir, settings=settings, spec=TINY)
-        return {row.category: tuple(row.embedding) for row in rows.where("category LIKE 'land%'").collect()}
+        lands = rows.where("category LIKE 'land%'").collect()
+        return {row.category: tuple(row.embedding) for row in lands}
 
     early, late = vectors(1), vectors(2)
     assert len(set(late.values())) == 4 * 1_400

@@ -95,9 +95,9 @@ def test_damaged_models_are_refused(spark, small_dir, tmp_path, damage, message)
 def test_a_stored_table_of_5001_rows_gives_every_code_its_own_vector(spark, small_dir, tmp_path):
     snapshots = read_rows(small_dir, "snapshots")
     for row in snapshots:
-        row["cc_purpose"] = f"purpose {3_500 + sum((row['entity_id'] or '').encode()) * 7 % 1_600}"
+        row["cc_purpose"] = f"aim {3_500 + sum((row['entity_id'] or '').encode()) * 7 % 1_600}"
     codes = [row for row in read_rows(small_dir, "model_codes") if row["feature"] != "cc_purpose"]
-    codes += [{"feature": "cc_purpose", "category": f"purpose {n}", "code": n} for n in range(5_000)]
+    codes += [{"feature": "cc_purpose", "category": f"aim {n}", "code": n} for n in range(5_000)]
     table = {"dims": [5_001, 2], "weights": np.random.default_rng(0).normal(size=10_002).tolist()}
     weights = [
         row | table if row["param_name"] == "emb_cc_purpose" else row

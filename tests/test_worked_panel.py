@@ -44,7 +44,8 @@ def data_dir(spark, tmp_path_factory):
         (None, *once[1:]),
         (FULL, None, *once[2:]),
     ]
-    amounts = {FULL: [20, 40], BRIEF: [10], JOINER: [-5, nan], RESTATED: [30, 20], NO_HISTORY: [4, 4]}
+    amounts = {FULL: [20, 40], BRIEF: [10], JOINER: [-5, nan], RESTATED: [30, 20]}
+    amounts[NO_HISTORY] = [4, 4]
     booked = [row for entity in amounts for row in outcomes(entity, amounts[entity])]
     old, new = datetime(2024, 1, 1), datetime(2024, 2, 1)
     return tiny_panel.write_tables(
@@ -127,7 +128,11 @@ def test_cohort_value_curves(run):
 
 
 def test_split_counts(run):
-    expected = [("train", 3, 9, 2, 3, 80 / 3), ("val", 1, 2, 0, 0, -5.0), ("test", 1, 2, 0, 1, 50.0)]
+    expected = [
+        ("train", 3, 9, 2, 3, 80 / 3),
+        ("val", 1, 2, 0, 0, -5.0),
+        ("test", 1, 2, 0, 1, 50.0),
+    ]
     assert_same_rows(run(cohorts.split_counts), expected)
 
 
