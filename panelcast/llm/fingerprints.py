@@ -64,8 +64,8 @@ def resemblance(one: Column, other: Column, k: int = SKETCH_SIZE) -> Column:
 def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has.
 
-    Only hashes up to the end of a full sketch of ``whole`` can be looked up. If ``whole`` is so much
-    larger that ``part`` has none of them, there is no evidence and the result is null.
+    Only hashes up to the end of a full sketch of ``whole`` can be looked up. If ``whole`` is so
+    much larger that ``part`` has none of them, there is no evidence and the result is null.
     """
     horizon = F.coalesce(F.get(whole, k - 1), F.lit(2**63 - 1))
     decidable = F.size(F.filter(part, lambda value: value <= horizon))
@@ -88,7 +88,8 @@ def fingerprint_documents(
     docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """Each document's ``doc_id``, ``sketch`` and estimated ``distinct_shingles``."""
-    sketches = texts_of(docs).select("doc_id", sketch(F.col("text"), k, shingle_words).alias("sketch"))
+    hashes = sketch(F.col("text"), k, shingle_words)
+    sketches = texts_of(docs).select("doc_id", hashes.alias("sketch"))
     return sketches.withColumn("distinct_shingles", distinct_shingles(F.col("sketch"), k))
 
 

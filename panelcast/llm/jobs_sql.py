@@ -30,7 +30,8 @@ WITH texts AS (
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
-    SELECT *, is_full AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
+    SELECT
+        *, is_full AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
     FROM windows
 ), covered AS (
     SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed

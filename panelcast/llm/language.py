@@ -164,7 +164,8 @@ def fit_prototypes(docs: DataFrame, space: Hyperspace = Hyperspace()) -> Prototy
         .agg(F.sum("value").alias("value"))
     )
     vector = F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"]
-    rows = dict(sorted(collect_bounded(sums.groupBy("lang").agg(vector), MAX_LANGUAGES, "languages")))
+    prototypes = sums.groupBy("lang").agg(vector)
+    rows = dict(sorted(collect_bounded(prototypes, MAX_LANGUAGES, "languages")))
     vectors = np.array(list(rows.values()), float).reshape(-1, space.dimensions)
     return Prototypes(space, tuple(rows), vectors)
 
@@ -193,5 +194,5 @@ def keep_known_languages(
     rejected = F.col("n_ngrams") == 0
     if prototypes.languages:
         rejected |= (F.col("n_ngrams") >= TELLING_NGRAMS) & (F.col("score") < min_score)
-    rejects = stage(identify_languages(docs, prototypes).where(rejected).select("doc_id"), "rejects")
-    return with_verdicts(docs, rejects, "left_anti").select("doc.*")
+    rejects = identify_languages(docs, prototypes).where(rejected).select("doc_id")
+    return with_verdicts(docs, stage(rejects, "rejects"), "left_anti").select("doc.*")

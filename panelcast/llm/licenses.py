@@ -67,12 +67,12 @@ def _term_frequencies(wordings: DataFrame, *key: str) -> DataFrame:
     """Damped counts of each ``term``. Spellings of "licence" are one term, and "2.0" is "2"."""
     plain = F.regexp_replace(F.lower("wording"), r"\blicen[cs]e[ds]?\b", "license")
     plain = F.regexp_replace(plain, r"(?<=\d)\.0\b|\bspdx-|-identifier\b|v(?=\d)", "")
-    terms = wordings.select(*key, F.explode(F.regexp_extract_all(plain, F.lit(TERM), 0)).alias("term"))
+    terms = wordings.withColumn("term", F.explode(F.regexp_extract_all(plain, F.lit(TERM), 0)))
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_index(spark: SparkSession, templates: Templates) -> tuple[DataFrame, Column]:
-    """Each term's ``idf`` and ``postings`` in the unit template vectors, and an unseen term's idf."""
+    """Each term's ``idf`` and ``postings`` in unit template vectors, and an unseen term's idf."""
     listed = [{"license": name, "wording": text} for name in templates for text in templates[name]]
     if sum(len(template["wording"]) for template in listed) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARACTERS} characters")

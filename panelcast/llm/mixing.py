@@ -44,6 +44,7 @@ def cycled_weights(sizes: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Data
 
 
 def _source_key() -> Column:
+    """The source inside an array, so that the null source matches itself in a join."""
     return F.array("source").alias("source_key")
 
 
@@ -60,7 +61,8 @@ def source_targets(
     )
     given = weights.groupBy(_source_key()).agg(F.max("weight").alias("weight"))
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    sources = stage(totals.join(given, "source_key", "left").withColumn("weight", weight), "sources")
+    weighted = totals.join(given, "source_key", "left").withColumn("weight", weight)
+    sources = stage(weighted, "sources")
 
     # The words due to a unit of weight only rise, so each pass caps more sources or is the last.
     limit, level = max_copies * F.col("source_size"), 0.0

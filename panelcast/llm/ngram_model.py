@@ -1,8 +1,8 @@
 """Train an n-gram model on a whole corpus, and score documents with its backoff automaton.
 
 The model grows with the corpus, so it stays a table, sharded by the n-grams' hashes; a frequent
-context is spread like any other. To be scored, a block of documents asks the shards for its distinct
-n-grams, builds the part of the automaton that they span, and traverses it.
+context is spread like any other. To be scored, a block of documents asks the shards for its
+distinct n-grams, builds the part of the automaton that they span, and traverses it.
 
 Both steps shuffle several times the size of the text. They work in ``passes``, each on a hashed
 share of the n-grams or of the documents, and release each pass's shuffle files before the next. The
@@ -42,7 +42,7 @@ SCORES_SCHEMA = (
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Parcels of n-gram keys with their count and their kept mass as a context; equal keys add up."""
+    """Parcels of n-gram keys with their count and kept mass as a context; equal keys add up."""
 
     entries: DataFrame
     order: int
@@ -76,7 +76,10 @@ def _count_slice(texts: pa.Array, order: int, shards: int, share: int, passes: i
 
 
 def _shard_entries(counted: pa.Table, shards: int) -> pa.Table:
-    """Total a shard's n-grams, keep those with an arc, and credit their mass to their contexts."""
+    """Total a shard's n-grams, keep those with an arc, and credit their mass to their contexts.
+
+    The root is no n-gram, so it takes its count from its arcs, the unigrams.
+    """
     keys = read_hashes(counted["keys"])
     at, counts = sum_by_key(keys, read_counts(counted["counts"]))
     keys, contexts = keys[at], read_hashes(counted["contexts"])[at]
@@ -116,7 +119,7 @@ def fit_ngram_model(docs: DataFrame, order: int = ORDER, passes: int = PASSES) -
 def _answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
     """A shard's figures for the keys that blocks ask for, in their order; 0 for an unknown key."""
     wanted, keys = read_hashes(requests["keys"]), read_hashes(entries["keys"])
-    at, counts, kept = sum_by_key(keys, read_counts(entries["counts"]), read_counts(entries["kept"]))
+    at, counts, kept = sum_by_key(keys, *map(read_counts, (entries["counts"], entries["kept"])))
     keys, counts, kept = (np.append(row, row.dtype.type(0)) for row in (keys[at], counts, kept))
     found = np.searchsorted(keys[:-1], wanted)
     found[keys[found] != wanted] = -1
@@ -164,6 +167,9 @@ def score_documents(docs: DataFrame, model: NgramModel, passes: int = PASSES) ->
         requests = to_parcels(address_of(keys, shards), keys=keys)
         return requests.append_column("block", pa.repeat(block["block"][0], len(requests)))
 
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+        return _score_block(block, replies, order)
+
     def scores_of(share: int) -> DataFrame:
         def in_blocks():
             numbered = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
@@ -178,7 +184,6 @@ def score_documents(docs: DataFrame, model: NgramModel, passes: int = PASSES) ->
             .applyInArrow(_answer, parcel_schema("counts", "kept") + ", shard long")
         )
         answered = in_blocks().cogroup(replies.groupBy("address"))
-        scores = answered.applyInArrow(lambda a, b: _score_block(a, b, order), SCORES_SCHEMA)
-        return stage_and_release(scores, "scores")
+        return stage_and_release(answered.applyInArrow(score, SCORES_SCHEMA), "scores")
 
     return reduce(DataFrame.union, map(scores_of, range(passes)))

@@ -134,7 +134,7 @@ def _probes(rows: pa.RecordBatch, mask: int, radius: int) -> Iterator[pa.RecordB
     flips = _ball(mask, radius)
     step = max(CELLS_PER_STEP // len(flips), 1)
     for start in range(0, len(rows), step):
-        ids, fingerprints = (rows[name].to_numpy()[start : start + step] for name in rows.schema.names)
+        ids, fingerprints = (column.to_numpy() for column in rows.slice(start, step).columns)
         signatures = ((fingerprints & mask)[:, None] ^ flips).ravel()
         yield pa.record_batch(
             {
@@ -146,7 +146,9 @@ def _probes(rows: pa.RecordBatch, mask: int, radius: int) -> Iterator[pa.RecordB
         )
 
 
-def _plan_probes(rows: pa.RecordBatch, parts: list[Part], distance: int) -> Iterator[pa.RecordBatch]:
+def _plan_probes(
+    rows: pa.RecordBatch, parts: list[Part], distance: int
+) -> Iterator[pa.RecordBatch]:
     fingerprints = rows["fingerprint"].to_numpy()
     thresholds, cost = allocate(np.stack([part.costs(fingerprints, distance) for part in parts]))
     blocked = np.isinf(cost)
@@ -171,13 +173,13 @@ def _choose_parts(
     part_count = part_count or min(max(int(BITS / math.log2(count + 2)), 2), distance + 1)
     masks = group_bits(bit_covariance(fingerprints, count), part_count)
     buckets = _index(fingerprints, masks).groupBy("mask", "signature").count()
-    largest = buckets.where(F.col("count") > PROBE_COST).orderBy(F.desc("count"), "mask", "signature")
+    largest = buckets.where(f"count > {PROBE_COST}").orderBy(F.desc("count"), "mask", "signature")
     known = np.array(sorted(largest.limit(KNOWN_BUCKETS).collect()), np.int64).reshape(-1, 3)
     parts = []
     for mask in masks:
         _, signatures, sizes = known[known[:, 0] == mask].T
-        affordable = [t for t in range(distance + 1) if ball_size(_width(mask), t) <= OPTIONAL_PROBES]
-        radius = max(distance // part_count, *affordable)
+        cheap = [t for t in range(distance + 1) if ball_size(_width(mask), t) <= OPTIONAL_PROBES]
+        radius = max(distance // part_count, *cheap)
         sizes = np.where(sizes > bucket_limit, np.inf, sizes)
         parts.append(Part(mask, radius, signatures.copy(), sizes, count / 2 ** _width(mask)))
     return parts
@@ -189,7 +191,7 @@ def hamming_links(
     part_count: int | None = None,
     bucket_limit: int | None = None,
 ) -> DataFrame:
-    """The pairs ``(a, b)`` of ids, ``a > b``, whose fingerprints differ in at most ``distance`` bits.
+    """The pairs ``(a, b)`` of ids, ``a > b``, whose fingerprints lie within ``distance`` bits.
 
     ``fingerprints`` is a staged table of distinct ``id`` and distinct ``fingerprint`` values. The
     number of parts and the size above which a bucket is closed affect only the cost.

@@ -1,10 +1,10 @@
 """Near-duplicate detection by SimHash.
 
 A fingerprint's bit is set if it is set in over half of the XXH64 hashes of a text's word shingles,
-repeats included, with A to Z lower-cased; a tied vote leaves it clear. A text shorter than a shingle
-is one shingle. A text without words has fingerprint zero and is linked like any other. Odd rows are
-treated as the package describes. Equal fingerprints are collapsed before the search, so a group of
-copies costs as much as one document.
+repeats included, with A to Z lower-cased; a tied vote leaves it clear. A text shorter than a
+shingle is one shingle. A text without words has fingerprint zero and is linked like any other. Odd
+rows are treated as the package describes. Equal fingerprints are collapsed before the search, so a
+group of copies costs as much as one document.
 """
 
 from __future__ import annotations

@@ -79,7 +79,7 @@ ODD_TEXTS = {
 
 
 def odd_documents(spark):
-    """``ODD_TEXTS``, with null labels, a null id, a repeated row, a repeated id and extra columns."""
+    """``ODD_TEXTS``, with null labels, a null id, a repeated row and id, and extra columns."""
     pairs = [*ODD_TEXTS.items(), (None, prose(7, 30)), (8, ODD_TEXTS[8]), (3, "Other")]
     langs = [None if doc_id in (0, 4, 9) else "en" for doc_id, _ in pairs]
     sources = [None if doc_id in (0, 5, 6) else "web" for doc_id, _ in pairs]

@@ -35,12 +35,12 @@ def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark):
 
 
 def test_a_deep_tree_meets_every_target_whatever_the_partitioning(spark):
-    rng = random.Random(0)
-    rows = [(at, rng.choice(["a", "a", "a", "b", "c", None]), rng.randint(1, 99)) for at in range(900)]
+    rng, sources = random.Random(0), ["a", "a", "a", "b", "c", None]
+    rows = [(at, rng.choice(sources), rng.randint(1, 99)) for at in range(900)]
     sizes = local_frame(spark, rows, SIZES)
     weights = mixing.cycled_weights(sizes)
     first, second = (
-        mixing.plan_mix(table, weights, group_documents=8).toPandas().set_index("doc_id").sort_index()
+        mixing.plan_mix(table, weights, group_documents=8).orderBy("doc_id").toPandas()
         for table in (sizes, sizes.repartition(5))
     )
     assert first.equals(second) and len(first) == 900
@@ -56,7 +56,8 @@ def test_odd_documents(odd_docs):
     assert by_id(plan, "size") == {key: len(words(text)) for key, text in ODD_TEXTS.items()}
     assert [copies[key] for key in (0, 1, 2, 5, 6)] == [0, 0, 0, 3, 3]
     assert mixed.dtypes == odd_docs.dtypes
-    assert Counter(row.doc_id for row in mixed.where("copies = 'extra'").collect()) == Counter(copies)
+    taken = mixed.where("copies = 'extra'").collect()
+    assert Counter(row.doc_id for row in taken) == Counter(copies)
 
 
 def test_an_empty_table_gives_an_empty_mix(no_docs):

@@ -29,12 +29,13 @@ def brute_force(training, texts, order):
         seen = max(counts[gram[:-1]], 1)
         return (max(counts[gram] - 1, 0) + (seen - kept[gram[:-1]]) * probability(gram[1:])) / seen
 
-    def figures(grams):
+    def figures(text):
+        grams = ngrams(text, order)
         base = sum(math.log10(probability(gram[-1:])) for gram in grams)
         score = sum(math.log10(probability(gram)) for gram in grams)
         return len(grams), sum(gram[-1:] in counts for gram in grams), total, base, score
 
-    return {key: pytest.approx(figures(ngrams(text, order)), rel=1e-9) for key, text in texts.items()}
+    return {key: pytest.approx(figures(text), rel=1e-9) for key, text in texts.items()}
 
 
 @pytest.mark.parametrize("order, passes", [(1, 1), (2, 3), (4, 1)])
