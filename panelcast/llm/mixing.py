@@ -26,6 +26,9 @@ from panelcast.runtime.workspace import stage
 
 MAX_COPIES = 3
 GROUP_DOCUMENTS = 512
+# Trades move a document's words like a random walk. It is likely to end if the squared sizes of
+# the partners add up to this many times the document's own.
+SETTLING_VARIANCE = 16
 FRACTIONS_SCHEMA = "doc_id long, source string, size long, fraction double, node long"
 
 
@@ -92,10 +95,28 @@ def pivot(sizes: Sequence[int], fractions: Sequence[float], draws: Sequence[floa
     return [min(held / size, 1.0) for held, size in zip(words, sizes)]
 
 
+def round_group(
+    sizes: Sequence[int], fractions: Sequence[float], draws: Sequence[float]
+) -> list[float]:
+    """``pivot`` for descending sizes, arranged so that the residual is a short document.
+
+    One that is too long to be settled by the others, one at a time, trades with all of them as one
+    partner, which keeps their fractions equal.
+    """
+    fractions, first = list(fractions), 0
+    while len(set(fractions[first:])) == 1 and 0 < fractions[first] < 1:
+        size, others = sizes[first], sizes[first + 1 :]
+        if not others or SETTLING_VARIANCE * size**2 <= sum(other**2 for other in others):
+            break
+        own, theirs = pivot([size, sum(others)], [fractions[first]] * 2, [draws[first]] * 2)
+        fractions[first:] = [own] + [theirs] * len(others)
+        first += 1
+    return fractions[:first] + pivot(sizes[first:], fractions[first:], draws[first:])
+
+
 def _reduce_group(group: pa.Table) -> pa.Table:
-    """Long documents trade first, which tends to leave a short one as the residual."""
     group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
-    rounded = pivot(*(group[name].to_pylist() for name in ("size", "fraction", "draw")))
+    rounded = round_group(*(group[name].to_pylist() for name in ("size", "fraction", "draw")))
     group = group.drop_columns("draw")
     return group.set_column(group.column_names.index("fraction"), "fraction", [np.array(rounded)])
 

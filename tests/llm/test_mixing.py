@@ -11,15 +11,22 @@ from tests.llm.samples import ODD_TEXTS, by_id, words
 SIZES = "doc_id long, source string, size long"
 
 
-def test_pivoting_keeps_the_total_and_every_expectation():
-    sizes, fractions = [50, 20, 20, 7, 3, 1], [0.3, 0.9, 0.5, 0.1, 0.75, 0.5]
+@pytest.mark.parametrize("fractions", [[0.3, 0.9, 0.5, 0.1, 0.75, 0.5], [0.3] * 6])
+def test_pivoting_keeps_the_total_and_every_expectation(fractions):
+    sizes = [50, 20, 20, 7, 3, 1]
     draws = np.random.default_rng(0).random((20_000, 6)).tolist()
-    rounded = np.array([mixing.pivot(sizes, fractions, row) for row in draws])
+    rounded = np.array([mixing.round_group(sizes, fractions, row) for row in draws])
     assert rounded @ sizes == pytest.approx(np.dot(fractions, sizes))
     assert ((rounded > 0) & (rounded < 1)).sum(axis=1).max() == 1
     assert rounded.mean(axis=0) == pytest.approx(fractions, abs=0.015)
 
 
+def test_a_very_long_document_is_not_left_as_the_residual():
+    draws = np.random.default_rng(0).random((200, 301)).tolist()
+    sizes, fractions = [1_000] + [10] * 300, [0.4] * 301
+    assert {mixing.round_group(sizes, fractions, row)[0] for row in draws} == {0, 1}
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     rows = [(at, source, 1) for at, source in enumerate(["é", None, "a", "Z", "", "a"])]
     weights = mixing.cycled_weights(local_frame(spark, rows, SIZES))
