@@ -25,7 +25,7 @@ BITS = 64
 ALL_BITS = -1
 # Shuffling a probe costs about as much as verifying this many candidates.
 PROBE_COST = 8
-# The sizes of this many of the largest buckets are known exactly; the rest count as average.
+# The sizes of up to this many of the largest buckets are known; the rest count as average.
 KNOWN_BUCKETS = 65_536
 # A threshold above the even share is considered only if it takes at most this many probes.
 OPTIONAL_PROBES = 1_024
@@ -165,6 +165,17 @@ def _index(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
     return fingerprints.withColumn("mask", mask).selectExpr("*", "fingerprint & mask AS signature")
 
 
+def _largest_buckets(index: DataFrame) -> np.ndarray:
+    """Sorted rows of mask, signature and size. A histogram of sizes first bounds their number."""
+    buckets = index.groupBy("mask", "signature").count().where(f"count > {PROBE_COST}")
+    magnitude = F.floor(F.log2("count"))
+    histogram = sorted(buckets.groupBy(magnitude).count().collect())
+    while sum(number for _, number in histogram) > KNOWN_BUCKETS:
+        del histogram[0]
+    rows = buckets.where(magnitude >= histogram[0][0]).collect() if histogram else []
+    return np.array(sorted(rows), np.int64).reshape(-1, 3)
+
+
 def _choose_parts(
     fingerprints: DataFrame, distance: int, part_count: int | None, bucket_limit: int
 ) -> list[Part]:
@@ -172,9 +183,7 @@ def _choose_parts(
     count = fingerprints.count()
     part_count = part_count or min(max(int(BITS / math.log2(count + 2)), 2), distance + 1)
     masks = group_bits(bit_covariance(fingerprints, count), part_count)
-    buckets = _index(fingerprints, masks).groupBy("mask", "signature").count()
-    largest = buckets.where(f"count > {PROBE_COST}").orderBy(F.desc("count"), "mask", "signature")
-    known = np.array(sorted(largest.limit(KNOWN_BUCKETS).collect()), np.int64).reshape(-1, 3)
+    known = _largest_buckets(_index(fingerprints, masks))
     parts = []
     for mask in masks:
         _, signatures, sizes = known[known[:, 0] == mask].T
