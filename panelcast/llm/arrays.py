@@ -11,6 +11,8 @@ import xxhash
 
 # Tasks work on this much text at a time, which bounds their memory by that or the longest text.
 SLICE_BYTES = 4 << 20
+SHORT_WORD = 48
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -85,9 +87,43 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray
     return words.filter(filled), bounds - np.searchsorted(np.flatnonzero(~filled), bounds)
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """Two independent 64-bit hashes of every word, as two rows. Equal words are hashed once."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), "<u8")
-    return digests.reshape(-1, 2).T.take(coded.indices.to_numpy(), axis=1)
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values in place, one to one, with the finaliser of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
+
+
+class Words:
+    """Where the words of some texts lie in their bytes, and the ``bounds`` of each text's words."""
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+        data, text_bounds = column_bytes(texts)
+        self._data = np.append(data, np.zeros(8, np.uint8))
+        in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+        continued = np.zeros(len(data) + 1, bool)
+        np.logical_and(in_word[1:], in_word[:-1], out=continued[1:-1])
+        continued[text_bounds] = False
+        self._starts = np.flatnonzero(in_word > continued[:-1])
+        self._lengths = np.flatnonzero(in_word > continued[1:]) + 1 - self._starts
+        self.bounds = np.searchsorted(self._starts, text_bounds)
+
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of every word. Short ones are hashed all at once, eight bytes a step."""
+        eight_bytes_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
+        by_length = mix(np.arange(SHORT_WORD + 1, dtype=np.uint64) + np.uint64(seed + 1 << 32))
+
+        def absorb(hashes, at, left):
+            return mix(hashes ^ eight_bytes_at[at] & LOW_BYTES.take(left, mode="clip"))
+
+        hashes = absorb(by_length.take(self._lengths, mode="clip"), self._starts, self._lengths)
+        longer = np.flatnonzero(self._lengths > 8)
+        for done in range(8, SHORT_WORD, 8):
+            left = self._lengths[longer] - done
+            hashes[longer] = absorb(hashes[longer], self._starts[longer] + done, left)
+            longer = longer[left > 8]
+        for word, start, length in zip(longer, self._starts[longer], self._lengths[longer]):
+            hashes[word] = xxhash.xxh3_64_intdigest(self._data[start : start + length], seed)
+        return hashes

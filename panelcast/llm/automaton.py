@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelcast.llm.arrays import run_bounds, split_words, word_hashes
+from panelcast.llm.arrays import Words, run_bounds
 
 # The key of the empty context, which sorts before all others, and the hash of the end token.
 ROOT = np.uint64(0)
@@ -51,9 +51,9 @@ class TokenStream:
     """The hashed, lower-cased words of some texts, with an end token before and after each."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
-        words, bounds = split_words(pc.ascii_lower(texts))
-        self.tokens = np.insert(word_hashes(words)[0], bounds, END)
-        self.ends = bounds + np.arange(len(bounds))
+        words = Words(pc.ascii_lower(texts))
+        self.tokens = np.insert(words.hashes(), words.bounds, END)
+        self.ends = words.bounds + np.arange(len(words.bounds))
 
     def levels(self, order: int) -> Iterator[Level]:
         contexts = np.full(len(self.tokens), ROOT)

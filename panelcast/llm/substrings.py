@@ -20,14 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import (
-    list_column,
-    ranges,
-    run_bounds,
-    split_words,
-    text_slices,
-    word_hashes,
-)
+from panelcast.llm.arrays import Words, list_column, ranges, run_bounds, text_slices
 from panelcast.llm.corpus import WORD, group_count, text_bytes, texts_of, with_verdicts
 from panelcast.llm.parcels import address_of, parcel_schema, read_counts, read_hashes, to_parcels
 from panelcast.llm.shuffles import stage_and_release
@@ -55,9 +48,10 @@ def _window_parcels(texts: pa.RecordBatch, window: int, buckets: int) -> pa.Tabl
     document instead, so a passage that is everywhere reaches its own bucket once per slice.
     """
     texts = texts.sort_by("doc_id")
-    words, bounds = split_words(texts["text"])
-    windows = np.maximum(np.diff(bounds) - window + 1, 0)
-    routes, hashes = rolling_hashes(word_hashes(words), ranges(bounds[:-1], windows), window)
+    words = Words(texts["text"])
+    windows = np.maximum(np.diff(words.bounds) - window + 1, 0)
+    hashed = np.stack([words.hashes(seed) for seed in range(2)])
+    routes, hashes = rolling_hashes(hashed, ranges(words.bounds[:-1], windows), window)
     doc_ids = np.repeat(texts["doc_id"].to_numpy().view(np.uint64), windows)
     settled = pd.Index(hashes).duplicated()
     routes[settled], hashes[settled] = doc_ids[settled] * np.uint64(BASE), 0
