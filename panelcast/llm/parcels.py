@@ -31,6 +31,13 @@ def to_parcels(address: np.ndarray, **fields: np.ndarray) -> pa.Table:
     return pa.table({"address": address[bounds[:-1]].astype(np.int64), **columns})
 
 
+def route(routes: np.ndarray, addresses: int, **fields: np.ndarray) -> pa.Table:
+    """``to_parcels`` for records in any order, each addressed by its hash in ``routes``."""
+    address = address_of(routes, addresses).astype(np.min_scalar_type(addresses))
+    order = np.argsort(address, kind="stable")
+    return to_parcels(address[order], **{name: values[order] for name, values in fields.items()})
+
+
 def _varint_column(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
     sizes = np.ones(len(counts), np.uint8)
     for bits in range(7, int(counts.max(initial=0)).bit_length(), 7):

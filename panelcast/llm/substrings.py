@@ -20,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import Words, list_column, ranges, run_bounds, text_slices
+from panelcast.llm.arrays import Words, list_column, mix, ranges, run_bounds, text_slices
 from panelcast.llm.corpus import WORD, group_count, text_bytes, texts_of, with_verdicts
-from panelcast.llm.parcels import address_of, parcel_schema, read_counts, read_hashes, to_parcels
+from panelcast.llm.parcels import parcel_schema, read_counts, read_hashes, route
 from panelcast.llm.shuffles import stage_and_release
 
 WINDOW_WORDS = 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
 # The base of the polynomial. It is odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+SPANS_SCHEMA = "doc_id long, spans array<struct<start: int, end: int>>"
 
 
 def rolling_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -54,20 +55,13 @@ def _window_parcels(texts: pa.RecordBatch, window: int, buckets: int) -> pa.Tabl
     routes, hashes = rolling_hashes(hashed, ranges(words.bounds[:-1], windows), window)
     doc_ids = np.repeat(texts["doc_id"].to_numpy().view(np.uint64), windows)
     settled = pd.Index(hashes).duplicated()
-    routes[settled], hashes[settled] = doc_ids[settled] * np.uint64(BASE), 0
-    address = address_of(routes, buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(address, kind="stable")
-    return to_parcels(
-        address[order],
-        hashes=hashes[order],
-        doc_ids=doc_ids[order],
-        starts=ranges(0, windows)[order],
-        settled=settled[order].view(np.uint8),
-    )
+    routes[settled], hashes[settled] = mix(doc_ids[settled]), 0
+    fields = {"hashes": hashes, "doc_ids": doc_ids, "starts": ranges(0, windows)}
+    return route(routes, buckets, **fields, settled=settled.view(np.uint8))
 
 
-def _later_occurrences(bucket: pa.Table) -> pa.Table:
-    """The starts, by document, of all windows of a bucket but the first of each kind."""
+def _later_occurrences(bucket: pa.Table, buckets: int) -> pa.Table:
+    """All windows of a bucket but the first of each kind, addressed to their documents."""
     hashes, starts = read_hashes(bucket["hashes"]), read_counts(bucket["starts"])
     doc_ids = read_hashes(bucket["doc_ids"]).view(np.int64)
     repeated = read_counts(bucket["settled"]).astype(bool)
@@ -75,11 +69,20 @@ def _later_occurrences(bucket: pa.Table) -> pa.Table:
     shared = np.flatnonzero((np.bincount(kinds)[kinds] > 1) & ~repeated)
     shared = shared[np.lexsort((starts[shared], doc_ids[shared], kinds[shared]))]
     repeated[np.delete(shared, run_bounds(kinds[shared])[:-1])] = True
-    found = np.flatnonzero(repeated)
-    found = found[np.argsort(doc_ids[found], kind="stable")]
-    bounds = run_bounds(doc_ids[found])
-    by_document = list_column(starts[found].astype(np.int32), bounds)
-    return pa.table({"doc_id": doc_ids[found[bounds[:-1]]], "starts": by_document})
+    owners = doc_ids[repeated].view(np.uint64)
+    return route(mix(owners.copy()), buckets, doc_ids=owners, starts=starts[repeated])
+
+
+def _merge_windows(repeated: pa.Table, window: int) -> pa.Table:
+    """Join each document's windows that overlap or touch."""
+    doc_ids, starts = read_hashes(repeated["doc_ids"]), read_counts(repeated["starts"])
+    order = np.lexsort((starts, doc_ids))
+    doc_ids, starts = doc_ids[order].view(np.int64), starts[order].astype(np.int32)
+    runs = run_bounds(doc_ids, np.cumsum(np.diff(starts, prepend=0) > window))
+    edges = starts[runs[:-1]], starts[runs[1:] - 1] + window
+    spans, owners = pa.StructArray.from_arrays(edges, ["start", "end"]), doc_ids[runs[:-1]]
+    bounds = run_bounds(owners)
+    return pa.table({"doc_id": owners[bounds[:-1]], "spans": list_column(spans, bounds)})
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -97,25 +100,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         for batch in text_slices(batches):
             yield from _window_parcels(batch, window, buckets).to_batches()
 
-    starts = F.col("starts")
+    def find_repeats(bucket: pa.Table) -> pa.Table:
+        return _later_occurrences(bucket, buckets)
 
-    def apart_from(neighbour: int):
-        return lambda start, i: F.coalesce(
-            F.abs(start - F.get(starts, i + neighbour)) > window, F.lit(True)
-        )
-
-    spans = F.zip_with(
-        F.filter(starts, apart_from(-1)),
-        F.filter(starts, apart_from(1)),
-        lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")),
-    )
     merged = (
         texts.mapInArrow(hash_windows, parcel_schema("hashes", "doc_ids", "starts", "settled"))
         .groupBy("address")
-        .applyInArrow(_later_occurrences, "doc_id long, starts array<int>")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-        .select("doc_id", spans.alias("spans"))
+        .applyInArrow(find_repeats, parcel_schema("doc_ids", "starts"))
+        .groupBy("address")
+        .applyInArrow(lambda repeated: _merge_windows(repeated, window), SPANS_SCHEMA)
     )
     return stage_and_release(merged, "repeated-spans")
 
