@@ -7,8 +7,8 @@ less. Smoothing is interpolated absolute discounting by one, on top of add-one u
     P(w | h) = max(c(hw) - 1, 0) / c(h) + failure(h) * P(w | h without its first word)
     failure(h) = 1 - kept(h) / c(h),  where kept(h) sums max(c(hw) - 1, 0) over all w
 
-An n-gram seen once thus gives all its weight to the failure arc and needs no arc of its own. The end
-token also serves as the context of a document's first word. N-grams are known by 64-bit hashes.
+An n-gram seen once thus gives all its weight to the failure arc and needs no arc of its own. The
+end token also serves as the context of a document's first word. N-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -82,7 +82,12 @@ class Automaton:
     """
 
     def __init__(
-        self, stream: TokenStream, order: int, keys: np.ndarray, counts: np.ndarray, kept: np.ndarray
+        self,
+        stream: TokenStream,
+        order: int,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        kept: np.ndarray,
     ):
         known = (counts > 0) | (keys == ROOT)
         self.order, self.keys, counts, kept = order, keys[known], counts[known], kept[known]
@@ -135,5 +140,6 @@ class Automaton:
         padded = np.full(lead + lanes * LANE_TOKENS, END)
         padded[lead : lead + len(tokens)] = tokens
         states = np.zeros(lanes, np.int64)
-        steps = [self.step(states, padded[i::LANE_TOKENS][:lanes]) for i in range(lead + LANE_TOKENS)]
+        columns = (padded[at::LANE_TOKENS][:lanes] for at in range(lead + LANE_TOKENS))
+        steps = [self.step(states, words) for words in columns]
         return np.column_stack(steps[lead:]).ravel()[: len(tokens)]
