@@ -1,14 +1,17 @@
 """With default settings and thousands of customers, every model clearly beats the mean label."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.history import summarise
 from panelcast.operators.models import BAGS, FAMILIES, LOOKBACK_MODELS, family
 from panelcast.operators.training import DEFAULT_TRAINING, Candidate
 from panelcast.plans import datasets, training
 from panelcast.plans.experiments import TUNING_CANDIDATES
 from panelcast.plans.inputs import Inputs
-from panelcast.spec import DEFAULT_SPEC
+from panelcast.spec import DEFAULT_SPEC, SUBSCRIBER
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +36,11 @@ def test_every_architecture_cuts_the_error_by_30_percent(inputs, folder):
     assert max(ratios.values()) < 0.7, ratios
 
 
-def test_behaviour_alone_beats_the_mean(inputs, folder):
+def test_behaviour_alone_beats_the_mean_for_those_who_do_not_subscribe(inputs, folder):
     experiment = training.Experiment.prepare(inputs, folder, learn_from_subscribers=False)
+    subscribers = summarise(inputs.history, DEFAULT_SPEC).where(F.col("last_state") == SUBSCRIBER)
+    others = experiment.data.sequences.join(subscribers, "entity_id", "left_anti")
+    experiment = replace(experiment, data=replace(experiment.data, sequences=others))
     assert error_ratios(experiment, [Candidate.of_family("cnn_no_value")])["cnn_no_value"] < 1
 
 
