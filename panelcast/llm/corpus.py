@@ -10,6 +10,8 @@ from panelcast.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Measured as JSON text, which is about a million short rows.
+BROADCAST_VERDICT_BYTES = 32 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,13 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``verdicts`` by ``doc_id``. Each document is the struct ``doc``, so no names clash."""
+    """Join staged ``verdicts`` by ``doc_id``. A document is the struct ``doc``, so no names clash.
+
+    Verdicts that are measured to be small are broadcast, which saves shuffling all the texts.
+    """
+    size = verdicts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_VERDICT_BYTES:
+        verdicts = F.broadcast(verdicts)
     docs = one_row_per_id(docs)
     packed = docs.select("doc_id", F.struct(*map(quote, docs.columns)).alias("doc"))
     return packed.join(verdicts, "doc_id", how)
