@@ -43,7 +43,7 @@ class Inputs:
     def signature(self) -> str:
         """Text that changes whenever a file of the snapshots or the outcomes does."""
         paths = (table_path(self.data_dir, name) for name in ("snapshots", "outcomes"))
-        return " ".join(Folder(self.spark, path).listing().signature for path in paths)
+        return " ".join(Folder(self.spark, path).signature() for path in paths)
 
     def table(self, name: str, calendar: Calendar | None = None) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, self.spec, calendar)

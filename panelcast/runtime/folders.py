@@ -3,19 +3,11 @@
 from __future__ import annotations
 
 import json
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class Listing(NamedTuple):
-    """Some data files. ``signature`` changes with the path, size or modification time of any."""
-
-    files: int
-    largest: int
-    signature: str
-
-
 class Folder:
     """A folder on the cluster's storage; ``folder / name`` is a path inside it."""
 
@@ -37,16 +29,19 @@ class Folder:
         files, path = self._locate("")
         return files.getFileStatus(path).isFile()
 
-    def listing(self) -> Listing:
-        """Describe this file, or all the files below this folder, without opening any."""
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        files, path = self._locate("")
+        return files.getContentSummary(path).getLength()
+
+    def signature(self) -> str:
+        """Text that changes with the path, size or modification time of any data file here."""
         files, path = self._locate("")
         status = files.getFileStatus(path)
         if status.isFile():
-            size, modified = status.getLen(), status.getModificationTime()
-            return Listing(1, size, f"{status.getPath().toString()} {size} {modified}")
+            return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
         below = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
-        return Listing(*below.selectExpr("count(*)", "coalesce(max(length), 0)", digest).first())
+        return str(below.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def has(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""

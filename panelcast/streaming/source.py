@@ -42,16 +42,17 @@ def table_stream(
     source = Folder(spark, path)
     if source.is_file():
         source = _deliveries(table, source, folder, batches * spark.sparkContext.defaultParallelism)
-    listing = source.listing()
-    files = max(1, -(-listing.files // batches))
-    fits = files * listing.largest <= max_batch_bytes
-    limit = {"maxFilesPerTrigger": files} if fits else {"maxBytesPerTrigger": max_batch_bytes}
+    if (size := source.size()) > max_batch_bytes:
+        limit = {"maxBytesPerTrigger": min(-(-size // batches), max_batch_bytes)}
+    else:
+        files = len(spark.read.schema(table.schema).parquet(source.path).inputFiles())
+        limit = {"maxFilesPerTrigger": max(1, -(-files // batches))}
     stream = spark.readStream.schema(table.schema).options(**limit).parquet(source.path)
     return stream.selectExpr(*map(quote, table.columns))
 
 
 def _deliveries(table: DataFrame, file: Folder, folder: Folder, count: int) -> Folder:
-    marker, source = folder.read_marker("deliveries.json"), file.listing().signature
+    marker, source = folder.read_marker("deliveries.json"), file.signature()
     if not marker:
         table.repartition(count).write.parquet(folder / "deliveries", mode="overwrite")
         folder.write_marker("deliveries.json", {"source": source})

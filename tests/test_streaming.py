@@ -138,7 +138,7 @@ def test_batches_keep_within_their_bytes(spark, folder, tmp_path):
     for amount in range(4):
         rows = tiny_panel.outcomes("a", [amount])
         data_dir = tiny_panel.write_tables(spark, tmp_path / "in", outcomes=rows)
-    two_files = 2 * folder.child("in/outcomes.parquet").listing().largest
+    two_files = 2 * max(file.stat().st_size for file in tmp_path.glob("in/*/*.parquet"))
     stream = table_stream(data_dir, "outcomes", folder, TINY, batches=1, max_batch_bytes=two_files)
     sizes = []
     catch_up(stream, folder, lambda batch, _: sizes.append(batch.count()))
