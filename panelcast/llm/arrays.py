@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 import xxhash
 
 # Tasks work on this much text at a time, which bounds their memory by that or the longest text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+MAX_SLICE_BYTES = 4 << 20
 SHORT_WORD = 48
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -68,13 +69,17 @@ def column_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches, between rows, into slices of about ``SLICE_BYTES`` of ``text``."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches, between rows, into slices of about ``size`` bytes of ``text``.
+
+    After each, Arrow hands back the memory that it freed, which NumPy could not otherwise reuse.
+    """
     for batch in batches:
         before = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        cuts = run_bounds(before // SLICE_BYTES)
+        cuts = run_bounds(before // size)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:

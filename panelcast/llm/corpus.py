@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import quote
+from panelcast.llm.arrays import MAX_SLICE_BYTES, SLICE_BYTES, text_slices
 from panelcast.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 # Measured as JSON text, which is about a million short rows.
 BROADCAST_VERDICT_BYTES = 32 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +69,20 @@ def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str = "inner") -> D
     return packed.join(verdicts, "doc_id", how)
 
 
+def map_slices(
+    texts: DataFrame, function: Callable, schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """``mapInArrow`` with each partition cut into slices of about ``size`` bytes of text.
+
+    Unless the session has chosen a size for Arrow batches, it is set to the largest slice's. Spark's
+    own is sixteen times larger, and each task holds several copies of a batch outside the heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, MAX_SLICE_BYTES)
+    return texts.mapInArrow(lambda batches: function(text_slices(batches, size)), schema)
+
+
 def text_bytes(texts: DataFrame) -> int:
     """The size of all texts, with an allowance per row so that empty ones count too."""
     return texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0

@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import bounds_of, column_bytes, run_bounds, text_slices
-from panelcast.llm.corpus import texts_of, with_verdicts
+from panelcast.llm.arrays import bounds_of, column_bytes, run_bounds
+from panelcast.llm.corpus import map_slices, texts_of, with_verdicts
 from panelcast.llm.shipping import broadcast_with_code
 from panelcast.runtime.bounded import collect_bounded
 from panelcast.runtime.workspace import stage
@@ -146,8 +146,8 @@ class Prototypes:
 def fit_prototypes(docs: DataFrame, space: Hyperspace = Hyperspace()) -> Prototypes:
     """Bundle all texts that have a ``lang``. Tasks add up their own before Spark adds the rest."""
 
-    def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def bundle(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 [(profile, ngrams)] = space.profiles(texts, together=True)
@@ -158,7 +158,7 @@ def fit_prototypes(docs: DataFrame, space: Hyperspace = Hyperspace()) -> Prototy
         texts_of(docs, "lang")
         .where(F.col("lang").isNotNull())
         .select("text", F.col("lang").cast("string"))
-        .mapInArrow(bundle, "lang string, profile array<int>")
+        .transform(map_slices, bundle, "lang string, profile array<int>")
         .select("lang", F.posexplode("profile").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
@@ -174,13 +174,13 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """Per document: ``lang_pred``, its cosine as ``score`` (0 to 1), and ``n_ngrams``."""
     shared = broadcast_with_code(docs.sparkSession, prototypes)
 
-    def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def identify(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
             verdicts = shared.value.identify(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], **verdicts})
 
     schema = "doc_id long, lang_pred string, score double, n_ngrams long"
-    return texts_of(docs).mapInArrow(identify, schema)
+    return map_slices(texts_of(docs), identify, schema)
 
 
 def keep_known_languages(

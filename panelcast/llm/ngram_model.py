@@ -24,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import SLICE_BYTES, sum_by_key, text_slices
+from panelcast.llm.arrays import MAX_SLICE_BYTES, sum_by_key
 from panelcast.llm.automaton import ROOT, Automaton, TokenStream
-from panelcast.llm.corpus import group_count, text_bytes, texts_of
+from panelcast.llm.corpus import group_count, map_slices, text_bytes, texts_of
 from panelcast.llm.parcels import address_of, parcel_schema, read_counts, read_hashes, to_parcels
 from panelcast.llm.shuffles import stage_and_release
 from panelcast.runtime.folders import Folder
@@ -102,12 +102,12 @@ def fit_ngram_model(docs: DataFrame, order: int = ORDER, passes: int = PASSES) -
     shards = group_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_SHARD)
 
     def entries_of(share: int) -> DataFrame:
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
+        def count(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices:
                 yield from _count_slice(batch["text"], order, shards, share, passes).to_batches()
 
         entries = (
-            texts.mapInArrow(count, parcel_schema("keys", "contexts", "counts"))
+            map_slices(texts, count, parcel_schema("keys", "contexts", "counts"), MAX_SLICE_BYTES)
             .groupBy("address")
             .applyInArrow(lambda counted: _shard_entries(counted, shards), ENTRIES_SCHEMA)
         )
@@ -156,7 +156,7 @@ def score_documents(docs: DataFrame, model: NgramModel, passes: int = PASSES) ->
         raise ValueError("the number of passes must be at least 1")
     texts, order, shards = texts_of(docs), model.order, model.shards
     size = text_bytes(texts)
-    blocks = passes * group_count(docs.sparkSession, size, passes * SLICE_BYTES)
+    blocks = passes * group_count(docs.sparkSession, size, passes * MAX_SLICE_BYTES)
     # A shard is copied if the scored corpus is larger than the one that it was sized for.
     replicas = max(round(size / (shards * TEXT_BYTES_PER_SHARD)), 1)
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicas - 1)))

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import binary_column, bounds_of, ranges, text_slices
-from panelcast.llm.corpus import has_repeats, text_bytes
+from panelcast.llm.arrays import binary_column, bounds_of, ranges
+from panelcast.llm.corpus import has_repeats, map_slices, text_bytes
 from panelcast.llm.tokens import broadcast_encoder
 
 SEQUENCE_TOKENS = 2_048
@@ -98,8 +98,8 @@ def pack(
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_file)
     groups = max(-(-text_bytes(docs) // group_bytes), 1)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def encode(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
             yield _cut(batch, *encoder.value.encode(batch["text"], end_id), sequence_tokens)
 
     def place(pieces: pa.Table) -> pa.Table:
@@ -115,7 +115,7 @@ def pack(
 
     return (
         _with_copies(docs)
-        .mapInArrow(encode, f"{PIECES_SCHEMA}, first_copy long, last_copy long")
+        .transform(map_slices, encode, f"{PIECES_SCHEMA}, first_copy long, last_copy long")
         .withColumn("copy", F.explode(F.sequence("first_copy", "last_copy")))
         .drop("first_copy", "last_copy")
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "copy"))

@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import bounds_of, list_column, ranges, split_words, text_slices
+from panelcast.llm.arrays import bounds_of, list_column, ranges, split_words
 from panelcast.llm.components import connected_components
-from panelcast.llm.corpus import texts_of, with_verdicts
+from panelcast.llm.corpus import map_slices, texts_of, with_verdicts
 from panelcast.llm.pigeonhole import hamming_links
 from panelcast.llm.shuffles import salted_lookup
 from panelcast.runtime.workspace import stage
@@ -65,12 +65,12 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
 
-    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def fingerprint(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
             bits = _majority_bits(*_shingle_hashes(batch["text"], shingle_words))
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": bits})
 
-    return texts_of(docs).mapInArrow(fingerprint, "doc_id long, fingerprint long")
+    return map_slices(texts_of(docs), fingerprint, "doc_id long, fingerprint long")
 
 
 def near_duplicate_groups(

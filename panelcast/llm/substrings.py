@@ -20,15 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import Words, list_column, mix, ranges, run_bounds, text_slices
-from panelcast.llm.corpus import WORD, group_count, text_bytes, texts_of, with_verdicts
+from panelcast.llm.arrays import Words, list_column, mix, ranges, run_bounds
+from panelcast.llm.corpus import WORD, group_count, map_slices, text_bytes, texts_of, with_verdicts
 from panelcast.llm.parcels import parcel_schema, read_counts, read_hashes, route
 from panelcast.llm.shuffles import stage_and_release
 
 WINDOW_WORDS = 20
+TEXT_BYTES_PER_SLICE = 2 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
 # The base of the polynomial. It is odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+WINDOWS_SCHEMA = parcel_schema("hashes", "doc_ids", "starts", "settled")
 SPANS_SCHEMA = "doc_id long, spans array<struct<start: int, end: int>>"
 
 
@@ -96,15 +98,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = texts_of(docs)
     buckets = group_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_BUCKET)
 
-    def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def hash_windows(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
             yield from _window_parcels(batch, window, buckets).to_batches()
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
         return _later_occurrences(bucket, buckets)
 
     merged = (
-        texts.mapInArrow(hash_windows, parcel_schema("hashes", "doc_ids", "starts", "settled"))
+        map_slices(texts, hash_windows, WINDOWS_SCHEMA, TEXT_BYTES_PER_SLICE)
         .groupBy("address")
         .applyInArrow(find_repeats, parcel_schema("doc_ids", "starts"))
         .groupBy("address")

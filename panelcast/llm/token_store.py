@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import bounds_of, list_column, text_slices
-from panelcast.llm.corpus import group_count, text_bytes, texts_of
+from panelcast.llm.arrays import bounds_of, list_column
+from panelcast.llm.corpus import group_count, map_slices, text_bytes, texts_of
 from panelcast.llm.tokens import broadcast_encoder
 
 TEXT_BYTES_PER_SHARD = 32 << 20
@@ -44,9 +44,9 @@ def write_token_store(
     spark, texts = docs.sparkSession, texts_of(docs)
     encoder = broadcast_encoder(spark, tokenizer_file)
 
-    def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_shard(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = None, 0
-        for batch in text_slices(batches):
+        for batch in slices:
             shard = batch["doc_id"][0] if shard is None else shard
             ids, bounds = encoder.value.encode(batch["text"], end_id)
             yield pa.record_batch(
@@ -62,7 +62,7 @@ def write_token_store(
 
     shards = group_count(spark, text_bytes(texts), TEXT_BYTES_PER_SHARD)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-    encoded = ordered.mapInArrow(encode_shard, TOKENS_SCHEMA)
+    encoded = map_slices(ordered, encode_shard, TOKENS_SCHEMA)
     encoded.write.options(**ORC_LAYOUT).orc(f"{path}/tokens")
 
     sizes = _tokens(spark, path).groupBy("shard").agg(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from panelcast.llm.arrays import binary_column, bounds_of, column_bytes, list_co
 from panelcast.llm.shipping import broadcast_with_code
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 24 << 20
 FRAGMENTS_PER_CALL = 64
 
 BLANKS, STOPS = b" \n", b".,"
@@ -113,12 +113,11 @@ class Encoder:
     def _call(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._tokenizer is None:
             self._load()
-        ids = [
-            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            for text in texts.cast(pa.string()).to_pylist()
-        ]
-        bounds = bounds_of([len(some) for some in ids])
-        return np.fromiter(chain.from_iterable(ids), np.int32, bounds[-1]), bounds
+        ids, bounds = array("i"), [0]
+        for text in texts.cast(pa.string()).to_pylist():
+            ids.extend(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return np.array(ids, np.int32), np.array(bounds)
 
     def _load(self) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
