@@ -6,7 +6,8 @@ distinct n-grams, builds the part of the automaton that they span, and traverses
 
 Both steps shuffle several times the size of the text. They work in ``passes``, each on a hashed
 share of the n-grams or of the documents, and release each pass's shuffle files before the next. The
-number of passes trades time for scratch disk and never changes a result.
+number of passes trades time for scratch disk and never changes a result. Nor does ``fan_out``, the
+number of shards or blocks beyond which n-grams travel through relays.
 
 Odd rows are treated as the package describes: an empty text is one end token. A model trained on
 nothing gives every text the score 0.
@@ -20,21 +21,30 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import MAX_SLICE_BYTES, sum_by_key
+from panelcast.llm.arrays import MAX_SLICE_BYTES, bounds_of, ranges, run_bounds, sum_by_key
 from panelcast.llm.automaton import ROOT, Automaton, TokenStream
 from panelcast.llm.corpus import group_count, map_slices, text_bytes, texts_of
-from panelcast.llm.parcels import address_of, parcel_schema, read_counts, read_hashes, to_parcels
+from panelcast.llm.exchange import FAN_OUT, Exchange
+from panelcast.llm.parcels import (
+    address_of,
+    parcel_schema,
+    read_counts,
+    read_hashes,
+    read_senders,
+    signed,
+    to_parcels,
+)
 from panelcast.llm.shuffles import stage_and_release
 from panelcast.runtime.folders import Folder
 
 ORDER = 3
 PASSES = 4
 TEXT_BYTES_PER_SHARD = 12 << 20
-ENTRIES_SCHEMA = parcel_schema("keys", "counts", "kept")
+ENTRY_FIELDS = ("keys", "counts", "kept")
+ENTRIES_SCHEMA = parcel_schema(*ENTRY_FIELDS)
 SCORES_SCHEMA = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -94,45 +104,61 @@ def _shard_entries(counted: pa.Table, shards: int) -> pa.Table:
     return to_parcels(address_of(keys[at], shards), keys=keys[at], counts=counts, kept=kept)
 
 
-def fit_ngram_model(docs: DataFrame, order: int = ORDER, passes: int = PASSES) -> NgramModel:
+def fit_ngram_model(
+    docs: DataFrame, order: int = ORDER, passes: int = PASSES, fan_out: int = FAN_OUT
+) -> NgramModel:
     """Count every n-gram of up to ``order`` tokens in all documents."""
     if order < 1 or passes < 1:
         raise ValueError("the order and the number of passes must be at least 1")
-    texts = texts_of(docs).select("text")
+    texts = texts_of(docs)
     shards = group_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_SHARD)
+    counted = Exchange(shards, ("keys", "contexts", "counts"), fan_out)
+    credited = Exchange(shards, ENTRY_FIELDS, fan_out)
+
+    def total(shard: pa.Table) -> pa.Table:
+        return credited.send(_shard_entries(shard, shards), shard["address"][0].as_py())
 
     def entries_of(share: int) -> DataFrame:
         def count(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices:
-                yield from _count_slice(batch["text"], order, shards, share, passes).to_batches()
+                parcels = _count_slice(batch["text"], order, shards, share, passes)
+                yield from counted.send(parcels, batch["doc_id"][0].as_py()).to_batches()
 
         entries = (
-            map_slices(texts, count, parcel_schema("keys", "contexts", "counts"), MAX_SLICE_BYTES)
+            map_slices(texts, count, counted.schema, MAX_SLICE_BYTES)
+            .transform(counted.deliver)
             .groupBy("address")
-            .applyInArrow(lambda counted: _shard_entries(counted, shards), ENTRIES_SCHEMA)
+            .applyInArrow(total, credited.schema)
+            .transform(credited.deliver)
         )
         return stage_and_release(entries, "ngrams")
 
     return NgramModel(reduce(DataFrame.union, map(entries_of, range(passes))), order, shards)
 
 
-def _answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
+def _answer(shard: int, requests: pa.Table, entries: pa.Table) -> pa.Table:
     """A shard's figures for the keys that blocks ask for, in their order; 0 for an unknown key."""
     wanted, keys = read_hashes(requests["keys"]), read_hashes(entries["keys"])
     at, counts, kept = sum_by_key(keys, *map(read_counts, (entries["counts"], entries["kept"])))
     keys, counts, kept = (np.append(row, row.dtype.type(0)) for row in (keys[at], counts, kept))
     found = np.searchsorted(keys[:-1], wanted)
     found[keys[found] != wanted] = -1
-    sizes = pc.binary_length(requests["keys"]).to_numpy() // wanted.itemsize
-    blocks = np.repeat(requests["block"].to_numpy(), sizes)
-    replies = to_parcels(blocks, counts=counts[found], kept=kept[found])
-    return replies.append_column("shard", requests["address"])
+    blocks, sizes = read_senders(requests)
+    replies = to_parcels(np.repeat(blocks, sizes), counts=counts[found], kept=kept[found])
+    return signed(replies, shard, sizes)
+
+
+def _in_key_order(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's counts and kept masses. Shards hold ascending ranges of the keys."""
+    shards, sizes = read_senders(replies)
+    by_shard = np.argsort(shards)
+    order = ranges(bounds_of(sizes)[by_shard], sizes[by_shard])
+    return read_counts(replies["counts"])[order], read_counts(replies["kept"])[order]
 
 
 def _score_block(docs: pa.Table, replies: pa.Table, order: int) -> pa.Table:
-    stream, replies = TokenStream(docs["text"]), replies.sort_by("shard")
-    counts, kept = read_counts(replies["counts"]), read_counts(replies["kept"])
-    automaton = Automaton(stream, order, stream.distinct_keys(order), counts, kept)
+    stream = TokenStream(docs["text"])
+    automaton = Automaton(stream, order, stream.distinct_keys(order), *_in_key_order(replies))
     unigram_weights = np.log10(automaton.token_counts + 1) + automaton.unknown_weight
     return pa.table(
         {
@@ -146,7 +172,9 @@ def _score_block(docs: pa.Table, replies: pa.Table, order: int) -> pa.Table:
     )
 
 
-def score_documents(docs: DataFrame, model: NgramModel, passes: int = PASSES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: NgramModel, passes: int = PASSES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Each document's log10 probability as ``score``, and under add-one unigrams as ``base_score``.
 
     ``n_tokens`` counts its words and the end, ``n_known`` those of them seen in training, and
@@ -160,12 +188,22 @@ def score_documents(docs: DataFrame, model: NgramModel, passes: int = PASSES) ->
     # A shard is copied if the scored corpus is larger than the one that it was sized for.
     replicas = max(round(size / (shards * TEXT_BYTES_PER_SHARD)), 1)
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicas - 1)))
-    replicated = model.entries.withColumn("replica", copies).groupBy("address", "replica")
+    replicated = model.entries.withColumn("replica", copies).select(
+        (F.col("address") + shards * F.col("replica")).alias("address"), *ENTRY_FIELDS
+    )
+    # A block asks only one replica, and a pass answers only its own blocks.
+    questions = Exchange(shards * replicas, ("keys", "senders"), fan_out * replicas)
+    answers = Exchange(blocks, ("counts", "kept", "senders"), fan_out * replicas * passes)
 
     def ask(block: pa.Table) -> pa.Table:
-        keys = TokenStream(block["text"]).distinct_keys(order)
-        requests = to_parcels(address_of(keys, shards), keys=keys)
-        return requests.append_column("block", pa.repeat(block["block"][0], len(requests)))
+        number, keys = block["block"][0].as_py(), TokenStream(block["text"]).distinct_keys(order)
+        address = address_of(keys, shards) + shards * (number // passes % replicas)
+        requests = signed(to_parcels(address, keys=keys), number, np.diff(run_bounds(address)))
+        return questions.send(requests, number)
+
+    def answer(key: tuple[pa.Scalar], requests: pa.Table, entries: pa.Table) -> pa.Table:
+        shard = key[0].as_py()
+        return answers.send(_answer(shard, requests, entries), shard)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _score_block(block, replies, order)
@@ -177,11 +215,12 @@ def score_documents(docs: DataFrame, model: NgramModel, passes: int = PASSES) ->
 
         replies = (
             in_blocks()
-            .applyInArrow(ask, parcel_schema("keys") + ", block long")
-            .withColumn("replica", F.pmod(F.xxhash64("block"), F.lit(replicas)))
-            .groupBy("address", "replica")
-            .cogroup(replicated)
-            .applyInArrow(_answer, parcel_schema("counts", "kept") + ", shard long")
+            .applyInArrow(ask, questions.schema)
+            .transform(questions.deliver)
+            .groupBy("address")
+            .cogroup(replicated.groupBy("address"))
+            .applyInArrow(answer, answers.schema)
+            .transform(answers.deliver)
         )
         answered = in_blocks().cogroup(replies.groupBy("address"))
         return stage_and_release(answered.applyInArrow(score, SCORES_SCHEMA), "scores")

@@ -1,7 +1,8 @@
 """Shuffling one small record per word of a corpus without paying for a Spark row each.
 
 A parcel is one row with all the records that a slice of text sends to the same ``address``. Each
-field is a binary column: hashes take their eight bytes, and counts are base-128 varints.
+field is a binary column: hashes take their eight bytes, and counts are base-128 varints. Parcels
+can therefore be joined by putting their fields end to end.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ def route(routes: np.ndarray, addresses: int, **fields: np.ndarray) -> pa.Table:
     return to_parcels(address[order], **{name: values[order] for name, values in fields.items()})
 
 
+def signed(parcels: pa.Table, sender: int, records: np.ndarray) -> pa.Table:
+    """Add the field ``senders``, which still tells who sent how many records after a join."""
+    pairs = np.column_stack([np.full(len(records), sender), records]).ravel()
+    return parcels.append_column("senders", _varint_column(pairs, 2 * np.arange(len(records) + 1)))
+
+
 def _varint_column(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
     sizes = np.ones(len(counts), np.uint8)
     for bits in range(7, int(counts.max(initial=0)).bit_length(), 7):
@@ -56,6 +63,12 @@ def read_hashes(column: pa.ChunkedArray) -> np.ndarray:
     return column_bytes(column)[0].view(np.uint64)
 
 
+def read_senders(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The senders of ``signed`` parcels in the order of their records, and how many each sent."""
+    pairs = read_counts(parcels["senders"])
+    return pairs[::2], pairs[1::2]
+
+
 def read_counts(column: pa.ChunkedArray) -> np.ndarray:
     data = column_bytes(column)[0]
     at = np.flatnonzero(data < 128)

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Words, list_column, mix, ranges, run_bounds
 from panelcast.llm.corpus import WORD, group_count, map_slices, text_bytes, texts_of, with_verdicts
-from panelcast.llm.parcels import parcel_schema, read_counts, read_hashes, route
+from panelcast.llm.exchange import FAN_OUT, Exchange
+from panelcast.llm.parcels import read_counts, read_hashes, route
 from panelcast.llm.shuffles import stage_and_release
 
 WINDOW_WORDS = 20
@@ -30,7 +31,6 @@ TEXT_BYTES_PER_SLICE = 2 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
 # The base of the polynomial. It is odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-WINDOWS_SCHEMA = parcel_schema("hashes", "doc_ids", "starts", "settled")
 SPANS_SCHEMA = "doc_id long, spans array<struct<start: int, end: int>>"
 
 
@@ -87,28 +87,36 @@ def _merge_windows(repeated: pa.Table, window: int) -> pa.Table:
     return pa.table({"doc_id": owners[bounds[:-1]], "spans": list_column(spans, bounds)})
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = WINDOW_WORDS, fan_out: int = FAN_OUT
+) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that have a repeated window.
 
     Spans are the maximal intervals of word positions that repeated windows cover, in order. Each
-    has a ``start``, counted from 0, and an exclusive ``end``.
+    has a ``start``, counted from 0, and an exclusive ``end``. With more than ``fan_out`` buckets,
+    windows travel through relays, which changes no result.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = texts_of(docs)
     buckets = group_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_BUCKET)
+    windows = Exchange(buckets, ("hashes", "doc_ids", "starts", "settled"), fan_out)
+    repeats = Exchange(buckets, ("doc_ids", "starts"), fan_out)
 
     def hash_windows(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices:
-            yield from _window_parcels(batch, window, buckets).to_batches()
+            parcels = _window_parcels(batch, window, buckets)
+            yield from windows.send(parcels, batch["doc_id"][0].as_py()).to_batches()
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
-        return _later_occurrences(bucket, buckets)
+        return repeats.send(_later_occurrences(bucket, buckets), bucket["address"][0].as_py())
 
     merged = (
-        map_slices(texts, hash_windows, WINDOWS_SCHEMA, TEXT_BYTES_PER_SLICE)
+        map_slices(texts, hash_windows, windows.schema, TEXT_BYTES_PER_SLICE)
+        .transform(windows.deliver)
         .groupBy("address")
-        .applyInArrow(find_repeats, parcel_schema("doc_ids", "starts"))
+        .applyInArrow(find_repeats, repeats.schema)
+        .transform(repeats.deliver)
         .groupBy("address")
         .applyInArrow(lambda repeated: _merge_windows(repeated, window), SPANS_SCHEMA)
     )
