@@ -17,7 +17,9 @@ LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=bounds[1:])
+    return bounds
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -37,11 +39,30 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def hash_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit hashes, and the bounds of the runs of equal ones in that order.
+
+    Values sort several times faster than positions, so each position rides in the low bits of its
+    hash. The few hashes that differ only in those bits are put right afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    return order, run_bounds(ordered)
+
+
 def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The position of one holder of each distinct key, in key order, and each amount's totals."""
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
-    return order[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts)
+    """The position of one holder of each distinct hash, in their order, and each count's totals."""
+    order, runs = hash_runs(keys)
+    totals = (np.diff(bounds_of(amount.take(order)).take(runs)) for amount in amounts)
+    return order.take(runs[:-1]), *totals
 
 
 def single_chunk(column: pa.Array | pa.ChunkedArray) -> pa.Array:

@@ -33,7 +33,8 @@ LANE_TOKENS = 64
 
 def extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The keys of the n-grams that add a word to each context."""
-    keys = contexts * CONTEXT_FACTOR + words
+    keys = contexts * CONTEXT_FACTOR
+    keys += words
     keys ^= keys >> 31
     keys *= MIXING_FACTOR
     return keys
@@ -43,7 +44,6 @@ class Level(NamedTuple):
     """For one n, the n-gram that ends at each position, and whether it lies within a document."""
 
     keys: np.ndarray
-    contexts: np.ndarray
     valid: np.ndarray
 
 
@@ -60,11 +60,24 @@ class TokenStream:
         valid = np.arange(len(self.tokens)) > 0
         for n in range(1, order + 1):
             keys = extend(contexts, self.tokens)
-            yield Level(keys, contexts, valid)
+            yield Level(keys, valid)
             contexts = np.roll(keys, 1)
             if n > 1:
                 valid = np.roll(valid & (self.tokens != END), 1)
 
+    def ngrams_ending_at(self, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and contexts of the n-grams of up to ``order`` tokens that end at ``ends``."""
+        keys, contexts = [], []
+        for n in range(1, order + 1):
+            if n > 2:
+                ends = ends.compress(self.tokens.take(ends - (n - 2)) != END)
+            context = np.full(len(ends), ROOT)
+            for back in range(n - 1, 0, -1):
+                context = extend(context, self.tokens.take(ends - back))
+            contexts.append(context)
+            keys.append(extend(context, self.tokens.take(ends)))
+        return np.concatenate(keys), np.concatenate(contexts)
+
     def distinct_keys(self, order: int) -> np.ndarray:
         """The root and every n-gram of the texts, ascending."""
         keys = np.concatenate([[ROOT], *(level.keys[level.valid] for level in self.levels(order))])
@@ -89,7 +102,7 @@ class Automaton:
         counts: np.ndarray,
         kept: np.ndarray,
     ):
-        known = (counts > 0) | (keys == ROOT)
+        known = np.flatnonzero((counts > 0) | (keys == ROOT))
         self.order, self.keys, counts, kept = order, keys[known], counts[known], kept[known]
         self.number_of = pd.Index(self.keys).get_indexer
         self.train_tokens, vocabulary = counts[0], counts[0] - kept[0]
@@ -103,31 +116,38 @@ class Automaton:
         shorter = self.number_of(next(levels).keys)
         self.token_counts = np.where(shorter >= 0, counts[shorter], 0)
         for level in levels:
-            at = np.flatnonzero(level.valid & (shorter >= 0) & (np.roll(shorter, 1) >= 0))
-            arcs = self.number_of(level.keys[at])
-            at, arcs = at[arcs >= 0], arcs[arcs >= 0]
-            source, suffix = shorter[at - 1], shorter[at]
+            has_arc = shorter >= 0
+            at = np.flatnonzero(level.valid & has_arc & np.roll(has_arc, 1))
+            found = self.number_of(level.keys[at])
+            # Any one occurrence describes an arc. The spare last place takes those that have none.
+            seen_at = np.zeros(len(counts) + 1, np.int64)
+            seen_at[found] = at
+            arcs = np.flatnonzero(seen_at[:-1] > 0)
+            source, suffix = shorter[seen_at[arcs] - 1], shorter[seen_at[arcs]]
             discounted = (counts[arcs] - 1) / counts[source]
             probability[arcs] = discounted + failure[source] * probability[suffix]
             self.failure_target[arcs] = suffix
             self.arc_target[arcs] = np.where(kept[arcs] > 0, arcs, self.arc_target[suffix])
             shorter = np.full(len(shorter), -1)
-            shorter[at] = arcs
+            shorter[at] = found
         self.arc_weight, self.failure_weight = np.log10(probability), np.log10(failure)
+        # The root has nowhere to fall back to: its failure arc reads the word as unknown.
+        self.failure_weight[0] = self.unknown_weight
 
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Move each state over its word, in place, and return the weights of the arcs taken."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            arcs = self.number_of(extend(self.keys[states[waiting]], words[waiting]))
-            moved, waiting, arcs = waiting[arcs >= 0], waiting[arcs < 0], arcs[arcs >= 0]
+            sources = states[waiting]
+            arcs = self.number_of(extend(self.keys[sources], words[waiting]))
+            found, missing = np.flatnonzero(arcs >= 0), np.flatnonzero(arcs < 0)
+            moved, arcs = waiting[found], arcs[found]
             weights[moved] += self.arc_weight[arcs]
             states[moved] = self.arc_target[arcs]
-            at_root = states[waiting] == 0
-            weights[waiting[at_root]] += self.unknown_weight
-            waiting = waiting[~at_root]
-            weights[waiting] += self.failure_weight[states[waiting]]
-            states[waiting] = self.failure_target[states[waiting]]
+            waiting, sources = waiting[missing], sources[missing]
+            weights[waiting] += self.failure_weight[sources]
+            states[waiting] = self.failure_target[sources]
+            waiting = waiting.compress(sources > 0)
         return weights
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:

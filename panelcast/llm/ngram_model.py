@@ -24,7 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import MAX_SLICE_BYTES, bounds_of, ranges, run_bounds, sum_by_key
+from panelcast.llm.arrays import (
+    MAX_SLICE_BYTES,
+    bounds_of,
+    hash_runs,
+    ranges,
+    run_bounds,
+    sum_by_key,
+)
 from panelcast.llm.automaton import ROOT, Automaton, TokenStream
 from panelcast.llm.corpus import group_count, map_slices, text_bytes, texts_of
 from panelcast.llm.exchange import FAN_OUT, Exchange
@@ -74,15 +81,14 @@ class NgramModel:
 
 
 def _count_slice(texts: pa.Array, order: int, shards: int, share: int, passes: int) -> pa.Table:
-    keys, contexts = [], []
-    for level in TokenStream(texts).levels(order):
-        chosen = np.flatnonzero(level.valid & (address_of(level.keys << 32, passes) == share))
-        keys.append(level.keys[chosen])
-        contexts.append(level.contexts[chosen])
-    keys, contexts = np.concatenate(keys), np.concatenate(contexts)
-    at, counts = sum_by_key(keys, np.ones(len(keys), np.int64))
-    address = address_of(keys[at], shards)
-    return to_parcels(address, keys=keys[at], contexts=contexts[at], counts=counts)
+    """Count the n-grams whose last word falls to this pass."""
+    stream = TokenStream(texts)
+    ends = 1 + np.flatnonzero(address_of(stream.tokens[1:], passes) == share)
+    keys, contexts = stream.ngrams_ending_at(ends, order)
+    by_key, runs = hash_runs(keys)
+    at = by_key.take(runs[:-1])
+    keys, contexts = keys.take(at), contexts.take(at)
+    return to_parcels(address_of(keys, shards), keys=keys, contexts=contexts, counts=np.diff(runs))
 
 
 def _shard_entries(counted: pa.Table, shards: int) -> pa.Table:
@@ -92,9 +98,9 @@ def _shard_entries(counted: pa.Table, shards: int) -> pa.Table:
     """
     keys = read_hashes(counted["keys"])
     at, counts = sum_by_key(keys, read_counts(counted["counts"]))
-    keys, contexts = keys[at], read_hashes(counted["contexts"])[at]
-    has_arc = (counts > 1) | (contexts == ROOT)
-    keys, contexts, counts = keys[has_arc], contexts[has_arc], counts[has_arc]
+    contexts = read_hashes(counted["contexts"])[at]
+    has_arc = np.flatnonzero((counts > 1) | (contexts == ROOT))
+    keys, contexts, counts = keys[at[has_arc]], contexts[has_arc], counts[has_arc]
     keys = np.concatenate([keys, contexts])
     at, counts, kept = sum_by_key(
         keys,
