@@ -31,9 +31,9 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def has_repeats(rows: DataFrame, key: str) -> bool:
-    """Whether a key occurs twice. Only that column is read."""
-    return not rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").isEmpty()
+def most_rows_per_key(rows: DataFrame, key: str) -> int:
+    """How often the most frequent key occurs. Only that column is read."""
+    return rows.groupBy(key).agg(F.count("*").alias("rows")).agg(F.max("rows")).first()[0] or 0
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", first_by: str = "text") -> DataFrame:
@@ -42,7 +42,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", first_by: str = "text")
     Ties in ``first_by`` are broken by the whole row. Rows are shuffled only if some key repeats.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if not has_repeats(rows, key):
+    if most_rows_per_key(rows, key) <= 1:
         return rows
     row = F.struct(*map(quote, rows.columns))
     first = F.min_by(row, F.struct(first_by, F.to_json(row)))

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import binary_column, bounds_of, ranges
-from panelcast.llm.corpus import has_repeats, map_slices, text_bytes
+from panelcast.llm.corpus import map_slices, most_rows_per_key, text_bytes
 from panelcast.llm.tokens import broadcast_encoder
+from panelcast.operators.ranking import running_totals
 
 SEQUENCE_TOKENS = 2_048
 TEXT_BYTES_PER_GROUP = 8 << 20
+# No task numbers more rows of one id than this together, or makes more copies from one row.
+ROWS_PER_ID = 64
 ID_BYTES = 4
 PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -50,13 +53,34 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
-def _with_copies(docs: DataFrame) -> DataFrame:
-    """Distinct rows, each with the ``first_copy`` and ``last_copy`` that it stands for."""
+def _crowded_copies(rows: DataFrame, most: int, tasks: int) -> DataFrame:
+    """Number the rows of an id slice by slice, and deal long runs of copies out through a tree."""
+    distinct = rows.groupBy("doc_id", "text").count()
+    numbered = running_totals(distinct, ["doc_id"], ["text"], F.col("count"), single_window_rows=0)
+    runs = numbered.selectExpr(
+        "doc_id", "text", "weight_before AS first_copy", "weight_before + count - 1 AS last_copy"
+    )
+    while most > ROWS_PER_ID:
+        most = max(-(-most // ROWS_PER_ID), ROWS_PER_ID)
+        firsts = F.sequence("first_copy", "last_copy", F.lit(most).cast("long"))
+        runs = (
+            runs.withColumn("first_copy", F.explode(firsts))
+            .withColumn("last_copy", F.least("last_copy", F.col("first_copy") + most - 1))
+            .repartition(tasks, "doc_id", "first_copy")
+        )
+    return runs
+
+
+def _with_copies(docs: DataFrame, tasks: int) -> DataFrame:
+    """Rows that each stand for equal ones, from ``first_copy`` to ``last_copy``."""
     rows = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
-    if not has_repeats(rows, "doc_id"):
+    most = most_rows_per_key(rows, "doc_id")
+    if most <= 1:
         return rows.selectExpr("*", "0L AS first_copy", "0L AS last_copy")
+    if most > ROWS_PER_ID:
+        return _crowded_copies(rows, most, tasks)
     through = F.sum("count").over(Window.partitionBy("doc_id").orderBy("text"))
     numbers = {"first_copy": through - F.col("count"), "last_copy": through - 1}
     return rows.groupBy("doc_id", "text").count().withColumns(numbers).drop("count")
@@ -114,7 +138,7 @@ def pack(
         )
 
     return (
-        _with_copies(docs)
+        _with_copies(docs, groups)
         .transform(map_slices, encode, f"{PIECES_SCHEMA}, first_copy long, last_copy long")
         .withColumn("copy", F.explode(F.sequence("first_copy", "last_copy")))
         .drop("first_copy", "last_copy")

@@ -115,6 +115,18 @@ def test_packing_keeps_every_id_of_every_copy(odd_docs, no_docs, tokenizer):
     assert packing.pack(no_docs).collect() == []
 
 
+def test_copies_of_a_crowded_id_are_all_packed_and_made_by_many_tasks(spark, tokenizer):
+    texts = sorted(["again"] * 5_000 + [f"text {number}" for number in range(200)])
+    docs = spark.createDataFrame(pa.table({"doc_id": [7] * len(texts) + [8], "text": [*texts, ""]}))
+    copies, _ = unpack(packing.pack(docs, sequence_tokens=64, group_bytes=20_000).collect(), 64)
+    expected = {(7, copy): ids_of(tokenizer, text, 1) for copy, text in enumerate(texts)}
+    assert copies == expected | {(8, 0): [1]}
+
+    runs = packing._with_copies(docs, tasks=16)
+    made = runs.selectExpr("spark_partition_id() AS task", "last_copy - first_copy + 1 AS copies")
+    assert max(total for _, total in made.groupBy("task").sum("copies").collect()) < len(texts) / 5
+
+
 def test_groups_pack_tightly_whatever_the_partitioning(spark):
     docs = documents(spark, [prose(at, random.Random(at).randint(1, 150)) for at in range(900)])
     first, second = (
