@@ -70,16 +70,21 @@ def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str = "inner") -> D
 
 
 def map_slices(
-    texts: DataFrame, function: Callable, schema: str, size: int = SLICE_BYTES
+    texts: DataFrame, function: Callable, schema: str, size: int = SLICE_BYTES, by_id: bool = False
 ) -> DataFrame:
     """``mapInArrow`` with each partition cut into slices of about ``size`` bytes of text.
 
+    ``by_id`` sorts the partitions first. Use it if the cuts decide where the output is shuffled to:
+    a task that replaces a lost one must then cut alike, in whatever order it receives its rows.
+
     Unless the session has chosen a size for Arrow batches, it is set to the largest slice's. Spark's
     own is sixteen times larger, and each task holds several copies of a batch outside the heap.
     """
     settings = texts.sparkSession.conf
     if settings.get(ARROW_BATCH_BYTES, None) is None:
         settings.set(ARROW_BATCH_BYTES, MAX_SLICE_BYTES)
+    if by_id:
+        texts = texts.sortWithinPartitions("doc_id")
     return texts.mapInArrow(lambda batches: function(text_slices(batches, size)), schema)
 
 

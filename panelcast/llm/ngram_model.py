@@ -131,7 +131,7 @@ def fit_ngram_model(
                 yield from counted.send(parcels, batch["doc_id"][0].as_py()).to_batches()
 
         entries = (
-            map_slices(texts, count, counted.schema, MAX_SLICE_BYTES)
+            map_slices(texts, count, counted.schema, MAX_SLICE_BYTES, by_id=not counted.is_direct)
             .transform(counted.deliver)
             .groupBy("address")
             .applyInArrow(total, credited.schema)

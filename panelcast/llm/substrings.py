@@ -45,12 +45,11 @@ def rolling_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.nda
 
 
 def _window_parcels(texts: pa.RecordBatch, window: int, buckets: int) -> pa.Table:
-    """Address the windows of some texts to their buckets.
+    """Address the windows of some texts, in ascending ``doc_id``, to their buckets.
 
     A window that repeats within these texts is settled already. It goes to a bucket chosen by its
     document instead, so a passage that is everywhere reaches its own bucket once per slice.
     """
-    texts = texts.sort_by("doc_id")
     words = Words(texts["text"])
     windows = np.maximum(np.diff(words.bounds) - window + 1, 0)
     hashed = np.stack([words.hashes(seed) for seed in range(2)])
@@ -112,7 +111,7 @@ def repeated_spans(
         return repeats.send(_later_occurrences(bucket, buckets), bucket["address"][0].as_py())
 
     merged = (
-        map_slices(texts, hash_windows, windows.schema, TEXT_BYTES_PER_SLICE)
+        map_slices(texts, hash_windows, windows.schema, TEXT_BYTES_PER_SLICE, by_id=True)
         .transform(windows.deliver)
         .groupBy("address")
         .applyInArrow(find_repeats, repeats.schema)
