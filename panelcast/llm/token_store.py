@@ -14,12 +14,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import bounds_of, list_column
 from panelcast.llm.corpus import group_count, map_slices, text_bytes, texts_of
 from panelcast.llm.tokens import broadcast_encoder
+from panelcast.operators.ranking import running_totals
 
 TEXT_BYTES_PER_SHARD = 32 << 20
 # A shard is named by its first document's id.
@@ -70,8 +71,8 @@ def write_token_store(
         F.count("*").alias("documents"),
         F.sum("n_tokens").alias("shard_tokens"),
     )
-    start = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
-    sizes.withColumn("shard_start", start).write.orc(f"{path}/shards")
+    placed = running_totals(sizes, [], ["shard"], F.col("shard_tokens"))
+    placed.selectExpr(*sizes.columns, "weight_before AS shard_start").write.orc(f"{path}/shards")
 
 
 def _tokens(spark: SparkSession, path: str) -> DataFrame:
