@@ -77,8 +77,8 @@ def map_slices(
     ``by_id`` sorts the partitions first. Use it if the cuts decide where the output is shuffled to:
     a task that replaces a lost one must then cut alike, in whatever order it receives its rows.
 
-    Unless the session has chosen a size for Arrow batches, it is set to the largest slice's. Spark's
-    own is sixteen times larger, and each task holds several copies of a batch outside the heap.
+    Unless the session has chosen a size for Arrow batches, it is set to the largest slice's.
+    Spark's own is sixteen times larger, and a task holds several copies of a batch off the heap.
     """
     settings = texts.sparkSession.conf
     if settings.get(ARROW_BATCH_BYTES, None) is None:
