@@ -9,7 +9,7 @@ from panelcast.operators.history import summarise
 from panelcast.operators.models import BAGS, FAMILIES, LOOKBACK_MODELS, family
 from panelcast.operators.training import DEFAULT_TRAINING, Candidate
 from panelcast.plans import datasets, training
-from panelcast.plans.experiments import TUNING_CANDIDATES
+from panelcast.plans.experiments import TUNING_CANDIDATES, train_from_saved_cohort
 from panelcast.plans.inputs import Inputs
 from panelcast.spec import DEFAULT_SPEC, SUBSCRIBER
 
@@ -44,15 +44,44 @@ def test_behaviour_alone_beats_the_mean_for_those_who_do_not_subscribe(inputs, f
     assert error_ratios(experiment, [Candidate.of_family("cnn_no_value")])["cnn_no_value"] < 1
 
 
-def test_the_models_of_large_cohorts_together_beat_their_means(spark, large_dir):
-    train = datasets.prepare_all_cohorts(spark, large_dir).where("split = 'train'")
-    means = (
+@pytest.fixture(scope="module")
+def cohorts_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("cohorts"))
+
+
+@pytest.fixture(scope="module")
+def large_cohort_means(spark, large_dir, cohorts_dir):
+    """The mean train label per horizon of each saved cohort with 500 train customers or more."""
+    train = datasets.prepare_all_cohorts(spark, large_dir, cohorts_dir).where("split = 'train'")
+    return (
         train.select("cohort_name", "entity_id", F.posexplode("labels"))
         .distinct()
         .groupBy("cohort_name", F.expr("pos + 1 AS horizon"))
         .agg(F.avg("col").alias("mean"), F.count("*").alias("customers"))
         .where("customers >= 500")
     )
-    pairs = training.train_per_cohort(spark, large_dir).join(means, ["cohort_name", "horizon"])
-    ratio = "sum(pow(y_pred - y_true, 2)) / sum(pow(mean - y_true, 2))"
-    assert pairs.selectExpr(ratio).first()[0] < 1
+
+
+def error_over_mean(pairs):
+    return pairs.selectExpr("sum(pow(y_pred - y_true, 2)) / sum(pow(mean - y_true, 2))").first()[0]
+
+
+def test_the_models_of_large_cohorts_together_beat_their_means(
+    spark, large_dir, large_cohort_means
+):
+    pairs = training.train_per_cohort(spark, large_dir)
+    assert error_over_mean(pairs.join(large_cohort_means, ["cohort_name", "horizon"])) < 1
+
+
+def test_the_model_of_each_large_saved_cohort_beats_its_mean(
+    spark, cohorts_dir, large_cohort_means
+):
+    ratios = {}
+    for (cohort,) in large_cohort_means.select("cohort_name").distinct().collect():
+        logged = train_from_saved_cohort(spark, "nowhere", dataset_dir=cohorts_dir, cohort=cohort)
+        pairs = logged.select("pred_cltv", F.posexplode("labels")).selectExpr(
+            "pos + 1 AS horizon", "col AS y_true", "pred_cltv[pos] AS y_pred"
+        )
+        means = large_cohort_means.where(F.col("cohort_name") == cohort)
+        ratios[cohort] = error_over_mean(pairs.join(means, "horizon"))
+    assert ratios and max(ratios.values()) < 1, ratios
