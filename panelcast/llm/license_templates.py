@@ -1,9 +1,13 @@
 """Wordings of common licences, by SPDX identifier.
 
-Each licence has its one-line notice, and then the header or the operative text that its steward
-publishes. Pass a fuller list to the scanner to tell more licences apart.
+Each licence has its whole text, if ``license_texts`` holds it, then its one-line notice, and last
+the header or the operative text that its steward publishes. The AGPL is known by the terms that it
+shares with the GPL, and the CC BY family by its titles. Pass a fuller list to the scanner to tell
+more licences apart.
 """
 
+from importlib.resources import files
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
     " the {name} as published by the Free Software Foundation, either version {version} of the"
@@ -31,6 +35,18 @@ _BSD_DISCLAIMER = (
 )
 
 
+def _whole_text(identifier: str) -> tuple[str, ...]:
+    file = files("panelcast.llm") / "license_texts" / f"{identifier}.txt"
+    return (file.read_text(encoding="utf-8"),) if file.is_file() else ()
+
+
+def _affero_terms() -> str:
+    """The GPL under the name of the AGPL, which repeats most of it and would else pass for it."""
+    [gpl] = _whole_text("GPL-3.0")
+    renamed = " ".join(gpl.split()).replace("GNU General", "GNU Affero General")
+    return renamed.replace("13. Use with", "13. Remote Network Interaction; Use with")
+
+
 def _gnu(name: str, short_name: str, version: str) -> tuple[str, ...]:
     return (
         f"Licensed under the {name}, version {version}.",
@@ -41,13 +57,15 @@ def _gnu(name: str, short_name: str, version: str) -> tuple[str, ...]:
 
 def _creative_commons(code: str, terms: str) -> tuple[str, ...]:
     return (
+        f"{terms} 4.0 International Public License",
+        f"Creative Commons {terms} 4.0 International Public License",
         f"Licensed under CC {code} 4.0.",
         f"This work is licensed under the Creative Commons {terms} 4.0 International License.",
     )
 
 
-TEMPLATES = {
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3"),
+_WORDINGS = {
+    "AGPL-3.0": (_affero_terms(), *_gnu("GNU Affero General Public License", "AGPL", "3")),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
@@ -110,3 +128,5 @@ TEMPLATES = {
         " any means.",
     ),
 }
+
+TEMPLATES = {name: (*_whole_text(name), *wordings) for name, wordings in _WORDINGS.items()}

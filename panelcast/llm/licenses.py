@@ -1,8 +1,11 @@
 """Licence scanning in Spark's own functions: TF-IDF cosine, then inheritance through directories.
 
 A notice is a run of sentences around legal words, anywhere in a text: a header, a footer, or the
-body of a licence file. It is compared with every template that it shares a term with. The inverse
-frequencies come from the templates, so a file's verdict never depends on the rest of the corpus.
+body of a licence file. A long licence falls into many runs, so a licence file is also taken as one
+notice, as are all runs of any other text together.
+
+A notice is compared with every template that it shares a term with. The inverse frequencies come
+from the templates, so a file's verdict never depends on the rest of the corpus.
 
 Odd rows are treated as the package describes. Equal cosines go to the licence that sorts first.
 """
@@ -55,11 +58,15 @@ def _notices(texts: DataFrame) -> DataFrame:
 
     positions = F.transform(sentences, lambda sentence, at: F.when(_has_cue(sentence), at))
     runs = F.zip_with(F.filter(cued, apart_from(-1)), F.filter(cued, apart_from(1)), wording)
+    whole = F.when(F.col("is_license_file"), wording(F.lit(0), F.size(sentences) - 1))
+    together = whole.otherwise(F.array_join("runs", " "))
+    notices = F.array_distinct(F.concat("runs", F.array(together)))
     return (
         texts.where(_has_cue(F.lower("text")))
-        .select("doc_id", F.split(F.lower("text"), SENTENCE_BREAK).alias("sentences"))
+        .withColumn("sentences", F.split(F.lower("text"), SENTENCE_BREAK))
         .withColumn("cued", F.array_compact(positions))
-        .select("doc_id", F.posexplode_outer(runs).alias("notice", "wording"))
+        .withColumn("runs", runs)
+        .select("doc_id", F.posexplode_outer(notices).alias("notice", "wording"))
     )
 
 
@@ -94,12 +101,9 @@ def _template_index(spark: SparkSession, templates: Templates) -> tuple[DataFram
     return F.broadcast(index), idf(F.lit(1))
 
 
-def match_licenses(
-    docs: DataFrame, templates: Templates = TEMPLATES, min_cosine: float = MIN_COSINE
-) -> DataFrame:
-    """``doc_id``, ``license`` and ``cosine`` of the best match of each text that has one."""
-    index, unseen_idf = _template_index(docs.sparkSession, templates)
-    notices = _notices(texts_of(docs)).repartition("doc_id")
+def _best_matches(texts: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
+    index, unseen_idf = _template_index(texts.sparkSession, templates)
+    notices = _notices(texts).repartition("doc_id")
     weight = F.col("tf") * F.coalesce("idf", unseen_idf)
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("doc_id", "notice")))
     cosines = (
@@ -115,6 +119,14 @@ def match_licenses(
     return cosines.groupBy("doc_id").agg(best.alias("license"), F.max("cosine").alias("cosine"))
 
 
+def match_licenses(
+    docs: DataFrame, templates: Templates = TEMPLATES, min_cosine: float = MIN_COSINE
+) -> DataFrame:
+    """``doc_id``, ``license`` and ``cosine`` of the best match of each text that has one."""
+    texts = texts_of(docs).withColumn("is_license_file", F.lit(False))
+    return _best_matches(texts, templates, min_cosine)
+
+
 def scan_licenses(
     files: DataFrame, templates: Templates = TEMPLATES, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
@@ -130,17 +142,10 @@ def scan_licenses(
     folders = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     directory = F.when(F.col("repo").isNotNull(), F.array_prepend(folders, F.col("repo")))
     finding = F.struct("license", "cosine", F.col("doc_id").alias("license_doc_id"))
-    own = match_licenses(files, templates, min_cosine).select("doc_id", finding.alias("own"))
-    located = stage(
-        files.select(
-            "doc_id",
-            "repo",
-            "path",
-            directory.alias("directory"),
-            F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE).alias("is_license_file"),
-        ).join(own, "doc_id", "left"),
-        "files",
-    )
+    name = F.try_element_at(steps, F.lit(-1))
+    files = files.withColumns({"directory": directory, "is_license_file": name.rlike(LICENSE_FILE)})
+    own = _best_matches(files, templates, min_cosine).select("doc_id", finding.alias("own"))
+    located = stage(files.drop("text").join(own, "doc_id", "left"), "files")
 
     best = F.min_by("own", F.struct(-F.col("own.cosine"), "own.license", "doc_id"))
     declared = (
