@@ -8,6 +8,8 @@ more licences apart.
 
 from importlib.resources import files
 
+RESERVED = "LicenseRef-Reserved"
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
     " the {name} as published by the Free Software Foundation, either version {version} of the"
@@ -100,7 +102,7 @@ _WORDINGS = {
     ),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3"),
-    "LicenseRef-Reserved": ("All rights reserved.",),
+    RESERVED: ("All rights reserved.",),
     "MIT": (
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"

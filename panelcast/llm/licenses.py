@@ -2,11 +2,13 @@
 
 A notice is a run of sentences around legal words, anywhere in a text: a header, a footer, or the
 body of a licence file. A long licence falls into many runs, so a licence file is also taken as one
-notice, as are all runs of any other text together.
+notice, as are all runs of any other text together. A run may also take in unrelated text, so each
+sentence with a legal word is a notice of its own too.
 
 A notice is compared with every template that it shares a term with. The inverse frequencies come
 from the templates, so a file's verdict never depends on the rest of the corpus.
 
+The best cosine wins, but "All rights reserved" yields to any licence, since it opens many of them.
 Odd rows are treated as the package describes. Equal cosines go to the licence that sorts first.
 """
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant
 from panelcast.llm.corpus import texts_of
-from panelcast.llm.license_templates import TEMPLATES
+from panelcast.llm.license_templates import RESERVED, TEMPLATES
 from panelcast.llm.shuffles import salted_lookup
 from panelcast.runtime.workspace import stage
 
@@ -56,11 +58,19 @@ def _notices(texts: DataFrame) -> DataFrame:
         run = F.slice(sentences, first + 1, last - first + 1)
         return F.array_join(F.transform(run, lambda one: F.regexp_replace(one, OWNERSHIP, "")), " ")
 
+    def opens_a_grant(at: Column) -> Column:
+        """Whether rights are reserved only to go on to a licence, perhaps one in another file."""
+        sentence = F.get(sentences, at)
+        following = F.array_join(F.slice(sentences, at + 2, NOTICE_GAP + 1), " ")
+        only_reserves = sentence.contains("rights reserved") & ~sentence.contains("licen")
+        return only_reserves & following.contains("licen")
+
     positions = F.transform(sentences, lambda sentence, at: F.when(_has_cue(sentence), at))
     runs = F.zip_with(F.filter(cued, apart_from(-1)), F.filter(cued, apart_from(1)), wording)
     whole = F.when(F.col("is_license_file"), wording(F.lit(0), F.size(sentences) - 1))
     together = whole.otherwise(F.array_join("runs", " "))
-    notices = F.array_distinct(F.concat("runs", F.array(together)))
+    alone = F.transform(F.filter(cued, lambda at: ~opens_a_grant(at)), lambda at: wording(at, at))
+    notices = F.array_distinct(F.concat(alone, "runs", F.array(together)))
     return (
         texts.where(_has_cue(F.lower("text")))
         .withColumn("sentences", F.split(F.lower("text"), SENTENCE_BREAK))
@@ -101,6 +111,11 @@ def _template_index(spark: SparkSession, templates: Templates) -> tuple[DataFram
     return F.broadcast(index), idf(F.lit(1))
 
 
+def _rank(match: Column) -> Column:
+    """Sorts the better of two matches first."""
+    return F.struct(match["license"] == RESERVED, -match["cosine"], match["license"])
+
+
 def _best_matches(texts: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     index, unseen_idf = _template_index(texts.sparkSession, templates)
     notices = _notices(texts).repartition("doc_id")
@@ -115,8 +130,9 @@ def _best_matches(texts: DataFrame, templates: Templates, min_cosine: float) ->
         .agg(F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
     )
-    best = F.min_by("license", F.struct(-F.col("cosine"), "license"))
-    return cosines.groupBy("doc_id").agg(best.alias("license"), F.max("cosine").alias("cosine"))
+    match = F.struct("license", "cosine")
+    best = F.min_by(match, _rank(match))
+    return cosines.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
 
 
 def match_licenses(
@@ -147,7 +163,7 @@ def scan_licenses(
     own = _best_matches(files, templates, min_cosine).select("doc_id", finding.alias("own"))
     located = stage(files.drop("text").join(own, "doc_id", "left"), "files")
 
-    best = F.min_by("own", F.struct(-F.col("own.cosine"), "own.license", "doc_id"))
+    best = F.min_by("own", F.struct(_rank(F.col("own")), "doc_id"))
     declared = (
         located.where("is_license_file AND own IS NOT NULL")
         .groupBy(F.col("directory").alias("ancestor"))
