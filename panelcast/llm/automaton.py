@@ -1,14 +1,15 @@
 """The weighted backoff automaton that a task runs over its block of documents.
 
-Every n-gram that the model keeps is an arc: it leaves the state of its first n - 1 words and reads
+Every n-gram of the training texts is an arc: it leaves the state of its first n - 1 words and reads
 the last. A state without an arc for the next word takes its failure arc to the state of one word
-less. Smoothing is interpolated absolute discounting by one, on top of add-one unigrams:
+less. Smoothing is interpolated absolute discounting, on top of add-one unigrams:
 
-    P(w | h) = max(c(hw) - 1, 0) / c(h) + failure(h) * P(w | h without its first word)
-    failure(h) = 1 - kept(h) / c(h),  where kept(h) sums max(c(hw) - 1, 0) over all w
+    P(w | h) = max(c(hw) - DISCOUNT, 0) / c(h) + failure(h) * P(w | h without its first word)
+    failure(h) = DISCOUNT * (c(h) - kept(h)) / c(h),  where kept(h) sums max(c(hw) - 1, 0) over w
 
-An n-gram seen once thus gives all its weight to the failure arc and needs no arc of its own. The
-end token also serves as the context of a document's first word. N-grams are known by 64-bit hashes.
+The difference c(h) - kept(h) is the number of distinct words after h, so an n-gram seen once has an
+arc but need not report to its context. The end token also serves as the context of a document's
+first word. N-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ END = np.uint64(1)
 # Odd multipliers that spread the bits of a key.
 CONTEXT_FACTOR, MIXING_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 LANE_TOKENS = 64
+# Below one, so that a word order seen only once still earns credit.
+DISCOUNT = 0.75
 
 
 def extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -109,13 +112,13 @@ class Automaton:
         self.unknown_weight = -np.log10(self.train_tokens + vocabulary + 1)
 
         probability = (counts + 1) / (self.train_tokens + vocabulary + 1)
-        failure = 1 - kept / np.maximum(counts, 1)
+        failure = DISCOUNT * (1 - kept / np.maximum(counts, 1))
         self.failure_target = np.zeros(len(counts), np.int64)
-        self.arc_target = np.where(kept > 0, np.arange(len(counts)), 0)
+        self.arc_target = np.where(order > 1, np.arange(len(counts)), 0)
         levels = stream.levels(order)
         shorter = self.number_of(next(levels).keys)
         self.token_counts = np.where(shorter >= 0, counts[shorter], 0)
-        for level in levels:
+        for n, level in enumerate(levels, 2):
             has_arc = shorter >= 0
             at = np.flatnonzero(level.valid & has_arc & np.roll(has_arc, 1))
             found = self.number_of(level.keys[at])
@@ -124,10 +127,11 @@ class Automaton:
             seen_at[found] = at
             arcs = np.flatnonzero(seen_at[:-1] > 0)
             source, suffix = shorter[seen_at[arcs] - 1], shorter[seen_at[arcs]]
-            discounted = (counts[arcs] - 1) / counts[source]
+            discounted = (counts[arcs] - DISCOUNT) / counts[source]
             probability[arcs] = discounted + failure[source] * probability[suffix]
             self.failure_target[arcs] = suffix
-            self.arc_target[arcs] = np.where(kept[arcs] > 0, arcs, self.arc_target[suffix])
+            is_context = (n < order) & (stream.tokens[seen_at[arcs]] != END)
+            self.arc_target[arcs] = np.where(is_context, arcs, self.arc_target[suffix])
             shorter = np.full(len(shorter), -1)
             shorter[at] = found
         self.arc_weight, self.failure_weight = np.log10(probability), np.log10(failure)

@@ -69,7 +69,8 @@ class NgramModel:
         """Write the model to a new folder."""
         folder = Folder(self.entries.sparkSession, path)
         self.entries.write.parquet(folder / "entries")
-        folder.write_marker("model.json", {"order": self.order, "shards": self.shards})
+        settings = {"order": self.order, "shards": self.shards, "all_ngrams": True}
+        folder.write_marker("model.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NgramModel:
@@ -77,6 +78,8 @@ class NgramModel:
         settings = folder.read_marker("model.json")
         if settings is None:
             raise FileNotFoundError(f"there is no finished n-gram model in {path}")
+        if not settings.pop("all_ngrams", False):
+            raise ValueError(f"the model in {path} lacks the n-grams seen once; fit it again")
         return cls(spark.read.schema(ENTRIES_SCHEMA).parquet(folder / "entries"), **settings)
 
 
@@ -92,20 +95,20 @@ def _count_slice(texts: pa.Array, order: int, shards: int, share: int, passes: i
 
 
 def _shard_entries(counted: pa.Table, shards: int) -> pa.Table:
-    """Total a shard's n-grams, keep those with an arc, and credit their mass to their contexts.
+    """Total a shard's n-grams, and credit all but the first occurrence of each to its context.
 
     The root is no n-gram, so it takes its count from its arcs, the unigrams.
     """
     keys = read_hashes(counted["keys"])
     at, counts = sum_by_key(keys, read_counts(counted["counts"]))
     contexts = read_hashes(counted["contexts"])[at]
-    has_arc = np.flatnonzero((counts > 1) | (contexts == ROOT))
-    keys, contexts, counts = keys[at[has_arc]], contexts[has_arc], counts[has_arc]
-    keys = np.concatenate([keys, contexts])
+    credits = np.flatnonzero((counts > 1) | (contexts == ROOT))
+    contexts, credited = contexts[credits], counts[credits]
+    keys = np.concatenate([keys[at], contexts])
     at, counts, kept = sum_by_key(
         keys,
-        np.concatenate([counts, counts * (contexts == ROOT)]),
-        np.concatenate([np.zeros_like(counts), counts - 1]),
+        np.concatenate([counts, credited * (contexts == ROOT)]),
+        np.concatenate([np.zeros_like(counts), credited - 1]),
     )
     return to_parcels(address_of(keys[at], shards), keys=keys[at], counts=counts, kept=kept)
 

@@ -17,17 +17,19 @@ def ngrams(text, order):
 
 def brute_force(training, texts, order):
     grams = (gram for text in training for gram in ngrams(text, order))
-    counts, kept = Counter(gram[at:] for gram in grams for at in range(len(gram))), Counter()
-    for gram, count in counts.items():
-        kept[gram[:-1]] += count - 1
+    counts, after = Counter(gram[at:] for gram in grams for at in range(len(gram))), Counter()
+    for gram in counts:
+        after[gram[:-1]] += 1
     unigrams = [count for gram, count in counts.items() if len(gram) == 1]
     total = sum(unigrams)
 
     def probability(gram):
         if len(gram) == 1:
             return (counts[gram] + 1) / (total + len(unigrams) + 1)
-        seen = max(counts[gram[:-1]], 1)
-        return (max(counts[gram] - 1, 0) + (seen - kept[gram[:-1]]) * probability(gram[1:])) / seen
+        seen, shorter = counts[gram[:-1]], probability(gram[1:])
+        if not seen:
+            return shorter
+        return (max(counts[gram] - 0.75, 0) + 0.75 * after[gram[:-1]] * shorter) / seen
 
     def figures(text):
         grams = ngrams(text, order)
@@ -48,6 +50,18 @@ def test_the_traversal_matches_the_recursive_definition(spark, order, passes):
     assert found == brute_force([texts[at] for at in range(20)], texts, order)
 
 
+def test_a_word_order_seen_once_earns_credit(spark):
+    model = fit_ngram_model(documents(spark, ["a b c"]), passes=1)
+    scores = by_id(score_documents(documents(spark, ["a b c", "c b a"]), model, 1), "score")
+    assert scores[0] > scores[1] + 1
+
+
+def test_a_saved_model_without_all_ngrams_is_refused(spark, folder, tmp_path):
+    folder.write_marker("model.json", {"order": 3, "shards": 8})
+    with pytest.raises(ValueError, match="fit it again"):
+        NgramModel.load(spark, str(tmp_path))
+
+
 def test_odd_documents_with_a_model_that_was_saved(spark, odd_docs, tmp_path):
     fit_ngram_model(odd_docs, passes=2).save(str(tmp_path))
     found = by_id(score_documents(odd_docs, NgramModel.load(spark, str(tmp_path)), 1), *FIGURES)
