@@ -34,6 +34,8 @@ MAX_LANGUAGES = 4_096
 MIN_SCORE = 0.2
 # From this many n-grams on, a text in a known language is expected to reach the minimum score.
 TELLING_NGRAMS = 400
+# The random letter vectors may lower a cosine by this many standard deviations.
+NOISE_DEVIATIONS = 3
 CODE_POINT_BITS = 21
 # This many unpacked bits can be added eight to a machine word before a byte overflows.
 ROWS_PER_SUM = 255
@@ -188,11 +190,14 @@ def keep_known_languages(
 ) -> DataFrame:
     """Drop the documents without a letter, and those that resemble no learned language.
 
-    The cosine of a few words is low in any language, so only texts of ``TELLING_NGRAMS`` or more
-    are held to ``min_score``. None is if no language was learned.
+    The cosine of a short text grows with the square root of its n-grams, and so does the score that
+    it must reach: from below zero, by the noise of the random vectors, to ``min_score`` at
+    ``TELLING_NGRAMS``. No score is required if no language was learned.
     """
     rejected = F.col("n_ngrams") == 0
     if prototypes.languages:
-        rejected |= (F.col("n_ngrams") >= TELLING_NGRAMS) & (F.col("score") < min_score)
+        noise = NOISE_DEVIATIONS / prototypes.space.dimensions**0.5
+        shortness = 1 - F.sqrt(F.least(F.col("n_ngrams") / TELLING_NGRAMS, F.lit(1.0)))
+        rejected |= F.col("score") < min_score - shortness * (min_score + noise)
     rejects = identify_languages(docs, prototypes).where(rejected).select("doc_id")
     return with_verdicts(docs, stage(rejects, "rejects"), "left_anti").select("doc.*")

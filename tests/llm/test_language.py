@@ -51,6 +51,19 @@ def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark):
     assert set(by_id(language.keep_known_languages(unseen, prototypes), "text")) == set(range(22))
 
 
+def test_a_short_paragraph_in_no_learned_language_goes_and_a_few_clean_words_stay(spark):
+    names = list(SYLLABLES) * 3
+    texts = [prose(at, 120, SYLLABLES[name]) for at, name in enumerate(names)]
+    prototypes = language.fit_prototypes(documents(spark, texts, lang=names))
+    clean = [prose(length, length, SYLLABLES["aa"]) for length in (1, 2, 5, 20, 40)]
+    # The foreign words and the junk are made up for the test.
+    unknown = [prose(0, 20, ("ψυ", "λο", "γι")), prose(1, 40, ("qx", "zzv", "wj"))]
+    docs = documents(spark, clean + unknown)
+    sizes = by_id(language.identify_languages(docs, prototypes), "n_ngrams")
+    assert max(sizes.values()) < language.TELLING_NGRAMS
+    assert by_id(language.keep_known_languages(docs, prototypes), "text") == dict(enumerate(clean))
+
+
 def test_equal_cosines_go_to_the_first_language(spark):
     docs = documents(spark, ["same text"] * 2, lang=["zz", "aa"])
     found = language.identify_languages(docs, language.fit_prototypes(docs))
@@ -64,7 +77,10 @@ def test_odd_documents(odd_docs):
     assert all(name in ("en", "und") and 0 <= score <= 1 for name, score in found.values())
     kept = language.keep_known_languages(odd_docs, prototypes)
     assert kept.dtypes == odd_docs.dtypes
-    assert by_id(kept, "score") == dict.fromkeys(ODD_TEXTS.keys() - letterless, "extra")
+    unlike_any = {5, 10}
+    assert all(found[key][1] < 0.05 for key in unlike_any)
+    expected = ODD_TEXTS.keys() - letterless - unlike_any
+    assert by_id(kept, "score") == dict.fromkeys(expected, "extra")
 
 
 def test_without_labels_nothing_is_identified_and_no_text_with_letters_goes(spark, no_docs):
