@@ -36,9 +36,10 @@ def _labels(edges: DataFrame, edges_per_task: int, level: int = 0) -> DataFrame:
     """A ``label`` for every ``node``, shared by exactly the nodes of its component.
 
     Each node merges into the first of itself and its neighbours in a random order, which shrinks
-    the graph by a constant factor on average. Once it is counted to fit a task, that task ends it.
+    the graph by a constant factor on average. Every graph is contracted at least once; when the
+    remainder is counted to fit a task, that task ends it.
     """
-    if edges.count() <= edges_per_task:
+    if level > 0 and edges.count() <= edges_per_task:
         whole = edges.groupBy(F.lit("all"))
         return stage(whole.applyInArrow(_label_all, "node long, label long"), "labels")
 
