@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import (
+    collocations,
     language,
+    minhash,
     mixing,
     ngram_model,
     packing,
+    product_codes,
     simhash,
     substrings,
     token_store,
     top_k,
 )
 from panelcast.llm.corpus import in_fold, read_documents, words_of
-from panelcast.runtime.workspace import output_folder
+from panelcast.llm.shuffles import salted_lookup
+from panelcast.llm.signatures import MinHash
+from panelcast.runtime.workspace import output_folder, stage
 from panelcast.sources.tables import table_path
 
 
@@ -94,3 +99,35 @@ def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
     scores = ngram_model.score_documents(docs, ngram_model.fit_ngram_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """Each document's group of texts that share ``percent`` of their shingles, and who is kept."""
+    groups = minhash.minhash_groups(read_documents(spark, data_dir), MinHash(percent))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes in hex, with its own error and that of its label.
+
+    Components are first scaled by 1,024 and rounded down. Null labels are one label.
+    """
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    vector = top_k.quantise("embedding", 1_024).alias("vector")
+    vectors = embeddings.select("vec_id", vector, F.array("label").alias("label"))
+    books = product_codes.fit_codebooks(vectors)
+    codes = stage(product_codes.encode_vectors(vectors, books, keep=["label"]), "codes")
+    labels = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return salted_lookup(codes, labels, "label", "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def mine_collocations(spark: SparkSession, data_dir: str, limit: int = 2_000) -> DataFrame:
+    """The strongest phrases of two to five words in each language, among those seen 100 times."""
+    scored = collocations.score_collocations(read_documents(spark, data_dir))
+    return collocations.top_collocations(scored, limit)
