@@ -25,6 +25,11 @@ class Folder:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self / name)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The whole address, which a catalog would not take to be relative to its warehouse."""
+        files, path = self._locate("")
+        return files.makeQualified(path).toString()
+
     def is_file(self) -> bool:
         files, path = self._locate("")
         return files.getFileStatus(path).isFile()
