@@ -8,8 +8,8 @@ Candidate pairs never become rows. Equal sets are collapsed, and the documents t
 a band of their signatures, are sent to blocks of bounded size, whose tasks return only links:
 
 1. Every document joins the block of its *anchor*, the smallest id in any of its buckets. A crowd
-   is split over many blocks that each get a copy of the anchor, so that near copies of any number
-   are connected in linear work.
+   is split over many blocks that each get a copy of the anchor and of a few *envoys* from the
+   others, so that near copies of any number are connected in linear work.
 2. A bucket that still spans several blocks and components is finished exactly. Its stragglers,
    the members outside its largest component, meet all its other members, one pair of blocks a task.
 
@@ -33,6 +33,7 @@ from panelcast.runtime.workspace import stage
 BLOCK_DOCUMENTS = 512
 # A document takes the room of one more for every so many shingles.
 SHINGLES_PER_PLACE = 1_024
+DOCUMENTS_PER_ENVOY = 8
 TEXT_BYTES_PER_SLICE = 1 << 19
 
 
@@ -59,14 +60,17 @@ def _shared_buckets(sketches: DataFrame, scheme: MinHash) -> DataFrame:
     return salted_lookup(members, shared, "bucket", "doc_id").where("anchor IS NOT NULL")
 
 
+def _block_of(draw: Column) -> Column:
+    return F.xxhash64("home", F.pmod(draw, F.col("blocks")))
+
+
 def _in_blocks(rows: DataFrame, home: Column, block_documents: int) -> DataFrame:
-    """Add ``block``: documents of one home stay together, in as many blocks as they need."""
+    """Add ``block``: documents of one ``home`` stay together, in as many ``blocks`` as needed."""
     rows = rows.withColumn("home", home)
     places = F.sum(1 + F.expr(f"n_shingles DIV {SHINGLES_PER_PLACE}"))
     homes = rows.groupBy("home").agg(F.ceil(places / block_documents).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    placed = salted_lookup(rows, homes, "home", "doc_id").withColumn("block", block)
-    return stage(placed.drop("home", "blocks"), "blocks")
+    sized = salted_lookup(rows, homes, "home", "doc_id")
+    return stage(sized.withColumn("block", _block_of(F.xxhash64("doc_id"))), "blocks")
 
 
 def _links(seats: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
@@ -77,14 +81,17 @@ def _links(seats: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFram
 
 
 def _seats_with_anchors(blocks: DataFrame) -> DataFrame:
-    pair = F.explode(F.array("doc_id", "anchor")).alias("doc_id")
-    seats = blocks.select(F.col("block").alias("cell"), pair).distinct()
+    """Seat everyone in its block. Envoys join a crowd's blocks even if the anchor links to none."""
+    is_envoy = F.xxhash64("doc_id", F.lit("envoy")) % DOCUMENTS_PER_ENVOY == 0
+    abroad = F.when(is_envoy, _block_of(F.hash("doc_id"))).otherwise(F.col("block"))
+    pairs = "stack(3, block, doc_id, block, anchor, abroad, doc_id) AS (cell, doc_id)"
+    seats = blocks.withColumn("abroad", abroad).selectExpr(pairs).distinct()
     return seats.withColumn("component", F.col("doc_id"))
 
 
 def _open_buckets(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """The members of buckets that may hide a further link, with the bucket's ``main`` component."""
-    placed = members.select("doc_id", "bucket").join(blocks, "doc_id")
+    placed = stage(members.select("doc_id", "bucket").join(blocks, "doc_id"), "members")
     shares = placed.groupBy("bucket", "component").agg(
         F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")
     )
@@ -114,9 +121,9 @@ def _seats_with_stragglers(members: DataFrame, block_documents: int) -> DataFram
     return seats.select("cell", "doc_id", "component").distinct()
 
 
-def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
+def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``component``: the smallest id that links lead to from ``doc_id``."""
-    found = rows.join(connected_components(links).toDF("doc_id", "component"), "doc_id", "left")
+    found = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.withColumn("component", F.coalesce("component", "doc_id"))
 
 
@@ -140,13 +147,16 @@ def minhash_groups(
     narrow = candidates.select("doc_id", "anchor", "n_shingles")
     blocks = _in_blocks(narrow, F.col("anchor"), block_documents)
     links = _links(_seats_with_anchors(blocks), candidates, scheme)
+    components = stage(connected_components(links), "components")
 
-    unsettled = stage(_open_buckets(members, stage(_merged(blocks, links), "linked")), "open")
+    linked = _merged(blocks.drop("home", "blocks"), components)
+    unsettled = stage(_open_buckets(members, linked), "open-buckets")
     if not unsettled.isEmpty():
         seats = stage(_seats_with_stragglers(unsettled, block_documents), "seats")
-        links = links.union(_links(seats, candidates, scheme))
+        if not (further := _links(seats, candidates, scheme)).isEmpty():
+            components = connected_components(links.union(further))
 
-    groups = _merged(sets, links).drop("doc_id")
+    groups = _merged(sets, components).drop("doc_id")
     return salted_lookup(sketches.drop("signature"), groups, "digest", "doc_id").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -73,7 +73,7 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, block_documents):
     assert groups(documents(spark, texts), STRICT, block_documents) == expected
 
 
-def test_near_copies_take_one_seat_each_in_blocks_of_bounded_size(spark, monkeypatch):
+def test_a_crowd_takes_linear_work_though_its_anchor_is_a_stranger(spark, monkeypatch):
     rng, cells, link = random.Random(1), [], minhash._links
 
     def counted(seats, *others):
@@ -81,9 +81,10 @@ def test_near_copies_take_one_seat_each_in_blocks_of_bounded_size(spark, monkeyp
         return link(seats, *others)
 
     monkeypatch.setattr(minhash, "_links", counted)
-    texts = [f"{numbered(0, 100)} {rng.random()}" for _ in range(2_000)]
-    assert set(groups(documents(spark, texts), STRICT, 50).values()) == {(97, 0)}
-    assert max(cells) < 100 and sum(cells) < 2_100
+    texts = [numbered(0, 80), *(f"{numbered(0, 100)} {rng.random()}" for _ in range(2_000))]
+    assert set(groups(documents(spark, texts), STRICT, 50).values()) == {(76, 0), (97, 1)}
+    # Each has one seat, an eighth have a second as envoys, and the anchor has one in 40 blocks.
+    assert len(cells) == 40 and max(cells) < 100 and sum(cells) < 2_350
 
 
 def test_the_posterior_bound_spares_pairs_at_the_threshold():
