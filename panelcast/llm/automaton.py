@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from panelcast.llm.arrays import Words, run_bounds
+from panelcast.llm.parcels import address_of
 
 # The key of the empty context, which sorts before all others, and the hash of the end token.
 ROOT = np.uint64(0)
@@ -68,17 +69,14 @@ class TokenStream:
             if n > 1:
                 valid = np.roll(valid & (self.tokens != END), 1)
 
-    def ngrams_ending_at(self, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys and contexts of the n-grams of up to ``order`` tokens that end at ``ends``."""
-        keys, contexts = [], []
-        for n in range(1, order + 1):
-            if n > 2:
-                ends = ends.compress(self.tokens.take(ends - (n - 2)) != END)
-            context = np.full(len(ends), ROOT)
-            for back in range(n - 1, 0, -1):
-                context = extend(context, self.tokens.take(ends - back))
-            contexts.append(context)
-            keys.append(extend(context, self.tokens.take(ends)))
+    def ngrams_in_share(self, order: int, share: int, shares: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and contexts of the n-grams whose keys lie in one of some equal ranges."""
+        keys, contexts, shorter = [], [], np.full(len(self.tokens), ROOT)
+        for level in self.levels(order):
+            at = np.flatnonzero(level.valid & (address_of(level.keys, shares) == share))
+            keys.append(level.keys.take(at))
+            contexts.append(shorter.take(at - 1))
+            shorter = level.keys
         return np.concatenate(keys), np.concatenate(contexts)
 
     def distinct_keys(self, order: int) -> np.ndarray:

@@ -1,13 +1,14 @@
 """Train an n-gram model on a whole corpus, and score documents with its backoff automaton.
 
-The model grows with the corpus, so it stays a table, sharded by the n-grams' hashes; a frequent
-context is spread like any other. To be scored, a block of documents asks the shards for its
-distinct n-grams, builds the part of the automaton that they span, and traverses it.
+The model grows with the corpus, so it stays a table with one row per shard, a range of the n-grams'
+hashes; a frequent context is spread like any other. Every n-gram is in it once. The task that adds
+a shard up writes it to its bucket, and there it stays: to be scored, a block of documents sends the
+shards its distinct n-grams, builds the part of the automaton that they span, and traverses it.
 
-Both steps shuffle several times the size of the text. They work in ``passes``, each on a hashed
-share of the n-grams or of the documents, and release each pass's shuffle files before the next. The
-number of passes trades time for scratch disk and never changes a result. Nor does ``fan_out``, the
-number of shards or blocks beyond which n-grams travel through relays.
+Both steps shuffle several times the size of the text. They work in ``passes``, each on a share of
+the shards or of the documents, and release each pass's shuffle files before the next. The number of
+passes trades time for scratch disk and never changes a result. Nor does ``fan_out``, the number of
+shards or blocks beyond which n-grams travel through relays.
 
 Odd rows are treated as the package describes: an empty text is one end token. A model trained on
 nothing gives every text the score 0.
@@ -15,7 +16,7 @@ nothing gives every text the score 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,10 +24,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.llm.arrays import (
     MAX_SLICE_BYTES,
+    binary_column,
     bounds_of,
+    column_bytes,
     hash_runs,
     ranges,
     run_bounds,
@@ -34,7 +38,7 @@ from panelcast.llm.arrays import (
 )
 from panelcast.llm.automaton import ROOT, Automaton, TokenStream
 from panelcast.llm.corpus import group_count, map_slices, text_bytes, texts_of
-from panelcast.llm.exchange import FAN_OUT, Exchange
+from panelcast.llm.exchange import Exchange
 from panelcast.llm.parcels import (
     address_of,
     parcel_schema,
@@ -43,15 +47,20 @@ from panelcast.llm.parcels import (
     read_senders,
     signed,
     to_parcels,
+    varint_column,
 )
-from panelcast.llm.shuffles import stage_and_release
+from panelcast.llm.shuffles import releasing_shuffles, stage_and_release
+from panelcast.runtime.buckets import BucketedFolder, scratch_buckets, stage_in_buckets
 from panelcast.runtime.folders import Folder
 
 ORDER = 3
 PASSES = 4
-TEXT_BYTES_PER_SHARD = 12 << 20
-ENTRY_FIELDS = ("keys", "counts", "kept")
-ENTRIES_SCHEMA = parcel_schema(*ENTRY_FIELDS)
+TEXT_BYTES_PER_SHARD = 4 << 20
+# A block has about a million distinct n-grams, so its parcels to this many shards are still full.
+FAN_OUT = 16_384
+# A shard maps its n-grams to their counts, and its contexts to the mass that they keep.
+NGRAMS, CONTEXTS = ("keys", "counts"), ("contexts", "kept")
+ENTRIES_SCHEMA = parcel_schema(*NGRAMS, *CONTEXTS)
 SCORES_SCHEMA = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -59,17 +68,26 @@ SCORES_SCHEMA = (
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Parcels of n-gram keys with their count and kept mass as a context; equal keys add up."""
+    """The shards' ``entries`` in buckets, and the numbers of all and of distinct tokens."""
 
     entries: DataFrame
     order: int
     shards: int
+    tokens: int
+    vocabulary: int
+
+    @staticmethod
+    def _table(folder: Folder, shards: int) -> BucketedFolder:
+        schema = StructType.fromDDL(ENTRIES_SCHEMA)
+        return BucketedFolder(folder.child("entries"), schema, "address", shards)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         folder = Folder(self.entries.sparkSession, path)
-        self.entries.write.parquet(folder / "entries")
-        settings = {"order": self.order, "shards": self.shards, "all_ngrams": True}
+        if folder.has("entries"):
+            raise FileExistsError(folder / "entries")
+        self._table(folder, self.shards).append(self.entries)
+        settings = {name: value for name, value in vars(self).items() if name != "entries"}
         folder.write_marker("model.json", settings)
 
     @classmethod
@@ -78,39 +96,81 @@ class NgramModel:
         settings = folder.read_marker("model.json")
         if settings is None:
             raise FileNotFoundError(f"there is no finished n-gram model in {path}")
-        if not settings.pop("all_ngrams", False):
-            raise ValueError(f"the model in {path} lacks the n-grams seen once; fit it again")
-        return cls(spark.read.schema(ENTRIES_SCHEMA).parquet(folder / "entries"), **settings)
+        if "tokens" not in settings:
+            raise ValueError(f"the model in {path} has an older layout; fit it again")
+        return cls(cls._table(folder, settings["shards"]).read(), **settings)
+
+    def replicated(self, replicas: int) -> DataFrame:
+        """The entries with each shard at so many addresses, ``shards`` apart."""
+        if replicas == 1:
+            return self.entries
+        last = F.lit(self.shards * replicas - 1).cast("long")
+        copies = F.explode(F.sequence("address", last, F.lit(self.shards).cast("long")))
+        with releasing_shuffles(self.entries.sparkSession):
+            rows = self.entries.withColumn("address", copies)
+            return stage_in_buckets(rows, "replicas", "address", self.shards * replicas)
+
+
+def _stored(fields: tuple[str, str], keys: np.ndarray, values: np.ndarray) -> dict[str, pa.Array]:
+    """Ascending keys and their values as two cells.
+
+    The gaps between the keys are laid out byte by byte, so that their high bytes compress away.
+    """
+    gaps = np.diff(keys, prepend=ROOT).view(np.uint8).reshape(-1, 8)
+    planes = binary_column(np.ascontiguousarray(gaps.T).ravel(), np.array([0, gaps.size]))
+    return dict(zip(fields, (planes, varint_column(values, np.array([0, len(values)])))))
+
+
+def _loaded(fields: tuple[str, str], shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    planes, values = (shard[name].drop_null() for name in fields)
+    gaps = np.stack(np.split(column_bytes(planes)[0], 8), axis=1)
+    return gaps.ravel().view(np.uint64).cumsum(), read_counts(values)
 
 
 def _count_slice(texts: pa.Array, order: int, shards: int, share: int, passes: int) -> pa.Table:
-    """Count the n-grams whose last word falls to this pass."""
-    stream = TokenStream(texts)
-    ends = 1 + np.flatnonzero(address_of(stream.tokens[1:], passes) == share)
-    keys, contexts = stream.ngrams_ending_at(ends, order)
+    """Count the n-grams whose shards fall to this pass."""
+    keys, contexts = TokenStream(texts).ngrams_in_share(order, share, passes)
     by_key, runs = hash_runs(keys)
     at = by_key.take(runs[:-1])
     keys, contexts = keys.take(at), contexts.take(at)
     return to_parcels(address_of(keys, shards), keys=keys, contexts=contexts, counts=np.diff(runs))
 
 
-def _shard_entries(counted: pa.Table, shards: int) -> pa.Table:
-    """Total a shard's n-grams, and credit all but the first occurrence of each to its context.
-
-    The root is no n-gram, so it takes its count from its arcs, the unigrams.
-    """
+def _total_ngrams(counted: pa.Table) -> pa.Table:
+    """A shard's n-grams, and what it owes to their contexts: all but one occurrence of each."""
     keys = read_hashes(counted["keys"])
     at, counts = sum_by_key(keys, read_counts(counted["counts"]))
-    contexts = read_hashes(counted["contexts"])[at]
-    credits = np.flatnonzero((counts > 1) | (contexts == ROOT))
-    contexts, credited = contexts[credits], counts[credits]
-    keys = np.concatenate([keys[at], contexts])
-    at, counts, kept = sum_by_key(
-        keys,
-        np.concatenate([counts, credited * (contexts == ROOT)]),
-        np.concatenate([np.zeros_like(counts), credited - 1]),
+    keys, contexts = keys.take(at), read_hashes(counted["contexts"]).take(at)
+    unigrams, owing = counts[contexts == ROOT], np.flatnonzero((counts > 1) & (contexts != ROOT))
+    at, owed = sum_by_key(contexts[owing], counts[owing] - 1)
+    return pa.table(
+        {
+            "address": counted["address"][:1],
+            **_stored(NGRAMS, keys, counts),
+            **_stored(CONTEXTS, contexts[owing[at]], owed),
+            "tokens": [unigrams.sum()],
+            "vocabulary": [len(unigrams)],
+        }
     )
-    return to_parcels(address_of(keys[at], shards), keys=keys[at], counts=counts, kept=kept)
+
+
+def _total_credits(credits: pa.Table) -> pa.Table:
+    contexts = read_hashes(credits["contexts"])
+    at, kept = sum_by_key(contexts, read_counts(credits["kept"]))
+    return pa.table({"address": credits["address"][:1], **_stored(CONTEXTS, contexts[at], kept)})
+
+
+def _reduced_in_place(
+    parts: Iterable[DataFrame], total: Callable, schema: str, name: str, shards: int
+) -> DataFrame:
+    """Reduce each shard's parcels to one row, in the task that writes the shard's bucket."""
+    table = None
+    for parcels in parts:
+        rows = parcels.repartition(shards, "address").groupBy("address").applyInArrow(total, schema)
+        table = table or scratch_buckets(rows, name, "address", shards)
+        with releasing_shuffles(rows.sparkSession):
+            table.append(rows)
+    return table.read()
 
 
 def fit_ngram_model(
@@ -120,41 +180,48 @@ def fit_ngram_model(
     if order < 1 or passes < 1:
         raise ValueError("the order and the number of passes must be at least 1")
     texts = texts_of(docs)
-    shards = group_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_SHARD)
+    size = text_bytes(texts)
+    shards = passes * group_count(docs.sparkSession, size, passes * TEXT_BYTES_PER_SHARD)
     counted = Exchange(shards, ("keys", "contexts", "counts"), fan_out)
-    credited = Exchange(shards, ENTRY_FIELDS, fan_out)
-
-    def total(shard: pa.Table) -> pa.Table:
-        return credited.send(_shard_entries(shard, shards), shard["address"][0].as_py())
+    credited = Exchange(shards, CONTEXTS, fan_out)
 
-    def entries_of(share: int) -> DataFrame:
+    def counts_of(share: int) -> DataFrame:
         def count(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices:
                 parcels = _count_slice(batch["text"], order, shards, share, passes)
                 yield from counted.send(parcels, batch["doc_id"][0].as_py()).to_batches()
 
-        entries = (
-            map_slices(texts, count, counted.schema, MAX_SLICE_BYTES, by_id=not counted.is_direct)
-            .transform(counted.deliver)
-            .groupBy("address")
-            .applyInArrow(total, credited.schema)
-            .transform(credited.deliver)
-        )
-        return stage_and_release(entries, "ngrams")
+        by_id = not counted.is_direct
+        sent = map_slices(texts, count, counted.schema, MAX_SLICE_BYTES, by_id=by_id)
+        return counted.deliver(sent)
+
+    def credit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            contexts, owed = _loaded(CONTEXTS, shard)
+            parcels = to_parcels(address_of(contexts, shards), contexts=contexts, kept=owed)
+            yield from credited.send(parcels, shard["address"][0].as_py()).to_batches()
+
+    schema = f"{ENTRIES_SCHEMA}, tokens long, vocabulary long"
+    totals = _reduced_in_place(map(counts_of, range(passes)), _total_ngrams, schema, "arcs", shards)
+    owed = credited.deliver(totals.select("address", *CONTEXTS).mapInArrow(credit, credited.schema))
+    kept = _reduced_in_place([owed], _total_credits, parcel_schema(*CONTEXTS), "states", shards)
+    sizes = (total or 0 for total in totals.agg(F.sum("tokens"), F.sum("vocabulary")).first())
+    entries = totals.select("address", *NGRAMS).join(kept.hint("merge"), "address", "left")
+    return NgramModel(entries, order, shards, *sizes)
 
-    return NgramModel(reduce(DataFrame.union, map(entries_of, range(passes))), order, shards)
+
+def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.searchsorted(keys[:-1], wanted)
+    return values.take(at) * (keys.take(at) == wanted)
 
 
 def _answer(shard: int, requests: pa.Table, entries: pa.Table) -> pa.Table:
     """A shard's figures for the keys that blocks ask for, in their order; 0 for an unknown key."""
-    wanted, keys = read_hashes(requests["keys"]), read_hashes(entries["keys"])
-    at, counts, kept = sum_by_key(keys, *map(read_counts, (entries["counts"], entries["kept"])))
-    keys, counts, kept = (np.append(row, row.dtype.type(0)) for row in (keys[at], counts, kept))
-    found = np.searchsorted(keys[:-1], wanted)
-    found[keys[found] != wanted] = -1
-    blocks, sizes = read_senders(requests)
-    replies = to_parcels(np.repeat(blocks, sizes), counts=counts[found], kept=kept[found])
-    return signed(replies, shard, sizes)
+    wanted, (blocks, sizes) = read_hashes(requests["keys"]), read_senders(requests)
+    counts, kept = (_look_up(wanted, *_loaded(fields, entries)) for fields in (NGRAMS, CONTEXTS))
+    return signed(to_parcels(np.repeat(blocks, sizes), counts=counts, kept=kept), shard, sizes)
 
 
 def _in_key_order(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -165,9 +232,13 @@ def _in_key_order(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return read_counts(replies["counts"])[order], read_counts(replies["kept"])[order]
 
 
-def _score_block(docs: pa.Table, replies: pa.Table, order: int) -> pa.Table:
-    stream = TokenStream(docs["text"])
-    automaton = Automaton(stream, order, stream.distinct_keys(order), *_in_key_order(replies))
+def _score_block(
+    docs: pa.Table, replies: pa.Table, order: int, tokens: int, vocabulary: int
+) -> pa.Table:
+    stream, (counts, kept) = TokenStream(docs["text"]), _in_key_order(replies)
+    # The first key is the root, which is no n-gram and so lies in no shard.
+    counts[0], kept[0] = tokens, tokens - vocabulary
+    automaton = Automaton(stream, order, stream.distinct_keys(order), counts, kept)
     unigram_weights = np.log10(automaton.token_counts + 1) + automaton.unknown_weight
     return pa.table(
         {
@@ -192,14 +263,11 @@ def score_documents(
     if passes < 1:
         raise ValueError("the number of passes must be at least 1")
     texts, order, shards = texts_of(docs), model.order, model.shards
-    size = text_bytes(texts)
+    size, root = text_bytes(texts), (model.tokens, model.vocabulary)
     blocks = passes * group_count(docs.sparkSession, size, passes * MAX_SLICE_BYTES)
-    # A shard is copied if the scored corpus is larger than the one that it was sized for.
-    replicas = max(round(size / (shards * TEXT_BYTES_PER_SHARD)), 1)
-    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicas - 1)))
-    replicated = model.entries.withColumn("replica", copies).select(
-        (F.col("address") + shards * F.col("replica")).alias("address"), *ENTRY_FIELDS
-    )
+    # A shard is copied, once, if a pass would ask it about more text than it was sized for.
+    replicas = max(round(size / (passes * shards * TEXT_BYTES_PER_SHARD)), 1)
+    replicated = model.replicated(replicas)
     # A block asks only one replica, and a pass answers only its own blocks.
     questions = Exchange(shards * replicas, ("keys", "senders"), fan_out * replicas)
     answers = Exchange(blocks, ("counts", "kept", "senders"), fan_out * replicas * passes)
@@ -215,7 +283,7 @@ def score_documents(
         return answers.send(_answer(shard, requests, entries), shard)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _score_block(block, replies, order)
+        return _score_block(block, replies, order, *root)
 
     def scores_of(share: int) -> DataFrame:
         def in_blocks():
@@ -226,6 +294,7 @@ def score_documents(
             in_blocks()
             .applyInArrow(ask, questions.schema)
             .transform(questions.deliver)
+            .repartition(shards * replicas, "address")
             .groupBy("address")
             .cogroup(replicated.groupBy("address"))
             .applyInArrow(answer, answers.schema)

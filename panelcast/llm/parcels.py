@@ -26,7 +26,7 @@ def to_parcels(address: np.ndarray, **fields: np.ndarray) -> pa.Table:
     """One parcel per run of equal addresses. Fields of uint64 are hashes, and others counts."""
     bounds = run_bounds(address)
     columns = {
-        name: (binary_column if values.dtype == np.uint64 else _varint_column)(values, bounds)
+        name: (binary_column if values.dtype == np.uint64 else varint_column)(values, bounds)
         for name, values in fields.items()
     }
     return pa.table({"address": address[bounds[:-1]].astype(np.int64), **columns})
@@ -42,10 +42,10 @@ def route(routes: np.ndarray, addresses: int, **fields: np.ndarray) -> pa.Table:
 def signed(parcels: pa.Table, sender: int, records: np.ndarray) -> pa.Table:
     """Add the field ``senders``, which still tells who sent how many records after a join."""
     pairs = np.column_stack([np.full(len(records), sender), records]).ravel()
-    return parcels.append_column("senders", _varint_column(pairs, 2 * np.arange(len(records) + 1)))
+    return parcels.append_column("senders", varint_column(pairs, 2 * np.arange(len(records) + 1)))
 
 
-def _varint_column(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def varint_column(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
     sizes = np.ones(len(counts), np.uint8)
     for bits in range(7, int(counts.max(initial=0)).bit_length(), 7):
         sizes += counts >= 1 << bits

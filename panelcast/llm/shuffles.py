@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.runtime.session import shuffle_partitions
@@ -12,15 +15,21 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SALTS_PER_PARTITION = 4
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files behind each write that is made meanwhile."""
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 def stage_and_release(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared folder, then have Spark drop the shuffle files behind it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(frame.sparkSession):
         return stage(frame, name)
-    finally:
-        settings.set(RELEASE_SHUFFLES, before)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column | str) -> DataFrame:

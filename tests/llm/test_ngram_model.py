@@ -1,10 +1,12 @@
 import math
+import re
 from collections import Counter
 
 import pytest
 
+from panelcast.llm import ngram_model
 from panelcast.llm.ngram_model import NgramModel, fit_ngram_model, score_documents
-from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents, prose, words
+from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents, plan_of, prose, words
 
 FIGURES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -75,3 +77,35 @@ def test_empty_tables(spark, no_docs):
     assert score_documents(no_docs, model, 1).collect() == []
     found = by_id(score_documents(documents(spark, ["a b"]), model, 1), *FIGURES)
     assert found == {0: (3, 0, 0, 0.0, 0.0)}
+
+
+def test_every_ngram_is_stored_once_and_scoring_moves_none(shuffling_spark, monkeypatch):
+    texts = [prose(at, 200, ("a", "b")) for at in range(10)]
+    docs = documents(shuffling_spark, texts)
+    model = fit_ngram_model(docs, passes=2)
+    entries = model.entries.toArrow()
+    shards = (entries.slice(at, 1) for at in range(len(entries)))
+    keys = [key for shard in shards for key in ngram_model._loaded(ngram_model.NGRAMS, shard)[0]]
+    grams = {gram[at:] for text in texts for gram in ngrams(text, 3) for at in range(len(gram))}
+    assert len(keys) == len(set(keys)) == len(grams)
+
+    monkeypatch.setattr(ngram_model, "stage_and_release", lambda frame, _: frame)
+    lines = plan_of(score_documents(docs, model, 1)).splitlines()
+    scans = [at for at, line in enumerate(lines) if "Bucketed: true" in line]
+    assert len(scans) == 2
+    for scan in scans:
+        above, depth = [], math.inf
+        for node in (re.search(r"[A-Z]\w+", line) for line in lines[scan::-1]):
+            if node.start() < depth:
+                above.append(node[0])
+                depth = node.start()
+        assert "Exchange" not in " ".join(above[: above.index("FlatMapCoGroupsInArrow")])
+
+
+def test_a_small_model_is_replicated_for_a_large_corpus(spark, monkeypatch):
+    texts = {at: prose(at, 100, ("a", "b")) for at in range(20)}
+    docs = documents(spark, list(texts.items()))
+    model = fit_ngram_model(docs.where("doc_id < 3"), passes=1)
+    monkeypatch.setattr(ngram_model, "TEXT_BYTES_PER_SHARD", 2_500 // model.shards)
+    found = by_id(score_documents(docs, model, 1), *FIGURES)
+    assert found == brute_force([texts[at] for at in range(3)], texts, 3)
