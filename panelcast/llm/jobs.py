@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import (
     collocations,
+    fingerprints,
     language,
+    licenses,
     minhash,
     mixing,
     ngram_model,
@@ -32,6 +34,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def fingerprint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's mergeable sketch, and the estimated number of its distinct shingles."""
+    return fingerprints.fingerprint_documents(read_documents(spark, data_dir))
+
+
 def export_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -94,6 +101,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def license_scan(spark: SparkSession, data_dir: str, table: str = "files") -> DataFrame:
+    """The own or inherited licences of files with a ``doc_id``, ``repo``, ``path`` and ``text``."""
+    return licenses.scan_licenses(spark.read.parquet(table_path(data_dir, table)))
+
+
 def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model, with a seventh held out."""
     docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)

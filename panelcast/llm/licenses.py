@@ -1,173 +1,317 @@
 """Licence scanning in Spark's own functions: TF-IDF cosine, then inheritance through directories.
 
-A notice is a run of sentences around legal words, anywhere in a text: a header, a footer, or the
-body of a licence file. A long licence falls into many runs, so a licence file is also taken as one
-notice, as are all runs of any other text together. A run may also take in unrelated text, so each
-sentence with a legal word is a notice of its own too.
-
-A notice is compared with every template that it shares a term with. The inverse frequencies come
-from the templates, so a file's verdict never depends on the rest of the corpus.
-
-The best cosine wins, but "All rights reserved" yields to any licence, since it opens many of them.
-Odd rows are treated as the package describes. Equal cosines go to the licence that sorts first.
+The *notices* of a text are each of its sentences, the text as a whole, and each run of sentences
+that are mostly worded in the templates' terms, such as a wrapped header. A statement of ownership
+is also tried without its years and names. Every notice is compared with every template. The only
+ones that are skipped are those whose cosine provably stays below the threshold, by two bounds that
+follow from the template vectors. A wording that many files share is scored once.
+
+The inverse frequencies come from the templates, so a file's verdict never depends on the rest of
+the corpus. A match needs ``min_cosine`` on three shared terms or more, and its root on only two.
+SPDX tags are read literally, part by part, and one that names no template is ``unknown``.
+
+Of a file's licences ``unknown`` comes first, since terms that could not be read may be the
+strictest. Then the best cosine wins, and of equal ones the name that sorts first. "All rights
+reserved" yields to any licence, since it opens many of them. Odd rows are treated as the package
+describes; a null or empty text has no notice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from math import ceil, e, log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import constant
+from panelcast.functions.literals import array_sql, constant, constant_sql, double_sql
 from panelcast.llm.corpus import texts_of
 from panelcast.llm.license_templates import RESERVED, TEMPLATES
 from panelcast.llm.shuffles import salted_lookup
 from panelcast.runtime.workspace import stage
 
+UNKNOWN = "unknown"
 MIN_COSINE = 0.5
 MAX_TEMPLATE_CHARACTERS = 8 << 20
-# A sentence with one of these is part of a notice, and so are up to NOTICE_GAP between two such.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "permi", "distribut", "warrant")
-NOTICE_GAP = 4
+# A sentence joins a run if the templates know this share of its terms. A run survives a gap of so
+# many other sentences.
+RUN_SHARE, RUN_GAP = 0.75, 4
+IDF_LEVELS = 4
+# The bounds aim this far below the threshold, which is more than rounding can move a cosine.
+SLACK = 1e-6
+
 SENTENCE_BREAK = r"\n\s*|(?<=[.!?])\s+"
-# A statement of ownership, whose years and names tell nothing about the licence.
-OWNERSHIP = r"^\W*copyright\W*(c\W+)?\d{4}(?:(?!licen|all rights).)*+"
-TERM = r"\p{L}+|\d++(?:\.\d++)*+"
+# A statement of ownership, up to the end of its first clause or up to the grant that follows it.
+OWNERSHIP = tuple(
+    rf"^\W*copyright\W*(c\W+)?\d{{4}}(?:(?!{end}).)*+"
+    for end in (r"(?<=\p{L})[,;]", r"licen|all rights|\bunder\b")
+)
+# What is left out so that all forms of "licence" are one term, and "v2.0" is "2".
+INFLECTION = r"(?=[cs.v])(?:(?<=\blicen)[cs]e[ds]?\b|(?<=\d)\.0\b|v(?=\d))"
+# The code of a Creative Commons licence, a word, or a version.
+TERM = r"by(?:-(?:nc|nd|sa)\b)++|\p{L}+|\d++(?:\.\d++)*+"
+TAG = r"spdx-license-identifier:([\w \t.+():-]*)"
+TAG_BREAK = r"[()]|(?<![\w-])(?:and|or)(?![\w-])"
+TAG_NAME = r"^\s*(\w[\w.:-]*?)(?:-only|-or-later|\+)?[.-]*(?:\s|$)"
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 
 Templates = Mapping[str, Sequence[str]]
 
 
-def _has_cue(text: Column) -> Column:
-    return F.exists(F.array(text), lambda whole: reduce(or_, map(whole.contains, CUES)))
+def _terms(text: str) -> str:
+    """SQL for the terms of a lower-cased text."""
+    return f"regexp_extract_all(regexp_replace({text}, r'{INFLECTION}', ''), r'{TERM}', 0)"
+
+
+def _is_among(terms: Iterable[str]) -> str:
+    """SQL for a hashed lookup of ``term``. Terms hold no quotes, and none is empty."""
+    return "term IN ('" + "', '".join(terms) + "')"
+
+
+def _term_frequencies(rows: DataFrame, terms: str, *key: str) -> DataFrame:
+    listed = rows.selectExpr(*key, f"explode({terms}) AS term")
+    return listed.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+
 
+@dataclass(frozen=True)
+class TemplateIndex:
+    """The unit vectors of the templates as ``postings`` by term, and what bounds a cosine to them.
 
-def _notices(texts: DataFrame) -> DataFrame:
-    """``doc_id``, ``notice`` (its number in the document) and its lower-cased ``wording``."""
-    sentences, cued = F.col("sentences"), F.col("cued")
+    Each template's commonest terms are set aside for as long as they make up less than
+    ``min_cosine`` of its length. The others are ``telling``: by Cauchy-Schwarz, a notice without
+    any of them cannot reach the threshold.
+    """
 
-    def apart_from(neighbour: int):
-        return lambda at, i: F.coalesce(
-            F.abs(at - F.get(cued, i + neighbour)) > NOTICE_GAP + 1, F.lit(True)
+    postings: DataFrame
+    idf: dict[str, float]
+    unseen_idf: float
+    telling: list[str]
+    names: list[str]
+    min_cosine: float
+
+    @classmethod
+    def of(cls, spark: SparkSession, templates: Templates, min_cosine: float) -> TemplateIndex:
+        listed = [{"license": name, "text": text} for name in templates for text in templates[name]]
+        if sum(len(template["text"]) for template in listed) > MAX_TEMPLATE_CHARACTERS:
+            raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
+        if not listed or not SLACK < min_cosine <= 1:
+            raise ValueError("there must be a template, and a threshold above 0 and at most 1")
+        numbered = F.posexplode(constant(listed, "array<struct<license:string,text:string>>"))
+        texts = spark.range(1).select(numbered.alias("template", "row")).select("template", "row.*")
+        own, weight = Window.partitionBy("template"), F.col("tf") * F.col("idf")
+        holders = F.count("*").over(Window.partitionBy("term"))
+        so_far = F.sqrt(F.sum(F.col("unit") ** 2).over(own.orderBy("idf", "term")))
+        index = (
+            _term_frequencies(texts.coalesce(1), _terms("lower(text)"), "template", "license")
+            .withColumn("idf", F.log((len(listed) + 1) / holders))
+            .withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(own)))
+            .withColumn("is_telling", so_far >= min_cosine - SLACK)
+            .groupBy("term", "idf")
+            .agg(
+                F.collect_list(F.struct("template", "license", "unit")).alias("postings"),
+                F.max("is_telling").alias("is_telling"),
+            )
+            .toArrow()
+        )
+        return cls(
+            F.broadcast(spark.createDataFrame(index).drop("is_telling")),
+            dict(zip(index["term"].to_pylist(), index["idf"].to_pylist())),
+            log(len(listed) + 1),
+            index["term"].filter(index["is_telling"]).to_pylist(),
+            list(templates),
+            min_cosine,
         )
 
-    def wording(first: Column, last: Column) -> Column:
-        run = F.slice(sentences, first + 1, last - first + 1)
-        return F.array_join(F.transform(run, lambda one: F.regexp_replace(one, OWNERSHIP, "")), " ")
-
-    def opens_a_grant(at: Column) -> Column:
-        """Whether rights are reserved only to go on to a licence, perhaps one in another file."""
-        sentence = F.get(sentences, at)
-        following = F.array_join(F.slice(sentences, at + 2, NOTICE_GAP + 1), " ")
-        only_reserves = sentence.contains("rights reserved") & ~sentence.contains("licen")
-        return only_reserves & following.contains("licen")
-
-    positions = F.transform(sentences, lambda sentence, at: F.when(_has_cue(sentence), at))
-    runs = F.zip_with(F.filter(cued, apart_from(-1)), F.filter(cued, apart_from(1)), wording)
-    whole = F.when(F.col("is_license_file"), wording(F.lit(0), F.size(sentences) - 1))
-    together = whole.otherwise(F.array_join("runs", " "))
-    alone = F.transform(F.filter(cued, lambda at: ~opens_a_grant(at)), lambda at: wording(at, at))
-    notices = F.array_distinct(F.concat(alone, "runs", F.array(together)))
-    return (
-        texts.where(_has_cue(F.lower("text")))
-        .withColumn("sentences", F.split(F.lower("text"), SENTENCE_BREAK))
-        .withColumn("cued", F.array_compact(positions))
-        .withColumn("runs", runs)
-        .select("doc_id", F.posexplode_outer(notices).alias("notice", "wording"))
-    )
+    def has_telling_term(self, known: str) -> str:
+        return f"exists({known}, term -> {_is_among(self.telling)})"
+
+    def may_match(self, terms: str, known: str) -> str:
+        """SQL for whether ``terms``, of which the templates have the ``known``, can match one.
+
+        No cosine exceeds the known terms' share of a notice's length. Their part of it is bounded
+        from above, since ``(1 + ln c)**2 <= 4 c / e``, and that of the others from below.
+        """
+        levels = {}
+        for term, idf in self.idf.items():
+            levels.setdefault(ceil(IDF_LEVELS * idf / self.unseen_idf), []).append(term)
+        cases = " ".join(
+            f"WHEN {_is_among(own)} THEN {double_sql(max(map(self.idf.get, own)) ** 2 * 4 / e)}"
+            for _, own in sorted(levels.items())
+        )
+        ceiling = f"CASE {cases} END" if levels else "0D"
+        inside = f"aggregate({known}, 0D, (total, term) -> total + {ceiling})"
+        outside = f"(size(array_distinct({terms})) - size(array_distinct({known})))"
+        share = (self.min_cosine - SLACK) ** 2
+        return (
+            f"{self.has_telling_term(known)} AND {inside} * {double_sql(1 - share)}"
+            f" >= {outside} * {double_sql(share * self.unseen_idf**2)}"
+        )
 
 
-def _term_frequencies(wordings: DataFrame, *key: str) -> DataFrame:
-    """Damped counts of each ``term``. Spellings of "licence" are one term, and "2.0" is "2"."""
-    plain = F.regexp_replace(F.lower("wording"), r"\blicen[cs]e[ds]?\b", "license")
-    plain = F.regexp_replace(plain, r"(?<=\d)\.0\b|\bspdx-|-identifier\b|v(?=\d)", "")
-    terms = wordings.withColumn("term", F.explode(F.regexp_extract_all(plain, F.lit(TERM), 0)))
-    return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
-
-
-def _template_index(spark: SparkSession, templates: Templates) -> tuple[DataFrame, Column]:
-    """Each term's ``idf`` and ``postings`` in unit template vectors, and an unseen term's idf."""
-    listed = [{"license": name, "wording": text} for name in templates for text in templates[name]]
-    if sum(len(template["wording"]) for template in listed) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
-
-    def idf(templates_with_term: Column) -> Column:
-        return F.log((len(listed) + 1) / templates_with_term)
-
-    numbered = F.posexplode(constant(listed, "array<struct<license:string,wording:string>>"))
-    wordings = spark.range(1).select(numbered.alias("template", "row")).select("template", "row.*")
-    weight = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    index = (
-        _term_frequencies(wordings.coalesce(1), "template", "license")
-        .withColumn("idf", idf(F.count("*").over(Window.partitionBy("term"))))
-        .withColumn("unit", weight / length)
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
+def _notices(texts: DataFrame, index: TemplateIndex) -> DataFrame:
+    """Each notice's ``doc_id``, ``first`` and ``last`` sentence, and its ``wording`` or ``tag``."""
+
+    def notice(first: str, last: str, terms: str, known: str) -> str:
+        return f"named_struct('first', {first}, 'last', {last}, 'terms', {terms}, 'known', {known})"
+
+    def reading(sentence: str, at: str) -> str:
+        known = f"filter(terms, term -> {_is_among(index.idf)})"
+        return f"transform(array({_terms(sentence)}), terms -> {notice(at, at, 'terms', known)})[0]"
+
+    def joined(parts: str) -> str:
+        ends = f"{parts}[0].first", f"element_at({parts}, -1).last"
+        return notice(*ends, f"flatten({parts}.terms)", f"flatten({parts}.known)")
+
+    def run_edges(step: int) -> str:
+        near = f"abs(worded[i].first - get(worded, i + {step}).first) <= {RUN_GAP + 1}"
+        return f"filter(transform(worded, (_, i) -> i), i -> ({near}) IS NOT TRUE)"
+
+    def from_sentences_with(text: str, items: str) -> str:
+        each = f"transform(sentences, (s, at) -> if(contains(s, '{text}'), {items}, NULL))"
+        return f"flatten(array_compact({each}))"
+
+    untagged = f"if(contains(s, 'spdx-'), regexp_replace(s, r'{TAG}', ''), s)"
+    is_worded = f"size(n.known) >= {RUN_SHARE}D * size(n.terms)"
+    # Rights that are reserved only to go on to a licence, perhaps one in another file.
+    opens_a_grant = f"""contains(sentences[at], 'rights reserved')
+        AND NOT contains(sentences[at], 'licen')
+        AND contains(array_join(slice(sentences, at + 2, {RUN_GAP + 1}), ' '), 'licen')"""
+    runs = f"zip_with({run_edges(-1)}, {run_edges(1)}, (a, b) -> slice(worded, a + 1, b - a + 1))"
+    unowned = (reading(f"regexp_replace(s, r'{owner}', '')", "at") for owner in OWNERSHIP)
+    notices = f"""concat(
+        filter(readings, (n, at) -> NOT ({opens_a_grant})),
+        {from_sentences_with("copyright", array_sql(unowned))},
+        transform(filter({runs}, run -> size(run) > 1), run -> {joined("run")}),
+        array({joined("readings")}))"""
+
+    def row(first: str, last: str, wording: str = "string(NULL)", tag: str = "string(NULL)") -> str:
+        return f"named_struct('first', {first}, 'last', {last}, 'wording', {wording}, 'tag', {tag})"
+
+    parts = f"split(array_join(regexp_extract_all(s, r'{TAG}'), ' and '), r'{TAG_BREAK}')"
+    tags = f"array_remove(transform({parts}, part -> regexp_extract(part, r'{TAG_NAME}')), '')"
+    rows = f"""concat(
+        transform(
+            filter({notices}, n -> {index.may_match("n.terms", "n.known")}),
+            n -> {row("n.first", "n.last", "array_join(n.terms, ' ')")}),
+        {from_sentences_with("spdx-", f"transform({tags}, t -> {row('at', 'at', tag='t')})")})"""
+    worded = f"filter(readings, n -> {is_worded} AND {index.has_telling_term('n.known')})"
+    return (
+        texts.select("doc_id", F.split(F.lower("text"), SENTENCE_BREAK).alias("sentences"))
+        .selectExpr("*", f"transform(sentences, (s, at) -> {reading(untagged, 'at')}) AS readings")
+        .selectExpr("*", f"{worded} AS worded")
+        .selectExpr("doc_id", f"inline({rows})")
     )
-    return F.broadcast(index), idf(F.lit(1))
 
 
 def _rank(match: Column) -> Column:
-    """Sorts the better of two matches first."""
-    return F.struct(match["license"] == RESERVED, -match["cosine"], match["license"])
-
-
-def _best_matches(texts: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
-    index, unseen_idf = _template_index(texts.sparkSession, templates)
-    notices = _notices(texts).repartition("doc_id")
-    weight = F.col("tf") * F.coalesce("idf", unseen_idf)
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("doc_id", "notice")))
-    cosines = (
-        _term_frequencies(notices, "doc_id", "notice")
-        .join(index, "term", "left")
+    """Sorts the match that counts for more first."""
+    name = match["license"]
+    return F.struct(name != UNKNOWN, name == RESERVED, -match["cosine"], name.alias("name"))
+
+
+def _best_templates(wordings: DataFrame, index: TemplateIndex) -> DataFrame:
+    """The ``license`` and ``cosine`` of each ``key`` whose distinct ``wording`` has a match."""
+    weight = F.col("tf") * F.coalesce("idf", F.lit(index.unseen_idf))
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("key")))
+    needed = F.pow(index.min_cosine, F.least(F.count("*") - 1, F.lit(2)) / 2)
+    cosine = F.round(F.sum(F.col("share") * F.col("unit")), 9)
+    match = F.struct("license", "cosine")
+    return (
+        _term_frequencies(wordings.repartition("key"), "split(wording, ' ')", "key")
+        .join(index.postings, "term", "left")
         .withColumn("share", weight / length)
-        .select("doc_id", "notice", "share", F.inline("postings"))
-        .groupBy("doc_id", "notice", "template", "license")
-        .agg(F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
+        .select("key", "share", F.inline("postings"))
+        .groupBy("key", "template", "license")
+        .agg(cosine.alias("cosine"), needed.alias("needed"))
+        .where("cosine >= needed")
+        .groupBy("key")
+        .agg(F.min_by(match, _rank(match)).alias("best"))
+        .select("key", "best.*")
+    )
+
+
+def _matches(texts: DataFrame, index: TemplateIndex) -> DataFrame:
+    notices = stage(_notices(texts, index), "notices").withColumn("key", F.unhex(F.md5("wording")))
+    scores = _best_templates(notices.select("key", "wording").distinct(), index)
+    names = constant_sql({name.lower(): name for name in index.names}, "map<string, string>")
+    named = F.expr(f"try_element_at({names}, tag)")
+    match = F.struct(
+        "first",
+        "last",
+        F.coalesce("license", named, F.lit(UNKNOWN)).alias("license"),
+        F.coalesce("cosine", named.isNotNull().cast("double")).alias("cosine"),
+    )
+
+    def stands(own: Column) -> Column:
+        """A match inside a better one is only a part of it, as when the GPL mentions the LGPL."""
+
+        def covers(other: Column) -> Column:
+            around = (other["first"] <= own["first"]) & (other["last"] >= own["last"])
+            return around & (_rank(other) < _rank(own))
+
+        return ~F.exists("passages", covers) & (own["license"] != RESERVED)
+
+    licenses = F.array_union(F.array("best.license"), F.filter("matches", stands)["license"])
+    return (
+        salted_lookup(notices.drop("wording"), scores, "key", "doc_id")
+        .where("license IS NOT NULL OR tag IS NOT NULL")
+        .select("doc_id", match.alias("match"))
+        .groupBy("doc_id")
+        .agg(
+            F.min_by("match", _rank(F.col("match"))).alias("best"),
+            F.collect_list("match").alias("matches"),
+            F.expr("collect_list(match) FILTER (WHERE match.last > match.first) AS passages"),
+        )
+        .select("doc_id", "best.license", "best.cosine", F.sort_array(licenses).alias("licenses"))
     )
-    match = F.struct("license", "cosine")
-    best = F.min_by(match, _rank(match))
-    return cosines.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
 
 
 def match_licenses(
     docs: DataFrame, templates: Templates = TEMPLATES, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
-    """``doc_id``, ``license`` and ``cosine`` of the best match of each text that has one."""
-    texts = texts_of(docs).withColumn("is_license_file", F.lit(False))
-    return _best_matches(texts, templates, min_cosine)
+    """For each text with a match: its first ``license``, that ``cosine``, and all ``licenses``."""
+    return _matches(texts_of(docs), TemplateIndex.of(docs.sparkSession, templates, min_cosine))
 
 
 def scan_licenses(
     files: DataFrame, templates: Templates = TEMPLATES, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
-    """The licence of every file, given its ``doc_id``, ``text``, ``repo`` and ``path``.
+    """The licences of every file, given its ``doc_id``, ``text``, ``repo`` and ``path``.
 
-    ``basis`` is "notice" if the file's own text matches. Otherwise it is "inherited" if a licence
-    file matches in its directory or one above, of which the nearest counts, and else "none".
-    ``license_doc_id`` is the file that matched, and ``cosine`` its similarity. A file without a
-    repository or a path neither inherits a licence nor passes one on.
+    ``basis`` is "notice" if the file's own text matches. A licence file that does not, even an
+    empty one, is a notice of ``unknown`` with cosine 0. Other files have "inherited" from the
+    licence files of the nearest directory that has any, or else "none". ``license_doc_id`` is the
+    file that gave ``license``. A file without a repository or a path neither inherits a licence
+    nor passes one on.
     """
     files = texts_of(files, "repo", "path")
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     folders = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     directory = F.when(F.col("repo").isNotNull(), F.array_prepend(folders, F.col("repo")))
-    finding = F.struct("license", "cosine", F.col("doc_id").alias("license_doc_id"))
     name = F.try_element_at(steps, F.lit(-1))
-    files = files.withColumns({"directory": directory, "is_license_file": name.rlike(LICENSE_FILE)})
-    own = _best_matches(files, templates, min_cosine).select("doc_id", finding.alias("own"))
-    located = stage(files.drop("text").join(own, "doc_id", "left"), "files")
+    finding = F.struct(
+        F.coalesce("license", F.lit(UNKNOWN)).alias("license"),
+        F.coalesce("cosine", F.lit(0.0)).alias("cosine"),
+        F.col("doc_id").alias("license_doc_id"),
+        F.coalesce("licenses", F.lit([UNKNOWN])).alias("licenses"),
+    )
+    matches = _matches(files, TemplateIndex.of(files.sparkSession, templates, min_cosine))
+    located = stage(
+        files.withColumns({"directory": directory, "is_license_file": name.rlike(LICENSE_FILE)})
+        .join(matches, "doc_id", "left")
+        .withColumn("own", F.when(F.expr("is_license_file OR license IS NOT NULL"), finding))
+        .drop("text", "license", "cosine", "licenses"),
+        "files",
+    )
 
     best = F.min_by("own", F.struct(_rank(F.col("own")), "doc_id"))
     declared = (
-        located.where("is_license_file AND own IS NOT NULL")
+        located.where("is_license_file")
+        .withColumn("each", F.explode("own.licenses"))
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(best.alias("declared"))
+        .agg(best.alias("best"), F.sort_array(F.collect_set("each")).alias("all"))
+        .select("ancestor", F.col("best").withField("licenses", F.col("all")).alias("declared"))
     )
     above = F.transform("directory", lambda _, depth: F.slice("directory", 1, depth + 1))
     ancestors = located.select("directory").distinct().withColumn("ancestor", F.explode(above))
