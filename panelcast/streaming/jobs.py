@@ -11,12 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.history import pack_event_counts
 from panelcast.plans.inputs import Inputs
+from panelcast.runtime.folders import Folder
 from panelcast.runtime.workspace import output_folder
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
-from panelcast.streaming import sinks
+from panelcast.streaming import views
+from panelcast.streaming.landing import SnapshotLanding
 from panelcast.streaming.source import DEFAULT_BATCHES, catch_up, table_stream
 
 
+def refresh(
+    view: views.View, data_dir: str, folder: Folder, spec: PanelSpec, batches: int
+) -> DataFrame:
+    """Bring a view up to date with all that has arrived, and return its result."""
+    stream = table_stream(data_dir, view.source, folder, spec, batches, view.columns)
+    catch_up(view.changes(stream), folder, view)
+    return view.read()
+
+
 def stream_snapshot_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -26,7 +37,7 @@ def stream_snapshot_ingest(
 ) -> DataFrame:
     """Land arriving snapshot rows in dated folders once, setting aside those without a key."""
     folder = output_folder(spark, output_dir, "stream_snapshot_ingest")
-    landing = sinks.SnapshotLanding(folder, spec)
+    landing = SnapshotLanding(folder, spec)
     catch_up(table_stream(data_dir, "snapshots", folder, spec, batches), folder, landing)
     return pack_event_counts(landing.read(), spec)
 
@@ -40,10 +51,7 @@ def stream_labels(
 ) -> DataFrame:
     """Keep every customer's labels up to date as outcomes, refunds and late bookings arrive."""
     folder = output_folder(spark, output_dir, "stream_labels")
-    ledger = sinks.LabelLedger(folder, spec)
-    stream = table_stream(data_dir, "outcomes", folder, spec, batches)
-    catch_up(stream, folder, ledger, ledger.tables)
-    return ledger.read()
+    return refresh(views.LabelLedger(folder, spec), data_dir, folder, spec, batches)
 
 
 def stream_latest_facts(
@@ -55,10 +63,7 @@ def stream_latest_facts(
 ) -> DataFrame:
     """Maintain each customer's current state, segments and value from the snapshot stream."""
     folder = output_folder(spark, output_dir, "stream_latest_facts")
-    facts = sinks.LatestFacts(folder, spec)
-    stream = table_stream(data_dir, "snapshots", folder, spec, batches, facts.columns)
-    catch_up(stream, folder, facts, facts.tables)
-    return facts.read()
+    return refresh(views.LatestFacts(folder, spec), data_dir, folder, spec, batches)
 
 
 def stream_transitions(
@@ -70,10 +75,8 @@ def stream_transitions(
 ) -> DataFrame:
     """Detect the rules' transitions, such as conversion and churn, as snapshots arrive."""
     folder = output_folder(spark, output_dir, "stream_transitions")
-    moves = sinks.TransitionLog(folder, Inputs(spark, data_dir, spec).transitions(), spec)
-    stream = table_stream(data_dir, "snapshots", folder, spec, batches, moves.columns)
-    catch_up(stream, folder, moves, moves.tables)
-    return moves.read()
+    moves = views.TransitionLog(folder, Inputs(spark, data_dir, spec).transitions(), spec)
+    return refresh(moves, data_dir, folder, spec, batches)
 
 
 def stream_scoring(
@@ -88,10 +91,8 @@ def stream_scoring(
     """Rescore customers as their snapshots arrive, with a stored model or one in ``model_dir``."""
     (forecaster,), fit = Inputs(spark, data_dir, spec, model_dir).stored_models([model])
     folder = output_folder(spark, output_dir, "stream_scoring")
-    forecasts = sinks.RollingForecasts(folder, forecaster, fit, spec)
-    stream = table_stream(data_dir, "snapshots", folder, spec, batches)
-    catch_up(stream, folder, forecasts, forecasts.tables)
-    return forecasts.read()
+    forecasts = views.RollingForecasts(folder, forecaster, fit, spec)
+    return refresh(forecasts, data_dir, folder, spec, batches)
 
 
 def stream_forecast_errors(
@@ -103,7 +104,5 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Monitor the errors of the current forecasts, per horizon, while their outcomes arrive."""
     folder = output_folder(spark, output_dir, "stream_forecast_errors")
-    monitor = sinks.ErrorMonitor(folder, Inputs(spark, data_dir, spec).forecasts, spec)
-    stream = table_stream(data_dir, "outcomes", folder, spec, batches)
-    catch_up(stream, folder, monitor, monitor.tables)
-    return monitor.read()
+    monitor = views.ErrorMonitor(folder, Inputs(spark, data_dir, spec).forecasts, spec)
+    return refresh(monitor, data_dir, folder, spec, batches)

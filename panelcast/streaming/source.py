@@ -10,7 +10,6 @@ from panelcast.functions.literals import quote
 from panelcast.runtime.folders import Folder
 from panelcast.sources.tables import read_table, table_path
 from panelcast.spec import PanelSpec
-from panelcast.streaming.change_log import ChangeLog
 
 DEFAULT_BATCHES = 3
 # The most that a failure can make a stream repeat, unless a single file is larger.
@@ -64,18 +63,11 @@ def _deliveries(table: DataFrame, file: Folder, folder: Folder, count: int) -> F
     return folder.child("deliveries")
 
 
-def catch_up(
-    stream: DataFrame,
-    folder: Folder,
-    handle: Callable[[DataFrame, int], None],
-    tables: Sequence[ChangeLog] = (),
-) -> None:
-    """Hand every batch that has arrived to ``handle``, then stop and vacuum its ``tables``.
+def catch_up(stream: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand the new and changed rows of every batch that has arrived to ``handle``, then stop.
 
-    Offsets are kept under ``folder``. After a failure Spark repeats the unfinished batch with the
-    same rows and id, so ``handle`` has to be idempotent for that id.
+    Offsets and state are kept under ``folder``. After a failure Spark repeats the unfinished batch
+    from the state before it, with the same id, so ``handle`` has to be idempotent for that id.
     """
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
     writer.option("checkpointLocation", folder / "offsets").start().awaitTermination()
-    for table in tables:
-        table.vacuum()

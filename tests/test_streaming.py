@@ -1,23 +1,29 @@
 """Streams: late and restated rows, files that land later, and batches that are repeated."""
 
+import math
+import random
 from datetime import timedelta
+from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
-from panelcast.plans.inputs import Inputs
-from panelcast.spec import ACTIVE, NEW, SUBSCRIBER, Transition
+from panelcast.plans import reports
+from panelcast.sources.tables import table_schemas
+from panelcast.spec import ACTIVE, NEW, SUBSCRIBER
 from panelcast.spec import DEFAULT_SPEC as SPEC
-from panelcast.streaming import jobs, sinks
+from panelcast.streaming import jobs
+from panelcast.streaming.days import DailyRows
+from panelcast.streaming.landing import SnapshotLanding
 from panelcast.streaming.source import catch_up, table_stream
+from panelcast.streaming.upserts import UpsertedTable
 from tests import tiny_panel
 from tests.brute_force import StoredModels, distinct_histories
-from tests.helpers import assert_same_rows, read_rows
+from tests.helpers import assert_same_rows, read_rows, run_sql
+from tests.test_jobs_match_sql import CASES
 from tests.tiny_panel import TINY
 
-CONVERSION = Transition("converts", (NEW,), (SUBSCRIBER,))
-
 
 def restated(row, state):
     return (*row[:-2], state, row[-1] + timedelta(days=40))
@@ -37,101 +43,109 @@ def test_stream_scoring_uses_the_latest_twelve_dates(spark, awkward_dir):
     assert_same_rows(rows, expected_forecasts(awkward_dir))
 
 
-def test_scoring_completes_a_batch_that_stopped_between_its_tables(
-    spark, small_dir, folder, monkeypatch
+@pytest.mark.parametrize(
+    ("job", "was_saved"),
+    [
+        (jobs.stream_labels, True),
+        (jobs.stream_latest_facts, False),
+        (jobs.stream_forecast_errors, True),
+        (jobs.stream_transitions, True),
+        (jobs.stream_scoring, False),
+    ],
+)
+def test_a_stop_in_the_second_batch_neither_loses_nor_doubles_it(
+    spark, small_dir, folder, monkeypatch, job, was_saved
 ):
-    inputs = Inputs(spark, small_dir, SPEC)
-    (model,), fit = inputs.stored_models(["cnn_12"])
-    stopping = sinks.RollingForecasts(folder, model, fit, SPEC)
-    monkeypatch.setattr(stopping.table, "upsert", None)
-    with pytest.raises(TypeError):
-        stopping(inputs.table("snapshots"), 0)
-    restarted = sinks.RollingForecasts(folder, model, fit, SPEC)
-    restarted(inputs.table("snapshots"), 0)
-    assert_same_rows(restarted.read().collect(), expected_forecasts(small_dir))
-
-
-def test_a_batch_that_was_saved_but_not_acknowledged_is_not_doubled(spark, folder, tmp_path):
-    for amount in (1, 10, 100):
-        rows = tiny_panel.outcomes("a", [amount])
-        data_dir = tiny_panel.write_tables(spark, tmp_path / "in", outcomes=rows)
-    ledger, seen = sinks.LabelLedger(folder, TINY), []
+    upsert, seen = UpsertedTable.upsert, []
 
-    def stop_after_saving_the_second(batch, batch_id):
-        ledger(batch, batch_id)
+    def stop_once(table, changes, batch_id):
         seen.append(batch_id)
-        assert batch_id != 1
+        if was_saved or seen != [0, 1]:
+            upsert(table, changes, batch_id)
+        else:
+            changes.count()
+        assert seen != [0, 1]
 
+    monkeypatch.setattr(UpsertedTable, "upsert", stop_once)
     with pytest.raises(StreamingQueryException):
-        stream = table_stream(data_dir, "outcomes", folder, TINY)
-        catch_up(stream, folder, stop_after_saving_the_second)
-    assert seen == [0, 1]
-    (row,) = jobs.stream_labels(spark, data_dir, folder.path, spec=TINY).collect()
-    assert (row.label, row.row_count) == (111, 3)
+        job(spark, small_dir, folder.path)
+    rows = job(spark, small_dir, folder.path).collect()
+    assert seen == [0, 1, 1, 2]
+    if job is jobs.stream_scoring:
+        assert_same_rows(rows, expected_forecasts(small_dir))
+    else:
+        assert_same_rows(rows, map(dict.values, run_sql(dict(CASES)[job], small_dir).to_pylist()))
+
+
+@pytest.fixture
+def deliver(spark, folder):
+    """Adds rows to the input tables, and runs a job on from where it last stopped."""
+
+    def run(job, **tables):
+        data_dir = folder / "in"
+        for name, rows in tables.items():
+            delivery = tiny_panel.frame(spark, name, rows).coalesce(1)
+            delivery.write.parquet(f"{data_dir}/{name}.parquet", mode="append")
+        return job(spark, data_dir, folder / "out", batches=1, spec=TINY)
 
-    tiny_panel.write_tables(spark, data_dir, outcomes=tiny_panel.outcomes("a", [-11]))
-    (row,) = jobs.stream_labels(spark, data_dir, folder.path, spec=TINY).collect()
-    assert (row.label, row.row_count) == (100, 4)
+    return run
 
 
-def test_a_later_amount_does_not_revive_a_spoilt_label(spark, folder):
-    ledger = sinks.LabelLedger(folder, TINY)
-    for batch_id, amount in enumerate(["nan", 5]):
-        ledger(tiny_panel.frame(spark, "outcomes", tiny_panel.outcomes("a", [amount])), batch_id)
-    assert [row.label for row in ledger.read().collect()] == [0]
+def test_later_amounts_add_up_but_do_not_revive_a_spoilt_label(deliver):
+    for a, b in ((111, "nan"), (-11, 5)):
+        rows = tiny_panel.outcomes("a", [a]) + tiny_panel.outcomes("b", [b])
+        labels = deliver(jobs.stream_labels, outcomes=rows)
+    assert sorted(row[:4] for row in labels.collect()) == [("a", 1, 100, 2), ("b", 1, 0, 2)]
+
+
+def test_a_batch_reads_no_saved_row_and_writes_only_its_own(spark, folder, deliver):
+    def booked(count):
+        return [row for n in range(count) for row in tiny_panel.outcomes(f"c{n}", [n])]
+
+    deliver(jobs.stream_labels, outcomes=booked(5_000))
+    for file in Path(folder / "out/labels").glob("*/*.parquet"):
+        # Made unreadable for the test.
+        file.write_bytes(b"PAR1 spoilt")
+    deliver(jobs.stream_labels, outcomes=booked(1_000))
+    saved = spark.read.parquet(folder / "out/labels/batch_id=1").select("entity_id", "label")
+    assert dict(saved.collect()) == {f"c{n}": 2 * n for n in range(1_000)}
 
 
 def test_landing_is_idempotent_and_sets_keyless_rows_aside(spark, folder):
     first, second = tiny_panel.history("a", [NEW, ACTIVE])
     keyless = [(None, *first[1:]), (first[0], None, *first[2:])]
     batches = [[first, first, keyless[0]], [first, restated(first, ACTIVE), second, keyless[1]]]
-    landing = sinks.SnapshotLanding(folder, TINY)
+    landing = SnapshotLanding(folder, TINY)
     for batch_id in (0, 0, 1, 1):
         landing(tiny_panel.frame(spark, "snapshots", batches[batch_id]), batch_id)
     assert_same_rows(landing.read().drop("snapshot_date").collect(), batches[1][:3])
     assert_same_rows(landing.set_aside().drop("batch_id").collect(), keyless)
 
 
-def test_restatements_withdraw_and_add_transitions(spark, folder):
+def test_restatements_withdraw_and_add_transitions(deliver):
     new, subscribed = tiny_panel.history("a", [NEW, SUBSCRIBER])
     withdrawn = restated(subscribed, ACTIVE)
-    arrivals = [subscribed, new, withdrawn, subscribed, restated(withdrawn, SUBSCRIBER)]
-    counts = []
-    for batch_id, row in enumerate(arrivals):
-        log = sinks.TransitionLog(folder, [CONVERSION], TINY)
-        log(tiny_panel.frame(spark, "snapshots", [row]), batch_id)
-        counts.append(log.read().count())
-    assert counts == [0, 1, 0, 0, 1]
-
-
-def test_a_batch_of_one_customer_reads_writes_and_compacts_one_bucket(spark, folder):
-    rows = [tiny_panel.history(f"c{n}", [NEW, ACTIVE])[1] for n in range(40)]
-    late = restated(tiny_panel.history("c0", [NEW])[0], NEW)
-    for batch_id, batch in enumerate([rows, [restated(rows[0], None)], [late], [late]]):
-        facts = sinks.LatestFacts(folder, TINY)
-        facts.table.max_folders = 2
-        facts(tiny_panel.frame(spark, "snapshots", batch), batch_id)
-    first, *later = (folder.names(f"facts/{name}") for name in folder.names("facts"))
-    [own] = later[0]
-    assert len(first) == 8 and later == [[own]] * 4
-    touched = [*facts.table.rows_of_changed_entities().inputFiles(), *facts.table.superseded()]
-    assert len(touched) == 2 + 3 and all(own in path for path in touched)
-    assert sorted(row[TINY.state] for row in facts.read().collect()) == [ACTIVE] * 39 + ["UNKNOWN"]
-
-
-def test_each_batch_saves_whole_labels_and_a_run_vacuums_only_its_own_folders(spark, folder):
-    def book(ledger, batch_id, amounts):
-        ledger(tiny_panel.frame(spark, "outcomes", tiny_panel.outcomes("a", amounts)), batch_id)
-
-    book(sinks.LabelLedger(folder, TINY), 0, [1, 2])
-    ledger = sinks.LabelLedger(folder, TINY)
-    ledger.table.max_folders = 1
-    book(ledger, 1, [10])
-    earlier, own = ledger.table.superseded()
-    assert spark.read.parquet(own).select("horizon", "label", "row_count").collect() == [(1, 11, 2)]
-    ledger.table.vacuum()
-    assert ledger.table.superseded() == [earlier]
-    assert sorted(row.label for row in ledger.read().collect()) == [2, 11]
+    rules = [("converts", [NEW], [SUBSCRIBER])]
+    assert deliver(jobs.stream_transitions, snapshots=[subscribed], cohort_rules=rules).count() == 0
+    arrivals = [new, withdrawn, subscribed, restated(withdrawn, SUBSCRIBER)]
+    counts = [deliver(jobs.stream_transitions, snapshots=[row]).count() for row in arrivals]
+    assert counts == [1, 0, 0, 1]
+
+
+def test_a_crowded_id_is_thinned_first_and_the_state_keeps_only_the_latest_dates(spark, folder):
+    values = [1, math.nan, -math.inf, 0.1 + 0.2]
+    final = tiny_panel.history("crowd", [NEW, None, ACTIVE, 'a "b"\n'], values, clicks=None)
+    loads = [timedelta(microseconds=n) for n in range(5_000)]
+    rows = [(*row[:-1], row[-1] - earlier) for row in final for earlier in loads]
+    data_dir = tiny_panel.write_tables(spark, folder / "in", snapshots=rows)
+    days, found = DailyRows(StructType.fromDDL(table_schemas(TINY)["snapshots"]), max_dates=3), []
+
+    changes = days.changes(table_stream(data_dir, "snapshots", folder, TINY, batches=1))
+    catch_up(changes, folder, lambda batch, _: found.extend(days.unpacked(batch).collect()))
+    names = tiny_panel.frame(spark, "snapshots", []).columns
+    assert_same_rows([[row[name] for name in names] for row in found], final[1:])
+    plan = changes._jdf.queryExecution().analyzed().toString()
+    assert plan.index("FlatMapGroupsInPandasWithState") < plan.index("MapInArrow")
 
 
 def test_batches_keep_within_their_bytes(spark, folder, tmp_path):
@@ -152,23 +166,19 @@ def test_a_changed_source_file_is_refused(spark, small_dir, medium_dir, folder):
         jobs.stream_labels(spark, medium_dir, folder.path)
 
 
-def test_pruning_old_dates_changes_no_forecast(spark, awkward_dir, folder):
-    (model,), fit = Inputs(spark, awkward_dir, SPEC).stored_models(["cnn_12"])
-    forecasts = sinks.RollingForecasts(folder, model, fit, SPEC)
-    forecasts.steps.max_folders = forecasts.table.max_folders = 1
-    catch_up(table_stream(awkward_dir, "snapshots", folder, SPEC, 2), folder, forecasts)
-    assert_same_rows(forecasts.read().collect(), expected_forecasts(awkward_dir))
-    assert max(n for _, n in forecasts.steps.rows().groupBy("entity_id").count().collect()) == 12
-
-
-def test_the_error_report_is_current_after_every_batch(spark, folder):
-    forecasts = spark.createDataFrame(
-        pa.table({"model_name": ["m", "m"], "entity_id": ["a", "b"], "predictions": [[4.0], [6.0]]})
-    )
-    monitor = sinks.ErrorMonitor(folder, forecasts, TINY)
-    reports = []
-    for batch_id, (entity, amount) in enumerate([("a", 1), ("b", 8), ("a", 2)]):
-        rows = tiny_panel.outcomes(entity, [amount])
-        monitor(tiny_panel.frame(spark, "outcomes", rows), batch_id)
-        reports += monitor.read().select("entity_count", "total_abs_error").collect()
-    assert reports == [(1, 3), (2, 5), (2, 3)]
+def test_the_error_report_is_current_after_every_batch(spark, folder, deliver):
+    rng, day = random.Random(3), tiny_panel.outcomes("", [0])[0][1]
+    forecasts = [(name, "m", day, [rng.random(), rng.random()]) for name in "abcd"]
+    forecasts += [("a", "partial", day, [math.nan, 2.0]), ("b", "endless", day, [math.inf])]
+    tiny_panel.write_tables(spark, folder / "in", forecasts=forecasts)
+    # A huge amount is refunded, and an infinite one is spoilt; then all first labels are zero.
+    batches = [
+        {"a": [0.25], "b": [2.0**50, 3], "unscored": [9]},
+        {"b": [-(2.0**50)], "c": [0.3, math.inf]},
+        {"a": [-0.25, 4], "c": ["nan", -math.inf]},
+    ]
+    for amounts in batches:
+        rows = [row for customer in amounts.items() for row in tiny_panel.outcomes(*customer)]
+        report = deliver(jobs.stream_forecast_errors, outcomes=rows)
+        whole = reports.horizon_totals(spark, folder / "in", spec=TINY)
+        assert_same_rows(report.collect(), whole.collect())
