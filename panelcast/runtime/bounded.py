@@ -18,12 +18,16 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def local_if_small(frame: DataFrame, max_rows: int) -> DataFrame | None:
+    """A computed copy of a table that has at most ``max_rows``, or else None."""
+    head = frame.limit(max_rows + 1).toArrow()
+    return frame.sparkSession.createDataFrame(head, frame.schema) if len(head) <= max_rows else None
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     """A join side that is broadcast if it has at most ``max_rows``, and else left to a shuffle."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if len(head) > max_rows:
-        return frame
-    return frame.sparkSession.createDataFrame(head, frame.schema).hint("broadcast")
+    small = local_if_small(frame, max_rows)
+    return frame if small is None else small.hint("broadcast")
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
