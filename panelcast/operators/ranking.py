@@ -13,14 +13,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.draws import key_bucket
+from panelcast.functions.draws import uniform
 from panelcast.functions.literals import constant
 from panelcast.runtime.session import shuffle_partitions
-from panelcast.runtime.workspace import stage
+from panelcast.runtime.workspace import cached, stage
 from panelcast.spec import ENTITY
 
 BUCKETS_PER_PARTITION = 16
 SINGLE_WINDOW_ROWS = 500_000
+# A sample's threshold is one of this many in each halving of the keys, so about 2% of it is spare.
+THRESHOLDS_PER_HALVING = 32
 
 
 class Ranked(NamedTuple):
@@ -36,19 +38,25 @@ def buckets_per_group(frame: DataFrame, groups: int) -> int:
 
 
 def rank_by_draw(
-    entities: DataFrame, key: Column, group_no: Column | None = None, groups: int = 1
+    entities: DataFrame,
+    key: Column,
+    group_no: Column | None = None,
+    groups: int = 1,
+    reach: Column | float = 1.0,
 ) -> Ranked:
     """Add ``draw_rank``: the position from 1 by a draw key, ties by id, within each group.
 
-    ``group_no`` counts from 0 to ``groups - 1``. Keys are uniform, so their leading digits make
-    even buckets without sampling. Only the buckets' sizes are collected.
+    ``group_no`` counts from 0 to ``groups - 1``. Keys are uniform up to the share ``reach`` of
+    their range, so their leading digits make even buckets without sampling. Only the buckets' sizes
+    are collected.
     """
     group_no = F.lit(0) if group_no is None else group_no
     width = buckets_per_group(entities, groups)
+    bucket = F.least((uniform(F.col("_key")) / reach * width).cast("int"), F.lit(width - 1))
     in_bucket = Window.partitionBy("_bucket").orderBy("_key", ENTITY)
     numbered = stage(
         entities.withColumn("_key", key)
-        .withColumn("_bucket", group_no * width + key_bucket(F.col("_key"), width))
+        .withColumn("_bucket", group_no * width + bucket)
         .withColumn("_local", F.row_number().over(in_bucket))
         .drop("_key"),
         "ranks",
@@ -64,6 +72,30 @@ def rank_by_draw(
     return Ranked(numbered.withColumn("draw_rank", rank).drop("_bucket", "_local"), sizes)
 
 
+def first_by_draw(
+    entities: DataFrame, key: Column, quotas: Sequence[int], group_no: Column | None = None
+) -> Ranked:
+    """The rows that ``rank_by_draw`` puts within each group's quota, and the groups' whole sizes.
+
+    One pass counts the keys on a logarithmic scale, which takes a bounded number of rows per group.
+    That gives a threshold below which a group has just enough, and only those rows are ranked.
+    """
+    group_no = F.lit(0) if group_no is None else group_no
+    level = F.ceil(F.log2(uniform(key)) * THRESHOLDS_PER_HALVING)
+    sizes, thresholds = [0] * len(quotas), [None] * len(quotas)
+    with cached(entities.withColumns({"_group": group_no, "_level": level})) as levelled:
+        for group, at, count in sorted(levelled.groupBy("_group", "_level").count().collect()):
+            if sizes[group] < quotas[group]:
+                thresholds[group] = at
+            sizes[group] += count
+        threshold = F.get(constant(thresholds, "array<bigint>"), group_no)
+        enough = levelled.where(F.col("_level") <= threshold).drop("_group", "_level")
+        reach = F.pow(2.0, threshold / THRESHOLDS_PER_HALVING)
+        ranked, _ = rank_by_draw(enough, key, group_no, len(quotas), reach)
+    quota = F.get(constant(list(quotas), "array<bigint>"), group_no)
+    return Ranked(ranked.where(F.col("draw_rank") <= quota), sizes)
+
+
 def running_totals(
     frame: DataFrame,
     by: Sequence[str],

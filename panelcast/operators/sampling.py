@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.draws import draw_key
 from panelcast.functions.literals import constant, position_in
-from panelcast.operators.ranking import rank_by_draw
+from panelcast.operators.ranking import first_by_draw, rank_by_draw
 from panelcast.runtime.session import shuffle_partitions
 from panelcast.spec import COHORT, ENTITY, EVERYONE, SPLIT, SUBSCRIBER, TEST, TRAIN, VAL
 
@@ -55,11 +55,12 @@ def assign_splits(
         raise ValueError("a cap on the customers must be positive")
     if cohorts is None:
         entities, cohorts = entities.withColumn(COHORT, F.lit(EVERYONE)), [EVERYONE]
-    cohort_no = position_in(cohorts, COHORT)
-    ranked, totals = rank_by_draw(entities, draw_key(seed, ENTITY), cohort_no, len(cohorts))
-    if cap is not None:
-        ranked, totals = ranked.where(f"draw_rank <= {cap}"), [min(n, cap) for n in totals]
-    sizes = [split_sizes(total) for total in totals]
+    key, cohort_no = draw_key(seed, ENTITY), position_in(cohorts, COHORT)
+    if cap is None:
+        ranked, totals = rank_by_draw(entities, key, cohort_no, len(cohorts))
+    else:
+        ranked, totals = first_by_draw(entities, key, [cap] * len(cohorts), cohort_no)
+    sizes = [split_sizes(min(total, cap or total)) for total in totals]
 
     def within(*splits):
         ends = [sum(size[split] for split in splits) for size in sizes]
@@ -71,7 +72,7 @@ def assign_splits(
 
 def draw_sample(entities: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` customers, or all if there are fewer, with their ``draw_rank``."""
-    return rank_by_draw(entities, draw_key(seed, ENTITY)).frame.where(f"draw_rank <= {size}")
+    return first_by_draw(entities, draw_key(seed, ENTITY), [size]).frame
 
 
 def segment_of(state: Column) -> Column:
@@ -87,10 +88,8 @@ def draw_segment_samples(entities: DataFrame, quotas: Mapping[str, int], seed: i
     """A sample from each ``segment``, with ``draw_rank`` and the whole ``segment_size``."""
     segment_no = position_in(list(quotas), "segment")
     wanted = entities.where(segment_no >= 0)
-    ranked, sizes = rank_by_draw(wanted, draw_key(seed, ENTITY), segment_no, len(quotas))
-    quota = F.get(constant(list(quotas.values()), "array<bigint>"), segment_no)
-    size = F.get(constant(sizes, "array<bigint>"), segment_no)
-    return ranked.where(F.col("draw_rank") <= quota).withColumn("segment_size", size)
+    sample, sizes = first_by_draw(wanted, draw_key(seed, ENTITY), list(quotas.values()), segment_no)
+    return sample.withColumn("segment_size", F.get(constant(sizes, "array<bigint>"), segment_no))
 
 
 def permute(rows: DataFrame, position: str, size: str, key: str) -> DataFrame:
@@ -107,6 +106,16 @@ def permute(rows: DataFrame, position: str, size: str, key: str) -> DataFrame:
     return rows.withColumn(position, F.expr(moved))
 
 
+def deal_batches(rows: DataFrame, batch_size: int, seed: int) -> DataFrame:
+    """Shuffle each ``split`` as its ``epoch_no`` decides, and add ``batch_no``, from 1.
+
+    Rows have a ``place``, from 0, among the ``total`` of their split, and are given their new one.
+    """
+    keyed = rows.selectExpr("*", f"xxhash64({seed}, {SPLIT}, epoch_no) AS _key")
+    moved = permute(keyed, "place", "total", "_key")
+    return moved.selectExpr("* EXCEPT (_key)", f"place DIV {batch_size} + 1 AS batch_no")
+
+
 def minibatches(splits: Splits, batch_size: int, epochs: int, seed: int) -> DataFrame:
     """A fresh shuffle of one cohort's train and validation customers into batches per epoch.
 
@@ -126,12 +135,11 @@ def minibatches(splits: Splits, batch_size: int, epochs: int, seed: int) -> Data
             f"if({is_train}, {sizes[TRAIN]}L, {sizes[VAL]}L) AS total",
             f"explode(sequence(1, {epochs})) AS epoch_no",
         )
-        .withColumn("key", F.expr(f"xxhash64({seed}, {SPLIT}, epoch_no)"))
     )
-    return permute(visits, "place", "total", "key").selectExpr(
+    return deal_batches(visits, batch_size, seed).selectExpr(
         ENTITY,
         SPLIT,
         "epoch_no",
-        f"place DIV {batch_size} + 1 AS batch_no",
+        "batch_no",
         f"int(least({batch_size}, total - (place - place % {batch_size}))) AS batch_size",
     )
