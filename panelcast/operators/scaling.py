@@ -132,10 +132,11 @@ class Ranges:
         features: Sequence[str],
         fill: bool = False,
         target: tuple[float, float] = UNIT_INTERVAL,
+        outputs: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Scale ``features`` in place, so that their fitted range maps to ``target``."""
-        scaled = {name: self._scaled(name, quote(name), fill, target) for name in features}
-        return self._with_columns(rows, scaled)
+        """Map the fitted range of ``features`` to ``target``, in place or into ``outputs``."""
+        scaled = (self._scaled(name, quote(name), fill, target) for name in features)
+        return self._with_columns(rows, dict(zip(outputs or features, scaled, strict=True)))
 
     def scale_labels(self, rows: DataFrame, spec: PanelSpec) -> DataFrame:
         """Add ``scaled_labels``: each element of ``labels`` by its own horizon's range."""

@@ -115,14 +115,16 @@ class Vocabulary:
         ]
         return F.get(constant(codes, "array<int>"), self._cohort_no())
 
-    def encode(self, rows: DataFrame, by_entity: bool = False) -> DataFrame:
-        """Add a ``cat_<category>`` column for every category, matching its text exactly.
+    def encode(
+        self, rows: DataFrame, by_entity: bool = False, outputs: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Add every category's code by its exact text, as ``cat_<category>`` or in ``outputs``.
 
         Values that are not inline take one join for all categories. ``by_entity`` partitions the
         result by customer, none of whom may have very many rows, and that join shares the shuffle.
         """
         rows = rows.withColumn("_cohort_no", self._cohort_no())
-        codes, rare = {}, []
+        outputs, codes, rare = outputs or list(map(code_column, self.categories)), {}, []
         for at, name in enumerate(self.categories):
             maps = [self._inline(name, cohort) for cohort in self.cohorts]
             sizes = [self.null_code(name, cohort) for cohort in self.cohorts]
@@ -133,7 +135,7 @@ class Vocabulary:
                 rare.append(f"if({choices[0]} IS NULL, {entry}, NULL)")
                 choices.append(f"try_element_at(_rare_codes, {entry})")
             choices.append(f"get({constant_sql(sizes, 'array<int>')}, _cohort_no)")
-            codes[code_column(name)] = F.expr(f"coalesce({', '.join(choices)})")
+            codes[outputs[at]] = F.expr(f"coalesce({', '.join(choices)})")
         if rare:
             rows = self._with_rare_codes(rows, rare, by_entity)
         elif by_entity:
