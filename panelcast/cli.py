@@ -94,6 +94,7 @@ def bag(text: str) -> Bag:
 OPTION_KINDS = {
     "str": {},
     "int": {"type": int},
+    "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},

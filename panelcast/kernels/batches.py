@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from panelcast.kernels.network import TableRows
 
 SATURATING = 1e15
+STATE_ROW = pa.struct(
+    {"param_name": pa.string(), "code": pa.int32(), "vector": pa.list_(pa.float32())}
+)
 
 
 def in_slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
@@ -39,3 +45,22 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """One array per row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def to_table_rows(rows: pa.Table) -> dict[str, TableRows]:
+    """Rows of ``param_name``, ``code`` and ``vector``, by the table that they belong to."""
+    tables = {}
+    for name in rows["param_name"].unique():
+        own = rows.filter(pc.equal(rows["param_name"], name))
+        vectors = to_tensor(own["vector"].combine_chunks())
+        tables[name.as_py()] = TableRows(own["code"].to_numpy(), vectors)
+    return tables
+
+
+def from_table_rows(tables: Mapping[str, TableRows]) -> pa.StructArray:
+    """The reverse of ``to_table_rows``, for rows of floats."""
+    parts = [pa.array([], STATE_ROW)]
+    for name, (codes, rows) in tables.items():
+        columns = [pa.repeat(name, len(codes)), codes.astype(np.int32), to_lists(rows)]
+        parts.append(pa.StructArray.from_arrays(columns, fields=STATE_ROW))
+    return pa.concat_arrays(parts)

@@ -1,23 +1,22 @@
-"""What one task does with its shard in one epoch: minibatch AdamW, and validation."""
+"""What one task does with its shard in one round: minibatch AdamW, and validation."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from math import prod
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 
-from panelcast.kernels.network import Architecture, Network
+from panelcast.kernels.layers import places_among
+from panelcast.kernels.network import Architecture, Network, TableRows
 
 # AdamW's decay rates for its two moments.
 BETA_1, BETA_2 = 0.9, 0.999
 
-VALIDATION_ROWS = 512
-
-COUNTERS = ("rows", "updates", "batches", "loss")
-COUNTERS += ("val_rows", "val_error", "val_batches", "val_loss")
+COUNTERS = ("batches", "loss", "val_rows", "val_error", "val_batches", "val_loss")
 
 
 class Outcome(NamedTuple):
@@ -47,9 +46,23 @@ class Outcome(NamedTuple):
         return cls(counters, rows[0].astype(np.int64), rows[1:])
 
 
+class Visit(NamedTuple):
+    """A shard's ``outcome``, the fetched rows that it ``changed``, and the loss of each batch."""
+
+    outcome: Outcome
+    changed: dict[str, TableRows]
+    train_losses: list[float]
+    val_losses: list[float]
+
+
 @dataclass(frozen=True)
 class Descent:
-    """How one model is trained. Its *state* stacks its flat weights and AdamW's two moments."""
+    """How one model is trained. Its *state* stacks its flat weights and AdamW's two moments.
+
+    Of a table in ``held``, the state and ``shapes`` have only the rows of those codes. Any other
+    row is fetched with its own state: its weights and then each moment, end to end. In the tables
+    that are ``zeroed``, code 0 keeps the zero vector.
+    """
 
     cohort: str
     architecture: Architecture
@@ -61,92 +74,130 @@ class Descent:
     rate_decay: float
     weight_decay: float
     epsilon: float
+    held: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
+    zeroed: tuple[str, ...] = ()
+
+    def initial_rows(self, table: str, codes: np.ndarray) -> np.ndarray:
+        """Small random vectors. They are hashed from their codes, so any task can make any."""
+        width = self.shapes[table][1]
+        bits = np.add.outer(codes.astype(np.int64) * width, np.arange(width)).view(np.uint64)
+        bits += np.uint64(crc32(f"{self.seed} {table}".encode()) << 32)
+        # The finaliser of SplitMix64.
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            bits = (bits ^ bits >> shift) * np.uint64(factor)
+        rows = (bits.view(np.int64) / 2.0**63 * width**-0.5).astype(np.float32)
+        rows[(codes == 0) & (table in self.zeroed)] = 0
+        return rows
+
+    def initial_state(self, mean_labels: Sequence[float]) -> np.ndarray:
+        """Small random weights with a head that starts near the mean label, and zero moments."""
+        state = np.zeros((3, sum(map(prod, self.shapes.values()))), np.float32)
+        params, noise = unflatten(state[0], self.shapes), np.random.default_rng(self.seed)
+        for name, values in params.items():
+            if name in self.readers:
+                values[:] = self.initial_rows(name, self.held.get(name, np.arange(len(values))))
+            elif values.ndim > 1:
+                values[:] = noise.uniform(-1, 1, values.shape) * prod(values.shape[1:]) ** -0.5
+        for name in params.keys() & {"head_w", "highway_w"}:
+            params[name] *= 0.1
+        params["head_b"][:] = mean_labels
+        return state
 
     def visit(
         self,
         shard: int,
-        train: np.ndarray,
-        val: np.ndarray,
+        train: Sequence[np.ndarray],
+        val: Sequence[np.ndarray],
         state: np.ndarray,
-        updates: float,
-        validate: bool,
-        epoch_no: int | None,
-    ) -> Outcome:
-        """Validate ``state`` if asked to, then train epoch ``epoch_no`` from it if there is one.
+        fetched: Mapping[str, TableRows],
+        updates: int,
+        epoch_no: int,
+    ) -> Visit:
+        """Validate a state that has had so many ``updates``, then take a step per train batch.
 
-        Of the embedding tables, only the rows of the shard's own codes are updated and returned.
+        Of the embedding tables, a step reads and changes only the rows of its own batch's codes.
         """
-        counters = dict.fromkeys(COUNTERS, 0.0)
-        positions, own = np.empty(0, np.int64), state[:, :0]
-        if validate and len(val):
-            _, _, network, codes = self._narrow(state, val["codes"])
-            counters |= self._validate(network, codes, val)
-        if epoch_no and len(train):
-            positions, own, network, codes = self._narrow(state, train["codes"])
-            network.noise = np.random.default_rng([self.seed, epoch_no, shard])
-            rate = self.learning_rate * self.rate_decay ** (epoch_no - 1)
-            counters |= self._descend(network, own, updates, rate, codes, train)
-        sums = np.vstack([own, np.ones(len(positions))]) * counters["rows"]
-        return Outcome(np.array(list(counters.values())), positions, sums)
-
-    def _narrow(self, state, codes):
-        """The state's positions that codes need, a copy of them, its network and its codes."""
-        shapes, positions, start = dict(self.shapes), [], 0
-        renumbered = np.empty_like(codes)
-        for name, shape in self.shapes.items():
-            rows, width = np.arange(1), prod(shape)
-            if name in self.readers:
-                columns, width = list(self.readers[name]), shape[1]
-                rows, renumbered[..., columns] = np.unique(codes[..., columns], return_inverse=True)
-                if rows[0] < 0 or rows[-1] >= shape[0]:
-                    raise ValueError(f"a category code lies outside the table {name}")
-                shapes[name] = len(rows), width
-            positions.append(start + np.add.outer(rows * np.int64(width), np.arange(width)).ravel())
-            start += prod(shape)
-        positions = np.concatenate(positions)
-        own = state.take(positions, axis=1).astype(np.float32)
-        network = Network(self.architecture, unflatten(own[0], shapes), readers=self.readers)
+        shelf = _Shelf(self, state, fetched)
+        val_losses = []
+        for batch in val:
+            _, _, network, codes = shelf.narrowed(batch["codes"])
+            val_losses.append(_loss(network.run(codes, batch["numerics"])[0] - batch["labels"]))
+        noise = np.random.default_rng([self.seed, updates, shard])
+        rate = self.learning_rate * self.rate_decay ** (epoch_no - 1)
+        steps = enumerate(train, updates + 1)
+        losses = [self._step(shelf, batch, update, rate, noise) for update, batch in steps]
+
+        sizes = [len(batch) for batch in val]
+        validation = sum(sizes), np.dot(sizes, val_losses), len(val), sum(val_losses)
+        positions = np.flatnonzero(shelf.touched[: state.shape[1]])
+        sums = np.vstack([shelf.state[:, positions], np.ones(len(positions))]) * sum(map(len, train))
+        outcome = Outcome(np.array([len(train), sum(losses), *validation]), positions, sums)
+        return Visit(outcome, shelf.changed_rows(), losses, val_losses)
+
+    def _step(self, shelf, batch, update, rate, noise):
+        positions, own, network, codes = shelf.narrowed(batch["codes"], noise)
+        outputs, back = network.run(codes, batch["numerics"])
+        error = outputs - batch["labels"]
+        # Every customer weighs the same, so an epoch's short last batch pulls less.
+        back(error * (2 / (self.batch_size * error.shape[1])))
+        for table in self.zeroed:
+            network.gradients[table][0] *= batch["codes"][..., self.readers[table]].min() > 0
+        parts = [network.gradients[name].ravel() for name in self.shapes]
+        gradient, (weights, mean, variance) = np.concatenate(parts, dtype=np.float32), own
+        mean += (1 - BETA_1) * (gradient - mean)
+        variance += (1 - BETA_2) * (gradient * gradient - variance)
+        spread = np.sqrt(variance / (1 - BETA_2**update)) + self.epsilon
+        weights *= 1 - rate * self.weight_decay
+        weights -= rate / (1 - BETA_1**update) * mean / spread
+        shelf.state[:, positions], shelf.touched[positions] = own, True
+        return _loss(error)
+
+
+class _Shelf:
+    """A task's own copy of the state, with the fetched rows behind it."""
+
+    def __init__(self, descent: Descent, state: np.ndarray, fetched: Mapping[str, TableRows]):
+        self.descent, parts, end = descent, [state], state.shape[1]
+        self.positions = unflatten(np.arange(end), descent.shapes)
+        self.codes = {name: np.arange(descent.shapes[name][0]) for name in descent.readers}
+        self.codes |= descent.held
+        self.fetched = {}
+        for name, (codes, rows) in fetched.items():
+            parts.append(rows.reshape(len(codes), 3, -1).swapaxes(0, 1).reshape(3, -1))
+            added = end + np.arange(parts[-1].shape[1]).reshape(len(codes), -1)
+            self.fetched[name], end = TableRows(codes, added), end + added.size
+            merged = TableRows(self.codes[name], self.positions[name]).merged(self.fetched[name])
+            self.codes[name], self.positions[name] = merged
+        self.state, self.touched = np.hstack(parts, dtype=np.float32), np.zeros(end, bool)
+
+    def narrowed(self, codes, noise=None):
+        """The positions that some codes need, a copy of them, its network, and the codes in it."""
+        needed, renumbered = dict(self.positions), np.empty_like(codes)
+        for name, columns in self.descent.readers.items():
+            used, renumbered[..., columns] = np.unique(codes[..., columns], return_inverse=True)
+            needed[name] = needed[name][places_among(self.codes[name], used)]
+        positions = np.concatenate([part.ravel() for part in needed.values()])
+        own = self.state.take(positions, axis=1)
+        params = unflatten(own[0], {name: part.shape for name, part in needed.items()})
+        network = Network(self.descent.architecture, params, noise, readers=self.descent.readers)
         return positions, own, network, renumbered
 
-    def _validate(self, network, codes, records):
-        parts = (_batches(column, VALIDATION_ROWS) for column in (codes, records["numerics"]))
-        outputs = np.vstack([network.run(*part)[0] for part in zip(*parts)])
-        errors = np.square(outputs - records["labels"], dtype=np.float64).mean(1)
-        batches = _batches(errors, self.batch_size)
-        return {
-            "val_rows": len(errors),
-            "val_error": errors.sum(),
-            "val_batches": len(batches),
-            "val_loss": sum(batch.mean() for batch in batches),
-        }
-
-    def _descend(self, network, state, updates, rate, codes, records):
-        weights, mean, variance = state
-        losses = []
-        for rows in _batches(network.noise.permutation(len(records)), self.batch_size):
-            outputs, back = network.run(codes[rows], records["numerics"][rows])
-            error = outputs - records["labels"][rows]
-            losses.append(float(np.square(error).mean()))
-            back(error * (2 / error.size))
-            parts = [network.gradients[name].ravel() for name in self.shapes]
-            gradient = np.concatenate(parts, dtype=np.float32)
-            updates += 1
-            mean += (1 - BETA_1) * (gradient - mean)
-            variance += (1 - BETA_2) * (gradient * gradient - variance)
-            spread = np.sqrt(variance / (1 - BETA_2**updates)) + self.epsilon
-            weights *= 1 - rate * self.weight_decay
-            weights -= rate / (1 - BETA_1**updates) * mean / spread
-        size, batches = len(records), len(losses)
-        return {"rows": size, "updates": updates * size, "batches": batches, "loss": sum(losses)}
-
-
-def _batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
-    """Even batches of at most ``size``; a tiny last one in every shard would only add noise."""
-    return np.array_split(rows, -(-len(rows) // size))
+    def changed_rows(self) -> dict[str, TableRows]:
+        changed = {}
+        for name, (codes, positions) in self.fetched.items():
+            touched = self.touched[positions[:, 0]]
+            changed[name] = TableRows(codes[touched], np.hstack(self.state[:, positions[touched]]))
+        return changed
+
+
+def _loss(error: np.ndarray) -> float:
+    return float(np.square(error, dtype=np.float64).mean())
 
 
 def unflatten(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:
     """Named views of a flat parameter vector."""
-    ends = np.cumsum([np.prod(shape) for shape in shapes.values()])
-    parts = np.split(flat, ends[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+    views, end = {}, 0
+    for name, shape in shapes.items():
+        start, end = end, end + prod(shape)
+        views[name] = flat[start:end].reshape(shape)
+    return views

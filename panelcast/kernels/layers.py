@@ -44,6 +44,14 @@ def mish(x):
     return x * gate, gate + x * (1 - gate * gate) * np.exp(x - softplus)
 
 
+def places_among(held, codes):
+    """Where ``codes`` stand among the ascending codes ``held``; a missing one is an error."""
+    places = np.searchsorted(held[:-1], codes)
+    if (held[places] != codes).any():
+        raise ValueError("a category code lies outside its embedding table")
+    return places
+
+
 class Embeddings:
     """The tables of all categories. They are stacked, so that a single lookup serves them all.
 

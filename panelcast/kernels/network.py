@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from math import isfinite
 from typing import NamedTuple
@@ -16,6 +16,7 @@ from panelcast.kernels.layers import (
     dropout,
     for_each_customer,
     lstm,
+    places_among,
     weight_gradient,
 )
 
@@ -30,6 +31,18 @@ class Bag(NamedTuple):
     width: int
 
 
+class TableRows(NamedTuple):
+    """Some ``rows`` of an embedding table, and their ``codes``."""
+
+    codes: np.ndarray
+    rows: np.ndarray
+
+    def merged(self, other: TableRows) -> TableRows:
+        """The rows of both, each once and in the order of their codes."""
+        codes, first = np.unique(np.concatenate([self.codes, other.codes]), return_index=True)
+        return TableRows(codes, np.concatenate([self.rows, other.rows])[first])
+
+
 @dataclass(frozen=True)
 class Architecture:
     """The shape of a network.
@@ -39,6 +52,7 @@ class Architecture:
     ``lookback`` hides all but the last steps. Outputs below ``threshold`` are multiplied by
     ``reflection``, since a customer's value is hardly ever negative. ``embedding_widths`` has one
     width per category, if not the usual ones; a category in one of the ``bags`` takes the bag's.
+    In the categories named by ``zero_for_code_0``, code 0 has the zero vector and is not learned.
     """
 
     hidden: int = 12
@@ -54,11 +68,13 @@ class Architecture:
     reflection: float = -0.001
     embedding_widths: tuple[int, ...] = ()
     bags: tuple[Bag, ...] = ()
+    zero_for_code_0: tuple[str, ...] = ()
 
     def __post_init__(self):
         bags = tuple(Bag(name, tuple(members), width) for name, members, width in self.bags)
         object.__setattr__(self, "bags", bags)
         object.__setattr__(self, "embedding_widths", tuple(self.embedding_widths))
+        object.__setattr__(self, "zero_for_code_0", tuple(self.zero_for_code_0))
         sizes = [self.hidden, self.layers, self.kernel, self.conv_units + 1, self.highway + 1]
         sizes += [*self.embedding_widths, *(bag.width for bag in bags)]
         if not all(isinstance(size, int) and size > 0 for size in sizes):
@@ -86,7 +102,8 @@ class Network:
 
     Like the layers, each part returns its result and a function that passes a gradient back;
     those functions leave the parameters' gradients in ``gradients``. ``readers`` gives the code
-    columns of each embedding table; without it, each table has the next column to itself.
+    columns of each embedding table; without it, each table has the next column to itself. Of a
+    table in ``held``, the network has only the rows of those ascending codes.
     """
 
     architecture: Architecture
@@ -94,6 +111,14 @@ class Network:
     noise: np.random.Generator | None = None
     gradients: dict[str, np.ndarray] = field(default_factory=dict)
     readers: dict[str, tuple[int, ...]] | None = None
+    held: dict[str, np.ndarray] = field(default_factory=dict)
+
+    def with_rows(self, fetched: dict[str, TableRows]) -> Network:
+        """A copy that also holds the fetched rows."""
+        params, held = dict(self.params), dict(self.held)
+        for name, rows in fetched.items():
+            held[name], params[name] = TableRows(held[name], params[name]).merged(rows)
+        return replace(self, params=params, held=held)
 
     def run(self, codes, numerics):
         """From two [customer, step, feature] arrays to the [customer, horizon] outputs."""
@@ -211,6 +236,10 @@ class Network:
 
     def _category_gates(self, codes):
         """What the codes, and the bias, add to those gates."""
+        if self.held:
+            codes = codes.copy()
+            for name, held in self.held.items():
+                codes[:, self.readers[name]] = places_among(held, codes[:, self.readers[name]])
         vectors, back_vectors = self._embeddings.look_up(codes, training=bool(self.noise))
         weights = self.params["lstm0_w_ih"][:, -self._embeddings.width :]
 

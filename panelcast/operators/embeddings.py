@@ -1,60 +1,136 @@
-"""Replacing category codes with vectors.
+"""Replacing category codes with vectors, by joins to embedding tables of any size.
 
-The tables belong to a model of checked size. They become array literals indexed by the code, so
-a lookup needs neither a join nor Python.
+A table of a checked small size is broadcast. A larger one is joined with salts, so that neither the
+null code nor any other is a hot key. No vector passes through the driver or through Python, and a
+plan does not grow with its tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from math import prod
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import constant
-from panelcast.kernels.batches import to_lists
-from panelcast.kernels.layers import cap_length, mish
+from panelcast.functions.literals import double_sql, quote
+from panelcast.operators.models import MAX_PARAMETERS, Forecaster
+from panelcast.operators.skew import salt_of, salted_copies
+from panelcast.operators.vectors import VECTORS_SCHEMA, rows_of_parameters
 from panelcast.operators.vocabulary import Vocabulary
+from panelcast.runtime.bounded import collect_bounded, local_frame
+from panelcast.spec import ENTITY, MODEL
 
-Tables = Mapping[str, np.ndarray]
+MAX_BROADCAST_WEIGHTS = 1 << 18
 
 
-def activated_tables(
-    parameters: Tables, categories: Sequence[str], zero_for_code_0: Collection[str] = ()
-) -> dict[str, np.ndarray]:
-    """Each category's vectors as a network sees them: capped in length, then through Mish.
+@dataclass(frozen=True)
+class EmbeddingTable:
+    """``size`` rows of ``code`` and ``vector``, which has ``width`` elements."""
 
-    In the categories named by ``zero_for_code_0``, code 0 gets the zero vector.
-    """
-    tables = {name: mish(cap_length(parameters[f"emb_{name}"]))[0] for name in categories}
-    for name in zero_for_code_0:
-        tables[name][0] = 0
-    return tables
+    rows: DataFrame
+    size: int
+    width: int
 
+    def activated(self, zero_for_code_0: bool = False) -> EmbeddingTable:
+        """The vectors as a network sees them: no longer than the root of the width, then Mish."""
+        limit = double_sql(self.width**0.5)
+        length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
+        factor = f"if({zero_for_code_0} AND code = 0, 0D, {limit} / greatest({length}, {limit}))"
+        capped = "transform(vector, x -> x * factor + 0D)"
+        rows = self.rows.selectExpr("*", f"{factor} AS factor").selectExpr(
+            "code", f"transform({capped}, x -> x * tanh(log1p(exp(x)))) AS vector"
+        )
+        return replace(self, rows=rows)
 
-def vector(table: np.ndarray, code: Column) -> Column:
-    """The row of ``table`` for a code; a code that it lacks is an error."""
-    row = F.get(constant(table.tolist(), "array<array<double>>"), code)
-    return F.coalesce(row, F.raise_error("a category code lies outside its embedding table"))
 
+Tables = Mapping[str, EmbeddingTable]
 
-def embedding(tables: Tables, codes: Sequence[Column]) -> Column:
-    """The vectors of one code per table, concatenated."""
-    return F.concat(*(vector(*pair) for pair in zip(tables.values(), codes, strict=True)))
 
+def stored_tables(weights: DataFrame, model: str, names: Sequence[str]) -> Tables:
+    """Some tables of a model in a weights table; a missing or misshapen one is an error."""
+    own = weights.where((F.col(MODEL) == model) & F.col("param_name").isin(*names))
+    shapes = own.select("param_name", "dims", F.size("weights"))
+    tables = {}
+    for name, dims, size in collect_bounded(shapes, MAX_PARAMETERS, "model parameters"):
+        if name in tables or len(dims) != 2 or prod(dims) != size:
+            raise ValueError(f"{model}.{name} is repeated or does not fill its shape {dims}")
+        rows = rows_of_parameters(own.where(F.col("param_name") == name))
+        tables[name] = EmbeddingTable(rows.select("code", "vector"), *dims)
+    if missing := [name for name in names if name not in tables]:
+        raise ValueError(f"no stored model called {model} has {', '.join(missing)}")
+    return tables
 
-def sequence_embedding(tables: Tables, cat_seq: Column | str) -> Column:
-    """``embedding`` at every step of a sequence of codes."""
-    positions = range(len(tables))
-    return F.transform(cat_seq, lambda step: embedding(tables, [step[at] for at in positions]))
 
+def learned_tables(spark: SparkSession, model: Forecaster) -> Tables:
+    """A forecaster's tables, each with its held and its remote rows."""
+    network, tables = model.network, {}
+    for name in network.readers:
+        vectors = network.params[name]
+        codes = network.held.get(name, np.arange(len(vectors)))
+        rows = local_frame(spark, [(name, *row) for row in zip(codes, vectors)], VECTORS_SCHEMA)
+        if name in network.held:
+            rows = rows.unionByName(model.remote.where(F.col("param_name") == name))
+        tables[name] = EmbeddingTable(rows.drop("param_name"), *model.shapes[name])
+    return tables
 
-def bag(table: np.ndarray, codes: Sequence[Column]) -> Column:
-    """The sum of the rows that several codes pick from one shared table, as they are stored."""
-    rows = [vector(table, code) for code in codes]
-    return F.array(*(sum(row[at] for row in rows) for at in range(table.shape[1])))
+
+def activated_tables(
+    tables: Tables, categories: Sequence[str], zero_for_code_0: Collection[str] = ()
+) -> Tables:
+    """Each category's own table, activated. Code 0 is the zero vector in ``zero_for_code_0``."""
+    if unknown := set(zero_for_code_0) - set(categories):
+        raise ValueError(f"unknown categories: {sorted(unknown)}")
+    return {name: tables[f"emb_{name}"].activated(name in zero_for_code_0) for name in categories}
+
+
+def with_vectors(
+    rows: DataFrame,
+    lookups: Mapping[str, tuple[EmbeddingTable, Sequence[Column]]],
+    identity: Sequence[str],
+) -> DataFrame:
+    """Add a column for each lookup: the sum of the rows that its codes pick from its table.
+
+    A code that the table lacks is an error. The ``identity`` columns tell rows apart, and so salt
+    them. For each code in a large table, ``rows`` is read once more, on its narrow columns.
+    """
+    salted = rows.withColumn("_salt", salt_of(rows, identity))
+    joined, columns = salted, {}
+    for name, (table, codes) in lookups.items():
+        picked = []
+        for code in codes:
+            key, vector = (f"_{part}_{len(columns)}_{len(picked)}" for part in ("code", "vector"))
+            own, joined = table.rows.toDF(key, vector), joined.withColumn(key, code)
+            if table.size * table.width <= MAX_BROADCAST_WEIGHTS:
+                joined = joined.join(F.broadcast(own), key, "left")
+            else:
+                copies = salted_copies(salted.withColumn(key, code), own, [key])
+                joined = joined.join(copies, [key, "_salt"], "left")
+            missing = F.raise_error("a category code lies outside its embedding table")
+            picked.append(F.coalesce(vector, missing))
+        columns[name] = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), picked)
+    return joined.select(*map(quote, rows.columns), *(sum_.alias(n) for n, sum_ in columns.items()))
+
+
+def with_embedding(
+    rows: DataFrame, tables: Tables, codes: Sequence[Column], identity: Sequence[str]
+) -> DataFrame:
+    """Add ``embedding``: the vectors of one code per table, concatenated."""
+    pairs = enumerate(zip(tables.values(), codes, strict=True))
+    parts = {f"_part_{at}": (table, [code]) for at, (table, code) in pairs}
+    return with_vectors(rows, parts, identity).withColumn("embedding", F.concat(*parts)).drop(*parts)
+
+
+def sequence_embeddings(sequences: DataFrame, tables: Tables) -> DataFrame:
+    """Each customer's ``embedding_seq``: the ``embedding`` at every step of its ``cat_seq``."""
+    steps = sequences.selectExpr(ENTITY, "posexplode(cat_seq) AS (step, codes)")
+    codes = [F.col("codes")[at] for at in range(len(tables))]
+    in_order = "sort_array(collect_list(struct(step, embedding))).embedding AS embedding_seq"
+    embedded = with_embedding(steps, tables, codes, [ENTITY, "step"])
+    return embedded.groupBy(ENTITY).agg(F.expr(in_order))
 
 
 def lookup_table(tables: Tables, vocabulary: Vocabulary) -> DataFrame:
@@ -62,18 +138,9 @@ def lookup_table(tables: Tables, vocabulary: Vocabulary) -> DataFrame:
 
     A row with a null category holds each feature's vector for missing and unseen values.
     """
-    vectors = pa.concat_tables(
-        pa.table(
-            {
-                "feature": pa.repeat(name, len(table)),
-                "code": np.arange(len(table), dtype=np.int32),
-                "embedding": to_lists(table),
-            }
-        )
-        for name, table in tables.items()
-    )
+    named = (table.rows.withColumn("feature", F.lit(name)) for name, table in tables.items())
     return (
-        vocabulary.table.sparkSession.createDataFrame(vectors)
+        reduce(DataFrame.union, named)
         .join(vocabulary.table, ["feature", "code"], "left")
-        .select("feature", "category", "code", "embedding")
+        .selectExpr("feature", "category", "code", "vector AS embedding")
     )

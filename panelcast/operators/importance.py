@@ -19,6 +19,7 @@ from panelcast.kernels.batches import without_infinity
 from panelcast.operators.models import Forecaster
 from panelcast.operators.ranking import buckets_per_group
 from panelcast.operators.scoring import map_networks
+from panelcast.operators.vectors import codes_in_sequence
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.workspace import checkpoint, stage
 from panelcast.spec import ENTITY, MODEL, PanelSpec
@@ -87,6 +88,10 @@ def error_changes(
         before, after = np.split(np.abs(outputs - labels[:, None, :]), [1], axis=1)
         return np.abs(after**2 - before**2).mean(2), np.abs(after - before).mean(2)
 
+    def codes_of(column: int) -> Column:
+        drawn = F.col("draws")[len(spec.numerics) + column]
+        return F.array_append(codes_in_sequence(column), drawn.cast("int"))
+
     draws = F.transform(
         _feature_list(vocabulary, spec), lambda one: _draw(one["feature"], one["codes"], spec.seed)
     )
@@ -97,6 +102,7 @@ def error_changes(
         inputs=["cat_seq", "num_seq", "scaled_labels", "draws"],
         outputs=["mse", "mae"],
         compute=compute,
+        codes_of=codes_of,
     )
     return _by_feature(changes, ["mse", "mae"], spec)
 
@@ -175,6 +181,10 @@ def permutation_errors(
         before, after = np.split(np.square(outputs - labels[:, None, :]).mean(2), [1], axis=1)
         return np.broadcast_to(before, after.shape), after
 
+    def codes_of(column: int) -> Column:
+        given = F.col("donated")[len(spec.numerics) + column]
+        return F.concat(codes_in_sequence(column), given.cast("array<int>"))
+
     needed = sequences.select(ENTITY, "cat_seq", "num_seq", "scaled_labels")
     sequences, tasks = checkpoint(for_heavy_work(needed, count)), _tasks_for(needed, count)
     donated = shuffled_histories(sequences, tasks, spec)
@@ -185,6 +195,7 @@ def permutation_errors(
         inputs=["cat_seq", "num_seq", "scaled_labels", "donated"],
         outputs=["base", "permuted"],
         compute=compute,
+        codes_of=codes_of,
     )
     return (
         _by_feature(errors, ["base", "permuted"], spec)

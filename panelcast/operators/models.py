@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from math import prod
 from typing import Any, NamedTuple
@@ -11,8 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.kernels.batches import to_table_rows
 from panelcast.kernels.network import Architecture, Bag, Network
+from panelcast.operators.vectors import HELD_CODES, is_held_row
 from panelcast.operators.vocabulary import Vocabulary
+from panelcast.runtime.workspace import stage
 from panelcast.spec import MODEL, PanelSpec
 
 CNN_LSTM = Architecture(hidden=12, conv_units=35)
@@ -47,8 +50,8 @@ BAGS = (
     Bag("purpose", ("cc_purpose", "dc_purpose"), 3),
 )
 
-# A model is broadcast, so its size is checked: a larger one is refused, never cut. This many
-# weights hold the vectors of about sixteen million category values.
+# Every task gets a model's layers, so their size is checked. It follows from the architecture
+# alone; the embedding tables, which grow with the data, have no limit.
 MAX_WEIGHTS = 1 << 25
 MAX_PARAMETERS = 200
 
@@ -69,12 +72,23 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A named network and how its training went. With ``cohort``, it scores only that cohort."""
+    """A named network and how its training went. With ``cohort``, it scores only that cohort.
+
+    ``remote`` has the embedding rows that the network does not hold, if there are any.
+    """
 
     name: str
     network: Network
     cohort: str | None = None
     epochs: tuple[Epoch, ...] = ()
+    remote: DataFrame | None = None
+
+    @property
+    def shapes(self) -> Shapes:
+        """The whole shape of every parameter. A table's last row, a null code's, is always held."""
+        shapes = {name: values.shape for name, values in self.network.params.items()}
+        held = self.network.held.items()
+        return shapes | {name: (int(codes[-1]) + 1, shapes[name][1]) for name, codes in held}
 
 
 def family(name: str, **changes) -> Architecture:
@@ -96,6 +110,8 @@ def embedding_tables(architecture: Architecture, spec: PanelSpec) -> list[Bag]:
     bagged = {name for bag in architecture.bags for name in bag.categories}
     if unknown := bagged - set(spec.categories):
         raise ValueError(f"bags name unknown categories: {sorted(unknown)}")
+    if unknown := set(architecture.zero_for_code_0) - (set(spec.categories) - bagged):
+        raise ValueError(f"these have no table of their own to keep a zero in: {sorted(unknown)}")
     own = [
         Bag(f"emb_{name}", (name,), width)
         for name, width in zip(spec.categories, widths)
@@ -110,6 +126,19 @@ def table_readers(architecture: Architecture, spec: PanelSpec) -> dict[str, tupl
     return {table.name: tuple(map(spec.categories.index, table.categories)) for table in tables}
 
 
+def held_rows(
+    architecture: Architecture, vocabulary: Vocabulary, spec: PanelSpec, cohort: str, first: int
+) -> dict[str, np.ndarray]:
+    """For each table that has more rows than these: its ``first`` codes and its null codes."""
+    held = {}
+    for table, categories, _ in embedding_tables(architecture, spec):
+        null_codes = [vocabulary.null_code(name, cohort) for name in categories]
+        codes = np.union1d(np.arange(min(first, max(null_codes))), null_codes)
+        if len(codes) <= codes[-1]:
+            held[table] = codes
+    return held
+
+
 def require_fit_for(architecture: Architecture, spec: PanelSpec) -> None:
     """Refuse an architecture that does not suit the calendar or the categories."""
     if max(architecture.kernel, architecture.highway) > spec.steps:
@@ -126,7 +155,7 @@ def parameter_shapes(
         table: (max(vocabulary.null_code(name, cohort) for name in categories) + 1, width)
         for table, categories, width in embedding_tables(architecture, spec)
     }
-    embedded = sum(width for _, width in shapes.values())
+    tables, embedded = set(shapes), sum(width for _, width in shapes.values())
     numerics = len(spec.numerics if architecture.uses_value else spec.behaviour)
     hidden = architecture.hidden
 
@@ -146,46 +175,86 @@ def parameter_shapes(
     add_map("head", spec.horizons, 2 * hidden if architecture.attention else hidden)
     if architecture.highway:
         add_map("highway", spec.horizons, architecture.highway)
-    if sum(map(prod, shapes.values())) > MAX_WEIGHTS:
-        raise ValueError(f"a model of these shapes has more than {MAX_WEIGHTS} weights: {shapes}")
+    if sum(prod(shapes[name]) for name in shapes.keys() - tables) > MAX_WEIGHTS:
+        raise ValueError(f"layers of these shapes have more than {MAX_WEIGHTS} weights: {shapes}")
     return shapes
 
 
 def read_parameters(weights: DataFrame, names: Sequence[str]) -> dict[str, dict[str, np.ndarray]]:
-    """The arrays of the named models in a weights table; a missing model is an error."""
+    """The arrays of the named models in a weights table; a missing model is an error.
+
+    Embedding tables that have remote rows are left where they are.
+    """
+    is_large_table = f"param_name RLIKE '^(emb|bag)_' AND get(dims, 0) > {HELD_CODES + 1}"
     checked = weights.where(F.col(MODEL).isin(*names)).selectExpr(
-        MODEL, "param_name", "dims", f"if(size(weights) <= {MAX_WEIGHTS}, weights, NULL)"
+        MODEL,
+        "param_name",
+        "dims",
+        "size(weights) AS size",
+        f"{is_large_table} AS stays",
+        f"if({is_large_table} OR size(weights) > {MAX_WEIGHTS}, NULL, weights) AS weights",
     )
-    models = {name: {} for name in names}
+    models = {}
     limit = MAX_PARAMETERS * len(names)
     *labels, arrays = checked.limit(limit + 1).toArrow().columns
     if len(arrays) > limit:
         raise ValueError(f"model parameters: expected at most {limit} rows")
-    for model, parameter, dims, values in zip(*(column.to_pylist() for column in labels), arrays):
-        if not values.is_valid or len(values) != prod(dims):
-            raise ValueError(f"{model}.{parameter} is too large or does not fill its shape {dims}")
-        models[model][parameter] = np.array(values.values, np.float64).reshape(dims)
-    missing = [name for name, parameters in models.items() if not parameters]
-    if missing:
+    for model, name, dims, size, stays, values in zip(*(own.to_pylist() for own in labels), arrays):
+        if not (values.is_valid or stays) or size != prod(dims):
+            raise ValueError(f"{model}.{name} is too large or does not fill its shape {dims}")
+        parameters = models.setdefault(model, {})
+        if not stays:
+            parameters[name] = np.array(values.values, np.float64).reshape(dims)
+    if missing := [name for name in names if name not in models]:
         raise ValueError(f"no stored model is called {', '.join(missing)}")
-    return models
+    return {name: models[name] for name in names}
+
+
+def _table_shapes(vectors: DataFrame) -> Shapes:
+    """The shapes of the tables that have every code from 0 on once, and vectors of one width."""
+    measures = "count(*)", "count(DISTINCT code)", "max(code) + 1", "min(code)"
+    measures += "min(coalesce(size(vector), 0))", "max(size(vector))"
+    measured = vectors.groupBy("param_name").agg(*map(F.expr, measures)).collect()
+    return {
+        name: (rows, width)
+        for name, rows, codes, end, start, width, widest in measured
+        if rows == codes == end and start == 0 and width == widest
+    }
 
 
 def load_forecaster(
     name: str,
     architecture: Architecture,
     arrays: Mapping[str, np.ndarray],
+    vectors: Callable[[], DataFrame],
     vocabulary: Vocabulary,
     spec: PanelSpec,
 ) -> Forecaster:
-    """Check a model's arrays against its architecture and its vocabulary."""
+    """Check a model's parameters against its architecture and its vocabulary.
+
+    An embedding table that is not among the ``arrays`` is taken from the rows of all models that
+    ``vectors`` gives. It is checked in Spark, and only its held rows are collected.
+    """
     (cohort,) = vocabulary.cohorts
     expected = parameter_shapes(architecture, vocabulary, spec, cohort)
-    for parameter in sorted(expected.keys() | arrays.keys()):
-        found = arrays[parameter].shape if parameter in arrays else None
-        if found != expected.get(parameter):
-            raise ValueError(
-                f"{name}.{parameter} has shape {found}, expected {expected.get(parameter)}"
-            )
-    params, readers = {key: arrays[key] for key in expected}, table_readers(architecture, spec)
-    return Forecaster(name, Network(architecture, params, readers=readers))
+    readers, params = table_readers(architecture, spec), dict(arrays)
+    found = {parameter: values.shape for parameter, values in arrays.items()}
+    if in_rows := [table for table in readers if table not in arrays]:
+        own = vectors().where((F.col(MODEL) == name) & F.col("param_name").isin(in_rows))
+        rows = stage(own.drop(MODEL), "vectors")
+        found |= _table_shapes(rows)
+    for parameter in sorted(expected.keys() | found.keys()):
+        if (shape := found.get(parameter)) != (wanted := expected.get(parameter)):
+            raise ValueError(f"{name}.{parameter} has shape {shape}, expected {wanted}")
+
+    partial = held_rows(architecture, vocabulary, spec, cohort, HELD_CODES)
+    held, remote = {table: partial[table] for table in in_rows if table in partial}, None
+    if in_rows:
+        whole = {table: np.arange(expected[table][0]) for table in in_rows if table not in held}
+        is_held = is_held_row(held | whole)
+        collected = to_table_rows(rows.where(is_held).toArrow().sort_by("code"))
+        params |= {table: part.rows for table, part in collected.items()}
+        remote = rows.where(~is_held) if held else None
+    in_order = {parameter: params[parameter] for parameter in expected}
+    network = Network(architecture, in_order, readers=readers, held=held)
+    return Forecaster(name, network, remote=remote)

@@ -1,23 +1,60 @@
-"""Applying forecasters to sequences, partition by partition and without a shuffle."""
+"""Applying forecasters to sequences, partition by partition.
+
+That takes no shuffle, unless a model has remote embedding rows: each customer is then joined to the
+few that its own codes pick.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from panelcast.functions.literals import quote
-from panelcast.kernels.batches import in_slices, to_lists, to_tensor, without_infinity
+from panelcast.kernels.batches import (
+    in_slices,
+    to_lists,
+    to_table_rows,
+    to_tensor,
+    without_infinity,
+)
 from panelcast.operators.models import Forecaster
 from panelcast.operators.scaling import Ranges
-from panelcast.spec import COHORT, HORIZON, MODEL, PanelSpec
+from panelcast.operators.skew import salt_of, salted_copies
+from panelcast.operators.vectors import VECTOR_KEY, codes_in_sequence, remote_keys
+from panelcast.runtime.workspace import checkpoint, stage
+from panelcast.spec import COHORT, ENTITY, HORIZON, MODEL, PanelSpec
 
 SLICE_ROWS = 256
 
 
+def _with_remote_rows(
+    sequences: DataFrame, forecasters: Sequence[Forecaster], codes_of: Callable[[int], Column]
+) -> DataFrame:
+    """Add ``fetched``: the forecasters' remote rows that each customer needs, if any."""
+
+    def requests_of(model: Forecaster) -> Column:
+        keys = remote_keys(model.network.readers, model.network.held, codes_of)
+        if model.cohort is not None:
+            keys = F.when(F.col(COHORT) == model.cohort, keys)
+        return F.struct(F.lit(model.name).alias(MODEL), keys.alias("keys"))
+
+    sequences, key = checkpoint(sequences), [MODEL, *VECTOR_KEY]
+    by_model = sequences.select(ENTITY, F.inline(F.array(*map(requests_of, forecasters))))
+    salt = salt_of(sequences, [ENTITY]).alias("_salt")
+    requests = stage(by_model.select(ENTITY, salt, MODEL, F.inline("keys")), "requests")
+    tables = (model.remote.withColumn(MODEL, F.lit(model.name)) for model in forecasters)
+    copies = salted_copies(requests, reduce(DataFrame.unionByName, tables), key)
+    rows = F.collect_list(F.struct(*key, "vector")).alias("fetched")
+    fetched = requests.join(copies, [*key, "_salt"]).groupBy(ENTITY).agg(rows)
+    return sequences.join(fetched, ENTITY, "left")
+
+
 def map_networks(
     sequences: DataFrame,
     forecasters: Sequence[Forecaster],
@@ -25,11 +62,13 @@ def map_networks(
     inputs: Sequence[str],
     outputs: Sequence[str],
     compute: Callable,
+    codes_of: Callable[[int], Column] = codes_in_sequence,
 ) -> DataFrame:
     """One row per sequence and forecaster: ``keep``, the model's name and the ``outputs`` arrays.
 
     ``compute`` gets a network and one tensor per column of ``inputs``, and returns one matrix per
-    output. The sequences cross to Python once for all forecasters.
+    output. The sequences cross to Python once for all forecasters. ``codes_of`` gives all the codes
+    that ``compute`` looks up for the category at a position.
     """
     models = [(model.name, model.network, model.cohort) for model in forecasters]
     by_cohort = [COHORT] if any(model.cohort is not None for model in forecasters) else []
@@ -40,22 +79,32 @@ def map_networks(
     )
     names = schema.names
 
+    def with_fetched(network, name, rows):
+        fetched = pa.Table.from_struct_array(rows["fetched"].flatten())
+        return network.with_rows(to_table_rows(fetched.filter(pc.equal(fetched[MODEL], name))))
+
     def apply(batches):
         for batch in batches:
             for name, network, cohort in models:
                 own = batch if cohort is None else batch.filter(pc.equal(batch[COHORT], cohort))
                 for rows in in_slices(own, SLICE_ROWS):
-                    results = compute(network, *(to_tensor(rows[column]) for column in inputs))
+                    whole = with_fetched(network, name, rows) if network.held else network
+                    results = compute(whole, *(to_tensor(rows[column]) for column in inputs))
                     columns = [rows[column] for column in keep] + [pa.repeat(name, len(rows))]
                     yield pa.record_batch(columns + [to_lists(each) for each in results], names)
 
-    needed = dict.fromkeys([*keep, *by_cohort, *inputs])
-    return sequences.select(*map(quote, needed)).mapInArrow(apply, schema)
+    spread_out = [model for model in forecasters if model.network.held]
+    needed = dict.fromkeys([*keep, *by_cohort, *inputs, *[ENTITY] * bool(spread_out)])
+    sequences = sequences.select(*map(quote, needed))
+    if spread_out:
+        sequences = _with_remote_rows(sequences, spread_out, codes_of)
+    return sequences.mapInArrow(apply, schema)
 
 
-def _output_vectors(
+def output_vectors(
     sequences: DataFrame, forecasters: Sequence[Forecaster], keep: Sequence[str]
 ) -> DataFrame:
+    """One row per sequence and forecaster with ``outputs``, an array in scaled units."""
     return map_networks(
         sequences,
         forecasters,
@@ -70,7 +119,7 @@ def network_outputs(
     sequences: DataFrame, forecasters: Sequence[Forecaster], keep: Sequence[str]
 ) -> DataFrame:
     """One row per sequence, forecaster and horizon with ``net_output``, in scaled units."""
-    scored = _output_vectors(sequences, forecasters, keep)
+    scored = output_vectors(sequences, forecasters, keep)
     return scored.selectExpr("*", "posexplode(outputs) AS (at, net_output)").selectExpr(
         MODEL, *map(quote, keep), f"at + 1 AS {HORIZON}", "net_output"
     )
@@ -99,6 +148,6 @@ def forecast_vectors(
     spec: PanelSpec,
 ) -> DataFrame:
     """The values of ``forecast`` as one array ``pred_cltv`` per sequence and forecaster."""
-    outputs = _output_vectors(sequences, forecasters, keep)
+    outputs = output_vectors(sequences, forecasters, keep)
     floored = "transform(outputs, x -> greatest(x, 0D))"
     return ranges.restore_all(outputs, floored, "pred_cltv", spec).drop("outputs")

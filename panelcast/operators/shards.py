@@ -1,11 +1,21 @@
-"""Training data as cached shards, and one pass of work over all of them."""
+"""Training data, dealt out afresh in every epoch, and one round of work on it.
+
+An epoch shuffles all of a cohort's customers into batches, as ``sampling.deal_batches`` does, and
+hands the batches to the workers in turn. The batches that one worker gets between two averages of
+the weights are a *shard*, and a *round* is one Spark job with a task for each. A customer crosses
+the network once per epoch, as one compressed record.
+"""
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate
+from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,50 +23,89 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from panelcast.functions.draws import draw_key
 from panelcast.functions.literals import constant, position_in
-from panelcast.kernels.batches import to_tensor, without_infinity
+from panelcast.kernels.batches import (
+    STATE_ROW,
+    from_table_rows,
+    to_table_rows,
+    to_tensor,
+    without_infinity,
+)
 from panelcast.kernels.descent import Descent, Outcome
+from panelcast.operators.ranking import rank_by_draw
+from panelcast.operators.sampling import deal_batches
+from panelcast.operators.vectors import RemoteStates, remote_keys
 from panelcast.runtime.workspace import cached
-from panelcast.spec import COHORT, ENTITY, SPLIT, TEST, TRAIN, PanelSpec
+from panelcast.spec import COHORT, ENTITY, MODEL, SPLIT, TEST, TRAIN, VAL, PanelSpec
+
+# A task holds its shard unpacked, which at this size takes about 100 MB.
+MAX_SHARD_ROWS = 16_384
+# An optional column of the sequences, whose mean over each batch is logged beside its loss.
+BASELINE = "baseline_loss"
 
-_CODEC = "lz4"
-_SHARD = f"{COHORT} string, shard long, rows long, train_rows long, records binary"
-_RESULT = StructType().add("model", "string").add("shard", "long").add("outcome", "binary")
+_CODEC = "lz4_raw"
+_OUTCOME = pa.schema({MODEL: pa.string(), "shard": pa.int64(), "outcome": pa.binary()})
+_LINE = {"epoch_no": pa.int32(), "phase": pa.string(), "batch_no": pa.int32()}
+_LINE |= {"batch_size": pa.int32(), "updates_before": pa.int64()}
+_LINE |= {"loss": pa.float64(), BASELINE: pa.float64()}
+_DETAILS = {"rows": pa.int64(), "changed": pa.list_(STATE_ROW), "lines": pa.list_(pa.struct(_LINE))}
+_RESULT = pa.unify_schemas([_OUTCOME, pa.schema(_DETAILS)])
 
 
-class Shards:
-    """One row and partition per cohort and shard, and the models that are trained on them."""
+@dataclass(frozen=True)
+class Schedule:
+    """An epoch's ``batches`` go to so many ``workers``, who take up to ``steps`` in a round."""
 
-    def __init__(
-        self, rows: DataFrame, record: np.dtype, most: int, descents: Mapping[str, Descent]
-    ):
-        self.rows = rows
-        self.record = record
-        self.most_per_cohort = most
-        # The kernels travel with the descents; pickling them once saves doing so in every epoch.
-        self.descents = cloudpickle.dumps(descents)
+    batches: int
+    workers: int
+    steps: int
 
-    def visit(self, arguments: Mapping[str, dict], fan_in: int) -> dict[str, Outcome]:
-        """Call each named model's ``Descent.visit`` on its cohort's shards and add the results up.
+    @classmethod
+    def of(cls, rows: int, batch_size: int, shard_rows: int, workers: int) -> Schedule:
+        """Use as many of the ``workers`` as can be given about ``shard_rows`` each.
 
-        They are added in a tree, so no more than ``fan_in`` per model meet in one place.
+        Beyond that, the number of rounds and their length both grow with the root of a worker's
+        share, the rate at which local descent keeps pace with averaging every step (Stich, 2019).
         """
-        record, pickled = self.record, self.descents
+        batches = ceil(rows / batch_size)
+        workers = min(workers, ceil(rows / shard_rows), batches)
+        share = rows / workers
+        rounds = max(round(sqrt(share / shard_rows)), ceil(share / MAX_SHARD_ROWS))
+        return cls(batches, workers, ceil(batches / (workers * rounds)))
+
+    @property
+    def updates(self) -> int:
+        """The longest chain of successive steps in an epoch."""
+        return ceil(self.batches / self.workers)
+
+    @property
+    def rounds(self) -> int:
+        return ceil(self.updates / self.steps)
+
+
+class Turn(NamedTuple):
+    """A model's part in a round: where it stands, and what it is to do."""
+
+    state: np.ndarray
+    remote: RemoteStates | None
+    updates: int
+    validates: bool
+    trains: bool
+
 
-        def result(name, shard, outcome):
-            return pa.record_batch([[name], [shard], [outcome.to_bytes()]], _RESULT.names)
+@dataclass(frozen=True)
+class Results:
+    """A row for every model and shard of a round; no model has more than ``most_shards``."""
 
-        def visit_shards(batches):
-            descents = pickle.loads(pickled)
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                if names := [name for name in arguments if descents[name].cohort == row[COHORT]]:
-                    content = pa.decompress(row["records"], row["rows"] * record.itemsize, _CODEC)
-                    train, val = np.split(np.frombuffer(content, record), [row["train_rows"]])
-                    for name in names:
-                        outcome = descents[name].visit(row["shard"], train, val, **arguments[name])
-                        yield result(name, row["shard"], outcome)
+    rows: DataFrame
+    most_shards: int
+
+    def outcomes(self, fan_in: int) -> dict[str, Outcome]:
+        """Each model's total. It is added up in a tree, where at most ``fan_in`` meet."""
+        schema = _OUTCOME
 
         def add_up(rows):
             in_order = sorted(rows, key=lambda row: row["shard"])
@@ -64,66 +113,183 @@ class Shards:
 
         def add_group(key, table):
             name, group = (part.as_py() for part in key)
-            return pa.Table.from_batches([result(name, group, add_up(table.to_pylist()))])
+            return pa.table([[name], [group], [add_up(table.to_pylist()).to_bytes()]], schema=schema)
 
-        results, remaining = self.rows.mapInArrow(visit_shards, _RESULT), self.most_per_cohort
+        results, remaining = self.rows.selectExpr(*schema.names), self.most_shards
         while remaining > fan_in:
-            grouped = results.withColumn("group", F.expr(f"shard DIV {fan_in}"))
-            results = grouped.groupBy("model", "group").applyInArrow(add_group, _RESULT)
-            remaining = -(-remaining // fan_in)
+            groups = results.withColumn("group", F.expr(f"shard DIV {fan_in}"))
+            results = groups.groupBy(MODEL, "group").applyInArrow(add_group, results.schema)
+            remaining = ceil(remaining / fan_in)
         collected = results.collect()
-        return {name: add_up(row for row in collected if row.model == name) for name in arguments}
+        names = {row[MODEL] for row in collected}
+        return {name: add_up(row for row in collected if row[MODEL] == name) for name in names}
+
+    def changes(self, model: str) -> DataFrame:
+        """The remote rows that each of a model's shards changed."""
+        return self.rows.where(F.col(MODEL) == model).selectExpr("shard", "rows", "inline(changed)")
+
+    def batch_log(self) -> DataFrame:
+        return self.rows.selectExpr(MODEL, "inline(lines)")
+
+
+@dataclass(frozen=True)
+class Deck:
+    """The train and validation customers of some cohorts, and the models that learn from them.
+
+    Each has its ``place`` among the ``total`` of its split, and its cohort's ``plan``.
+    """
+
+    rows: DataFrame
+    record: np.dtype
+    descents: Mapping[str, Descent]
+    # The kernels travel with the descents; pickling them once saves doing so in every round.
+    pickled: bytes
+    tasks: list[int]
+    rounds: int
+    epoch_no: int = 0
+
+    @contextmanager
+    def dealt(self, epoch_no: int, reshuffle_validation: bool) -> Iterator[Deck]:
+        """The deck as an epoch shuffles it. Its first round also validates the epoch before."""
+        some = next(iter(self.descents.values()))
+        is_train, batch = f"{SPLIT} = '{TRAIN}'", "(batch_no - 1)"
+        # As text the number stays out of the generated code, which then serves all epochs.
+        shuffle = f"if({is_train} OR {reshuffle_validation}, '{epoch_no}', '') AS epoch_no"
+        rows = deal_batches(self.rows.selectExpr("*", shuffle), some.batch_size, some.seed)
+        rows = rows.selectExpr(
+            "* EXCEPT (plan, total, epoch_no)",
+            f"if({is_train}, {batch} DIV (plan.workers * plan.steps), 0) AS round",
+            f"{batch} % if({is_train}, plan.workers, plan.tasks) AS shard",
+            "int(plan.first_task + shard) AS task",
+        )
+        # With several rounds, each reads only its own stretch of a sorted copy.
+        keeping = cached(rows.sortWithinPartitions("round")) if self.rounds > 1 else nullcontext(rows)
+        with keeping as rows:
+            yield replace(self, rows=rows, epoch_no=epoch_no)
+
+    def _fetched(self, rows: DataFrame, name: str, remote: RemoteStates) -> DataFrame:
+        descent = self.descents[name]
+        own = rows.where(F.col(COHORT) == descent.cohort)
+        requests = own.select("task", F.inline(remote_keys(descent.readers, descent.held)))
+        fetched = remote.fetch(requests.distinct()).withColumn(MODEL, F.lit(name))
+        return fetched.withColumnRenamed("task", "asker")
+
+    def play(self, round_no: int, turns: Mapping[str, Turn]) -> Results:
+        """Plan a round: each shard of a model's cohort, with its remote rows, visits the model."""
+        record, pickled, epoch_no, schema = self.record, self.pickled, self.epoch_no, _RESULT
+        orders = {name: tuple(turn._replace(remote=None)) for name, turn in turns.items()}
+
+        def batches_of(shard, split):
+            own, codec = shard.filter(pc.equal(shard[SPLIT], split)), pa.Codec(_CODEC)
+            packed = own["record"].to_numpy()
+            content = b"".join(codec.decompress(one, record.itemsize, True) for one in packed)
+            numbers, starts = np.unique(own["batch_no"].to_numpy(), return_index=True)
+            return dict(zip(numbers.tolist(), np.split(np.frombuffer(content, record), starts[1:])))
+
+        def lines(epoch, phase, batches, losses, updates):
+            for at, ((number, batch), loss) in enumerate(zip(batches.items(), losses)):
+                before = updates + at * (phase == TRAIN)
+                yield epoch, phase, number, len(batch), before, loss, batch["baseline"].mean()
+
+        def visit(shard, fetched):
+            shard, descents, results = shard.sort_by("place"), pickle.loads(pickled), []
+            cohort, number = shard[COHORT][0].as_py(), shard["shard"][0].as_py()
+            dealt = batches_of(shard, TRAIN), batches_of(shard, VAL)
+            for name, (state, _, updates, validates, trains) in orders.items():
+                if (descent := descents[name]).cohort != cohort:
+                    continue
+                train, val = dealt[0] if trains else {}, dealt[1] if validates else {}
+                own = descent.held and to_table_rows(fetched.filter(pc.equal(fetched[MODEL], name)))
+                work = [*train.values()], [*val.values()]
+                done = descent.visit(number, *work, state, own, updates, epoch_no)
+                changed = from_table_rows(done.changed)
+                log = [
+                    *lines(epoch_no - 1, VAL, val, done.val_losses, updates),
+                    *lines(epoch_no, TRAIN, train, done.train_losses, updates),
+                ]
+                cells = [name], [number], [done.outcome.to_bytes()], [sum(map(len, work[0]))]
+                lists = pa.ListArray.from_arrays([0, len(changed)], changed), [log]
+                results.append(pa.record_batch([*cells, *lists], schema=schema))
+            return pa.Table.from_batches(results, schema)
+
+        rows = self.rows if self.rounds == 1 else self.rows.where(f"round = {round_no}")
+        if len(cohorts := {self.descents[name].cohort for name in turns}) < len(self.tasks):
+            rows = rows.where(F.col(COHORT).isin(*cohorts))
+        tasks, result = sum(self.tasks), from_arrow_schema(schema)
+        shards = rows.drop("cat_seq").repartitionById(tasks, "task").groupBy("task")
+        remote = [self._fetched(rows, name, one.remote) for name, one in turns.items() if one.remote]
+        if remote:
+            fetched = reduce(DataFrame.union, remote).repartitionById(tasks, "asker")
+            visited = shards.cogroup(fetched.groupBy("asker")).applyInArrow(visit, result)
+        else:
+            visited = shards.applyInArrow(lambda shard: visit(shard, None), result)
+        return Results(visited, max(self.tasks))
+
+
+def _packed(sequences: DataFrame, record: np.dtype, keep: list[str]) -> DataFrame:
+    """Each sequence as a ``record``. It is mostly zeros, and compresses to about a tenth."""
+
+    def pack(batches):
+        codec, width = pa.Codec(_CODEC), record["numerics"].shape[1]
+        for batch in batches:
+            records = np.empty(len(batch), record)
+            records["codes"] = to_tensor(batch["cat_seq"])
+            numerics = to_tensor(batch["num_seq"])[..., -width:].astype(np.float32)
+            records["numerics"] = without_infinity(numerics)
+            records["labels"] = to_tensor(batch["scaled_labels"])
+            records["baseline"] = batch[BASELINE].to_numpy(zero_copy_only=False)
+            packed = pa.array([codec.compress(one.tobytes(), True) for one in records], pa.binary())
+            yield batch.select(keep).append_column("record", packed)
+
+    if BASELINE not in sequences.columns:
+        sequences = sequences.withColumn(BASELINE, F.lit(None).cast("double"))
+    schema = f"{sequences.select(keep).schema.toDDL()}, record binary"
+    inputs = dict.fromkeys([*keep, "cat_seq", "num_seq", "scaled_labels", BASELINE])
+    return sequences.select(*inputs).mapInArrow(pack, schema)
 
 
 @contextmanager
-def cached_shards(
+def cached_deck(
     sequences: DataFrame,
-    counts: Mapping[str, int],
+    schedules: Mapping[str, Schedule],
     descents: Mapping[str, Descent],
     spec: PanelSpec,
-) -> Iterator[Shards]:
-    """Hash each cohort's train and validation sequences into ``counts[cohort]`` shards.
+) -> Iterator[Deck]:
+    """Number the train and validation sequences of the scheduled cohorts, and keep them at hand.
 
-    Each shard is packed into one compressed value. Its mostly zero records take a tenth of the
-    memory that way, and every epoch hands them to Python in one piece. A lost shard is rebuilt
-    from its lineage, in the same order.
+    The numbered records are on shared storage, so those of a lost executor are only read again.
     """
     with_value = any(descent.architecture.uses_value for descent in descents.values())
     numerics = len(spec.numerics if with_value else spec.behaviour)
     record = np.dtype(
         [
+            ("baseline", np.float64),
             ("codes", np.int32, (spec.steps, len(spec.categories))),
             ("numerics", np.float32, (spec.steps, numerics)),
             ("labels", np.float32, (spec.horizons,)),
         ]
     )
+    keep = [COHORT, ENTITY, SPLIT, *["cat_seq"] * any(one.held for one in descents.values())]
+    cohort_no = position_in(schedules, COHORT)
+    split_no = 2 * cohort_no + (F.col(SPLIT) == VAL).cast("int")
+    packed = _packed(sequences.where((cohort_no >= 0) & (F.col(SPLIT) != TEST)), record, keep)
+    key = draw_key(spec.seed, SPLIT, ENTITY)
+    ranked, sizes = rank_by_draw(packed, key, split_no, 2 * len(schedules))
 
-    def as_records(batch):
-        records = np.empty(len(batch), record)
-        records["codes"] = to_tensor(batch["cat_seq"])
-        records["numerics"] = without_infinity(to_tensor(batch["num_seq"])[..., -numerics:])
-        records["labels"] = to_tensor(batch["scaled_labels"])
-        return records
-
-    def pack(batches):
-        if batches := list(batches):
-            records = np.concatenate([as_records(batch) for batch in batches])
-            row = {name: batches[0][name][0].as_py() for name in (COHORT, "shard")}
-            row["rows"] = len(records)
-            row["train_rows"] = sum(pc.equal(batch[SPLIT], TRAIN).true_count for batch in batches)
-            row["records"] = pa.compress(records.view(np.uint8), _CODEC, asbytes=True)
-            yield pa.RecordBatch.from_pylist([row])
-
-    cohort_no = position_in(counts, COHORT)
-    shard_count = F.get(constant(list(counts.values()), "array<int>"), cohort_no)
-    first_part = F.get(constant([0, *accumulate(counts.values())], "array<int>"), cohort_no)
-    rows = (
-        sequences.where((cohort_no >= 0) & (F.col(SPLIT) != TEST))
-        .withColumn("shard", F.pmod(F.xxhash64(ENTITY), shard_count).cast("int"))
-        .repartitionById(sum(counts.values()), first_part + F.col("shard"))
-        .sortWithinPartitions(F.col(SPLIT) != TRAIN, ENTITY)
-        .select(COHORT, "shard", SPLIT, "cat_seq", "num_seq", "scaled_labels")
-        .mapInArrow(pack, _SHARD)
+    pairs = zip(schedules.values(), sizes[1::2])
+    tasks = [max(schedule.workers, ceil(val / MAX_SHARD_ROWS)) for schedule, val in pairs]
+    plans = [
+        {"workers": schedule.workers, "steps": schedule.steps, "tasks": own, "first_task": first}
+        for schedule, own, first in zip(schedules.values(), tasks, accumulate(tasks, initial=0))
+    ]
+    listed = constant(plans, "array<struct<workers: long, steps: long, tasks: int, first_task: int>>")
+    rows = ranked.withColumns(
+        {
+            "place": F.col("draw_rank") - 1,
+            "total": F.get(constant(sizes, "array<bigint>"), split_no),
+            "plan": F.get(listed, cohort_no),
+        }
     )
-    with cached(rows):
-        yield Shards(rows, record, max(counts.values()), descents)
+    rounds = max(schedule.rounds for schedule in schedules.values())
+    with cached(rows.drop(ENTITY, "draw_rank")) as rows:
+        yield Deck(rows, record, descents, cloudpickle.dumps(descents), tasks, rounds)

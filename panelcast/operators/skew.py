@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import constant
+from panelcast.functions.literals import constant, quote
 from panelcast.runtime.session import shuffle_partitions
 from panelcast.spec import ENTITY, LOADED, ROW_KEY, TIME
 
@@ -53,6 +53,17 @@ def spread(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.hash(*columns, F.spark_partition_id()), 1)
 
 
+def salt_of(rows: DataFrame, identity: Sequence[str]) -> Column:
+    """A salt that spreads rows evenly over all partitions, by the columns that tell them apart."""
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.xxhash64(*map(quote, identity)), F.lit(salts))
+
+
+def salted_copies(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table's rows, once for each ``_salt`` that ``rows`` have with the same keys."""
+    return rows.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
+
+
 class CrowdedId(NamedTuple):
     entity: str
     rows: int

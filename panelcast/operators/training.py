@@ -1,23 +1,28 @@
 """Distributed training by local AdamW and weight averaging (McMahan et al., 2017).
 
-Customers are hashed into shards of bounded size, shuffled there once and cached. In every epoch
-each shard starts from the shared weights and runs minibatch AdamW over its own customers in a
-fresh order. The weights and optimiser moments are then averaged by shard size. A shard updates and
-returns only the embedding rows of its own codes, each of which is averaged over those that hold it.
-
-One Spark job is one epoch of all models being trained. It also validates the weights that it
-starts from, which saves a second pass; the epoch it trains is discarded if they turn out to be
-the last. Shards, seeds and the order of every sum follow from the data alone, so retried tasks
-and resumed fits give the same model, on a cluster of any size.
+Every epoch deals all customers afresh into batches, and the batches to the workers. In each of its
+rounds, every worker starts from the shared weights and takes a step of AdamW per batch. The weights
+and both moments are then averaged by the workers' numbers of customers, and an embedding row over
+those who used it. The successive steps of an epoch thus grow with the data, and the tasks of a
+round with the cluster.
+
+The layers and the held embedding rows meet on the driver, and their size does not depend on the
+data. All other embedding rows stay a Spark table, as ``operators.vectors`` describes.
+
+A round serves all models being trained. An epoch's first round also validates the weights that it
+starts from, which saves a pass; its steps are discarded if those turn out to be the last. For a
+given number of workers, batches, seeds and the order of every sum follow from the data alone, so
+retried tasks and resumed fits give the same model.
 """
 
 from __future__ import annotations
 
 import io
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from math import prod
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote as url_quote
 
 import numpy as np
@@ -31,14 +36,22 @@ from panelcast.operators.models import (
     Epoch,
     Forecaster,
     ModelOptions,
-    Shapes,
     family,
+    held_rows,
     parameter_shapes,
     table_readers,
 )
-from panelcast.operators.shards import cached_shards
+from panelcast.operators.shards import Deck, Results, Schedule, Turn, cached_deck
+from panelcast.operators.vectors import (
+    HELD_CODES,
+    STATES_SCHEMA,
+    RemoteStates,
+    initial_vectors,
+    with_zero_moments,
+)
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.folders import Folder
+from panelcast.runtime.workspace import cached
 from panelcast.spec import COHORT, EVERYONE, SPLIT, SPLITS, TRAIN, PanelSpec
 
 log = logging.getLogger(__name__)
@@ -54,9 +67,13 @@ class TrainingSettings:
     AdamW's ``epsilon`` is far above the usual 1e-8. Most features and categories are rare, and
     without that damping their few gradients get full-size steps and are learned by heart.
 
-    A cohort gets one shard for every ``shard_rows`` training rows, at any size. Larger shards
-    mean fewer tasks, and more steps between two averages.
-    At most ``fan_in`` shard results meet in one place.
+    At most ``workers`` batches are worked on side by side; by default, one per core of the cluster.
+    A cohort uses only as many as it can give about ``shard_rows`` customers each. At most
+    ``fan_in`` of their results meet in one place. Every task holds the first ``held_codes`` rows of
+    each embedding table.
+
+    With ``reshuffle_validation``, the validation batches change with the epochs too. The mean of
+    their means then moves by chance, so rises are judged on the mean over all customers.
     """
 
     max_epochs: int = 50
@@ -68,26 +85,28 @@ class TrainingSettings:
     epsilon: float = 3e-5
     shard_rows: int = 1_280
     fan_in: int = 64
+    workers: int | None = None
+    held_codes: int = HELD_CODES
+    reshuffle_validation: bool = False
 
     def __post_init__(self):
-        sizes = {name: value for name, value in asdict(self).items() if name != "weight_decay"}
-        if min(sizes.values()) <= 0 or self.weight_decay < 0 or self.fan_in < 2:
+        given = {name: value for name, value in asdict(self).items() if value is not None}
+        may_be_zero = [given.pop(n) for n in ("weight_decay", "held_codes", "reshuffle_validation")]
+        if min(given.values()) <= 0 or min(may_be_zero) < 0 or self.fan_in < 2:
             raise ValueError(f"settings must be positive, and the fan-in at least 2: {self}")
 
-    def shard_count(self, rows: int) -> int:
-        return -(-rows // self.shard_rows)
-
 
 DEFAULT_TRAINING = TrainingSettings()
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A model to train, on the sequences of one cohort."""
+    """A model to train on the sequences of one cohort, from scratch or from another, ``start``."""
 
     name: str
     architecture: Architecture
     cohort: str = EVERYONE
+    start: Forecaster | None = field(default=None, repr=False)
 
     @classmethod
     def of_family(cls, name: str, options: ModelOptions | None = None, **changes) -> Candidate:
@@ -123,62 +142,107 @@ class TrainingSet:
 
 @dataclass
 class _Run:
-    """The progress of one candidate. ``train_loss`` is set while its weights await validation."""
+    """The progress of one candidate. ``trained`` counts the batches that await validation."""
 
     name: str
     descent: Descent
-    patience: int
-    last_epoch: int
-    state: np.ndarray
-    updates: float = 0.0
+    schedule: Schedule
+    settings: TrainingSettings
+    state: np.ndarray | None = None
+    remote: RemoteStates | None = None
     epochs: list[Epoch] = field(default_factory=list)
-    train_loss: float | None = None
+    trained: Counter = field(default_factory=Counter)
+
+    @classmethod
+    def of(
+        cls,
+        candidate: Candidate,
+        data: TrainingSet,
+        vocabulary: Vocabulary,
+        spec: PanelSpec,
+        settings: TrainingSettings,
+    ) -> _Run:
+        """A run that has yet to ``begin`` or to be resumed."""
+        architecture, cohort, start = candidate.architecture, candidate.cohort, candidate.start
+        if not (rows := data.size(TRAIN, cohort)):
+            raise ValueError(f"there are no training sequences for {candidate.name}")
+        shapes = parameter_shapes(architecture, vocabulary, spec, cohort)
+        held = held_rows(architecture, vocabulary, spec, cohort, settings.held_codes)
+        if start:
+            if start.shapes != shapes:
+                raise ValueError(f"{candidate.name} has other shapes than {start.name}")
+            held = start.network.held
+        descent = Descent(
+            cohort,
+            architecture,
+            shapes | {name: (len(codes), shapes[name][1]) for name, codes in held.items()},
+            table_readers(architecture, spec),
+            spec.seed,
+            settings.batch_size,
+            settings.learning_rate,
+            settings.rate_decay,
+            settings.weight_decay,
+            settings.epsilon,
+            held,
+            tuple(f"emb_{name}" for name in architecture.zero_for_code_0),
+        )
+        schedule = Schedule.of(rows, settings.batch_size, settings.shard_rows, settings.workers)
+        return cls(candidate.name, descent, schedule, settings)
+
+    def begin(self, data: TrainingSet, start: Forecaster | None) -> None:
+        self.state = self.descent.initial_state(data.mean_labels[self.descent.cohort])
+        if start:
+            for name, values in unflatten(self.state[0], self.descent.shapes).items():
+                values[:] = start.network.params[name]
+        if self.descent.held:
+            spark = data.sequences.sparkSession
+            vectors = start.remote if start else initial_vectors(spark, self.descent)
+            self.remote = RemoteStates(with_zero_moments(vectors))
 
     @property
     def is_over(self) -> bool:
         rises = self.epochs[-1].rises if self.epochs else 0
-        return len(self.epochs) >= self.last_epoch or rises >= self.patience
-
-    def next_visit(self) -> dict:
-        validate = self.train_loss is not None
-        epoch_no = len(self.epochs) + validate + 1
-        return {
-            "state": self.state,
-            "updates": self.updates,
-            "validate": validate,
-            "epoch_no": epoch_no if epoch_no <= self.last_epoch else None,
-        }
-
-    def advance(self, outcome: Outcome, journal: _Journal | None) -> None:
-        """Take in a pass: close the epoch that it validated, and adopt the one that it trained."""
-        counters = dict(zip(COUNTERS, outcome.counters.tolist()))
-        if self.train_loss is not None:
-            self._close_epoch(counters)
-            if journal:
-                journal.save(self)
-        if not self.is_over:
-            average = outcome.sums[:-1] / outcome.sums[-1]
-            if not np.isfinite(average).all():
-                raise FloatingPointError(f"{self.name} diverged; lower the learning rate")
-            self.state[:, outcome.positions] = average
-            self.updates = counters["updates"] / counters["rows"]
-            self.train_loss = counters["loss"] / counters["batches"]
-
-    def _close_epoch(self, counters: Mapping[str, float]) -> None:
+        return len(self.epochs) >= self.settings.max_epochs or rises >= self.settings.patience
+
+    @property
+    def next_epoch(self) -> int:
+        return len(self.epochs) + bool(self.trained) + 1
+
+    def turn(self, epoch_no: int, round_no: int) -> Turn:
+        updates = (epoch_no - 1) * self.schedule.updates + round_no * self.schedule.steps
+        validates = round_no == 0 and bool(self.trained)
+        return Turn(self.state, self.remote, updates, validates, epoch_no <= self.settings.max_epochs)
+
+    def close_epoch(self, counters: Mapping[str, float]) -> None:
         val_loss, val_mse, rises = None, None, 0
         if counters["val_rows"]:
             val_loss = counters["val_loss"] / counters["val_batches"]
             val_mse = counters["val_error"] / counters["val_rows"]
-            if self.epochs and val_loss > self.epochs[-1].val_loss:
-                rises = self.epochs[-1].rises + 1
-        self.epochs.append(Epoch(len(self.epochs) + 1, self.train_loss, val_loss, val_mse, rises))
-        self.train_loss = None
+            for last in self.epochs[-1:]:
+                by_customer = self.settings.reshuffle_validation
+                rose = val_mse > last.val_mse if by_customer else val_loss > last.val_loss
+                rises = last.rises + 1 if rose else 0
+        train_loss = self.trained["loss"] / self.trained["batches"]
+        self.epochs.append(Epoch(len(self.epochs) + 1, train_loss, val_loss, val_mse, rises))
+        self.trained.clear()
         log.info("%s: %s", self.name, self.epochs[-1])
 
+    def adopt(self, outcome: Outcome, results: Results) -> None:
+        """Go on from the averages of a round."""
+        average = outcome.sums[:-1] / outcome.sums[-1]
+        if not np.isfinite(average).all():
+            raise FloatingPointError(f"{self.name} diverged; lower the learning rate")
+        if self.remote:
+            self.remote.average(results.changes(self.name))
+        self.state[:, outcome.positions] = average
+        self.trained.update(dict(zip(COUNTERS, outcome.counters.tolist())))
+
     def forecaster(self) -> Forecaster:
-        params = unflatten(self.state[0].astype(np.float64), self.descent.shapes)
-        network = Network(self.descent.architecture, params, readers=self.descent.readers)
-        return Forecaster(self.name, network, self.descent.cohort, tuple(self.epochs))
+        descent = self.descent
+        params = unflatten(self.state[0].astype(np.float64), descent.shapes)
+        network = Network(descent.architecture, params, readers=descent.readers, held=descent.held)
+        remote = self.remote and self.remote.vectors()
+        return Forecaster(self.name, network, descent.cohort, tuple(self.epochs), remote)
 
 
 @dataclass(frozen=True)
@@ -189,6 +253,12 @@ class _Journal:
     data: TrainingSet
     settings: TrainingSettings
 
+    def cores_at_the_start(self, now: int) -> int:
+        """A fit that resumes on a cluster of another size keeps its number of workers."""
+        if not self.folder.read_marker("cluster.json"):
+            self.folder.write_marker("cluster.json", {"cores": now})
+        return self.folder.read_marker("cluster.json")["cores"]
+
     def _setup(self, run: _Run) -> str:
         cohort = run.descent.cohort
         data = self.data.size(TRAIN, cohort), self.data.mean_labels[cohort]
@@ -199,32 +269,46 @@ class _Journal:
         content = io.BytesIO()
         np.save(content, run.state)
         self.folder.write_bytes(f"{stem}.npy", content.getvalue())
-        marker = {"setup": self._setup(run), "updates": run.updates, "epochs": run.epochs}
-        self.folder.write_marker(f"{stem}.json", marker | {"state": f"{stem}.npy"})
+        if run.remote:
+            run.remote.states.write.parquet(self.folder / f"{stem}.vectors", "overwrite")
+        marker = {"setup": self._setup(run), "epochs": run.epochs, "stem": stem}
+        self.folder.write_marker(f"{stem}.json", marker)
 
-    def resume(self, run: _Run) -> None:
+    def resume(self, run: _Run) -> bool:
+        """Put a run where its last saved epoch left it, if there is one."""
         name = url_quote(run.name, safe="")
         marker = self.folder.last_marker(name)
         if not marker:
-            return
+            return False
         if marker["setup"] != self._setup(run):
             raise ValueError(f"{self.folder / name} holds a fit of other settings or data")
-        run.updates, run.epochs = marker["updates"], [Epoch(*epoch) for epoch in marker["epochs"]]
-        run.state = np.load(io.BytesIO(self.folder.read_bytes(marker["state"])))
+        stem, run.epochs = marker["stem"], [Epoch(*epoch) for epoch in marker["epochs"]]
+        run.state = np.load(io.BytesIO(self.folder.read_bytes(f"{stem}.npy")))
+        if run.descent.held:
+            reader = self.folder.spark.read.schema(STATES_SCHEMA)
+            run.remote = RemoteStates(reader.parquet(self.folder / f"{stem}.vectors"))
         log.info("%s resumes after epoch %d", run.name, len(run.epochs))
-
-
-def initial_state(shapes: Shapes, mean_labels: Sequence[float], seed: int) -> np.ndarray:
-    """Small random weights with a head that starts near the mean label, and zero moments."""
-    state = np.zeros((3, sum(map(prod, shapes.values()))), np.float32)
-    params, noise = unflatten(state[0], shapes), np.random.default_rng(seed)
-    for values in params.values():
-        if values.ndim > 1:
-            values[:] = noise.uniform(-1, 1, values.shape) * prod(values.shape[1:]) ** -0.5
-    for name in params.keys() & {"head_w", "highway_w"}:
-        params[name] *= 0.1
-    params["head_b"][:] = mean_labels
-    return state
+        return True
+
+
+def _play_round(
+    deck: Deck, round_no: int, runs: Sequence[_Run], journal: _Journal | None, batch_log: str | None
+) -> None:
+    turns = {run.name: run.turn(deck.epoch_no, round_no) for run in runs}
+    results = deck.play(round_no, turns)
+    is_read_again = batch_log or any(run.remote for run in runs)
+    with cached(results.rows) if is_read_again else nullcontext():
+        outcomes = results.outcomes(runs[0].settings.fan_in)
+        if batch_log:
+            results.batch_log().write.parquet(batch_log, "append")
+        for run in runs:
+            outcome = outcomes[run.name]
+            if turns[run.name].validates:
+                run.close_epoch(dict(zip(COUNTERS, outcome.counters.tolist())))
+                if journal:
+                    journal.save(run)
+            if not run.is_over:
+                run.adopt(outcome, results)
 
 
 def fit_forecasters(
@@ -235,45 +319,41 @@ def fit_forecasters(
     settings: TrainingSettings = DEFAULT_TRAINING,
     progress: Folder | None = None,
     pause_after: int | None = None,
+    batch_log: str | None = None,
 ) -> list[Forecaster]:
     """Train the candidates side by side on mean squared error, and keep their last weights.
 
     Each stops once its validation loss has risen ``patience`` epochs in a row. With ``progress``,
     every finished epoch is saved there and a later call goes on from the last one.
     ``pause_after`` ends this call early, at that epoch. Test sequences play no part.
+
+    ``batch_log`` is a Parquet folder that gets a line for every batch. A model that stops early
+    leaves those of one discarded round there, with an epoch beyond its last.
     """
     if len({candidate.name for candidate in candidates}) != len(candidates):
         raise ValueError("every candidate needs a name of its own")
     journal = progress and _Journal(progress, data, settings)
-    last_epoch = min(settings.max_epochs, pause_after or settings.max_epochs)
-    runs = []
-    for candidate in candidates:
-        if not data.size(TRAIN, candidate.cohort):
-            raise ValueError(f"there are no training sequences for {candidate.name}")
-        shapes = parameter_shapes(candidate.architecture, vocabulary, spec, candidate.cohort)
-        descent = Descent(
-            candidate.cohort,
-            candidate.architecture,
-            shapes,
-            table_readers(candidate.architecture, spec),
-            spec.seed,
-            settings.batch_size,
-            settings.learning_rate,
-            settings.rate_decay,
-            settings.weight_decay,
-            settings.epsilon,
-        )
-        state = initial_state(shapes, data.mean_labels[candidate.cohort], spec.seed)
-        runs.append(_Run(candidate.name, descent, settings.patience, last_epoch, state))
-        if journal:
-            journal.resume(runs[-1])
+    cores = data.sequences.sparkSession.sparkContext.defaultParallelism
+    settings = replace(
+        settings,
+        max_epochs=min(settings.max_epochs, pause_after or settings.max_epochs),
+        workers=settings.workers or (journal.cores_at_the_start(cores) if journal else cores),
+    )
+    runs = [_Run.of(candidate, data, vocabulary, spec, settings) for candidate in candidates]
+    for run, candidate in zip(runs, candidates):
+        if not (journal and journal.resume(run)):
+            run.begin(data, candidate.start)
 
     if not all(run.is_over for run in runs):
-        counts = {c.cohort: settings.shard_count(data.size(TRAIN, c.cohort)) for c in candidates}
+        schedules = {run.descent.cohort: run.schedule for run in runs}
         descents = {run.name: run.descent for run in runs}
-        with cached_shards(data.sequences, counts, descents, spec) as shards:
+        with cached_deck(data.sequences, schedules, descents, spec) as deck:
             while active := [run for run in runs if not run.is_over]:
-                done = shards.visit({run.name: run.next_visit() for run in active}, settings.fan_in)
-                for run in active:
-                    run.advance(done[run.name], journal)
+                epoch_no = min(run.next_epoch for run in active)
+                due = [run for run in active if run.next_epoch == epoch_no]
+                with deck.dealt(epoch_no, settings.reshuffle_validation) as dealt:
+                    for round_no in range(deck.rounds):
+                        due = [one for one in due if round_no < one.schedule.rounds]
+                        if due := [one for one in due if not one.is_over]:
+                            _play_round(dealt, round_no, due, journal, batch_log)
     return [run.forecaster() for run in runs]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +15,15 @@ from panelcast.kernels.network import Bag
 from panelcast.operators import audits, embeddings
 from panelcast.operators.datasets import Everyone
 from panelcast.operators.history import distinct_rows
-from panelcast.operators.models import BAGS, read_parameters
+from panelcast.operators.models import BAGS
 from panelcast.operators.scaling import Ranges, measure_ranges
 from panelcast.operators.sequences import inputs_for_all
+from panelcast.operators.stages import CategoryCoder, RangeScaler
 from panelcast.operators.vocabulary import rank_categories
 from panelcast.plans.inputs import Inputs
 from panelcast.runtime.bounded import local_frame
 from panelcast.runtime.session import run_together
+from panelcast.runtime.workspace import output_folder
 from panelcast.spec import (
     COHORT,
     DEFAULT_SPEC,
@@ -80,6 +83,44 @@ def scale_labels(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_S
     )
 
 
+def event_total_stage(spec: PanelSpec) -> SQLTransformer:
+    """A stage that adds ``event_total``: the sum of a row's event counts, null if all are null."""
+    counts = list(map(quote, spec.event_counts))
+    total = " + ".join(f"coalesce({name}, 0L)" for name in counts)
+    column = f"if(coalesce({', '.join(counts)}) IS NULL, NULL, {total}) AS event_total"
+    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")
+
+
+def fit_feature_chain(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target_min: float = 0.0,
+    target_max: float = 1.0,
+    spec: PanelSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Fit coding and scaling as one ``pyspark.ml`` pipeline, save it, and apply it as loaded back.
+
+    The pipeline starts with a stage of the kind that a caller would add, which derives a feature
+    that is then scaled like the others. It is fitted on the history rows of the train customers,
+    saved in the new folder ``feature_chain``, and applied to every snapshot row.
+    """
+    numerics = [*spec.numerics, "event_total"]
+    stages = [
+        event_total_stage(spec),
+        CategoryCoder(inputCols=list(spec.categories)),
+        RangeScaler(inputCols=numerics, min=target_min, max=target_max),
+    ]
+    path = output_folder(spark, output_dir, "fit_feature_chain") / "feature_chain"
+    inputs = Inputs(spark, data_dir, spec)
+    splits, crowd = run_together(spark, lambda: inputs.splits(keep_labels=False), inputs.crowd)
+    train = crowd.join(inputs.history, splits.only(TRAIN).select(ENTITY))
+    Pipeline(stages=stages).fit(train).save(path)
+    rows = PipelineModel.load(path).transform(inputs.table("snapshots"))
+    scaled = array_of(numerics, "double").alias("scaled_features")
+    return rows.select(*ROW_KEY, *map(quote, spec.code_columns), scaled)
+
+
 def apply_stored_fit(
     spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
@@ -106,16 +147,20 @@ def _codes(categories: Sequence[str]) -> list[Column]:
     return [F.col(quote(code_column(name))) for name in categories]
 
 
+def _own_tables(spec: PanelSpec) -> list[str]:
+    return [f"emb_{name}" for name in spec.categories]
+
+
 def _coded_rows(
-    inputs: Inputs, model: str, categories: Sequence[str]
-) -> tuple[DataFrame, Mapping[str, np.ndarray]]:
-    """The distinct history rows with their stored codes, and a stored model's parameters."""
-    vocabulary, parameters = run_together(
+    inputs: Inputs, model: str, tables: Sequence[str], categories: Sequence[str]
+) -> tuple[DataFrame, embeddings.Tables]:
+    """The distinct history rows with their stored codes, and some tables of a stored model."""
+    vocabulary, stored = run_together(
         inputs.spark,
         inputs.stored_vocabulary,
-        lambda: read_parameters(inputs.table("model_weights"), [model])[model],
+        lambda: embeddings.stored_tables(inputs.table("model_weights"), model, tables),
     )
-    return distinct_rows(vocabulary.encode(inputs.history), *_codes(categories)), parameters
+    return distinct_rows(vocabulary.encode(inputs.history), *_codes(categories)), stored
 
 
 def embed_categories(
@@ -131,16 +176,13 @@ def embed_categories(
     In the categories named by ``zero_for_code_0``, code 0 gets the zero vector. ``column_each``
     gives every category a column ``<category>_embedding`` instead.
     """
-    rows, parameters = _coded_rows(Inputs(spark, data_dir, spec), model, spec.categories)
-    tables = embeddings.activated_tables(parameters, spec.categories, zero_for_code_0)
-    codes = _codes(spec.categories)
+    inputs, codes = Inputs(spark, data_dir, spec), _codes(spec.categories)
+    rows, stored = _coded_rows(inputs, model, _own_tables(spec), spec.categories)
+    tables = embeddings.activated_tables(stored, spec.categories, zero_for_code_0)
     if not column_each:
-        return rows.select(*ROW_KEY, embeddings.embedding(tables, codes).alias("embedding"))
-    vectors = (
-        embeddings.vector(tables[name], code).alias(f"{name}_embedding")
-        for name, code in zip(spec.categories, codes)
-    )
-    return rows.select(*ROW_KEY, *vectors)
+        return embeddings.with_embedding(rows, tables, codes, ROW_KEY).select(*ROW_KEY, "embedding")
+    lookups = {f"{name}_embedding": (tables[name], [code]) for name, code in zip(tables, codes)}
+    return embeddings.with_vectors(rows, lookups, ROW_KEY).select(*ROW_KEY, *map(quote, lookups))
 
 
 def embed_sequences(
@@ -151,14 +193,16 @@ def embed_sequences(
     A history with more rows than there are dates keeps the last row of each date.
     """
     inputs = Inputs(spark, data_dir, spec)
-    crowd, ((stored,), fit) = run_together(
-        spark, inputs.crowd, lambda: inputs.stored_models([model])
+    crowd, fit, stored = run_together(
+        spark,
+        inputs.crowd,
+        inputs.stored_fit,
+        lambda: embeddings.stored_tables(inputs.table("model_weights"), model, _own_tables(spec)),
     )
     categories_only = replace(spec, measures=(), event_counts=())
-    tables = embeddings.activated_tables(stored.network.params, spec.categories)
-    return inputs_for_all(inputs.history, crowd, fit, categories_only).select(
-        ENTITY, embeddings.sequence_embedding(tables, "cat_seq").alias("embedding_seq")
-    )
+    padded = inputs_for_all(inputs.history, crowd, fit, categories_only)
+    tables = embeddings.activated_tables(stored, spec.categories)
+    return embeddings.sequence_embeddings(padded, tables)
 
 
 def embed_category_bag(
@@ -170,9 +214,7 @@ def embed_category_bag(
 ) -> DataFrame:
     """Embed related categories through one shared table and sum their vectors, per snapshot."""
     categories = [name for bag in bags for name in bag.categories]
-    rows, tables = _coded_rows(Inputs(spark, data_dir, spec), model, categories)
-    vectors = (
-        embeddings.bag(tables[f"bag_{name}"], _codes(members)).alias(f"{name}_vector")
-        for name, members, _ in bags
-    )
-    return rows.select(*ROW_KEY, *vectors)
+    names = [f"bag_{bag.name}" for bag in bags]
+    rows, tables = _coded_rows(Inputs(spark, data_dir, spec), model, names, categories)
+    lookups = {f"{name}_vector": (tables[f"bag_{name}"], _codes(own)) for name, own, _ in bags}
+    return embeddings.with_vectors(rows, lookups, ROW_KEY).select(*ROW_KEY, *map(quote, lookups))

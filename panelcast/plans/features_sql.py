@@ -51,6 +51,25 @@ SELECT entity_id, split, horizon, label,
     min_value, max_value
 FROM bounded"""
 
+_FITTED_CODE = STORED_CODE.replace("model_codes", "vocabulary") + " AS cat_{0}"
+_WITH_EVENT_TOTAL = f"""[{USABLE_VALUE}, {each("{0}", SPEC.behaviour)},
+    list_sum([{each("{0}", SPEC.event_counts)}])::DOUBLE]"""
+
+CHAINED_FEATURES = f"""
+WITH {EVERYONE_SPLIT}, {VOCABULARY},
+extremes AS (
+    SELECT place, min(x) AS low, max(x) AS high
+    FROM (
+        SELECT unnest(xs) AS x, generate_subscripts(xs, 1) AS place
+        FROM (SELECT {_WITH_EVENT_TOTAL} AS xs FROM train)
+    ) GROUP BY place
+),
+bounds AS (SELECT list(low ORDER BY place) lows, list(high ORDER BY place) highs FROM extremes)
+SELECT entity_id, snapshot_time, loaded_at, {each(_FITTED_CODE, SPEC.categories)},
+    [coalesce((v[1] - v[2]) / nullif(v[3] - v[2], 0), 0)
+        FOR v IN list_zip({_WITH_EVENT_TOTAL}, lows, highs)] AS scaled_features
+FROM (SELECT *, {WITH_BOUNDS} FROM snapshots) r"""
+
 ENCODED_SNAPSHOTS = f"""
 WITH {STORED_BOUNDS},
 scaled AS (SELECT *, {STORED_SCALED} AS numerics FROM (SELECT *, {WITH_BOUNDS} FROM snapshots))

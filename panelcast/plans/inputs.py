@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from panelcast.operators.models import STORED_MODELS, Forecaster, load_forecaste
 from panelcast.operators.sampling import Splits, assign_splits
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.skew import Crowd
+from panelcast.operators.vectors import rows_of_parameters
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.session import run_together
@@ -110,11 +111,13 @@ class Inputs:
         unknown = [name for name in names if name not in STORED_MODELS]
         if unknown:
             raise ValueError(f"no stored model is called {', '.join(unknown)}")
+        weights = self.table("model_weights")
         parameters, fit = run_together(
-            self.spark, lambda: read_parameters(self.table("model_weights"), names), self.stored_fit
+            self.spark, partial(read_parameters, weights, names), self.stored_fit
         )
+        vectors = partial(rows_of_parameters, weights)
         models = [
-            load_forecaster(name, STORED_MODELS[name], arrays, fit.vocabulary, self.spec)
+            load_forecaster(name, STORED_MODELS[name], arrays, vectors, fit.vocabulary, self.spec)
             for name, arrays in parameters.items()
         ]
         return models, fit

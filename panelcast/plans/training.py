@@ -379,7 +379,7 @@ def fit_category_embeddings(
     folder = output_folder(spark, output_dir, "fit_category_embeddings")
     experiment = Experiment.prepare(Inputs(spark, data_dir, spec), folder)
     (trained,) = experiment.train(candidates, settings)
-    tables = embeddings.activated_tables(trained.network.params, spec.categories)
+    tables = embeddings.activated_tables(embeddings.learned_tables(spark, trained), spec.categories)
     lookup = embeddings.lookup_table(tables, experiment.fit.vocabulary)
     lookup.write.parquet(folder / "embeddings", mode="overwrite")
     return spark.read.schema(lookup.schema).parquet(folder / "embeddings")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote as url_quote
 from uuid import uuid4
 
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant
 from panelcast.kernels.network import Architecture
+from panelcast.operators.embeddings import learned_tables
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.models import Forecaster, load_forecaster, read_parameters
 from panelcast.operators.scaling import Ranges
+from panelcast.operators.vectors import VECTORS_SCHEMA, rows_of_parameters
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.bounded import local_frame
 from panelcast.runtime.folders import Folder
@@ -32,11 +34,15 @@ SCHEMAS = {
         f"{MODEL} string, epoch_no int, train_loss double, val_loss double, val_mse double,"
         " rises int"
     ),
+    "model_vectors": f"{MODEL} string, {VECTORS_SCHEMA}",
 }
 
 
 class ModelStore:
-    """Four Parquet tables partitioned by model name, and one marker per model.
+    """Parquet tables partitioned by model name, and one marker per model.
+
+    ``model_weights`` has a row per parameter. An embedding table with remote rows lies in
+    ``model_vectors`` instead, with a row per code.
 
     The marker holds the architecture, and an id that models with the same fit share. It is blanked
     before a save and written after it, so a half-replaced model is never loaded.
@@ -59,20 +65,40 @@ class ModelStore:
         target = Folder(self.spark, table_path(self.folder.path, table))
         replace_partitions(rows, target, MODEL, names)
 
+    def _has_vectors(self) -> bool:
+        return self.folder.has("model_vectors.parquet")
+
+    def _vectors(self) -> DataFrame:
+        cells = rows_of_parameters(self._read("model_weights"))
+        return cells.unionByName(self._read("model_vectors")) if self._has_vectors() else cells
+
+    def _large_tables(self, forecasters: Sequence[Forecaster]) -> DataFrame:
+        parts = (
+            table.rows.withColumns({MODEL: F.lit(model.name), "param_name": F.lit(name)})
+            for model in forecasters
+            for name, table in learned_tables(self.spark, model).items()
+            if name in model.network.held
+        )
+        nothing = local_frame(self.spark, [], SCHEMAS["model_vectors"])
+        return reduce(DataFrame.unionByName, parts, nothing)
+
     def save(self, forecasters: Sequence[Forecaster], fit: FeatureFit) -> None:
         """Save models under their names; only those names are replaced."""
         weights, ranges, losses, names_by_cohort = [], [], [], {}
         for model in forecasters:
             cohort = EVERYONE if model.cohort is None else model.cohort
             params, own_ranges = model.network.params, fit.ranges.by_cohort[cohort]
-            weights += [(model.name, key, p.shape, p.ravel()) for key, p in params.items()]
+            whole = {key: p for key, p in params.items() if key not in model.network.held}
+            weights += [(model.name, key, p.shape, p.ravel()) for key, p in whole.items()]
             ranges += [(model.name, feature, *bounds) for feature, bounds in own_ranges.items()]
             losses += [(model.name, *epoch) for epoch in model.epochs]
             names_by_cohort.setdefault(cohort, []).append(model.name)
             self.folder.write_marker(self._marker(model.name), {})
         users = constant(names_by_cohort, "map<string, array<string>>")[F.col(COHORT)]
         codes = fit.vocabulary.table.withColumn(MODEL, F.explode(users)).drop(COHORT)
-        contents = zip(SCHEMAS, (weights, codes, ranges, losses))
+        contents = list(zip(SCHEMAS, (weights, codes, ranges, losses)))
+        if self._has_vectors() or any(model.network.held for model in forecasters):
+            contents.append(("model_vectors", self._large_tables(forecasters)))
         names = [model.name for model in forecasters]
         run_together(self.spark, *(partial(self._write, names, *content) for content in contents))
         save_id = uuid4().hex
@@ -107,7 +133,10 @@ class ModelStore:
             lambda: Ranges.from_table(self._read("model_ranges").where(own)),
         )
         shapes = {name: Architecture(**marker["architecture"]) for name, marker in markers.items()}
-        models = [load_forecaster(n, shapes[n], arrays[n], vocabulary, spec) for n in markers]
+        models = [
+            load_forecaster(name, shapes[name], arrays[name], self._vectors, vocabulary, spec)
+            for name in markers
+        ]
         return models, FeatureFit(vocabulary, ranges)
 
     def losses(self) -> DataFrame:

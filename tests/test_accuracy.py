@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,11 @@ from panelcast.operators.history import summarise
 from panelcast.operators.models import BAGS, FAMILIES, LOOKBACK_MODELS, family
 from panelcast.operators.training import DEFAULT_TRAINING, Candidate
 from panelcast.plans import datasets, training
-from panelcast.plans.experiments import TUNING_CANDIDATES, train_from_saved_cohort
+from panelcast.plans.experiments import (
+    TUNING_CANDIDATES,
+    fine_tune_stored_model,
+    train_from_saved_cohort,
+)
 from panelcast.plans.inputs import Inputs
 from panelcast.spec import DEFAULT_SPEC, SUBSCRIBER
 
@@ -85,3 +90,16 @@ def test_the_model_of_each_large_saved_cohort_beats_its_mean(
         means = large_cohort_means.where(F.col("cohort_name") == cohort)
         ratios[cohort] = error_over_mean(pairs.join(means, "horizon"))
     assert ratios and max(ratios.values()) < 1, ratios
+
+
+def test_fine_tuning_beats_the_stored_model_and_the_mean(spark, inputs, large_dir):
+    log = fine_tune_stored_model(spark, large_dir).toPandas()
+    last = log[(log.phase == "val") & (log.epoch_no == log.epoch_no.max())]
+    tuned, stored = np.average(last[["loss", "stored_loss"]], axis=0, weights=last.batch_size)
+
+    members = inputs.splits(summarise(inputs.history, DEFAULT_SPEC)).members.where("step_count < 13")
+    scaled = inputs.stored_fit().ranges.scale_labels(members, DEFAULT_SPEC).toPandas()
+    train, val = (np.vstack(scaled[scaled.split == name].scaled_labels) for name in ("train", "val"))
+    assert len(train) >= 5_000 and len(val) == last.batch_size.sum()
+    assert tuned < min(stored, 0.7 * np.square(val - train.mean(axis=0)).mean())
+    assert log[log.phase == "train"].updates_before.value_counts().max() <= 8

@@ -1,11 +1,12 @@
 """Feature importance, against rescoring every altered sequence from scratch."""
 
+import math
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from panelcast.plans import importance, importance_sql, inputs_sql
+from panelcast.plans import importance, inputs_sql
 from panelcast.spec import DEFAULT_SPEC as SPEC
 from panelcast.spec import SUBSCRIBER
 from tests.brute_force import StoredModels, md5, replaced, scorable_inputs
@@ -20,6 +21,17 @@ FROM splits JOIN labelled USING (entity_id) JOIN ends USING (entity_id)
 WHERE split = 'test' AND step_count <= 12"""
 
 
+def draws(data_dir):
+    """Every test customer's draw for each feature, from the hashes themselves."""
+    codes = StoredModels(data_dir).codes
+    for entity in run_sql(TEST_CUSTOMERS, data_dir)["entity_id"].to_pylist():
+        for feature in SPEC.features:
+            u, v = ((int(md5(3, entity, feature, k)[:13], 16) + 0.5) / 2**52 for k in (1, 2))
+            normal = 0.5 + 0.1 * math.sqrt(-2 * math.log(u)) * math.cos(2 * math.pi * v)
+            code = float(math.floor(u * (len(codes[feature]) + 1)))
+            yield entity, feature, code if feature in SPEC.categories else normal
+
+
 class Study:
     def __init__(self, data_dir):
         self.stored = StoredModels(data_dir)
@@ -32,8 +44,7 @@ class Study:
         }
         base = {(m, e): self.error(m, e, self.inputs[e]) for m in MODELS for e in self.labels}
         self.changes = {}
-        for row in run_sql(importance_sql.PERTURBATION_DRAWS, data_dir).to_pylist():
-            entity, feature, draw = row.values()
+        for entity, feature, draw in draws(data_dir):
             for model in MODELS:
                 before = base[model, entity]
                 after = self.error(model, entity, replaced(self.inputs[entity], feature, draw))
@@ -60,6 +71,10 @@ def study(awkward_dir):
     return Study(awkward_dir)
 
 
+def test_perturbation_draws(spark, awkward_dir):
+    assert_same_rows(importance.perturbation_draws(spark, awkward_dir).collect(), draws(awkward_dir))
+
+
 def test_error_delta(spark, awkward_dir, study):
     rows = importance.error_delta(spark, awkward_dir).collect()
     expected = {key[1:]: change for key, change in study.changes.items() if key[0] == "cnn_12"}
@@ -68,10 +83,9 @@ def test_error_delta(spark, awkward_dir, study):
 
 def test_a_draw_that_changes_nothing_gives_exactly_zero(spark, small_dir):
     inputs = scorable_inputs(small_dir, StoredModels(small_dir))
-    draws = map(dict.values, run_sql(importance_sql.PERTURBATION_DRAWS, small_dir).to_pylist())
     unchanged = {
         (entity, feature)
-        for entity, feature, draw in draws
+        for entity, feature, draw in draws(small_dir)
         if all(map(np.array_equal, replaced(inputs[entity], feature, draw), inputs[entity]))
     }
     zeros = importance.error_delta(spark, small_dir).where("mse = 0 AND mae = 0").collect()

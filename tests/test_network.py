@@ -11,7 +11,6 @@ from panelcast.kernels.descent import Descent, Outcome, unflatten
 from panelcast.kernels.layers import Embeddings, cap_length, mish
 from panelcast.kernels.network import Architecture, Bag, Network
 from panelcast.operators.models import FAMILIES, parameter_shapes, table_readers
-from panelcast.operators.training import initial_state
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.spec import EVERYONE
 from tests.tiny_panel import TINY
@@ -81,7 +80,6 @@ def first_step(codes=None):
     """The shapes of a small network, and the outcome of one step on ten customers."""
     architecture = Architecture(hidden=3, dropout=0)
     shapes, readers = shapes_of(architecture), table_readers(architecture, TINY)
-    state = initial_state(shapes, [0.5] * TINY.horizons, seed=1)
     any_codes, numerics, labels = random_batch(np.random.default_rng(4), 10)
     codes = any_codes if codes is None else np.broadcast_to(codes, any_codes.shape)
     columns = {"codes": codes, "numerics": np.float32(numerics), "labels": np.float32(labels - 9)}
@@ -90,7 +88,8 @@ def first_step(codes=None):
         records[key] = x
     optimiser = {"batch_size": 64, "learning_rate": 0.1, "weight_decay": 0.5, "epsilon": 1e-8}
     descent = Descent(EVERYONE, architecture, shapes, readers, seed=1, rate_decay=0.5, **optimiser)
-    return shapes, descent.visit(0, records, records[:0], state, 0, validate=False, epoch_no=1)
+    state = descent.initial_state([0.5] * TINY.horizons)
+    return shapes, descent.visit(0, [records], [], state, {}, updates=0, epoch_no=1).outcome
 
 
 def test_the_first_adamw_step_decays_and_moves_by_the_learning_rate():

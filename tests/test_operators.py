@@ -11,12 +11,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import embeddings, losses, quantiles, reports, sequences
+from panelcast.operators import losses, quantiles, ranking, reports, sequences
 from panelcast.operators.datasets import Cohorts, Everyone
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.labels import label_vectors
 from panelcast.operators.ranking import running_totals
-from panelcast.operators.sampling import assign_splits, permute, segment_quotas, split_sizes
+from panelcast.operators.sampling import (
+    assign_splits,
+    draw_segment_samples,
+    permute,
+    segment_quotas,
+    split_sizes,
+)
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.skew import Crowd
 from panelcast.operators.vocabulary import Vocabulary, rank_categories
@@ -64,6 +70,22 @@ def test_a_capped_split_takes_the_first_customers_in_draw_order(spark, partition
     assert [row.split for row in members] == ["train"] * 62 + ["val"] * 10 + ["test"] * 18
 
 
+def test_a_sample_ranks_hardly_more_customers_than_it_returns(spark, monkeypatch):
+    staged, stage = [], ranking.stage
+    monkeypatch.setattr(ranking, "stage", lambda *given: staged.append(stage(*given)) or staged[-1])
+    segment = "CASE WHEN id < 7 THEN 'few' WHEN id < 100 THEN 'unwanted' ELSE 'many' END AS segment"
+    entities = spark.range(200_000).selectExpr("string(id) AS entity_id", segment)
+    quotas = {"many": 2_000, "few": 10, "unwanted": 0, "absent": 5}
+    found = draw_segment_samples(entities, quotas, seed=4).collect()
+    expected = []
+    for name, ids in {"many": range(100, 200_000), "few": range(7)}.items():
+        drawn = sorted(map(str, ids), key=lambda entity: md5(4, entity))[: quotas[name]]
+        expected += [(entity, name, rank, len(ids)) for rank, entity in enumerate(drawn, 1)]
+    assert_same_rows(found, expected)
+    buckets = [size for _, size in staged[0].groupBy("_bucket").count().collect()]
+    assert len(staged) == 1 and sum(buckets) < 2_100 and max(buckets) < 120
+
+
 def test_all_orders_are_equally_likely(spark):
     rows = spark.range(4 * 4800).selectExpr("id DIV 4 AS key", "id % 4 AS place")
     places = permute(rows, "place", "4", "key").toPandas().place.to_numpy()
@@ -224,16 +246,6 @@ def test_every_disposition(spark):
     assert found == {case: outcome for case, outcome in cases.items() if outcome}
 
 
-def test_embedding_a_sequence_with_a_zero_vector_for_code_0(spark):
-    parameters = {"emb_a": np.array([[3.0], [-1.0]]), "emb_b": np.array([[3.0], [-1.0]])}
-    tables = embeddings.activated_tables(parameters, ["a", "b"], zero_for_code_0=["b"])
-    rows = local_frame(spark, [([[0, 0], [1, 1]],)], "cat_seq array<array<int>>")
-    (steps,) = rows.select(embeddings.sequence_embedding(tables, "cat_seq")).first()
-    np.testing.assert_allclose(steps, [[0.865098, 0], [-0.303401, -0.303401]], atol=1e-6)
-    with pytest.raises(Exception, match="outside its embedding table"):
-        rows.select(embeddings.vector(tables["a"], F.lit(2))).first()
-
-
 def test_error_metrics(spark):
     pairs = [("a", 0, 2), ("a", 10, 8), ("a", 20, 26), ("a", 30, 28), ("b", 1, 1), ("b", -1, 1)]
     frame = local_frame(spark, pairs, "name string, y_true double, y_pred double")
@@ -259,6 +271,33 @@ def test_tied_predictions_share_a_bucket(spark, buckets, sizes):
     assert Counter(row[2:] for row in placed.collect()) == sizes
 
 
+def sorted_edges(values, buckets):
+    values, edges = sorted(values), set()
+    for k in range(buckets + 1):
+        at, remainder = divmod(k * (len(values) - 1), buckets)
+        below, above = values[at], values[at + bool(remainder)]
+        edges.add(below if below == above else below + (above - below) * (remainder / buckets))
+    return sorted(edges)
+
+
+@pytest.mark.parametrize("bins", [8, quantiles.HISTOGRAM_BINS])
+def test_histograms_find_the_edges_that_sorting_does(shuffling_spark, bins):
+    rng = random.Random(5)
+    groups = {
+        "mostly zero": [rng.choice([0.0, -0.0, 0.0, rng.paretovariate(0.3)]) for _ in range(3_000)],
+        "few values": [float(rng.randrange(-2, 3)) for _ in range(1_001)],
+        "all magnitudes": [rng.choice([-1, 1]) * 2.0**power for power in range(-1_074, 1_024)],
+        "neighbours": [1 + rng.randrange(40) * 2.0**-52 for _ in range(500)],
+        "endless": [-math.inf, math.inf, *(rng.gauss(0, 1) for _ in range(200))],
+        "alone": [4.0],
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    values = local_frame(shuffling_spark, rows, "name string, y_pred double")
+    found = dict(quantiles.exact_edges(values, ["name"], 10, bins).collect())
+    assert found == {name: sorted_edges(values, 10) for name, values in groups.items()}
+    assert quantiles.exact_edges(values.limit(0), ["name"], 10, bins).collect() == []
+
+
 def test_early_stopping_compares_with_the_previous_epoch(spark):
     runs = {
         1: [[0.5], [0.4], [0.45], [0.44], [0.46], [0.47], [0.48], [0.1]],

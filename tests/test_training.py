@@ -10,6 +10,7 @@ import pytest
 from panelcast.kernels.network import Architecture
 from panelcast.operators import importance
 from panelcast.operators.models import FAMILIES
+from panelcast.operators.shards import MAX_SHARD_ROWS, Schedule
 from panelcast.operators.training import Candidate, TrainingSettings, fit_forecasters
 from panelcast.plans import datasets_sql, inputs_sql, training
 from panelcast.plans.end_to_end import Workflow, forecast_end_to_end
@@ -76,9 +77,27 @@ def test_adding_shards_up_in_a_tree_gives_the_same_weights(experiment):
         np.testing.assert_allclose(tree.network.params[name], values, atol=1e-5)
 
 
-def test_one_rule_sizes_the_shards_at_any_scale():
-    settings = TrainingSettings(shard_rows=100)
-    assert [settings.shard_count(rows) for rows in (1, 100, 101, 10**10)] == [1, 1, 2, 10**8]
+def test_steps_grow_with_the_data_and_tasks_with_the_cluster():
+    sizes = [1, 1_281, *(10**power for power in range(5, 11))]
+    schedules = [Schedule.of(rows, 64, 1_280, workers=8) for rows in sizes]
+    assert [one.workers for one in schedules] == [1, 2] + [8] * 6
+    for rows, one in zip(sizes, schedules):
+        assert one.updates == math.ceil(math.ceil(rows / 64) / one.workers)
+        assert (one.rounds - 1) * one.steps < one.updates <= one.rounds * one.steps
+        assert one.steps * 64 <= MAX_SHARD_ROWS + 64
+    assert [one.rounds for one in schedules[:6]] == [1, 1, 3, 10, 77, 763]
+    wide = Schedule.of(10**8, 128, 1_280, workers=1_000)
+    assert (wide.workers, wide.rounds, wide.updates) == (1_000, 9, 782)
+
+
+def test_one_worker_takes_the_same_steps_in_any_number_of_rounds(experiment):
+    steady = [Candidate("steady", Architecture(hidden=3, dropout=0))]
+    (whole,), (in_rounds,) = (
+        fit(experiment, replace(BRIEF, max_epochs=2, workers=1, shard_rows=rows), steady)
+        for rows in (1_000, 20)
+    )
+    np.testing.assert_equal(in_rounds.network.params, whole.network.params)
+    np.testing.assert_allclose(in_rounds.epochs, whole.epochs)
 
 
 def test_training_stops_after_successive_rises(experiment):
