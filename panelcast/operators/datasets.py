@@ -18,12 +18,16 @@ from panelcast.operators.features import FeatureFit
 from panelcast.operators.sampling import assign_splits
 from panelcast.operators.scaling import Ranges, usable_array
 from panelcast.operators.sequences import gather_dataset, gather_history, labelled_sequences
-from panelcast.operators.skew import Crowd
+from panelcast.operators.skew import SALT, Crowd
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.session import run_together
 from panelcast.runtime.workspace import cached, checkpoint
 from panelcast.spec import COHORT, ENTITY, ROW_KEY, SPLIT, TRAIN, PanelSpec, Transition
 
+CUSTOMERS_PER_BUCKET = 50_000
+# The most that Spark allows a table by default.
+MAX_BUCKETS = 100_000
+
 
 class Population(ABC):
     """Labelled customers who are chosen for a dataset and split."""
@@ -45,10 +49,16 @@ class Population(ABC):
             lambda: Crowd.among(census),
         )
         self.members = self.splits.members.select(COHORT, ENTITY, SPLIT, "labels")
+        count = sum(sum(sizes.values()) for sizes in self.splits.sizes.values())
+        cores = history.sparkSession.sparkContext.defaultParallelism
+        self.buckets = min(max(-(-count // CUSTOMERS_PER_BUCKET), cores), MAX_BUCKETS)
 
     @abstractmethod
     def rows(self) -> DataFrame:
-        """The members' history rows, repeats included, with cohort, split and labels."""
+        """The members' history rows, repeats included, with cohort, split and labels.
+
+        They lie in ``buckets`` partitions by id and ``SALT``, which varies only in the ``crowd``.
+        """
 
     @abstractmethod
     def train_rows(self) -> DataFrame:
@@ -97,7 +107,7 @@ class Everyone(Population):
             super().__init__(history, census, labelled, spec, None, max_entities)
 
     def rows(self) -> DataFrame:
-        return self.crowd.join(self.history, self.members, clustered=True)
+        return self.crowd.join(self.history, self.members, self.buckets)
 
     def train_rows(self) -> DataFrame:
         members = self.splits.only(TRAIN).select(COHORT, ENTITY)
@@ -132,7 +142,8 @@ class Cohorts(Population):
         labelled = entities.join(labels, ENTITY)
         super().__init__(history, Crowd.census(history), labelled, spec, names, max_entities)
         kept = self.crowd.join(history, self.members).where(follows_rule(transitions, spec))
-        self._rows = checkpoint(kept.repartition(ENTITY))
+        self.crowd, unsalted = Crowd((), complete=True), kept.withColumn(SALT, F.lit(0))
+        self._rows = checkpoint(unsalted.repartition(self.buckets, ENTITY, SALT))
 
     def rows(self) -> DataFrame:
         return self._rows

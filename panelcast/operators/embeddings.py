@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import double_sql, quote
 from panelcast.operators.models import MAX_PARAMETERS, Forecaster
-from panelcast.operators.skew import salt_of, salted_copies
+from panelcast.operators.skew import SALT, salt_of, salted_copies
 from panelcast.operators.vectors import VECTORS_SCHEMA, rows_of_parameters
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.runtime.bounded import collect_bounded, local_frame
@@ -97,7 +97,7 @@ def with_vectors(
     A code that the table lacks is an error. The ``identity`` columns tell rows apart, and so salt
     them. For each code in a large table, ``rows`` is read once more, on its narrow columns.
     """
-    salted = rows.withColumn("_salt", salt_of(rows, identity))
+    salted = rows.withColumn(SALT, salt_of(rows, identity))
     joined, columns = salted, {}
     for name, (table, codes) in lookups.items():
         picked = []
@@ -108,7 +108,7 @@ def with_vectors(
                 joined = joined.join(F.broadcast(own), key, "left")
             else:
                 copies = salted_copies(salted.withColumn(key, code), own, [key])
-                joined = joined.join(copies, [key, "_salt"], "left")
+                joined = joined.join(copies, [key, SALT], "left")
             missing = F.raise_error("a category code lies outside its embedding table")
             picked.append(F.coalesce(vector, missing))
         columns[name] = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), picked)

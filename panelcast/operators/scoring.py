@@ -25,7 +25,7 @@ from panelcast.kernels.batches import (
 )
 from panelcast.operators.models import Forecaster
 from panelcast.operators.scaling import Ranges
-from panelcast.operators.skew import salt_of, salted_copies
+from panelcast.operators.skew import SALT, salt_of, salted_copies
 from panelcast.operators.vectors import VECTOR_KEY, codes_in_sequence, remote_keys
 from panelcast.runtime.workspace import checkpoint, stage
 from panelcast.spec import COHORT, ENTITY, HORIZON, MODEL, PanelSpec
@@ -46,12 +46,12 @@ def _with_remote_rows(
 
     sequences, key = checkpoint(sequences), [MODEL, *VECTOR_KEY]
     by_model = sequences.select(ENTITY, F.inline(F.array(*map(requests_of, forecasters))))
-    salt = salt_of(sequences, [ENTITY]).alias("_salt")
+    salt = salt_of(sequences, [ENTITY]).alias(SALT)
     requests = stage(by_model.select(ENTITY, salt, MODEL, F.inline("keys")), "requests")
     tables = (model.remote.withColumn(MODEL, F.lit(model.name)) for model in forecasters)
     copies = salted_copies(requests, reduce(DataFrame.unionByName, tables), key)
     rows = F.collect_list(F.struct(*key, "vector")).alias("fetched")
-    fetched = requests.join(copies, [*key, "_salt"]).groupBy(ENTITY).agg(rows)
+    fetched = requests.join(copies, [*key, SALT]).groupBy(ENTITY).agg(rows)
     return sequences.join(fetched, ENTITY, "left")
 
 

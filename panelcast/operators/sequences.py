@@ -21,7 +21,7 @@ from panelcast.functions.literals import array_sql, quote
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.history import is_lapsed
 from panelcast.operators.scaling import usable_array
-from panelcast.operators.skew import Crowd
+from panelcast.operators.skew import SALT, Crowd
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.spec import (
     COHORT,
@@ -186,9 +186,12 @@ def gather_history(
 
 
 def gather_dataset(rows: DataFrame, spec: PanelSpec) -> DataFrame:
-    """The model steps of transformed rows that already carry cohort, split and labels."""
-    keys = (ENTITY, COHORT, SPLIT)
-    return gather_steps(rows, model_step(spec, "float"), spec.steps, keys, ["labels"])
+    """The model steps of transformed rows that already carry cohort, split and labels.
+
+    All rows of a customer have the same ``SALT``; if they are bucketed by both, none is shuffled.
+    """
+    keys = (ENTITY, SALT, COHORT, SPLIT)
+    return gather_steps(rows, model_step(spec, "float"), spec.steps, keys, ["labels"]).drop(SALT)
 
 
 def scoring_inputs(

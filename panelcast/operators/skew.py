@@ -23,6 +23,7 @@ CROWDED_ROWS = 500
 TOLERATED_ROWS = 20_000
 MAX_LISTED_IDS = 2_000
 
+SALT = "_salt"
 # Salts are hashed to partitions, so it takes several per partition to load them evenly.
 ROWS_PER_SALT = 50
 SALTS_PER_PARTITION = 16
@@ -60,8 +61,8 @@ def salt_of(rows: DataFrame, identity: Sequence[str]) -> Column:
 
 
 def salted_copies(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A table's rows, once for each ``_salt`` that ``rows`` have with the same keys."""
-    return rows.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
+    """A table's rows, once for each ``SALT`` that ``rows`` have with the same keys."""
+    return rows.select(*keys, SALT).distinct().join(table.hint("merge"), list(keys))
 
 
 class CrowdedId(NamedTuple):
@@ -101,19 +102,19 @@ class Crowd:
         complete = all(row.row_count <= tolerated_rows for row in top[max_ids:])
         return cls(tuple(CrowdedId(*row) for row in top[:max_ids]), complete)
 
-    def join(self, rows: DataFrame, per_entity: DataFrame, clustered: bool = False) -> DataFrame:
+    def join(self, rows: DataFrame, per_entity: DataFrame, buckets: int | None = None) -> DataFrame:
         """Inner join on the id, with the rows of crowded ids salted over all partitions.
 
-        ``clustered`` partitions the rows by the join's keys even where Spark broadcasts
-        ``per_entity``. A shuffle join does that anyway, so there it costs nothing.
+        With ``buckets``, the rows keep their ``SALT`` and lie in that many partitions by id and
+        salt, even where Spark broadcasts ``per_entity``. A shuffle join shares that shuffle.
         """
-        keys = [ENTITY]
+        keys, rows = [ENTITY], rows.withColumn(SALT, F.lit(0))
         if self.ids or not self.complete:
-            keys.append("_salt")
+            keys.append(SALT)
             rows, per_entity = self._salted(rows, per_entity)
-        if clustered:
-            rows = rows.repartition(*keys)
-        return rows.join(per_entity, keys).drop("_salt")
+        if buckets:
+            return rows.repartition(buckets, ENTITY, SALT).join(per_entity, keys)
+        return rows.join(per_entity, keys).drop(SALT)
 
     def _salted(self, rows: DataFrame, per_entity: DataFrame) -> tuple[DataFrame, DataFrame]:
         """If the list is not complete, other ids are salted too, with the salts their rows have."""
@@ -123,13 +124,13 @@ class Crowd:
         own_count = F.try_element_at(constant(counts, "map<string, int>"), ENTITY)
         salts = F.when(listed, own_count).otherwise(1)
         salt = spread(TIME, LOADED) % salts
-        copies = per_entity.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        copies = per_entity.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         if not self.complete:
             by_time = F.pmod(F.hash(TIME, LOADED), F.lit(most))
-            others = rows.where(~listed).select(ENTITY, by_time.alias("_salt")).distinct()
+            others = rows.where(~listed).select(ENTITY, by_time.alias(SALT)).distinct()
             copies = copies.where(listed).unionByName(others.join(per_entity, ENTITY))
             salt = F.when(listed, salt).otherwise(by_time)
-        return rows.withColumn("_salt", salt), copies
+        return rows.withColumn(SALT, salt), copies
 
     def thin_dates(self, rows: DataFrame, per_date: int) -> DataFrame:
         """Make rows safe to group by customer, keeping at least each date's last ``per_date``."""

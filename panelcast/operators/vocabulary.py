@@ -96,6 +96,11 @@ class Vocabulary:
     def null_code(self, feature: str, cohort: str = EVERYONE) -> int:
         return self.sizes.get((cohort, feature), 0)
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether ``encode`` needs no join, and so leaves rows where they are."""
+        return all(len(self.inline[key]) == size for key, size in self.sizes.items())
+
     def _inline(self, feature: str, cohort: str) -> dict[str, int]:
         return self.inline.get((cohort, feature), {})
 

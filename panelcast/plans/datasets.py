@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from panelcast.functions.literals import array_of, quote
 from panelcast.operators import sequences
 from panelcast.operators.datasets import Cohorts, Everyone
 from panelcast.operators.history import summarise
-from panelcast.operators.skew import Crowd, drop_repeats
+from panelcast.operators.skew import drop_repeats
 from panelcast.plans.inputs import Inputs
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.session import run_together
@@ -157,12 +158,9 @@ def load_prepared(
 
 def saved_sequences(store: DatasetStore, cohort: str) -> DataFrame:
     """The labelled sequences of a saved dataset."""
-    rows, spec = store.rows([cohort]), store.spec
-    fit, crowd = run_together(
-        rows.sparkSession, lambda: store.fit(cohort), lambda: Crowd.find(rows)
-    )
-    gathered = sequences.gather_dataset(fit.finish(crowd.thin(rows, spec.steps), spec), spec)
-    return sequences.labelled_sequences(gathered, fit, spec)
+    histories, fit, spec = store.histories(cohort), store.fit(cohort), store.spec
+    parts = (sequences.gather_dataset(fit.finish(rows, spec), spec) for rows in histories)
+    return sequences.labelled_sequences(reduce(DataFrame.unionByName, parts), fit, spec)
 
 
 def _everyones_sequences(inputs: Inputs, aligned: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ for just as long as it takes to plan a read or to finish a write.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -35,11 +35,11 @@ class BucketedFolder:
         return list(map(quote, [self.key] if isinstance(self.key, str) else self.key))
 
     @contextmanager
-    def _declared(self) -> Iterator[str]:
+    def _declared(self, clauses: str = "") -> Iterator[str]:
         spark, name = self.folder.spark, f"panelcast_{uuid4().hex}"
         location = re.sub(r"[\\'{]", r"\\\g<0>", self.folder.qualified())
         spark.sql(
-            f"CREATE TABLE {name} ({self.schema.toNullable().toDDL()}) USING parquet"
+            f"CREATE TABLE {name} ({self.schema.toNullable().toDDL()}) USING parquet {clauses}"
             f" CLUSTERED BY ({', '.join(self.key_columns)}) INTO {self.buckets} BUCKETS"
             f" LOCATION '{location}'"
         )
@@ -53,6 +53,13 @@ class BucketedFolder:
         with self._declared() as name:
             rows.selectExpr(*map(quote, self.schema.names)).write.insertInto(name)
 
+    def replace_partitions(self, rows: DataFrame, columns: Sequence[str]) -> None:
+        """Like ``append``, but into subfolders by some columns, replacing those that get rows."""
+        in_order = [*(name for name in self.schema.names if name not in columns), *columns]
+        layout = f"PARTITIONED BY ({', '.join(map(quote, columns))})"
+        with self._declared(f"OPTIONS (partitionOverwriteMode 'dynamic') {layout}") as name:
+            rows.selectExpr(*map(quote, in_order)).write.insertInto(name, overwrite=True)
+
     def read(self) -> DataFrame:
         with self._declared() as name:
             return self.folder.spark.table(name)

@@ -1,35 +1,41 @@
-"""Prepared datasets, saved as one Parquet folder per cohort and split."""
+"""Prepared datasets, saved as one Parquet folder per cohort and split, in buckets of customers."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote as url_quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import array_of, quote
 from panelcast.operators.datasets import Population
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.labels import element_columns
 from panelcast.operators.scaling import Ranges
+from panelcast.operators.skew import SALT, Crowd, CrowdedId
 from panelcast.operators.vocabulary import Vocabulary
+from panelcast.runtime.buckets import BucketedFolder
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.session import run_together
-from panelcast.sources.partitions import replace_partitions
+from panelcast.sources.partitions import empty_partitions, partition_folders, replace_partitions
 from panelcast.sources.tables import CODES_SCHEMA, RANGES_SCHEMA, typed
 from panelcast.spec import COHORT, ENTITY, LOADED, SPLIT, SPLITS, TIME, PanelSpec
 
 log = logging.getLogger(__name__)
 
+BUCKET_KEY = (ENTITY, SALT)
+
 
 class DatasetStore:
     """The rows, codes and ranges of any number of cohorts.
 
     A cohort counts as saved once its marker is written. The marker holds the recipe that the
-    cohort was made by and the number of customers in each split.
+    cohort was made by, the number of customers in each split, and its layout: the number of
+    buckets, and the crowded ids whose rows are salted over all of them.
     """
 
     def __init__(self, folder: Folder, spec: PanelSpec):
@@ -40,8 +46,13 @@ class DatasetStore:
     def _marker(cohort: str) -> str:
         return f"finished/{url_quote(cohort, safe='')}.json"
 
-    def _write(self, table: str, rows: DataFrame, cohorts: Collection[str], *inner: str) -> None:
-        replace_partitions(rows, self.folder.child(table), COHORT, cohorts, *inner)
+    def _write(self, table: str, rows: DataFrame, cohorts: Collection[str]) -> None:
+        replace_partitions(rows, self.folder.child(table), COHORT, cohorts)
+
+    def _write_rows(self, rows: DataFrame, cohorts: Collection[str], buckets: int) -> None:
+        table = BucketedFolder(self.folder.child("rows"), rows.schema, BUCKET_KEY, buckets)
+        empty_partitions(rows, table.folder, COHORT, cohorts, SPLIT)
+        table.replace_partitions(rows, [COHORT, SPLIT])
 
     def _read(self, table: str, schema: str) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{schema}, {COHORT} string")
@@ -50,12 +61,15 @@ class DatasetStore:
     def is_saved(self, cohort: str, recipe: str) -> bool:
         return (self.folder.read_marker(self._marker(cohort)) or {}).get("recipe") == recipe
 
-    def sizes(self, cohort: str) -> dict[str, int]:
-        """The number of customers in each split of a saved cohort."""
+    def _finished(self, cohort: str) -> dict:
         marker = self.folder.read_marker(self._marker(cohort))
         if not marker:
             raise ValueError(f"{self.folder.path} holds no finished dataset of {cohort!r}")
-        return marker["entities"]
+        return marker
+
+    def sizes(self, cohort: str) -> dict[str, int]:
+        """The number of customers in each split of a saved cohort."""
+        return self._finished(cohort)["entities"]
 
     def save(self, population: Population, fit: FeatureFit, recipes: Mapping[str, str]) -> None:
         """Replace the population's cohorts, and no others."""
@@ -67,44 +81,75 @@ class DatasetStore:
             *element_columns("labels", spec.dated_columns("label")),
             *map(quote, (*spec.code_columns, *spec.categories, *spec.behaviour)),
             LOADED,
+            SALT,
             COHORT,
             SPLIT,
         )
+        if not fit.vocabulary.is_inline:
+            rows = rows.repartition(population.buckets, *BUCKET_KEY)
         for cohort in recipes:
             self.folder.write_marker(self._marker(cohort), {})
         run_together(
             spark,
-            partial(self._write, "rows", rows, recipes, SPLIT),
+            partial(self._write_rows, rows, recipes, population.buckets),
             partial(self._write, "codes", fit.vocabulary.table, recipes),
             partial(self._write, "ranges", fit.ranges.to_table(spark).coalesce(1), recipes),
         )
+        crowd = population.crowd
+        layout = {"buckets": population.buckets, "salted": crowd.ids} if crowd.complete else {}
         for cohort, sizes in population.splits.sizes.items():
-            marker = {"recipe": recipes[cohort], "entities": sizes}
+            marker = {"recipe": recipes[cohort], "entities": sizes, **layout}
             self.folder.write_marker(self._marker(cohort), marker)
             log.info("saved cohort %s with customers per split: %s", cohort, sizes)
 
-    def rows(self, cohorts: Sequence[str], splits: Sequence[str] = SPLITS) -> DataFrame:
-        """The saved rows, with ``labels`` as an array; only the folders asked for are scanned."""
-        spec, label_columns = self.spec, self.spec.dated_columns("label")
+    def _fields(self) -> str:
+        spec = self.spec
         fields = [
             f"{ENTITY} string",
             f"{TIME} timestamp_ntz",
-            *typed((spec.value, *label_columns), "double"),
+            *typed((spec.value, *spec.dated_columns("label")), "double"),
             *typed(spec.code_columns, "int"),
             *typed(spec.categories, "string"),
             *typed(spec.behaviour, "double"),
             f"{LOADED} timestamp_ntz",
-            f"{SPLIT} string",
         ]
+        return ", ".join(fields)
+
+    def _with_label_array(self, rows: DataFrame) -> DataFrame:
+        columns = self.spec.dated_columns("label")
+        return rows.withColumn("labels", array_of(columns, "double")).drop(*columns)
+
+    def rows(self, cohorts: Sequence[str], splits: Sequence[str] = SPLITS) -> DataFrame:
+        """The saved rows, with ``labels`` as an array; only the folders asked for are scanned."""
         if not cohorts:
             self.folder.create("rows")
         finished = [cohort for cohort in cohorts if self.sizes(cohort)]
-        return (
-            self._read("rows", ", ".join(fields))
-            .where(F.col(COHORT).isin(finished) & F.col(SPLIT).isin(list(splits)))
-            .withColumn("labels", array_of(label_columns, "double"))
-            .drop(*label_columns)
-        )
+        rows = self._read("rows", f"{self._fields()}, {SPLIT} string")
+        wanted = F.col(COHORT).isin(finished) & F.col(SPLIT).isin(list(splits))
+        return self._with_label_array(rows.where(wanted))
+
+    def histories(self, cohort: str) -> list[DataFrame]:
+        """A cohort's rows in parts that are each safe to gather, as ``Crowd.thin`` makes them.
+
+        Customers that are not crowded are read bucket by bucket, so gathering them takes no shuffle.
+        """
+        marker, steps, rows = self._finished(cohort), self.spec.steps, self.rows([cohort])
+        folder = partition_folders(self.folder.child("rows"), COHORT).get(cohort)
+        if "buckets" not in marker or not (splits := folder and partition_folders(folder, SPLIT)):
+            return [Crowd.find(rows).thin(rows, steps).withColumn(SALT, F.lit(0))]
+
+        def in_place(split: str) -> DataFrame:
+            schema = StructType.fromDDL(f"{self._fields()}, {SALT} int")
+            own = BucketedFolder(splits[split], schema, BUCKET_KEY, marker["buckets"]).read()
+            return own.withColumns({COHORT: F.lit(cohort), SPLIT: F.lit(split)})
+
+        crowd = Crowd(tuple(CrowdedId(*one) for one in marker["salted"]), complete=True)
+        is_salted = F.col(ENTITY).isin([one.entity for one in crowd.ids])
+        whole = self._with_label_array(reduce(DataFrame.union, map(in_place, splits)))
+        parts = [whole.where(~is_salted)]
+        if any(one.distinct_at_least <= steps for one in crowd.ids):
+            parts.append(crowd.thin(rows.where(is_salted), steps).withColumn(SALT, F.lit(0)))
+        return parts
 
     def require_whole(self, cohort: str) -> None:
         """Refuse a cohort that is missing or unfinished, or whose folders lost customers since."""

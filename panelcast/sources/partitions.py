@@ -13,17 +13,32 @@ from panelcast.runtime.folders import Folder
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def partition_folders(table: Folder, column: str) -> dict[str, Folder]:
+    """The folder of each value of a table's first partition column."""
+    return {
+        unquote(name.removeprefix(f"{column}=")).replace(EMPTY_VALUE, ""): table.child(name)
+        for name in table.names()
+    }
+
+
+def empty_partitions(
+    like: DataFrame, table: Folder, column: str, values: Collection[str], *inner: str
+) -> None:
+    """Overwrite the folders of some ``values`` with no rows."""
+    for value, folder in partition_folders(table, column).items():
+        if value in values:
+            nothing = like.drop(column).limit(0).write.option("partitionOverwriteMode", "static")
+            nothing.parquet(folder.path, "overwrite", partitionBy=list(inner))
+
+
 def replace_partitions(
-    rows: DataFrame, table: Folder, column: str, values: Collection[str], *inner: str
+    rows: DataFrame, table: Folder, column: str, values: Collection[str]
 ) -> None:
     """Make ``rows`` all that the table holds for some ``values`` of its first partition column.
 
     A dynamic overwrite touches only the folders that get rows. Those of ``values`` are therefore
     emptied first, or one that gets none now would keep its old ones.
     """
-    for name in table.names():
-        if unquote(name.removeprefix(f"{column}=")).replace(EMPTY_VALUE, "") in values:
-            nothing = rows.drop(column).limit(0).write.option("partitionOverwriteMode", "static")
-            nothing.parquet(table / name, "overwrite", partitionBy=list(inner))
+    empty_partitions(rows, table, column, values)
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table.path, "overwrite", partitionBy=[column, *inner])
+    writer.parquet(table.path, "overwrite", partitionBy=column)

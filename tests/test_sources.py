@@ -9,14 +9,16 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from panelcast.functions.literals import quote
 from panelcast.plans import datasets, panel, reports
+from panelcast.plans.inputs import Inputs
 from panelcast.runtime import workspace
 from panelcast.runtime.bounded import collect_bounded, local_frame
 from panelcast.runtime.folders import Folder
 from panelcast.sources.dataset_store import DatasetStore
 from panelcast.sources.facts_csv import read_facts, write_facts
 from panelcast.sources.sequence_store import SequenceStore
-from panelcast.spec import ACTIVE, NEW, SUBSCRIBER
+from panelcast.spec import ACTIVE, EVERYONE, NEW, SUBSCRIBER
 from panelcast.streaming import jobs
 from tests import tiny_panel
 from tests.awkward_tables import AWKWARD_TEXT
@@ -133,6 +135,29 @@ def test_a_saved_dataset_is_reused_only_while_its_source_is_unchanged(spark, tmp
     assert load()[0] == rows + 1
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_a_saved_dataset_becomes_sequences_without_a_shuffle(spark, tmp_path, folder, copies):
+    first = tiny_panel.history("crowd", [NEW])[0]
+    crowd = [(*first[:-1], first[-1] + timedelta(seconds=n)) for n in range(4_000)]
+    data_dir = tiny_panel.write_tables(
+        spark,
+        two_cohorts(spark, tmp_path / "in"),
+        snapshots=crowd + tiny_panel.history("echo", [NEW, ACTIVE]) * copies,
+        outcomes=tiny_panel.outcomes("crowd", [1]) + tiny_panel.outcomes("echo", [2]),
+    )
+    inputs = Inputs(spark, data_dir, TINY)
+    store = datasets.save_datasets(inputs, folder.child("it's here"))
+    found = datasets.saved_sequences(store, EVERYONE)
+    expected = datasets._everyones_sequences(inputs).select(*map(quote, found.columns))
+    assert_same_rows(found.collect(), expected.collect())
+    files = data_files(store.folder, "rows")
+    assert len(files) <= 3 * spark.sparkContext.defaultParallelism
+    assert max(pq.read_metadata(file).num_rows for file in files) < 3_000
+    # Only the copies of a crowded id that may yet be a short history have to be brought together.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange" in plan) == (copies > 1) and "Bucketed: true" in plan
+
+
 def test_the_sequence_store_refuses_short_sequences_and_stray_facts(spark, tmp_path, folder):
     built = datasets.build_sequences(spark, two_cohorts(spark, tmp_path / "in"), folder.path, TINY)
     store = SequenceStore(folder, TINY)
