@@ -36,6 +36,10 @@ class Outcome(NamedTuple):
         added = [np.bincount(at, row, len(positions)) for row in np.hstack(sums)]
         return cls(sum(counters), positions, np.array(added, np.float64))
 
+    @property
+    def totals(self) -> dict[str, float]:
+        return dict(zip(COUNTERS, self.counters.tolist()))
+
     def to_bytes(self) -> bytes:
         return np.concatenate([self.counters, self.positions, self.sums.ravel()]).tobytes()
 
@@ -129,8 +133,8 @@ class Descent:
 
         sizes = [len(batch) for batch in val]
         validation = sum(sizes), np.dot(sizes, val_losses), len(val), sum(val_losses)
-        positions = np.flatnonzero(shelf.touched[: state.shape[1]])
-        sums = np.vstack([shelf.state[:, positions], np.ones(len(positions))]) * sum(map(len, train))
+        positions, rows = np.flatnonzero(shelf.touched[: state.shape[1]]), sum(map(len, train))
+        sums = np.vstack([shelf.state[:, positions], np.ones(len(positions))]) * rows
         outcome = Outcome(np.array([len(train), sum(losses), *validation]), positions, sums)
         return Visit(outcome, shelf.changed_rows(), losses, val_losses)
 

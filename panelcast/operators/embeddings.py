@@ -87,6 +87,10 @@ def activated_tables(
     return {name: tables[f"emb_{name}"].activated(name in zero_for_code_0) for name in categories}
 
 
+def _added(one: Column, other: Column) -> Column:
+    return F.zip_with(one, other, lambda x, y: x + y)
+
+
 def with_vectors(
     rows: DataFrame,
     lookups: Mapping[str, tuple[EmbeddingTable, Sequence[Column]]],
@@ -98,7 +102,7 @@ def with_vectors(
     them. For each code in a large table, ``rows`` is read once more, on its narrow columns.
     """
     salted = rows.withColumn(SALT, salt_of(rows, identity))
-    joined, columns = salted, {}
+    joined, columns = salted, []
     for name, (table, codes) in lookups.items():
         picked = []
         for code in codes:
@@ -111,8 +115,8 @@ def with_vectors(
                 joined = joined.join(copies, [key, SALT], "left")
             missing = F.raise_error("a category code lies outside its embedding table")
             picked.append(F.coalesce(vector, missing))
-        columns[name] = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), picked)
-    return joined.select(*map(quote, rows.columns), *(sum_.alias(n) for n, sum_ in columns.items()))
+        columns.append(reduce(_added, picked).alias(name))
+    return joined.select(*map(quote, rows.columns), *columns)
 
 
 def with_embedding(
@@ -121,7 +125,8 @@ def with_embedding(
     """Add ``embedding``: the vectors of one code per table, concatenated."""
     pairs = enumerate(zip(tables.values(), codes, strict=True))
     parts = {f"_part_{at}": (table, [code]) for at, (table, code) in pairs}
-    return with_vectors(rows, parts, identity).withColumn("embedding", F.concat(*parts)).drop(*parts)
+    joined = with_vectors(rows, parts, identity)
+    return joined.withColumn("embedding", F.concat(*parts)).drop(*parts)
 
 
 def sequence_embeddings(sequences: DataFrame, tables: Tables) -> DataFrame:

@@ -3,14 +3,14 @@
 An epoch shuffles all of a cohort's customers into batches, as ``sampling.deal_batches`` does, and
 hands the batches to the workers in turn. The batches that one worker gets between two averages of
 the weights are a *shard*, and a *round* is one Spark job with a task for each. A customer crosses
-the network once per epoch, as one compressed record.
+the network once per epoch, as one compressed record, and waits with its worker for its round.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
@@ -113,7 +113,8 @@ class Results:
 
         def add_group(key, table):
             name, group = (part.as_py() for part in key)
-            return pa.table([[name], [group], [add_up(table.to_pylist()).to_bytes()]], schema=schema)
+            total = add_up(table.to_pylist()).to_bytes()
+            return pa.table([[name], [group], [total]], schema=schema)
 
         results, remaining = self.rows.selectExpr(*schema.names), self.most_shards
         while remaining > fan_in:
@@ -145,27 +146,34 @@ class Deck:
     # The kernels travel with the descents; pickling them once saves doing so in every round.
     pickled: bytes
     tasks: list[int]
-    rounds: int
-    epoch_no: int = 0
+    # Small data is dealt for several epochs in one shuffle, as many as fill a task.
+    epochs_per_deal: int
 
     @contextmanager
-    def dealt(self, epoch_no: int, reshuffle_validation: bool) -> Iterator[Deck]:
-        """The deck as an epoch shuffles it. Its first round also validates the epoch before."""
+    def dealt(self, epochs: range, reshuffle_validation: bool) -> Iterator[Deck]:
+        """The deck as some epochs shuffle it, with a partition for each task of a round.
+
+        An epoch's first round also has the validation batches, for the weights of the one before.
+        """
         some = next(iter(self.descents.values()))
         is_train, batch = f"{SPLIT} = '{TRAIN}'", "(batch_no - 1)"
-        # As text the number stays out of the generated code, which then serves all epochs.
-        shuffle = f"if({is_train} OR {reshuffle_validation}, '{epoch_no}', '') AS epoch_no"
-        rows = deal_batches(self.rows.selectExpr("*", shuffle), some.batch_size, some.seed)
-        rows = rows.selectExpr(
-            "* EXCEPT (plan, total, epoch_no)",
-            f"if({is_train}, {batch} DIV (plan.workers * plan.steps), 0) AS round",
-            f"{batch} % if({is_train}, plan.workers, plan.tasks) AS shard",
-            "int(plan.first_task + shard) AS task",
+        round_no = f"if({is_train}, {batch} DIV (plan.workers * plan.steps), 0)"
+        rows = (
+            self.rows.selectExpr("*", f"explode(sequence({epochs[0]}, {epochs[-1]})) AS epoch")
+            .selectExpr("*", f"if({is_train} OR {reshuffle_validation}, epoch, 0) AS epoch_no")
+            .transform(deal_batches, some.batch_size, some.seed)
+            .selectExpr(
+                "* EXCEPT (plan, total, epoch, epoch_no)",
+                # As text, a round stays out of the generated code, which then serves them all.
+                f"concat(epoch, '/', {round_no}) AS round",
+                f"{batch} % if({is_train}, plan.workers, plan.tasks) AS shard",
+                "int(plan.first_task + shard) AS task",
+            )
+            .repartitionById(sum(self.tasks), "task")
+            .sortWithinPartitions("round")
         )
-        # With several rounds, each reads only its own stretch of a sorted copy.
-        keeping = cached(rows.sortWithinPartitions("round")) if self.rounds > 1 else nullcontext(rows)
-        with keeping as rows:
-            yield replace(self, rows=rows, epoch_no=epoch_no)
+        with cached(rows):
+            yield replace(self, rows=rows)
 
     def _fetched(self, rows: DataFrame, name: str, remote: RemoteStates) -> DataFrame:
         descent = self.descents[name]
@@ -174,9 +182,9 @@ class Deck:
         fetched = remote.fetch(requests.distinct()).withColumn(MODEL, F.lit(name))
         return fetched.withColumnRenamed("task", "asker")
 
-    def play(self, round_no: int, turns: Mapping[str, Turn]) -> Results:
+    def play(self, epoch_no: int, round_no: int, turns: Mapping[str, Turn]) -> Results:
         """Plan a round: each shard of a model's cohort, with its remote rows, visits the model."""
-        record, pickled, epoch_no, schema = self.record, self.pickled, self.epoch_no, _RESULT
+        record, pickled, schema = self.record, self.pickled, _RESULT
         orders = {name: tuple(turn._replace(remote=None)) for name, turn in turns.items()}
 
         def batches_of(shard, split):
@@ -212,18 +220,22 @@ class Deck:
                 results.append(pa.record_batch([*cells, *lists], schema=schema))
             return pa.Table.from_batches(results, schema)
 
-        rows = self.rows if self.rounds == 1 else self.rows.where(f"round = {round_no}")
+        def visit_in_place(batches):
+            if batches := list(batches):
+                yield from visit(pa.Table.from_batches(batches), None).to_batches()
+
+        result = from_arrow_schema(schema)
+        rows = self.rows.where(f"round = '{epoch_no}/{round_no}'")
         if len(cohorts := {self.descents[name].cohort for name in turns}) < len(self.tasks):
             rows = rows.where(F.col(COHORT).isin(*cohorts))
-        tasks, result = sum(self.tasks), from_arrow_schema(schema)
-        shards = rows.drop("cat_seq").repartitionById(tasks, "task").groupBy("task")
-        remote = [self._fetched(rows, name, one.remote) for name, one in turns.items() if one.remote]
-        if remote:
-            fetched = reduce(DataFrame.union, remote).repartitionById(tasks, "asker")
-            visited = shards.cogroup(fetched.groupBy("asker")).applyInArrow(visit, result)
-        else:
-            visited = shards.applyInArrow(lambda shard: visit(shard, None), result)
-        return Results(visited, max(self.tasks))
+        if not (remote := {name: turn.remote for name, turn in turns.items() if turn.remote}):
+            return Results(rows.mapInArrow(visit_in_place, result), max(self.tasks))
+        fetched = reduce(DataFrame.union, (self._fetched(rows, *named) for named in remote.items()))
+        shards, vectors = (
+            side.repartitionById(sum(self.tasks), key).groupBy(key)
+            for side, key in ((rows.drop("cat_seq"), "task"), (fetched, "asker"))
+        )
+        return Results(shards.cogroup(vectors).applyInArrow(visit, result), max(self.tasks))
 
 
 def _packed(sequences: DataFrame, record: np.dtype, keep: list[str]) -> DataFrame:
@@ -248,16 +260,15 @@ def _packed(sequences: DataFrame, record: np.dtype, keep: list[str]) -> DataFram
     return sequences.select(*inputs).mapInArrow(pack, schema)
 
 
-@contextmanager
-def cached_deck(
+def staged_deck(
     sequences: DataFrame,
     schedules: Mapping[str, Schedule],
     descents: Mapping[str, Descent],
     spec: PanelSpec,
-) -> Iterator[Deck]:
-    """Number the train and validation sequences of the scheduled cohorts, and keep them at hand.
+) -> Deck:
+    """Pack and number the train and validation sequences of the scheduled cohorts.
 
-    The numbered records are on shared storage, so those of a lost executor are only read again.
+    They are written to shared storage, so the shards of a lost executor are only dealt again.
     """
     with_value = any(descent.architecture.uses_value for descent in descents.values())
     numerics = len(spec.numerics if with_value else spec.behaviour)
@@ -282,7 +293,7 @@ def cached_deck(
         {"workers": schedule.workers, "steps": schedule.steps, "tasks": own, "first_task": first}
         for schedule, own, first in zip(schedules.values(), tasks, accumulate(tasks, initial=0))
     ]
-    listed = constant(plans, "array<struct<workers: long, steps: long, tasks: int, first_task: int>>")
+    listed = constant(plans, "array<struct<workers long, steps long, tasks int, first_task int>>")
     rows = ranked.withColumns(
         {
             "place": F.col("draw_rank") - 1,
@@ -290,6 +301,5 @@ def cached_deck(
             "plan": F.get(listed, cohort_no),
         }
     )
-    rounds = max(schedule.rounds for schedule in schedules.values())
-    with cached(rows.drop(ENTITY, "draw_rank")) as rows:
-        yield Deck(rows, record, descents, cloudpickle.dumps(descents), tasks, rounds)
+    pickled, ahead = cloudpickle.dumps(descents), max(MAX_SHARD_ROWS * sum(tasks) // sum(sizes), 1)
+    return Deck(rows.drop(ENTITY, "draw_rank"), record, descents, pickled, tasks, ahead)

@@ -147,7 +147,8 @@ class RangeScaler(Estimator, _ScalingStage):
 
     def _fit(self, dataset: DataFrame) -> RangeScalerModel:
         (inputs, _), _ = self._columns(), self._target()
-        rows = dataset.selectExpr(f"'{EVERYONE}' {COHORT}", f"{usable_array(dataset, inputs)} cells")
+        cells = F.expr(usable_array(dataset, inputs)).alias("cells")
+        rows = dataset.select(F.lit(EVERYONE).alias(COHORT), cells)
         ranges = Ranges.fit(rows, "cells", inputs, [EVERYONE]).by_cohort[EVERYONE]
         return self._copyValues(RangeScalerModel()).setParams(fittedRanges=ranges)
 

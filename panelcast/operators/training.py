@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_sql
-from panelcast.kernels.descent import COUNTERS, Descent, Outcome, unflatten
+from panelcast.kernels.descent import Descent, Outcome, unflatten
 from panelcast.kernels.network import Architecture, Network
 from panelcast.operators.models import (
     Epoch,
@@ -41,7 +41,7 @@ from panelcast.operators.models import (
     parameter_shapes,
     table_readers,
 )
-from panelcast.operators.shards import Deck, Results, Schedule, Turn, cached_deck
+from panelcast.operators.shards import Deck, Results, Schedule, Turn, staged_deck
 from panelcast.operators.vectors import (
     HELD_CODES,
     STATES_SCHEMA,
@@ -211,7 +211,8 @@ class _Run:
     def turn(self, epoch_no: int, round_no: int) -> Turn:
         updates = (epoch_no - 1) * self.schedule.updates + round_no * self.schedule.steps
         validates = round_no == 0 and bool(self.trained)
-        return Turn(self.state, self.remote, updates, validates, epoch_no <= self.settings.max_epochs)
+        trains = epoch_no <= self.settings.max_epochs
+        return Turn(self.state, self.remote, updates, validates, trains)
 
     def close_epoch(self, counters: Mapping[str, float]) -> None:
         val_loss, val_mse, rises = None, None, 0
@@ -235,7 +236,7 @@ class _Run:
         if self.remote:
             self.remote.average(results.changes(self.name))
         self.state[:, outcome.positions] = average
-        self.trained.update(dict(zip(COUNTERS, outcome.counters.tolist())))
+        self.trained.update(outcome.totals)
 
     def forecaster(self) -> Forecaster:
         descent = self.descent
@@ -291,24 +292,27 @@ class _Journal:
         return True
 
 
-def _play_round(
-    deck: Deck, round_no: int, runs: Sequence[_Run], journal: _Journal | None, batch_log: str | None
+def _play_epoch(
+    deck: Deck, epoch_no: int, runs: Sequence[_Run], journal: _Journal | None, batch_log: str | None
 ) -> None:
-    turns = {run.name: run.turn(deck.epoch_no, round_no) for run in runs}
-    results = deck.play(round_no, turns)
-    is_read_again = batch_log or any(run.remote for run in runs)
-    with cached(results.rows) if is_read_again else nullcontext():
-        outcomes = results.outcomes(runs[0].settings.fan_in)
-        if batch_log:
-            results.batch_log().write.parquet(batch_log, "append")
-        for run in runs:
-            outcome = outcomes[run.name]
-            if turns[run.name].validates:
-                run.close_epoch(dict(zip(COUNTERS, outcome.counters.tolist())))
-                if journal:
-                    journal.save(run)
-            if not run.is_over:
-                run.adopt(outcome, results)
+    """Take the runs whose next epoch it is through its rounds."""
+    runs, round_no = [run for run in runs if run.next_epoch == epoch_no], 0
+    while runs := [run for run in runs if round_no < run.schedule.rounds and not run.is_over]:
+        turns = {run.name: run.turn(epoch_no, round_no) for run in runs}
+        results = deck.play(epoch_no, round_no, turns)
+        is_read_again = batch_log or any(run.remote for run in runs)
+        with cached(results.rows) if is_read_again else nullcontext():
+            outcomes = results.outcomes(runs[0].settings.fan_in)
+            if batch_log:
+                results.batch_log().write.parquet(batch_log, "append")
+            for run in runs:
+                if turns[run.name].validates:
+                    run.close_epoch(outcomes[run.name].totals)
+                    if journal:
+                        journal.save(run)
+                if not run.is_over:
+                    run.adopt(outcomes[run.name], results)
+        round_no += 1
 
 
 def fit_forecasters(
@@ -346,14 +350,10 @@ def fit_forecasters(
 
     if not all(run.is_over for run in runs):
         schedules = {run.descent.cohort: run.schedule for run in runs}
-        descents = {run.name: run.descent for run in runs}
-        with cached_deck(data.sequences, schedules, descents, spec) as deck:
-            while active := [run for run in runs if not run.is_over]:
-                epoch_no = min(run.next_epoch for run in active)
-                due = [run for run in active if run.next_epoch == epoch_no]
-                with deck.dealt(epoch_no, settings.reshuffle_validation) as dealt:
-                    for round_no in range(deck.rounds):
-                        due = [one for one in due if round_no < one.schedule.rounds]
-                        if due := [one for one in due if not one.is_over]:
-                            _play_round(dealt, round_no, due, journal, batch_log)
+        deck = staged_deck(data.sequences, schedules, {run.name: run.descent for run in runs}, spec)
+        while due := [run.next_epoch for run in runs if not run.is_over]:
+            epochs = range(min(due), settings.max_epochs + 2)[: deck.epochs_per_deal]
+            with deck.dealt(epochs, settings.reshuffle_validation) as dealt:
+                for epoch_no in epochs:
+                    _play_epoch(dealt, epoch_no, runs, journal, batch_log)
     return [run.forecaster() for run in runs]

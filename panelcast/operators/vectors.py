@@ -123,7 +123,8 @@ class RemoteStates:
         weight = "aggregate(parts, 0D, (sum, part) -> sum + part.rows)"
         mean = f"transform(vector, (_, at) -> float({total} / {weight}))"
         parts = F.expr("sort_array(collect_list(struct(shard, rows, vector))) AS parts")
-        changed = self.states.join(changes.groupBy(*VECTOR_KEY).agg(parts), list(VECTOR_KEY), "left")
+        by_row = changes.groupBy(*VECTOR_KEY).agg(parts)
+        changed = self.states.join(by_row, list(VECTOR_KEY), "left")
         self._replace(changed.selectExpr(*VECTOR_KEY, f"nvl2(parts, {mean}, vector) AS vector"))
 
     def vectors(self) -> DataFrame:

@@ -131,7 +131,7 @@ class DatasetStore:
     def histories(self, cohort: str) -> list[DataFrame]:
         """A cohort's rows in parts that are each safe to gather, as ``Crowd.thin`` makes them.
 
-        Customers that are not crowded are read bucket by bucket, so gathering them takes no shuffle.
+        All but the crowded ids are read bucket by bucket, so gathering them takes no shuffle.
         """
         marker, steps, rows = self._finished(cohort), self.spec.steps, self.rows([cohort])
         folder = partition_folders(self.folder.child("rows"), COHORT).get(cohort)

@@ -37,7 +37,7 @@ class DailyRows:
         max_dates = self.max_dates
 
         def thin(batches):
-            """Before the shuffle, so that a crowded id sends its task one row per date and batch."""
+            """Before the shuffle, so that a crowded id sends one row per date and Arrow batch."""
             for batch in batches:
                 table = pa.Table.from_batches([batch]).sort_by("stamp")
                 days = table.group_by([ENTITY, "day"], use_threads=False)

@@ -32,7 +32,8 @@ class UpsertedTable:
 
     def read(self) -> DataFrame:
         self.folder.create("")
-        saved = self.folder.spark.read.schema(f"{self.schema}, {BATCH} long").parquet(self.folder.path)
+        reader = self.folder.spark.read.schema(f"{self.schema}, {BATCH} long")
+        saved = reader.parquet(self.folder.path)
         values = (quote(name) for name in saved.columns if name not in (*self.keys, BATCH))
         newest = (F.expr(f"max_by({name}, {BATCH}) AS {name}") for name in values)
         return saved.groupBy(*self.keys).agg(*newest)

@@ -97,9 +97,10 @@ def test_fine_tuning_beats_the_stored_model_and_the_mean(spark, inputs, large_di
     last = log[(log.phase == "val") & (log.epoch_no == log.epoch_no.max())]
     tuned, stored = np.average(last[["loss", "stored_loss"]], axis=0, weights=last.batch_size)
 
-    members = inputs.splits(summarise(inputs.history, DEFAULT_SPEC)).members.where("step_count < 13")
+    splits = inputs.splits(summarise(inputs.history, DEFAULT_SPEC))
+    members = splits.members.where("step_count <= 12")
     scaled = inputs.stored_fit().ranges.scale_labels(members, DEFAULT_SPEC).toPandas()
-    train, val = (np.vstack(scaled[scaled.split == name].scaled_labels) for name in ("train", "val"))
+    train, val = (np.vstack(scaled[scaled.split == s].scaled_labels) for s in ("train", "val"))
     assert len(train) >= 5_000 and len(val) == last.batch_size.sum()
     assert tuned < min(stored, 0.7 * np.square(val - train.mean(axis=0)).mean())
     assert log[log.phase == "train"].updates_before.value_counts().max() <= 8

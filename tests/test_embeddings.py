@@ -73,11 +73,12 @@ def test_half_a_million_rows_are_joined_evenly_by_a_plan_of_fixed_size(shuffling
         table = stored(shuffling_spark, tmp_path / str(size), shared=matrix)["shared"]
         # Half of the rows have the null code, and a third one other.
         code = f"int(CASE WHEN id % 6 < 3 THEN {size - 1} WHEN id % 6 < 5 THEN 7777 ELSE id END)"
-        rows = shuffling_spark.range(64_000).selectExpr("id", f"{code} AS code", "int(2 * id) other")
+        rows = shuffling_spark.range(64_000).selectExpr("id", f"{code} code", "int(2 * id) other")
         own, other = F.col("code"), F.col("other")
         lookups = {"bag": (table, [other, own]), "seen": (table.activated(), [own])}
         found = embeddings.with_vectors(rows, lookups, ["id"])
-        return matrix, found, re.sub(r"\d+", "0", found._jdf.queryExecution().sparkPlan().toString())
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        return matrix, found, re.sub(r"\d+", "0", plan)
 
     matrix, found, plan = embedded(500_000)
     assert plan == embedded(150_000)[2] and not re.search("Broadcast|Python|Arrow", plan)
@@ -125,8 +126,9 @@ def test_where_the_rows_lie_changes_no_bit_of_a_model(spark, all_held, all_remot
 
 
 def test_nor_does_it_change_a_forecast_or_an_importance(experiment, all_held, all_remote):
+    test, vocabulary = experiment.data.sequences.where("split = 'test'"), experiment.fit.vocabulary
+
     def results(pair):
-        test, vocabulary = experiment.data.sequences.where("split = 'test'"), experiment.fit.vocabulary
         yield experiment.predict(pair)
         yield importance.error_changes(test, pair, vocabulary, ["entity_id"], TINY)
         yield importance.permutation_errors(test, replace(pair[0], cohort=None), 80, TINY)
@@ -138,7 +140,9 @@ def test_nor_does_it_change_a_forecast_or_an_importance(experiment, all_held, al
 def test_a_vocabulary_of_a_million_values_trains_saves_and_scores(spark, folder, monkeypatch):
     monkeypatch.setattr(models, "MAX_WEIGHTS", 1_000)
     size = 1_000_000
-    codes = spark.range(size).selectExpr("'home.land' feature", "string(id) category", "int(id) code")
+    codes = spark.range(size).selectExpr(
+        "'home.land' AS feature", "string(id) AS category", "int(id) AS code"
+    )
     fit = FeatureFit(Vocabulary.from_table(codes, TINY.categories), Ranges({EVERYONE: {}}))
     # A customer's label is told only by its code, one of 400 from all over the table.
     sequences = spark.range(6_000).selectExpr(

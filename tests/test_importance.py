@@ -72,7 +72,8 @@ def study(awkward_dir):
 
 
 def test_perturbation_draws(spark, awkward_dir):
-    assert_same_rows(importance.perturbation_draws(spark, awkward_dir).collect(), draws(awkward_dir))
+    rows = importance.perturbation_draws(spark, awkward_dir).collect()
+    assert_same_rows(rows, draws(awkward_dir))
 
 
 def test_error_delta(spark, awkward_dir, study):
