@@ -25,6 +25,8 @@ from panelcast.llm.corpus import group_count, one_row_per_id
 from panelcast.runtime.workspace import stage
 
 NUMBERS_PER_BLOCK = 1 << 21
+# Only this many leading coordinates are rotated. Any others count towards the tail as they are.
+MAX_ROTATED = 512
 HEAD_ENERGY = 0.85
 TILE_VECTORS = 256
 TILE_QUERIES = 2_048
@@ -32,7 +34,10 @@ TILE_QUERIES = 2_048
 SLACK = 1e-9
 MAX_SCORE = 2**63 - 1
 NO_FLOOR = -(2**63)
-HITS_SCHEMA = "query_id long, vec_id long, score long"
+# A product beyond a long saturates its score, and is ranked by these digits of its exact value.
+DIGITS, DIGIT_BITS = ("high", "middle", "low"), 62
+HIT = ("query_id", "vec_id", "score", *DIGITS)
+HITS_SCHEMA = ", ".join(f"{name} long" for name in HIT)
 
 
 def quantise(embedding: Column | str, scale: float = 256) -> Column:
@@ -52,14 +57,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """The vectors, padded to the longest of them and to at least so many dimensions."""
     vectors = single_chunk(vectors)
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
-    matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
+    widths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), widths.max(initial=dimensions)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < widths[:, None]] = vectors.flatten()
     return matrix
 
 
 def principal_axes(vectors: DataFrame, dimensions: int) -> tuple[np.ndarray, int]:
-    """The right singular vectors as columns, strongest first, and how many make up the head."""
+    """The first coordinates' singular vectors as columns, strongest first, and the head's size."""
 
     def gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((dimensions, dimensions))
@@ -68,7 +75,8 @@ def principal_axes(vectors: DataFrame, dimensions: int) -> tuple[np.ndarray, int
             total += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
 
-    cells = vectors.select("vector").mapInArrow(gram, "cell long, product double")
+    leading = vectors.select(F.slice("vector", 1, dimensions).alias("vector"))
+    cells = leading.mapInArrow(gram, "cell long, product double")
     cell, product = cells.groupBy("cell").sum("product").toArrow().columns
     total = np.zeros((dimensions, dimensions))
     total.flat[cell.to_numpy()] = product.to_numpy()
@@ -86,46 +94,52 @@ class Block(NamedTuple):
     def of(cls, rows: pa.Table, axes: np.ndarray, head: int) -> Block:
         """Outlines hold the head, the tail's length and the slack; two multiply to a bound."""
         exact, lengths = _matrix(rows["vector"], len(axes)), rows["length"].to_numpy()
-        rotated = exact @ axes
+        rotated = np.hstack([exact[:, : len(axes)] @ axes, exact[:, len(axes) :]])
         tails = np.linalg.norm(rotated[:, head:], axis=1)
         outlines = np.column_stack([rotated[:, :head], tails, lengths * SLACK**0.5])
         return cls(rows["vec_id"].to_numpy(), exact, lengths, outlines)
 
 
 def _products(left: Block, rows: np.ndarray, right: Block, others: np.ndarray) -> np.ndarray:
-    """Exact inner products; those that could overflow are taken in Python's own integers."""
-    scores = np.empty(len(rows), np.int64)
-    step = max(NUMBERS_PER_BLOCK // left.exact.shape[1], 1)
+    """Exact scores and their ``DIGITS``; one that could overflow is taken in Python's integers."""
+    scores = np.zeros((1 + len(DIGITS), len(rows)), np.int64)
+    width = min(left.exact.shape[1], right.exact.shape[1])
+    ours, theirs = left.exact[:, :width], right.exact[:, :width]
+    step = max(NUMBERS_PER_BLOCK // width, 1)
     for start in range(0, len(rows), step):
         some = slice(start, start + step)
-        scores[some] = np.einsum("ij,ij->i", left.exact[rows[some]], right.exact[others[some]])
+        scores[0, some] = np.einsum("ij,ij->i", ours[rows[some]], theirs[others[some]])
     for at in np.flatnonzero(left.lengths[rows] * right.lengths[others] > MAX_SCORE / 2):
-        product = left.exact[rows[at]].astype(object) @ right.exact[others[at]].astype(object)
-        scores[at] = min(max(product, -MAX_SCORE), MAX_SCORE)
+        product = ours[rows[at]].astype(object) @ theirs[others[at]].astype(object)
+        scores[0, at] = min(max(product, NO_FLOOR), MAX_SCORE)
+        if not NO_FLOOR < product < MAX_SCORE:
+            upper, low = divmod(product, 1 << DIGIT_BITS)
+            scores[1:, at] = *divmod(upper, 1 << DIGIT_BITS), low
     return scores
 
 
 def scan(queries: Block, floors: np.ndarray, vectors: Block, k: int, skip_own: bool) -> pa.Table:
     """Each query's k best among vectors in descending length, of those that reach its floor."""
     floors = floors.copy()
-    best = np.empty((3, 0), np.int64)
+    best = np.empty((len(HIT), 0), np.int64)
     for start in range(0, len(vectors.ids), TILE_VECTORS):
         alive = np.flatnonzero(queries.lengths * vectors.lengths[start] * (1 + SLACK) >= floors)
         if not len(alive):
             break
         bounds = queries.outlines[alive] @ vectors.outlines[start : start + TILE_VECTORS].T
-        query, vector = np.nonzero(bounds >= floors[alive, None])
+        needed = np.where(floors[alive] == NO_FLOOR, -np.inf, floors[alive])
+        query, vector = np.nonzero(bounds >= needed[:, None])
         query, vector = alive[query], vector + start
         scores = _products(queries, query, vectors, vector)
-        wanted = scores >= floors[query]
+        wanted = scores[0] >= floors[query]
         if skip_own:
             wanted &= queries.ids[query] != vectors.ids[vector]
-        best = np.hstack([best, np.stack([query, vectors.ids[vector], scores])[:, wanted]])
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        best = np.hstack([best, np.vstack([query, vectors.ids[vector], scores])[:, wanted]])
+        best = best[:, np.lexsort((best[1], *~best[:1:-1], best[0]))]
         ranks = ranges(1, np.diff(run_bounds(best[0])))
         floors[best[0, ranks == k]] = best[2, ranks == k]
         best = best[:, ranks <= k]
-    return pa.table({"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]})
+    return pa.table([queries.ids[best[0]], *best[1:]], list(HIT))
 
 
 def top_inner_products(
@@ -140,8 +154,9 @@ def top_inner_products(
     Both tables have a ``vec_id`` and an integer array ``vector``; other columns are ignored. Ties
     go to the smaller id, and with ``skip_own`` a query never finds its own id. A row takes no part
     if its id, its vector or a component is null. Of rows with one id the smallest vector counts.
-    Short and empty vectors are padded with zeros, and a score too large for a long saturates. If
-    either table is empty, so is the result.
+    Short and empty vectors are padded with zeros, and a very long one only makes blocks smaller.
+    A product too large for a long is ranked exactly, and shown as the nearest long. If either table
+    is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -157,7 +172,7 @@ def top_inner_products(
     )
     vectors = stage(by_length.withColumn("block", F.spark_partition_id()), "vectors")
     longest = sorted(vectors.groupBy("block").agg(F.max("length").alias("longest")).collect())
-    axes, head = principal_axes(vectors, dimensions)
+    axes, head = principal_axes(vectors, min(dimensions, MAX_ROTATED))
 
     def search_cell(asking: pa.Table, stored: pa.Table) -> pa.Table:
         stored = stored.sort_by([("length", "descending"), ("vec_id", "ascending")])
@@ -188,6 +203,7 @@ def top_inner_products(
         .withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
         .withColumn("block", F.explode(within_reach["block"]))
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best_first = *map(F.desc, ("score", *DIGITS)), "vec_id"
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first))
     ranked = first.union(later).select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -13,13 +13,13 @@ def brute_force(queries, vectors, k):
     rows = []
     for query in queries:
         scores = [
-            (-min(sum(a * b for a, b in zip(vectors[query], vector)), 2**63 - 1), other)
+            (-sum(a * b for a, b in zip(vectors[query], vector)), other)
             for other, vector in vectors.items()
             if other != query
         ]
         best = enumerate(sorted(scores)[:k], 1)
         rows += [(query, rank, other, -loss) for rank, (loss, other) in best]
-    return rows
+    return [(*row[:3], min(max(row[3], -(2**63)), 2**63 - 1)) for row in rows]
 
 
 def skewed_vectors(count):
@@ -46,6 +46,14 @@ def test_odd_vectors(spark):
     assert sorted(found.collect()) == brute_force(usable, usable, 10)
 
 
+def test_huge_products_are_ranked_exactly_and_a_very_long_vector_counts_whole(spark):
+    vectors = {at: [2**62, at] for at in range(1, 6)}
+    vectors |= {6: [-(2**62), 1], 7: [2**40], 8: [0] * 19_999 + [5], 9: [0, 1] + [0] * 19_997 + [7]}
+    table = local_frame(spark, vectors.items(), SCHEMA)
+    found = top_k.top_inner_products(table, table, 5)
+    assert sorted(found.collect()) == brute_force(vectors, vectors, 5)
+
+
 @pytest.mark.parametrize("queries, vectors", [(0, 0), (0, 1), (1, 0), (1, 1)])
 def test_nothing_is_found_without_another_vector(spark, queries, vectors):
     tables = (local_frame(spark, [(1, [1])] * count, SCHEMA) for count in (queries, vectors))
