@@ -4,9 +4,10 @@ A window is repeated if the same words start earlier: in a document with a small
 left in the same one. All windows are judged on the input, so the first occurrence of a passage
 stays. A text shorter than a window loses nothing. Odd rows are treated as the package describes.
 
-Each window has two independent hashes. One picks a bucket of bounded size and the other, of 64
-bits, tells windows apart within it. A window is therefore mistaken for another with a probability
-of about 1e-13, however large the corpus is.
+Each window has two hashes: one polynomial, over two independent hashes of the words. One picks a
+bucket of bounded size and the other, of 64 bits, tells windows apart within it. In text that is not
+built to collide, a window is therefore mistaken for another with a probability of about 1e-13,
+however large the corpus is.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ TEXT_BYTES_PER_SLICE = 2 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
 # The base of the polynomial. It is odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+# Modulo a power of two, a Thue-Morse text of a thousand words collides with its complement in any
+# base. A longer window than this is therefore hashed stretch by stretch, scrambling in between.
+STRETCH_WORDS = 32
 SPANS_SCHEMA = "doc_id long, spans array<struct<start: int, end: int>>"
 
 
@@ -44,6 +48,15 @@ def rolling_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.nda
     return (prefixes[:, window:] - prefixes[:, :-window]).take(starts, axis=1) * inverses[starts]
 
 
+def window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """The ``rolling_hashes`` of each window's stretches, chained."""
+    hashes = rolling_hashes(words, starts, min(window, STRETCH_WORDS))
+    for done in range(STRETCH_WORDS, window, STRETCH_WORDS):
+        stretch = min(window - done, STRETCH_WORDS)
+        hashes = mix(hashes) + rolling_hashes(words, starts + done, stretch)
+    return hashes
+
+
 def _window_parcels(texts: pa.RecordBatch, window: int, buckets: int) -> pa.Table:
     """Address the windows of some texts, in ascending ``doc_id``, to their buckets.
 
@@ -53,7 +66,7 @@ def _window_parcels(texts: pa.RecordBatch, window: int, buckets: int) -> pa.Tabl
     words = Words(texts["text"])
     windows = np.maximum(np.diff(words.bounds) - window + 1, 0)
     hashed = np.stack([words.hashes(seed) for seed in range(2)])
-    routes, hashes = rolling_hashes(hashed, ranges(words.bounds[:-1], windows), window)
+    routes, hashes = window_hashes(hashed, ranges(words.bounds[:-1], windows), window)
     doc_ids = np.repeat(texts["doc_id"].to_numpy().view(np.uint64), windows)
     settled = pd.Index(hashes).duplicated()
     routes[settled], hashes[settled] = mix(doc_ids[settled]), 0

@@ -33,6 +33,11 @@ def test_windows_that_overlap_or_touch_merge_into_one_span(spark):
     assert by_id(substrings.repeated_spans(docs, 2), "spans") == {2: [(1, 6), (7, 9)]}
 
 
+def test_a_thue_morse_text_is_not_taken_for_its_complement(spark):
+    texts = [" ".join(pair[n.bit_count() % 2] for n in range(1_024)) for pair in ("ab", "ba", "ab")]
+    assert by_id(substrings.repeated_spans(documents(spark, texts), 1_024), "spans").keys() == {2}
+
+
 def test_what_is_kept_keeps_its_layout(spark):
     docs = documents(spark, ["a b", " x\t\ty\na  b\nz \n"])
     found = by_id(substrings.remove_repeated_passages(docs, 2), "text")
