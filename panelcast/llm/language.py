@@ -186,18 +186,24 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, prototypes: Prototypes, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    prototypes: Prototypes,
+    min_score: float = MIN_SCORE,
+    telling_ngrams: int = TELLING_NGRAMS,
 ) -> DataFrame:
     """Drop the documents without a letter, and those that resemble no learned language.
 
     The cosine of a short text grows with the square root of its n-grams, and so does the score that
     it must reach: from below zero, by the noise of the random vectors, to ``min_score`` at
-    ``TELLING_NGRAMS``. No score is required if no language was learned.
+    ``telling_ngrams``; with 1, every text must reach it. No score is required if no language was
+    learned.
     """
+    if telling_ngrams < 1:
+        raise ValueError("a telling text has at least one n-gram")
     rejected = F.col("n_ngrams") == 0
     if prototypes.languages:
         noise = NOISE_DEVIATIONS / prototypes.space.dimensions**0.5
-        shortness = 1 - F.sqrt(F.least(F.col("n_ngrams") / TELLING_NGRAMS, F.lit(1.0)))
+        shortness = 1 - F.sqrt(F.least(F.col("n_ngrams") / telling_ngrams, F.lit(1.0)))
         rejected |= F.col("score") < min_score - shortness * (min_score + noise)
     rejects = identify_languages(docs, prototypes).where(rejected).select("doc_id")
     return with_verdicts(docs, stage(rejects, "rejects"), "left_anti").select("doc.*")

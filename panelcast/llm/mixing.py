@@ -3,8 +3,8 @@
 All documents of a source are due the same, fractional, number of copies. Two documents at a time
 trade their fractions at random until one of them is whole. A trade keeps each one's expected copies
 and the words that the two stand for. Groups of bounded size are reduced to one residual each, and
-the residuals meet in a tree. A source's last residual is rounded to the nearer number, so the
-source misses its target by at most half of that one document.
+the residuals meet in a tree. ``Rounding`` says what becomes of very long documents and of each
+source's last residual.
 
 Odd rows are treated as the package describes. The null source is a source like any other. A
 document without words is never taken. Draws are seeded hashes of the ids, so reruns agree.
@@ -13,6 +13,7 @@ document without words is never taken. Draws are seeded hashes of the ids, so re
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,20 @@ SETTLING_VARIANCE = 16
 FRACTIONS_SCHEMA = "doc_id long, source string, size long, fraction double, node long"
 
 
+@dataclass(frozen=True)
+class Rounding:
+    """Two departures from plain pivoting, which both bring a source closer to its target.
+
+    With ``settle_long_first``, a document that is too long for single partners trades with the rest
+    of its group at once, which keeps every expectation. With ``round_last_to_nearest``, a source
+    misses its target by at most half of its last residual; without it that residual is drawn, and
+    its expectation is exact too.
+    """
+
+    settle_long_first: bool = True
+    round_last_to_nearest: bool = True
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``, the number of words. Texts are read once."""
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
@@ -114,24 +129,32 @@ def round_group(
     return fractions[:first] + pivot(sizes[first:], fractions[first:], draws[first:])
 
 
-def _reduce_group(group: pa.Table) -> pa.Table:
+def _reduce_group(group: pa.Table, rounding: Rounding) -> pa.Table:
     group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
-    rounded = round_group(*(group[name].to_pylist() for name in ("size", "fraction", "draw")))
+    rule = round_group if rounding.settle_long_first else pivot
+    rounded = rule(*(group[name].to_pylist() for name in ("size", "fraction", "draw")))
     group = group.drop_columns("draw")
     return group.set_column(group.column_names.index("fraction"), "fraction", [np.array(rounded)])
 
 
-def _rounded_up(fractions: DataFrame, nodes: int, fan_in: int, seed: int) -> DataFrame:
+def _rounded_up(
+    fractions: DataFrame, nodes: int, fan_in: int, seed: int, rounding: Rounding
+) -> DataFrame:
     """The ids whose fraction becomes 1, from a tree with ``nodes`` leaves per source at most."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(nodes), "doc_id"), 11) / 2.0**53
-    groups = fractions.withColumn("draw", draw).groupBy("source", "node")
-    reduced = groups.applyInArrow(_reduce_group, FRACTIONS_SCHEMA)
+
+    def draw(level: int) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(level), "doc_id"), 11) / 2.0**53
+
+    groups = fractions.withColumn("draw", draw(nodes)).groupBy("source", "node")
+    reduced = groups.applyInArrow(lambda group: _reduce_group(group, rounding), FRACTIONS_SCHEMA)
     if nodes <= 1:
-        return reduced.where("fraction >= 0.5").select("doc_id")
+        fraction = F.col("fraction")
+        is_taken = fraction >= 0.5 if rounding.round_last_to_nearest else fraction > draw(0)
+        return reduced.where(is_taken).select("doc_id")
     reduced = stage(reduced, "pivots")
     residuals = reduced.where("fraction > 0 AND fraction < 1")
     parents = residuals.withColumn("node", F.expr(f"node DIV {fan_in}"))
-    later = _rounded_up(parents, -(-nodes // fan_in), fan_in, seed)
+    later = _rounded_up(parents, -(-nodes // fan_in), fan_in, seed, rounding)
     return reduced.where("fraction >= 1").select("doc_id").union(later)
 
 
@@ -142,6 +165,7 @@ def plan_mix(
     max_copies: int = MAX_COPIES,
     seed: int = 0,
     group_documents: int = GROUP_DOCUMENTS,
+    rounding: Rounding = Rounding(),
 ) -> DataFrame:
     """Add ``source_size``, ``target`` and the whole number of ``copies`` to ``document_sizes``."""
     if group_documents < 2:
@@ -162,9 +186,9 @@ def plan_mix(
     )
     fractions = planned.where("fraction > 0").select("doc_id", "source", "size", "fraction", "node")
     widest = targets.agg(F.max(leaves)).first()[0] or 1
-    lucky = _rounded_up(fractions, widest, group_documents, seed).withColumn("extra", F.lit(1))
+    lucky = _rounded_up(fractions, widest, group_documents, seed, rounding)
     return (
-        planned.join(lucky, "doc_id", "left")
+        planned.join(lucky.withColumn("extra", F.lit(1)), "doc_id", "left")
         .withColumn("copies", (F.col("copies") + F.coalesce("extra", F.lit(0))).cast("int"))
         .drop("fraction", "node", "extra")
     )

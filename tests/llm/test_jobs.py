@@ -1,16 +1,18 @@
 """The jobs and the pipeline, on the sample tables and on odd rows."""
 
 from collections import Counter
+from zlib import crc32
 
 import duckdb
 import pytest
 
 import corpus_pipeline
-from panelcast.llm import jobs, jobs_sql
+from panelcast.llm import jobs, jobs_sql, mixing
 from panelcast.runtime.workspace import stage
 from panelcast.sources.tables import table_path
-from tests.helpers import assert_same_table
-from tests.llm.samples import ODD_TEXTS, PASSAGE, by_id, documents, prose
+from tests.helpers import assert_same_table, read_rows
+from tests.llm.samples import ODD_TEXTS, PASSAGE, by_id, documents, prose, words
+from tests.llm.test_substrings import kept_words
 
 CASES = [
     (jobs.nearest_embeddings, jobs_sql.NEAREST_EMBEDDINGS),
@@ -26,15 +28,34 @@ def test_a_job_matches_its_statement(spark, small_dir, job, sql):
         assert_same_table(job(spark, small_dir).toArrow(), connection.sql(sql).to_arrow_table())
 
 
+def assert_holds_out(result, folds, fold):
+    found = by_id(result, "held_out")
+    assert found == {doc_id: crc32(str(doc_id).encode()) % folds == fold for doc_id in found}
+
+
 def test_held_out_languages_are_right(spark, medium_dir):
     labels = spark.read.parquet(table_path(medium_dir, "documents"))
-    held_out = jobs.language_id(spark, medium_dir).where("held_out").join(labels, "doc_id")
+    predicted = jobs.language_id(spark, medium_dir)
+    assert_holds_out(predicted, 3, 1)
+    held_out = predicted.where("held_out").join(labels, "doc_id")
     assert held_out.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
 
 
-def test_the_automaton_beats_unigrams_on_held_out_texts(spark, medium_dir):
-    held_out = jobs.ngram_scores(spark, medium_dir).where("held_out")
-    assert held_out.selectExpr("sum(score) > sum(base_score)").first()[0]
+def test_the_automaton_beats_unigrams_on_held_out_texts(spark, large_dir):
+    scores = jobs.ngram_scores(spark, large_dir)
+    assert_holds_out(scores, 7, 2)
+    learned, held_out = (own for _, own in scores.toPandas().groupby("held_out"))
+    assert set(held_out.train_tokens) == {learned.n_tokens.sum()}
+    per_token = held_out[["score", "base_score"]].sum() / held_out.n_tokens.sum()
+    assert per_token.tolist() == pytest.approx([-3.27, -4.19], abs=0.01)
+
+
+def test_equal_texts_have_equal_fingerprints(spark, small_dir):
+    texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
+    sketches, seen = by_id(jobs.fingerprint_corpus(spark, small_dir), "sketch"), {}
+    assert sketches.keys() == texts.keys()
+    assert all(seen.setdefault(texts[key], sketch) == sketch for key, sketch in sketches.items())
+    assert len({tuple(sketch) for sketch in seen.values()}) > 0.95 * len(seen)
 
 
 def test_the_store_and_the_packing_hold_the_same_number_of_tokens(spark, small_dir):
@@ -54,10 +75,27 @@ def test_the_decisions_of_every_stage_take_effect(spark, tokenizer, tmp_path):
 
 
 @pytest.mark.parametrize("name, function", corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_and_empty_tables(spark, odd_docs, no_docs, name, function):
+def test_a_stage_takes_odd_and_empty_tables(spark, odd_docs, no_docs, tokenizer, name, function):
     result = stage(function(spark, odd_docs, ""), name)
-    assert {11} <= {row.doc_id for row in result.select("doc_id").collect()} <= ODD_TEXTS.keys()
-    if name != "packing":
-        assert result.dtypes == odd_docs.dtypes
-        assert result.where("NOT n_chars <=> length(text)").isEmpty()
     assert function(spark, no_docs, "").collect() == []
+    if name == "packing":
+        tokens = Counter()
+        for doc_id, text in odd_docs.where("doc_id IS NOT NULL")["doc_id", "text"].collect():
+            tokens[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+        assert dict(result.groupBy("doc_id").sum("length").collect()) == tokens
+        return
+    assert result.dtypes == odd_docs.dtypes
+    assert result.where("NOT n_chars <=> length(text)").isEmpty()
+    found = sorted((row.doc_id, words(row.text)) for row in result.collect())
+    kept = {doc_id: words(text) for doc_id, text in ODD_TEXTS.items()}
+    if name == "language_id":
+        ids = ODD_TEXTS.keys() - {0, 1, 2, 5, 10, 12}
+    elif name == "simhash_near_dedup":
+        ids = ODD_TEXTS.keys() - {1, 2, 9, 2**62}
+    elif name == "substring_dedup":
+        ids, kept = ODD_TEXTS, kept_words(ODD_TEXTS, 20)
+    else:
+        sizes = mixing.document_sizes(odd_docs)
+        copies = by_id(mixing.plan_mix(sizes, mixing.cycled_weights(sizes)), "copies")
+        ids = Counter(copies).elements()
+    assert found == sorted((doc_id, kept[doc_id]) for doc_id in ids)

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -62,6 +63,23 @@ def test_a_short_paragraph_in_no_learned_language_goes_and_a_few_clean_words_sta
     sizes = by_id(language.identify_languages(docs, prototypes), "n_ngrams")
     assert max(sizes.values()) < language.TELLING_NGRAMS
     assert by_id(language.keep_known_languages(docs, prototypes), "text") == dict(enumerate(clean))
+    scores = by_id(language.identify_languages(docs, prototypes), "score")
+    strict = language.keep_known_languages(docs, prototypes, min_score=0.7, telling_ngrams=1)
+    passing = {at for at, score in scores.items() if score >= 0.7}
+    assert by_id(strict, "text").keys() == passing < set(range(len(clean)))
+
+
+def test_predictions_and_scores_are_the_cosines_of_plain_profiles(spark):
+    space, names = language.Hyperspace(128), list(SYLLABLES) * 4
+    texts = [prose(at, 2 * at + 1, SYLLABLES[name]) for at, name in enumerate(names)]
+    profiles = np.array([plain_profile(space, text) for text in texts])
+    prototypes = profiles[6:9] + profiles[9:]
+    lengths = np.outer(*(np.linalg.norm(side, axis=1) for side in (profiles, prototypes)))
+    cosines = enumerate(profiles @ prototypes.T / lengths)
+    docs = documents(spark, texts, lang=[None] * 6 + names[6:])
+    found = language.identify_languages(docs, language.fit_prototypes(docs, space))
+    expected = {at: (names[own.argmax()], pytest.approx(own.max())) for at, own in cosines}
+    assert by_id(found, "lang_pred", "score") == expected
 
 
 def test_equal_cosines_go_to_the_first_language(spark):

@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from panelcast.llm import mixing
+from panelcast.llm import jobs, mixing
 from panelcast.runtime.bounded import local_frame
+from tests.helpers import read_rows
 from tests.llm.samples import ODD_TEXTS, by_id, words
 
 SIZES = "doc_id long, source string, size long"
@@ -56,6 +57,45 @@ def test_a_deep_tree_meets_every_target_whatever_the_partitioning(spark):
         assert abs(source["size"] @ source["copies"] - source["target"].iloc[0]) <= 99 / 2
 
 
+def test_plain_pivoting_takes_a_lone_document_as_often_as_it_is_due(spark):
+    sizes = local_frame(spark, [(at, str(at), 10) for at in range(500)], SIZES)
+    plain = mixing.Rounding(settle_long_first=False, round_last_to_nearest=False)
+    plan = mixing.plan_mix(sizes, sizes.selectExpr("source", "1 AS weight"), 0.4, rounding=plain)
+    assert sum(by_id(plan, "copies").values()) == pytest.approx(200, abs=35)
+
+
+def plain_targets(totals):
+    """Cap one source after another, and share the rest anew each time."""
+    names = sorted(totals, key=lambda name: (name is None, name or ""))
+    weights, targets = {name: at % 3 + 1 for at, name in enumerate(names)}, {}
+    while True:
+        unit = (sum(totals.values()) - sum(targets.values())) / sum(weights.values())
+        over = [name for name, weight in weights.items() if unit * weight > 3 * totals[name]]
+        if not over:
+            return targets | {name: unit * weight for name, weight in weights.items()}
+        targets[over[0]] = 3 * totals[over[0]]
+        del weights[over[0]]
+
+
+def test_the_job_meets_the_targets_of_a_plain_computation(spark, medium_dir):
+    docs, totals, taken = read_rows(medium_dir, "documents"), Counter(), Counter()
+    for doc in docs:
+        doc["size"] = len(words(doc["text"]))
+        totals[doc["source"]] += doc["size"]
+    targets, columns = plain_targets(totals), ("size", "source_size", "target", "taken")
+    found = by_id(jobs.mix_sources(spark, medium_dir), *columns)
+    for doc in docs:
+        size, total, target = doc["size"], totals[doc["source"]], targets[doc["source"]]
+        *figures, own = found.pop(doc["doc_id"])
+        assert figures == [size, total, pytest.approx(target)]
+        assert own in (size * np.floor(target / total), size * np.ceil(target / total))
+        taken[doc["source"]] += own
+    assert not found
+    for source, target in targets.items():
+        longest = max(doc["size"] for doc in docs if doc["source"] == source)
+        assert abs(taken[source] - target) <= longest / 2
+
+
 def test_odd_documents(odd_docs):
     sizes = mixing.document_sizes(odd_docs)
     plan = mixing.plan_mix(sizes, mixing.cycled_weights(sizes))

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from panelcast.llm import pigeonhole, simhash
+from panelcast.llm import jobs, pigeonhole, simhash
 from panelcast.runtime.bounded import local_frame
+from tests.helpers import read_rows
 from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents, prose, words
 
 
@@ -39,6 +40,12 @@ def test_chains_of_near_copies_match_brute_force(spark):
     assert len({group for _, group in expected.values()}) < len(set(expected.values()))
 
 
+def test_the_job_writes_each_fingerprint_as_sixteen_hex_digits(spark, small_dir):
+    plain = brute_force({row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")})
+    expected = {doc_id: (f"{bits:016x}", group) for doc_id, (bits, group) in plain.items()}
+    assert by_id(jobs.simhash_groups(spark, small_dir), "fingerprint", "component_id") == expected
+
+
 def test_odd_documents(odd_docs, no_docs):
     expected = brute_force(ODD_TEXTS)
     assert groups_of(odd_docs) == expected
