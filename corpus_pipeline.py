@@ -17,17 +17,29 @@ from panelcast.llm.shuffles import stage_and_release
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages; drop texts without a letter and those in none of them."""
-    return language.keep_known_languages(docs, language.fit_prototypes(docs))
+    """Learn the labelled languages; drop texts without a letter and those in none of them.
+
+    A text needs a cosine of 0.2 from 400 letter trigrams on, less below, and none below about 25.
+    Null and empty texts go, very long ones are judged whole, and a null ``lang`` teaches nothing.
+    """
+    prototypes = language.fit_prototypes(docs)
+    return language.keep_known_languages(docs, prototypes, min_score=0.2, telling_ngrams=400)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes link at two bits or fewer."""
+    """Keep the first document of each group whose SimHashes link at two bits or fewer.
+
+    Equal texts are one group, and so are all null and wordless ones. Long texts are hashed whole.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every run of 20 words that occurred earlier out of the texts."""
+    """Cut every run of 20 words that occurred earlier out of the texts.
+
+    Of equal passages the one with the smaller id, then the earlier place, stays. Every document is
+    returned, however long or however little is left of it, and a null text stays null.
+    """
     trimmed = substrings.remove_repeated_passages(docs, window=20)
     if "n_chars" not in docs.columns:
         return trimmed
@@ -35,13 +47,21 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources weigh 1, 2 and 3 in turn."""
+    """Take each document up to three times, so that the sources weigh 1, 2 and 3 in turn.
+
+    A null or wordless text is never taken, a very long one whole or not at all, and the null source
+    comes last. Documents of equal size trade in the order of their ids.
+    """
     sizes = mixing.document_sizes(docs)
     return mixing.apply_mix(docs, mixing.plan_mix(sizes, mixing.cycled_weights(sizes)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every copy, as pieces placed in sequences of 2,048."""
+    """The token ids of every copy, as pieces placed in sequences of 2,048.
+
+    A null or empty text is its end token alone, a very long one is cut into pieces, and rows that
+    share an id are all packed, told apart by ``copy``.
+    """
     return packing.pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
