@@ -56,7 +56,7 @@ def _shared_buckets(sketches: DataFrame, scheme: MinHash) -> DataFrame:
     keys = F.transform(F.sequence(F.lit(0), F.lit(scheme.bands - 1)), key)
     members = sketches.select("doc_id", F.explode(keys).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("n"))
-    shared = sizes.where("n > 1").drop("n")
+    shared = stage_and_release(sizes.where("n > 1").drop("n"), "shared-buckets")
     return salted_lookup(members, shared, "bucket", "doc_id").where("anchor IS NOT NULL")
 
 
