@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import quote
@@ -20,7 +20,7 @@ from panelcast.operators.scaling import Ranges, usable_array
 from panelcast.operators.sequences import gather_dataset, gather_history, labelled_sequences
 from panelcast.operators.skew import SALT, Crowd
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.runtime.session import run_together
+from panelcast.runtime.session import run_together, shuffle_partitions
 from panelcast.runtime.workspace import cached, checkpoint
 from panelcast.spec import COHORT, ENTITY, ROW_KEY, SPLIT, TRAIN, PanelSpec, Transition
 
@@ -29,6 +29,18 @@ CUSTOMERS_PER_BUCKET = 50_000
 MAX_BUCKETS = 100_000
 
 
+def bucket_count(spark: SparkSession, customers: int) -> int:
+    """Enough buckets for the customers and the cores.
+
+    A shuffle join raises fewer partitions to the session's number. The buckets then divide that
+    number, so that each task still has the rows of only one.
+    """
+    wanted = max(-(-customers // CUSTOMERS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    partitions = shuffle_partitions(spark)
+    divisors = (count for count in range(wanted, partitions + 1) if partitions % count == 0)
+    return min(next(divisors, wanted), MAX_BUCKETS)
+
+
 class Population(ABC):
     """Labelled customers who are chosen for a dataset and split."""
 
@@ -50,8 +62,7 @@ class Population(ABC):
         )
         self.members = self.splits.members.select(COHORT, ENTITY, SPLIT, "labels")
         count = sum(sum(sizes.values()) for sizes in self.splits.sizes.values())
-        cores = history.sparkSession.sparkContext.defaultParallelism
-        self.buckets = min(max(-(-count // CUSTOMERS_PER_BUCKET), cores), MAX_BUCKETS)
+        self.buckets = bucket_count(history.sparkSession, count)
 
     @abstractmethod
     def rows(self) -> DataFrame:

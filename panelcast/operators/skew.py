@@ -108,8 +108,8 @@ class Crowd:
         With ``buckets``, the rows keep their ``SALT`` and lie in that many partitions by id and
         salt, even where Spark broadcasts ``per_entity``. A shuffle join shares that shuffle.
         """
-        keys, rows = [ENTITY], rows.withColumn(SALT, F.lit(0))
-        if self.ids or not self.complete:
+        keys = [ENTITY]
+        if buckets or self.ids or not self.complete:
             keys.append(SALT)
             rows, per_entity = self._salted(rows, per_entity)
         if buckets:

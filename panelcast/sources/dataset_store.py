@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import quote as url_quote
 
 from pyspark.sql import DataFrame
@@ -145,8 +145,7 @@ class DatasetStore:
 
         crowd = Crowd(tuple(CrowdedId(*one) for one in marker["salted"]), complete=True)
         is_salted = F.col(ENTITY).isin([one.entity for one in crowd.ids])
-        whole = self._with_label_array(reduce(DataFrame.union, map(in_place, splits)))
-        parts = [whole.where(~is_salted)]
+        parts = [self._with_label_array(in_place(split).where(~is_salted)) for split in splits]
         if any(one.distinct_at_least <= steps for one in crowd.ids):
             parts.append(crowd.thin(rows.where(is_salted), steps).withColumn(SALT, F.lit(0)))
         return parts

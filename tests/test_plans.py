@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from panelcast.operators.datasets import bucket_count
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.sequences import scoring_inputs
@@ -60,6 +61,17 @@ def test_copies_are_dropped_before_the_shuffle(spark, small_dir, plan_of):
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
 
 
+def test_a_shuffle_join_leaves_every_task_one_bucket(shuffling_spark, small_dir, plan_of):
+    rows = read_table(shuffling_spark, small_dir, "snapshots")
+    buckets = bucket_count(shuffling_spark, customers=450_000)
+    joined = Crowd((), complete=True).join(rows, rows.select("entity_id").distinct(), buckets)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(joined)[1], re.MULTILINE)
+    assert sum("desktop_01" in columns for columns in shuffled) == 1
+    bucket = f"pmod(hash(entity_id, _salt), {buckets})"
+    places = set(joined.selectExpr("spark_partition_id()", bucket).collect())
+    assert len(places) == len(dict(places)) > 1
+
+
 def test_large_vocabularies_add_no_shuffle_of_the_wide_rows(shuffling_spark, small_dir, plan_of):
     table = shuffling_spark.range(600).selectExpr(
         "explode(array('cc_purpose', 'dc_purpose')) AS feature",
