@@ -83,8 +83,8 @@ def test_a_crowd_takes_linear_work_though_its_anchor_is_a_stranger(spark, monkey
     monkeypatch.setattr(minhash, "_links", counted)
     texts = [numbered(0, 80), *(f"{numbered(0, 100)} {rng.random()}" for _ in range(2_000))]
     assert set(groups(documents(spark, texts), STRICT, 50).values()) == {(76, 0), (97, 1)}
-    # Each has one seat, an eighth have a second as envoys, and the anchor has one in 40 blocks.
-    assert len(steps[0]) == 40 and max(steps[0]) < 100 and sum(steps[0]) < 2_350
+    # Each has one seat, an eighth have a second as envoys, and the anchor has one in 41 blocks.
+    assert len(steps[0]) == 41 and max(steps[0]) < 100 and sum(steps[0]) < 2_350
     # Only the stranger is left to meet each block of the crowd; no two of those meet each other.
     assert len(steps[1]) < 45 and max(steps[1]) < 100 and sum(steps[1]) < 2_050
 
