@@ -68,6 +68,8 @@ def test_embedding_a_sequence_with_a_zero_vector_for_code_0(spark, tmp_path):
 
 
 def test_half_a_million_rows_are_joined_evenly_by_a_plan_of_fixed_size(shuffling_spark, tmp_path):
+    shuffling_spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+
     def embedded(size):
         matrix = np.random.default_rng(0).normal(size=(size, 2))
         table = stored(shuffling_spark, tmp_path / str(size), shared=matrix)["shared"]
