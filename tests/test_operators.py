@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from fractions import Fraction
 from itertools import permutations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
