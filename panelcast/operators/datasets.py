@@ -20,13 +20,12 @@ from panelcast.operators.scaling import Ranges, usable_array
 from panelcast.operators.sequences import gather_dataset, gather_history, labelled_sequences
 from panelcast.operators.skew import SALT, Crowd
 from panelcast.operators.vocabulary import Vocabulary
+from panelcast.runtime.buckets import MAX_BUCKETS
 from panelcast.runtime.session import run_together, shuffle_partitions
 from panelcast.runtime.workspace import cached, checkpoint
 from panelcast.spec import COHORT, ENTITY, ROW_KEY, SPLIT, TRAIN, PanelSpec, Transition
 
 CUSTOMERS_PER_BUCKET = 50_000
-# The most that Spark allows a table by default.
-MAX_BUCKETS = 100_000
 
 
 def bucket_count(spark: SparkSession, customers: int) -> int:

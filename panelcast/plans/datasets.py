@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import array_of, quote
@@ -16,8 +16,7 @@ from panelcast.operators.history import summarise
 from panelcast.operators.skew import drop_repeats
 from panelcast.plans.inputs import Inputs
 from panelcast.runtime.folders import Folder
-from panelcast.runtime.session import run_together
-from panelcast.runtime.workspace import checkpoint, output_folder
+from panelcast.runtime.workspace import output_folder
 from panelcast.sources.dataset_store import DatasetStore
 from panelcast.sources.sequence_store import SequenceStore
 from panelcast.spec import (
@@ -179,13 +178,16 @@ def build_sequences(
     Active subscribers are left out, and their number is saved in ``exclusions.json``.
     """
     store = SequenceStore(output_folder(spark, output_dir, "build_sequences"), spec)
-    padded = checkpoint(_everyones_sequences(Inputs(spark, data_dir, spec)))
-    kept = sequences.keep_trainable(padded, spec, keep_subscribers=False)
-    subscribers = padded.where(F.col("last_state") == SUBSCRIBER)
-    _, left_out = run_together(spark, lambda: store.save(kept), subscribers.count)
+    padded, seen = _everyones_sequences(Inputs(spark, data_dir, spec)), Observation()
+    subscribes = F.col("last_state") == SUBSCRIBER
+    counted = padded.observe(seen, F.count_if(subscribes).alias("subscribers"))
+    store.save(sequences.keep_trainable(counted, spec, keep_subscribers=False))
+    saved = store.read()
+    # Spark drops a plan that it finds to be empty, and its observation with it.
+    left_out = padded.where(subscribes).count() if saved.isEmpty() else seen.get["subscribers"]
     store.record_exclusions(left_out)
     log.info("left out %d active subscribers", left_out)
-    return _as_sequences(kept, spec)
+    return _as_sequences(saved, spec)
 
 
 def load_sequence_store(

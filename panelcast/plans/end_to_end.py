@@ -69,7 +69,8 @@ class Workflow:
 
     def build_sequences(self) -> None:
         padded = saved_sequences(self.dataset, EVERYONE)
-        self.sequences.save(keep_trainable(padded, self.spec, keep_subscribers=True))
+        kept = keep_trainable(padded, self.spec, keep_subscribers=True)
+        self.sequences.save(kept, self.dataset.layout(EVERYONE))
 
     def train(self) -> None:
         data = TrainingSet.describe(self.sequences.read(), self.spec)

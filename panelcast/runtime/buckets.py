@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,16 @@ from panelcast.functions.literals import quote
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.workspace import scratch_path
 
+# The most that Spark allows a table by default.
+MAX_BUCKETS = 100_000
+
+
+class Layout(NamedTuple):
+    """How rows are dealt out: by the hash of the ``key`` columns, to a number of ``buckets``."""
+
+    key: Sequence[str]
+    buckets: int
+
 
 @dataclass(frozen=True)
 class BucketedFolder:
@@ -27,7 +38,7 @@ class BucketedFolder:
 
     folder: Folder
     schema: StructType
-    key: str | tuple[str, ...]
+    key: str | Sequence[str]
     buckets: int
 
     @property

@@ -18,7 +18,7 @@ from panelcast.operators.labels import element_columns
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.skew import SALT, Crowd, CrowdedId
 from panelcast.operators.vocabulary import Vocabulary
-from panelcast.runtime.buckets import BucketedFolder
+from panelcast.runtime.buckets import BucketedFolder, Layout
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.session import run_together
 from panelcast.sources.partitions import empty_partitions, partition_folders, replace_partitions
@@ -71,6 +71,11 @@ class DatasetStore:
         """The number of customers in each split of a saved cohort."""
         return self._finished(cohort)["entities"]
 
+    def layout(self, cohort: str) -> Layout | None:
+        """The buckets of a saved cohort, in which the sequences gathered from it also lie."""
+        marker = self._finished(cohort)
+        return Layout(BUCKET_KEY, marker["buckets"]) if "buckets" in marker else None
+
     def save(self, population: Population, fit: FeatureFit, recipes: Mapping[str, str]) -> None:
         """Replace the population's cohorts, and no others."""
         spark, spec = self.folder.spark, self.spec

@@ -1,8 +1,13 @@
-"""Labelled sequences as Parquet and their facts as CSV, each in one folder per split."""
+"""Labelled sequences as Parquet and their facts as CSV, each in one folder per split.
+
+A sequence is about fifty times as wide as its facts. It is therefore saved in the bucket of
+customers that it was gathered in, and never shuffled again: on loading, the facts come to it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +15,26 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import quote
 from panelcast.operators.sequences import require_full_length, without_subscribers, without_value
+from panelcast.operators.skew import SALT
+from panelcast.runtime.buckets import MAX_BUCKETS, BucketedFolder, Layout
 from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import shuffle_partitions
 from panelcast.sources.facts_csv import read_facts, write_facts
+from panelcast.sources.partitions import empty_partitions, partition_folders
 from panelcast.sources.tables import typed
 from panelcast.spec import COHORT, ENTITY, SPLIT, SPLITS, TIME, PanelSpec
 
 
+def _unsalted(rows: DataFrame) -> DataFrame:
+    """Give every customer salt 0. A literal would be folded away, and the buckets with it."""
+    return rows.withColumn(SALT, F.hash(ENTITY) % 1)
+
+
 class SequenceStore:
-    """Everyone is stored once; the variants for training are filters applied on loading."""
+    """Everyone is stored once; the variants for training are filters applied on loading.
+
+    The store counts as saved once its marker, which holds the layout of the buckets, is written.
+    """
 
     def __init__(self, folder: Folder, spec: PanelSpec):
         self.folder = folder
@@ -30,13 +47,24 @@ class SequenceStore:
         ]
         self.schema = StructType.fromDDL(", ".join(fields))
 
-    def save(self, sequences: DataFrame) -> None:
-        """Replace the store's content; a sequence of the wrong length fails the write."""
+    def save(self, sequences: DataFrame, layout: Layout | None = None) -> None:
+        """Replace the store's content; a sequence of the wrong length fails the write.
+
+        ``layout`` says how the rows lie already. Without one they are dealt out by customer, which
+        Spark skips for sequences that have just been gathered that way.
+        """
+        self.folder.write_marker("finished.json", {})
         self.folder.write_marker("exclusions.json", {})
         checked = require_full_length(sequences, self.spec).select(*map(quote, self.schema.names))
-        writer = checked.write.partitionBy(SPLIT).option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder / "sequences", mode="overwrite")
+        if layout is None:
+            layout = Layout([ENTITY], min(shuffle_partitions(self.folder.spark), MAX_BUCKETS))
+            checked = checked.repartition(layout.buckets, ENTITY)
+        rows = _unsalted(checked)
+        table = BucketedFolder(self.folder.child("sequences"), rows.schema, *layout)
+        empty_partitions(rows, table.folder, SPLIT, SPLITS)
+        table.replace_partitions(rows, [SPLIT])
         write_facts(self.read(), self.folder / "facts", self.spec, by=(SPLIT,))
+        self.folder.write_marker("finished.json", layout._asdict())
 
     def record_exclusions(self, active_subscribers: int) -> None:
         """Note, beside the sequences, how many customers were left out of them on purpose."""
@@ -49,20 +77,13 @@ class SequenceStore:
         """The sequences exactly as they were saved."""
         return self.folder.spark.read.schema(self.schema).parquet(self.folder / "sequences")
 
-    def load(
-        self,
-        splits: Sequence[str] = SPLITS,
-        exclude_subscribers: bool = False,
-        exclude_value: bool = False,
-    ) -> DataFrame:
-        """Sequences with the facts of the CSV files, which must cover the same customers."""
-        wanted, keys = F.col(SPLIT).isin(*splits), [ENTITY, SPLIT]
-        sequences = self.read().where(wanted).drop(TIME, *self.spec.categories)
-        facts = read_facts(self.folder.spark, self.folder / "facts", self.spec, (SPLIT,))
-        facts = facts.where(wanted)
+    def _require_same_customers(self, facts: DataFrame, splits: Sequence[str]) -> None:
+        keys = [ENTITY, SPLIT]
         unmatched = (
-            sequences.selectExpr(*keys, "1 AS side")
+            self.read()
+            .selectExpr(*keys, "1 AS side")
             .union(facts.selectExpr(*keys, "-1"))
+            .where(F.col(SPLIT).isin(list(splits)))
             .groupBy(keys)
             .agg(F.expr("sum(side) AS balance"))
             .where("balance != 0")
@@ -70,8 +91,35 @@ class SequenceStore:
         )
         if unmatched:
             raise ValueError(f"facts and labels differ, for example in {unmatched[ENTITY]!r}")
+
+    def _with_facts(self, splits: Sequence[str]) -> DataFrame:
+        if not (marker := self.folder.read_marker("finished.json")):
+            raise ValueError(f"{self.folder.path} holds no finished sequences")
+        layout, folders = Layout(**marker), partition_folders(self.folder.child("sequences"), SPLIT)
+        facts = read_facts(self.folder.spark, self.folder / "facts", self.spec, (SPLIT,))
+        self._require_same_customers(facts, splits)
+        nothing = self.read().limit(0)
+        schema = _unsalted(nothing).drop(SPLIT, TIME, *self.spec.categories).schema
+
+        def in_place(split: str) -> DataFrame:
+            sequences = BucketedFolder(folders[split], schema, *layout).read()
+            own = _unsalted(facts.where(F.col(SPLIT) == split))
+            return sequences.join(own, list(layout.key)).drop(SALT)
+
+        parts = (in_place(split) for split in folders if split in splits)
+        return reduce(DataFrame.unionByName, parts, nothing)
+
+    def load(
+        self,
+        splits: Sequence[str] = SPLITS,
+        exclude_subscribers: bool = False,
+        exclude_value: bool = False,
+    ) -> DataFrame:
+        """Sequences with the facts of the CSV files, which must cover the same customers.
+
+        A store whose last save was stopped is refused.
+        """
+        sequences = self._with_facts(splits)
         if exclude_subscribers:
             sequences = without_subscribers(sequences)
-        if exclude_value:
-            sequences = without_value(sequences)
-        return sequences.join(facts, keys)
+        return without_value(sequences) if exclude_value else sequences
