@@ -17,6 +17,9 @@ from tests.llm.test_substrings import kept_words
 CASES = [
     (jobs.nearest_embeddings, jobs_sql.NEAREST_EMBEDDINGS),
     (jobs.substring_dedup, jobs_sql.WORDS_KEPT_AFTER_SUBSTRING_DEDUP),
+    (jobs.minhash_dedup, jobs_sql.SHINGLE_OVERLAP_GROUPS),
+    (jobs.compress_embeddings, jobs_sql.PRODUCT_CODES),
+    (jobs.mine_collocations, jobs_sql.STRONGEST_COLLOCATIONS),
 ]
 
 
@@ -25,7 +28,9 @@ def test_a_job_matches_its_statement(spark, small_dir, job, sql):
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings"):
             connection.read_parquet(table_path(small_dir, name)).create_view(name)
-        assert_same_table(job(spark, small_dir).toArrow(), connection.sql(sql).to_arrow_table())
+        expected = connection.sql(sql).to_arrow_table()
+    assert len(expected)
+    assert_same_table(job(spark, small_dir).toArrow(), expected)
 
 
 def assert_holds_out(result, folds, fold):
