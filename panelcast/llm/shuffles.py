@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,30 @@ from panelcast.runtime.workspace import stage
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SALTS_PER_PARTITION = 4
 
+_lock = Lock()
+# For each session that releases shuffles: its own setting, and how many callers are inside.
+_releasing: dict[SparkSession, tuple[str, int]] = {}
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files behind each write that is made meanwhile."""
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    """Have Spark drop the shuffle files behind each write that is made meanwhile.
+
+    Threads may overlap in any order; the last to leave gives the session its own setting back.
+    """
+    with _lock:
+        before, inside = _releasing.get(spark) or (spark.conf.get(RELEASE_SHUFFLES), 0)
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+        _releasing[spark] = before, inside + 1
     try:
         yield
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        with _lock:
+            _, inside = _releasing.pop(spark)
+            if inside > 1:
+                _releasing[spark] = before, inside - 1
+            else:
+                spark.conf.set(RELEASE_SHUFFLES, before)
 
 
 def stage_and_release(frame: DataFrame, name: str) -> DataFrame:
