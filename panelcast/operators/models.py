@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from math import prod
@@ -15,6 +16,7 @@ from panelcast.kernels.batches import to_table_rows
 from panelcast.kernels.network import Architecture, Bag, Network
 from panelcast.operators.vectors import HELD_CODES, is_held_row
 from panelcast.operators.vocabulary import Vocabulary
+from panelcast.runtime.bounded import collect_bounded
 from panelcast.runtime.workspace import stage
 from panelcast.spec import MODEL, PanelSpec
 
@@ -183,30 +185,25 @@ def parameter_shapes(
 def read_parameters(weights: DataFrame, names: Sequence[str]) -> dict[str, dict[str, np.ndarray]]:
     """The arrays of the named models in a weights table; a missing model is an error.
 
-    Embedding tables that have remote rows are left where they are.
+    Embedding tables that have remote rows are left where they are. Sizes are checked before any
+    array is collected: a model may have ``MAX_WEIGHTS`` in its layers and in its other tables.
     """
-    is_large_table = f"param_name RLIKE '^(emb|bag)_' AND get(dims, 0) > {HELD_CODES + 1}"
-    checked = weights.where(F.col(MODEL).isin(*names)).selectExpr(
-        MODEL,
-        "param_name",
-        "dims",
-        "size(weights) AS size",
-        f"{is_large_table} AS stays",
-        f"if({is_large_table} OR size(weights) > {MAX_WEIGHTS}, NULL, weights) AS weights",
-    )
-    models = {}
-    limit = MAX_PARAMETERS * len(names)
-    *labels, arrays = checked.limit(limit + 1).toArrow().columns
-    if len(arrays) > limit:
-        raise ValueError(f"model parameters: expected at most {limit} rows")
-    for model, name, dims, size, stays, values in zip(*(own.to_pylist() for own in labels), arrays):
-        if not (values.is_valid or stays) or size != prod(dims):
+    is_table = "param_name RLIKE '^(emb|bag)_'"
+    is_remote = f"{is_table} AND coalesce(get(dims, 0), 0) > {HELD_CODES + 1}"
+    own = weights.where(F.col(MODEL).isin(*names))
+    listed = own.selectExpr(MODEL, "param_name", "dims", "size(weights)", is_table, is_remote)
+    limit, totals, models = MAX_PARAMETERS * len(names), Counter(), {}
+    for model, name, dims, size, table, stays in collect_bounded(listed, limit, "model parameters"):
+        totals[model, table] += 0 if stays else prod(dims)
+        if totals[model, table] > MAX_WEIGHTS or size != prod(dims):
             raise ValueError(f"{model}.{name} is too large or does not fill its shape {dims}")
-        parameters = models.setdefault(model, {})
-        if not stays:
-            parameters[name] = np.array(values.values, np.float64).reshape(dims)
+        models[model] = {}
     if missing := [name for name in names if name not in models]:
         raise ValueError(f"no stored model is called {', '.join(missing)}")
+    held = own.where(f"NOT ({is_remote})").select(MODEL, "param_name", "dims", "weights")
+    *labels, arrays = held.toArrow().columns
+    for model, name, dims, values in zip(*(label.to_pylist() for label in labels), arrays):
+        models[model][name] = np.array(values.values, np.float64).reshape(dims)
     return {name: models[name] for name in names}
 
 

@@ -97,19 +97,20 @@ class RemoteStates:
     """The remote rows of a model in training, in buckets on shared storage.
 
     Requests and changes are shuffled to the buckets; the table itself never is. Each round writes
-    the next version and removes the one before, so no lineage builds up.
+    the next version, so no lineage builds up. The version that it read is kept for one more round:
+    if an executor is lost, the other models of the same round compute their results from it again.
     """
 
     def __init__(self, states: DataFrame):
-        self._buckets, self._version = shuffle_partitions(states.sparkSession), None
+        self._buckets, self._versions = shuffle_partitions(states.sparkSession), []
         self._replace(states.repartition(self._buckets, *VECTOR_KEY))
 
     def _replace(self, states: DataFrame) -> None:
         version = scratch_buckets(states, "vectors", VECTOR_KEY, self._buckets)
         version.append(states)
-        if self._version:
-            self._version.folder.remove("")
-        self._version, self.states = version, version.read()
+        for superseded in self._versions[:-1]:
+            superseded.folder.remove("")
+        self._versions, self.states = [*self._versions[-1:], version], version.read()
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         return requests.join(self.states, list(VECTOR_KEY))

@@ -15,7 +15,7 @@ from panelcast.operators.features import FeatureFit
 from panelcast.operators.scaling import Ranges
 from panelcast.operators.scoring import output_vectors
 from panelcast.operators.training import Candidate, TrainingSet, TrainingSettings, fit_forecasters
-from panelcast.operators.vectors import HELD_CODES
+from panelcast.operators.vectors import HELD_CODES, RemoteStates
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.plans.inputs import Inputs
 from panelcast.plans.training import Experiment
@@ -97,6 +97,17 @@ def test_a_missing_or_misshapen_table_is_refused(spark):
             embeddings.stored_tables(weights, "m", [name])
 
 
+def test_a_model_is_refused_if_its_layers_are_too_large_together(spark, monkeypatch):
+    sizes = {"conv_w": 3, "head_w": 3, "emb_small": 4, "emb_large": HELD_CODES + 2}
+    rows = [("m", name, [size, 2], [1.0] * size * 2) for name, size in sizes.items()]
+    weights = local_frame(spark, rows, WEIGHTS_SCHEMA)
+    monkeypatch.setattr(models, "MAX_WEIGHTS", 12)
+    assert models.read_parameters(weights, ["m"])["m"].keys() == {"conv_w", "head_w", "emb_small"}
+    monkeypatch.setattr(models, "MAX_WEIGHTS", 11)
+    with pytest.raises(ValueError, match="too large"):
+        models.read_parameters(weights, ["m"])
+
+
 @pytest.fixture(scope="module")
 def experiment(spark, planted_dir, tmp_path_factory):
     folder = Folder(spark, tmp_path_factory.mktemp("experiment"))
@@ -139,6 +150,23 @@ def test_nor_does_it_change_a_forecast_or_an_importance(experiment, all_held, al
         assert_same_rows(found.collect(), expected.collect())
 
 
+def test_a_round_can_be_played_again_until_all_its_models_have_moved_on(
+    spark, experiment, monkeypatch
+):
+    given = experiment.data, CANDIDATES, experiment.fit.vocabulary, TINY
+    settings, average = replace(IN_TWO_ROUNDS, max_epochs=1), RemoteStates.average
+
+    def average_and_lose_executors(states, changes):
+        average(states, changes)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(RemoteStates, "average", average_and_lose_executors)
+    disturbed = fit_forecasters(*given, replace(settings, held_codes=0))
+    for model, expected in zip(disturbed, fit_forecasters(*given, settings)):
+        assert model.epochs == expected.epochs
+        np.testing.assert_equal(whole_parameters(spark, model), expected.network.params)
+
+
 def test_a_vocabulary_of_a_million_values_trains_saves_and_scores(spark, folder, monkeypatch):
     monkeypatch.setattr(models, "MAX_WEIGHTS", 1_000)
     size = 1_000_000
