@@ -10,8 +10,12 @@ a band of their signatures, are sent to blocks of bounded size, whose tasks retu
 1. Every document joins the block of its *anchor*, the smallest id in any of its buckets. A crowd
    is split over many blocks that each get a copy of the anchor and of a few *envoys* from the
    others, so that near copies of any number are connected in linear work.
-2. A bucket that still spans several blocks and components is finished exactly. Its stragglers,
-   the members outside its largest component, meet all its other members, one pair of blocks a task.
+2. The members outside a bucket's largest component are its *stragglers*. Texts made from one
+   template leave more than a block of them. In that case the *own* shingles of all unsettled
+   documents are counted, which no other of them has. Members with too many to reach the threshold
+   leave a bucket, and the rest meet its *hub*, the one with the fewest. This too is linear work.
+3. A bucket that still spans several blocks and components is finished exactly. Its stragglers meet
+   all its other members, one pair of blocks a task.
 
 No bucket is capped or sampled, so the size of the blocks never changes a result.
 """
@@ -20,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,19 +95,64 @@ def _seats_with_anchors(blocks: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The members of buckets that may hide a further link, with the bucket's ``main`` component."""
+    """The members of buckets that may hide a further link.
+
+    Each comes with its bucket's ``main`` component and number of ``stragglers``.
+    """
     placed = stage(members.select("doc_id", "bucket").join(blocks, "doc_id"), "members")
     shares = placed.groupBy("bucket", "component").agg(
         F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")
     )
     buckets = shares.groupBy("bucket").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"),
+        (F.sum("n") - F.max("n")).alias("stragglers"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
     )
     unsettled = buckets.where("is_open").drop("is_open")
     return salted_lookup(placed, unsettled, "bucket", "doc_id").where("main IS NOT NULL")
 
 
+def _own_shingles(texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """``n_own`` for each ``doc_id`` that has shingles which are in no other of the texts."""
+
+    def tally(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
+            hashes, bounds = scheme.shingle_hashes(batch["text"])
+            hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
+            holders = batch["doc_id"].take(bounds.searchsorted(first, "right") - 1)
+            yield pa.record_batch({"shingle": hashes.view(np.int64), "doc_id": holders, "n": n})
+
+    tallies = map_slices(texts, tally, "shingle long, doc_id long, n long", TEXT_BYTES_PER_SLICE)
+    totals = tallies.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("n").alias("n"))
+    own = totals.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    return stage_and_release(own, "own-shingles")
+
+
+def _within_reach(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members that could link with another of their bucket, and the bucket's ``hub``.
+
+    A member shares at most those shingles that are not its own. A partner adds its own ones to
+    their union, and in any case as many as it has beyond those that they can share.
+    """
+    texts = candidates["doc_id", "text"].join(members[["doc_id"]].distinct(), "doc_id", "left_semi")
+    counted = members.join(_own_shingles(texts, scheme), "doc_id", "left").fillna({"n_own": 0})
+    counted = stage(counted["bucket", "n_own", "n_shingles", "doc_id"], "members")
+    buckets = counted.groupBy("bucket").agg(
+        F.min(F.struct("n_own", "n_shingles", "doc_id")).alias("hub"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    shared = F.col("n_shingles") - F.col("n_own")
+    either = F.col("n_shingles") + F.greatest("hub.n_own", F.col("smallest") - shared)
+    bounded = salted_lookup(counted, buckets, "bucket", "doc_id")
+    return stage(bounded.where(100 * shared >= scheme.percent * either), "within-reach")
+
+
+def _seats_with_hubs(members: DataFrame, block_documents: int) -> DataFrame:
+    """Seat every member as ``_seats_with_anchors`` does, with the first of its hubs as anchor."""
+    documents = members.groupBy("doc_id", "n_shingles").agg(F.min("hub")["doc_id"].alias("anchor"))
+    return _seats_with_anchors(_in_blocks(documents, F.col("anchor"), block_documents))
+
+
 def _seats_with_stragglers(members: DataFrame, block_documents: int) -> DataFrame:
     """Seat the members of open buckets so that each straggler shares a cell with every other one.
 
@@ -127,6 +177,15 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     return found.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _progress(
+    links: DataFrame, members: DataFrame, blocks: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The components of the links so far, and the members of the buckets that they leave open."""
+    components = stage(connected_components(links), "components")
+    linked = _merged(blocks.drop("home", "blocks"), components)
+    return components, stage(_open_buckets(members, linked), "open-buckets")
+
+
 def minhash_groups(
     docs: DataFrame, scheme: MinHash = MinHash(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
@@ -147,10 +206,14 @@ def minhash_groups(
     narrow = candidates.select("doc_id", "anchor", "n_shingles")
     blocks = _in_blocks(narrow, F.col("anchor"), block_documents)
     links = _links(_seats_with_anchors(blocks), candidates, scheme)
-    components = stage(connected_components(links), "components")
+    components, unsettled = _progress(links, members, blocks)
+
+    # The texts of a template also share many small buckets, so all open ones are thinned.
+    if not unsettled.where(F.col("stragglers") > block_documents).isEmpty():
+        members = _within_reach(unsettled, candidates, scheme)
+        links = links.union(_links(_seats_with_hubs(members, block_documents), candidates, scheme))
+        components, unsettled = _progress(links, members, blocks)
 
-    linked = _merged(blocks.drop("home", "blocks"), components)
-    unsettled = stage(_open_buckets(members, linked), "open-buckets")
     if not unsettled.isEmpty():
         seats = stage(_seats_with_stragglers(unsettled, block_documents), "seats")
         if not (further := _links(seats, candidates, scheme)).isEmpty():

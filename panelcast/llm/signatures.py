@@ -96,8 +96,8 @@ class MinHash:
             least.append(matches)
         return least
 
-    def sketch(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """Each text's number of distinct shingles, a 128-bit digest of them, and its signature."""
+    def shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of the texts' distinct shingles, end to end, and each text's bounds."""
         words = Words(pc.ascii_lower(texts))
         padded, starts, counts = _shingle_starts(
             words.hashes(self.seed), words.bounds, self.shingle_words
@@ -110,8 +110,12 @@ class MinHash:
         for start, end in zip(bounds, bounds[1:]):
             hashes[start:end].sort()
         distinct = run_bounds(hashes, np.arange(len(counts)).repeat(counts))[:-1]
-        hashes, bounds = hashes.take(distinct), np.searchsorted(distinct, bounds)
+        return hashes.take(distinct), np.searchsorted(distinct, bounds)
 
+    def sketch(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Each text's number of distinct shingles, a 128-bit digest of them, and its signature."""
+        hashes, bounds = self.shingle_hashes(texts)
+        counts = np.diff(bounds)
         filled = np.flatnonzero(counts)
         firsts, rows = bounds[filled], np.arange(len(counts) + 1)
         digests = np.zeros((len(counts), 2), np.uint64)
@@ -119,7 +123,7 @@ class MinHash:
         signatures = np.zeros((len(counts), self.signature_bytes), np.uint8)
         signatures[filled] = (self._minima(hashes, firsts) * SPREADING_FACTOR >> 24).T
         return {
-            "n_shingles": pa.array(np.diff(bounds)),
+            "n_shingles": pa.array(counts),
             "digest": binary_column(digests, 2 * rows),
             "signature": binary_column(signatures, self.signature_bytes * rows),
         }

@@ -73,14 +73,38 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, block_documents):
     assert groups(documents(spark, texts), STRICT, block_documents) == expected
 
 
-def test_a_crowd_takes_linear_work_though_its_anchor_is_a_stranger(spark, monkeypatch):
-    rng, steps, link = random.Random(1), [], minhash._links
+@pytest.fixture
+def steps(monkeypatch):
+    """The number of texts in each cell, for every step that compares texts."""
+    sizes, link = [], minhash._links
 
     def counted(seats, *others):
-        steps.append([size for _, size in seats.groupBy("cell").count().collect()])
+        sizes.append([size for _, size in seats.groupBy("cell").count().collect()])
         return link(seats, *others)
 
     monkeypatch.setattr(minhash, "_links", counted)
+    return sizes
+
+
+def test_texts_made_from_templates_take_linear_work_and_lose_no_link(spark, steps):
+    def filled_in(template, own_words, count, start):
+        return [f"{template} {numbered(start + 100 * n, own_words)}" for n in range(count)]
+
+    # Forms share 100 of 124 shingles with each other, and only the last two of them link.
+    forms = filled_in(numbered(0, 104), 12, 400, 10_000)
+    forms.append(f"{forms[-1]} again")
+    # Letters link only through their bare template, with which they share exactly 85 percent.
+    bare = numbered(500, 106)
+    letters = [*filled_in(bare, 18, 400, 100_000), *filled_in(bare, 19, 50, 200_000), bare]
+    texts = forms + letters
+    expected = brute_force(dict(enumerate(texts)), 85)
+    assert len({label for _, label in expected.values()}) == 400 + 1 + 50
+    assert groups(documents(spark, texts), STRICT, 10) == expected
+    assert sum(map(sum, steps)) < 2 * len(texts)
+
+
+def test_a_crowd_takes_linear_work_though_its_anchor_is_a_stranger(spark, steps):
+    rng = random.Random(1)
     texts = [numbered(0, 80), *(f"{numbered(0, 100)} {rng.random()}" for _ in range(2_000))]
     assert set(groups(documents(spark, texts), STRICT, 50).values()) == {(76, 0), (97, 1)}
     # Each has one seat, an eighth have a second as envoys, and the anchor has one in 41 blocks.
