@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.kernels.batches import to_tensor, without_infinity
-from panelcast.kernels.descent import Descent, Outcome, unflatten
+from panelcast.kernels.descent import Descent, Outcome, distinct_codes, unflatten
 from panelcast.kernels.layers import Embeddings, cap_length, mish
 from panelcast.kernels.network import Architecture, Bag, Network
 from panelcast.operators.models import FAMILIES, parameter_shapes, table_readers
@@ -107,6 +107,20 @@ def test_a_shard_returns_only_the_embedding_rows_of_its_own_codes():
     assert total.sums[-1, :7].tolist() == [20, 20, 10, 10, 10, 10, 20]
 
 
+@pytest.mark.parametrize(("low", "high"), [(0, 1), (3, 90), (-2, 5), (0, 10**9)])
+def test_codes_of_any_size_are_numbered_in_order(low, high):
+    codes = np.random.default_rng(0).integers(low, high, (20, 4, 2), np.int32)
+    np.testing.assert_equal(distinct_codes(codes), np.unique(codes, return_inverse=True))
+
+
+def test_a_step_sorts_no_small_codes(monkeypatch):
+    _, expected = first_step()
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "unique", None)
+        _, outcome = first_step()
+    np.testing.assert_equal(outcome, expected)
+
+
 @pytest.mark.parametrize("code", [-1, 4])
 def test_a_code_outside_its_table_is_an_error(code):
     with pytest.raises(ValueError, match="outside"):
