@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from math import prod
@@ -35,22 +36,30 @@ class Outcome(NamedTuple):
     @classmethod
     def total(cls, outcomes: Sequence[Outcome]) -> Outcome:
         counters, positions, sums = zip(*outcomes)
-        positions, at = np.unique(np.concatenate(positions), return_inverse=True)
-        added = [np.bincount(at, row, len(positions)) for row in np.hstack(sums)]
+        at = np.concatenate(positions)
+        positions = np.flatnonzero(np.bincount(at))
+        added = [np.bincount(at, row)[positions] for row in np.hstack(sums)]
         return cls(sum(counters), positions, np.array(added, np.float64))
 
     @property
     def totals(self) -> dict[str, float]:
         return dict(zip(COUNTERS, self.counters.tolist()))
 
-    def to_bytes(self) -> bytes:
-        return np.concatenate([self.counters, self.positions, self.sums.ravel()]).tobytes()
+    def to_bytes(self, averaged: bool = False) -> bytes:
+        """With ``averaged``, the sums travel as averages in floats, like the state.
+
+        That loses nothing of a single shard's outcome, nor of a total that becomes the next state.
+        """
+        values, weights = self.sums[:-1], self.sums[-1]
+        values = (values / weights).astype(np.float32) if averaged else values
+        gaps = np.diff(self.positions, prepend=0).astype(np.uint32)
+        return pickle.dumps((self.counters, gaps, averaged, values, weights))
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Outcome:
-        counters, rest = np.split(np.frombuffer(content), [len(COUNTERS)])
-        rows = rest.reshape(5, -1)
-        return cls(counters, rows[0].astype(np.int64), rows[1:])
+        counters, gaps, averaged, values, weights = pickle.loads(content)
+        sums = np.vstack([values * weights if averaged else values, weights])
+        return cls(counters, gaps.cumsum(dtype=np.int64), sums)
 
 
 class Visit(NamedTuple):

@@ -103,24 +103,30 @@ class Results:
     rows: DataFrame
     most_shards: int
 
-    def outcomes(self, fan_in: int) -> dict[str, Outcome]:
-        """Each model's total. It is added up in a tree, where at most ``fan_in`` meet."""
+    def outcomes(self, fan_in: int, on_driver: int) -> dict[str, Outcome]:
+        """Each model's total. It is added up in a tree, where at most ``fan_in`` meet.
+
+        The driver gets at most ``on_driver`` parts of a total, which has no effect on its average.
+        """
         schema = _OUTCOME
 
         def add_up(rows):
             in_order = sorted(rows, key=lambda row: row["shard"])
             return Outcome.total([Outcome.from_bytes(row["outcome"]) for row in in_order])
 
-        def add_group(key, table):
-            name, group = (part.as_py() for part in key)
-            total = add_up(table.to_pylist()).to_bytes()
-            return pa.table([[name], [group], [total]], schema=schema)
+        def added_in_groups(parts, is_root):
+            def add_group(key, table):
+                name, group = (part.as_py() for part in key)
+                total = add_up(table.to_pylist()).to_bytes(averaged=is_root)
+                return pa.table([[name], [group], [total]], schema=schema)
+
+            groups = parts.selectExpr("*", f"shard DIV {fan_in} AS group").groupBy(MODEL, "group")
+            return groups.applyInArrow(add_group, from_arrow_schema(schema))
 
         results, remaining = self.rows.selectExpr(*schema.names), self.most_shards
-        while remaining > fan_in:
-            groups = results.withColumn("group", F.expr(f"shard DIV {fan_in}"))
-            results = groups.groupBy(MODEL, "group").applyInArrow(add_group, results.schema)
+        while remaining > on_driver:
             remaining = ceil(remaining / fan_in)
+            results = added_in_groups(results, is_root=remaining == 1)
         collected = results.collect()
         names = {row[MODEL] for row in collected}
         return {name: add_up(row for row in collected if row[MODEL] == name) for name in names}
@@ -215,7 +221,8 @@ class Deck:
                     *lines(epoch_no - 1, VAL, val, done.val_losses, updates),
                     *lines(epoch_no, TRAIN, train, done.train_losses, updates),
                 ]
-                cells = [name], [number], [done.outcome.to_bytes()], [sum(map(len, work[0]))]
+                outcome = done.outcome.to_bytes(averaged=True)
+                cells = [name], [number], [outcome], [sum(map(len, work[0]))]
                 lists = pa.ListArray.from_arrays([0, len(changed)], changed), [log]
                 results.append(pa.record_batch([*cells, *lists], schema=schema))
             return pa.Table.from_batches(results, schema)

@@ -6,8 +6,9 @@ and both moments are then averaged by the workers' numbers of customers, and an
 those who used it. The successive steps of an epoch thus grow with the data, and the tasks of a
 round with the cluster.
 
-The layers and the held embedding rows meet on the driver, and their size does not depend on the
-data. All other embedding rows stay a Spark table, as ``operators.vectors`` describes.
+The layers and the held embedding rows are averaged on the executors, and the driver gets one copy
+per round, whose size does not depend on the data. All other embedding rows stay a Spark table, as
+``operators.vectors`` describes.
 
 A round serves all models being trained. An epoch's first round also validates the weights that it
 starts from, which saves a pass; its steps are discarded if those turn out to be the last. For a
@@ -301,8 +302,11 @@ def _play_epoch(
         turns = {run.name: run.turn(epoch_no, round_no) for run in runs}
         results = deck.play(epoch_no, round_no, turns)
         is_read_again = batch_log or any(run.remote for run in runs)
+        fan_in = runs[0].settings.fan_in
+        # Data that takes one round an epoch sends little in all, and is spared the last stage.
+        on_driver = fan_in if round_no == 0 and all(r.schedule.rounds == 1 for r in runs) else 1
         with cached(results.rows) if is_read_again else nullcontext():
-            outcomes = results.outcomes(runs[0].settings.fan_in)
+            outcomes = results.outcomes(fan_in, on_driver)
             if batch_log:
                 results.batch_log().write.parquet(batch_log, "append")
             for run in runs:

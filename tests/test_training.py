@@ -10,7 +10,7 @@ import pytest
 from panelcast.kernels.network import Architecture
 from panelcast.operators import importance
 from panelcast.operators.models import FAMILIES
-from panelcast.operators.shards import MAX_SHARD_ROWS, Schedule
+from panelcast.operators.shards import MAX_SHARD_ROWS, Results, Schedule
 from panelcast.operators.training import Candidate, TrainingSettings, fit_forecasters
 from panelcast.plans import datasets_sql, inputs_sql, training
 from panelcast.plans.end_to_end import Workflow, forecast_end_to_end
@@ -77,6 +77,23 @@ def test_adding_shards_up_in_a_tree_gives_the_same_weights(experiment):
         np.testing.assert_allclose(tree.network.params[name], values, atol=1e-5)
 
 
+def test_the_driver_gets_one_copy_of_a_model_per_round_and_the_same_model(experiment, monkeypatch):
+    frame, settings = type(experiment.data.sequences), replace(BRIEF, workers=4, shard_rows=20)
+    collect, outcomes, copies = frame.collect, Results.outcomes, []
+
+    def counted(rows):
+        collected = collect(rows)
+        copies.extend([len(collected)] * ("outcome" in rows.columns))
+        return collected
+
+    monkeypatch.setattr(frame, "collect", counted)
+    (on_executors,) = fit(experiment, settings)
+    assert set(copies) == {1}
+    monkeypatch.setattr(Results, "outcomes", lambda own, fan_in, _: outcomes(own, fan_in, fan_in))
+    assert_same_model(on_executors, fit(experiment, settings)[0])
+    assert max(copies) == 4
+
+
 def test_steps_grow_with_the_data_and_tasks_with_the_cluster():
     sizes = [1, 1_281, *(10**power for power in range(5, 11))]
     schedules = [Schedule.of(rows, 64, 1_280, workers=8) for rows in sizes]
