@@ -3,7 +3,8 @@
 An epoch shuffles all of a cohort's customers into batches, as ``sampling.deal_batches`` does, and
 hands the batches to the workers in turn. The batches that one worker gets between two averages of
 the weights are a *shard*, and a *round* is one Spark job with a task for each. A customer crosses
-the network once per epoch, as one compressed record, and waits with its worker for its round.
+the network once per epoch, packed and in a compressed *parcel* with others of its shard, and waits
+with its worker for its round.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import ceil, sqrt
 from typing import NamedTuple
 
@@ -35,6 +36,7 @@ from panelcast.kernels.batches import (
     without_infinity,
 )
 from panelcast.kernels.descent import Descent, Outcome
+from panelcast.kernels.records import PARTS, Codebook, from_parcel, grouped, in_heaps, to_parcel
 from panelcast.operators.ranking import rank_by_draw
 from panelcast.operators.sampling import deal_batches
 from panelcast.operators.vectors import RemoteStates, remote_keys
@@ -45,8 +47,11 @@ from panelcast.spec import COHORT, ENTITY, MODEL, SPLIT, TEST, TRAIN, VAL, Panel
 MAX_SHARD_ROWS = 16_384
 # An optional column of the sequences, whose mean over each batch is logged beside its loss.
 BASELINE = "baseline_loss"
+# So many sequences show which values are common. They decide how small records get, and no result.
+CODEBOOK_EXAMPLES = 2_000
+# A task sorts this many bytes of packed records into parcels at a time.
+HEAP_BYTES = 64 << 20
 
-_CODEC = "lz4_raw"
 _OUTCOME = pa.schema({MODEL: pa.string(), "shard": pa.int64(), "outcome": pa.binary()})
 _LINE = {"epoch_no": pa.int32(), "phase": pa.string(), "batch_no": pa.int32()}
 _LINE |= {"batch_size": pa.int32(), "updates_before": pa.int64()}
@@ -147,9 +152,8 @@ class Deck:
     """
 
     rows: DataFrame
-    record: np.dtype
     descents: Mapping[str, Descent]
-    # The kernels travel with the descents; pickling them once saves doing so in every round.
+    # The descents and the codebook, with their kernels; pickled once instead of in every round.
     pickled: bytes
     tasks: list[int]
     # Small data is dealt for several epochs in one shuffle, as many as fill a task.
@@ -157,7 +161,7 @@ class Deck:
 
     @contextmanager
     def dealt(self, epochs: range, reshuffle_validation: bool) -> Iterator[Deck]:
-        """The deck as some epochs shuffle it, with a partition for each task of a round.
+        """The deck as some epochs shuffle it, in parcels, with a partition per task of a round.
 
         An epoch's first round also has the validation batches, for the weights of the one before.
         """
@@ -169,12 +173,15 @@ class Deck:
             .selectExpr("*", f"if({is_train} OR {reshuffle_validation}, epoch, 0) AS epoch_no")
             .transform(deal_batches, some.batch_size, some.seed)
             .selectExpr(
-                "* EXCEPT (plan, total, epoch, epoch_no)",
-                # As text, a round stays out of the generated code, which then serves them all.
-                f"concat(epoch, '/', {round_no}) AS round",
+                "* EXCEPT (plan, total, epoch_no)",
+                f"int({is_train}) AS is_train",
+                f"{round_no} AS round_no",
                 f"{batch} % if({is_train}, plan.workers, plan.tasks) AS shard",
                 "int(plan.first_task + shard) AS task",
             )
+            .transform(_in_parcels)
+            # As text, a round stays out of the generated code, which then serves them all.
+            .selectExpr("* EXCEPT (epoch, round_no)", "concat(epoch, '/', round_no) AS round")
             .repartitionById(sum(self.tasks), "task")
             .sortWithinPartitions("round")
         )
@@ -190,15 +197,17 @@ class Deck:
 
     def play(self, epoch_no: int, round_no: int, turns: Mapping[str, Turn]) -> Results:
         """Plan a round: each shard of a model's cohort, with its remote rows, visits the model."""
-        record, pickled, schema = self.record, self.pickled, _RESULT
+        pickled, schema = self.pickled, _RESULT
         orders = {name: tuple(turn._replace(remote=None)) for name, turn in turns.items()}
 
-        def batches_of(shard, split):
-            own, codec = shard.filter(pc.equal(shard[SPLIT], split)), pa.Codec(_CODEC)
-            packed = own["record"].to_numpy()
-            content = b"".join(codec.decompress(one, record.itemsize, True) for one in packed)
+        def batches_of(shard, is_train, codebook):
+            parcels = shard["parcel"].filter(pc.equal(shard["is_train"], is_train)).to_pylist()
+            if not parcels:
+                return {}
+            own = pa.concat_batches(list(map(from_parcel, parcels))).sort_by("place")
             numbers, starts = np.unique(own["batch_no"].to_numpy(), return_index=True)
-            return dict(zip(numbers.tolist(), np.split(np.frombuffer(content, record), starts[1:])))
+            batches = (codebook.unpack(own[a:b]) for a, b in pairwise([*starts, len(own)]))
+            return dict(zip(numbers.tolist(), batches))
 
         def lines(epoch, phase, batches, losses, updates):
             for at, ((number, batch), loss) in enumerate(zip(batches.items(), losses)):
@@ -206,9 +215,9 @@ class Deck:
                 yield epoch, phase, number, len(batch), before, loss, batch["baseline"].mean()
 
         def visit(shard, fetched):
-            shard, descents, results = shard.sort_by("place"), pickle.loads(pickled), []
+            (descents, codebook), results = pickle.loads(pickled), []
             cohort, number = shard[COHORT][0].as_py(), shard["shard"][0].as_py()
-            dealt = batches_of(shard, TRAIN), batches_of(shard, VAL)
+            dealt = batches_of(shard, 1, codebook), batches_of(shard, 0, codebook)
             for name, (state, _, updates, validates, trains) in orders.items():
                 if (descent := descents[name]).cohort != cohort:
                     continue
@@ -245,26 +254,54 @@ class Deck:
         return Results(shards.cogroup(vectors).applyInArrow(visit, result), max(self.tasks))
 
 
-def _packed(sequences: DataFrame, record: np.dtype, keep: list[str]) -> DataFrame:
-    """Each sequence as a ``record``. It is mostly zeros, and compresses to about a tenth."""
+def _in_parcels(rows: DataFrame) -> DataFrame:
+    """One row for the customers that a task sends to the same shard and phase.
+
+    If they have a ``cat_seq``, the parcel's has the steps of them all.
+    """
+    keys, size = ["epoch", "round_no", "task", "is_train"], HEAP_BYTES
+    address, content = [*keys, COHORT, "shard"], ["place", "batch_no", *PARTS]
+    codes = ["cat_seq"] * ("cat_seq" in rows.columns)
+
+    def wrap(batches):
+        for heap in in_heaps(batches, size):
+            heap, offsets = grouped(heap, keys)
+            parcels, inside = heap.select(address).take(offsets[:-1]), heap.select(content)
+            for name in codes:
+                starts, steps = heap[name].offsets.take(offsets), heap[name].values
+                parcels = parcels.append_column(name, pa.ListArray.from_arrays(starts, steps))
+            wrapped = [to_parcel(inside[start:end]) for start, end in pairwise(offsets)]
+            yield parcels.append_column("parcel", pa.array(wrapped, pa.binary()))
+
+    schema = rows.select(*address, *codes).schema.toNullable().add("parcel", "binary")
+    return rows.select(*address, *codes, *content).mapInArrow(wrap, schema)
+
+
+def _packed(sequences: DataFrame, record: np.dtype, keep: list[str]) -> tuple[DataFrame, Codebook]:
+    """Each sequence as a packed ``record``, and the codebook that unpacks it."""
+
+    def to_records(batch):
+        records, width = np.empty(len(batch), record), record["numerics"].shape[1]
+        records["codes"] = to_tensor(batch["cat_seq"])
+        numerics = to_tensor(batch["num_seq"])[..., -width:].astype(np.float32, copy=False)
+        records["numerics"] = without_infinity(numerics)
+        records["labels"] = to_tensor(batch["scaled_labels"])
+        records["baseline"] = batch[BASELINE].to_numpy(zero_copy_only=False)
+        return records
 
     def pack(batches):
-        codec, width = pa.Codec(_CODEC), record["numerics"].shape[1]
         for batch in batches:
-            records = np.empty(len(batch), record)
-            records["codes"] = to_tensor(batch["cat_seq"])
-            numerics = to_tensor(batch["num_seq"])[..., -width:].astype(np.float32)
-            records["numerics"] = without_infinity(numerics)
-            records["labels"] = to_tensor(batch["scaled_labels"])
-            records["baseline"] = batch[BASELINE].to_numpy(zero_copy_only=False)
-            packed = pa.array([codec.compress(one.tobytes(), True) for one in records], pa.binary())
-            yield batch.select(keep).append_column("record", packed)
+            columns = batch.select(keep).columns + codebook.pack(to_records(batch))
+            yield pa.record_batch(columns, [*keep, *PARTS])
 
     if BASELINE not in sequences.columns:
         sequences = sequences.withColumn(BASELINE, F.lit(None).cast("double"))
-    schema = f"{sequences.select(keep).schema.toDDL()}, record binary"
-    inputs = dict.fromkeys([*keep, "cat_seq", "num_seq", "scaled_labels", BASELINE])
-    return sequences.select(*inputs).mapInArrow(pack, schema)
+    arrays = ["cat_seq", "num_seq", "scaled_labels", BASELINE]
+    examples = sequences.select(arrays).limit(CODEBOOK_EXAMPLES).toArrow().combine_chunks()
+    codebook = Codebook.like(to_records(examples.to_batches()[0]))
+    fields = [sequences.select(keep).schema.toDDL(), *(f"{part} binary" for part in PARTS)]
+    inputs = sequences.select(*dict.fromkeys([*keep, *arrays]))
+    return inputs.mapInArrow(pack, ", ".join(fields)), codebook
 
 
 def staged_deck(
@@ -290,7 +327,8 @@ def staged_deck(
     keep = [COHORT, ENTITY, SPLIT, *["cat_seq"] * any(one.held for one in descents.values())]
     cohort_no = position_in(schedules, COHORT)
     split_no = 2 * cohort_no + (F.col(SPLIT) == VAL).cast("int")
-    packed = _packed(sequences.where((cohort_no >= 0) & (F.col(SPLIT) != TEST)), record, keep)
+    scheduled = sequences.where((cohort_no >= 0) & (F.col(SPLIT) != TEST))
+    packed, codebook = _packed(scheduled, record, keep)
     key = draw_key(spec.seed, SPLIT, ENTITY)
     ranked, sizes = rank_by_draw(packed, key, split_no, 2 * len(schedules))
 
@@ -308,5 +346,6 @@ def staged_deck(
             "plan": F.get(listed, cohort_no),
         }
     )
-    pickled, ahead = cloudpickle.dumps(descents), max(MAX_SHARD_ROWS * sum(tasks) // sum(sizes), 1)
-    return Deck(rows.drop(ENTITY, "draw_rank"), record, descents, pickled, tasks, ahead)
+    pickled = cloudpickle.dumps((descents, codebook))
+    ahead = max(MAX_SHARD_ROWS * sum(tasks) // sum(sizes), 1)
+    return Deck(rows.drop(ENTITY, "draw_rank"), descents, pickled, tasks, ahead)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from panelcast.kernels.network import Architecture
-from panelcast.operators import importance
+from panelcast.operators import importance, shards
 from panelcast.operators.models import FAMILIES
 from panelcast.operators.shards import MAX_SHARD_ROWS, Results, Schedule
 from panelcast.operators.training import Candidate, TrainingSettings, fit_forecasters
@@ -94,6 +94,13 @@ def test_the_driver_gets_one_copy_of_a_model_per_round_and_the_same_model(experi
     assert max(copies) == 4
 
 
+def test_a_model_depends_neither_on_the_codebook_nor_on_the_parcels(experiment, monkeypatch):
+    (usual,) = fit(experiment)
+    monkeypatch.setattr(shards, "CODEBOOK_EXAMPLES", 1)
+    monkeypatch.setattr(shards, "HEAP_BYTES", 1)
+    assert_same_model(fit(experiment)[0], usual)
+
+
 def test_steps_grow_with_the_data_and_tasks_with_the_cluster():
     sizes = [1, 1_281, *(10**power for power in range(5, 11))]
     schedules = [Schedule.of(rows, 64, 1_280, workers=8) for rows in sizes]
