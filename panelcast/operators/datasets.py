@@ -103,6 +103,9 @@ class Everyone(Population):
 
     Nearly every row belongs to them, so each pass scans the history again and joins as late and
     as narrow as it can; a copy of the joined rows would cost more than it saves.
+
+    Once the customers fill more than a bucket, those joins take as many ``partitions`` as their
+    number calls for, and sort no wide rows, so a task's memory does not grow with the history.
     """
 
     def __init__(
@@ -115,13 +118,17 @@ class Everyone(Population):
         with cached(Crowd.census(history)) as census:
             labelled = census.select(ENTITY).join(labels, ENTITY)
             super().__init__(history, census, labelled, spec, None, max_entities)
+            customers = census.count()
+        is_large = customers > CUSTOMERS_PER_BUCKET
+        self.partitions = bucket_count(history.sparkSession, customers) if is_large else None
 
     def rows(self) -> DataFrame:
         return self.crowd.join(self.history, self.members, self.buckets)
 
     def train_rows(self) -> DataFrame:
         members = self.splits.only(TRAIN).select(COHORT, ENTITY)
-        return self.crowd.join(self._packed(self.history, *ROW_KEY), members)
+        rows = self._packed(self.history, *ROW_KEY)
+        return self.crowd.join(rows, members, self.partitions, bool(self.partitions)).drop(SALT)
 
     def _gather(self, fit: FeatureFit) -> DataFrame:
         gathered = gather_history(self.history, self.crowd, fit, self.spec, "float")

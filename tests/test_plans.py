@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from panelcast.operators import datasets
 from panelcast.operators.datasets import bucket_count
 from panelcast.operators.features import FeatureFit
 from panelcast.operators.scaling import Ranges
@@ -13,6 +14,7 @@ from panelcast.operators.vocabulary import Vocabulary
 from panelcast.plans import cohorts, features, panel, reports, scoring
 from panelcast.sources.tables import read_table
 from panelcast.spec import DEFAULT_SPEC, EVERYONE
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture
@@ -84,3 +86,17 @@ def test_large_vocabularies_add_no_shuffle_of_the_wide_rows(shuffling_spark, sma
     _, text = plan_of(scoring_inputs(rows, Crowd((), complete=True), fit, DEFAULT_SPEC))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", text, re.MULTILINE)
     assert len(shuffled) > 1 and sum("desktop_01" in columns for columns in shuffled) == 1
+
+
+def inputs_of(operator, plan):
+    return re.findall(rf"^\(\d+\) {operator}\b.*\nInput.*", plan, re.MULTILINE)
+
+
+def test_ranges_of_many_customers_sort_no_numerics(
+    shuffling_spark, awkward_dir, plan_of, monkeypatch
+):
+    expected = features.column_ranges(shuffling_spark, awkward_dir).collect()
+    monkeypatch.setattr(datasets, "CUSTOMERS_PER_BUCKET", 20)
+    ranges = features.column_ranges(shuffling_spark, awkward_dir)
+    assert not any("numerics" in columns for columns in inputs_of("Sort", plan_of(ranges)[1]))
+    assert_same_rows(ranges.collect(), expected)
