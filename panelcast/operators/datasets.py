@@ -131,8 +131,11 @@ class Everyone(Population):
         return self.crowd.join(rows, members, self.partitions, bool(self.partitions)).drop(SALT)
 
     def _gather(self, fit: FeatureFit) -> DataFrame:
-        gathered = gather_history(self.history, self.crowd, fit, self.spec, "float")
-        return gathered.join(self.members, ENTITY)
+        gathered = gather_history(
+            self.history, self.crowd, fit, self.spec, "float", partitions=self.partitions
+        )
+        members = self.members.hint("shuffle_hash") if self.partitions else self.members
+        return gathered.join(members, ENTITY)
 
 
 class Cohorts(Population):

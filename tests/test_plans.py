@@ -12,6 +12,7 @@ from panelcast.operators.sequences import scoring_inputs
 from panelcast.operators.skew import Crowd, drop_repeats
 from panelcast.operators.vocabulary import Vocabulary
 from panelcast.plans import cohorts, features, panel, reports, scoring
+from panelcast.plans.datasets import aligned_sequences, build_sequences
 from panelcast.sources.tables import read_table
 from panelcast.spec import DEFAULT_SPEC, EVERYONE
 from tests.helpers import assert_same_rows
@@ -100,3 +101,17 @@ def test_ranges_of_many_customers_sort_no_numerics(
     ranges = features.column_ranges(shuffling_spark, awkward_dir)
     assert not any("numerics" in columns for columns in inputs_of("Sort", plan_of(ranges)[1]))
     assert_same_rows(ranges.collect(), expected)
+
+
+def test_sequences_of_many_customers_get_more_tasks_and_are_not_sorted(
+    shuffling_spark, awkward_dir, plan_of, monkeypatch
+):
+    jobs = aligned_sequences, build_sequences
+    expected = [job(shuffling_spark, awkward_dir).collect() for job in jobs]
+    monkeypatch.setattr(datasets, "CUSTOMERS_PER_BUCKET", 3)
+    found = [job(shuffling_spark, awkward_dir) for job in jobs]
+    _, plan = plan_of(found[0])
+    assert not any(re.search("steps|num_seq", own) for own in inputs_of("(?:Sort|Exchange)", plan))
+    assert max(map(int, re.findall(r"hashpartitioning\(entity_id#\d+, (\d+)\)", plan))) > 32
+    for frame, rows in zip(found, expected):
+        assert_same_rows(frame.collect(), rows)
