@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +9,53 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from panelcast.functions.literals import array_sql, quote
+from panelcast.kernels.days import changed_customers, latest_rows
+from panelcast.kernels.records import from_parcel, in_heaps, to_parcel
 from panelcast.operators.history import HAS_KEY
+from panelcast.runtime.folders import Folder
+from panelcast.runtime.session import shuffle_partitions
 from panelcast.spec import DATE, ENTITY, LOADED, TIME
 
-_STATE = "days array<int>, stamps array<string>, rows array<string>"
+# A group of customers stands for about this much of the input files.
+SOURCE_BYTES_PER_GROUP = 256 << 10
+MIN_GROUPS = 1_024
+GROUPS_PER_PARTITION = 8
+
+_STATE = "parcel binary"
+_HEAP_BYTES = 32 << 20
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
+def state_groups(folder: Folder, source: str, groups: int | None = None) -> int:
+    """Into how many groups the stream that is kept in ``folder`` hashes its customers.
+
+    The first run fixes the number for good. Unless it is given, it suits the files at ``source``.
+    """
+    if groups is not None and groups < 1:
+        raise ValueError("a stream needs at least one group of customers")
+    if not (marker := folder.read_marker("groups.json")):
+        by_size = Folder(folder.spark, source).size() // SOURCE_BYTES_PER_GROUP
+        by_tasks = GROUPS_PER_PARTITION * shuffle_partitions(folder.spark)
+        marker = {"groups": groups or max(by_size, by_tasks, MIN_GROUPS)}
+        folder.write_marker("groups.json", marker)
+    if groups not in (None, marker["groups"]):
+        raise ValueError(f"{folder.path} keeps its customers in {marker['groups']} groups")
+    return marker["groups"]
+
+
 class DailyRows:
     """Follows snapshot rows of a ``schema``, on all of a customer's dates or its latest few.
 
     A date that has dropped out of the latest can never come back, so it is forgotten. In the state
     a row is one JSON text with an array per column type, so Python never sees its many columns.
+
+    A call into Python costs far more than one customer's rows, so customers are hashed into
+    ``groups``, each with one key and one compressed table. A batch rewrites the groups that it
+    changes, and a stream must keep their number.
     """
 
-    def __init__(self, schema: StructType, max_dates: int | None = None):
-        self.max_dates = max_dates
+    def __init__(self, schema: StructType, max_dates: int | None = None, groups: int = MIN_GROUPS):
+        self.max_dates, self.groups = max_dates, groups
         by_type: dict[str, list[str]] = {}
         for column in schema:
             if column.name != ENTITY:
@@ -34,7 +64,8 @@ class DailyRows:
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """A row for each customer whose dates a batch has changed, with all of them as ``rows``."""
-        max_dates = self.max_dates
+        max_dates, heap_bytes, text = self.max_dates, _HEAP_BYTES, pa.string()
+        fields = pa.schema({ENTITY: text, "day": pa.int32(), "stamp": text, "row": text})
 
         def thin(batches):
             """Before the shuffle, so that a crowded id sends one row per date and Arrow batch."""
@@ -44,17 +75,20 @@ class DailyRows:
                 last = days.aggregate([("stamp", "last"), ("row", "last")])
                 yield from last.rename_columns(batch.schema.names).to_batches()
 
-        def update(key, arrivals, state):
-            before = {day: tuple(own) for day, *own in zip(*state.get)} if state.exists else {}
-            after = dict(before)
-            for frame in arrivals:
-                for _, day, stamp, row in frame.to_numpy().tolist():
-                    after[day] = max(after.get(day, ()), (stamp, row))
-            after = dict(sorted(after.items(), reverse=True)[:max_dates])
-            if after != before:
-                stamps, rows = map(list, zip(*after.values()))
-                state.update((list(after), stamps, rows))
-                yield pd.DataFrame({ENTITY: key, "rows": [rows]})
+        def marked(rows, is_new):
+            return rows.append_column("is_new", pa.repeat(is_new, len(rows)))
+
+        def to_rows(frame):
+            return pa.record_batch([pa.array(frame[f.name], f.type) for f in fields], schema=fields)
+
+        def update(_, arrivals, state):
+            known = [marked(from_parcel(*state.get), False)] if state.exists else []
+            for heap in in_heaps(map(to_rows, arrivals), heap_bytes):
+                both = pa.concat_batches([*known, marked(heap, True)])
+                known = [latest_rows(both, ENTITY, max_dates)]
+            if known and len(changed := changed_customers(known[0], ENTITY)):
+                state.update((to_parcel(known[0].select(fields.names)),))
+                yield changed.to_pandas(use_threads=False, deduplicate_objects=False)
 
         arrays = (F.expr(array_sql(names)).alias(key) for key, (_, names) in self._arrays.items())
         packed = stream.where(HAS_KEY).select(
@@ -66,7 +100,8 @@ class DailyRows:
         )
         return (
             packed.mapInArrow(thin, packed.schema.toNullable())
-            .groupBy(ENTITY)
+            .withColumn("group", F.pmod(F.xxhash64(ENTITY), F.lit(self.groups)))
+            .groupBy("group")
             .applyInPandasWithState(
                 update,
                 f"{ENTITY} string, rows array<string>",

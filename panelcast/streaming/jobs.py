@@ -3,6 +3,9 @@
 Each works off what has arrived and returns its saved table. Run it again with the same
 ``output_dir`` to go on after a stop or to take in new files. No result depends on the order of
 arrival, on where batches end, or on restarts.
+
+Where a job takes ``groups``, it keeps its customers' state in so many. The first run chooses the
+number from the size of the input; give one per thousand customers if far more are yet to come.
 """
 
 from __future__ import annotations
@@ -13,8 +16,10 @@ from panelcast.operators.history import pack_event_counts
 from panelcast.plans.inputs import Inputs
 from panelcast.runtime.folders import Folder
 from panelcast.runtime.workspace import output_folder
+from panelcast.sources.tables import table_path
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 from panelcast.streaming import views
+from panelcast.streaming.days import state_groups
 from panelcast.streaming.landing import SnapshotLanding
 from panelcast.streaming.source import DEFAULT_BATCHES, catch_up, table_stream
 
@@ -72,10 +77,12 @@ def stream_transitions(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
     spec: PanelSpec = DEFAULT_SPEC,
+    groups: int | None = None,
 ) -> DataFrame:
     """Detect the rules' transitions, such as conversion and churn, as snapshots arrive."""
     folder = output_folder(spark, output_dir, "stream_transitions")
-    moves = views.TransitionLog(folder, Inputs(spark, data_dir, spec).transitions(), spec)
+    groups = state_groups(folder, table_path(data_dir, "snapshots"), groups)
+    moves = views.TransitionLog(folder, Inputs(spark, data_dir, spec).transitions(), spec, groups)
     return refresh(moves, data_dir, folder, spec, batches)
 
 
@@ -87,11 +94,13 @@ def stream_scoring(
     model_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
     spec: PanelSpec = DEFAULT_SPEC,
+    groups: int | None = None,
 ) -> DataFrame:
     """Rescore customers as their snapshots arrive, with a stored model or one in ``model_dir``."""
     (forecaster,), fit = Inputs(spark, data_dir, spec, model_dir).stored_models([model])
     folder = output_folder(spark, output_dir, "stream_scoring")
-    forecasts = views.RollingForecasts(folder, forecaster, fit, spec)
+    groups = state_groups(folder, table_path(data_dir, "snapshots"), groups)
+    forecasts = views.RollingForecasts(folder, forecaster, fit, spec, groups)
     return refresh(forecasts, data_dir, folder, spec, batches)
 
 

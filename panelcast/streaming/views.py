@@ -5,7 +5,8 @@ batch has changed. It is then called with every such batch and its id, to save i
 gives the saved result. A batch thus costs what it brings, however much came before.
 
 Rows may be months late and must still count, so there is no watermark and no key ever expires. The
-state of a key is bounded, and that of all keys grows with the customers.
+state of a customer is bounded, and all of it grows with the customers. The views of ``DailyRows``
+keep customers in groups, so there a batch also costs the groups that it touches.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ from panelcast.spec import (
     PanelSpec,
     Transition,
 )
-from panelcast.streaming.days import DailyRows
+from panelcast.streaming.days import MIN_GROUPS, DailyRows
 from panelcast.streaming.upserts import BATCH, UpsertedTable
 
 _KEY_FIELDS = f"{ENTITY} string, {TIME} timestamp_ntz, {LOADED} timestamp_ntz"
@@ -226,10 +227,17 @@ class TransitionLog(View):
 
     source = "snapshots"
 
-    def __init__(self, folder: Folder, transitions: Sequence[Transition], spec: PanelSpec):
+    def __init__(
+        self,
+        folder: Folder,
+        transitions: Sequence[Transition],
+        spec: PanelSpec,
+        groups: int = MIN_GROUPS,
+    ):
         self.spec, self.transitions = spec, transitions
         self.columns = (*ROW_KEY, spec.state)
-        self.days = DailyRows(StructType.fromDDL(f"{_KEY_FIELDS}, {quote(spec.state)} string"))
+        states = StructType.fromDDL(f"{_KEY_FIELDS}, {quote(spec.state)} string")
+        self.days = DailyRows(states, groups=groups)
         move = f"{COHORT} string, {DATE} date, from_state string, to_state string"
         schema = f"{ENTITY} string, moves array<struct<{move}>>"
         self.table = UpsertedTable(folder.child("transitions"), schema, (ENTITY,))
@@ -251,9 +259,17 @@ class RollingForecasts(View):
 
     source = "snapshots"
 
-    def __init__(self, folder: Folder, forecaster: Forecaster, fit: FeatureFit, spec: PanelSpec):
+    def __init__(
+        self,
+        folder: Folder,
+        forecaster: Forecaster,
+        fit: FeatureFit,
+        spec: PanelSpec,
+        groups: int = MIN_GROUPS,
+    ):
         self.forecaster, self.fit, self.spec = forecaster, fit, spec
-        self.days = DailyRows(StructType.fromDDL(table_schemas(spec)["snapshots"]), spec.steps)
+        snapshots = StructType.fromDDL(table_schemas(spec)["snapshots"])
+        self.days = DailyRows(snapshots, spec.steps, groups)
         schema = f"{ENTITY} string, {HORIZON} int, origin_date date, step_count int, y_pred double"
         self.table = UpsertedTable(folder.child("forecasts"), schema, (ENTITY, HORIZON))
 

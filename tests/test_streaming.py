@@ -14,7 +14,7 @@ from panelcast.sources.tables import table_schemas
 from panelcast.spec import ACTIVE, NEW, SUBSCRIBER
 from panelcast.spec import DEFAULT_SPEC as SPEC
 from panelcast.streaming import jobs
-from panelcast.streaming.days import DailyRows
+from panelcast.streaming.days import MIN_GROUPS, DailyRows, state_groups
 from panelcast.streaming.landing import SnapshotLanding
 from panelcast.streaming.source import catch_up, table_stream
 from panelcast.streaming.upserts import UpsertedTable
@@ -148,6 +148,33 @@ def test_a_crowded_id_is_thinned_first_and_the_state_keeps_only_the_latest_dates
     assert plan.index("FlatMapGroupsInPandasWithState") < plan.index("MapInArrow")
 
 
+def test_customers_share_a_key_of_the_state_and_only_changed_ones_come_out(spark, folder):
+    a, b, c = (tiny_panel.history(name, [NEW, ACTIVE, ACTIVE]) for name in "abc")
+    days = DailyRows(StructType.fromDDL(table_schemas(TINY)["snapshots"]), max_dates=2, groups=1)
+    names = tiny_panel.frame(spark, "snapshots", []).columns
+
+    def changed_by(rows):
+        data_dir, found = tiny_panel.write_tables(spark, folder / "in", snapshots=rows), []
+        changes = days.changes(table_stream(data_dir, "snapshots", folder, TINY, batches=1))
+        catch_up(changes, folder, lambda batch, _: found.extend(days.unpacked(batch).collect()))
+        return [[row[name] for name in names] for row in found]
+
+    assert_same_rows(changed_by(a + b + c[:1]), a[1:] + b[1:] + c[:1])
+    too_old, revised = restated(a[0], SUBSCRIBER), restated(b[1], SUBSCRIBER)
+    assert_same_rows(changed_by([a[2], too_old, revised]), [revised, b[2]])
+    assert spark.read.format("statestore").load(folder / "offsets").count() == 1
+
+
+def test_the_groups_follow_the_first_input_and_then_stay(folder, monkeypatch):
+    monkeypatch.setattr(Folder, "size", lambda _: 0)
+    assert state_groups(folder, "in") == MIN_GROUPS
+    monkeypatch.setattr(Folder, "size", lambda _: 1 << 40)
+    assert state_groups(folder, "in") == MIN_GROUPS
+    assert state_groups(folder.child("later"), "in") == 1 << 22
+    with pytest.raises(ValueError, match=f"{MIN_GROUPS} groups"):
+        state_groups(folder, "in", groups=5)
+
+
 def test_batches_keep_within_their_bytes(spark, folder, tmp_path):
     for amount in range(4):
         rows = tiny_panel.outcomes("a", [amount])
