@@ -165,6 +165,13 @@ def test_customers_share_a_key_of_the_state_and_only_changed_ones_come_out(spark
     assert spark.read.format("statestore").load(folder / "offsets").count() == 1
 
 
+def test_transitions_do_not_depend_on_how_customers_are_grouped(spark, awkward_dir, folder):
+    job = jobs.stream_transitions
+    rows = job(spark, awkward_dir, folder.path, groups=3).collect()
+    assert_same_rows(rows, map(dict.values, run_sql(dict(CASES)[job], awkward_dir).to_pylist()))
+    assert spark.read.format("statestore").load(folder / "offsets").count() == 3
+
+
 def test_the_groups_follow_the_first_input_and_then_stay(folder, monkeypatch):
     monkeypatch.setattr(Folder, "size", lambda _: 0)
     assert state_groups(folder, "in") == MIN_GROUPS
