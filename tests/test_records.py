@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.kernels.records import PARTS, Codebook, from_parcel, to_parcel
+from panelcast.kernels.records import PARTS, Codebook, from_parcel, in_runs, to_parcel
 
 RECORD = np.dtype([("baseline", "f8"), ("codes", "i4", (12, 2)), ("numerics", "f4", (12, 100))])
 
@@ -29,6 +29,12 @@ def test_any_record_comes_back_bit_for_bit_in_any_order(density, examples):
         assert book.unpack(arrived[part]).tobytes() == records[order][part].tobytes()
 
 
+def test_a_run_of_equal_keys_stays_whole_across_batches():
+    batches = [pa.record_batch({"key": keys}) for keys in ([1, 1, 4], [], [4], [4, 7])]
+    runs = [run["key"].to_pylist() for run in in_runs(batches, "key")]
+    assert runs == [[1, 1], [4, 4, 4], [7]]
+
+
 def test_a_parcel_takes_a_third_of_its_records_compressed_one_by_one():
     book, records = Codebook.like(sparse_records(500, 0.06, seed=1)), sparse_records(500, 0.06, 2)
     one_by_one = sum(len(pa.compress(record.tobytes(), "lz4_raw")) for record in records)

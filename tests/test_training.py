@@ -124,6 +124,27 @@ def test_one_worker_takes_the_same_steps_in_any_number_of_rounds(experiment):
     np.testing.assert_allclose(in_rounds.epochs, whole.epochs)
 
 
+@pytest.mark.parametrize("held_codes", [BRIEF.held_codes, 0])
+def test_more_validation_shards_add_no_tasks_to_a_round(experiment, monkeypatch, held_codes):
+    steady = [Candidate("steady", Architecture(hidden=3, dropout=0))]
+    settings = replace(BRIEF, max_epochs=1, workers=1)
+    swap = "CASE split WHEN 'train' THEN 'val' WHEN 'val' THEN 'train' ELSE split END AS split"
+    swapped = experiment.data.sequences.selectExpr("* EXCEPT (split)", swap)
+    mostly_val = replace(experiment, data=experiment.data.describe(swapped, TINY))
+    (whole,), outcomes, tasks = fit(mostly_val, settings, steady), Results.outcomes, set()
+
+    def counted(own, *limits):
+        tasks.add(own.rows.rdd.getNumPartitions())
+        return outcomes(own, *limits)
+
+    monkeypatch.setattr(Results, "outcomes", counted)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 32)
+    (in_shards,) = fit(mostly_val, replace(settings, held_codes=held_codes), steady)
+    assert tasks == {1}
+    np.testing.assert_equal(in_shards.network.params["head_w"], whole.network.params["head_w"])
+    np.testing.assert_allclose(in_shards.epochs, whole.epochs, rtol=1e-12)
+
+
 def test_training_stops_after_successive_rises(experiment):
     (model,) = fit(experiment, replace(BRIEF, max_epochs=50, patience=2, learning_rate=0.1))
     rises = 0
