@@ -77,7 +77,7 @@ class Descent:
 
     Of a table in ``held``, the state and ``shapes`` have only the rows of those codes. Any other
     row is fetched with its own state: its weights and then each moment, end to end. In the tables
-    that are ``zeroed``, code 0 keeps the zero vector.
+    that are ``zeroed``, code 0 keeps the zero vector. The tables come first in ``shapes``.
     """
 
     cohort: str
@@ -167,9 +167,7 @@ class Descent:
         spread = np.sqrt(variance / (1 - BETA_2**update)) + self.epsilon
         weights *= 1 - rate * self.weight_decay
         weights -= rate / (1 - BETA_1**update) * mean / spread
-        for row, values in zip(shelf.state, own):
-            row[positions] = values
-        shelf.touched[positions] = True
+        shelf.put_back(positions, own)
         return _loss(error)
 
 
@@ -178,7 +176,9 @@ class _Shelf:
 
     def __init__(self, descent: Descent, state: np.ndarray, fetched: Mapping[str, TableRows]):
         self.descent, parts, end = descent, [state], state.shape[1]
-        self.positions = unflatten(np.arange(end), descent.shapes)
+        tables = {name: shape for name, shape in descent.shapes.items() if name in descent.readers}
+        self.layers = slice(sum(map(prod, tables.values())), end)
+        self.positions = unflatten(np.arange(self.layers.start), tables)
         self.codes = {name: np.arange(descent.shapes[name][0]) for name in descent.readers}
         self.codes |= descent.held
         self.fetched = {}
@@ -191,16 +191,26 @@ class _Shelf:
         self.state, self.touched = np.hstack(parts, dtype=np.float32), np.zeros(end, bool)
 
     def narrowed(self, codes, noise=None):
-        """The positions that some codes need, a copy of them, its network, and the codes in it."""
-        needed, renumbered = dict(self.positions), np.empty_like(codes)
+        """The tables' positions that some codes need, a copy, its network, and the codes in it.
+
+        The copy has those positions and then the layers, which every batch needs in full.
+        """
+        needed, renumbered = dict(self.positions), codes.T.astype(np.intp, order="C")
         for name, columns in self.descent.readers.items():
-            used, renumbered[..., columns] = distinct_codes(codes[..., columns])
+            used, renumbered[columns, :] = distinct_codes(renumbered.take(columns, axis=0))
             needed[name] = needed[name][places_among(self.codes[name], used)]
         positions = np.concatenate([part.ravel() for part in needed.values()])
-        own = self.state.take(positions, axis=1)
-        params = unflatten(own[0], {name: part.shape for name, part in needed.items()})
+        own = np.concatenate([self.state.take(positions, axis=1), self.state[:, self.layers]], 1)
+        tables = {name: part.shape for name, part in needed.items()}
+        params = unflatten(own[0], self.descent.shapes | tables)
         network = Network(self.descent.architecture, params, noise, readers=self.descent.readers)
-        return positions, own, network, renumbered
+        return positions, own, network, renumbered.T
+
+    def put_back(self, positions, own):
+        """Keep the changes to a copy that ``narrowed`` gave."""
+        self.state[:, positions] = own[:, : len(positions)]
+        self.state[:, self.layers] = own[:, len(positions) :]
+        self.touched[positions] = self.touched[self.layers] = True
 
     def changed_rows(self) -> dict[str, TableRows]:
         changed = {}
@@ -212,11 +222,11 @@ class _Shelf:
 
 def distinct_codes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ascending distinct codes, and each code's place among them; small ones need no sort."""
-    codes = codes.astype(np.intp, order="C")
+    codes = np.ascontiguousarray(codes, np.intp)
     if codes.min() < 0 or codes.max() > codes.size:
         return np.unique(codes, return_inverse=True)
     present = np.bincount(codes.ravel()) > 0
-    return np.flatnonzero(present), (present.cumsum() - 1)[codes]
+    return np.flatnonzero(present), (present.cumsum() - 1).take(codes)
 
 
 def _loss(error: np.ndarray) -> float:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.kernels.batches import to_tensor, without_infinity
-from panelcast.kernels.descent import Descent, Outcome, distinct_codes, unflatten
+from panelcast.kernels.descent import Descent, Outcome, _Shelf, distinct_codes, unflatten
 from panelcast.kernels.layers import Embeddings, cap_length, mish
 from panelcast.kernels.network import Architecture, Bag, Network
 from panelcast.operators.models import FAMILIES, parameter_shapes, table_readers
@@ -107,6 +107,20 @@ def test_a_shard_returns_only_the_embedding_rows_of_its_own_codes():
     assert total.sums[-1, :7].tolist() == [20, 20, 10, 10, 10, 10, 20]
 
 
+def test_a_step_gathers_only_embedding_weights_one_by_one(monkeypatch):
+    narrowed, gathered = _Shelf.narrowed, []
+
+    def noted(*arguments):
+        positions, *rest = narrowed(*arguments)
+        gathered.extend(positions)
+        return positions, *rest
+
+    monkeypatch.setattr(_Shelf, "narrowed", noted)
+    shapes, outcome = first_step([1, 3])
+    assert gathered == [2, 3, 14, 15]
+    assert outcome.positions.tolist() == [*gathered, *range(16, sum(map(np.prod, shapes.values())))]
+
+
 @pytest.mark.parametrize(("low", "high"), [(0, 1), (3, 90), (-2, 5), (0, 10**9)])
 def test_codes_of_any_size_are_numbered_in_order(low, high):
     codes = np.random.default_rng(0).integers(low, high, (20, 4, 2), np.int32)
