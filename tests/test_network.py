@@ -1,5 +1,6 @@
 """The arithmetic inside a task: gradients, the optimiser and the checks on an architecture."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from panelcast.kernels.batches import to_tensor, without_infinity
 from panelcast.kernels.descent import Descent, Outcome, _Shelf, distinct_codes, unflatten
-from panelcast.kernels.layers import Embeddings, cap_length, mish
+from panelcast.kernels.layers import Embeddings, cap_length, lstm, mish
 from panelcast.kernels.network import Architecture, Bag, Network
 from panelcast.operators.models import FAMILIES, parameter_shapes, table_readers
 from panelcast.operators.vocabulary import Vocabulary
@@ -76,6 +77,19 @@ def test_replacing_a_feature_equals_scoring_the_altered_sequence(name):
     np.testing.assert_allclose(outputs, np.stack(expected, 1), rtol=1e-9, atol=1e-12)
 
 
+def test_passing_a_gradient_back_through_an_lstm_takes_one_copy_of_its_gates():
+    rng = np.random.default_rng(5)
+    gates, weights, bias = (rng.normal(size=shape) for shape in [(12, 48, 128), (48, 12), 48])
+    states, back = lstm(gates, weights, bias)
+    tracemalloc.start()
+    try:
+        back(states)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * gates.nbytes
+
+
 def first_step(codes=None):
     """The shapes of a small network, and the outcome of one step on ten customers."""
     architecture = Architecture(hidden=3, dropout=0)
