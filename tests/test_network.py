@@ -121,6 +121,16 @@ def test_a_shard_returns_only_the_embedding_rows_of_its_own_codes():
     assert total.sums[-1, :7].tolist() == [20, 20, 10, 10, 10, 10, 20]
 
 
+@pytest.mark.parametrize("size", [0, 1, 5_000])
+@pytest.mark.parametrize("averaged", [False, True])
+def test_an_outcome_arrives_bit_for_bit(size, averaged):
+    rng = np.random.default_rng(6)
+    state, weights = rng.standard_normal((3, size), np.float32), rng.integers(1, 10**6, size)
+    positions, sums = rng.integers(1, 999, size).cumsum(), np.vstack([state * weights, weights])
+    outcome = Outcome(rng.random(6), positions, sums)
+    np.testing.assert_equal(Outcome.from_bytes(outcome.to_bytes(averaged)), outcome)
+
+
 def test_a_step_gathers_only_embedding_weights_one_by_one(monkeypatch):
     narrowed, gathered = _Shelf.narrowed, []
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from panelcast.kernels.descent import Outcome
 from panelcast.kernels.network import Architecture
 from panelcast.operators import importance, shards
 from panelcast.operators.models import FAMILIES
@@ -94,6 +95,31 @@ def test_the_driver_gets_one_copy_of_a_model_per_round_and_the_same_model(experi
     assert max(copies) == 4
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_lookback_models,
+    ],
+)
+def test_the_driver_gets_no_more_than_the_weights_and_moments(spark, planted_dir, monkeypatch, job):
+    frame, received = type(spark.range(0)), []
+    collect = frame.collect
+
+    def noted(rows):
+        collected = collect(rows)
+        if "outcome" in rows.columns:
+            assert len(collected) == len({row.model_name for row in collected})
+            received.extend(row.outcome for row in collected)
+        return collected
+
+    monkeypatch.setattr(frame, "collect", noted)
+    settings = replace(BRIEF, max_epochs=1, workers=2, shard_rows=25)
+    job(spark, planted_dir, settings=settings, spec=TINY)
+    weights = sum(len(Outcome.from_bytes(content).positions) for content in received)
+    # Three floats for each weight, and the counters and headers of each copy.
+    assert 0 < sum(map(len, received)) < 12 * weights + 500 * len(received)
+
+
 def test_a_model_depends_neither_on_the_codebook_nor_on_the_parcels(experiment, monkeypatch):
     (usual,) = fit(experiment)
     monkeypatch.setattr(shards, "CODEBOOK_EXAMPLES", 1)
