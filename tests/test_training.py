@@ -100,6 +100,7 @@ def test_the_driver_gets_one_copy_of_a_model_per_round_and_the_same_model(experi
     [
         training.train_lookback_models,
         training.train_and_score_cnn_extended,
+        training.train_and_score_dot_attention,
     ],
 )
 def test_the_driver_gets_no_more_than_the_weights_and_moments(spark, planted_dir, monkeypatch, job):
