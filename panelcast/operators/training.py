@@ -303,8 +303,9 @@ def _play_epoch(
         results = deck.play(epoch_no, round_no, turns)
         is_read_again = batch_log or any(run.remote for run in runs)
         fan_in = runs[0].settings.fan_in
-        # Data that takes one round an epoch sends little in all, and is spared the last stage.
-        on_driver = fan_in if round_no == 0 and all(r.schedule.rounds == 1 for r in runs) else 1
+        # One round an epoch with at most a copy per worker is little, and is spared the last stage.
+        few_copies = sum(run.schedule.workers for run in runs) <= runs[0].settings.workers
+        on_driver = fan_in if few_copies and all(run.schedule.rounds == 1 for run in runs) else 1
         with cached(results.rows) if is_read_again else nullcontext():
             outcomes = results.outcomes(fan_in, on_driver)
             if batch_log:

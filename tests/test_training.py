@@ -122,6 +122,21 @@ def test_the_driver_gets_no_more_than_the_weights_and_moments(spark, planted_dir
     assert 0 < sum(map(len, received)) < 12 * weights + 500 * len(received)
 
 
+def test_small_cohorts_side_by_side_are_averaged_on_the_executors(spark, planted_dir, monkeypatch):
+    frame, copies = type(spark.range(0)), []
+    collect = frame.collect
+
+    def counted(rows):
+        collected = collect(rows)
+        copies.extend([len(collected)] * ("outcome" in rows.columns))
+        return collected
+
+    monkeypatch.setattr(frame, "collect", counted)
+    one_round = replace(BRIEF, max_epochs=1, workers=3)
+    training.train_per_cohort(spark, planted_dir, settings=one_round, spec=TINY)
+    assert copies == [2, 2]
+
+
 def test_a_model_depends_neither_on_the_codebook_nor_on_the_parcels(experiment, monkeypatch):
     (usual,) = fit(experiment)
     monkeypatch.setattr(shards, "CODEBOOK_EXAMPLES", 1)
