@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -111,14 +111,25 @@ class DailyRows:
             )
         )
 
-    def unpacked(self, changes: DataFrame) -> DataFrame:
-        """A batch of ``changes`` as snapshot rows again, with their ``snapshot_date``."""
+    def _parsed(self) -> Column:
+        """A customer's ``rows`` are read as one text, as each text needs a parser of its own."""
         layout = ", ".join(f"{key} array<{kind}>" for key, (kind, _) in self._arrays.items())
-        parsed = F.transform("rows", lambda row: F.from_json(row, layout, _MICROSECONDS))
-        columns = (
-            f"{key}[{at}] AS {name}"
+        text = F.expr("concat('[', concat_ws(',', rows), ']')")
+        return F.from_json(text, f"array<struct<{layout}>>", _MICROSECONDS)
+
+    def _columns(self, prefix: str = "") -> list[str]:
+        return [
+            f"{prefix}{key}[{at}] AS {name}"
             for key, (_, names) in self._arrays.items()
             for at, name in enumerate(names)
-        )
-        rows = changes.select(ENTITY, F.inline(parsed)).selectExpr(ENTITY, *columns)
+        ]
+
+    def histories(self, changes: DataFrame) -> DataFrame:
+        """A batch of ``changes``, with each customer's ``rows`` as structs of snapshot columns."""
+        named = f"transform(rows, packed -> struct({', '.join(self._columns('packed.'))})) AS rows"
+        return changes.withColumn("rows", self._parsed()).selectExpr(ENTITY, named)
+
+    def unpacked(self, changes: DataFrame) -> DataFrame:
+        """A batch of ``changes`` as snapshot rows again, with their ``snapshot_date``."""
+        rows = changes.select(ENTITY, F.inline(self._parsed())).selectExpr(ENTITY, *self._columns())
         return rows.withColumn(DATE, F.to_date(TIME))

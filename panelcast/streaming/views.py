@@ -246,7 +246,7 @@ class TransitionLog(View):
         return self.days.changes(stream)
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        moves = detect_transitions(self.days.unpacked(changes), self.transitions, self.spec)
+        moves = detect_transitions(self.days.histories(changes), self.transitions, self.spec)
         self.table.upsert(moves, batch_id)
 
     def read(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import math
 import random
+from contextlib import redirect_stdout
 from datetime import timedelta
+from io import StringIO
 from pathlib import Path
 
 import pytest
@@ -173,6 +175,22 @@ def test_transitions_do_not_depend_on_how_customers_are_grouped(spark, awkward_d
     assert spark.read.format("statestore").load(folder / "offsets").count() == 3
 
 
+def test_transitions_are_found_without_another_shuffle(spark, folder, monkeypatch):
+    rows, rules = tiny_panel.history("a", [NEW, SUBSCRIBER]), [("joins", [NEW], [SUBSCRIBER])]
+    data_dir = tiny_panel.write_tables(spark, folder / "in", snapshots=rows, cohort_rules=rules)
+    upsert, plans = UpsertedTable.upsert, StringIO()
+
+    def explained(table, changes, batch_id):
+        with redirect_stdout(plans):
+            changes.explain()
+        upsert(table, changes, batch_id)
+
+    monkeypatch.setattr(UpsertedTable, "upsert", explained)
+    (move,) = jobs.stream_transitions(spark, data_dir, batches=1, spec=TINY).collect()
+    assert (move.entity_id, move.from_state, move.to_state) == ("a", NEW, SUBSCRIBER)
+    assert "Physical Plan" in plans.getvalue() and "Exchange" not in plans.getvalue()
+
+
 def test_the_groups_follow_the_first_input_and_then_stay(folder, monkeypatch):
     monkeypatch.setattr(Folder, "size", lambda _: 0)
     assert state_groups(folder, "in") == MIN_GROUPS
