@@ -294,7 +294,10 @@ def _in_parcels(rows: DataFrame) -> DataFrame:
 
 
 def _packed(sequences: DataFrame, record: np.dtype, keep: list[str]) -> tuple[DataFrame, Codebook]:
-    """Each sequence as a packed ``record``, and the codebook that unpacks it."""
+    """Each sequence as a packed ``record``, and the codebook that unpacks it.
+
+    The codebook is made on an executor, so no sequence goes to the driver.
+    """
 
     def to_records(batch):
         records, width = np.empty(len(batch), record), record["numerics"].shape[1]
@@ -305,6 +308,11 @@ def _packed(sequences: DataFrame, record: np.dtype, keep: list[str]) -> tuple[Da
         records["baseline"] = batch[BASELINE].to_numpy(zero_copy_only=False)
         return records
 
+    def study(batches):
+        book = Codebook.like(np.concatenate([to_records(batch) for batch in batches]))
+        tables = book.usual, book.order, book.features, book.common
+        yield pa.record_batch([[pickle.dumps(tables)]], ["tables"])
+
     def pack(batches):
         for batch in batches:
             columns = batch.select(keep).columns + codebook.pack(to_records(batch))
@@ -313,8 +321,9 @@ def _packed(sequences: DataFrame, record: np.dtype, keep: list[str]) -> tuple[Da
     if BASELINE not in sequences.columns:
         sequences = sequences.withColumn(BASELINE, F.lit(None).cast("double"))
     arrays = ["cat_seq", "num_seq", "scaled_labels", BASELINE]
-    examples = sequences.select(arrays).limit(CODEBOOK_EXAMPLES).toArrow().combine_chunks()
-    codebook = Codebook.like(to_records(examples.to_batches()[0]))
+    examples = sequences.select(arrays).limit(CODEBOOK_EXAMPLES).coalesce(1)
+    (studied,) = examples.mapInArrow(study, "tables binary").collect()
+    codebook = Codebook(record, *pickle.loads(studied.tables))
     fields = [sequences.select(keep).schema.toDDL(), *(f"{part} binary" for part in PARTS)]
     inputs = sequences.select(*dict.fromkeys([*keep, *arrays]))
     return inputs.mapInArrow(pack, ", ".join(fields)), codebook

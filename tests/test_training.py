@@ -122,6 +122,23 @@ def test_the_driver_gets_no_more_than_the_weights_and_moments(spark, planted_dir
     assert 0 < sum(map(len, received)) < 12 * weights + 500 * len(received)
 
 
+def test_no_sequence_goes_to_the_driver(experiment, monkeypatch):
+    frame, received = type(experiment.data.sequences), set()
+
+    def noting(action):
+        def noted(rows):
+            received.update(rows.columns)
+            return action(rows)
+
+        return noted
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
+    candidates = [Candidate.of_family(name) for name in ("cnn_extended", "dot_attention")]
+    fit(experiment, replace(BRIEF, max_epochs=1), candidates)
+    assert "outcome" in received and not received & {"cat_seq", "num_seq", "scaled_labels"}
+
+
 def test_small_cohorts_side_by_side_are_averaged_on_the_executors(spark, planted_dir, monkeypatch):
     frame, copies = type(spark.range(0)), []
     collect = frame.collect
