@@ -22,8 +22,9 @@ import io
 import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from urllib.parse import quote as url_quote
 
 import numpy as np
@@ -57,6 +58,9 @@ from panelcast.spec import COHORT, EVERYONE, SPLIT, SPLITS, TRAIN, PanelSpec
 
 log = logging.getLogger(__name__)
 
+# The batch log's lines wait on the executors for the end of their epoch, or for so many rounds.
+ROUNDS_PER_WRITE = 16
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -293,23 +297,41 @@ class _Journal:
         return True
 
 
+def _copies_on_driver(runs: Sequence[_Run]) -> int:
+    """One round an epoch with at most a copy per worker is little, and is spared the last stage."""
+    settings = runs[0].settings
+    few_copies = sum(run.schedule.workers for run in runs) <= settings.workers
+    return settings.fan_in if few_copies and all(run.schedule.rounds == 1 for run in runs) else 1
+
+
 def _play_epoch(
     deck: Deck, epoch_no: int, runs: Sequence[_Run], journal: _Journal | None, batch_log: str | None
 ) -> None:
     """Take the runs whose next epoch it is through its rounds."""
     runs, round_no = [run for run in runs if run.next_epoch == epoch_no], 0
-    while runs := [run for run in runs if round_no < run.schedule.rounds and not run.is_over]:
-        turns = {run.name: run.turn(epoch_no, round_no) for run in runs}
-        results = deck.play(epoch_no, round_no, turns)
-        is_read_again = batch_log or any(run.remote for run in runs)
-        fan_in = runs[0].settings.fan_in
-        # One round an epoch with at most a copy per worker is little, and is spared the last stage.
-        few_copies = sum(run.schedule.workers for run in runs) <= runs[0].settings.workers
-        on_driver = fan_in if few_copies and all(run.schedule.rounds == 1 for run in runs) else 1
-        with cached(results.rows) if is_read_again else nullcontext():
-            outcomes = results.outcomes(fan_in, on_driver)
+    unwritten: list[DataFrame] = []
+
+    def write_lines():
+        if unwritten:
+            lines = reduce(DataFrame.union, unwritten).coalesce(sum(deck.tasks))
+            lines.write.parquet(batch_log, "append")
+            unwritten.clear()
+
+    with ExitStack() as kept:
+        while runs := [run for run in runs if round_no < run.schedule.rounds and not run.is_over]:
+            turns = {run.name: run.turn(epoch_no, round_no) for run in runs}
+            results = deck.play(epoch_no, round_no, turns)
+            has_remote_rows = any(run.remote for run in runs)
+            if batch_log or has_remote_rows:
+                kept.enter_context(cached(results.rows))
+            outcomes = results.outcomes(runs[0].settings.fan_in, _copies_on_driver(runs))
             if batch_log:
-                results.batch_log().write.parquet(batch_log, "append")
+                unwritten.append(results.batch_log())
+            # Lost lines could not be made again once their remote rows are superseded, and an epoch
+            # that is saved must have all of its lines.
+            must_write = has_remote_rows or journal or len(unwritten) >= ROUNDS_PER_WRITE
+            if must_write:
+                write_lines()
             for run in runs:
                 if turns[run.name].validates:
                     run.close_epoch(outcomes[run.name].totals)
@@ -317,7 +339,10 @@ def _play_epoch(
                         journal.save(run)
                 if not run.is_over:
                     run.adopt(outcomes[run.name], results)
-        round_no += 1
+            if must_write:
+                kept.close()
+            round_no += 1
+        write_lines()
 
 
 def fit_forecasters(
