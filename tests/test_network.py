@@ -1,6 +1,7 @@
 """The arithmetic inside a task: gradients, the optimiser and the checks on an architecture."""
 
 import tracemalloc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -90,8 +91,8 @@ def test_passing_a_gradient_back_through_an_lstm_takes_one_copy_of_its_gates():
     assert peak < 2 * gates.nbytes
 
 
-def first_step(codes=None):
-    """The shapes of a small network, and the outcome of one step on ten customers."""
+def small_descent(codes=None):
+    """How a small network is trained, its first state, and a batch of ten customers."""
     architecture = Architecture(hidden=3, dropout=0)
     shapes, readers = shapes_of(architecture), table_readers(architecture, TINY)
     any_codes, numerics, labels = random_batch(np.random.default_rng(4), 10)
@@ -102,8 +103,27 @@ def first_step(codes=None):
         records[key] = x
     optimiser = {"batch_size": 64, "learning_rate": 0.1, "weight_decay": 0.5, "epsilon": 1e-8}
     descent = Descent(EVERYONE, architecture, shapes, readers, seed=1, rate_decay=0.5, **optimiser)
-    state = descent.initial_state([0.5] * TINY.horizons)
-    return shapes, descent.visit(0, [records], [], state, {}, updates=0, epoch_no=1).outcome
+    return descent, descent.initial_state([0.5] * TINY.horizons), records
+
+
+def first_step(codes=None):
+    """The shapes of a small network, and the outcome of one step on ten customers."""
+    descent, state, records = small_descent(codes)
+    return descent.shapes, descent.visit(0, [records], [], state, {}, updates=0, epoch_no=1).outcome
+
+
+def test_a_visit_takes_its_batches_one_at_a_time():
+    (descent, state, records), given = small_descent(), []
+
+    def batches():
+        for _ in range(5):
+            assert sum(batch() is not None for batch in given) <= 2
+            given.append(weakref.ref(batch := records.copy()))
+            yield batch
+
+    in_turn = descent.visit(0, batches(), batches(), state, {}, 0, 1)
+    at_once = descent.visit(0, [records] * 5, [records] * 5, state, {}, 0, 1)
+    np.testing.assert_equal(in_turn, at_once)
 
 
 def test_the_first_adamw_step_decays_and_moves_by_the_learning_rate():
