@@ -3,6 +3,7 @@
 import tracemalloc
 import weakref
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +180,16 @@ def test_a_step_sorts_no_small_codes(monkeypatch):
     np.testing.assert_equal(outcome, expected)
 
 
+def test_a_step_numbers_the_codes_of_all_tables_in_one_pass(monkeypatch):
+    passes = Mock(wraps=distinct_codes)
+    monkeypatch.setattr("panelcast.kernels.descent.distinct_codes", passes)
+    _, outcome = first_step([3, 0])
+    assert passes.call_count == 1 and outcome.positions[:5].tolist() == [6, 7, 8, 9, 16]
+    # A code just beyond the first table is not taken for a row of the second.
+    with pytest.raises(ValueError, match="outside"):
+        first_step([4, 0])
+
+
 @pytest.mark.parametrize("code", [-1, 4])
 def test_a_code_outside_its_table_is_an_error(code):
     with pytest.raises(ValueError, match="outside"):
