@@ -153,8 +153,8 @@ class Descent:
         shelf = _Shelf(self, state, fetched)
         val_losses, sizes, losses, rows = [], [], [], 0
         for batch in val:
-            _, _, network, codes = shelf.narrowed(batch["codes"])
-            val_losses.append(_loss(network.run(codes, batch["numerics"])[0] - batch["labels"]))
+            outputs = shelf.network.run(batch["codes"], batch["numerics"])[0]
+            val_losses.append(_loss(outputs - batch["labels"]))
             sizes.append(len(batch))
         noise = np.random.default_rng([self.seed, updates, shard])
         rate = self.learning_rate * self.rate_decay ** (epoch_no - 1)
@@ -188,7 +188,10 @@ class Descent:
 
 
 class _Shelf:
-    """A task's own copy of the state, with the fetched rows behind it."""
+    """A task's own copy of the state, with the fetched rows behind it.
+
+    ``network`` has the weights that the task started from, with all of those rows.
+    """
 
     def __init__(self, descent: Descent, state: np.ndarray, fetched: Mapping[str, TableRows]):
         self.descent, parts, end = descent, [state], state.shape[1]
@@ -206,6 +209,10 @@ class _Shelf:
             self.codes[name], self.positions[name] = merged
         self.state, self.touched = np.hstack(parts, dtype=np.float32), np.zeros(end, bool)
         self._number_rows()
+        params = unflatten(state[0].astype(np.float32, copy=False), descent.shapes)
+        params |= {name: self.state[0, part] for name, part in self.positions.items()}
+        held = {name: self.codes[name] for name in descent.held}
+        self.network = Network(descent.architecture, params, readers=descent.readers, held=held)
 
     def _number_rows(self):
         """Give the rows of all tables one series of ``keys``: their table's first plus the code."""
@@ -224,7 +231,7 @@ class _Shelf:
             start, end = end, end + len(part)
             self.cells[start:end, : part.shape[1]] = part
 
-    def narrowed(self, codes, noise=None):
+    def narrowed(self, codes, noise):
         """The tables' positions that some codes need, a copy, its network, and the codes in it.
 
         The copy has those positions and then the layers, which every batch needs in full.

@@ -127,6 +127,15 @@ def test_a_visit_takes_its_batches_one_at_a_time():
     np.testing.assert_equal(in_turn, at_once)
 
 
+def test_validation_activates_the_tables_once_for_all_batches(monkeypatch):
+    (descent, state, records), activations = small_descent(), Mock(wraps=mish)
+    batches = [records[:1], records[1:4], records[4:]]
+    expected = [descent.visit(0, [one], [], state, {}, 0, 1).train_losses[0] for one in batches]
+    monkeypatch.setattr("panelcast.kernels.layers.mish", activations)
+    assert descent.visit(0, [], batches, state, {}, 0, 1).val_losses == expected
+    assert activations.call_count == 1
+
+
 def test_the_first_adamw_step_decays_and_moves_by_the_learning_rate():
     shapes, outcome = first_step()
     stepped = unflatten(outcome.sums[0] / 10, shapes)
