@@ -250,8 +250,7 @@ class _Shelf:
         sizes = zip(self.positions.items(), (starts[1:] - starts[:-1]).tolist())
         tables = {name: (size, part.shape[1]) for (name, part), size in sizes}
         params = unflatten(own[0], self.descent.shapes | tables)
-        network = Network(self.descent.architecture, params, noise, readers=self.descent.readers)
-        return positions, own, network, renumbered.T
+        return positions, own, self.network.in_training(params, noise), renumbered.T
 
     def put_back(self, positions, own):
         """Keep the changes to a copy that ``narrowed`` gave."""

@@ -136,6 +136,18 @@ def test_validation_activates_the_tables_once_for_all_batches(monkeypatch):
     assert activations.call_count == 1
 
 
+def test_the_steps_of_a_visit_share_one_plan_of_the_table_reads(monkeypatch):
+    (descent, state, records), plans = small_descent(), Mock(wraps=Embeddings)
+    batches, stepped = [records, small_descent([1, 3])[2], records[:1]], state.copy()
+    for updates, batch in enumerate(batches):
+        _, positions, sums = descent.visit(0, [batch], [], stepped, {}, updates, 1).outcome
+        stepped[:, positions] = sums[:-1] / sums[-1]
+    monkeypatch.setattr("panelcast.kernels.network.Embeddings", plans)
+    _, positions, sums = descent.visit(0, batches, [], state, {}, 0, 1).outcome
+    np.testing.assert_equal(sums[:-1] / sums[-1], stepped[:, positions])
+    assert plans.call_count == 1
+
+
 def test_the_first_adamw_step_decays_and_moves_by_the_learning_rate():
     shapes, outcome = first_step()
     stepped = unflatten(outcome.sums[0] / 10, shapes)
