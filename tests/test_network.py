@@ -92,6 +92,19 @@ def test_passing_a_gradient_back_through_an_lstm_takes_one_copy_of_its_gates():
     assert peak < 2 * gates.nbytes
 
 
+def test_a_convolution_in_training_holds_only_its_units_and_their_gradient():
+    architecture, rng = Architecture(hidden=2, conv_units=500), np.random.default_rng(7)
+    params = {key: rng.normal(size=shape) for key, shape in shapes_of(architecture).items()}
+    codes, numerics, pull = random_batch(rng, 128)
+    tracemalloc.start()
+    try:
+        network_of(architecture, params, rng).run(codes, numerics)[1](pull)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * architecture.conv_units * numerics[..., 0].nbytes
+
+
 def small_descent(codes=None):
     """How a small network is trained, its first state, and a batch of ten customers."""
     architecture = Architecture(hidden=3, dropout=0)
